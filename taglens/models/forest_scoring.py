@@ -1,0 +1,127 @@
+"""Applying trained forests to rows with the columns `blocks.COLUMNS`, all forests in one pass."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taglens.functions import metrics
+from taglens.functions.batches import rows_to_lists
+from taglens.models.blocks import COLUMNS, Block, blocks
+from taglens.models.trees import Forest, leaf_table
+from taglens.operators.features import label_one_vs_rest
+
+COUNTS = ("n_observations", "n_positive", "n_train", *metrics.OUTCOMES)
+
+
+def _apply(
+    rows: DataFrame,
+    forests: Sequence[Forest],
+    width: int,
+    column: str,
+    predict: Callable[[Block, Forest], pa.Array],
+) -> DataFrame:
+    """Each row once per forest, with `target`, `is_test`, `label` and the predicted column."""
+    kept = rows.drop("ticket", "score", "tag_ids").schema
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, width):
+            for forest in forests:
+                yield (
+                    block.batch.select(kept.names)
+                    .append_column("target", pa.repeat(forest.target, block.batch.num_rows))
+                    .append_column("is_test", pa.array(forest.holdout.test_mask(block.tickets)))
+                    .append_column(column.split()[0], predict(block, forest))
+                )
+
+    schema = f"{kept.toDDL()}, target bigint, is_test boolean, {column}"
+    return rows.mapInArrow(apply, schema).withColumn("label", label_one_vs_rest(F.col("target")))
+
+
+def with_votes(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+    """Add `votes` and the majority's `prediction`, 0 on a tie. Without trees both are null."""
+
+    def votes(block: Block, forest: Forest) -> pa.Array:
+        count = block.votes(forest)
+        prediction = (2 * count > len(forest.trees)).astype(float)
+        untrained = pa.repeat(not forest.trees, len(count))
+        return pa.StructArray.from_arrays(
+            [count, prediction], ["votes", "prediction"], mask=untrained
+        )
+
+    voted = _apply(rows, forests, width, "vote struct<votes: int, prediction: double>", votes)
+    return voted.select("*", "vote.*").drop("vote")
+
+
+def with_probabilities(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+    """Add each forest's `probability` that the row is positive."""
+
+    def probabilities(block: Block, forest: Forest) -> pa.Array:
+        return pa.array(block.probabilities(forest))
+
+    return _apply(rows, forests, width, "probability double", probabilities)
+
+
+def leaf_rules(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+    """`trees.leaf_table` with the rows and the positives that reach each leaf, test rows too."""
+    forests = [forest for forest in forests if forest.trees]
+
+    def reached(block: Block, forest: Forest) -> pa.Array:
+        places = np.column_stack([block.route(tree) for tree in forest.trees])
+        return rows_to_lists(places.astype(np.int32))
+
+    counts = (
+        _apply(rows.select(*COLUMNS), forests, width, "leaves array<int>", reached)
+        .select("target", "label", F.posexplode("leaves").alias("tree", "leaf"))
+        .groupBy("target", "tree", "leaf")
+        .agg(F.count("*").alias("n_observations"), F.expr("count_if(label = 1) AS n_positive"))
+    )
+    rules = leaf_table(rows.sparkSession, forests)
+    return rules.join(counts, ["target", "tree", "leaf"], "left").fillna(0)
+
+
+def _count_outcomes(block: Block, forest: Forest) -> list[int]:
+    """The values of `COUNTS` within one block."""
+    is_test = forest.holdout.test_mask(block.tickets)
+    is_positive = block.class_ids == forest.target
+    flagged = is_test & (block.votes(forest) > len(forest.trees) // 2)
+    passed = is_test & ~flagged
+    groups = [is_positive, ~is_test]
+    groups += [side & label for side in (flagged, passed) for label in (is_positive, ~is_positive)]
+    return [len(is_test), *map(np.count_nonzero, groups)]
+
+
+def evaluate_forests(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+    """Each forest's row counts, and its confusion counts and areas on its own holdout.
+
+    `forest` is its place in the list and `class_id` its target. A forest without trees has null
+    confusion counts and areas.
+    """
+    described = {
+        "forest": pa.array(range(len(forests)), pa.int32()),
+        "class_id": pa.array([forest.target for forest in forests], pa.int64()),
+        "is_trained": pa.array([bool(forest.trees) for forest in forests], pa.bool_()),
+    }
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(forests), len(COUNTS)), np.int64)
+        for block in blocks(batches, width):
+            for forest, sums in zip(forests, totals):
+                sums += _count_outcomes(block, forest)
+        yield pa.record_batch({**described, **dict(zip(COUNTS, totals.T))})
+
+    # The counts of no rows at all give every forest its row even if the input is empty.
+    zeros = rows.sparkSession.createDataFrame(pa.Table.from_batches(count(iter([])))).coalesce(1)
+    untested = {name: F.when(F.col("is_trained"), F.col(name)) for name in metrics.OUTCOMES}
+    return (
+        rows.select(*COLUMNS)
+        .mapInArrow(count, zeros.schema)
+        .unionByName(zeros)
+        .groupBy(*described)
+        .agg(*(F.sum(name).alias(name) for name in COUNTS))
+        .withColumns(untested)
+        .withColumns(metrics.areas())
+        .drop("is_trained")
+    )

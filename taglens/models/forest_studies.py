@@ -1,0 +1,115 @@
+"""The forest experiments: a model per class, tuning, and forests on tag presence."""
+
+import itertools
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taglens.defaults import TRAIN_FRACTION
+from taglens.functions import metrics
+from taglens.functions.draws import Holdout
+from taglens.models.forest_scoring import COUNTS, evaluate_forests
+from taglens.models.forest_training import ForestSettings, train_forests
+from taglens.models.trees import ROOT, Forest, Node, forest_table, load_forests
+from taglens.operators.features import with_ticket
+from taglens.sources.scratch import literal_table
+from taglens.sources.store import Store
+
+# Presence takes two values, and a node must see many tags to meet one that tells of the target.
+PRESENCE_SETTINGS = ForestSettings(n_trees=24, depth=6, n_bins=2, feature_share=0.2)
+
+REPORT_SCHEMA = ", ".join(
+    [f"{name} bigint" for name in ("class_id", *COUNTS)]
+    + ["area_under_pr double", "area_under_roc double"]
+)
+
+
+def one_per_target(targets: Sequence[int], train_fraction: float = TRAIN_FRACTION) -> list[Forest]:
+    """Untrained forests, each with a split of its own: the one `split_per_target` draws."""
+    return [Forest(target, Holdout.random(train_fraction, target)) for target in targets]
+
+
+def presence_rows(photos: DataFrame) -> DataFrame:
+    """Rows of (photo_id, tag_ids, class_id) as forest input whose features are 1 at each tag."""
+    return with_ticket(photos, "photo_id").withColumn("score", F.lit(1.0))
+
+
+def train_per_class(
+    rows: DataFrame,
+    targets: Sequence[int],
+    width: int,
+    store: Store,
+    settings: ForestSettings = ForestSettings(),
+    train_fraction: float = TRAIN_FRACTION,
+    targets_per_batch: int = 1024,
+) -> DataFrame:
+    """Train, store and evaluate a forest per target, and return the stored report.
+
+    Models go to the store's `models` and their evaluations to its `report`, a batch of targets at
+    a time. A restart trains only the targets without a model and evaluates only those without a
+    report.
+    """
+    models, reports = store.child("models"), store.child("report")
+    models.claim({**asdict(settings), "width": width, "train_fraction": train_fraction})
+    stored = {
+        part: [row.target for row in models.read(part).select("target").collect()]
+        for part in models.finished()
+    }
+
+    def report_on(part: str, forests: Sequence[Forest]) -> None:
+        reports.write(part, evaluate_forests(rows, forests, width).drop("forest"))
+
+    for part in sorted(stored.keys() - reports.finished().keys()):
+        report_on(part, load_forests(models.read(part), stored[part]))
+    untrained = sorted(set(targets).difference(*stored.values()))
+    for batch in itertools.batched(untrained, targets_per_batch):
+        forests = train_forests(rows, one_per_target(batch, train_fraction), width, settings)
+        part = f"from-class-{batch[0]}"
+        models.write(part, forest_table(rows.sparkSession, forests))
+        report_on(part, forests)
+    return reports.read_all(REPORT_SCHEMA)
+
+
+def cross_validate(
+    rows: DataFrame,
+    targets: Sequence[int],
+    width: int,
+    tree_counts: Sequence[int],
+    depths: Sequence[int],
+    n_folds: int,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Out-of-fold confusion counts for every target, number of trees and depth.
+
+    Folds follow the rows' tickets. A smaller forest is a part of the largest one, so only that is
+    trained, once per target and fold, and all the settings are judged on prunings of it.
+    """
+    untrained = [Forest(target, fold) for target in targets for fold in Holdout.folds(n_folds)]
+    largest = replace(settings, n_trees=max(tree_counts), depth=max(depths))
+    trained = train_forests(rows, untrained, width, largest)
+    trials = list(itertools.product(trained, tree_counts, depths))
+    # With no positive to learn from, a fold still gets an answer: it calls every row negative.
+    always_negative = [{ROOT: Node(0, 0)}]
+    forests = [
+        forest.pruned(n_trees, depth) if forest.trees else replace(forest, trees=always_negative)
+        for forest, n_trees, depth in trials
+    ]
+    grid = literal_table(
+        rows.sparkSession,
+        ({"forest": i, "n_trees": n, "depth": depth} for i, (_, n, depth) in enumerate(trials)),
+        "forest int, n_trees int, depth int",
+    )
+    by_merit = "(PARTITION BY target ORDER BY area_under_roc DESC, n_trees, depth)"
+    return (
+        evaluate_forests(rows, forests, width)
+        .join(grid, "forest")
+        .groupBy(F.col("class_id").alias("target"), "n_trees", "depth")
+        .agg(
+            *(F.max(name).alias(name) for name in ("n_observations", "n_positive")),
+            *(F.sum(name).alias(name) for name in metrics.OUTCOMES),
+        )
+        .withColumn("area_under_roc", metrics.area_under_roc())
+        .withColumn("is_best", F.expr(f"row_number() OVER {by_merit} = 1"))
+    )

@@ -1,0 +1,242 @@
+"""Training many one-against-the-rest random forests in the same passes over sparse rows.
+
+`pyspark.ml` fits one forest at a time and first widens every row to one integer per feature,
+which turns a photo's five tags into 4 KB. The study wants a forest for each of a thousand classes.
+So the trees of all forests grow together here, one level per Spark job, as in PLANET (Panda et
+al., 2009): tasks count their rows into histograms, a shuffle brings each tree's histograms
+together, and only the chosen splits come back.
+
+All randomness comes from the rows' tickets and the seed, and all counts are whole numbers, so the
+forests do not depend on how the rows are partitioned or on tasks being run again.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taglens.defaults import SEED, VOCAB_SIZE
+from taglens.functions.draws import draw, multiplier
+from taglens.models.blocks import COLUMNS, Block, blocks
+from taglens.models.trees import ROOT, Forest, Node, Tree, leaves
+
+# Bounds the histograms that a task holds in one pass to 256 MB.
+CELLS_PER_PASS = 32 * 2**20
+
+# Smaller gains are rounding noise.
+MIN_GAIN = 1e-9
+
+SPLIT_SCHEMA = """search int, node int, tag_id int, threshold double, gain double,
+    negatives bigint, positives bigint"""
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The shape of a forest. Splits minimise Gini impurity."""
+
+    n_trees: int = 3
+    depth: int = 4
+    n_bins: int = 32
+    # The share of the features that a node may choose from; by default the square root of all.
+    feature_share: float | None = None
+    bootstrap: bool = True
+    seed: int = SEED
+
+    def thresholds(self) -> np.ndarray:
+        """Bin edges: one bin for 0, and equally wide ones for the scores above it."""
+        return np.arange(self.n_bins - 1) / (self.n_bins - 1)
+
+    def features_per_node(self, width: int) -> int:
+        """How many of `width` features a node draws."""
+        return math.ceil(width * self.feature_share if self.feature_share else math.sqrt(width))
+
+
+def _poisson_table() -> np.ndarray:
+    """Maps 16 random bits to how often a row occurs in a bootstrap sample."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
+
+POISSON = _poisson_table()
+
+
+def _sample_factors(forest: Forest, settings: ForestSettings) -> list[int]:
+    labels = (settings.seed, forest.target, forest.holdout)
+    return [multiplier("sample", *labels, tree) for tree in range(settings.n_trees)]
+
+
+def _copies(tickets: np.ndarray, factor: int, settings: ForestSettings) -> np.ndarray:
+    """How often each row occurs in one tree's sample."""
+    if settings.bootstrap:
+        return POISSON.take(draw(tickets, factor) >> 16)
+    return np.ones(len(tickets), np.uint8)
+
+
+def _plant(rows: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> list[Forest]:
+    """Give each forest that has a positive training row its trees, as bare roots."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(forests), settings.n_trees, 3), np.int64)
+        for block in blocks(batches, 0):
+            for forest, sums in zip(forests, totals):
+                is_train = ~forest.holdout.test_mask(block.tickets)
+                positive = np.flatnonzero(is_train & (block.class_ids == forest.target))
+                for tree, factor in enumerate(_sample_factors(forest, settings)):
+                    copies = _copies(block.tickets, factor, settings) * is_train
+                    sums[tree] += len(positive), int(copies.sum()), int(copies[positive].sum())
+        forest, tree = np.indices(totals.shape[:2]).reshape(2, -1)
+        names = ["forest", "tree", "seen", "rows", "positives"]
+        yield pa.record_batch([forest, tree, *totals.reshape(-1, 3).T], names)
+
+    roots = (
+        rows.withColumn("tag_ids", F.array().cast("array<int>"))
+        .mapInArrow(weigh, "forest bigint, tree bigint, seen bigint, rows bigint, positives bigint")
+        .groupBy("forest", "tree")
+        .agg(*(F.sum(name).alias(name) for name in ("seen", "rows", "positives")))
+        .where("seen > 0")
+    )
+    planted = [replace(forest, trees=[]) for forest in forests]
+    for root in sorted(roots.collect()):
+        planted[root.forest].trees.append({ROOT: Node(root.rows - root.positives, root.positives)})
+    return planted
+
+
+class Search(NamedTuple):
+    """One tree's search for its next level: the leaves to split and the tags each may test."""
+
+    forest: Forest
+    tree: Tree
+    sample_factor: int
+    nodes: list[int]
+    tags: np.ndarray
+
+
+def _searches(
+    forests: Sequence[Forest], level: int, width: int, settings: ForestSettings
+) -> Iterator[Search]:
+    n_tags = settings.features_per_node(width)
+    for forest in forests:
+        for tree, factor in zip(forest.trees, _sample_factors(forest, settings)):
+            mixed = (n for n in leaves(tree) if tree[n].negatives and tree[n].positives)
+            if nodes := [number for number in mixed if number >= 2**level]:
+                random = np.random.default_rng([factor, level])
+                tags = np.array([random.choice(width, n_tags, replace=False) for _ in nodes])
+                yield Search(forest, tree, factor, nodes, np.sort(tags).astype(np.int32))
+
+
+def _candidate_entries(block: Block, search: Search, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have a tag their leaf may test, beside that tag's place in `search.tags`."""
+    reached = block.route(search.tree)
+    is_open = np.isin(leaves(search.tree), search.nodes)
+    slots = np.full((len(is_open), width), -1, np.int32)
+    numbering = np.arange(search.tags.size).reshape(search.tags.shape)
+    slots[np.flatnonzero(is_open)[:, None], search.tags] = numbering
+
+    # The first leaf holds most rows and is searched by tag; the others are searched by row.
+    moved = np.flatnonzero(reached > 0)
+    rows, tags = block.entries_of_rows(moved[is_open[reached[moved]]])
+    if is_open[0]:
+        more_rows, more_tags = block.entries_of_tags(search.tags[0])
+        stayed = reached[more_rows] == 0
+        rows, tags = np.append(rows, more_rows[stayed]), np.append(tags, more_tags[stayed])
+    found = slots[reached[rows], tags]
+    return rows[found >= 0], found[found >= 0]
+
+
+def _impurity(counts: np.ndarray) -> np.ndarray:
+    """Gini impurity times the number of rows, for (negatives, positives) on the last axis."""
+    return 2 * counts[..., 0] * counts[..., 1] / np.maximum(counts[..., 0] + counts[..., 1], 1)
+
+
+def _best_splits(search: Search, histogram: np.ndarray, thresholds: np.ndarray) -> dict:
+    """The columns of `SPLIT_SCHEMA`; the counts are those of the rows above the threshold."""
+    by_bin = histogram.reshape(*search.tags.shape, -1, 2)
+    above = by_bin[:, :, :0:-1].cumsum(axis=2)[:, :, ::-1].reshape(len(search.nodes), -1, 2)
+    totals = np.array([search.tree[number][:2] for number in search.nodes], float)[:, None]
+    gains = _impurity(totals) - _impurity(above) - _impurity(totals - above)
+    split = np.flatnonzero(gains.max(axis=1) > MIN_GAIN)
+    best = gains.argmax(axis=1)[split]
+    negatives, positives = above[split, best].astype(np.int64).T
+    return {
+        "node": np.array(search.nodes, np.int32)[split],
+        "tag_id": search.tags[split, best // len(thresholds)],
+        "threshold": thresholds[best % len(thresholds)],
+        "gain": gains[split, best],
+        "negatives": negatives,
+        "positives": positives,
+    }
+
+
+def _grow(rows: DataFrame, searches: list[Search], width: int, settings: ForestSettings) -> None:
+    """Split the leaves of all the searches in one pass over the rows."""
+    thresholds = settings.thresholds()
+    sizes = [search.tags.size * settings.n_bins * 2 for search in searches]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        histograms = [np.zeros(size) for size in sizes]
+        for block in blocks(batches, width):
+            bins = np.searchsorted(thresholds, block.scores)
+            for search, histogram in zip(searches, histograms):
+                found, slots = _candidate_entries(block, search, width)
+                tickets = block.tickets[found]
+                copies = _copies(tickets, search.sample_factor, settings)
+                is_train = ~search.forest.holdout.test_mask(tickets)
+                is_positive = block.class_ids[found] == search.forest.target
+                cells = (slots * settings.n_bins + bins[found]) * 2 + is_positive
+                histogram += np.bincount(cells, copies * is_train, len(histogram))
+        # Histograms are mostly empty, and as bytes they cross the shuffle without conversion.
+        filled = [np.flatnonzero(histogram).astype(np.int32) for histogram in histograms]
+        yield pa.record_batch(
+            {
+                "search": np.arange(len(searches), dtype=np.int32),
+                "cells": [cells.tobytes() for cells in filled],
+                "counts": [each[cells].tobytes() for each, cells in zip(histograms, filled)],
+            }
+        )
+
+    def choose(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        number = key[0].as_py()
+        histogram = np.zeros(sizes[number])
+        for batch in batches:
+            for cells, counts in zip(batch["cells"].to_pylist(), batch["counts"].to_pylist()):
+                histogram[np.frombuffer(cells, np.int32)] += np.frombuffer(counts)
+        splits = _best_splits(searches[number], histogram, thresholds)
+        yield pa.record_batch({"search": np.full_like(splits["node"], number), **splits})
+
+    histograms = rows.mapInArrow(count, "search int, cells binary, counts binary")
+    for split in histograms.groupBy("search").applyInArrow(choose, SPLIT_SCHEMA).collect():
+        tree = searches[split.search].tree
+        negatives, positives = tree[split.node][:2]
+        tree[split.node] = Node(negatives, positives, split.tag_id, split.threshold, split.gain)
+        tree[2 * split.node] = Node(negatives - split.negatives, positives - split.positives)
+        tree[2 * split.node + 1] = Node(split.negatives, split.positives)
+
+
+def train_forests(
+    rows: DataFrame,
+    forests: Sequence[Forest],
+    width: int = VOCAB_SIZE,
+    settings: ForestSettings = ForestSettings(),
+) -> list[Forest]:
+    """Grow trees for each of the given forests, on the rows outside its own holdout.
+
+    `rows` has the columns `blocks.COLUMNS` and is read `depth + 1` times, so pass a stored table.
+    """
+    if not forests:
+        return []
+    rows = rows.select(*COLUMNS)
+    forests = _plant(rows, forests, settings)
+    for level in range(settings.depth):
+        searches = list(_searches(forests, level, width, settings))
+        n_cells = sum(search.tags.size for search in searches) * settings.n_bins * 2
+        n_passes = min(math.ceil(n_cells / CELLS_PER_PASS), len(searches))
+        for offset in range(n_passes):
+            _grow(rows, searches[offset::n_passes], width, settings)
+    return forests

@@ -1,0 +1,145 @@
+"""A trained forest, and its form as a table."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taglens.functions.draws import Holdout
+from taglens.sources.scratch import literal_table
+
+ROOT = 1
+
+NODE_TYPE = """struct<
+    node: int, negatives: bigint, positives: bigint, tag_id: int, threshold: double, gain: double>"""
+
+FOREST_SCHEMA = f"""
+    target bigint,
+    holdout struct<factor: bigint, start: bigint, stop: bigint>,
+    trees array<array<{NODE_TYPE}>>"""
+
+LEAF_SCHEMA = """
+    target bigint, tree int, leaf int,
+    conditions array<struct<tag_id: int, threshold: double, above: boolean>>, vote double"""
+
+
+class Node(NamedTuple):
+    """The weighted training rows that reached a node and, unless it is a leaf, its split."""
+
+    negatives: int
+    positives: int
+    tag_id: int | None = None
+    threshold: float | None = None
+    gain: float = 0.0
+
+    @property
+    def vote(self) -> bool:
+        """Whether most of its rows are positive."""
+        return self.positives > self.negatives
+
+    @property
+    def probability(self) -> float:
+        """The share of its rows that are positive."""
+        return self.positives / max(self.negatives + self.positives, 1)
+
+
+# Nodes by number. Rows at or below the threshold of node n go to 2n, and the others to 2n + 1.
+Tree = dict[int, Node]
+
+
+def branch_start(number: int) -> int:
+    """The highest node from which this one is reached by only staying below thresholds."""
+    return number // (number & -number)
+
+
+def leaves(tree: Tree) -> list[int]:
+    """The numbers of a tree's leaves. The first is where rows without any tested tag end up."""
+    return sorted((n for n, node in tree.items() if node.tag_id is None), key=branch_start)
+
+
+def _cut_at(tree: Tree, depth: int) -> Tree:
+    return {
+        number: node if number < 2**depth else Node(node.negatives, node.positives)
+        for number, node in tree.items()
+        if number < 2 ** (depth + 1)
+    }
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees that tell one class from the rest; none if no positive row was there to train on."""
+
+    target: int
+    holdout: Holdout
+    trees: Sequence[Tree] = ()
+
+    def pruned(self, n_trees: int, depth: int) -> Self:
+        """Exactly the forest that training with fewer or shallower trees would have given."""
+        return replace(self, trees=[_cut_at(tree, depth) for tree in self.trees[:n_trees]])
+
+
+def forest_table(spark: SparkSession, forests: Sequence[Forest]) -> DataFrame:
+    """One row per forest, ready to be stored."""
+    rows = (
+        {
+            "target": forest.target,
+            "holdout": asdict(forest.holdout),
+            "trees": [
+                [{"node": number, **node._asdict()} for number, node in sorted(tree.items())]
+                for tree in forest.trees
+            ],
+        }
+        for forest in forests
+    )
+    return literal_table(spark, rows, FOREST_SCHEMA).coalesce(1)
+
+
+def load_forests(table: DataFrame, targets: Sequence[int]) -> list[Forest]:
+    """The forests of the given targets from a table made by `forest_table`."""
+    return [
+        Forest(
+            row.target,
+            Holdout(*row.holdout),
+            [{node.node: Node(*node[1:]) for node in tree} for tree in row.trees],
+        )
+        for row in table.where(F.col("target").isin(*targets)).take(len(targets))
+    ]
+
+
+def _conditions(tree: Tree, leaf: int) -> list[dict]:
+    path = (leaf >> shift for shift in reversed(range(leaf.bit_length() - 1)))
+    splits = ((tree[number // 2], number % 2 == 1) for number in path)
+    return [
+        {"tag_id": split.tag_id, "threshold": split.threshold, "above": above}
+        for split, above in splits
+    ]
+
+
+def leaf_table(spark: SparkSession, forests: Sequence[Forest]) -> DataFrame:
+    """Each leaf as a rule: the tests on the way from the root, and its vote."""
+    rows = (
+        {
+            "target": forest.target,
+            "tree": tree_number,
+            "leaf": place,
+            "conditions": _conditions(tree, leaf),
+            "vote": float(tree[leaf].vote),
+        }
+        for forest in forests
+        for tree_number, tree in enumerate(forest.trees)
+        for place, leaf in enumerate(leaves(tree))
+    )
+    return literal_table(spark, rows, LEAF_SCHEMA)
+
+
+def tag_importance(table: DataFrame) -> DataFrame:
+    """(target, tag_id, importance): each tested tag's share of its forest's impurity reduction."""
+    return (
+        table.selectExpr("target", "inline(flatten(trees))")
+        .where("tag_id IS NOT NULL")
+        .groupBy("target", "tag_id")
+        .agg(F.sum("gain").alias("gain"))
+        .selectExpr("target", "tag_id", "gain / sum(gain) OVER (PARTITION BY target) AS importance")
+    )
