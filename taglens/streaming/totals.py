@@ -1,0 +1,30 @@
+"""Aggregates that are kept in a stored table and not in the query's state."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from taglens.sources.store import Store
+from taglens.sources.versioned import VersionedTable
+from taglens.streaming.feed import Trigger, for_each_batch
+
+
+def keep_totals(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    table: VersionedTable,
+    store: Store,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Store each batch's partial aggregates as the table version with the batch's number.
+
+    A batch costs only its own rows, and one that is repeated after a stop is added once.
+    """
+    return for_each_batch(
+        rows,
+        store,
+        trigger,
+        is_stored=lambda number: number <= table.latest_version(),
+        write=lambda batch, number: table.update(summarise(batch), number),
+    )
