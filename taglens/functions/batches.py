@@ -5,6 +5,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+# So many doubles stay in the processor's cache over several passes.
+CELLS_IN_CACHE = 16_000
+
 
 def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of `n_rows`; only the last may be shorter, and none is empty."""
@@ -48,6 +51,12 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Each row as shares that add up to 1."""
+    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
+
+
 def top_columns(matrix: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's `k` highest finite values, best first; ties go to the left."""
     remaining = np.array(matrix, order="C")
@@ -57,3 +66,17 @@ def top_columns(matrix: np.ndarray, k: int) -> np.ndarray:
         top[:, place] = remaining.argmax(axis=1)
         remaining[rows, top[:, place]] = -np.inf
     return top
+
+
+def top_positive(matrix: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray, ...]:
+    """(row, place, column) of each row's `k` highest values above 0; ties go to the left.
+
+    Values are compared at `decimals`, so that the order of a sum cannot decide a place.
+    """
+    top = np.empty((len(matrix), min(k, matrix.shape[1])), dtype=np.intp)
+    step = max(1, CELLS_IN_CACHE // max(1, matrix.shape[1]))
+    for start in range(0, len(matrix), step):
+        few = np.ascontiguousarray(matrix[start : start + step])
+        top[start : start + step] = top_columns(np.rint(few * 10**decimals) + (few > 0), k)
+    row, place = np.nonzero(np.take_along_axis(matrix, top, axis=1) > 0)
+    return row, place, top[row, place]

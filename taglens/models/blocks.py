@@ -1,50 +1,79 @@
 """A task's batch of observations, indexed so that a tree touches only the rows it tests."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from taglens.functions.batches import list_entries, list_lengths, rebatch
 from taglens.models.trees import Forest, Tree, branch_start, leaves
+from taglens.sources.scratch import cached
 
 # What a forest needs to know of a row. Its features hold `score` at `tag_ids` and 0 elsewhere.
 COLUMNS = ("ticket", "class_id", "score", "tag_ids")
 
 ROWS_PER_BLOCK = 200_000
 
+ARRAY_TYPES = {
+    "tickets": np.uint32,
+    "class_ids": np.int64,
+    "scores": np.float64,
+    "tags": np.int32,
+    "row_starts": np.int32,
+    "rows": np.int32,
+    "tag_starts": np.int32,
+}
+
 
 def _spans(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position from `starts[i]` up to `starts[i + 1]` for the chosen i, beside its i."""
-    lengths = starts[chosen + 1] - starts[chosen]
-    shifts = np.repeat(starts[chosen] - (lengths.cumsum() - lengths), lengths)
-    return np.repeat(chosen, lengths), np.arange(len(shifts)) + shifts
+    """All positions from `starts[i]` up to `starts[i + 1]` for each chosen i, and their number."""
+    first = starts[chosen]
+    lengths = starts[chosen + 1] - first
+    shifts = (first + lengths - lengths.cumsum()).repeat(lengths)
+    return np.arange(len(shifts)) + shifts, lengths
 
 
+@dataclass(frozen=True)
 class Block:
-    """Sparse rows that can be looked up both by row and by tag."""
-
-    def __init__(self, batch: pa.RecordBatch, width: int):
-        self.batch = batch
-        self.tickets = batch["ticket"].to_numpy().astype(np.uint32)
-        self.class_ids = batch["class_id"].fill_null(-1).to_numpy()
-        self.scores = batch["score"].to_numpy()
+    """Sparse rows that can be looked up both ways: `tags` by row, and `rows` by tag."""
+
+    tickets: np.ndarray
+    class_ids: np.ndarray
+    scores: np.ndarray
+    tags: np.ndarray
+    row_starts: np.ndarray
+    rows: np.ndarray
+    tag_starts: np.ndarray
+
+    @classmethod
+    def index(cls, batch: pa.RecordBatch, width: int) -> Self:
+        """Index a batch that has the `COLUMNS`."""
         rows, tags = list_entries(batch["tag_ids"])
-        self._tags = tags.to_numpy().astype(np.min_scalar_type(width))
-        self._row_starts = np.cumulative_sum(list_lengths(batch["tag_ids"]), include_initial=True)
-        self._rows = rows[np.argsort(self._tags, kind="stable")]
-        uses = np.bincount(self._tags, minlength=width)
-        self._tag_starts = np.cumulative_sum(uses, include_initial=True)
-
-    def entries_of_rows(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (row, tag) pairs of the given rows."""
-        rows, positions = _spans(self._row_starts, rows)
-        return rows, self._tags[positions]
-
-    def entries_of_tags(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (row, tag) pairs of the given tags."""
-        tags, positions = _spans(self._tag_starts, tags)
-        return self._rows[positions], tags
+        tags = tags.to_numpy().astype(np.min_scalar_type(width))
+        arrays = {
+            "tickets": batch["ticket"].to_numpy(),
+            "class_ids": batch["class_id"].fill_null(-1).to_numpy(),
+            "scores": batch["score"].to_numpy(),
+            "tags": tags,
+            "row_starts": np.cumulative_sum(list_lengths(batch["tag_ids"]), include_initial=True),
+            "rows": rows[tags.argsort(kind="stable")],
+            "tag_starts": np.cumulative_sum(np.bincount(tags, None, width), include_initial=True),
+        }
+        return cls(**{name: arrays[name].astype(kind) for name, kind in ARRAY_TYPES.items()})
+
+    def tags_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tags of the given rows one after another, and how many each row has."""
+        positions, lengths = _spans(self.row_starts, rows)
+        return self.tags.take(positions), lengths
+
+    def rows_with(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the given tags one after another, and how many each tag has."""
+        positions, lengths = _spans(self.tag_starts, tags)
+        return self.rows.take(positions), lengths
 
     def route(self, tree: Tree) -> np.ndarray:
         """The leaf that each row reaches, as its place in `leaves(tree)`.
@@ -55,28 +84,44 @@ class Block:
         reached = np.zeros(len(self.scores), np.min_scalar_type(len(places)))
         for number, node in sorted(tree.items()):
             if node.tag_id is not None:
-                rows = self._rows[self._tag_starts[node.tag_id] : self._tag_starts[node.tag_id + 1]]
-                rows = rows[reached[rows] == places[branch_start(number)]]
-                reached[rows[self.scores[rows] > node.threshold]] = places[2 * number + 1]
+                rows = self.rows[self.tag_starts[node.tag_id] : self.tag_starts[node.tag_id + 1]]
+                is_here = reached.take(rows) == places[branch_start(number)]
+                moving = rows[is_here & (self.scores.take(rows) > node.threshold)]
+                reached.put(moving, places[2 * number + 1])
         return reached
 
     def votes(self, forest: Forest) -> np.ndarray:
         """How many of the forest's trees vote 1 for each row."""
-        votes = np.zeros(len(self.scores), np.int32)
+        votes = np.zeros(len(self.scores), np.min_scalar_type(len(forest.trees)))
         for tree in forest.trees:
             leaf_votes = np.array([tree[leaf].vote for leaf in leaves(tree)])
             if leaf_votes.any():
-                votes += leaf_votes[self.route(tree)]
+                votes += leaf_votes.take(self.route(tree))
         return votes
 
     def probabilities(self, forest: Forest) -> np.ndarray:
         """Each row's share of positives in its leaf, averaged over the trees; 0 without trees."""
         total = np.zeros(len(self.scores))
         for tree in forest.trees:
-            total += np.array([tree[leaf].probability for leaf in leaves(tree)])[self.route(tree)]
+            total += np.take([tree[leaf].probability for leaf in leaves(tree)], self.route(tree))
         return total / max(len(forest.trees), 1)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
-    """A task's rows as blocks of bounded size."""
-    return (Block(batch, width) for batch in rebatch(batches, ROWS_PER_BLOCK))
+def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
+    """The rows as one row per `Block`, indexed once and kept for as many passes as are needed."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, ROWS_PER_BLOCK):
+            block = Block.index(batch, width)
+            yield pa.record_batch({name: [getattr(block, name).tobytes()] for name in ARRAY_TYPES})
+
+    schema = ", ".join(f"{name} binary" for name in ARRAY_TYPES)
+    return cached(rows.select(*COLUMNS).mapInArrow(pack, schema))
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in a task's share of `cached_blocks`."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            buffers = (cell.as_py() for cell in cells)
+            yield Block(*map(np.frombuffer, buffers, ARRAY_TYPES.values()))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from taglens.functions.batches import softmax
 from taglens.operators.classification import Scorer
 from taglens.sources.scratch import fetch_if_small
 
@@ -63,11 +64,9 @@ class ByteModel:
 
         def score(images: pa.Array) -> np.ndarray:
             contents = (np.frombuffer(image.as_buffer(), np.uint8) for image in images)
-            counts = np.array([np.bincount(each, minlength=BYTE_VALUES) for each in contents], float)
+            counts = np.array([np.bincount(each, None, BYTE_VALUES) for each in contents], float)
             totals = sum(counts @ part for part in parts)
-            logits = self.biases + totals / counts.sum(axis=1, keepdims=True)
-            powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-            return powers / powers.sum(axis=1, keepdims=True)
+            return softmax(self.biases + totals / counts.sum(axis=1, keepdims=True))
 
         return score
 

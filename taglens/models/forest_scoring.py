@@ -1,4 +1,7 @@
-"""Applying trained forests to rows with the columns `blocks.COLUMNS`, all forests in one pass."""
+"""Applying trained forests, all of them in one pass.
+
+`rows` has the columns `blocks.COLUMNS`, and `blocks` is such rows after `cached_blocks`.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -8,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.functions import metrics
-from taglens.functions.batches import rows_to_lists
-from taglens.models.blocks import COLUMNS, Block, blocks
+from taglens.functions.batches import rebatch, rows_to_lists
+from taglens.models.blocks import ROWS_PER_BLOCK, Block, unpack
 from taglens.models.trees import Forest, leaf_table
 from taglens.operators.features import label_one_vs_rest
 
@@ -27,11 +30,12 @@ def _apply(
     kept = rows.drop("ticket", "score", "tag_ids").schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, width):
+        for batch in rebatch(batches, ROWS_PER_BLOCK):
+            block = Block.index(batch, width)
             for forest in forests:
                 yield (
-                    block.batch.select(kept.names)
-                    .append_column("target", pa.repeat(forest.target, block.batch.num_rows))
+                    batch.select(kept.names)
+                    .append_column("target", pa.repeat(forest.target, batch.num_rows))
                     .append_column("is_test", pa.array(forest.holdout.test_mask(block.tickets)))
                     .append_column(column.split()[0], predict(block, forest))
                 )
@@ -44,7 +48,7 @@ def with_votes(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFr
     """Add `votes` and the majority's `prediction`, 0 on a tie. Without trees both are null."""
 
     def votes(block: Block, forest: Forest) -> pa.Array:
-        count = block.votes(forest)
+        count = block.votes(forest).astype(np.int32)
         prediction = (2 * count > len(forest.trees)).astype(float)
         untrained = pa.repeat(not forest.trees, len(count))
         return pa.StructArray.from_arrays(
@@ -64,22 +68,46 @@ def with_probabilities(rows: DataFrame, forests: Sequence[Forest], width: int) -
     return _apply(rows, forests, width, "probability double", probabilities)
 
 
-def leaf_rules(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+def holdout_cases(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+    """(class_id, prediction, probability, label) of each trained forest's held-out rows.
+
+    `class_id` is the forest's target, so these are cases for `operators.evaluation`.
+    """
+
+    def answers(block: Block, forest: Forest) -> pa.Array:
+        prediction = (block.votes(forest) > len(forest.trees) // 2).astype(float)
+        return rows_to_lists(np.column_stack([prediction, block.probabilities(forest)]))
+
+    trained = [forest for forest in forests if forest.trees]
+    return (
+        _apply(rows, trained, width, "answers array<double>", answers)
+        .where("is_test")
+        .selectExpr(
+            "target AS class_id", "answers[0] AS prediction", "answers[1] AS probability", "label"
+        )
+    )
+
+
+def leaf_rules(blocks: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """`trees.leaf_table` with the rows and the positives that reach each leaf, test rows too."""
-    forests = [forest for forest in forests if forest.trees]
+    keys, counted = ["target", "tree", "leaf"], ["n_observations", "n_positive"]
 
-    def reached(block: Block, forest: Forest) -> pa.Array:
-        places = np.column_stack([block.route(tree) for tree in forest.trees])
-        return rows_to_lists(places.astype(np.int32))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, forest in ((block, forest) for block in unpack(batches) for forest in forests):
+            for number, tree in enumerate(forest.trees):
+                reached = block.route(tree)
+                n_rows = np.bincount(reached)
+                positives = np.bincount(reached[block.class_ids == forest.target], None, len(n_rows))
+                leaf = np.arange(len(n_rows))
+                names = np.full_like(leaf, forest.target), np.full_like(leaf, number), leaf
+                yield pa.record_batch([*names, n_rows, positives], keys + counted)
 
     counts = (
-        _apply(rows.select(*COLUMNS), forests, width, "leaves array<int>", reached)
-        .select("target", "label", F.posexplode("leaves").alias("tree", "leaf"))
-        .groupBy("target", "tree", "leaf")
-        .agg(F.count("*").alias("n_observations"), F.expr("count_if(label = 1) AS n_positive"))
+        blocks.mapInArrow(count, ", ".join(f"{name} bigint" for name in keys + counted))
+        .groupBy(keys)
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )
-    rules = leaf_table(rows.sparkSession, forests)
-    return rules.join(counts, ["target", "tree", "leaf"], "left").fillna(0)
+    return leaf_table(blocks.sparkSession, forests).join(counts, keys, "left").fillna(0)
 
 
 def _count_outcomes(block: Block, forest: Forest) -> list[int]:
@@ -93,7 +121,7 @@ def _count_outcomes(block: Block, forest: Forest) -> list[int]:
     return [len(is_test), *map(np.count_nonzero, groups)]
 
 
-def evaluate_forests(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+def evaluate_forests(blocks: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """Each forest's row counts, and its confusion counts and areas on its own holdout.
 
     `forest` is its place in the list and `class_id` its target. A forest without trees has null
@@ -107,17 +135,16 @@ def evaluate_forests(rows: DataFrame, forests: Sequence[Forest], width: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(forests), len(COUNTS)), np.int64)
-        for block in blocks(batches, width):
+        for block in unpack(batches):
             for forest, sums in zip(forests, totals):
                 sums += _count_outcomes(block, forest)
         yield pa.record_batch({**described, **dict(zip(COUNTS, totals.T))})
 
     # The counts of no rows at all give every forest its row even if the input is empty.
-    zeros = rows.sparkSession.createDataFrame(pa.Table.from_batches(count(iter([])))).coalesce(1)
+    zeros = blocks.sparkSession.createDataFrame(pa.Table.from_batches(count(iter([])))).coalesce(1)
     untested = {name: F.when(F.col("is_trained"), F.col(name)) for name in metrics.OUTCOMES}
     return (
-        rows.select(*COLUMNS)
-        .mapInArrow(count, zeros.schema)
+        blocks.mapInArrow(count, zeros.schema)
         .unionByName(zeros)
         .groupBy(*described)
         .agg(*(F.sum(name).alias(name) for name in COUNTS))

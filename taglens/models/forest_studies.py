@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from taglens.defaults import TRAIN_FRACTION
 from taglens.functions import metrics
 from taglens.functions.draws import Holdout
+from taglens.models.blocks import cached_blocks
 from taglens.models.forest_scoring import COUNTS, evaluate_forests
 from taglens.models.forest_training import ForestSettings, train_forests
 from taglens.models.trees import ROOT, Forest, Node, forest_table, load_forests
 from taglens.operators.features import with_ticket
-from taglens.sources.scratch import literal_table
+from taglens.sources.scratch import literal_table, pin
 from taglens.sources.store import Store
 
 # Presence takes two values, and a node must see many tags to meet one that tells of the target.
@@ -36,6 +37,14 @@ def presence_rows(photos: DataFrame) -> DataFrame:
     return with_ticket(photos, "photo_id").withColumn("score", F.lit(1.0))
 
 
+def fit_forests(
+    rows: DataFrame, forests: Sequence[Forest], width: int, settings: ForestSettings
+) -> list[Forest]:
+    """Train forests on rows with the columns `blocks.COLUMNS`."""
+    with cached_blocks(rows, width) as blocks:
+        return train_forests(blocks, forests, width, settings)
+
+
 def train_per_class(
     rows: DataFrame,
     targets: Sequence[int],
@@ -57,18 +66,20 @@ def train_per_class(
         part: [row.target for row in models.read(part).select("target").collect()]
         for part in models.finished()
     }
-
-    def report_on(part: str, forests: Sequence[Forest]) -> None:
-        reports.write(part, evaluate_forests(rows, forests, width).drop("forest"))
-
-    for part in sorted(stored.keys() - reports.finished().keys()):
-        report_on(part, load_forests(models.read(part), stored[part]))
     untrained = sorted(set(targets).difference(*stored.values()))
-    for batch in itertools.batched(untrained, targets_per_batch):
-        forests = train_forests(rows, one_per_target(batch, train_fraction), width, settings)
-        part = f"from-class-{batch[0]}"
-        models.write(part, forest_table(rows.sparkSession, forests))
-        report_on(part, forests)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(targets) > cores > rows.rdd.getNumPartitions():
+        # Spark sizes partitions by their bytes, but here the work also grows with the targets.
+        rows = rows.repartition(cores, "ticket")
+    with cached_blocks(rows, width) as blocks:
+        for part in sorted(stored.keys() - reports.finished().keys()):
+            forests = load_forests(models.read(part), stored[part])
+            reports.write(part, evaluate_forests(blocks, forests).drop("forest"))
+        for batch in itertools.batched(untrained, targets_per_batch):
+            part = f"from-class-{batch[0]}"
+            forests = train_forests(blocks, one_per_target(batch, train_fraction), width, settings)
+            models.write(part, forest_table(rows.sparkSession, forests))
+            reports.write(part, evaluate_forests(blocks, forests).drop("forest"))
     return reports.read_all(REPORT_SCHEMA)
 
 
@@ -88,14 +99,15 @@ def cross_validate(
     """
     untrained = [Forest(target, fold) for target in targets for fold in Holdout.folds(n_folds)]
     largest = replace(settings, n_trees=max(tree_counts), depth=max(depths))
-    trained = train_forests(rows, untrained, width, largest)
-    trials = list(itertools.product(trained, tree_counts, depths))
-    # With no positive to learn from, a fold still gets an answer: it calls every row negative.
-    always_negative = [{ROOT: Node(0, 0)}]
-    forests = [
-        forest.pruned(n_trees, depth) if forest.trees else replace(forest, trees=always_negative)
-        for forest, n_trees, depth in trials
-    ]
+    with cached_blocks(rows, width) as blocks:
+        # A fold with no positive to learn from still needs an answer: it calls every row negative.
+        trained = [
+            replace(forest, trees=forest.trees or [{ROOT: Node(0, 0)}])
+            for forest in train_forests(blocks, untrained, width, largest)
+        ]
+        trials = list(itertools.product(trained, tree_counts, depths))
+        pruned = [forest.pruned(n_trees, depth) for forest, n_trees, depth in trials]
+        outcomes = pin(evaluate_forests(blocks, pruned))
     grid = literal_table(
         rows.sparkSession,
         ({"forest": i, "n_trees": n, "depth": depth} for i, (_, n, depth) in enumerate(trials)),
@@ -103,8 +115,7 @@ def cross_validate(
     )
     by_merit = "(PARTITION BY target ORDER BY area_under_roc DESC, n_trees, depth)"
     return (
-        evaluate_forests(rows, forests, width)
-        .join(grid, "forest")
+        outcomes.join(grid, "forest")
         .groupBy(F.col("class_id").alias("target"), "n_trees", "depth")
         .agg(
             *(F.max(name).alias(name) for name in ("n_observations", "n_positive")),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import SEED, VOCAB_SIZE
 from taglens.functions.draws import draw, multiplier
-from taglens.models.blocks import COLUMNS, Block, blocks
+from taglens.models.blocks import Block, unpack
 from taglens.models.trees import ROOT, Forest, Node, Tree, leaves
 
 # Bounds the histograms that a task holds in one pass to 256 MB.
@@ -77,25 +77,25 @@ def _copies(tickets: np.ndarray, factor: int, settings: ForestSettings) -> np.nd
     return np.ones(len(tickets), np.uint8)
 
 
-def _plant(rows: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> list[Forest]:
+def _plant(blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> list[Forest]:
     """Give each forest that has a positive training row its trees, as bare roots."""
+    names = ["forest", "tree", "seen", "rows", "positives"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(forests), settings.n_trees, 3), np.int64)
-        for block in blocks(batches, 0):
+        for block in unpack(batches):
             for forest, sums in zip(forests, totals):
                 is_train = ~forest.holdout.test_mask(block.tickets)
                 positive = np.flatnonzero(is_train & (block.class_ids == forest.target))
                 for tree, factor in enumerate(_sample_factors(forest, settings)):
                     copies = _copies(block.tickets, factor, settings) * is_train
-                    sums[tree] += len(positive), int(copies.sum()), int(copies[positive].sum())
+                    weights = (each.sum(dtype=np.int32) for each in (copies, copies[positive]))
+                    sums[tree] += len(positive), *weights
         forest, tree = np.indices(totals.shape[:2]).reshape(2, -1)
-        names = ["forest", "tree", "seen", "rows", "positives"]
         yield pa.record_batch([forest, tree, *totals.reshape(-1, 3).T], names)
 
     roots = (
-        rows.withColumn("tag_ids", F.array().cast("array<int>"))
-        .mapInArrow(weigh, "forest bigint, tree bigint, seen bigint, rows bigint, positives bigint")
+        blocks.mapInArrow(weigh, ", ".join(f"{name} bigint" for name in names))
         .groupBy("forest", "tree")
         .agg(*(F.sum(name).alias(name) for name in ("seen", "rows", "positives")))
         .where("seen > 0")
@@ -107,12 +107,14 @@ def _plant(rows: DataFrame, forests: Sequence[Forest], settings: ForestSettings)
 
 
 class Search(NamedTuple):
-    """One tree's search for its next level: the leaves to split and the tags each may test."""
+    """One tree's search for its next level."""
 
     forest: Forest
     tree: Tree
     sample_factor: int
-    nodes: list[int]
+    # The leaves to split, their places in `leaves(tree)`, and a row of candidate tags for each.
+    nodes: tuple[int, ...]
+    places: tuple[int, ...]
     tags: np.ndarray
 
 
@@ -122,30 +124,43 @@ def _searches(
     n_tags = settings.features_per_node(width)
     for forest in forests:
         for tree, factor in zip(forest.trees, _sample_factors(forest, settings)):
-            mixed = (n for n in leaves(tree) if tree[n].negatives and tree[n].positives)
-            if nodes := [number for number in mixed if number >= 2**level]:
-                random = np.random.default_rng([factor, level])
-                tags = np.array([random.choice(width, n_tags, replace=False) for _ in nodes])
-                yield Search(forest, tree, factor, nodes, np.sort(tags).astype(np.int32))
+            mixed = {
+                number: place
+                for place, number in enumerate(leaves(tree))
+                if number >= 2**level and tree[number].negatives and tree[number].positives
+            }
+            if mixed:
+                lots = np.random.default_rng([factor, level]).random((len(mixed), width))
+                tags = np.sort(lots.argpartition(n_tags - 1)[:, :n_tags]).astype(np.int32)
+                yield Search(forest, tree, factor, tuple(mixed), tuple(mixed.values()), tags)
 
 
 def _candidate_entries(block: Block, search: Search, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that have a tag their leaf may test, beside that tag's place in `search.tags`."""
+    """The rows that have a tag their leaf may test, beside that tag's place in `search.tags`.
+
+    The first leaf holds most rows and is searched by tag. The others are searched by row.
+    """
     reached = block.route(search.tree)
-    is_open = np.isin(leaves(search.tree), search.nodes)
-    slots = np.full((len(is_open), width), -1, np.int32)
-    numbering = np.arange(search.tags.size).reshape(search.tags.shape)
-    slots[np.flatnonzero(is_open)[:, None], search.tags] = numbering
-
-    # The first leaf holds most rows and is searched by tag; the others are searched by row.
-    moved = np.flatnonzero(reached > 0)
-    rows, tags = block.entries_of_rows(moved[is_open[reached[moved]]])
-    if is_open[0]:
-        more_rows, more_tags = block.entries_of_tags(search.tags[0])
-        stayed = reached[more_rows] == 0
-        rows, tags = np.append(rows, more_rows[stayed]), np.append(tags, more_tags[stayed])
-    found = slots[reached[rows], tags]
-    return rows[found >= 0], found[found >= 0]
+    found, slots = [], []
+    if search.places[0] == 0:
+        rows, lengths = block.rows_with(search.tags[0])
+        stayed = reached.take(rows) == 0
+        found.append(rows[stayed])
+        slots.append(np.arange(len(lengths)).repeat(lengths)[stayed])
+    if search.places[-1] > 0:
+        slot_of = np.full((len(search.tree), width), -1, np.int32)
+        numbering = np.arange(search.tags.size).reshape(search.tags.shape)
+        slot_of[np.array(search.places)[:, None], search.tags] = numbering
+        is_open = np.zeros(len(search.tree), bool)
+        is_open.put(search.places, True)
+        (moved,) = (reached > 0).nonzero()
+        moved = moved[is_open.take(reached.take(moved))]
+        tags, lengths = block.tags_of(moved)
+        slot = slot_of.take((reached.take(moved) * np.intp(width)).repeat(lengths) + tags)
+        (is_candidate,) = (slot >= 0).nonzero()
+        found.append(moved.repeat(lengths).take(is_candidate))
+        slots.append(slot.take(is_candidate))
+    return np.concatenate(found, dtype=np.intp), np.concatenate(slots)
 
 
 def _impurity(counts: np.ndarray) -> np.ndarray:
@@ -172,25 +187,25 @@ def _best_splits(search: Search, histogram: np.ndarray, thresholds: np.ndarray)
     }
 
 
-def _grow(rows: DataFrame, searches: list[Search], width: int, settings: ForestSettings) -> None:
+def _grow(blocks: DataFrame, searches: list[Search], width: int, settings: ForestSettings) -> None:
     """Split the leaves of all the searches in one pass over the rows."""
     thresholds = settings.thresholds()
     sizes = [search.tags.size * settings.n_bins * 2 for search in searches]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = [np.zeros(size) for size in sizes]
-        for block in blocks(batches, width):
+        for block in unpack(batches):
             bins = np.searchsorted(thresholds, block.scores)
             for search, histogram in zip(searches, histograms):
                 found, slots = _candidate_entries(block, search, width)
-                tickets = block.tickets[found]
+                tickets = block.tickets.take(found)
                 copies = _copies(tickets, search.sample_factor, settings)
                 is_train = ~search.forest.holdout.test_mask(tickets)
-                is_positive = block.class_ids[found] == search.forest.target
-                cells = (slots * settings.n_bins + bins[found]) * 2 + is_positive
+                is_positive = block.class_ids.take(found) == search.forest.target
+                cells = (slots * settings.n_bins + bins.take(found)) * 2 + is_positive
                 histogram += np.bincount(cells, copies * is_train, len(histogram))
         # Histograms are mostly empty, and as bytes they cross the shuffle without conversion.
-        filled = [np.flatnonzero(histogram).astype(np.int32) for histogram in histograms]
+        filled = [(histogram > 0).nonzero()[0].astype(np.int32) for histogram in histograms]
         yield pa.record_batch(
             {
                 "search": np.arange(len(searches), dtype=np.int32),
@@ -210,7 +225,7 @@ def _grow(rows: DataFrame, searches: list[Search], width: int, settings: ForestS
         splits = _best_splits(searches[number], histogram, thresholds)
         yield pa.record_batch({"search": np.full_like(splits["node"], number), **splits})
 
-    histograms = rows.mapInArrow(count, "search int, cells binary, counts binary")
+    histograms = blocks.mapInArrow(count, "search int, cells binary, counts binary")
     for split in histograms.groupBy("search").applyInArrow(choose, SPLIT_SCHEMA).collect():
         tree = searches[split.search].tree
         negatives, positives = tree[split.node][:2]
@@ -220,23 +235,22 @@ def _grow(rows: DataFrame, searches: list[Search], width: int, settings: ForestS
 
 
 def train_forests(
-    rows: DataFrame,
+    blocks: DataFrame,
     forests: Sequence[Forest],
     width: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
 ) -> list[Forest]:
     """Grow trees for each of the given forests, on the rows outside its own holdout.
 
-    `rows` has the columns `blocks.COLUMNS` and is read `depth + 1` times, so pass a stored table.
+    `blocks` comes from `cached_blocks` and is read `depth + 1` times.
     """
     if not forests:
         return []
-    rows = rows.select(*COLUMNS)
-    forests = _plant(rows, forests, settings)
+    forests = _plant(blocks, forests, settings)
     for level in range(settings.depth):
         searches = list(_searches(forests, level, width, settings))
         n_cells = sum(search.tags.size for search in searches) * settings.n_bins * 2
         n_passes = min(math.ceil(n_cells / CELLS_PER_PASS), len(searches))
         for offset in range(n_passes):
-            _grow(rows, searches[offset::n_passes], width, settings)
+            _grow(blocks, searches[offset::n_passes], width, settings)
     return forests

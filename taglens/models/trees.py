@@ -134,6 +134,22 @@ def leaf_table(spark: SparkSession, forests: Sequence[Forest]) -> DataFrame:
     return literal_table(spark, rows, LEAF_SCHEMA)
 
 
+def tree_summary(table: DataFrame) -> DataFrame:
+    """One row per tree of a `forest_table`: its size, its sample and how much it explains."""
+    return (
+        table.selectExpr("target", "posexplode(trees) AS (tree, nodes)")
+        .selectExpr("target", "tree", "inline(nodes)")
+        .groupBy("target", "tree")
+        .agg(
+            F.expr("length(bin(max(node))) - 1 AS depth"),
+            F.expr("count_if(tag_id IS NULL) AS n_leaves"),
+            F.expr("count_if(tag_id IS NULL AND positives > negatives) AS n_positive_leaves"),
+            F.expr("max(negatives + positives) AS n_sampled"),
+            F.sum("gain").alias("impurity_reduction"),
+        )
+    )
+
+
 def tag_importance(table: DataFrame) -> DataFrame:
     """(target, tag_id, importance): each tested tag's share of its forest's impurity reduction."""
     return (

@@ -28,17 +28,23 @@ def archive_vocabulary(tags: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
 
 
 def encode_tags(tags: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(photo_id, tag_ids, n_unknown) of every photo, keeping the order and repeats of its tags."""
-    known = F.expr("if(tag_id IS NULL, NULL, struct(pos, tag_id))")
-    return (
+    """(photo_id, tag_ids, n_unknown) of every photo, keeping the order and repeats of its tags.
+
+    Repeated rows are dropped within bounded stretches of a photo's list, so the only thing that
+    is ever gathered whole is the result itself.
+    """
+    stretches = (
         with_tag_ids(tags, vocabulary, "left")
-        .selectExpr("photo_id", "pos", "tag_id", "tag IS NOT NULL AND tag_id IS NULL AS is_unknown")
-        .distinct()
-        .groupBy("photo_id")
+        .groupBy("photo_id", F.expr(f"pos DIV {TAGS_PER_SLICE} AS stretch"))
         .agg(
-            F.sort_array(F.collect_list(known))["tag_id"].alias("tag_ids"),
-            F.count_if("is_unknown").alias("n_unknown"),
+            F.expr("sort_array(collect_set((pos, tag_id)) FILTER (WHERE tag_id >= 0)) AS known"),
+            F.expr("size(collect_set(pos) FILTER (WHERE tag_id IS NULL AND tag IS NOT NULL)) AS n"),
         )
+        .selectExpr("photo_id", "struct(stretch, known.tag_id AS tag_ids) AS piece", "n")
+    )
+    return stretches.groupBy("photo_id").agg(
+        F.expr("flatten(sort_array(collect_list(piece)).tag_ids) AS tag_ids"),
+        F.sum("n").alias("n_unknown"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taglens.defaults import MIN_SUPPORT, TOP_K
-from taglens.functions.batches import slices, to_lists, top_columns
+from taglens.functions.batches import rows_to_lists, slices, to_lists, top_columns
 from taglens.functions.files import image_problem
 
 TOP_TYPE = "array<struct<score: double, class_id: bigint>>"
@@ -71,6 +71,19 @@ def classify(images: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataF
     return run_model(checked.withColumn("content", sound_content), classifier, k)
 
 
+def score_vectors(images: DataFrame, classifier: Classifier) -> DataFrame:
+    """The sound images, with their uncut `scores` by rising class in place of `content`."""
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = classifier.load()
+        for batch in slices(batches, classifier.batch_size):
+            scores = rows_to_lists(scorer(batch["content"]).astype(np.float64))
+            yield batch.drop_columns("content").append_column("scores", scores)
+
+    schema = f"{images.drop('content').schema.toDDL()}, scores array<double>"
+    return images.where(image_problem("content").isNull()).mapInArrow(score_batches, schema)
+
+
 def broken_images(classified: DataFrame) -> DataFrame:
     """The rows of `classify` that belong in quarantine."""
     return classified.where("problem IS NOT NULL").drop("top")

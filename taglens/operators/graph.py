@@ -9,11 +9,11 @@ from taglens.defaults import SHOWN_SCORE
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, tags_beside
 from taglens.operators.components import connect_to_lowest
-from taglens.operators.salting import HotKeys
+from taglens.operators.salting import edge_join
 from taglens.sources.scratch import cached, materialize, pin
 
 EDGES_PER_SLICE = 50_000
-STEPS_PER_CHECKPOINT = 3
+STEPS_PER_CHECKPOINT = 4
 
 
 def tag_class_links(
@@ -139,8 +139,7 @@ def spread_scores(
     photos = tags.select("photo_id").distinct().join(known, "photo_id", "left")
     uses = materialize(tags_beside(tags, photos))
     is_unscored = F.isnull(values[0])
-    edges = materialize(uses.where(is_unscored).select("photo_id", "tag"))
-    fixed_sums = materialize(
+    fixed = materialize(
         uses.groupBy("tag")
         .agg(
             F.count("*").alias("n_photos"),
@@ -148,25 +147,23 @@ def spread_scores(
             *(F.expr(f"sum(coalesce({name}, 0)) AS {name}") for name in values),
         )
         .where("is_needed")
-        .drop("is_needed")
+        .withColumn("tag_no", F.monotonically_increasing_id())
     )
+    edges = materialize(uses.where(is_unscored).join(fixed, "tag").select("photo_id", "tag_no"))
+    fixed = fixed.select("tag_no", "n_photos", *values)
 
-    hot_tags = HotKeys(edges, "tag", EDGES_PER_SLICE, eager=True)
-    hot_photos = HotKeys(edges, "photo_id", EDGES_PER_SLICE, eager=True)
-    by_tag, by_photo = hot_tags.salt(edges, "photo_id"), hot_photos.salt(edges, "tag")
+    to_photos = edge_join(edges, "tag_no", "photo_id", EDGES_PER_SLICE)
+    to_tags = edge_join(edges, "photo_id", "tag_no", EDGES_PER_SLICE)
     tag_means = [F.expr(f"sum({name}) / max(n_photos) AS {name}") for name in values]
-    photo_means = [F.avg(name).alias(name) for name in values]
-    terms = fixed_sums
+    photo_means = [F.count("*").alias("n_tags"), *(F.avg(name).alias(name) for name in values)]
+    terms = fixed
     for step in range(1, n_steps + 1):
-        estimates = (
-            by_tag.join(hot_tags.replicate(terms.groupBy("tag").agg(*tag_means)), ["tag", "salt"])
-            .groupBy("photo_id")
-            .agg(F.count("*").alias("n_tags"), *photo_means)
-        )
+        tag_values = terms.groupBy("tag_no").agg(*tag_means)
+        estimates = to_photos(tag_values).groupBy("photo_id").agg(*photo_means)
         if step % STEPS_PER_CHECKPOINT == 0:
             estimates = materialize(estimates)
-        sent = by_photo.join(hot_photos.replicate(estimates), ["photo_id", "salt"])
-        terms = fixed_sums.unionByName(sent.select("tag", *values), allowMissingColumns=True)
+        sent = to_tags(estimates).select("tag_no", *values)
+        terms = fixed.unionByName(sent, allowMissingColumns=True)
     return estimates.selectExpr("*", _per_target(values, targets, "estimate")).select(
         "target", "photo_id", "n_tags", "estimate"
     )

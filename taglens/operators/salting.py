@@ -1,9 +1,11 @@
 """Splitting the few keys that are too heavy for one task, and leaving all others alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taglens.sources.scratch import pin
+from taglens.sources.scratch import materialize, pin
 
 # Bounds the broadcast list. A key that misses it holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -26,10 +28,11 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
         )
         self.key = key
-        self.slices = F.broadcast(pin(slices) if eager else slices)
+        self.slices = pin(slices) if eager else slices
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(self.slices, self.key, "left").withColumn("salt", salt).drop("n_slices")
+        sliced = rows.join(F.broadcast(self.slices), self.key, "left")
+        return sliced.withColumn("salt", salt).drop("n_slices")
 
     def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Put each row in one slice of its key. Rows equal in `spread_by` share a slice."""
@@ -38,3 +41,14 @@ class HotKeys:
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every slice of its key."""
         return self._with_salt(rows, F.expr("explode(sequence(0, coalesce(n_slices, 1) - 1))"))
+
+
+def edge_join(
+    edges: DataFrame, key: str, other: str, rows_per_slice: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins one row per `key` to the edges, for use in every step of a loop."""
+    hot = HotKeys(edges, key, rows_per_slice, eager=True)
+    if hot.slices.isEmpty():
+        return lambda values: edges.join(values.hint("merge"), key)
+    salted = materialize(hot.salt(edges, other))
+    return lambda values: salted.join(hot.replicate(values).hint("merge"), [key, "salt"])

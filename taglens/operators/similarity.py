@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import SHOWN_SCORE
-from taglens.functions.batches import list_entries, top_columns
+from taglens.functions.batches import list_entries, list_lengths, top_positive
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, with_total
 from taglens.operators.ranking import top_per_group
@@ -22,8 +22,13 @@ RANK_DECIMALS = 9
 
 PROFILES_PER_TILE = 1024
 
+ANCHOR_SHARE = 0.55
+
+# Up to this many tags, comparing them all costs no more than dividing them into blocks.
+MAX_UNBLOCKED_PROFILES = 4 * PROFILES_PER_TILE
+
 # So few sparse profiles touch only a small part of the dimensions, and the rest can be skipped.
-PROFILES_PER_PRODUCT = 16
+PROFILES_PER_PRODUCT = 8
 
 
 def unit_profiles(entries: DataFrame) -> DataFrame:
@@ -41,27 +46,27 @@ def unit_profiles(entries: DataFrame) -> DataFrame:
 
 
 def _cosines(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
-    dims = np.union1d(left["dims"].flatten(), right["dims"].flatten())
-
-    def by_dimension(tile: pa.RecordBatch) -> np.ndarray:
-        profiles, own_dims = list_entries(tile["dims"])
-        matrix = np.zeros((len(dims), tile.num_rows))
-        matrix[np.searchsorted(dims, own_dims), profiles] = tile["weights"].flatten()
-        return matrix
-
-    queries, others = by_dimension(left), by_dimension(right)
-    products = []
-    for start in range(0, left.num_rows, PROFILES_PER_PRODUCT):
-        few = queries[:, start : start + PROFILES_PER_PRODUCT]
-        touched = few.any(axis=1)
-        products.append(few[touched].T @ others[touched])
-    return np.vstack(products)
+    """The products of all profiles of one tile with all profiles of another."""
+    (queries, query_dims), (others, other_dims) = map(list_entries, (left["dims"], right["dims"]))
+    dims, places = np.unique(np.concatenate([query_dims, other_dims]), return_inverse=True)
+    by_dim = np.zeros((len(dims), right.num_rows))
+    by_dim[places[len(queries) :], others] = right["weights"].flatten()
+    weights = left["weights"].flatten().to_numpy()
+    starts = np.cumulative_sum(list_lengths(left["dims"]), include_initial=True)
+
+    cosines = np.empty((left.num_rows, right.num_rows))
+    for first in range(0, left.num_rows, PROFILES_PER_PRODUCT):
+        last = min(first + PROFILES_PER_PRODUCT, left.num_rows)
+        entries = slice(starts[first], starts[last])
+        touched, columns = np.unique(places[entries], return_inverse=True)
+        few = np.zeros((last - first, len(touched)))
+        few[queries[entries] - first, columns] = weights[entries]
+        np.matmul(few, by_dim.take(touched, axis=0), out=cosines[first:last])
+    return cosines
 
 
 def _best(cosines: np.ndarray, nodes: pa.Array, others: pa.Array, k: int) -> pa.Table:
-    top = top_columns(np.where(cosines > 0, cosines.round(RANK_DECIMALS), -1), k)
-    row, place = np.nonzero(np.take_along_axis(cosines, top, axis=1))
-    column = top[row, place]
+    row, _, column = top_positive(cosines, k, RANK_DECIMALS)
     return pa.table(
         {"node": nodes.take(row), "neighbour": others.take(column), "cosine": cosines[row, column]}
     )
@@ -71,7 +76,7 @@ def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
     """(node, neighbour, cosine, rank): the `k` nearest profiles among those sharing a block.
 
     `blocks` gives the array of blocks that a profile belongs to. Only cosines above 0 count, and
-    ties go to the higher neighbour.
+    ties go to the higher neighbour. `profiles` is read twice, so pass a stored table.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -87,7 +92,7 @@ def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
         upper = np.triu(_cosines(left, left), 1)
         return _best(upper + upper.T, left["node"], left["node"], k)
 
-    members = materialize(profiles).withColumn("block", F.explode(blocks))
+    members = profiles.withColumn("block", F.explode(blocks))
     tiling = members.groupBy("block").agg(
         F.expr(f"int(ceil(count(*) / {PROFILES_PER_TILE})) AS n_tiles")
     )
@@ -126,7 +131,7 @@ def similar_classes(labelled: DataFrame, k: int) -> DataFrame:
         .where("n_tag < n")
         .selectExpr("class_id AS node", "tag_id AS dim", "n_both * ln(n / n_tag) AS weight")
     )
-    return nearest_by_cosine(unit_profiles(entries), F.lit([0]), k).selectExpr(
+    return nearest_by_cosine(materialize(unit_profiles(entries)), F.lit([0]), k).selectExpr(
         "node AS class_id", "rank", "neighbour AS other_class", "cosine"
     )
 
@@ -137,7 +142,7 @@ def similar_tags(
     k: int,
     min_photos: int = 5,
     min_score: float = SHOWN_SCORE,
-    anchor_share: float = 0.5,
+    anchor_share: float = ANCHOR_SHARE,
 ) -> DataFrame:
     """(tag, neighbour, cosine): near neighbours by the classes shown on a tag's photos.
 
@@ -150,7 +155,7 @@ def similar_tags(
         .where(F.col("n_tag") >= min_photos)
         .selectExpr("tag AS node", "class_id AS dim", "n_both AS weight")
     )
-    anchors = F.expr(f"filter(dims, (dim, i) -> weights[i] >= {anchor_share} * array_max(weights))")
-    return nearest_by_cosine(unit_profiles(entries), anchors, k).selectExpr(
-        "node AS tag", "neighbour", "cosine"
-    )
+    profiles = materialize(unit_profiles(entries).selectExpr("*", "array_max(weights) AS heaviest"))
+    anchors = F.expr(f"filter(dims, (dim, i) -> weights[i] >= {anchor_share} * heaviest)")
+    blocks = anchors if profiles.count() > MAX_UNBLOCKED_PROFILES else F.lit([0])
+    return nearest_by_cosine(profiles, blocks, k).selectExpr("node AS tag", "neighbour", "cosine")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import SHOWN_SCORE
-from taglens.functions.batches import list_entries, list_lengths, slices, top_columns
+from taglens.functions.batches import list_entries, slices, top_positive
 from taglens.operators.archive import predictions_by_photo, tag_sets, with_total
 from taglens.operators.ranking import top_per_group
 from taglens.sources.scratch import fetch_if_small, materialize
@@ -22,7 +22,7 @@ RANK_DECIMALS = 9
 MAX_MATRIX_CELLS = 8_000_000
 
 # Few enough that a batch's strengths stay in the processor's cache.
-PHOTOS_PER_BATCH = 256
+PHOTOS_PER_BATCH = 128
 
 
 def _tag_shares(photos: DataFrame) -> DataFrame:
@@ -39,32 +39,35 @@ def _tag_shares(photos: DataFrame) -> DataFrame:
 
 def _rank_with_matrix(photos: DataFrame, shares: pa.Table, width: int, k: int) -> DataFrame:
     """Add up rows of the share matrix inside each task; nothing is shuffled."""
-    shares = shares.sort_by("class_id")
-    class_ids = shares["class_id"].to_numpy()
     rows, cells = list_entries(shares["cells"].combine_chunks())
-    # The extra row of zeros stands for classes without shares.
-    matrix = np.zeros((len(class_ids) + 1, width))
+    matrix = np.zeros((shares.num_rows, width))
     matrix[rows, cells.field("tag_id")] = cells.field("share")
+    profiles = dict(zip(shares["class_id"].to_pylist(), matrix))
+
+    def strengths_of(batch: pa.RecordBatch) -> np.ndarray:
+        photo, shown = list_entries(batch["shown"])
+        classes = shown.field("class_id").to_pylist()
+        strengths = np.zeros((batch.num_rows, width))
+        for row, class_id, score in zip(photo, classes, shown.field("score").to_numpy()):
+            if class_id in profiles:
+                strengths[row] += score * profiles[class_id]
+        strengths[list_entries(batch["tag_ids"])] = 0
+        return strengths
+
+    def best_tags(batch: pa.RecordBatch) -> pa.RecordBatch:
+        strengths = strengths_of(batch)
+        photo, place, tag_id = top_positive(strengths, k, RANK_DECIMALS)
+        return pa.record_batch(
+            {
+                "photo_id": batch["photo_id"].take(photo),
+                "rank": (place + 1).astype(np.int32),
+                "tag_id": tag_id.astype(np.int32),
+                "strength": strengths[photo, tag_id],
+            }
+        )
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, PHOTOS_PER_BATCH):
-            shown = batch["shown"].flatten()
-            classes = shown.field("class_id").to_numpy()
-            rows = np.where(np.isin(classes, class_ids), np.searchsorted(class_ids, classes), -1)
-            terms = matrix[rows] * shown.field("score").to_numpy()[:, None]
-            lengths = list_lengths(batch["shown"])
-            strengths = np.add.reduceat(terms, lengths.cumsum() - lengths)
-            strengths[list_entries(batch["tag_ids"])] = 0
-            top = top_columns(np.where(strengths > 0, strengths.round(RANK_DECIMALS), -1), k)
-            photo, place = np.nonzero(np.take_along_axis(strengths, top, axis=1))
-            yield pa.record_batch(
-                {
-                    "photo_id": batch["photo_id"].take(photo),
-                    "rank": (place + 1).astype(np.int32),
-                    "tag_id": top[photo, place].astype(np.int32),
-                    "strength": strengths[photo, top[photo, place]],
-                }
-            )
+        return map(best_tags, slices(batches, PHOTOS_PER_BATCH))
 
     return photos.mapInArrow(suggest, SUGGESTION_SCHEMA)
 

@@ -11,6 +11,8 @@ from taglens.operators.archive import tag_uses
 from taglens.operators.ranking import number_rows, top_per_group
 from taglens.operators.vocabulary import count_tags
 
+POSITION_BITS = 64
+
 
 def _ranked(counts: DataFrame) -> DataFrame:
     ranked = number_rows(counts, [], [F.desc("n"), "tag"])
@@ -18,13 +20,21 @@ def _ranked(counts: DataFrame) -> DataFrame:
 
 
 def rank_all_tags(tags: DataFrame) -> DataFrame:
-    """(tag, n, n_photos, rank) of every tag, ranked from 0 in the vocabulary's order."""
-    counts = (
-        tag_uses(tags)
-        .groupBy("tag")
-        .agg(F.count("*").alias("n"), F.count_distinct("photo_id").alias("n_photos"))
+    """(tag, n, n_photos, rank) of every tag, ranked from 0 in the vocabulary's order.
+
+    A tag's positions in a photo are gathered as bits, so that one shuffle both drops repeated
+    rows and finds the distinct photos. The few positions beyond those bits are counted apart.
+    """
+    positions = f"bit_or(if(pos < {POSITION_BITS}, shiftleft(1L, pos), 0))"
+    early = (
+        tags.where("tag IS NOT NULL")
+        .groupBy("photo_id", "tag")
+        .agg(F.expr(f"bit_count({positions}) AS n"))
+        .selectExpr("tag", "n", "1 AS n_photos")
     )
-    return _ranked(counts)
+    late = tag_uses(tags.where(f"pos >= {POSITION_BITS}")).selectExpr("tag", "1", "0")
+    sums = (F.sum(name).alias(name) for name in ("n", "n_photos"))
+    return _ranked(early.union(late).groupBy("tag").agg(*sums))
 
 
 def frequency_spectrum(tags: DataFrame) -> DataFrame:

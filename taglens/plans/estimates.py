@@ -47,7 +47,7 @@ def approx_probability_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_tags(
-    spark: SparkSession, data_dir: str, k: int = 5, anchor_share: float = 0.5
+    spark: SparkSession, data_dir: str, k: int = 5, anchor_share: float = similarity.ANCHOR_SHARE
 ) -> DataFrame:
     """Find tags that mean the same in pictures, such as translations and spelling variants."""
     return similarity.similar_tags(*read_archive(spark, data_dir), k, anchor_share=anchor_share)

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import MIN_SUPPORT, TARGETS, VOCAB_SIZE
 from taglens.functions.draws import Holdout
-from taglens.models import forest_scoring, forest_studies, trees
-from taglens.models.forest_studies import PRESENCE_SETTINGS, one_per_target, presence_rows
+from taglens.models import forest_scoring, trees
+from taglens.models.blocks import cached_blocks
+from taglens.models.forest_studies import (
+    PRESENCE_SETTINGS,
+    cross_validate,
+    fit_forests,
+    one_per_target,
+    presence_rows,
+    train_per_class,
+)
 from taglens.models.forest_training import ForestSettings, train_forests
 from taglens.operators import archive, features
 from taglens.operators.classification import frequent_classes
@@ -49,7 +57,35 @@ def frequent_class_forests(
         "observations", lambda: _observations(spark, data_dir, vocab_size, settings)
     )
     targets = [row.class_id for row in frequent_classes(rows, min_support).collect()]
-    return forest_studies.train_per_class(rows, targets, vocab_size, store, settings)
+    return train_per_class(rows, targets, vocab_size, store, settings)
+
+
+def train_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    targets: Sequence[int] = TARGETS,
+    vocab_size: int = VOCAB_SIZE,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Train and store each target's forest, and describe every tree."""
+    rows = _observations(spark, data_dir, vocab_size, settings)
+    forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
+    stored = Store(spark, out_dir).write("models", trees.forest_table(spark, forests))
+    return trees.tree_summary(stored)
+
+
+def predictions_with_labels(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[int] = TARGETS,
+    vocab_size: int = VOCAB_SIZE,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Train each target's forest and give its held-out rows as test cases, ready for evaluation."""
+    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
+    forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
+    return forest_scoring.holdout_cases(rows, forests, vocab_size)
 
 
 def forest_votes(
@@ -62,7 +98,7 @@ def forest_votes(
 ) -> DataFrame:
     """Train, store and reload each target's forest, then give its vote on every observation."""
     rows = materialize(_observations(spark, data_dir, vocab_size, settings))
-    trained = train_forests(rows, one_per_target(targets), vocab_size, settings)
+    trained = fit_forests(rows, one_per_target(targets), vocab_size, settings)
     forests = _store_and_reload(Store(spark, out_dir), trained)
     return forest_scoring.with_votes(rows, forests, vocab_size).select(
         "target", "photo_id", "class_id", "label", "is_test", "votes", "prediction"
@@ -77,9 +113,9 @@ def forest_leaf_rules(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train each target's forest and lay its trees open as rules, with the rows in each leaf."""
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
-    forests = train_forests(rows, one_per_target(targets), vocab_size, settings)
-    return forest_scoring.leaf_rules(rows, forests, vocab_size)
+    with cached_blocks(_observations(spark, data_dir, vocab_size, settings), vocab_size) as blocks:
+        forests = train_forests(blocks, one_per_target(targets), vocab_size, settings)
+        return pin(forest_scoring.leaf_rules(blocks, forests))
 
 
 def forest_tuning(
@@ -93,10 +129,8 @@ def forest_tuning(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Cross-validate forest size and depth for each target, keeping a photo within one fold."""
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings, ["photo_id"]))
-    return forest_studies.cross_validate(
-        rows, targets, vocab_size, tree_counts, depths, n_folds, settings
-    )
+    rows = _observations(spark, data_dir, vocab_size, settings, split_by=["photo_id"])
+    return cross_validate(rows, targets, vocab_size, tree_counts, depths, n_folds, settings)
 
 
 def forest_tag_importance(
@@ -111,7 +145,7 @@ def forest_tag_importance(
     vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
     rows = materialize(presence_rows(archive.labelled_tag_sets(tags, scores, vocabulary)))
     on_all_photos = [trees.Forest(target, Holdout()) for target in targets]
-    forests = train_forests(rows, on_all_photos, vocab_size, settings)
+    forests = fit_forests(rows, on_all_photos, vocab_size, settings)
 
     target = F.explode(F.lit(list(targets)).cast("array<bigint>")).alias("target")
     counts = (
@@ -147,7 +181,7 @@ def forest_label_unscored_photos(
     rows = materialize(presence_rows(tag_sets.join(archive.best_classes(scores), "photo_id", "left")))
     labelled = rows.where("class_id IS NOT NULL")
     store = Store(spark, out_dir)
-    trained = train_forests(labelled, one_per_target(targets), vocab_size, settings)
+    trained = fit_forests(labelled, one_per_target(targets), vocab_size, settings)
     estimates = forest_scoring.with_probabilities(rows, _store_and_reload(store, trained), vocab_size)
     columns = ["target", "photo_id", "label", "is_test AND label IS NOT NULL AS is_test"]
     return store.write("estimates", estimates.selectExpr(*columns, "probability"))

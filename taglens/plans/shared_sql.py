@@ -56,8 +56,8 @@ def vocabulary_of(lines: str) -> str:
 IS_SOUND = "starts_with(hex(content), 'FFD8') AND ends_with(hex(content), 'FFD9')"
 
 
-def best_classes_of(files: str) -> str:
-    """The model's five best classes for each sound image among `files`."""
+def scores_of(files: str) -> str:
+    """The model's score for every class and each sound image among `files`."""
     return f"""
         WITH sound AS (
             SELECT path, item_id, list_transform(
@@ -70,13 +70,17 @@ def best_classes_of(files: str) -> str:
         powers AS (
             SELECT path, item_id, class_id,
                    exp(bias + list_dot_product(counts, weights) / n_bytes) AS power
-            FROM histograms, model_weights),
-        scored AS (
-            SELECT path, item_id, class_id, power / sum(power) OVER (PARTITION BY path) AS score
-            FROM powers)
+            FROM histograms, model_weights)
+        SELECT path, item_id, class_id, power / sum(power) OVER (PARTITION BY path) AS score
+        FROM powers"""
+
+
+def best_classes_of(files: str) -> str:
+    """The five best of those classes."""
+    return f"""
         SELECT *, row_number() OVER (
             PARTITION BY path ORDER BY score DESC, class_id DESC)::INT AS rank
-        FROM scored QUALIFY rank <= 5"""
+        FROM ({scores_of(files)}) QUALIFY rank <= 5"""
 
 
 IS_VALID_CHANGE = "(op = 'delete' OR (op = 'put' AND content IS NOT NULL))"

@@ -164,14 +164,15 @@ class Study:
             ),
         )
 
-    def _with_tag_files(self, images: DataFrame) -> DataFrame:
+    def with_tag_files(self, images: DataFrame) -> DataFrame:
+        """Rows about images, once for each of their tag files that has a vocabulary tag."""
         return images.join(uploads.drop_untagged(self.encoded_tags), "item_id")
 
     def quarantine_broken(self) -> DataFrame:
         """Store and return the tagged pairs that have no classes because their image is broken."""
 
         def build() -> DataFrame:
-            broken = self._with_tag_files(classification.broken_images(self.classified))
+            broken = self.with_tag_files(classification.broken_images(self.classified))
             return broken.select("image_path", "tag_path", "item_id", "problem")
 
         return self.store.resume("quarantine", build)
@@ -179,7 +180,7 @@ class Study:
     @cached_property
     def _photo_predictions(self) -> DataFrame:
         self.quarantine_broken()
-        photos = self._with_tag_files(self.classified.drop("problem"))
+        photos = self.with_tag_files(self.classified.drop("problem"))
         return classification.explode_predictions(photos)
 
     @cached_property

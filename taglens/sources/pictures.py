@@ -1,0 +1,25 @@
+"""Real JPEG files, decoded by the executors' JVMs through Spark's image source."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taglens.functions.files import IMAGE, NAME_AFFIXES
+from taglens.sources import hadoop
+
+
+def decode_images(spark: SparkSession, root: str) -> DataFrame:
+    """(path, content, problem) of the non-empty images under a folder, with paths relative to it.
+
+    `content` holds the pixels in Spark's image type. It is null, and `problem` is set, for a file
+    that cannot be decoded.
+    """
+    files = spark.read.format("image").load(
+        root, recursiveFileLookup=True, pathGlobFilter="*".join(NAME_AFFIXES[IMAGE])
+    )
+    # The origin is a URI. Unlike in a web form, a plus sign in it stands for itself.
+    absolute = F.expr("url_decode(replace(parse_url(image.origin, 'PATH'), '+', '%2B'))")
+    return files.select(
+        F.substr(absolute, F.lit(len(hadoop.absolute_path(spark, root)) + 2)).alias("path"),
+        F.expr("if(image.height > 0, image, NULL) AS content"),
+        F.expr("if(image.height > 0, NULL, 'undecodable') AS problem"),
+    )
