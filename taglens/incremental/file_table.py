@@ -29,7 +29,7 @@ class FileTable:
     """
 
     def __init__(self, store: Store):
-        self.versions = VersionedTable(store.child("files"), SCHEMA, replacing("path", recency()))
+        self.versions = VersionedTable(store.child("files"), SCHEMA, replacing("path", recency))
         self.invalid_changes = store.child("invalid_changes")
 
     def _write(self, rows: DataFrame) -> None:

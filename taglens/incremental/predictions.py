@@ -38,7 +38,7 @@ class PredictionTable:
     def __init__(self, store: Store, classifier: Classifier, k: int = TOP_K):
         store.claim({"model": classifier.fingerprint(), "k": k})
         self.versions = VersionedTable(
-            store.child("predictions"), SCHEMA, replacing("path", recency())
+            store.child("predictions"), SCHEMA, replacing("path", recency)
         )
         self.broken_images = store.child("broken_images")
         self.invalid_changes = store.child("invalid_changes")

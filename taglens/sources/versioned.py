@@ -12,12 +12,12 @@ from taglens.sources.store import Store
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def replacing(key: str, recency: Column) -> Merge:
+def replacing(key: str, recency: Callable[[], Column]) -> Merge:
     """Updates replace the stored row of their key; among updates the most recent one wins."""
 
     def merge(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         # Each update holds a key once, so a window holds at most one row per update.
-        age = F.row_number().over(Window.partitionBy(key).orderBy(recency.desc()))
+        age = F.row_number().over(Window.partitionBy(key).orderBy(recency().desc()))
         latest = updates.withColumn("age", age).where("age = 1").drop("age")
         return snapshot.join(updates.select(key), key, "left_anti").unionByName(latest)
 

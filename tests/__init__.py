@@ -1,0 +1 @@
+"""Tests of the library. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -44,6 +44,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, rows: list[tuple]) -> str:
+    """Write rows of a file table as real files."""
+    for path, _, _, content in rows:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def _uploads(rng: random.Random) -> dict[str, list[tuple]]:
     words = [b"sky", b"sea", b"red", b"cat", b"zoo"]
     images = {f"a/im{n}.jpg": jpeg(rng.randbytes(1) * 9) for n in range(10, 40)}
