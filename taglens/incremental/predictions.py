@@ -46,7 +46,8 @@ class PredictionTable:
         self.k = k
 
     def _quarantine_broken(self) -> None:
-        for version in range(len(self.broken_images.finished()), self.versions.latest_version() + 1):
+        n_done = len(self.broken_images.finished())
+        for version in range(n_done, self.versions.latest_version() + 1):
             broken = broken_images(self.versions.written_in(version))
             self.broken_images.write_part(broken.drop("loaded_digest"))
 

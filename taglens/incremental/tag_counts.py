@@ -8,6 +8,7 @@ from taglens.functions.files import TAGS, is_kind
 from taglens.incremental.file_table import FileTable
 from taglens.operators.uploads import tag_lines
 from taglens.operators.vocabulary import build_vocabulary
+from taglens.sources.scratch import broadcast_if_small
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
 
@@ -34,7 +35,8 @@ class TagCounts:
             written = self.files.versions.written_in(version)
             lines = tag_lines(written).selectExpr("tag", "1 AS n")
             if version:
-                replaced = self.files.read(version - 1).join(written, "path", "left_semi")
+                paths = broadcast_if_small(written.select("path"))
+                replaced = self.files.read(version - 1).join(paths, "path", "left_semi")
                 lines = lines.union(tag_lines(replaced).selectExpr("tag", "-1 AS n"))
             self.counts.update(lines.groupBy("tag").agg(F.sum("n").alias("n")), version)
         self.vocabulary(latest)

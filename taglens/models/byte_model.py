@@ -24,8 +24,8 @@ EXACT_BITS = 22
 def _exact_parts(weights: np.ndarray) -> list[np.ndarray]:
     """Split weights into coarse and finer parts whose products with byte counts are exact.
 
-    A matrix product rounds differently for different batch shapes. With no rounding left, equal
-    images get equal scores to the last bit, whichever batch they travel in.
+    The rounding of a matrix product depends on the shape of the batch. With no rounding left,
+    equal images get equal scores to the last bit, whichever batch they travel in.
     """
     parts = []
     while weights.any() and len(parts) * EXACT_BITS <= np.finfo(np.float64).nmant:

@@ -1,48 +1,50 @@
 """Vectors for tags and classes in one space, and search in it from either side."""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taglens.defaults import SEED
-from taglens.operators.ranking import number_rows
-from taglens.sources.scratch import enable_checkpoints, materialize
+from taglens.operators.graph import as_nodes
+from taglens.sources.scratch import broadcast_if_small, materialize
 
-EMBEDDING_SCHEMA = "kind string, node string, vector array<float>"
+
+def _weighted_direction(rows: DataFrame, key: str, *others: Column) -> DataFrame:
+    """For each key, the sum of `vector` times `weight`, scaled to length 1."""
+    total = Summarizer.sum(array_to_vector(F.col("vector")), F.col("weight"))
+    sums = rows.groupBy(key).agg(total.alias("total"), *others)
+    scaled = Normalizer(inputCol="total", outputCol="vector").transform(sums)
+    return scaled.withColumn("vector", vector_to_array(F.col("vector"), "float32")).drop("total")
 
 
 def learn_embeddings(
-    links: DataFrame, n_dimensions: int = 32, n_steps: int = 6, seed: int = SEED
+    links: DataFrame, n_dimensions: int = 64, n_steps: int = 2, seed: int = SEED
 ) -> DataFrame:
     """(kind, node, vector) for every tag and class of `graph.tag_class_links`.
 
-    Implicit-feedback matrix factorisation makes the dot product of a tag and a class high if they
-    share photos, trusting each link by the logarithm of their number. Vectors are scaled to length
-    1, so a dot product is a cosine.
+    This is iterated random projection (Chen et al., 2019). Classes start at random, and so nearly
+    orthogonal, directions. In each step tags move to the weighted mean of their classes, and
+    classes to that of their tags, which draws together whatever shares photos. More steps favour
+    broad subjects over single classes. Vectors have length 1, so a dot product is a cosine.
+
+    Unlike alternating least squares, this needs only sums, so no task has to hold all the tags of
+    a hot class.
     """
-    spark = links.sparkSession
-    by_tag = links.groupBy("tag").agg(F.collect_list(F.struct("class_id", "n_both")).alias("links"))
-    tags = materialize(number_rows(by_tag, [], ["tag"]))
-    if tags.isEmpty():
-        return spark.createDataFrame([], EMBEDDING_SCHEMA)
-    ratings = tags.select("position", F.inline("links")).selectExpr(
-        "position AS user", "class_id AS item", "ln(1 + n_both) AS rating"
-    )
-    enable_checkpoints(spark)
-    learner = ALS(
-        rank=n_dimensions, maxIter=n_steps, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed
-    )
-    model = learner.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
-    tag_vectors = model.userFactors.join(tags.selectExpr("position AS id", "tag"), "id")
-    norm = "sqrt(aggregate(features, 0D, (total, x) -> total + x * x))"
-    return (
-        tag_vectors.selectExpr("'tag' AS kind", "tag AS node", "features")
-        .union(model.itemFactors.selectExpr("'class' AS kind", "string(id) AS node", "features"))
-        .withColumn("norms", F.array_repeat(F.expr(norm), n_dimensions))
-        .selectExpr(
-            "kind", "node", "zip_with(features, norms, (x, n) -> float(if(n > 0, x / n, 0))) vector"
-        )
-    )
+    # A link counts by its photos, damped, and by how much of the tag it accounts for.
+    weight = "ln(1 + n_both) * n_both / n_tag AS weight"
+    links = materialize(links.selectExpr("tag", "class_id", weight))
+    by_tag = links.repartition("tag")
+    signs = f"transform(sequence(1, {n_dimensions}), i -> sign(xxhash64({seed}, class_id, i)))"
+    classes = links.select("class_id").distinct().withColumn("vector", F.expr(signs))
+    own_links = F.collect_list(F.struct("class_id", "weight")).alias("links")
+    for _ in range(n_steps):
+        linked = by_tag.join(broadcast_if_small(classes), "class_id")
+        tags = _weighted_direction(linked, "tag", own_links)
+        classes = _weighted_direction(tags.select("vector", F.inline("links")), "class_id")
+    classes = broadcast_if_small(classes)
+    return as_nodes(classes, _weighted_direction(by_tag.join(classes, "class_id"), "tag"))
 
 
 def search(embeddings: DataFrame, kind: str, node: str, among: str, k: int = 10) -> DataFrame:

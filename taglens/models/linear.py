@@ -31,7 +31,7 @@ def fit_linear_models(
 
     def fit(target: int) -> list[dict]:
         learner = LogisticRegression(
-            family="binomial", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-7
+            family="binomial", regParam=2 * penalty, standardization=False, maxIter=1000, tol=5e-6
         )
         model = learner.fit(rows.withColumn("label", label_one_vs_rest(target)))
         weights = [(INTERCEPT, model.intercept), *enumerate(model.coefficients.toArray())]

@@ -13,7 +13,8 @@ from taglens.sources.scratch import literal_table
 ROOT = 1
 
 NODE_TYPE = """struct<
-    node: int, negatives: bigint, positives: bigint, tag_id: int, threshold: double, gain: double>"""
+    node: int, negatives: bigint, positives: bigint,
+    tag_id: int, threshold: double, gain: double>"""
 
 FOREST_SCHEMA = f"""
     target bigint,

@@ -15,7 +15,7 @@ from taglens.operators.archive import (
     with_total,
 )
 from taglens.operators.ranking import top_per_group
-from taglens.sources.scratch import materialize
+from taglens.sources.scratch import broadcast_if_small, materialize
 
 
 def tag_class_counts(tags: DataFrame, photos: DataFrame, min_both: int = 1) -> DataFrame:
@@ -38,7 +38,7 @@ def tag_class_counts(tags: DataFrame, photos: DataFrame, min_both: int = 1) -> D
 def _class_sizes(tags: DataFrame, photos: DataFrame) -> DataFrame:
     """(class_id, n_class) over the photos that have a tag; a null class counts all of them."""
     tagged = tags.where("tag IS NOT NULL").select("photo_id").distinct()
-    return (
+    return broadcast_if_small(
         photos.join(tagged, "photo_id")
         .select(F.explode(with_total("classes")).alias("class_id"))
         .groupBy("class_id")

@@ -10,7 +10,7 @@ from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, tags_beside
 from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import edge_join
-from taglens.sources.scratch import cached, materialize, pin
+from taglens.sources.scratch import broadcast_if_small, cached, materialize
 
 EDGES_PER_SLICE = 50_000
 STEPS_PER_CHECKPOINT = 4
@@ -23,7 +23,7 @@ def tag_class_links(
     return tag_class_counts(tags, shown_classes(scores, min_score), min_photos)
 
 
-def _as_nodes(classes: DataFrame, tags: DataFrame) -> DataFrame:
+def as_nodes(classes: DataFrame, tags: DataFrame) -> DataFrame:
     """Rows keyed by `class_id` and rows keyed by `tag` as one table keyed by kind and node."""
     values = tags.drop("tag").columns
     return classes.selectExpr("'class' AS kind", "string(class_id) AS node", *values).unionByName(
@@ -48,7 +48,7 @@ def families(links: DataFrame) -> DataFrame:
     edges = links.where("class_id > lowest").selectExpr("class_id AS high", "lowest AS low")
     roots = connect_to_lowest(edges.distinct()).selectExpr("high AS class_id", "low")
     family = Window.partitionBy("family")
-    classes = pin(
+    classes = broadcast_if_small(
         links.groupBy("class_id")
         .agg(F.expr("count_if(class_id = lowest) AS n_tags"))
         .join(roots, "class_id", "left")
@@ -61,7 +61,7 @@ def families(links: DataFrame) -> DataFrame:
         )
     )
     tags = links.where("class_id = lowest").join(classes, "class_id").drop("class_id", "lowest")
-    return _as_nodes(classes, tags)
+    return as_nodes(classes, tags)
 
 
 def walk_from_targets(
@@ -76,7 +76,7 @@ def walk_from_targets(
     """
     onward = 1 - restart
     links = materialize(links.select("tag", "class_id", "n_both"))
-    classes = pin(links.groupBy("class_id").agg(F.sum("n_both").alias("weight")))
+    classes = links.groupBy("class_id").agg(F.sum("n_both").alias("weight"))
     # The masses at a step and at the step before it, per unit of the class's link weight.
     now = [f"now_{place}" for place in range(len(targets))]
     before = [f"before_{place}" for place in range(len(targets))]
@@ -87,9 +87,8 @@ def walk_from_targets(
     def at_target(column: str, mass: float) -> str:
         return f"if(class_id = {target_of[column]}, {mass}D, 0)"
 
-    masses = classes.selectExpr(
-        "*", *(f"{at_target(name, mass)} / weight AS {name}" for name, mass in start.items())
-    )
+    initial = (f"{at_target(name, mass)} / weight AS {name}" for name, mass in start.items())
+    masses = broadcast_if_small(classes.selectExpr("*", *initial))
     through_tag = "n_both * sum(n_both * {0}) OVER {1} / sum(n_both) OVER {1} AS {0}"
     with cached(links.repartition("tag").sortWithinPartitions("tag")) as by_tag:
         for _ in range(n_steps // 2):
@@ -106,13 +105,13 @@ def walk_from_targets(
                 f"({onward**2}D * sum({name}) + {at_target(name, restart)}) / weight AS {name}"
                 for name in target_of
             )
-            masses = pin(arrived.agg(*map(F.expr, updated)))
+            masses = broadcast_if_small(arrived.agg(*map(F.expr, updated)))
 
     class_masses = masses.selectExpr("class_id", *(f"{name} * weight AS {name}" for name in now))
     received = (f"{onward}D * sum(n_both * {old}) AS {new}" for old, new in zip(before, now))
     tag_masses = links.join(masses, "class_id").groupBy("tag").agg(*map(F.expr, received))
     return (
-        _as_nodes(class_masses, tag_masses)
+        as_nodes(class_masses, tag_masses)
         .selectExpr("kind", "node", _per_target(now, targets, "mass"))
         .where("mass > 0")
         .select("target", "kind", "node", "mass")

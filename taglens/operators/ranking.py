@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taglens.session import shuffle_partitions
 from taglens.sources.scratch import broadcast_if_small, materialize
 
 Order = Sequence[Column | str]
@@ -67,7 +68,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]
 ) -> DataFrame:
-    """For each column add `<column>_so_far`, this row included, and its group's `<column>_total`."""
+    """For each column add `<column>_so_far`, this row included, and the `<column>_total`."""
     ranged = materialize(
         _cut_into_ranges(rows, [*group, *order]).withColumn("range_id", F.spark_partition_id())
     )
@@ -90,8 +91,10 @@ def running_totals(
         (F.col(f"{name}_before") + F.sum(name).over(in_range)).alias(f"{name}_so_far")
         for name in columns
     )
-    return ranged.join(broadcast_if_small(offsets), [*group, "range_id"]).select(
-        *rows.columns, *so_far, *(f"{name}_total" for name in columns)
+    return (
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), "range_id")
+        .join(broadcast_if_small(offsets), [*group, "range_id"])
+        .select(*rows.columns, *so_far, *(f"{name}_total" for name in columns))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taglens.defaults import CONFIDENT_SCORE, SHOWN_SCORE
 from taglens.operators.archive import predictions, predictions_by_photo
 from taglens.operators.ranking import running_totals, top_per_group
-from taglens.sources.scratch import pin
+from taglens.sources.scratch import broadcast_if_small, pin
 
 
 def score_mass(vectors: DataFrame, max_k: int, useful_score: float = SHOWN_SCORE) -> DataFrame:
@@ -77,7 +77,7 @@ def top_photos(tags: DataFrame, scores: DataFrame, k: int) -> DataFrame:
     winners = pin(top_per_group(predictions(scores), ["class_id"], order, k))
     their_tags = (
         tags.where("tag IS NOT NULL")
-        .join(winners.select("photo_id"), "photo_id", "left_semi")
+        .join(broadcast_if_small(winners.select("photo_id")), "photo_id", "left_semi")
         .groupBy("photo_id")
         .agg(F.expr("sort_array(collect_set(struct(pos, tag))).tag AS tags"))
     )

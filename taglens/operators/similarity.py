@@ -15,6 +15,7 @@ from taglens.functions.batches import list_entries, list_lengths, top_positive
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, with_total
 from taglens.operators.ranking import top_per_group
+from taglens.session import shuffle_partitions
 from taglens.sources.scratch import broadcast_if_small, materialize
 
 # Cosines are compared at this many decimals, so that the order of a sum cannot decide a rank.
@@ -103,7 +104,7 @@ def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
         .drop("col", "n_tiles")
     )
     # The work is in the products, not the bytes, so Spark must not merge these partitions.
-    n_tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(profiles.sparkSession)
     pair_of_tiles = ["block", "low_tile", "high_tile"]
     node_type = profiles.schema["node"].dataType.simpleString()
     candidates = (

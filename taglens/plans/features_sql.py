@@ -10,8 +10,8 @@ SPARSE_OBSERVATIONS = f"""
 
 DENSE_OBSERVATIONS = f"""
     WITH {ARCHIVE}, {VECTOR_ELEMENTS}
-    SELECT photo_id, class_id,
-           list_transform(range(1000), lambda i: if(list_contains(tag_ids, i), score, 0)) AS features
+    SELECT photo_id, class_id, list_transform(
+        range(1000), lambda i: if(list_contains(tag_ids, i), score, 0)) AS features
     FROM elements JOIN tag_sets USING (photo_id) WHERE rank <= 5"""
 
 VECTORS_BY_CLASS = f"""

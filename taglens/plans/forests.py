@@ -178,10 +178,12 @@ def forest_label_unscored_photos(
     """
     tags, scores = read_archive(spark, data_dir)
     tag_sets = archive.tag_sets(tags, archive.archive_vocabulary(tags, vocab_size))
-    rows = materialize(presence_rows(tag_sets.join(archive.best_classes(scores), "photo_id", "left")))
+    photos = tag_sets.join(archive.best_classes(scores), "photo_id", "left")
+    rows = materialize(presence_rows(photos))
     labelled = rows.where("class_id IS NOT NULL")
-    store = Store(spark, out_dir)
     trained = fit_forests(labelled, one_per_target(targets), vocab_size, settings)
-    estimates = forest_scoring.with_probabilities(rows, _store_and_reload(store, trained), vocab_size)
+    store = Store(spark, out_dir)
+    forests = _store_and_reload(store, trained)
+    estimates = forest_scoring.with_probabilities(rows, forests, vocab_size)
     columns = ["target", "photo_id", "label", "is_test AND label IS NOT NULL AS is_test"]
     return store.write("estimates", estimates.selectExpr(*columns, "probability"))

@@ -41,15 +41,14 @@ def best_class_from_tags(
 def tags_from_score_vectors(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 5
 ) -> DataFrame:
-    """Learn to predict a photo's tags from its score vector, and mark the answers that are right."""
+    """Learn to predict a photo's tags from its score vector, and mark the right answers."""
     tags = read_table(spark, data_dir, "photo_tags")
-    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
     vectors = read_table(spark, data_dir, "score_vectors")
-    # Narrowed first, the tags can often be broadcast, and the wide vectors then stay where they are.
-    tag_sets = materialize(archive.tag_sets(tags, vocabulary).join(vectors, "photo_id", "left_semi"))
-    photos = features.train_test_split(
-        features.with_ticket(vectors.where("size(scores) > 0").join(tag_sets, "photo_id"), "photo_id")
-    )
+    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
+    # Narrowed first, the tags can often be broadcast, and the wide vectors stay where they are.
+    tag_sets = archive.tag_sets(tags, vocabulary).join(vectors, "photo_id", "left_semi")
+    paired = vectors.where("size(scores) > 0").join(materialize(tag_sets), "photo_id")
+    photos = features.train_test_split(features.with_ticket(paired, "photo_id"))
     chances = tag_ranker.fit_tag_chances(photos.where("is_train"), vocabulary.count())
     return (
         tag_ranker.rank_tags(photos, chances, k)
@@ -82,7 +81,7 @@ def photo_tag_clusters(
 
 
 def tag_class_embeddings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_dimensions: int = 32
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_dimensions: int = 64
 ) -> DataFrame:
     """Store vectors for tags and classes in one space, for use with `embeddings.search`."""
     links = graph.tag_class_links(*read_archive(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import TOP_K
 from taglens.operators import agreement, class_names, classification, score_statistics
-from taglens.sources.scratch import pin
+from taglens.sources.scratch import broadcast_if_small, pin
 from taglens.sources.tables import read_archive, read_label_lines, read_table
 
 
@@ -34,7 +34,7 @@ def unmatched_synsets(spark: SparkSession, data_dir: str) -> DataFrame:
     unnamed = pin(class_names.unnamed_classes(labels))
     affected = (
         read_table(spark, data_dir, "photo_scores")
-        .join(unnamed, "class_id", "left_semi")
+        .join(broadcast_if_small(unnamed), "class_id", "left_semi")
         .groupBy("class_id")
         .agg(F.count_distinct("photo_id").alias("n_predictions"))
     )

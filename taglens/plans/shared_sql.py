@@ -50,7 +50,8 @@ def vocabulary_of(lines: str) -> str:
     return f"""
         SELECT (row_number() OVER (ORDER BY n DESC, raw) - 1)::INT AS tag_id,
                {READABLE_TAG} AS tag, n, raw
-        FROM (SELECT raw, count(*) AS n FROM {lines} GROUP BY raw ORDER BY n DESC, raw LIMIT 1000)"""
+        FROM (
+            SELECT raw, count(*) AS n FROM {lines} GROUP BY raw ORDER BY n DESC, raw LIMIT 1000)"""
 
 
 IS_SOUND = "starts_with(hex(content), 'FFD8') AND ends_with(hex(content), 'FFD9')"
@@ -121,7 +122,8 @@ ARCHIVE = """
     observations AS (
         SELECT photo_id, class_id, score, tag_ids FROM predictions JOIN tag_sets USING (photo_id)),
     pairs AS (
-        SELECT photo_id, pos, tag_id, class_id, score FROM coded JOIN predictions USING (photo_id))"""
+        SELECT photo_id, pos, tag_id, class_id, score
+        FROM coded JOIN predictions USING (photo_id))"""
 
 VECTOR_ELEMENTS = """
     elements AS (

@@ -149,8 +149,8 @@ class Study:
         if "index" in self.store.finished():
             images = self.index.where("is_lead")
         else:
-            tagged = uploads.tagged_images(uploads.keyed_images(self.image_files), self.encoded_tags)
-            images = tagged.withColumnRenamed("path", "image_path")
+            images = uploads.keyed_images(self.image_files).withColumnRenamed("path", "image_path")
+            images = uploads.tagged_images(images, self.encoded_tags)
         return images.select("image_path", "item_id", "content")
 
     @cached_property
@@ -241,24 +241,26 @@ class Study:
 
         return self.store.resume("observations", build)
 
-    @cached_property
-    def report(self) -> DataFrame:
-        """Each target's forest as tested on its held-out rows. The models lie in `forests`."""
-        options = self.options
-        targets = options.targets
+    def _train(self) -> DataFrame:
+        targets = self.options.targets
         if targets is None:
             targets = [row.class_id for row in self.target_list.select("class_id").collect()]
         report = train_per_class(
             self.observations,
             targets,
-            options.vocab_size,
+            self.options.vocab_size,
             self.store.child("forests"),
-            options.forest,
-            options.train_fraction,
+            self.options.forest,
+            self.options.train_fraction,
         )
         named = class_names.with_class_names(report, self.labels)
         return named.select("class_id", "name", *report.drop("class_id").columns)
 
+    @cached_property
+    def report(self) -> DataFrame:
+        """Each target's forest as tested on its held-out rows. The models lie in `forests`."""
+        return self.store.resume("report", self._train)
+
     def run(self) -> DataFrame:
         """Build every output and return (output, n), counted from what was stored."""
         # The model and the label files come first, so that a missing one stops the run early.
@@ -275,6 +277,7 @@ class Study:
             "reports": self.report,
         }
         counts = (
-            rows.selectExpr(f"'{name}' AS output", "count(*) AS n") for name, rows in outputs.items()
+            rows.selectExpr(f"'{name}' AS output", "count(*) AS n")
+            for name, rows in outputs.items()
         )
         return reduce(DataFrame.union, counts)

@@ -4,7 +4,8 @@ from taglens.plans.shared_sql import ARCHIVE, utc_day
 
 TAG_COUNTS = f"""
     WITH {ARCHIVE}
-    SELECT tag, n, count(*) AS n_photos, rank FROM ranked_tags JOIN has_tag USING (tag) GROUP BY ALL"""
+    SELECT tag, n, count(*) AS n_photos, rank
+    FROM ranked_tags JOIN has_tag USING (tag) GROUP BY ALL"""
 
 ENCODE_TAGS = f"""
     WITH {ARCHIVE}

@@ -45,7 +45,8 @@ VALIDATE_RAW_FILES = rf"""
         SELECT *, {is_named("im", ".jpg")} AS is_image, false AS is_tag_file FROM image_files
         UNION ALL SELECT *, false, {is_named("tags", ".txt")} FROM tag_files),
     marked AS (
-        SELECT *, replace(regexp_replace(hex(content), '(..)', '\1 ', 'g'), '0D 0A', 'CRLF') AS bytes
+        SELECT *, replace(
+            regexp_replace(hex(content), '(..)', '\1 ', 'g'), '0D 0A', 'CRLF') AS bytes
         FROM files)
     SELECT * FROM (
         SELECT path, unnest(CASE

@@ -16,9 +16,11 @@ def decode_images(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("image").load(
         root, recursiveFileLookup=True, pathGlobFilter="*".join(NAME_AFFIXES[IMAGE])
     )
+    # Spark gives a task only a few dozen small files, too few to be worth loading a model for.
+    n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 32)
     # The origin is a URI. Unlike in a web form, a plus sign in it stands for itself.
     absolute = F.expr("url_decode(replace(parse_url(image.origin, 'PATH'), '+', '%2B'))")
-    return files.select(
+    return files.coalesce(n_tasks).select(
         F.substr(absolute, F.lit(len(hadoop.absolute_path(spark, root)) + 2)).alias("path"),
         F.expr("if(image.height > 0, image, NULL) AS content"),
         F.expr("if(image.height > 0, NULL, 'undecodable') AS problem"),

@@ -38,12 +38,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let Spark's iterative learners cut their own lineage in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/taglens-{label}-{uuid.uuid4().hex}"

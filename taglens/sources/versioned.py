@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taglens.sources.scratch import broadcast_if_small
 from taglens.sources.store import Store
 
 # Folds the rows of later updates into the rows of a snapshot.
@@ -19,7 +20,8 @@ def replacing(key: str, recency: Callable[[], Column]) -> Merge:
         # Each update holds a key once, so a window holds at most one row per update.
         age = F.row_number().over(Window.partitionBy(key).orderBy(recency().desc()))
         latest = updates.withColumn("age", age).where("age = 1").drop("age")
-        return snapshot.join(updates.select(key), key, "left_anti").unionByName(latest)
+        untouched = snapshot.join(broadcast_if_small(updates.select(key)), key, "left_anti")
+        return untouched.unionByName(latest)
 
     return merge
 
@@ -50,8 +52,11 @@ class VersionedTable:
 
     def _folders(self, kind: str, up_to: int | None = None) -> dict[int, str]:
         """The folders of the updates or of the snapshots by version, oldest first."""
-        named = (name.split("-") + [path] for name, path in self.store.finished().items())
-        folders = sorted((int(number), path) for its_kind, number, path in named if its_kind == kind)
+        folders = sorted(
+            (int(name.removeprefix(f"{kind}-")), path)
+            for name, path in self.store.finished().items()
+            if name.startswith(kind)
+        )
         return {number: path for number, path in folders if up_to is None or number <= up_to}
 
     def _chain(self, version: int | None) -> list[str]:

@@ -119,7 +119,8 @@ def _model(rng: random.Random) -> dict[str, list[tuple]]:
     class_map = ['  target_class_string: "before any class"', "# comment"]
     for class_id, uid in [(0, 2), (0, 0), (1, 1), ("02", 2), (5, 5), (330, 330), (900, 2), (12, 9)]:
         class_map += ["entry {", f"  target_class: {class_id}", f'  target_class_string: "n{uid}"']
-    class_map += ["   target_class: 7", '  target_class_string: "n8"', '\ttarget_class_string: "n0"']
+    class_map += ["   target_class: 7", '  target_class_string: "n8"']
+    class_map += ['\ttarget_class_string: "n0"']
     return {
         "model_weights": [
             (class_id, rng.gauss(), [rng.gauss(0, 3) for _ in range(256)])
@@ -144,7 +145,8 @@ def _archive(rng: random.Random) -> dict[str, list[tuple]]:
             own += [f"many{n % 60}" for n in range(90)]
         tags += [(photo, pos, tag, time()) for pos, tag in enumerate(own)]
         if photo % 8:
-            scores.append((photo, best, rng.choice([0.2, 0.5, 0.7, 0.9, 1.0, rng.random()]), time()))
+            high = rng.choice([0.2, 0.5, 0.7, 0.9, 1.0, rng.random()])
+            scores.append((photo, best, high, time()))
             scores += [(photo, c, rng.choice([None, 0.0, 0.1, 0.2, 0.3]), time()) for c in others]
         if photo < 30:
             vector = rng.choices([None, 0.0, 0.0, 0.25, rng.random()], k=photo % 13)

@@ -87,8 +87,8 @@ def test_stored_forests_come_back_unchanged(spark, forests, tmp_path):
 
 def test_the_report_agrees_with_the_votes(spark, noisy, forests):
     report = train_per_class(noisy, [0, 1, 77], WIDTH, Store(spark))
-    cases = with_votes(noisy, forests, WIDTH).where("is_test").withColumn("class_id", F.col("target"))
-    expected = vote_areas(cases)
+    cases = with_votes(noisy, forests, WIDTH).where("is_test")
+    expected = vote_areas(cases.withColumn("class_id", F.col("target")))
     assert_same_rows(report.where("class_id != 77").select(expected.columns), expected)
     untrained = report.where("class_id = 77").first()
     assert untrained.n_train and untrained.tp is None and untrained.area_under_roc is None
@@ -96,7 +96,10 @@ def test_the_report_agrees_with_the_votes(spark, noisy, forests):
 
 def test_planted_signal_is_learned_and_a_restart_trains_only_the_rest(spark, monkeypatch):
     rows = spark.range(2000).selectExpr(
-        "id", "id % 5 AS class_id", "0.9D AS score", "if(id % 5 = 0, array(0, 1), array(2, 3)) tag_ids"
+        "id",
+        "id % 5 AS class_id",
+        "0.9D AS score",
+        "if(id % 5 = 0, array(0, 1), array(2, 3)) AS tag_ids",
     )
     rows, store, trained = with_ticket(rows, "id"), Store(spark), []
 

@@ -24,8 +24,8 @@ def test_held_out_photos_do_not_shape_the_best_class_model(spark):
     spoiled = photos.join(answers.select("photo_id", "is_test"), "photo_id").select(
         "photo_id", "tag_ids", F.expr("if(is_test, 999, class_id) AS class_id")
     )
-    columns = "photo_id", "predicted_class"
-    assert rows_of(best_class.predict_best_class(spoiled, 5), *columns) == rows_of(answers, *columns)
+    again = best_class.predict_best_class(spoiled, 5)
+    assert rows_of(again.drop("best_class")) == rows_of(answers.drop("best_class"))
 
 
 def test_the_tag_ranker_takes_vectors_of_any_length(spark):
@@ -42,7 +42,7 @@ def test_embeddings_find_links_that_were_held_out(spark):
     linked = (tag % 6 == class_id % 6) & (tag // 6 % 5 != class_id // 6)
     links = pa.table({"tag": tag[linked].astype(str), "class_id": class_id[linked]})
     learned = embeddings.learn_embeddings(
-        spark.createDataFrame(links).withColumn("n_both", F.lit(3)), n_dimensions=6, n_steps=10
+        spark.createDataFrame(links).selectExpr("*", "3 AS n_both", "12 AS n_tag")
     )
     vectors = spark.createDataFrame(learned.toArrow())
     for kind, node, among in [("tag", 0, "class"), ("tag", 47, "class"), ("class", 8, "tag")]:

@@ -54,7 +54,7 @@ def test_tagged_jpegs_are_decoded_and_classified(spark, tmp_path):
     (tmp_path / "colours.onnx").write_bytes(colour_network())
     data_dir, out = write_tables(tmp_path / "data", tag_files=tags), str(tmp_path / "out")
 
-    predictions = classify_jpegs(spark, data_dir, root, str(tmp_path / "colours.onnx"), out, top_k=1)
+    predictions = classify_jpegs(spark, data_dir, root, f"{tmp_path}/colours.onnx", out, top_k=1)
     best = [("a b+c/im2.jpg", 2), ("im1.jpg", 0), ("im3.jpg", 2)]
     assert rows_of(predictions, "image_path", "class_id") == best
     quarantine = Store(spark, out).read("network_quarantine")

@@ -96,9 +96,9 @@ def test_an_item_id_with_very_many_images_is_split(spark, configure, join):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     images = spark.range(0, 4000, 1, 8).selectExpr(
-        "string(id) AS path", "string(if(id % 2 = 0, 0, id)) AS item_id", "sha(string(id)) AS content"
+        "string(id) AS path", "if(id % 2 = 0, 0, id) AS item_id", "sha(string(id)) AS content"
     )
-    encoded = spark.range(4000).selectExpr("id AS tag_path", "string(id) item_id", "array(1) tag_ids")
+    encoded = spark.range(4000).selectExpr("id AS tag_path", "id AS item_id", "array(1) AS tag_ids")
     assert "skew=true" in final_plan(join(images, scratch.materialize(encoded)))
 
 

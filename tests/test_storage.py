@@ -47,7 +47,8 @@ def test_a_failed_write_is_never_read_and_can_be_retried(spark, tmp_path):
     ],
 )
 def test_versions_merge_across_snapshots(spark, tmp_path, merge, expected):
-    table = VersionedTable(Store(spark, str(tmp_path)), "key int, n bigint", merge, snapshot_every=3)
+    store = Store(spark, str(tmp_path))
+    table = VersionedTable(store, "key int, n bigint", merge, snapshot_every=3)
     assert table.latest_version() == -1 and table.read().isEmpty()
     for version in (0, 1, 1, 2, 3, 4):
         table.update(spark.sql(f"SELECT {version % 2} AS key, {version} AS n"), version)

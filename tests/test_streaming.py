@@ -61,7 +61,8 @@ def test_classification(spark, run_with_a_crash, out):
 
 
 def test_waiting_files_survive_a_restart(run_with_a_crash, out):
-    images = file_rows({"im1.jpg": b"", "im3.jpg": b""}), file_rows({"im2.jpg": b"", "b/im3.jpg": b""})
+    rows = file_rows(dict.fromkeys(["im1.jpg", "im3.jpg", "im2.jpg", "b/im3.jpg"], b""))
+    images = rows[:2], rows[2:]
     tags = file_rows({"tags2.txt": b"a", "tags3.txt": b""}), [("tags1.txt", at(-1), 0, b"a\nb")]
     result = run_with_a_crash(
         lambda *streams: uploads.pair_arrivals(*streams, out), image_files=images, tag_files=tags
