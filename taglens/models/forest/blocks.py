@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from taglens.functions.batches import list_entries, list_lengths, rebatch
-from taglens.models.trees import Forest, Tree, branch_start, leaves
+from taglens.models.forest.trees import Forest, Tree, branch_start, leaves
 from taglens.sources.scratch import cached
 
 # What a forest needs to know of a row. Its features hold `score` at `tag_ids` and 0 elsewhere.
@@ -24,19 +24,11 @@ ARRAY_TYPES = {
     "scores": np.float64,
     "tags": np.int32,
     "row_starts": np.int32,
-    "rows": np.int32,
+    "rows": np.int64,
     "tag_starts": np.int32,
 }
 
 
-def _spans(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from `starts[i]` up to `starts[i + 1]` for each chosen i, and their number."""
-    first = starts[chosen]
-    lengths = starts[chosen + 1] - first
-    shifts = (first + lengths - lengths.cumsum()).repeat(lengths)
-    return np.arange(len(shifts)) + shifts, lengths
-
-
 @dataclass(frozen=True)
 class Block:
     """Sparse rows that can be looked up both ways: `tags` by row, and `rows` by tag."""
@@ -65,15 +57,23 @@ class Block:
         }
         return cls(**{name: arrays[name].astype(kind) for name, kind in ARRAY_TYPES.items()})
 
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.tag_starts) - 1
+
     def tags_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tags of the given rows one after another, and how many each row has."""
-        positions, lengths = _spans(self.row_starts, rows)
-        return self.tags.take(positions), lengths
+        ends = self.row_starts.take(rows + 1)
+        lengths = ends - self.row_starts.take(rows)
+        shifts = (ends - lengths.cumsum()).repeat(lengths)
+        return self.tags.take(np.arange(len(shifts)) + shifts), lengths
 
     def rows_with(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the given tags one after another, and how many each tag has."""
-        positions, lengths = _spans(self.tag_starts, tags)
-        return self.rows.take(positions), lengths
+        starts, ends = self.tag_starts.take(tags), self.tag_starts.take(tags + 1)
+        spans = [self.rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return np.concatenate(spans), ends - starts
 
     def route(self, tree: Tree) -> np.ndarray:
         """The leaf that each row reaches, as its place in `leaves(tree)`.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from taglens.functions import metrics
 from taglens.functions.batches import rebatch, rows_to_lists
-from taglens.models.blocks import ROWS_PER_BLOCK, Block, unpack
-from taglens.models.trees import Forest, leaf_table
+from taglens.models.forest.blocks import ROWS_PER_BLOCK, Block, unpack
+from taglens.models.forest.trees import Forest, leaf_table
 from taglens.operators.features import label_one_vs_rest
 
 COUNTS = ("n_observations", "n_positive", "n_train", *metrics.OUTCOMES)
@@ -91,15 +91,16 @@ def holdout_cases(rows: DataFrame, forests: Sequence[Forest], width: int) -> Dat
 def leaf_rules(blocks: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """`trees.leaf_table` with the rows and the positives that reach each leaf, test rows too."""
     keys, counted = ["target", "tree", "leaf"], ["n_observations", "n_positive"]
+    trees = [(each.target, *numbered) for each in forests for numbered in enumerate(each.trees)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, forest in ((block, forest) for block in unpack(batches) for forest in forests):
-            for number, tree in enumerate(forest.trees):
+        for block in unpack(batches):
+            for target, number, tree in trees:
                 reached = block.route(tree)
                 n_rows = np.bincount(reached)
-                positives = np.bincount(reached[block.class_ids == forest.target], None, len(n_rows))
+                positives = np.bincount(reached[block.class_ids == target], None, len(n_rows))
                 leaf = np.arange(len(n_rows))
-                names = np.full_like(leaf, forest.target), np.full_like(leaf, number), leaf
+                names = np.full_like(leaf, target), np.full_like(leaf, number), leaf
                 yield pa.record_batch([*names, n_rows, positives], keys + counted)
 
     counts = (

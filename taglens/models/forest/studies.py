@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from taglens.defaults import TRAIN_FRACTION
 from taglens.functions import metrics
 from taglens.functions.draws import Holdout
-from taglens.models.blocks import cached_blocks
-from taglens.models.forest_scoring import COUNTS, evaluate_forests
-from taglens.models.forest_training import ForestSettings, train_forests
-from taglens.models.trees import ROOT, Forest, Node, forest_table, load_forests
+from taglens.models.forest.blocks import cached_blocks
+from taglens.models.forest.scoring import COUNTS, evaluate_forests
+from taglens.models.forest.settings import ForestSettings
+from taglens.models.forest.training import train_forests
+from taglens.models.forest.trees import ROOT, Forest, Node, forest_table, load_forests
 from taglens.operators.features import with_ticket
+from taglens.session import side_by_side
 from taglens.sources.scratch import literal_table, pin
 from taglens.sources.store import Store
 
-# Presence takes two values, and a node must see many tags to meet one that tells of the target.
-PRESENCE_SETTINGS = ForestSettings(n_trees=24, depth=6, n_bins=2, feature_share=0.2)
-
 REPORT_SCHEMA = ", ".join(
     [f"{name} bigint" for name in ("class_id", *COUNTS)]
     + ["area_under_pr double", "area_under_roc double"]
@@ -52,7 +51,7 @@ def train_per_class(
     store: Store,
     settings: ForestSettings = ForestSettings(),
     train_fraction: float = TRAIN_FRACTION,
-    targets_per_batch: int = 1024,
+    targets_per_batch: int = 256,
 ) -> DataFrame:
     """Train, store and evaluate a forest per target, and return the stored report.
 
@@ -67,19 +66,20 @@ def train_per_class(
         for part in models.finished()
     }
     untrained = sorted(set(targets).difference(*stored.values()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(targets) > cores > rows.rdd.getNumPartitions():
-        # Spark sizes partitions by their bytes, but here the work also grows with the targets.
-        rows = rows.repartition(cores, "ticket")
     with cached_blocks(rows, width) as blocks:
-        for part in sorted(stored.keys() - reports.finished().keys()):
-            forests = load_forests(models.read(part), stored[part])
+
+        def report_on(part: str, forests: Sequence[Forest]) -> None:
             reports.write(part, evaluate_forests(blocks, forests).drop("forest"))
-        for batch in itertools.batched(untrained, targets_per_batch):
+
+        def train(batch: Sequence[int]) -> None:
             part = f"from-class-{batch[0]}"
             forests = train_forests(blocks, one_per_target(batch, train_fraction), width, settings)
-            models.write(part, forest_table(rows.sparkSession, forests))
-            reports.write(part, evaluate_forests(blocks, forests).drop("forest"))
+            models.write(part, forest_table(store.spark, forests))
+            report_on(part, forests)
+
+        for part in sorted(stored.keys() - reports.finished().keys()):
+            report_on(part, load_forests(models.read(part), stored[part]))
+        side_by_side(store.spark, train, itertools.batched(untrained, targets_per_batch))
     return reports.read_all(REPORT_SCHEMA)
 
 

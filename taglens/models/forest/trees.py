@@ -35,6 +35,11 @@ class Node(NamedTuple):
     threshold: float | None = None
     gain: float = 0.0
 
+    @property
+    def size(self) -> int:
+        """All its rows."""
+        return self.negatives + self.positives
+
     @property
     def vote(self) -> bool:
         """Whether most of its rows are positive."""
@@ -43,7 +48,7 @@ class Node(NamedTuple):
     @property
     def probability(self) -> float:
         """The share of its rows that are positive."""
-        return self.positives / max(self.negatives + self.positives, 1)
+        return self.positives / max(self.size, 1)
 
 
 # Nodes by number. Rows at or below the threshold of node n go to 2n, and the others to 2n + 1.

@@ -1,18 +1,16 @@
 """A logistic model per target, as a baseline with one readable weight per tag."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.operators.features import label_one_vs_rest, with_sparse_features
+from taglens.session import side_by_side
 from taglens.sources.scratch import literal_table, materialize
 
 INTERCEPT = -1
-CONCURRENT_FITS = 4
 
 
 def fit_linear_models(
@@ -39,7 +37,5 @@ def fit_linear_models(
 
     spark = observations.sparkSession
     learnable = [target for target, n in zip(targets, n_positives) if 0 < n < n_rows]
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        models = pool.map(inheritable_thread_target(spark)(fit), learnable)
-        weights = [weight for model in models for weight in model]
+    weights = [weight for model in side_by_side(spark, fit, learnable) for weight in model]
     return literal_table(spark, weights, "target bigint, tag_id int, weight double")

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import MIN_SUPPORT, TARGETS, VOCAB_SIZE
 from taglens.functions.draws import Holdout
-from taglens.models import forest_scoring, trees
-from taglens.models.blocks import cached_blocks
-from taglens.models.forest_studies import (
-    PRESENCE_SETTINGS,
+from taglens.models.forest import scoring, trees
+from taglens.models.forest.blocks import cached_blocks
+from taglens.models.forest.settings import PRESENCE_SETTINGS, ForestSettings
+from taglens.models.forest.studies import (
     cross_validate,
     fit_forests,
     one_per_target,
     presence_rows,
     train_per_class,
 )
-from taglens.models.forest_training import ForestSettings, train_forests
+from taglens.models.forest.training import train_forests
 from taglens.operators import archive, features
 from taglens.operators.classification import frequent_classes
 from taglens.sources.scratch import materialize, pin
@@ -85,7 +85,7 @@ def predictions_with_labels(
     """Train each target's forest and give its held-out rows as test cases, ready for evaluation."""
     rows = materialize(_observations(spark, data_dir, vocab_size, settings))
     forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
-    return forest_scoring.holdout_cases(rows, forests, vocab_size)
+    return scoring.holdout_cases(rows, forests, vocab_size)
 
 
 def forest_votes(
@@ -100,7 +100,7 @@ def forest_votes(
     rows = materialize(_observations(spark, data_dir, vocab_size, settings))
     trained = fit_forests(rows, one_per_target(targets), vocab_size, settings)
     forests = _store_and_reload(Store(spark, out_dir), trained)
-    return forest_scoring.with_votes(rows, forests, vocab_size).select(
+    return scoring.with_votes(rows, forests, vocab_size).select(
         "target", "photo_id", "class_id", "label", "is_test", "votes", "prediction"
     )
 
@@ -115,7 +115,7 @@ def forest_leaf_rules(
     """Train each target's forest and lay its trees open as rules, with the rows in each leaf."""
     with cached_blocks(_observations(spark, data_dir, vocab_size, settings), vocab_size) as blocks:
         forests = train_forests(blocks, one_per_target(targets), vocab_size, settings)
-        return pin(forest_scoring.leaf_rules(blocks, forests))
+        return pin(scoring.leaf_rules(blocks, forests))
 
 
 def forest_tuning(
@@ -184,6 +184,6 @@ def forest_label_unscored_photos(
     trained = fit_forests(labelled, one_per_target(targets), vocab_size, settings)
     store = Store(spark, out_dir)
     forests = _store_and_reload(store, trained)
-    estimates = forest_scoring.with_probabilities(rows, forests, vocab_size)
+    estimates = scoring.with_probabilities(rows, forests, vocab_size)
     columns = ["target", "photo_id", "label", "is_test AND label IS NOT NULL AS is_test"]
     return store.write("estimates", estimates.selectExpr(*columns, "probability"))

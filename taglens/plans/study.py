@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from taglens import defaults
 from taglens.functions.text import readable
 from taglens.models.byte_model import ByteModel
-from taglens.models.forest_studies import train_per_class
-from taglens.models.forest_training import ForestSettings
+from taglens.models.forest.settings import ForestSettings
+from taglens.models.forest.studies import train_per_class
 from taglens.operators import class_names, classification, pairs, uploads
 from taglens.operators.archive import filter_by_score
 from taglens.operators.features import with_ticket

@@ -1,5 +1,7 @@
 """The few file system calls the library needs, on any store that Spark itself can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,10 +44,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Fails if it exists."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new subfolder, which alone is removed when the application ends."""
+    path = f"{parent}/taglens-scratch-{uuid.uuid4().hex}"
     file_system, location = _open(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path

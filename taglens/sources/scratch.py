@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,7 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_ROWS = 50_000
 SMALL_BYTES = 32 * 2**20
 
-_scratch_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="taglens-"))
@@ -40,16 +41,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/taglens-{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/taglens-{label}-{uuid.uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that is removed when the application ends."""
-    if spark not in _scratch_folders:
-        folder = new_folder(spark, "scratch")
-        hadoop.make_temporary_folder(spark, folder)
-        _scratch_folders[spark] = folder
-    return f"{_scratch_folders[spark]}/{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    if context not in _scratch_folders:
+        _scratch_folders[context] = hadoop.make_temporary_folder(spark, shared_folder(spark))
+    return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from taglens.functions.draws import Holdout
-from taglens.models import blocks, forest_studies, forest_training
-from taglens.models.forest_scoring import with_votes
-from taglens.models.forest_studies import fit_forests, one_per_target, train_per_class
-from taglens.models.forest_training import ForestSettings
-from taglens.models.trees import Forest, forest_table, load_forests
+from taglens.models.forest import blocks, studies, training
+from taglens.models.forest.scoring import with_votes
+from taglens.models.forest.settings import ForestSettings
+from taglens.models.forest.studies import fit_forests, one_per_target, train_per_class
+from taglens.models.forest.trees import Forest, forest_table, load_forests
 from taglens.operators.evaluation import vote_areas
 from taglens.operators.features import split_per_target, with_sparse_features, with_ticket
 from taglens.sources.store import Store
@@ -52,7 +52,7 @@ def test_without_randomness_a_tree_predicts_as_sparks_does(noisy):
 
 def test_partitions_blocks_and_passes_make_no_difference(noisy, forests, monkeypatch):
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 700)
-    monkeypatch.setattr(forest_training, "CELLS_PER_PASS", 4000)
+    monkeypatch.setattr(training, "CELLS_PER_PASS", 4000)
     shuffled = noisy.repartition(3).sortWithinPartitions("score")
     assert fit_forests(shuffled, one_per_target([0, 1, 77]), WIDTH, ForestSettings()) == forests
 
@@ -103,16 +103,15 @@ def test_planted_signal_is_learned_and_a_restart_trains_only_the_rest(spark, mon
     )
     rows, store, trained = with_ticket(rows, "id"), Store(spark), []
 
-    def train_until_stopped(data, untrained, *settings):
-        if trained == [0]:
-            trained.append("stop")
-            raise InterruptedError
+    def train_but_lose_class_1_once(data, untrained, *settings):
         trained.extend(forest.target for forest in untrained)
-        return forest_training.train_forests(data, untrained, *settings)
+        if untrained[0].target == 1 and trained.count(1) == 1:
+            raise InterruptedError
+        return training.train_forests(data, untrained, *settings)
 
-    monkeypatch.setattr(forest_studies, "train_forests", train_until_stopped)
+    monkeypatch.setattr(studies, "train_forests", train_but_lose_class_1_once)
     with pytest.raises(InterruptedError):
         train_per_class(rows, [0, 1, 2], 4, store, targets_per_batch=1)
     report = train_per_class(rows, [0, 1, 2], 4, store)
-    assert trained == [0, "stop", 1, 2] and report.count() == 3
+    assert sorted(trained) == [0, 1, 1, 2] and report.count() == 3
     assert rows_of(report.where("class_id = 0"), "area_under_pr", "area_under_roc") == [(1, 1)]
