@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 # So many doubles stay in the processor's cache over several passes.
-CELLS_IN_CACHE = 16_000
+CELLS_IN_CACHE = 32_000
+
+# So few sparse rows touch only a small part of a matrix, and a product can skip the rest.
+ROWS_PER_PRODUCT = 16
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -51,6 +54,23 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def sparse_product(
+    lengths: np.ndarray, columns: np.ndarray, weights: np.ndarray, matrix: np.ndarray
+) -> np.ndarray:
+    """Sparse rows, given as their lengths and their flat entries, times a dense matrix."""
+    rows = np.arange(len(lengths)).repeat(lengths)
+    starts = np.cumulative_sum(lengths, include_initial=True)
+    product = np.empty((len(lengths), matrix.shape[1]))
+    for first in range(0, len(lengths), ROWS_PER_PRODUCT):
+        last = min(first + ROWS_PER_PRODUCT, len(lengths))
+        entries = slice(starts[first], starts[last])
+        (touched,) = np.bincount(columns[entries]).nonzero()
+        few = np.zeros((last - first, len(touched)))
+        few[rows[entries] - first, touched.searchsorted(columns[entries])] = weights[entries]
+        np.matmul(few, matrix.take(touched, axis=0), out=product[first:last])
+    return product
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Each row as shares that add up to 1."""
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -77,6 +97,7 @@ def top_positive(matrix: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray,
     step = max(1, CELLS_IN_CACHE // max(1, matrix.shape[1]))
     for start in range(0, len(matrix), step):
         few = np.ascontiguousarray(matrix[start : start + step])
+        # The last term keeps a tiny value ahead of the zeros that it would otherwise tie.
         top[start : start + step] = top_columns(np.rint(few * 10**decimals) + (few > 0), k)
     row, place = np.nonzero(np.take_along_axis(matrix, top, axis=1) > 0)
     return row, place, top[row, place]

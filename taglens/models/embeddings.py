@@ -1,9 +1,8 @@
 """Vectors for tags and classes in one space, and search in it from either side."""
 
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.defaults import SEED
@@ -11,12 +10,13 @@ from taglens.operators.graph import as_nodes
 from taglens.sources.scratch import broadcast_if_small, materialize
 
 
-def _weighted_direction(rows: DataFrame, key: str, *others: Column) -> DataFrame:
-    """For each key, the sum of `vector` times `weight`, scaled to length 1."""
-    total = Summarizer.sum(array_to_vector(F.col("vector")), F.col("weight"))
-    sums = rows.groupBy(key).agg(total.alias("total"), *others)
-    scaled = Normalizer(inputCol="total", outputCol="vector").transform(sums)
-    return scaled.withColumn("vector", vector_to_array(F.col("vector"), "float32")).drop("total")
+def _mean_direction(rows: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
+    """For each key, the sum of its rows' vectors times their `weight`, scaled to length 1."""
+    sums = rows.groupBy(key).agg(*(F.expr(f"sum(weight * {x}) AS {x}") for x in axes))
+    length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
+    return sums.selectExpr("*", f"greatest({length}, 1e-300) AS length").selectExpr(
+        key, *(f"{x} / length AS {x}" for x in axes)
+    )
 
 
 def learn_embeddings(
@@ -36,15 +36,18 @@ def learn_embeddings(
     weight = "ln(1 + n_both) * n_both / n_tag AS weight"
     links = materialize(links.selectExpr("tag", "class_id", weight))
     by_tag = links.repartition("tag")
-    signs = f"transform(sequence(1, {n_dimensions}), i -> sign(xxhash64({seed}, class_id, i)))"
-    classes = links.select("class_id").distinct().withColumn("vector", F.expr(signs))
-    own_links = F.collect_list(F.struct("class_id", "weight")).alias("links")
+    # With a column per dimension, the sums stay in generated code.
+    axes = [f"x{number}" for number in range(n_dimensions)]
+    signs = (f"sign(xxhash64({seed}, class_id, '{x}')) AS {x}" for x in axes)
+    classes = links.select("class_id").distinct().selectExpr("class_id", *signs)
     for _ in range(n_steps):
-        linked = by_tag.join(broadcast_if_small(classes), "class_id")
-        tags = _weighted_direction(linked, "tag", own_links)
-        classes = _weighted_direction(tags.select("vector", F.inline("links")), "class_id")
+        tags = _mean_direction(by_tag.join(broadcast_if_small(classes), "class_id"), "tag", axes)
+        # Both sides are already partitioned by tag, so a merge join moves nothing.
+        classes = _mean_direction(by_tag.join(tags.hint("merge"), "tag"), "class_id", axes)
     classes = broadcast_if_small(classes)
-    return as_nodes(classes, _weighted_direction(by_tag.join(classes, "class_id"), "tag"))
+    tags = _mean_direction(by_tag.join(classes, "class_id"), "tag", axes)
+    vector = F.array(*axes).cast("array<float>")
+    return as_nodes(classes, tags).select("kind", "node", vector.alias("vector"))
 
 
 def search(embeddings: DataFrame, kind: str, node: str, among: str, k: int = 10) -> DataFrame:

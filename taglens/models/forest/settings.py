@@ -32,8 +32,8 @@ class ForestSettings:
     seed: int = SEED
 
     def __post_init__(self):
-        if self.n_trees < 1 or not 0 <= self.depth <= 30 or self.n_bins < 2:
-            raise ValueError(f"A forest needs a tree, a depth up to 30 and two bins: {self}")
+        if self.n_trees < 1 or not 0 <= self.depth <= 30 or not 2 <= self.n_bins <= 256:
+            raise ValueError(f"A forest needs a tree, a depth up to 30 and 2 to 256 bins: {self}")
 
     def thresholds(self) -> np.ndarray:
         """Bin edges: one bin for 0, and equally wide ones for the scores above it."""

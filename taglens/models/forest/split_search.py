@@ -30,7 +30,7 @@ class Search(NamedTuple):
     nodes: np.ndarray
     places: np.ndarray
     tags: np.ndarray
-    # A leaf is large if it is quicker to look up its candidate tags than its rows.
+    # For the first leaf and other large ones, it is quicker to look up the tags than the rows.
     is_large: np.ndarray
 
     def _entries(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,7 +48,8 @@ class Search(NamedTuple):
             slot_of[self.places[small, None], self.tags[small]] = slots[small]
             is_wanted = np.zeros(len(self.tree), bool)
             is_wanted[self.places[small]] = True
-            (rows,) = is_wanted.take(reached).nonzero()
+            (moved,) = (reached > 0).nonzero()
+            rows = moved[is_wanted.take(reached.take(moved))]
             tags, lengths = block.tags_of(rows)
             found = slot_of.take((reached.take(rows) * np.intp(block.width)).repeat(lengths) + tags)
             (candidates,) = (found >= 0).nonzero()
@@ -57,11 +58,11 @@ class Search(NamedTuple):
     def count(self, block: Block, bins: np.ndarray, settings: ForestSettings, into: np.ndarray):
         """Add a block's sampled training rows to a histogram by (leaf, candidate, bin, label)."""
         flat = into.reshape(-1)
+        is_positive = block.class_ids == self.forest.target
         for rows, slots in self._entries(block):
             tickets = block.tickets.take(rows)
             copies = settings.copies(tickets, self.sample) * ~self.forest.holdout.test_mask(tickets)
-            is_positive = block.class_ids.take(rows) == self.forest.target
-            cells = (slots * settings.n_bins + bins.take(rows)) * 2 + is_positive
+            cells = (slots * settings.n_bins + bins.take(rows)) * 2 + is_positive.take(rows)
             np.add.at(flat, cells, copies.astype(flat.dtype))
 
 
@@ -81,7 +82,7 @@ def plan_level(
             nodes, places, sizes = np.array(mixed).T
             lots = np.random.default_rng([sample, level]).random((len(mixed), width))
             tags = np.sort(lots.argpartition(n_tags - 1)[:, :n_tags]).astype(np.int32)
-            is_large = sizes * width > tree[ROOT].size * n_tags
+            is_large = (places == 0) | (sizes * width > tree[ROOT].size * n_tags)
             yield Search(number, forest, tree, sample, nodes, places, tags, is_large)
 
 

@@ -77,7 +77,7 @@ def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSett
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = [empty_histogram(bundle, settings) for bundle in bundles]
         for block in unpack(batches):
-            bins = np.searchsorted(thresholds, block.scores).astype(np.int32)
+            bins = np.searchsorted(thresholds, block.scores).astype(np.uint8)
             for bundle, histogram in zip(bundles, histograms):
                 ends = np.cumsum([len(search.nodes) for search in bundle])
                 for search, share in zip(bundle, np.split(histogram, ends)):

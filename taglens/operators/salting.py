@@ -49,6 +49,6 @@ def edge_join(
     """A function that joins one row per `key` to the edges, for use in every step of a loop."""
     hot = HotKeys(edges, key, rows_per_slice, eager=True)
     if hot.slices.isEmpty():
-        return lambda values: edges.join(values.hint("merge"), key)
+        return lambda values: edges.join(values, key)
     salted = materialize(hot.salt(edges, other))
-    return lambda values: salted.join(hot.replicate(values).hint("merge"), [key, "salt"])
+    return lambda values: salted.join(hot.replicate(values), [key, "salt"])

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import SHOWN_SCORE
-from taglens.functions.batches import list_entries, list_lengths, top_positive
+from taglens.functions.batches import list_entries, list_lengths, sparse_product, top_positive
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, with_total
-from taglens.operators.ranking import top_per_group
 from taglens.session import shuffle_partitions
 from taglens.sources.scratch import broadcast_if_small, materialize
 
@@ -28,9 +27,6 @@ ANCHOR_SHARE = 0.55
 # Up to this many tags, comparing them all costs no more than dividing them into blocks.
 MAX_UNBLOCKED_PROFILES = 4 * PROFILES_PER_TILE
 
-# So few sparse profiles touch only a small part of the dimensions, and the rest can be skipped.
-PROFILES_PER_PRODUCT = 8
-
 
 def unit_profiles(entries: DataFrame) -> DataFrame:
     """(node, dims, weights) of length 1, from (node, dim, weight) rows with positive weights."""
@@ -48,22 +44,12 @@ def unit_profiles(entries: DataFrame) -> DataFrame:
 
 def _cosines(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
     """The products of all profiles of one tile with all profiles of another."""
-    (queries, query_dims), (others, other_dims) = map(list_entries, (left["dims"], right["dims"]))
-    dims, places = np.unique(np.concatenate([query_dims, other_dims]), return_inverse=True)
+    left_dims, (profiles, right_dims) = left["dims"].flatten(), list_entries(right["dims"])
+    dims, places = np.unique(np.concatenate([left_dims, right_dims]), return_inverse=True)
     by_dim = np.zeros((len(dims), right.num_rows))
-    by_dim[places[len(queries) :], others] = right["weights"].flatten()
+    by_dim[places[len(left_dims) :], profiles] = right["weights"].flatten()
     weights = left["weights"].flatten().to_numpy()
-    starts = np.cumulative_sum(list_lengths(left["dims"]), include_initial=True)
-
-    cosines = np.empty((left.num_rows, right.num_rows))
-    for first in range(0, left.num_rows, PROFILES_PER_PRODUCT):
-        last = min(first + PROFILES_PER_PRODUCT, left.num_rows)
-        entries = slice(starts[first], starts[last])
-        touched, columns = np.unique(places[entries], return_inverse=True)
-        few = np.zeros((last - first, len(touched)))
-        few[queries[entries] - first, columns] = weights[entries]
-        np.matmul(few, by_dim.take(touched, axis=0), out=cosines[first:last])
-    return cosines
+    return sparse_product(list_lengths(left["dims"]), places[: len(left_dims)], weights, by_dim)
 
 
 def _best(cosines: np.ndarray, nodes: pa.Array, others: pa.Array, k: int) -> pa.Table:
@@ -107,15 +93,17 @@ def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
     n_tasks = shuffle_partitions(profiles.sparkSession)
     pair_of_tiles = ["block", "low_tile", "high_tile"]
     node_type = profiles.schema["node"].dataType.simpleString()
-    candidates = (
+    order = [F.rint(F.col("cosine") * 10**RANK_DECIMALS).desc(), F.desc("neighbour")]
+    # A pair that shares several blocks is found in each. A dense rank counts it once.
+    return (
         meetings.repartition(n_tasks, *pair_of_tiles)
         .groupBy(*pair_of_tiles)
         .applyInArrow(compare, f"node {node_type}, neighbour {node_type}, cosine double")
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy("node").orderBy(*order)))
+        .where(F.col("rank") <= k)
         .groupBy("node", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
+        .agg(F.max("cosine").alias("cosine"), F.min("rank").alias("rank"))
     )
-    order = [F.round("cosine", RANK_DECIMALS).desc(), F.desc("neighbour")]
-    return top_per_group(candidates, ["node"], order, k)
 
 
 def similar_classes(labelled: DataFrame, k: int) -> DataFrame:

@@ -4,11 +4,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import SHOWN_SCORE
-from taglens.functions.batches import list_entries, slices, top_positive
+from taglens.functions.batches import (
+    list_entries,
+    list_lengths,
+    slices,
+    sparse_product,
+    top_positive,
+)
 from taglens.operators.archive import predictions_by_photo, tag_sets, with_total
 from taglens.operators.ranking import top_per_group
 from taglens.sources.scratch import fetch_if_small, materialize
@@ -21,8 +28,7 @@ RANK_DECIMALS = 9
 # The largest classes-by-tags matrix that is sent to every task: 64 MB of doubles.
 MAX_MATRIX_CELLS = 8_000_000
 
-# Few enough that a batch's strengths stay in the processor's cache.
-PHOTOS_PER_BATCH = 128
+PHOTOS_PER_BATCH = 1024
 
 
 def _tag_shares(photos: DataFrame) -> DataFrame:
@@ -39,23 +45,17 @@ def _tag_shares(photos: DataFrame) -> DataFrame:
 
 def _rank_with_matrix(photos: DataFrame, shares: pa.Table, width: int, k: int) -> DataFrame:
     """Add up rows of the share matrix inside each task; nothing is shuffled."""
+    class_ids = shares["class_id"].combine_chunks()
     rows, cells = list_entries(shares["cells"].combine_chunks())
-    matrix = np.zeros((shares.num_rows, width))
+    # The extra row of zeros stands for the classes without shares.
+    matrix = np.zeros((len(class_ids) + 1, width))
     matrix[rows, cells.field("tag_id")] = cells.field("share")
-    profiles = dict(zip(shares["class_id"].to_pylist(), matrix))
-
-    def strengths_of(batch: pa.RecordBatch) -> np.ndarray:
-        photo, shown = list_entries(batch["shown"])
-        classes = shown.field("class_id").to_pylist()
-        strengths = np.zeros((batch.num_rows, width))
-        for row, class_id, score in zip(photo, classes, shown.field("score").to_numpy()):
-            if class_id in profiles:
-                strengths[row] += score * profiles[class_id]
-        strengths[list_entries(batch["tag_ids"])] = 0
-        return strengths
 
     def best_tags(batch: pa.RecordBatch) -> pa.RecordBatch:
-        strengths = strengths_of(batch)
+        scores, classes = batch["shown"].flatten().flatten()
+        rows = pc.index_in(classes, class_ids).fill_null(len(class_ids)).to_numpy()
+        strengths = sparse_product(list_lengths(batch["shown"]), rows, scores.to_numpy(), matrix)
+        strengths[list_entries(batch["tag_ids"])] = 0
         photo, place, tag_id = top_positive(strengths, k, RANK_DECIMALS)
         return pa.record_batch(
             {
