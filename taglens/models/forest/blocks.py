@@ -108,7 +108,10 @@ class Block:
 
 
 def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
-    """The rows as one row per `Block`, indexed once and kept for as many passes as are needed."""
+    """The rows as one row per `Block`, indexed once and kept for as many passes as are needed.
+
+    Pass a stored table, from which the blocks of a lost executor are quickly made again.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, ROWS_PER_BLOCK):

@@ -3,7 +3,7 @@
 `rows` has the columns `blocks.COLUMNS`, and `blocks` is such rows after `cached_blocks`.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,80 +11,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.functions import metrics
-from taglens.functions.batches import rebatch, rows_to_lists
+from taglens.functions.batches import rebatch
 from taglens.models.forest.blocks import ROWS_PER_BLOCK, Block, unpack
 from taglens.models.forest.trees import Forest, leaf_table
 from taglens.operators.features import label_one_vs_rest
 
-COUNTS = ("n_observations", "n_positive", "n_train", *metrics.OUTCOMES)
-
-
-def _apply(
-    rows: DataFrame,
-    forests: Sequence[Forest],
-    width: int,
-    column: str,
-    predict: Callable[[Block, Forest], pa.Array],
-) -> DataFrame:
-    """Each row once per forest, with `target`, `is_test`, `label` and the predicted column."""
-    kept = rows.drop("ticket", "score", "tag_ids").schema
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, ROWS_PER_BLOCK):
-            block = Block.index(batch, width)
-            for forest in forests:
-                yield (
-                    batch.select(kept.names)
-                    .append_column("target", pa.repeat(forest.target, batch.num_rows))
-                    .append_column("is_test", pa.array(forest.holdout.test_mask(block.tickets)))
-                    .append_column(column.split()[0], predict(block, forest))
-                )
-
-    schema = f"{kept.toDDL()}, target bigint, is_test boolean, {column}"
-    return rows.mapInArrow(apply, schema).withColumn("label", label_one_vs_rest(F.col("target")))
-
-
-def with_votes(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
-    """Add `votes` and the majority's `prediction`, 0 on a tie. Without trees both are null."""
+ANSWER_SCHEMA = "target bigint, is_test boolean, votes int, prediction double, probability double"
 
-    def votes(block: Block, forest: Forest) -> pa.Array:
-        count = block.votes(forest).astype(np.int32)
-        prediction = (2 * count > len(forest.trees)).astype(float)
-        untrained = pa.repeat(not forest.trees, len(count))
-        return pa.StructArray.from_arrays(
-            [count, prediction], ["votes", "prediction"], mask=untrained
-        )
-
-    voted = _apply(rows, forests, width, "vote struct<votes: int, prediction: double>", votes)
-    return voted.select("*", "vote.*").drop("vote")
-
-
-def with_probabilities(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
-    """Add each forest's `probability` that the row is positive."""
+COUNTS = ("n_observations", "n_positive", "n_train", *metrics.OUTCOMES)
 
-    def probabilities(block: Block, forest: Forest) -> pa.Array:
-        return pa.array(block.probabilities(forest))
 
-    return _apply(rows, forests, width, "probability double", probabilities)
+def _is_majority(votes: np.ndarray, forest: Forest) -> np.ndarray:
+    return votes > len(forest.trees) // 2
 
 
-def holdout_cases(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
-    """(class_id, prediction, probability, label) of each trained forest's held-out rows.
+def predict(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+    """Each row once per forest, with its `label` and the columns of `ANSWER_SCHEMA`.
 
-    `class_id` is the forest's target, so these are cases for `operators.evaluation`.
+    `prediction` is the vote of the majority, or 0 on a tie. A forest without trees has null for
+    it and for `votes`, and a `probability` of 0.
     """
+    kept = rows.drop("ticket", "score", "tag_ids").schema
 
-    def answers(block: Block, forest: Forest) -> pa.Array:
-        prediction = (block.votes(forest) > len(forest.trees) // 2).astype(float)
-        return rows_to_lists(np.column_stack([prediction, block.probabilities(forest)]))
-
-    trained = [forest for forest in forests if forest.trees]
-    return (
-        _apply(rows, trained, width, "answers array<double>", answers)
-        .where("is_test")
-        .selectExpr(
-            "target AS class_id", "answers[0] AS prediction", "answers[1] AS probability", "label"
-        )
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, ROWS_PER_BLOCK):
+            block = Block.index(batch, width)
+            for forest in forests:
+                votes = np.ma.array(block.votes(forest), np.int32, mask=not forest.trees)
+                answers = {
+                    "target": pa.repeat(forest.target, batch.num_rows),
+                    "is_test": forest.holdout.test_mask(block.tickets),
+                    "votes": votes,
+                    "prediction": _is_majority(votes, forest).astype(float),
+                    "probability": block.probabilities(forest),
+                }
+                yield pa.record_batch({name: batch[name] for name in kept.names} | answers)
+
+    answered = rows.mapInArrow(answer, f"{kept.toDDL()}, {ANSWER_SCHEMA}")
+    return answered.withColumn("label", label_one_vs_rest(F.col("target")))
+
+
+def holdout_cases(predictions: DataFrame) -> DataFrame:
+    """The held-out rows of `predict` as cases for `operators.evaluation`."""
+    return predictions.where("is_test AND prediction IS NOT NULL").selectExpr(
+        "target AS class_id", "prediction", "probability", "label"
     )
 
 
@@ -115,7 +85,7 @@ def _count_outcomes(block: Block, forest: Forest) -> list[int]:
     """The values of `COUNTS` within one block."""
     is_test = forest.holdout.test_mask(block.tickets)
     is_positive = block.class_ids == forest.target
-    flagged = is_test & (block.votes(forest) > len(forest.trees) // 2)
+    flagged = is_test & _is_majority(block.votes(forest), forest)
     passed = is_test & ~flagged
     groups = [is_positive, ~is_test]
     groups += [side & label for side in (flagged, passed) for label in (is_positive, ~is_positive)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import SHOWN_SCORE
@@ -31,12 +31,6 @@ def as_nodes(classes: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def _per_target(columns: Sequence[str], targets: Sequence[int], name: str) -> str:
-    """An expression that turns one column per target into rows of (target, `name`)."""
-    rows = ", ".join(f"{target}L, {column}" for target, column in zip(targets, columns))
-    return f"stack({len(targets)}, {rows}) AS (target, {name})"
-
-
 def families(links: DataFrame) -> DataFrame:
     """(kind, node, family, n_classes, n_tags): connected components, named by their lowest class.
 
@@ -76,60 +70,45 @@ def walk_from_targets(
     """
     onward = 1 - restart
     links = materialize(links.select("tag", "class_id", "n_both"))
-    classes = links.groupBy("class_id").agg(F.sum("n_both").alias("weight"))
-    # The masses at a step and at the step before it, per unit of the class's link weight.
-    now = [f"now_{place}" for place in range(len(targets))]
-    before = [f"before_{place}" for place in range(len(targets))]
-    target_of = dict(zip(now + before, [*targets, *targets]))
-    first = (restart, 1) if n_steps % 2 else (1, 0)
-    start = {**dict.fromkeys(now, first[0]), **dict.fromkeys(before, first[1])}
-
-    def at_target(column: str, mass: float) -> str:
-        return f"if(class_id = {target_of[column]}, {mass}D, 0)"
-
-    initial = (f"{at_target(name, mass)} / weight AS {name}" for name, mass in start.items())
-    masses = broadcast_if_small(classes.selectExpr("*", *initial))
-    through_tag = "n_both * sum(n_both * {0}) OVER {1} / sum(n_both) OVER {1} AS {0}"
-    with cached(links.repartition("tag").sortWithinPartitions("tag")) as by_tag:
+    at_target = (F.col("class_id") == F.col("target")).cast("double")
+    # The masses `now` and one step `before`, starting from step 1 or from step 0.
+    now, before = (restart, 1) if n_steps % 2 else (1, 0)
+    masses = broadcast_if_small(
+        links.groupBy("class_id")
+        .agg(F.sum("n_both").alias("weight"))
+        .withColumn("target", F.explode(F.lit(list(targets)).cast("array<bigint>")))
+        .withColumns({"now": now * at_target, "before": before * at_target})
+    )
+
+    def sent(mass: str) -> Column:
+        return F.col(mass) * F.col("n_both") / F.col("weight")
+
+    tag = Window.partitionBy("tag", "target")
+    share_of_tag = F.col("n_both") / F.sum("n_both").over(tag)
+    returned = {mass: F.sum(sent(mass)).over(tag) * share_of_tag for mass in ("now", "before")}
+    later = [(onward**2 * F.sum(mass) + restart * at_target).alias(mass) for mass in returned]
+    n_tasks = max(links.rdd.getNumPartitions(), links.sparkSession.sparkContext.defaultParallelism)
+    with cached(links.repartition(n_tasks, "tag")) as by_tag:
         for _ in range(n_steps // 2):
-            arrived = (
-                by_tag.join(masses, "class_id")
-                .selectExpr(
-                    "class_id",
-                    "weight",
-                    *(through_tag.format(name, "(PARTITION BY tag)") for name in target_of),
-                )
-                .groupBy("class_id", "weight")
-            )
-            updated = (
-                f"({onward**2}D * sum({name}) + {at_target(name, restart)}) / weight AS {name}"
-                for name in target_of
-            )
-            masses = broadcast_if_small(arrived.agg(*map(F.expr, updated)))
-
-    class_masses = masses.selectExpr("class_id", *(f"{name} * weight AS {name}" for name in now))
-    received = (f"{onward}D * sum(n_both * {old}) AS {new}" for old, new in zip(before, now))
-    tag_masses = links.join(masses, "class_id").groupBy("tag").agg(*map(F.expr, received))
-    return (
-        as_nodes(class_masses, tag_masses)
-        .selectExpr("kind", "node", _per_target(now, targets, "mass"))
-        .where("mass > 0")
-        .select("target", "kind", "node", "mass")
+            moved = by_tag.join(masses, "class_id").withColumns(returned)
+            masses = broadcast_if_small(moved.groupBy("target", "class_id", "weight").agg(*later))
+
+    tag_masses = (
+        links.join(masses, "class_id")
+        .groupBy("target", "tag")
+        .agg((onward * F.sum(sent("before"))).alias("mass"))
     )
+    nodes = as_nodes(masses.withColumnRenamed("now", "mass"), tag_masses)
+    return nodes.where("mass > 0").select("target", "kind", "node", "mass")
 
 
-def spread_scores(
-    tags: DataFrame, scores: DataFrame, targets: Sequence[int], n_steps: int = 10
-) -> DataFrame:
-    """(target, photo_id, n_tags, estimate) for tagged photos that have no score at all.
+def _unscored_graph(
+    tags: DataFrame, scores: DataFrame, targets: Sequence[int], values: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The (photo_id, tag_no) edges of unscored photos, and a row for each of those tags.
 
-    In each step a tag takes the mean value of its photos, and then an unscored photo the mean
-    value of its tags. Scored photos never change, so they are summed per tag once, and only the
-    edges of unscored photos take part in the steps. All targets travel together.
+    That row has the tag's `n_photos`, scored or not, and in `values` its photos' summed scores.
     """
-    if n_steps < 1:
-        raise ValueError("n_steps must be at least 1")
-    values = [f"value_{place}" for place in range(len(targets))]
     known_values = (
         F.expr(f"max(if(class_id = {target}, score, 0)) AS {name}")
         for target, name in zip(targets, values)
@@ -149,8 +128,22 @@ def spread_scores(
         .withColumn("tag_no", F.monotonically_increasing_id())
     )
     edges = materialize(uses.where(is_unscored).join(fixed, "tag").select("photo_id", "tag_no"))
-    fixed = fixed.select("tag_no", "n_photos", *values)
+    return edges, fixed.select("tag_no", "n_photos", *values)
+
+
+def spread_scores(
+    tags: DataFrame, scores: DataFrame, targets: Sequence[int], n_steps: int = 10
+) -> DataFrame:
+    """(target, photo_id, n_tags, estimate) for tagged photos that have no score at all.
 
+    In each step a tag takes the mean value of its photos, and then an unscored photo the mean
+    value of its tags. Scored photos never change, so they are summed per tag once, and only the
+    edges of unscored photos take part in the steps. All targets travel together.
+    """
+    if n_steps < 1:
+        raise ValueError("n_steps must be at least 1")
+    values = [f"value_{place}" for place in range(len(targets))]
+    edges, fixed = _unscored_graph(tags, scores, targets, values)
     to_photos = edge_join(edges, "tag_no", "photo_id", EDGES_PER_SLICE)
     to_tags = edge_join(edges, "photo_id", "tag_no", EDGES_PER_SLICE)
     tag_means = [F.expr(f"sum({name}) / max(n_photos) AS {name}") for name in values]
@@ -163,6 +156,6 @@ def spread_scores(
             estimates = materialize(estimates)
         sent = to_tags(estimates).select("tag_no", *values)
         terms = fixed.unionByName(sent, allowMissingColumns=True)
-    return estimates.selectExpr("*", _per_target(values, targets, "estimate")).select(
-        "target", "photo_id", "n_tags", "estimate"
-    )
+    by_target = [F.col(name).alias(str(target)) for target, name in zip(targets, values)]
+    rows = estimates.unpivot(["photo_id", "n_tags"], by_target, "target", "estimate")
+    return rows.selectExpr("bigint(target) AS target", "photo_id", "n_tags", "estimate")

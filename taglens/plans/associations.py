@@ -22,31 +22,51 @@ def _labelled(spark: SparkSession, data_dir: str, vocab_size: int) -> DataFrame:
 def all_pairs_by_class(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """List every vocabulary tag and score seen with each class, unfiltered, in pages."""
+    """List every vocabulary tag and score seen with each class, unfiltered, in pages.
+
+    One row per class and `page`, with the parallel arrays `tag_ids` and `scores` in rising order
+    and `n_pairs`, the length of the whole list.
+    """
     return pairs.pair_pages(_pairs(spark, data_dir, vocab_size), "class_id", "tag_id", page_size)
 
 
 def all_pairs_by_tag(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """List every class and score seen with each vocabulary tag, unfiltered, in pages."""
+    """List every class and score seen with each vocabulary tag, unfiltered, in pages.
+
+    One row per tag and `page`, with the parallel arrays `class_ids` and `scores` in rising order
+    and `n_pairs`, the length of the whole list.
+    """
     return pairs.pair_pages(_pairs(spark, data_dir, vocab_size), "tag_id", "class_id", page_size)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Show how many pairs, photos and groups survive each score threshold, to choose one."""
+    """Show how many pairs, photos and groups survive each score threshold, to choose one.
+
+    One row per threshold in `tenths`: the pairs above it, their photos, and the classes and tags
+    that keep at least two pairs.
+    """
     return pairs.threshold_sweep(_pairs(spark, data_dir, vocab_size))
 
 
 def tag_class_lift(
     spark: SparkSession, data_dir: str, min_score: float = CONFIDENT_SCORE
 ) -> DataFrame:
-    """Measure how much more often than by chance each tag goes with a confident class."""
+    """Measure how much more often than by chance each tag goes with a confident class.
+
+    One row per class and tag, in the vocabulary or not, that share at least two photos, with the
+    counts behind `confidence` and `lift`.
+    """
     return affinity.lift(*read_archive(spark, data_dir), min_score)
 
 
 def class_signature_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Name the tags that best single out each class, and not those that are merely common."""
+    """Name the tags that best single out each class, and not those that are merely common.
+
+    One row per class and `rank`. Tags are ranked by `f1`: how well having the tag predicts that
+    this is the photo's best class.
+    """
     signature = affinity.signature_tags(*read_archive(spark, data_dir), k)
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
     named = class_names.with_class_names(signature, labels)
@@ -56,7 +76,11 @@ def class_signature_tags(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def tag_class_entropy(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Tell tags that describe the picture from those that don't, by their spread over classes."""
+    """Tell tags that describe the picture from those that don't, by their spread over classes.
+
+    One row per vocabulary tag: its scored photos, their distinct best classes, the commonest with
+    its share, and the `entropy` in bits.
+    """
     tags, scores = read_archive(spark, data_dir)
     vocabulary = archive.archive_vocabulary(tags, vocab_size)
     spread = affinity.class_entropy(archive.labelled_tag_sets(tags, scores, vocabulary))
@@ -66,14 +90,22 @@ def tag_class_entropy(
 def similar_classes(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 5
 ) -> DataFrame:
-    """Find the classes that people tag alike."""
+    """Find the classes that people tag alike.
+
+    One row per class and `rank`, with the `other_class` and the `cosine` between their TF-IDF
+    profiles over the vocabulary.
+    """
     return similarity.similar_classes(_labelled(spark, data_dir, vocab_size), k)
 
 
 def suggest_tags(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 3
 ) -> DataFrame:
-    """Suggest new tags for every scored photo, untagged ones too, from its predicted classes."""
+    """Suggest new tags for every scored photo, untagged ones too, from its predicted classes.
+
+    One row per photo and `rank`, with a vocabulary tag that the photo lacks and the `strength` of
+    the case for it.
+    """
     tags, scores = read_archive(spark, data_dir)
     vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
     suggested = suggestions.suggest_tags(tags, scores, vocabulary, vocab_size, k)
@@ -83,12 +115,20 @@ def suggest_tags(
 def tag_class_mismatches(
     spark: SparkSession, data_dir: str, min_score: float = CONFIDENT_SCORE
 ) -> DataFrame:
-    """List the photos where the classifier is confident but the tags point to another class."""
+    """List the photos where the classifier is confident but the tags point to another class.
+
+    One row per such photo: its best class and score, the `other_class` that most of its tags point
+    to, and the number of those tags.
+    """
     return affinity.mismatches(*read_archive(spark, data_dir), min_score)
 
 
 def tag_set_class_rules(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, max_size: int = 3
 ) -> DataFrame:
-    """Mine readable rules from small sets of tags to the class the image model predicts."""
+    """Mine readable rules from small sets of tags to the class the image model predicts.
+
+    One row per rule: the `tag_set` as ids joined by commas, the class, the photos with the set,
+    those that also have the class as their best, and the `confidence`.
+    """
     return rules.class_rules(_labelled(spark, data_dir, vocab_size), max_size)

@@ -16,7 +16,10 @@ from taglens.sources.tables import read_archive, read_table
 def approx_vocabulary(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, error: float = 2e-5
 ) -> DataFrame:
-    """Find the most used tags of the tag files, with counts off by at most `error` of all lines."""
+    """Find the most used tags of the tag files, with counts off by at most `error` of all lines.
+
+    The columns are `tag_id`, `tag` and `n_estimate`, which is never too high.
+    """
     lines = tag_lines(read_table(spark, data_dir, "tag_files"))
     return sketches.frequent_tags(lines, vocab_size, error).select(
         "tag_id", readable("tag").alias("tag"), F.col("n").alias("n_estimate")
@@ -24,12 +27,20 @@ def approx_vocabulary(
 
 
 def approx_tags_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different tags people use for each predicted class."""
+    """Estimate how many different tags people use for each predicted class.
+
+    One row per class that a tagged photo shows, with `n_photos_estimate` and `n_tags_estimate`.
+    Their standard error is under 1%.
+    """
     return sketches.distinct_per_class(*read_archive(spark, data_dir))
 
 
 def approx_tag_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a small summary of each day's tags, and track from those how the tags grow."""
+    """Store a small summary of each day's tags, and track from those how the tags grow.
+
+    One row per `day`, with the distinct tags of that day, of the last 30 days and so far. Their
+    standard error is under 1%.
+    """
     daily = sketches.daily_tag_sketches(read_table(spark, data_dir, "photo_tags"))
     return sketches.tag_growth(Store(spark, out_dir).write("daily_sketches", daily))
 
@@ -37,17 +48,29 @@ def approx_tag_growth(spark: SparkSession, data_dir: str, out_dir: str | None =
 def approx_score_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate each class's score percentiles, to set a confidence threshold per class."""
+    """Estimate each class's score percentiles, to set a confidence threshold per class.
+
+    One row per class and `percent`. `score` is one of the class's `n` scores, within 0.05% of the
+    exact rank.
+    """
     return sketches.score_quantiles(read_table(spark, data_dir, "photo_scores"), percents)
 
 
 def approx_probability_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model's ROC area without ranking its test cases."""
+    """Estimate each model's ROC area without ranking its test cases.
+
+    One row per class, with exact counts of both labels and an `area_estimate` that is good to
+    about 0.002.
+    """
     return sketches.roc_area_estimates(read_table(spark, data_dir, "scored_labels"))
 
 
 def approx_similar_tags(
     spark: SparkSession, data_dir: str, k: int = 5, anchor_share: float = similarity.ANCHOR_SHARE
 ) -> DataFrame:
-    """Find tags that mean the same in pictures, such as translations and spelling variants."""
+    """Find tags that mean the same in pictures, such as translations and spelling variants.
+
+    Up to `k` rows per tag that has at least five photos showing a class: a `neighbour` and their
+    exact `cosine`. A few percent of the true nearest neighbours may be missed.
+    """
     return similarity.similar_tags(*read_archive(spark, data_dir), k, anchor_share=anchor_share)

@@ -8,23 +8,38 @@ from taglens.sources.tables import read_table
 
 
 def holdout_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's confusion counts and both curve areas from its 0/1 predictions."""
+    """Give each model's confusion counts and both curve areas from its 0/1 predictions.
+
+    One row per class. The areas are null unless its cases have both labels.
+    """
     return evaluation.vote_areas(read_table(spark, data_dir, "scored_labels"))
 
 
 def holdout_area_intervals(
     spark: SparkSession, data_dir: str, n_resamples: int = 1000, seed: int = SEED
 ) -> DataFrame:
-    """Put a 95% resampling interval around each model's ROC area, to tell skill from chance."""
+    """Put a 95% resampling interval around each model's ROC area, to tell skill from chance.
+
+    One row per class whose cases have both labels, with `area_under_roc` and its bounds `low` and
+    `high`.
+    """
     cases = read_table(spark, data_dir, "scored_labels")
     return evaluation.area_intervals(cases, n_resamples, seed=seed)
 
 
 def probability_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact curve areas from probabilities, per model and, as class -1, for all pooled."""
+    """Give exact curve areas from probabilities, per model and, as class -1, for all pooled.
+
+    Every distinct probability is a point of the curves; nothing is binned. The areas are null
+    unless both labels occur.
+    """
     return evaluation.probability_areas(read_table(spark, data_dir, "scored_labels"))
 
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every point of each model's two curves, and mark the threshold with the best F1."""
+    """Give every point of each model's two curves, and mark the threshold with the best F1.
+
+    One row per class and distinct probability, numbered by `point` from the highest, with the
+    counts and rates of calling everything from that `threshold` up positive.
+    """
     return evaluation.curves(read_table(spark, data_dir, "scored_labels"))

@@ -30,7 +30,11 @@ def _photos_and_vocabulary(
 def sparse_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Store one sparse `pyspark.ml` vector per photo and predicted class, and lay them open."""
+    """Store one sparse `pyspark.ml` vector per photo and predicted class, and lay them open.
+
+    A vector has the given `width`. Its `indices` are the photo's tag ids, and all its
+    `feature_values` are the class's score.
+    """
     vectors = features.with_sparse_features(_observations(spark, data_dir, vocab_size), vocab_size)
     stored = Store(spark, out_dir).write("observations", vectors.drop("tag_ids", "score"))
     return stored.withColumn("vector", F.unwrap_udt("features")).selectExpr(
@@ -45,7 +49,11 @@ def sparse_observations(
 def dense_observations(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Build fixed-width feature arrays from full score vectors, for learners that need them."""
+    """Build fixed-width feature arrays from full score vectors, for learners that need them.
+
+    One row per tagged photo and each of its best classes. `features` holds the class's score at
+    the photo's tag ids and 0 elsewhere.
+    """
     tags = read_table(spark, data_dir, "photo_tags")
     vectors = read_table(spark, data_dir, "score_vectors")
     rows = features.observations_from_vectors(tags, vectors, archive_vocabulary(tags, vocab_size))
@@ -55,7 +63,11 @@ def dense_observations(
 def vectors_by_class(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Gather each class's sparse vectors into one data set, in pages by rising photo id."""
+    """Gather each class's sparse vectors into one data set, in pages by rising photo id.
+
+    One row per class and `page`, with the parallel arrays `photo_ids`, `indices` and `scores`, and
+    `n_vectors` in all.
+    """
     rows = _observations(spark, data_dir, vocab_size)
     return paginate(rows, "class_id", ["photo_id"], page_size, ["tag_ids", "score"]).selectExpr(
         "class_id",
@@ -76,7 +88,11 @@ def labeled_split(
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Store a labelled training set and test set per target, one folder each, with features."""
+    """Store a labelled training set and test set per target, one folder each, with features.
+
+    One row per `target` and observation, with its `label` and `is_train`. The split is drawn anew
+    for each target and is the one that the forests use.
+    """
     rows = _observations(spark, data_dir, vocab_size)
     ticketed = features.with_ticket(rows, "photo_id", "class_id", seed=seed)
     vectors = features.with_sparse_features(ticketed, vocab_size).drop("tag_ids", "score")
@@ -93,7 +109,10 @@ def photo_level_split(
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Store a training set and a test set, with features, that share no photo."""
+    """Store a training set and a test set, with features, that share no photo.
+
+    One row per observation, with its `score` and the `is_train` of its photo.
+    """
     rows = features.with_ticket(_observations(spark, data_dir, vocab_size), "photo_id", seed=seed)
     vectors = features.with_sparse_features(rows, vocab_size).drop("tag_ids")
     sides = features.train_test_split(vectors, train_fraction)
@@ -111,7 +130,11 @@ def _write_sides(store: Store, name: str, rows: DataFrame, *folders: str) -> Dat
 def target_label_balance(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
-    """Show how lopsided each frequent class's labels would be as a target."""
+    """Show how lopsided each frequent class's labels would be as a target.
+
+    One row per class: its positives, its negatives, and those of the negatives that come from a
+    positive's photo and so have the very same tags.
+    """
     tags, scores = read_archive(spark, data_dir)
     photos = features.observed_photos(tags, scores, archive_vocabulary(tags, vocab_size))
     return feature_checks.label_balance(photos, min_support)
@@ -120,7 +143,10 @@ def target_label_balance(
 def feature_statistics(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Summarise each tag feature over all observations, to find dead or constant ones."""
+    """Summarise each tag feature over all observations, to find dead or constant ones.
+
+    One row per vocabulary tag, with `n_nonzero`, `mean`, `variance` and `max_value`.
+    """
     return feature_checks.feature_statistics(*_photos_and_vocabulary(spark, data_dir, vocab_size))
 
 
@@ -130,5 +156,9 @@ def target_tag_chi_square(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
 ) -> DataFrame:
-    """Test which vocabulary tags depend on each target's label, to guide the choice of features."""
+    """Test which vocabulary tags depend on each target's label, to guide the choice of features.
+
+    One row per `target` and tag: the positive and negative observations with and without the tag,
+    and their `chi_square`, which is null if a margin is empty.
+    """
     return feature_checks.chi_square(*_photos_and_vocabulary(spark, data_dir, vocab_size), targets)

@@ -50,7 +50,11 @@ def frequent_class_forests(
     min_support: int = MIN_SUPPORT,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train, store and evaluate a forest for every frequent class; a rerun resumes the work."""
+    """Train, store and evaluate a forest for every frequent class; a rerun resumes the work.
+
+    One row per class with its row counts, its confusion counts on its own held-out 30%, and both
+    areas.
+    """
     store = Store(spark, out_dir)
     store.claim({"data_dir": data_dir, "vocab_size": vocab_size, "min_support": min_support})
     rows = store.resume(
@@ -68,8 +72,12 @@ def train_forest(
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train and store each target's forest, and describe every tree."""
-    rows = _observations(spark, data_dir, vocab_size, settings)
+    """Train and store each target's forest, and describe every tree.
+
+    One row per `target` and `tree`: its depth, its leaves and those that vote 1, the rows in its
+    sample, and the impurity it removes.
+    """
+    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
     forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
     stored = Store(spark, out_dir).write("models", trees.forest_table(spark, forests))
     return trees.tree_summary(stored)
@@ -82,10 +90,13 @@ def predictions_with_labels(
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train each target's forest and give its held-out rows as test cases, ready for evaluation."""
+    """Train each target's forest and give its held-out rows as test cases, ready for evaluation.
+
+    The columns are those of `scored_labels` without the time: `class_id` is the forest's target.
+    """
     rows = materialize(_observations(spark, data_dir, vocab_size, settings))
     forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
-    return scoring.holdout_cases(rows, forests, vocab_size)
+    return scoring.holdout_cases(scoring.predict(rows, forests, vocab_size))
 
 
 def forest_votes(
@@ -96,11 +107,15 @@ def forest_votes(
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train, store and reload each target's forest, then give its vote on every observation."""
+    """Train, store and reload each target's forest, then give its vote on every observation.
+
+    One row per `target` and observation: its `label`, whether it was held out, the trees voting 1,
+    and the majority's `prediction`.
+    """
     rows = materialize(_observations(spark, data_dir, vocab_size, settings))
     trained = fit_forests(rows, one_per_target(targets), vocab_size, settings)
     forests = _store_and_reload(Store(spark, out_dir), trained)
-    return scoring.with_votes(rows, forests, vocab_size).select(
+    return scoring.predict(rows, forests, vocab_size).select(
         "target", "photo_id", "class_id", "label", "is_test", "votes", "prediction"
     )
 
@@ -112,8 +127,13 @@ def forest_leaf_rules(
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train each target's forest and lay its trees open as rules, with the rows in each leaf."""
-    with cached_blocks(_observations(spark, data_dir, vocab_size, settings), vocab_size) as blocks:
+    """Train each target's forest and lay its trees open as rules, with the rows in each leaf.
+
+    One row per `target`, `tree` and `leaf`: the `conditions` on the way to it, its `vote`, and all
+    the observations and positives that meet them.
+    """
+    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
+    with cached_blocks(rows, vocab_size) as blocks:
         forests = train_forests(blocks, one_per_target(targets), vocab_size, settings)
         return pin(scoring.leaf_rules(blocks, forests))
 
@@ -128,8 +148,12 @@ def forest_tuning(
     n_folds: int = 3,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Cross-validate forest size and depth for each target, keeping a photo within one fold."""
-    rows = _observations(spark, data_dir, vocab_size, settings, split_by=["photo_id"])
+    """Cross-validate forest size and depth for each target, keeping a photo within one fold.
+
+    One row per `target`, `n_trees` and `depth`, with out-of-fold confusion counts and the ROC
+    area. `is_best` marks the highest area, and on a tie the smallest forest.
+    """
+    rows = materialize(_observations(spark, data_dir, vocab_size, settings, split_by=["photo_id"]))
     return cross_validate(rows, targets, vocab_size, tree_counts, depths, n_folds, settings)
 
 
@@ -140,7 +164,11 @@ def forest_tag_importance(
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = PRESENCE_SETTINGS,
 ) -> DataFrame:
-    """Learn which tags matter most for telling whether a target is a photo's best class."""
+    """Learn which tags matter most for telling whether a target is a photo's best class.
+
+    One row per `target` and vocabulary tag: its photos, the positives among them, and its
+    `importance`, which adds up to 1 per target.
+    """
     tags, scores = read_archive(spark, data_dir)
     vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
     rows = materialize(presence_rows(archive.labelled_tag_sets(tags, scores, vocabulary)))
@@ -184,6 +212,6 @@ def forest_label_unscored_photos(
     trained = fit_forests(labelled, one_per_target(targets), vocab_size, settings)
     store = Store(spark, out_dir)
     forests = _store_and_reload(store, trained)
-    estimates = scoring.with_probabilities(rows, forests, vocab_size)
+    estimates = scoring.predict(rows, forests, vocab_size)
     columns = ["target", "photo_id", "label", "is_test AND label IS NOT NULL AS is_test"]
     return store.write("estimates", estimates.selectExpr(*columns, "probability"))

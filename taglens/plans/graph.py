@@ -14,6 +14,8 @@ def tag_class_components(spark: SparkSession, data_dir: str, min_share: float =
     """Group classes and tags into subject families.
 
     A tag is linked to a class shown on at least two, and at least `min_share`, of its photos.
+    One row per linked tag or class (`kind`, `node`), with its `family`, named by its lowest class,
+    and the family's numbers of classes and tags.
     """
     links = graph.tag_class_links(*read_archive(spark, data_dir))
     return graph.families(links.where(F.col("n_both") >= min_share * F.col("n_tag")))
@@ -22,7 +24,11 @@ def tag_class_components(spark: SparkSession, data_dir: str, min_share: float =
 def target_related_tags(
     spark: SparkSession, data_dir: str, targets: Sequence[int] = TARGETS, n_steps: int = 20
 ) -> DataFrame:
-    """Rank the tags and classes related to each target, indirectly too, by a random walk."""
+    """Rank the tags and classes related to each target, indirectly too, by a random walk.
+
+    One row per `target` and tag or class (`kind`, `node`) that the walk reaches. A target's `mass`
+    adds up to 1.
+    """
     links = graph.tag_class_links(*read_archive(spark, data_dir))
     return graph.walk_from_targets(links, targets, n_steps)
 
@@ -30,5 +36,9 @@ def target_related_tags(
 def spread_class_scores(
     spark: SparkSession, data_dir: str, targets: Sequence[int] = TARGETS, n_steps: int = 10
 ) -> DataFrame:
-    """Estimate the targets' scores for photos that were never classified, through shared tags."""
+    """Estimate the targets' scores for photos that were never classified, through shared tags.
+
+    One row per `target` and tagged photo without scores, with its `n_tags` and an `estimate`
+    between 0 and 1.
+    """
     return graph.spread_scores(*read_archive(spark, data_dir), targets, n_steps)

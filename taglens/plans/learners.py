@@ -20,7 +20,11 @@ def linear_target_baseline(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
 ) -> DataFrame:
-    """Fit a logistic model per target on the forests' observations; tag id -1 is the intercept."""
+    """Fit a logistic model per target on the forests' observations; tag id -1 is the intercept.
+
+    One row per `target` and tag with its `weight`. The model is lightly regularised and uses all
+    observations.
+    """
     tags, scores = read_archive(spark, data_dir)
     vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
     rows = features.observations(tags, scores, vocabulary)
@@ -32,7 +36,11 @@ def linear_target_baseline(
 def best_class_from_tags(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Learn to predict a photo's best class from its tags, and answer for every photo."""
+    """Learn to predict a photo's best class from its tags, and answer for every photo.
+
+    One row per scored photo with a vocabulary tag: its `best_class`, whether it was held out, and
+    the `predicted_class`.
+    """
     tags, scores = read_archive(spark, data_dir)
     labelled = archive.labelled_tag_sets(tags, scores, archive.archive_vocabulary(tags, vocab_size))
     return best_class.predict_best_class(labelled, vocab_size)
@@ -41,7 +49,11 @@ def best_class_from_tags(
 def tags_from_score_vectors(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 5
 ) -> DataFrame:
-    """Learn to predict a photo's tags from its score vector, and mark the right answers."""
+    """Learn to predict a photo's tags from its score vector, and mark the right answers.
+
+    One row per photo and `rank`: whether the photo was held out, the predicted `tag_id`, and
+    `is_hit` if the photo has that tag.
+    """
     tags = read_table(spark, data_dir, "photo_tags")
     vectors = read_table(spark, data_dir, "score_vectors")
     vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
@@ -70,7 +82,11 @@ def photo_tag_clusters(
     n_clusters: int = 20,
     seed: int = SEED,
 ) -> DataFrame:
-    """Cluster photos by their tags alone, and set the clusters beside the predicted classes."""
+    """Cluster photos by their tags alone, and set the clusters beside the predicted classes.
+
+    One row per photo with a vocabulary tag: its `best_class`, if any, its `cluster`, and its
+    squared `distance` from the cluster's mean.
+    """
     tags, scores = read_archive(spark, data_dir)
     tag_sets = archive.tag_sets(tags, archive.archive_vocabulary(tags, vocab_size))
     return (
@@ -83,7 +99,11 @@ def photo_tag_clusters(
 def tag_class_embeddings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_dimensions: int = 64
 ) -> DataFrame:
-    """Store vectors for tags and classes in one space, for use with `embeddings.search`."""
+    """Store vectors for tags and classes in one space, for use with `embeddings.search`.
+
+    One row per tag or class (`kind`, `node`) that shares at least two photos with a node of the
+    other kind. Its `vector` has length 1.
+    """
     links = graph.tag_class_links(*read_archive(spark, data_dir))
     vectors = embeddings.learn_embeddings(links, n_dimensions)
     return Store(spark, out_dir).write("embeddings", vectors)

@@ -16,14 +16,22 @@ from taglens.sources.tables import read_table
 def ingest_files(
     spark: SparkSession, root: str, out_dir: str | None = None, pattern: str = "**"
 ) -> DataFrame:
-    """Pack a folder tree of small files into one stored table, and describe its rows."""
+    """Pack a folder tree of small files into one stored table, and describe its rows.
+
+    One row per file, empty ones and strays too: its `path` below `root`, `kind`, `item_id`, size
+    and MD5. Another run on the same `out_dir` reads only new and rewritten files.
+    """
     table = FileTable(Store(spark, out_dir))
     table.load_tree(root, pattern)
     return table.read().select("path", "kind", "item_id", "n_bytes", "content_md5")
 
 
 def merge_file_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new, rewritten and deleted files into the stored file table."""
+    """Merge new, rewritten and deleted files into the stored file table.
+
+    One row per path that then exists, with the time, size and MD5 of its latest version and the
+    `change_id` that wrote it, if any. Invalid changes are quarantined.
+    """
     images = read_table(spark, data_dir, "image_files")
     table = FileTable(Store(spark, out_dir))
     table.load_once(images.unionByName(read_table(spark, data_dir, "tag_files")))
@@ -34,7 +42,11 @@ def merge_file_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Update the tag counts from changed tag files, and map the new tag ids to the first ones."""
+    """Update the tag counts from changed tag files, and map the new tag ids to the first ones.
+
+    One row per tag of the new vocabulary: `tag_id` and `n` now, `old_tag_id` (null if it had none)
+    and `old_n`.
+    """
     counts = TagCounts(Store(spark, out_dir), vocab_size)
     counts.load_once(read_table(spark, data_dir, "tag_files"))
     counts.merge(read_table(spark, data_dir, "file_changes"))
@@ -44,7 +56,11 @@ def refresh_vocabulary(
 def refresh_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
-    """Update the stored predictions from changed images, scoring only new bytes."""
+    """Update the stored predictions from changed images, scoring only new bytes.
+
+    One row per sound image and `rank`. `rescored` tells whether the image is new or has other
+    bytes than those first loaded.
+    """
     model = ByteModel.from_table(read_table(spark, data_dir, "model_weights"))
     table = PredictionTable(Store(spark, out_dir), model, k)
     table.load_once(read_table(spark, data_dir, "image_files"))

@@ -10,26 +10,39 @@ from taglens.sources.tables import read_archive, read_label_lines, read_table
 
 
 def top_k_classes(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Cut full score vectors down to each photo's best classes."""
+    """Cut full score vectors down to each photo's best classes.
+
+    One row per `photo_id` and `rank` from 1, with the `class_id` and its unchanged `score`.
+    """
     vectors = read_table(spark, data_dir, "score_vectors")
     best = classification.explode_predictions(vectors, classification.top_of_vector("scores", k))
     return best.drop("scores")
 
 
 def top_k_score_mass(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
-    """Show how much of the score the best k classes hold, to choose how many to keep."""
+    """Show how much of the score the best k classes hold, to choose how many to keep.
+
+    One row per `k`: the mean and the least sum of a photo's k best scores, and `n_cut_short`, the
+    photos that show more than k classes.
+    """
     return score_statistics.score_mass(read_table(spark, data_dir, "score_vectors"), max_k)
 
 
 def name_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the readable class name to every stored prediction, scored or not."""
+    """Add the readable class name to every stored prediction, scored or not.
+
+    One row per photo and class. `name` is '' for a class that has none.
+    """
     scores = read_table(spark, data_dir, "photo_scores").drop("scored_at").distinct()
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
     return class_names.with_class_names(scores, labels)
 
 
 def unmatched_synsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the classes whose uid has no name, and count the stored predictions they affect."""
+    """Find the classes whose uid has no name, and count the stored predictions they affect.
+
+    One row per such class, with its `uid`, the `line_no` that assigns it, and `n_predictions`.
+    """
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
     unnamed = pin(class_names.unnamed_classes(labels))
     affected = (
@@ -42,27 +55,47 @@ def unmatched_synsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each class's support, wins and typical score."""
+    """Profile each class's support, wins and typical score.
+
+    One row per class: its photos `n`, those where it is best, those where it is confident, and its
+    exact mean, median and highest score.
+    """
     return score_statistics.class_profile(read_table(spark, data_dir, "photo_scores"))
 
 
 def class_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the classes that the image model hesitates between."""
+    """Find the classes that the image model hesitates between.
+
+    One row per `best_class` and `second_class`: their photos, the `share` those are of the best
+    class's photos, and the mean gap between the two scores.
+    """
     return score_statistics.confusions(read_table(spark, data_dir, "photo_scores"))
 
 
 def class_top_photos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Show each class's highest-scoring photos with their tags, for inspection by eye."""
+    """Show each class's highest-scoring photos with their tags, for inspection by eye.
+
+    One row per class and `rank` from 1, ties to the lower photo id. Untagged photos take part with
+    an empty list.
+    """
     return score_statistics.top_photos(*read_archive(spark, data_dir), k)
 
 
 def class_name_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When people tag a photo with a class's name, how often is that class predicted?"""
+    """When people tag a photo with a class's name, how often is that class predicted?
+
+    One row per named class: the photos that name it, that have it as best, that do both, and that
+    name it and have it at all. `agreement` is the share of the first that do both.
+    """
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
     return agreement.name_agreement(*read_archive(spark, data_dir), labels)
 
 
 def score_calibration_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See whether higher scores are more often confirmed by tags, to justify the thresholds."""
+    """See whether higher scores are more often confirmed by tags, to justify the thresholds.
+
+    One row per `band` of best scores, from 0 to 9: its photos, those with a tag that names their
+    best class, and the mean score.
+    """
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
     return agreement.calibration(*read_archive(spark, data_dir), labels)

@@ -10,12 +10,19 @@ from taglens.sources.tables import read_table
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank every tag, the long tail included."""
+    """Count and rank every tag, the long tail included.
+
+    One row per `tag`: its uses `n`, its distinct photos `n_photos` and its `rank` from 0.
+    """
     return tag_statistics.rank_all_tags(read_table(spark, data_dir, "photo_tags"))
 
 
 def encode_tags(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Encode every photo's tags as vocabulary numbers, keeping order and repeats."""
+    """Encode every photo's tags as vocabulary numbers, keeping order and repeats.
+
+    One row per `photo_id`, with `tag_ids` (possibly empty) and `n_unknown`, its uses of other
+    tags.
+    """
     tags = read_table(spark, data_dir, "photo_tags")
     return archive.encode_tags(tags, archive.archive_vocabulary(tags, vocab_size))
 
@@ -23,24 +30,40 @@ def encode_tags(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 def vocabulary_coverage(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (10, 100, 1_000, 10_000, 100_000)
 ) -> DataFrame:
-    """Show how many tag uses and photos each vocabulary size keeps, to choose the size."""
+    """Show how many tag uses and photos each vocabulary size keeps, to choose the size.
+
+    One row per `vocab_size`: the tags it really has, the uses `min_n` of its rarest, and the rows
+    and photos that it keeps, as counts and as shares.
+    """
     return tag_statistics.vocabulary_coverage(read_table(spark, data_dir, "photo_tags"), sizes)
 
 
 def tag_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the rank and frequency curve of all tags into a table small enough to plot."""
+    """Condense the rank and frequency curve of all tags into a table small enough to plot.
+
+    One row per number of uses `n`: the `n_tags` that have it, the `first_rank` among them, and the
+    `cumulative_share` of all uses down to them.
+    """
     return tag_statistics.frequency_spectrum(read_table(spark, data_dir, "photo_tags"))
 
 
 def vocabulary_monthly_drift(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Measure how fast the vocabulary goes stale, to decide when to rebuild it."""
+    """Measure how fast the vocabulary goes stale, to decide when to rebuild it.
+
+    One row per `month`: its uses, the size of its own vocabulary, the tags `n_kept` from the month
+    before, and the share of its uses that the earlier vocabulary covers.
+    """
     return tag_statistics.monthly_drift(read_table(spark, data_dir, "photo_tags"), vocab_size)
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Find vocabulary tags that are used together, and so features that say the same thing."""
+    """Find vocabulary tags that are used together, and so features that say the same thing.
+
+    One row per pair of tags that share at least two photos, with the photos of both, of each, and
+    their `jaccard` index.
+    """
     tags = read_table(spark, data_dir, "photo_tags")
     vocabulary = archive.archive_vocabulary(tags, vocab_size)
     return tag_statistics.cooccurrence(archive.tag_sets(tags, vocabulary))

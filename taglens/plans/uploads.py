@@ -17,7 +17,12 @@ from taglens.sources.tables import read_table
 
 
 def validate_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the stray, empty, broken and oddly encoded files of a delivery before a costly run."""
+    """List the stray, empty, broken and oddly encoded files of a delivery before a costly run.
+
+    One row per `path` and `problem`, with the file's `n_bytes`. The problems are stray, empty,
+    bad_start, bad_end, invalid_utf8, byte_order_mark, mixed_line_ends, blank_line and
+    repeated_tag.
+    """
     findings = audit.file_problems(
         read_table(spark, data_dir, "image_files"), read_table(spark, data_dir, "tag_files")
     )
@@ -27,7 +32,11 @@ def validate_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def file_pairing_audit(
     spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
-    """Show for every item id whether it reaches classification, and if not, why."""
+    """Show for every item id whether it reaches classification, and if not, why.
+
+    One row per `item_id`: its images and how many are sound, its tag files and how many have a
+    vocabulary tag, and a `status` that is 'ok' or names the first thing that is amiss.
+    """
     tag_files = read_table(spark, data_dir, "tag_files")
     vocabulary = build_vocabulary(count_tags(tag_lines(tag_files)), vocab_size)
     encoded = encode_tag_files(tag_files, vocabulary)
@@ -35,7 +44,11 @@ def file_pairing_audit(
 
 
 def tag_file_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the tag files as a table with one row per line."""
+    """Store the tag files as a table with one row per line.
+
+    The columns are `path`, `pos` (from 0), `item_id` and `tag`. Bytes that are not UTF-8 show as
+    U+FFFD.
+    """
     lines = tag_lines(read_table(spark, data_dir, "tag_files"))
     rows = lines.select("path", "pos", "item_id", readable("tag").alias("tag"))
     return Store(spark, out_dir).write("tag_lines", rows)
@@ -44,21 +57,32 @@ def tag_file_lines(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def tag_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Store the most used tags by rank, which is also their rank and frequency series."""
+    """Store the most used tags by rank, which is also their rank and frequency series.
+
+    The columns are `tag_id` (the rank from 0), `tag` and `n`, its lines in all tag files.
+    """
     return Study(spark, data_dir, out_dir, **options).vocabulary.select("tag_id", "tag", "n")
 
 
 def class_name_lookup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Store each class's readable name from the label files, and report uids without one."""
+    """Store each class's readable name from the label files, and report uids without one.
+
+    The columns are `class_id`, `uid` and `name`. With `strict_names=True`, a uid without a name
+    stops the job.
+    """
     return Study(spark, data_dir, out_dir, **options).class_names
 
 
 def photo_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Store each image's bytes beside its encoded tags, and describe what was stored."""
+    """Store each image's bytes beside its encoded tags, and describe what was stored.
+
+    One row per pair of an image and a tag file with the same item id, broken images included, with
+    `tag_ids` in line order and the size and MD5 of the stored bytes.
+    """
     return Study(spark, data_dir, out_dir, **options).index.selectExpr(
         "image_path",
         "tag_path",
@@ -72,14 +96,22 @@ def photo_index(
 def classify_tagged_photos(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Store the best classes, with names, of every photo that has a vocabulary tag."""
+    """Store the best classes, with names, of every photo that has a vocabulary tag.
+
+    One row per photo, which is a pair of `image_path` and `tag_path`, and `rank` from 1. Untagged
+    images are not scored, and broken ones go to the table `quarantine`.
+    """
     return Study(spark, data_dir, out_dir, **options).predictions
 
 
 def tags_by_class(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Gather for each class the tags of the photos in which the model confidently sees it."""
+    """Gather for each class the tags of the photos in which the model confidently sees it.
+
+    One row per line with a vocabulary tag and prediction above `min_score_by_class`. `n_entries`
+    is the size of the class's group; groups of one are left out.
+    """
     return Study(spark, data_dir, out_dir, **options).tags_by_class.select(
         "class_id", "image_path", "tag_path", "pos", "tag_id", "tag", "score", "n_entries"
     )
@@ -88,7 +120,11 @@ def tags_by_class(
 def classes_by_tag(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Gather for each vocabulary tag the classes the model sees in the photos that carry it."""
+    """Gather for each vocabulary tag the classes the model sees in the photos that carry it.
+
+    One row per line with a vocabulary tag and prediction above `min_score_by_tag`. `n_entries` is
+    the size of the tag's group; groups of one are left out.
+    """
     return Study(spark, data_dir, out_dir, **options).classes_by_tag.select(
         "tag_id", "tag", "image_path", "tag_path", "pos", "class_id", "score", "n_entries"
     )
@@ -97,19 +133,32 @@ def classes_by_tag(
 def classes_to_train(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Store the classes predicted often enough to deserve a model of their own."""
+    """Store the classes predicted often enough to deserve a model of their own.
+
+    One row per class that is among the best of more than `min_support` photos: its `place` in the
+    list, its `name` and that number `n`.
+    """
     return Study(spark, data_dir, out_dir, **options).target_list
 
 
 def class_forest_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Train a random forest per target class on tag features and report its held-out areas."""
+    """Train a random forest per target class on tag features and report its held-out areas.
+
+    One row per target with its row counts, its confusion counts on about 30% of the observations,
+    and `area_under_pr` and `area_under_roc`. Few observations are positive, so weak models are
+    usual.
+    """
     return Study(spark, data_dir, out_dir, **options).report
 
 
 def full_study_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Run or resume the whole study, from raw files to models, and count every stored output."""
+    """Run or resume the whole study, from raw files to models, and count every stored output.
+
+    One row per `output` with its size `n`. A missing model or label file stops the run before any
+    work is done.
+    """
     return Study(spark, data_dir, out_dir, **options).run()

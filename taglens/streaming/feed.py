@@ -1,13 +1,14 @@
 """Starting a streaming job and reading what it has stored."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from taglens.session import default_settings
 from taglens.sources.store import Store
+from taglens.sources.versioned import VersionedTable
 
 # Arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, object]
@@ -38,22 +39,9 @@ class Feed:
         return self.read()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(writer: DataStreamWriter, store: Store, trigger: Trigger) -> StreamingQuery:
     """Start a query whose checkpoint lies beside its output."""
-    with _defaults(store.spark, STATE_SETTINGS):
+    with default_settings(store.spark, STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=store.path("checkpoint"))
 
 
@@ -81,3 +69,23 @@ def for_each_batch(
             write(batch, number)
 
     return start(rows.writeStream.foreachBatch(handle), store, trigger)
+
+
+def keep_totals(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    table: VersionedTable,
+    store: Store,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Store each batch's partial aggregates as the table version with the batch's number.
+
+    A batch costs only its own rows, and one that is repeated after a stop is added once.
+    """
+    return for_each_batch(
+        rows,
+        store,
+        trigger,
+        is_stored=lambda number: number <= table.latest_version(),
+        write=lambda batch, number: table.update(summarise(batch), number),
+    )

@@ -11,8 +11,7 @@ from taglens.operators.evaluation import confusion
 from taglens.operators.vocabulary import with_tag_ids, with_tags
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
-from taglens.streaming.feed import CATCH_UP, Feed, Trigger
-from taglens.streaming.totals import keep_totals
+from taglens.streaming.feed import CATCH_UP, Feed, Trigger, keep_totals
 
 
 def _first_deliveries(scores: DataFrame) -> DataFrame:

@@ -18,8 +18,14 @@ from taglens.operators.vocabulary import build_vocabulary
 from taglens.sources.scratch import cached, pin
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
-from taglens.streaming.feed import CATCH_UP, Feed, Trigger, append_to_table, for_each_batch
-from taglens.streaming.totals import keep_totals
+from taglens.streaming.feed import (
+    CATCH_UP,
+    Feed,
+    Trigger,
+    append_to_table,
+    for_each_batch,
+    keep_totals,
+)
 
 PREDICTION_SCHEMA = (
     "path string, rank int, item_id string, class_id bigint, score double, name string"

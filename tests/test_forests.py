@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taglens.functions.draws import Holdout
 from taglens.models.forest import blocks, studies, training
-from taglens.models.forest.scoring import with_votes
+from taglens.models.forest.scoring import holdout_cases, predict
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.studies import fit_forests, one_per_target, train_per_class
 from taglens.models.forest.trees import Forest, forest_table, load_forests
@@ -44,7 +44,7 @@ def forests(noisy):
 
 def test_without_randomness_a_tree_predicts_as_sparks_does(noisy):
     plain = ForestSettings(n_trees=1, feature_share=1, bootstrap=False)
-    ours = with_votes(noisy, fit_forests(noisy, [Forest(1, Holdout())], WIDTH, plain), WIDTH)
+    ours = predict(noisy, fit_forests(noisy, [Forest(1, Holdout())], WIDTH, plain), WIDTH)
     vectors = with_sparse_features(noisy, WIDTH)
     theirs = DecisionTreeClassifier(labelCol="class_id", maxDepth=4).fit(vectors).transform(vectors)
     assert rows_of(ours, "photo_id", "prediction") == rows_of(theirs, "photo_id", "prediction")
@@ -64,7 +64,7 @@ def test_held_out_rows_never_train(noisy, forests):
 
 
 def test_forests_use_the_published_split(noisy, forests):
-    voted = with_votes(noisy, forests, WIDTH).where("is_test")
+    voted = predict(noisy, forests, WIDTH).where("is_test")
     published = split_per_target(noisy, [0, 1, 77]).where("NOT is_train")
     assert rows_of(voted, "target", "photo_id") == rows_of(published, "target", "photo_id")
 
@@ -87,8 +87,7 @@ def test_stored_forests_come_back_unchanged(spark, forests, tmp_path):
 
 def test_the_report_agrees_with_the_votes(spark, noisy, forests):
     report = train_per_class(noisy, [0, 1, 77], WIDTH, Store(spark))
-    cases = with_votes(noisy, forests, WIDTH).where("is_test")
-    expected = vote_areas(cases.withColumn("class_id", F.col("target")))
+    expected = vote_areas(holdout_cases(predict(noisy, forests, WIDTH)))
     assert_same_rows(report.where("class_id != 77").select(expected.columns), expected)
     untrained = report.where("class_id = 77").first()
     assert untrained.n_train and untrained.tp is None and untrained.area_under_roc is None
