@@ -1,4 +1,4 @@
-"""A task's batch of observations, indexed so that a tree touches only the rows it tests."""
+"""Observations in indexed batches, for learners that pass over them many times."""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from taglens.functions.batches import list_entries, list_lengths, rebatch
-from taglens.models.forest.trees import Forest, Tree, branch_start, leaves
 from taglens.sources.scratch import cached
 
-# What a forest needs to know of a row. Its features hold `score` at `tag_ids` and 0 elsewhere.
+# What a learner needs to know of a row. Its features hold `score` at `tag_ids` and 0 elsewhere.
 COLUMNS = ("ticket", "class_id", "score", "tag_ids")
 
 ROWS_PER_BLOCK = 200_000
@@ -57,6 +56,9 @@ class Block:
         }
         return cls(**{name: arrays[name].astype(kind) for name, kind in ARRAY_TYPES.items()})
 
+    def __len__(self) -> int:
+        return len(self.scores)
+
     @property
     def width(self) -> int:
         """The number of features."""
@@ -69,43 +71,16 @@ class Block:
         shifts = (ends - lengths.cumsum()).repeat(lengths)
         return self.tags.take(np.arange(len(shifts)) + shifts), lengths
 
-    def rows_with(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def rows_with(self, tag: int) -> np.ndarray:
+        """The rows that have a tag."""
+        return self.rows[self.tag_starts[tag] : self.tag_starts[tag + 1]]
+
+    def rows_of(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the given tags one after another, and how many each tag has."""
         starts, ends = self.tag_starts.take(tags), self.tag_starts.take(tags + 1)
         spans = [self.rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         return np.concatenate(spans), ends - starts
 
-    def route(self, tree: Tree) -> np.ndarray:
-        """The leaf that each row reaches, as its place in `leaves(tree)`.
-
-        All rows start in the first leaf, and each split moves only the rows that have its tag.
-        """
-        places = {branch_start(leaf): place for place, leaf in enumerate(leaves(tree))}
-        reached = np.zeros(len(self.scores), np.min_scalar_type(len(places)))
-        for number, node in sorted(tree.items()):
-            if node.tag_id is not None:
-                rows = self.rows[self.tag_starts[node.tag_id] : self.tag_starts[node.tag_id + 1]]
-                is_here = reached.take(rows) == places[branch_start(number)]
-                moving = rows[is_here & (self.scores.take(rows) > node.threshold)]
-                reached.put(moving, places[2 * number + 1])
-        return reached
-
-    def votes(self, forest: Forest) -> np.ndarray:
-        """How many of the forest's trees vote 1 for each row."""
-        votes = np.zeros(len(self.scores), np.min_scalar_type(len(forest.trees)))
-        for tree in forest.trees:
-            leaf_votes = np.array([tree[leaf].vote for leaf in leaves(tree)])
-            if leaf_votes.any():
-                votes += leaf_votes.take(self.route(tree))
-        return votes
-
-    def probabilities(self, forest: Forest) -> np.ndarray:
-        """Each row's share of positives in its leaf, averaged over the trees; 0 without trees."""
-        total = np.zeros(len(self.scores))
-        for tree in forest.trees:
-            total += np.take([tree[leaf].probability for leaf in leaves(tree)], self.route(tree))
-        return total / max(len(forest.trees), 1)
-
 
 def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
     """The rows as one row per `Block`, indexed once and kept for as many passes as are needed.

@@ -1,5 +1,5 @@
 """Random forests that tell one class from the rest, many at a time.
 
 `studies` is the way in. `training` and `scoring` hold the Spark jobs, `trees` the trained model,
-and `blocks` and `split_search` the work inside a task.
+and `routing` and `split_search` the work inside a task.
 """

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from taglens.functions import metrics
 from taglens.functions.batches import rebatch
-from taglens.models.forest.blocks import ROWS_PER_BLOCK, Block, unpack
+from taglens.models.blocks import ROWS_PER_BLOCK, Block, unpack
+from taglens.models.forest.routing import count_votes, probabilities, route
 from taglens.models.forest.trees import Forest, leaf_table
 from taglens.operators.features import label_one_vs_rest
 
@@ -37,13 +38,13 @@ def predict(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame
         for batch in rebatch(batches, ROWS_PER_BLOCK):
             block = Block.index(batch, width)
             for forest in forests:
-                votes = np.ma.array(block.votes(forest), np.int32, mask=not forest.trees)
+                votes = np.ma.array(count_votes(block, forest), np.int32, mask=not forest.trees)
                 answers = {
                     "target": pa.repeat(forest.target, batch.num_rows),
                     "is_test": forest.holdout.test_mask(block.tickets),
                     "votes": votes,
                     "prediction": _is_majority(votes, forest).astype(float),
-                    "probability": block.probabilities(forest),
+                    "probability": probabilities(block, forest),
                 }
                 yield pa.record_batch({name: batch[name] for name in kept.names} | answers)
 
@@ -66,7 +67,7 @@ def leaf_rules(blocks: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack(batches):
             for target, number, tree in trees:
-                reached = block.route(tree)
+                reached = route(block, tree)
                 n_rows = np.bincount(reached)
                 positives = np.bincount(reached[block.class_ids == target], None, len(n_rows))
                 leaf = np.arange(len(n_rows))
@@ -85,7 +86,7 @@ def _count_outcomes(block: Block, forest: Forest) -> list[int]:
     """The values of `COUNTS` within one block."""
     is_test = forest.holdout.test_mask(block.tickets)
     is_positive = block.class_ids == forest.target
-    flagged = is_test & _is_majority(block.votes(forest), forest)
+    flagged = is_test & _is_majority(count_votes(block, forest), forest)
     passed = is_test & ~flagged
     groups = [is_positive, ~is_test]
     groups += [side & label for side in (flagged, passed) for label in (is_positive, ~is_positive)]

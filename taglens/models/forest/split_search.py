@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from taglens.models.forest.blocks import Block
+from taglens.models.blocks import Block
+from taglens.models.forest.routing import route
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.trees import ROOT, Forest, Tree, leaves
 
@@ -35,10 +36,10 @@ class Search(NamedTuple):
 
     def _entries(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows that have a candidate tag of their leaf, beside that tag's flat place in `tags`."""
-        reached = block.route(self.tree)
+        reached = route(block, self.tree)
         slots = np.arange(self.tags.size, dtype=np.int32).reshape(self.tags.shape)
         for leaf in self.is_large.nonzero()[0]:
-            rows, lengths = block.rows_with(self.tags[leaf])
+            rows, lengths = block.rows_of(self.tags[leaf])
             is_here = reached.take(rows) == int(self.places[leaf])
             yield rows[is_here], slots[leaf].repeat(lengths)[is_here]
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.models.forest.blocks import unpack
+from taglens.models.blocks import unpack
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.split_search import (
     SPLIT_SCHEMA,

@@ -1,41 +1,149 @@
-"""A logistic model per target, as a baseline with one readable weight per tag."""
+"""A logistic model per target, as a baseline with one readable weight per tag.
 
-from collections.abc import Sequence
+`pyspark.ml` divides each feature by its spread. For rare tags that makes the penalised problem so
+ill-conditioned that it takes some fifty passes per target and may still stop short of the optimum.
+Scaling by the curvature instead needs about eight passes, which all targets share here.
+"""
 
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.operators.features import label_one_vs_rest, with_sparse_features
-from taglens.session import side_by_side
-from taglens.sources.scratch import literal_table, materialize
+from taglens.models.blocks import Block, cached_blocks, unpack
+from taglens.sources.scratch import literal_table
 
+# The intercept is the last weight, and has this tag id in the result.
 INTERCEPT = -1
 
+SUMS_SCHEMA = "target bigint, place bigint, loss double, gradient double, curvature double"
+
+MAX_PASSES = 300
+
+# No weight moves further than this at once, because the curvature changes along the way.
+MAX_STEP = 4.0
+
+
+class Point(NamedTuple):
+    """The objective at some weights, with its first and second derivative by each of them."""
+
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def _block_sums(block: Block, target: int, weights: np.ndarray) -> np.ndarray:
+    """A block's loss, gradient and curvature by weight. The loss is booked on the intercept."""
+    rows = np.arange(len(block)).repeat(np.diff(block.row_starts))
+    logits = weights[INTERCEPT] + block.scores * np.bincount(rows, weights[block.tags], len(block))
+    is_positive = block.class_ids == target
+    softplus = np.logaddexp(0, logits)
+    chances = np.exp(logits - softplus)
+
+    def by_weight(terms: np.ndarray, power: int) -> np.ndarray:
+        by_tag = np.bincount(block.tags, (terms * block.scores**power)[rows], block.width)
+        return np.append(by_tag, terms.sum())
+
+    loss = np.append(np.zeros(block.width), (softplus - is_positive * logits).sum())
+    return np.array([loss, by_weight(chances - is_positive, 1), by_weight(chances - chances**2, 2)])
+
+
+def _sum_over_rows(blocks: DataFrame, trials: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """`_block_sums` over all blocks at each target's trial weights, in one pass."""
+    sums = ["loss", "gradient", "curvature"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in unpack(batches):
+            for target, weights in trials.items():
+                keys = {"target": np.full(len(weights), target), "place": np.arange(len(weights))}
+                yield pa.record_batch(keys | dict(zip(sums, _block_sums(block, target, weights))))
+
+    totals = (
+        blocks.mapInArrow(add_up, SUMS_SCHEMA)
+        .groupBy("target", "place")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .toArrow()
+        .sort_by([("target", "ascending"), ("place", "ascending")])
+    )
+    return dict(zip(sorted(trials), np.hsplit(np.array(totals.select(sums).columns), len(trials))))
+
+
+def _next_trial(path: Sequence[Point]) -> np.ndarray:
+    """One L-BFGS step from the last of the points reached so far."""
+    changes = [(b.weights - a.weights, b.gradient - a.gradient) for a, b in zip(path, path[1:])]
+    step, shares = path[-1].gradient.copy(), []
+    for moved, turned in reversed(changes):
+        shares.append(moved @ step / (moved @ turned))
+        step -= shares[-1] * turned
+    step /= path[-1].curvature
+    for (moved, turned), share in zip(changes, reversed(shares)):
+        step += moved * (share - turned @ step / (moved @ turned))
+    return path[-1].weights - step * min(1, MAX_STEP / np.abs(step).max())
+
+
+def _descend(
+    blocks: DataFrame,
+    trials: dict[int, np.ndarray],
+    n_rows: int,
+    penalties: np.ndarray,
+    tolerance: float,
+) -> dict[int, np.ndarray]:
+    """Improve each target's weights until no partial derivative exceeds the tolerance."""
+    paths: dict[int, list[Point]] = {target: [] for target in trials}
+    fitted = {}
+    for _ in range(MAX_PASSES):
+        if not trials:
+            return fitted
+        for target, sums in _sum_over_rows(blocks, trials).items():
+            weights, path = trials.pop(target), paths[target]
+            losses, gradient, curvature = sums / n_rows
+            point = Point(
+                weights,
+                losses.sum() + penalties @ weights**2,
+                gradient + 2 * penalties * weights,
+                curvature + 2 * penalties,
+            )
+            if np.abs(point.gradient).max() <= tolerance:
+                fitted[target] = weights
+            elif path and point.loss >= path[-1].loss:
+                trials[target] = (weights + path[-1].weights) / 2
+            else:
+                path.append(point)
+                trials[target] = _next_trial(path)
+    raise ArithmeticError(f"No optimum within {MAX_PASSES} passes for the targets {list(trials)}")
+
 
 def fit_linear_models(
-    observations: DataFrame, targets: Sequence[int], width: int, penalty: float = 5e-5
+    rows: DataFrame,
+    targets: Sequence[int],
+    width: int,
+    penalty: float = 5e-5,
+    tolerance: float = 5e-6,
 ) -> DataFrame:
-    """(target, tag_id, weight), with the intercept under the tag id `INTERCEPT`.
+    """(target, tag_id, weight) from a stored table of observations.
 
     A model minimises the mean log loss on unscaled features plus `penalty` times the sum of the
     squared tag weights. A target that lacks either label has no model.
     """
-    features = with_sparse_features(observations.select("class_id", "tag_ids", "score"), width)
-    rows = materialize(features.select("class_id", "features"))
     n_rows, *n_positives = rows.agg(
         F.count("*"), *(F.count_if(F.col("class_id") == target) for target in targets)
     ).first()
-
-    def fit(target: int) -> list[dict]:
-        learner = LogisticRegression(
-            family="binomial", regParam=2 * penalty, standardization=False, maxIter=1000, tol=5e-6
-        )
-        model = learner.fit(rows.withColumn("label", label_one_vs_rest(target)))
-        weights = [(INTERCEPT, model.intercept), *enumerate(model.coefficients.toArray())]
-        return [{"target": target, "tag_id": tag, "weight": weight} for tag, weight in weights]
-
-    spark = observations.sparkSession
-    learnable = [target for target, n in zip(targets, n_positives) if 0 < n < n_rows]
-    weights = [weight for model in side_by_side(spark, fit, learnable) for weight in model]
-    return literal_table(spark, weights, "target bigint, tag_id int, weight double")
+    intercepts_only = {
+        target: np.append(np.zeros(width), np.log(n / (n_rows - n)))
+        for target, n in zip(targets, n_positives)
+        if 0 < n < n_rows
+    }
+    penalties = np.append(np.full(width, penalty), 0)
+    # Every row trains and nothing is drawn at random, so the tickets do not matter.
+    with cached_blocks(rows.withColumn("ticket", F.lit(0)), width) as blocks:
+        fitted = _descend(blocks, intercepts_only, n_rows, penalties, tolerance)
+    weights = (
+        {"target": target, "tag_id": tag_id, "weight": model[tag_id]}
+        for target, model in fitted.items()
+        for tag_id in range(INTERCEPT, width)
+    )
+    return literal_table(rows.sparkSession, weights, "target bigint, tag_id int, weight double")

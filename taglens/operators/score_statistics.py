@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import CONFIDENT_SCORE, SHOWN_SCORE
 from taglens.operators.archive import predictions, predictions_by_photo
+from taglens.operators.classification import explode_predictions
 from taglens.operators.ranking import running_totals, top_per_group
-from taglens.sources.scratch import broadcast_if_small, pin
+from taglens.sources.scratch import broadcast_if_small, materialize, pin
+
+# Bands of scores that rise with the score and are narrowest near 0, where most scores lie.
+BAND = "int(sqrt(score) * 64)"
 
 
 def score_mass(vectors: DataFrame, max_k: int, useful_score: float = SHOWN_SCORE) -> DataFrame:
@@ -27,28 +31,54 @@ def score_mass(vectors: DataFrame, max_k: int, useful_score: float = SHOWN_SCORE
     return photos.selectExpr(f"inline(array({', '.join(map(row, range(1, max_k + 1)))}))")
 
 
-def class_profile(scores: DataFrame, confident_score: float = CONFIDENT_SCORE) -> DataFrame:
-    """Each class's support, wins and confident predictions, and its exact score statistics."""
-    histogram = (
-        predictions_by_photo(scores)
-        .select(F.posexplode("top").alias("place", "entry"))
-        .groupBy("entry.class_id", "entry.score")
-        .agg(F.count("*").alias("n"), F.expr("count_if(place = 0) AS n_best"))
+def _medians(scores: DataFrame, bands: DataFrame) -> DataFrame:
+    """(class_id, median_score). Only the scores in the bands that hold the middle are sorted."""
+    middle_bands = bands.selectExpr(
+        "class_id",
+        "band",
+        "sum(n) OVER (PARTITION BY class_id ORDER BY band) AS n_through",
+        "n_through - n AS n_below",
+        "sum(n) OVER (PARTITION BY class_id) AS n_all",
+    ).where("n_all BETWEEN 2 * n_below AND 2 * n_through")
+    ties = (
+        scores.withColumn("band", F.expr(BAND))
+        .join(broadcast_if_small(middle_bands), ["class_id", "band"])
+        .groupBy("class_id", "n_below", "n_all", "score")
+        .agg(F.count_distinct("photo_id").alias("n"))
     )
-    lower_middle = "min(score) FILTER (WHERE 2 * n_so_far >= n_total)"
-    upper_middle = "min(score) FILTER (WHERE 2 * n_so_far > n_total)"
+    lower = "min(score) FILTER (WHERE 2 * (n_below + n_so_far) >= n_all)"
+    upper = "min(score) FILTER (WHERE 2 * (n_below + n_so_far) > n_all)"
     return (
-        running_totals(histogram, ["class_id"], ["score"], ["n"])
+        running_totals(ties, ["class_id"], ["score"], ["n"])
         .groupBy("class_id")
+        .agg(F.expr(f"({lower} + {upper}) / 2 AS median_score"))
+    )
+
+
+def class_profile(scores: DataFrame, confident_score: float = CONFIDENT_SCORE) -> DataFrame:
+    """Each class's support, wins and confident predictions, and its exact score statistics."""
+    bands = materialize(
+        explode_predictions(predictions_by_photo(scores))
+        .groupBy("class_id", F.expr(BAND).alias("band"))
         .agg(
-            F.sum("n").alias("n"),
-            F.sum("n_best").alias("n_best"),
-            F.expr(f"sum(if(score > {confident_score}D, n, 0)) AS n_confident"),
-            F.expr("sum(n * score) / sum(n) AS mean_score"),
-            F.expr(f"({lower_middle} + {upper_middle}) / 2 AS median_score"),
+            F.count("*").alias("n"),
+            F.expr("count_if(rank = 1) AS n_best"),
+            F.count_if(F.col("score") > confident_score).alias("n_confident"),
+            F.sum("score").alias("total"),
             F.max("score").alias("max_score"),
         )
     )
+    counts = ["n", "n_best", "n_confident"]
+    return (
+        bands.groupBy("class_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr("sum(total) / sum(n) AS mean_score"),
+            F.max("max_score").alias("max_score"),
+        )
+        .join(_medians(scores, bands), "class_id")
+        .select("class_id", *counts, "mean_score", "median_score", "max_score")
+    )
 
 
 def confusions(scores: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def linear_target_baseline(
     """
     tags, scores = read_archive(spark, data_dir)
     vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
-    rows = features.observations(tags, scores, vocabulary)
+    rows = materialize(features.observations(tags, scores, vocabulary).drop("photo_id"))
     weights = with_tags(linear.fit_linear_models(rows, targets, vocab_size), vocabulary, "left")
     in_use = weights.where(f"tag IS NOT NULL OR tag_id = {linear.INTERCEPT}")
     return in_use.select("target", "tag_id", "tag", "weight")

@@ -7,7 +7,8 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from taglens.functions.draws import Holdout
-from taglens.models.forest import blocks, studies, training
+from taglens.models import blocks
+from taglens.models.forest import studies, training
 from taglens.models.forest.scoring import holdout_cases, predict
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.studies import fit_forests, one_per_target, train_per_class

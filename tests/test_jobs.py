@@ -7,7 +7,7 @@ import pytest
 
 from taglens.cli import find_jobs
 from taglens.plans.estimates import approx_similar_tags
-from taglens.plans.learners import tags_from_score_vectors
+from taglens.plans.learners import linear_target_baseline, tags_from_score_vectors
 from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
 
@@ -43,7 +43,14 @@ def test_job_keeps_its_guarantees(spark, data_dir, name):
     getattr(guarantees, name)(JOBS[name](spark, data_dir).toArrow().to_pandas(), data_dir)
 
 
-@pytest.mark.parametrize("job", [approx_similar_tags, tags_from_score_vectors])
-def test_accuracy_that_shows_only_on_more_data(spark, data_root, job):
-    folder = str(data_root / "sf0.1")
+@pytest.mark.parametrize(
+    ("job", "size"),
+    [
+        (approx_similar_tags, "sf0.1"),
+        (tags_from_score_vectors, "sf0.1"),
+        (linear_target_baseline, "sf0.001"),
+    ],
+)
+def test_guarantees_that_are_hardest_at_another_size(spark, data_root, job, size):
+    folder = str(data_root / size)
     getattr(guarantees, job.__name__)(job(spark, folder).toArrow().to_pandas(), folder)
