@@ -1,0 +1,71 @@
+"""Dividing profiles into overlapping blocks of similar ones, as in an inverted-file index.
+
+A profile has a `node` and the parallel arrays `dims` and `weights`. With about sqrt(n) centres,
+comparing n profiles within their blocks takes some n^1.5 products in place of n^2. The centres
+follow the data, so a crowded region gets many of them.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taglens.functions.batches import (
+    list_entries,
+    list_lengths,
+    rows_to_lists,
+    slices,
+    sparse_product,
+    top_columns,
+)
+
+# Dimensions are folded into this many, so that all centres together stay within 128 MB.
+FOLDED_DIMS = 1024
+MAX_CENTRES = 16_384
+
+REFINEMENTS = 2
+PROFILES_PER_BATCH = 512
+
+
+def _centres(members: DataFrame) -> np.ndarray:
+    """A matrix with a column of length 1 for the mean direction of each `block`."""
+    sums = (
+        members.select("block", F.inline(F.arrays_zip("dims", "weights")))
+        .groupBy("block", F.pmod("dims", F.lit(FOLDED_DIMS)).alias("dim"))
+        .agg(F.sum("weights").alias("weight"))
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("dim", "weight")).alias("cells"))
+        .toArrow()
+        .sort_by("block")
+    )
+    centres = np.zeros((FOLDED_DIMS, sums.num_rows))
+    columns, cells = list_entries(sums["cells"].combine_chunks())
+    centres[cells.field("dim"), columns] = cells.field("weight")
+    return centres / np.linalg.norm(centres, axis=0)
+
+
+def _assign(profiles: DataFrame, centres: np.ndarray, n_blocks: int) -> DataFrame:
+    """Each profile once for each of its nearest centres, whose number becomes its `block`."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, PROFILES_PER_BATCH):
+            dims, weights = (batch[name].flatten().to_numpy() for name in ("dims", "weights"))
+            lengths = list_lengths(batch["dims"])
+            cosines = sparse_product(lengths, dims % FOLDED_DIMS, weights, centres)
+            yield batch.append_column("block", rows_to_lists(top_columns(cosines, n_blocks)))
+
+    assigned = profiles.mapInArrow(nearest, f"{profiles.schema.toDDL()}, block array<bigint>")
+    return assigned.withColumn("block", F.explode("block"))
+
+
+def around_centres(profiles: DataFrame, n_blocks: int) -> DataFrame:
+    """Put each row of a stored table of profiles in `n_blocks` blocks, by spherical k-means."""
+    n_centres = min(MAX_CENTRES, math.ceil(2 * math.sqrt(profiles.count())))
+    seeds = profiles.withColumn("block", F.xxhash64("node")).orderBy("block").limit(n_centres)
+    centres = _centres(seeds)
+    for _ in range(REFINEMENTS):
+        centres = _centres(_assign(profiles.drop("node"), centres, 1))
+    return _assign(profiles, centres, n_blocks)

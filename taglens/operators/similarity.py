@@ -7,13 +7,14 @@ never turned into rows and a hot block spreads over as many tasks as it needs.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import SHOWN_SCORE
 from taglens.functions.batches import list_entries, list_lengths, sparse_product, top_positive
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, with_total
+from taglens.operators.blocking import around_centres
 from taglens.session import shuffle_partitions
 from taglens.sources.scratch import broadcast_if_small, materialize
 
@@ -22,10 +23,8 @@ RANK_DECIMALS = 9
 
 PROFILES_PER_TILE = 1024
 
-ANCHOR_SHARE = 0.55
-
 # Up to this many tags, comparing them all costs no more than dividing them into blocks.
-MAX_UNBLOCKED_PROFILES = 4 * PROFILES_PER_TILE
+MAX_UNBLOCKED_PROFILES = 16_000
 
 
 def unit_profiles(entries: DataFrame) -> DataFrame:
@@ -59,11 +58,11 @@ def _best(cosines: np.ndarray, nodes: pa.Array, others: pa.Array, k: int) -> pa.
     )
 
 
-def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
+def nearest_by_cosine(members: DataFrame, k: int) -> DataFrame:
     """(node, neighbour, cosine, rank): the `k` nearest profiles among those sharing a block.
 
-    `blocks` gives the array of blocks that a profile belongs to. Only cosines above 0 count, and
-    ties go to the higher neighbour. `profiles` is read twice, so pass a stored table.
+    `members` is a stored table with each profile once for every `block` it belongs to. Only
+    cosines above 0 count, and ties go to the higher neighbour.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -79,7 +78,6 @@ def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
         upper = np.triu(_cosines(left, left), 1)
         return _best(upper + upper.T, left["node"], left["node"], k)
 
-    members = profiles.withColumn("block", F.explode(blocks))
     tiling = members.groupBy("block").agg(
         F.expr(f"int(ceil(count(*) / {PROFILES_PER_TILE})) AS n_tiles")
     )
@@ -90,9 +88,9 @@ def nearest_by_cosine(profiles: DataFrame, blocks: Column, k: int) -> DataFrame:
         .drop("col", "n_tiles")
     )
     # The work is in the products, not the bytes, so Spark must not merge these partitions.
-    n_tasks = shuffle_partitions(profiles.sparkSession)
+    n_tasks = shuffle_partitions(members.sparkSession)
     pair_of_tiles = ["block", "low_tile", "high_tile"]
-    node_type = profiles.schema["node"].dataType.simpleString()
+    node_type = members.schema["node"].dataType.simpleString()
     order = [F.rint(F.col("cosine") * 10**RANK_DECIMALS).desc(), F.desc("neighbour")]
     # A pair that shares several blocks is found in each. A dense rank counts it once.
     return (
@@ -120,7 +118,8 @@ def similar_classes(labelled: DataFrame, k: int) -> DataFrame:
         .where("n_tag < n")
         .selectExpr("class_id AS node", "tag_id AS dim", "n_both * ln(n / n_tag) AS weight")
     )
-    return nearest_by_cosine(materialize(unit_profiles(entries)), F.lit([0]), k).selectExpr(
+    one_block = materialize(unit_profiles(entries).withColumn("block", F.lit(0)))
+    return nearest_by_cosine(one_block, k).selectExpr(
         "node AS class_id", "rank", "neighbour AS other_class", "cosine"
     )
 
@@ -131,20 +130,19 @@ def similar_tags(
     k: int,
     min_photos: int = 5,
     min_score: float = SHOWN_SCORE,
-    anchor_share: float = ANCHOR_SHARE,
+    blocks_per_tag: int = 5,
 ) -> DataFrame:
     """(tag, neighbour, cosine): near neighbours by the classes shown on a tag's photos.
 
-    Two tags are compared if they share an *anchor*: a class that weighs at least `anchor_share`
-    of the heaviest class in both profiles. Lowering it finds more of the true neighbours, and 0
-    finds them all. The cosines themselves are always exact.
+    Where tags are many, two are compared only if they share one of their `blocks_per_tag` nearest
+    centres. Raising it finds more of the true neighbours. The cosines themselves are always exact.
     """
     entries = (
         tag_class_counts(tags, shown_classes(scores, min_score))
         .where(F.col("n_tag") >= min_photos)
         .selectExpr("tag AS node", "class_id AS dim", "n_both AS weight")
     )
-    profiles = materialize(unit_profiles(entries).selectExpr("*", "array_max(weights) AS heaviest"))
-    anchors = F.expr(f"filter(dims, (dim, i) -> weights[i] >= {anchor_share} * heaviest)")
-    blocks = anchors if profiles.count() > MAX_UNBLOCKED_PROFILES else F.lit([0])
-    return nearest_by_cosine(profiles, blocks, k).selectExpr("node AS tag", "neighbour", "cosine")
+    members = materialize(unit_profiles(entries).withColumn("block", F.lit(0)))
+    if members.count() > MAX_UNBLOCKED_PROFILES:
+        members = materialize(around_centres(members.drop("block"), blocks_per_tag))
+    return nearest_by_cosine(members, k).selectExpr("node AS tag", "neighbour", "cosine")

@@ -6,7 +6,6 @@ import importlib.util
 import pytest
 
 from taglens.cli import find_jobs
-from taglens.plans.estimates import approx_similar_tags
 from taglens.plans.learners import linear_target_baseline, tags_from_score_vectors
 from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
@@ -45,11 +44,7 @@ def test_job_keeps_its_guarantees(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     ("job", "size"),
-    [
-        (approx_similar_tags, "sf0.1"),
-        (tags_from_score_vectors, "sf0.1"),
-        (linear_target_baseline, "sf0.001"),
-    ],
+    [(tags_from_score_vectors, "sf0.1"), (linear_target_baseline, "sf0.001")],
 )
 def test_guarantees_that_are_hardest_at_another_size(spark, data_root, job, size):
     folder = str(data_root / size)

@@ -11,6 +11,7 @@ from taglens.operators.components import EDGE_SCHEMA, connect_to_lowest
 from taglens.operators.salting import HotKeys
 from taglens.sources import scratch
 from taglens.sources.tables import read_table
+from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
 from tests.helpers import final_plan, rows_of
 from tests.test_jobs import JOBS, sql_of
@@ -53,6 +54,13 @@ def test_results_are_the_same_beyond_every_size_limit(spark, odd_dir, nothing_is
     assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, sql_of(name)))
 
 
+def test_blocked_search_finds_most_similar_tags(spark, data_root, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_UNBLOCKED_PROFILES", 0)
+    folder = str(data_root / "sf0.1")
+    found = JOBS["approx_similar_tags"](spark, folder).toArrow().to_pandas()
+    guarantees.approx_similar_tags(found, folder)
+
+
 def test_pages_of_a_hot_group_with_ties(spark, many_partitions):
     rows = spark.range(0, 900, 1, 6).selectExpr(
         "if(id % 3 = 0, id % 7, -1) AS key", "if(id % 2 = 0, 5, id % 11) AS value"
