@@ -13,9 +13,9 @@ from taglens.sources.scratch import materialize
 def _cluster_means(assigned: DataFrame, width: int) -> DataFrame:
     """(cluster, mean, squared_norm), where `mean` is an array indexed by tag id."""
     return (
-        assigned.select("cluster", F.explode(with_total("tag_ids")).alias("tag_id"))
+        assigned.select("cluster", "n_photos", F.explode(with_total("tag_ids")).alias("tag_id"))
         .groupBy("cluster", "tag_id")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n_photos").alias("n"))
         .groupBy("cluster")
         .agg(
             F.max("n").alias("size"),
@@ -36,13 +36,21 @@ def cluster_photos(
 
     `distance` is the squared distance to the mean of the cluster's final members.
     """
-    photos = materialize(with_sparse_features(tag_sets, width, F.lit(1.0)))
-    if photos.isEmpty():
+    if n_clusters < 2:
+        raise ValueError("n_clusters must be at least 2")
+    photos = materialize(tag_sets)
+    distinct = photos.groupBy("tag_ids").agg(F.count("*").alias("n_photos"))
+    points = materialize(with_sparse_features(distinct, width, F.lit(1.0)))
+    # Spark's k-means fails unless it starts from k different centres, which distinct points ensure.
+    k = min(n_clusters, points.count())
+    if k < 2:
         return photos.selectExpr("photo_id", "0 AS cluster", "0D AS distance")
-    learner = KMeans(k=n_clusters, seed=seed, maxIter=max_steps, predictionCol="cluster")
-    assigned = learner.fit(photos).transform(photos)
+    learner = KMeans(k=k, initMode="random", seed=seed, maxIter=max_steps, weightCol="n_photos")
+    model = learner.setPredictionCol("cluster").fit(points)
     # |x - m|^2 = |m|^2 + the sum of (1 - 2m) over the photo's tags.
     distance = "aggregate(tag_ids, squared_norm, (total, tag) -> total + 1 - 2 * mean[tag])"
-    return assigned.join(F.broadcast(_cluster_means(assigned, width)), "cluster").selectExpr(
-        "photo_id", "cluster", f"greatest({distance}, 0) AS distance"
+    return (
+        model.transform(with_sparse_features(photos, width, F.lit(1.0)))
+        .join(F.broadcast(_cluster_means(model.transform(points), width)), "cluster")
+        .selectExpr("photo_id", "cluster", f"greatest({distance}, 0) AS distance")
     )

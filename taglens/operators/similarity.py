@@ -67,10 +67,10 @@ def nearest_by_cosine(members: DataFrame, k: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         ordered = table.sort_by([("tile", "ascending"), ("node", "descending")])
-        members = pa.concat_batches(ordered.to_batches())
-        tiles = members["tile"].to_numpy()
+        both = pa.concat_batches(ordered.to_batches())
+        tiles = both["tile"].to_numpy()
         n_left = int(np.count_nonzero(tiles == tiles[0]))
-        left, right = members.slice(0, n_left), members.slice(n_left)
+        left, right = both.slice(0, n_left), both.slice(n_left)
         if right.num_rows:
             cosines = _cosines(left, right)
             forward = _best(cosines, left["node"], right["node"], k)

@@ -81,3 +81,8 @@ def join_images_tags(images: DataFrame, encoded: DataFrame) -> DataFrame:
 def tagged_images(images: DataFrame, encoded: DataFrame) -> DataFrame:
     """The images that some tag file gives a vocabulary tag, each once."""
     return images.join(drop_untagged(encoded).select("item_id"), "item_id", "left_semi")
+
+
+def with_tag_files(images: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Rows about images, once for each of their tag files that has a vocabulary tag."""
+    return images.join(drop_untagged(encoded), "item_id")

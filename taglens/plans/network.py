@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taglens.models.onnx_network import OnnxNetwork
 from taglens.operators.classification import broken_images, explode_predictions, run_model
-from taglens.operators.uploads import keyed_images, tagged_images
+from taglens.operators.uploads import keyed_images, tagged_images, with_tag_files
 from taglens.plans.study import Study
 from taglens.sources.pictures import decode_images
 
@@ -31,7 +31,7 @@ def classify_jpegs(
         run_model(pictures.withColumnRenamed("path", "image_path"), network, study.options.top_k),
     )
     study.store.write("network_quarantine", broken_images(classified))
-    predictions = explode_predictions(study.with_tag_files(classified)).select(
+    predictions = explode_predictions(with_tag_files(classified, study.encoded_tags)).select(
         "image_path", "tag_path", "rank", "item_id", "tag_ids", "class_id", "score"
     )
     return study.store.write("network_predictions", predictions)

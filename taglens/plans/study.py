@@ -1,9 +1,9 @@
 """The study from raw files to models, as a chain of stored outputs."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from taglens.operators.archive import filter_by_score
 from taglens.operators.features import with_ticket
 from taglens.operators.ranking import cluster_by
 from taglens.operators.vocabulary import build_vocabulary, count_tags, with_tags
+from taglens.session import side_by_side
 from taglens.sources.folders import scan_files
 from taglens.sources.scratch import materialize, pin
 from taglens.sources.store import Store
@@ -52,11 +53,21 @@ class StudyOptions:
     forest: ForestSettings = ForestSettings()
 
 
+def output(build: Callable[["Study"], DataFrame]) -> cached_property[DataFrame]:
+    """Make a method a stored output, which is built only if its table is not there yet."""
+
+    @wraps(build)
+    def resume(study: "Study") -> DataFrame:
+        return study.store.resume(build.__name__, lambda: build(study))
+
+    return cached_property(resume)
+
+
 class Study:
     """The study's outputs, each built on first use from those before it and stored in `out_dir`.
 
     An output that an earlier run finished in the same folder is reused, so a stopped study goes
-    on where it left off and no image is scored twice. The keyword arguments are `StudyOptions`.
+    on from its last finished outputs. The keyword arguments are `StudyOptions`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, **options):
@@ -64,8 +75,8 @@ class Study:
         self.data_dir = data_dir
         self.options = StudyOptions(**options)
         self.store = Store(spark, out_dir)
-        shaping = replace(self.options, classifier=None, strict_names=False)
-        self.store.claim({"data_dir": data_dir, **vars(shaping)})
+        given_model = self.options.classifier and self.options.classifier.fingerprint()
+        self.store.claim({**vars(self.options), "data_dir": data_dir, "classifier": given_model})
 
     def _files(self, table: str, pattern: str | None) -> DataFrame:
         if pattern is None:
@@ -89,10 +100,12 @@ class Study:
 
     @cached_property
     def classifier(self) -> classification.Classifier:
-        """The image model."""
-        if self.options.classifier is not None:
-            return self.options.classifier
-        return ByteModel.from_table(read_table(self.spark, self.data_dir, "model_weights"))
+        """The image model, which must be the one that any earlier run in this folder used."""
+        model = self.options.classifier
+        if model is None:
+            model = ByteModel.from_table(read_table(self.spark, self.data_dir, "model_weights"))
+        self.store.claim({"fingerprint": model.fingerprint()}, topic="model")
+        return model
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -104,147 +117,112 @@ class Study:
             class_names.require_names(labels)
         return labels
 
-    @cached_property
+    @output
+    def unnamed_classes(self) -> DataFrame:
+        """(class_id, uid, line_no) of the classes whose uid has no name."""
+        return class_names.unnamed_classes(self.labels).coalesce(1)
+
+    @output
     def class_names(self) -> DataFrame:
-        """(class_id, uid, name). Classes whose uid has no name go to `unnamed_classes`."""
-        labels = self.labels.coalesce(1)
-        unnamed = self.store.resume("unnamed_classes", lambda: class_names.unnamed_classes(labels))
-        if not unnamed.isEmpty():
+        """(class_id, uid, name) of all other classes."""
+        if not self.unnamed_classes.isEmpty():
             log.warning("Some classes have no name; see %s", self.store.path("unnamed_classes"))
-        return self.store.resume("class_names", lambda: class_names.named_classes(labels))
+        return class_names.named_classes(self.labels).coalesce(1)
 
-    @cached_property
+    @output
     def vocabulary(self) -> DataFrame:
         """(tag_id, tag, n, tag_bytes), counted over all tag files, with or without an image."""
+        counts = count_tags(uploads.tag_lines(self.tag_files))
+        return build_vocabulary(counts, self.options.vocab_size).withColumns(
+            {"tag": readable("tag"), "tag_bytes": F.col("tag")}
+        )
 
-        def build() -> DataFrame:
-            counts = count_tags(uploads.tag_lines(self.tag_files))
-            return build_vocabulary(counts, self.options.vocab_size).withColumns(
-                {"tag": readable("tag"), "tag_bytes": F.col("tag")}
-            )
-
-        return self.store.resume("vocabulary", build)
-
-    @cached_property
+    @output
     def encoded_tags(self) -> DataFrame:
         """Every tag file as vocabulary numbers."""
+        by_bytes = self.vocabulary.selectExpr("tag_id", "tag_bytes AS tag")
+        return uploads.encode_tag_files(self.tag_files, by_bytes)
 
-        def build() -> DataFrame:
-            by_bytes = self.vocabulary.selectExpr("tag_id", "tag_bytes AS tag")
-            return uploads.encode_tag_files(self.tag_files, by_bytes)
-
-        return self.store.resume("encoded_tags", build)
-
-    @cached_property
+    @output
     def index(self) -> DataFrame:
         """Each pair of an image and a tag file, with the image's bytes and the encoded tags."""
+        images = uploads.keyed_images(self.image_files).select("path", "item_id", "content")
+        return uploads.join_images_tags(images, self.encoded_tags)
 
-        def build() -> DataFrame:
-            images = uploads.keyed_images(self.image_files).select("path", "item_id", "content")
-            return uploads.join_images_tags(images, self.encoded_tags)
-
-        return self.store.resume("index", build)
-
-    def _images_to_score(self) -> DataFrame:
+    @output
+    def classified_images(self) -> DataFrame:
+        """The best classes, or else the problem, of each image that has a vocabulary tag."""
+        classifier = self.classifier
         if "index" in self.store.finished():
             images = self.index.where("is_lead")
         else:
             images = uploads.keyed_images(self.image_files).withColumnRenamed("path", "image_path")
             images = uploads.tagged_images(images, self.encoded_tags)
-        return images.select("image_path", "item_id", "content")
+        images = images.select("image_path", "item_id", "content")
+        return classification.classify(images, classifier, self.options.top_k)
 
-    @cached_property
-    def classified(self) -> DataFrame:
-        """The best classes, or else the problem, of each image that has a vocabulary tag."""
-        self.store.claim({"fingerprint": self.classifier.fingerprint()}, topic="model")
-        return self.store.resume(
-            "classified_images",
-            lambda: classification.classify(
-                self._images_to_score(), self.classifier, self.options.top_k
-            ),
-        )
-
-    def with_tag_files(self, images: DataFrame) -> DataFrame:
-        """Rows about images, once for each of their tag files that has a vocabulary tag."""
-        return images.join(uploads.drop_untagged(self.encoded_tags), "item_id")
-
-    def quarantine_broken(self) -> DataFrame:
-        """Store and return the tagged pairs that have no classes because their image is broken."""
-
-        def build() -> DataFrame:
-            broken = self.with_tag_files(classification.broken_images(self.classified))
-            return broken.select("image_path", "tag_path", "item_id", "problem")
-
-        return self.store.resume("quarantine", build)
+    @output
+    def quarantine(self) -> DataFrame:
+        """The tagged pairs that have no classes because their image is broken."""
+        broken = classification.broken_images(self.classified_images)
+        photos = uploads.with_tag_files(broken, self.encoded_tags)
+        return photos.select("image_path", "tag_path", "item_id", "problem")
 
     @cached_property
     def _photo_predictions(self) -> DataFrame:
-        self.quarantine_broken()
-        photos = self.with_tag_files(self.classified.drop("problem"))
+        self.build("quarantine")
+        photos = uploads.with_tag_files(self.classified_images.drop("problem"), self.encoded_tags)
         return classification.explode_predictions(photos)
 
-    @cached_property
+    @output
     def predictions(self) -> DataFrame:
         """One row per photo and best class, with the class's name and without the bytes."""
+        labels = self.labels
         columns = ["image_path", "tag_path", "rank", "item_id", "tag_ids", "class_id", "score"]
-        return self.store.resume(
-            "predictions",
-            lambda: class_names.with_class_names(
-                self._photo_predictions.select(columns), self.labels
-            ),
-        )
+        return class_names.with_class_names(self._photo_predictions.select(columns), labels)
 
-    @cached_property
+    @output
     def target_list(self) -> DataFrame:
         """(class_id, place, name, n) of the frequent classes, placed by rising class id."""
+        labels = self.labels
+        # The window holds at most one row per class of the model.
+        return class_names.with_class_names(self._frequent_classes(), labels).selectExpr(
+            "class_id", "row_number() OVER (ORDER BY class_id) - 1 AS place", "name", "n"
+        )
 
-        def build() -> DataFrame:
-            frequent = classification.frequent_classes(
-                self._photo_predictions, self.options.min_support
-            )
-            # The window holds at most one row per class of the model.
-            return class_names.with_class_names(frequent, self.labels).selectExpr(
-                "class_id", "row_number() OVER (ORDER BY class_id) - 1 AS place", "name", "n"
-            )
-
-        return self.store.resume("target_list", build)
+    def _frequent_classes(self) -> DataFrame:
+        return classification.frequent_classes(self._photo_predictions, self.options.min_support)
 
-    def _groups(self, key: str, min_score: float) -> DataFrame:
-        entries = pairs.upload_pairs(filter_by_score(self._photo_predictions, min_score))
-        kept = pairs.keep_groups(entries.drop("rank", "item_id"), key, self.options.min_entries)
-        return cluster_by(with_tags(kept, self.vocabulary), key, "image_path")
-
-    @cached_property
+    @output
     def tags_by_class(self) -> DataFrame:
         """The tags of each confidently predicted class, one entry per row, sorted by class."""
-        return self.store.resume(
-            "tags_by_class", lambda: self._groups("class_id", self.options.min_score_by_class)
-        )
+        return self._groups("class_id", self.options.min_score_by_class)
 
-    @cached_property
+    @output
     def classes_by_tag(self) -> DataFrame:
         """The classes seen with each tag, one entry per row, sorted by tag."""
-        return self.store.resume(
-            "classes_by_tag", lambda: self._groups("tag_id", self.options.min_score_by_tag)
-        )
+        return self._groups("tag_id", self.options.min_score_by_tag)
 
-    @cached_property
+    def _groups(self, key: str, min_score: float) -> DataFrame:
+        entries = pairs.upload_pairs(filter_by_score(self._photo_predictions, min_score))
+        kept = pairs.keep_groups(entries.drop("rank", "item_id"), key, self.options.min_entries)
+        return cluster_by(with_tags(kept, self.vocabulary), key, "image_path")
+
+    @output
     def observations(self) -> DataFrame:
         """The forests' input: one row per photo and best class."""
+        keys = ["image_path", "tag_path", "class_id"]
+        rows = self._photo_predictions.selectExpr(
+            *keys, "score", "sort_array(array_distinct(tag_ids)) AS tag_ids"
+        )
+        return with_ticket(rows, *keys, seed=self.options.forest.seed)
 
-        def build() -> DataFrame:
-            keys = ["image_path", "tag_path", "class_id"]
-            rows = self._photo_predictions.selectExpr(
-                *keys, "score", "sort_array(array_distinct(tag_ids)) AS tag_ids"
-            )
-            return with_ticket(rows, *keys, seed=self.options.forest.seed)
-
-        return self.store.resume("observations", build)
-
-    def _train(self) -> DataFrame:
-        targets = self.options.targets
+    @output
+    def report(self) -> DataFrame:
+        """Each target's forest as tested on its held-out rows. The models lie in `forests`."""
+        labels, targets = self.labels, self.options.targets
         if targets is None:
-            targets = [row.class_id for row in self.target_list.select("class_id").collect()]
+            targets = [row.class_id for row in self._frequent_classes().collect()]
         report = train_per_class(
             self.observations,
             targets,
@@ -253,23 +231,25 @@ class Study:
             self.options.forest,
             self.options.train_fraction,
         )
-        named = class_names.with_class_names(report, self.labels)
+        named = class_names.with_class_names(report, labels)
         return named.select("class_id", "name", *report.drop("class_id").columns)
 
-    @cached_property
-    def report(self) -> DataFrame:
-        """Each target's forest as tested on its held-out rows. The models lie in `forests`."""
-        return self.store.resume("report", self._train)
+    def build(self, *names: str) -> None:
+        """Build outputs or load inputs side by side. They must share no unbuilt ingredient."""
+        side_by_side(self.spark, lambda name: getattr(self, name), names)
 
     def run(self) -> DataFrame:
         """Build every output and return (output, n), counted from what was stored."""
         # The model and the label files come first, so that a missing one stops the run early.
-        log.info("Model %s, %d names", self.classifier.fingerprint(), self.class_names.count())
+        self.build("classifier", "labels")
+        self.build("class_names", "index")
+        self.build("quarantine")
+        self.build("predictions", "target_list", "tags_by_class", "classes_by_tag", "report")
         outputs = {
             "vocabulary": self.vocabulary,
             "index": self.index,
             "tagged": uploads.drop_untagged(self.index),
-            "quarantined": self.quarantine_broken(),
+            "quarantined": self.quarantine,
             "predictions": self.predictions,
             "frequent_classes": self.target_list,
             "class_groups": self.tags_by_class.select("class_id").distinct(),

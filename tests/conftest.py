@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "ERROR",
+            # Tiny inputs need no large memory pages, and the tests run many plans twice.
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Tokyo",
         },

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from taglens.models import best_class, embeddings, tag_ranker
+from taglens.models import best_class, clusters, embeddings, tag_ranker
 from taglens.operators.features import with_sparse_features
 from tests.helpers import rows_of
 
@@ -28,6 +28,12 @@ def test_held_out_photos_do_not_shape_the_best_class_model(spark):
     assert rows_of(again.drop("best_class")) == rows_of(answers.drop("best_class"))
 
 
+def test_fewer_distinct_tag_sets_than_clusters(spark):
+    photos = spark.range(30).selectExpr("id AS photo_id", "array(int(id % 3)) AS tag_ids")
+    result = clusters.cluster_photos(photos, width=5, n_clusters=20)
+    assert rows_of(result.groupBy("cluster", "distance").count()) == [(c, 0, 10) for c in range(3)]
+
+
 def test_the_tag_ranker_takes_vectors_of_any_length(spark):
     schema = "scores array<double>, tag_ids array<int>"
     train = spark.createDataFrame([([1.0], [2]), ([None, 0.9, 0.1], [0, 1])] * 5, schema)

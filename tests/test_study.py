@@ -58,7 +58,7 @@ def test_without_targets_all_frequent_classes_are_trained(example):
 def test_a_stopped_run_resumes_and_scores_each_image_once(spark, odd_dir, tmp_path):
     model = CountingModel(spark, odd_dir)
     stopped = Study(spark, odd_dir, str(tmp_path), classifier=model)
-    assert not stopped.index.isEmpty() and not stopped.classified.isEmpty()
+    assert not stopped.index.isEmpty() and not stopped.classified_images.isEmpty()
     # What a write that was killed leaves behind; the bytes are made up.
     (tmp_path / "predictions").mkdir()
     (tmp_path / "predictions" / "part-0.parquet").write_bytes(b"PAR1 cut off")
@@ -77,7 +77,7 @@ def test_a_stopped_run_resumes_and_scores_each_image_once(spark, odd_dir, tmp_pa
 
 
 def test_a_folder_refuses_other_settings_or_another_model(spark, odd_dir, tmp_path):
-    assert not Study(spark, odd_dir, str(tmp_path)).classified.isEmpty()
+    assert not Study(spark, odd_dir, str(tmp_path)).classified_images.isEmpty()
     with pytest.raises(ValueError, match="other settings"):
         uploads.tag_vocabulary(spark, odd_dir, str(tmp_path), vocab_size=5)
     with pytest.raises(ValueError, match="other settings"):
