@@ -38,12 +38,20 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _settings_of(job: Callable[..., DataFrame]) -> str | None:
+    further = list(inspect.signature(job).parameters.values())[2:]
+    shown = [str(each.replace(annotation=each.empty)) for each in further if each.name != "out_dir"]
+    return f"Settings: {', '.join(shown)}" if shown else None
+
+
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="taglens")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=job.__doc__)
+        command = commands.add_parser(
+            name, help=summary, description=job.__doc__, epilog=_settings_of(job)
+        )
         command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("--out", help="folder for the outputs; without it, rows are shown")
         command.add_argument(
@@ -60,10 +68,15 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job. If it stores nothing itself, its result is stored under its name."""
     jobs = find_jobs()
-    parsed = _parser(jobs).parse_args(arguments)
+    parser = _parser(jobs)
+    parsed = parser.parse_args(arguments)
     job, settings = jobs[parsed.job], dict(parsed.set)
     if parsed.out and "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = parsed.out
+    try:
+        inspect.signature(job).bind("spark", parsed.data_dir, **settings)
+    except TypeError as mismatch:
+        parser.error(f"{parsed.job}: {mismatch}")
     spark = build_session()
     result = job(spark, parsed.data_dir, **settings)
     if parsed.out and "out_dir" not in settings:

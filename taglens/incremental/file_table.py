@@ -43,7 +43,7 @@ class FileTable:
 
     def is_loaded(self) -> bool:
         """Whether anything has been stored yet."""
-        return self.versions.latest_version() >= 0
+        return self.versions.has_version(0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The files that exist, by default as of the newest version."""

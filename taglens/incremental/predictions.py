@@ -53,7 +53,7 @@ class PredictionTable:
 
     def load_once(self, image_files: DataFrame) -> None:
         """Score a first delivery of images, unless one has been scored."""
-        if self.versions.latest_version() < 0:
+        if not self.versions.has_version(0):
             images = as_loaded(image_files.where(is_kind("path", IMAGE)))
             images = images.withColumn("digest", F.sha2("content", 256))
             scored = classify(images, self.classifier, self.k)

@@ -4,10 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_ROWS = 50_000
 SMALL_BYTES = 32 * 2**20
 
-_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+# This application's own subfolder of each shared folder that it has used.
+_scratch_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,10 +45,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that is removed when the application ends."""
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        _scratch_folders[context] = hadoop.make_temporary_folder(spark, shared_folder(spark))
-    return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
+    parent = shared_folder(spark)
+    if parent not in _scratch_folders:
+        _scratch_folders[parent] = hadoop.make_temporary_folder(spark, parent)
+    return f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

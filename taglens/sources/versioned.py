@@ -73,6 +73,10 @@ class VersionedTable:
         """The number of the newest version, or -1 if nothing is stored yet."""
         return max(self._folders("update"), default=-1)
 
+    def has_version(self, version: int) -> bool:
+        """Whether the table has reached a version."""
+        return version <= self.latest_version()
+
     def written_in(self, version: int) -> DataFrame:
         """The rows of one update."""
         return self._scan([self._folders("update")[version]])

@@ -86,6 +86,6 @@ def keep_totals(
         rows,
         store,
         trigger,
-        is_stored=lambda number: number <= table.latest_version(),
+        is_stored=table.has_version,
         write=lambda batch, number: table.update(summarise(batch), number),
     )

@@ -9,9 +9,10 @@ from taglens.functions.dates import utc_day, utc_month
 from taglens.operators.archive import archive_vocabulary, filter_by_score
 from taglens.operators.evaluation import confusion
 from taglens.operators.vocabulary import with_tag_ids, with_tags
+from taglens.sources.scratch import cached
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
-from taglens.streaming.feed import CATCH_UP, Feed, Trigger, keep_totals
+from taglens.streaming.feed import CATCH_UP, Feed, Trigger, for_each_batch, keep_totals
 
 
 def _first_deliveries(scores: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def _first_deliveries(scores: DataFrame) -> DataFrame:
 
 
 def follow_class_support(
-    scores: DataFrame, out_dir: str, min_support: int = MIN_SUPPORT, trigger: Trigger = CATCH_UP
+    scores: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP, min_support: int = MIN_SUPPORT
 ) -> Feed:
     """Count each class's predictions by UTC day, and show when it has enough to train on."""
     store = Store(scores.sparkSession, out_dir)
@@ -56,10 +57,10 @@ def follow_tags_by_class(
     scores: DataFrame,
     tags: DataFrame,
     out_dir: str,
+    trigger: Trigger = CATCH_UP,
     vocab_size: int = VOCAB_SIZE,
     min_score: float = CONFIDENT_SCORE,
     min_entries: int = MIN_ENTRIES,
-    trigger: Trigger = CATCH_UP,
 ) -> Feed:
     """Count the vocabulary tags of each confidently predicted class, as predictions arrive.
 
@@ -68,24 +69,21 @@ def follow_tags_by_class(
     store = Store(scores.sparkSession, out_dir)
     store.claim({"vocab_size": vocab_size, "min_score": min_score})
     vocabulary = store.resume("vocabulary", lambda: archive_vocabulary(tags, vocab_size))
-    uses = store.resume(
-        "tag_uses",
-        lambda: with_tag_ids(tags, vocabulary)
-        .groupBy("photo_id", "tag_id")
-        .agg(F.count_distinct("pos").alias("n_uses")),
-    )
+    coded = with_tag_ids(tags, vocabulary).select("photo_id", "pos", "tag_id")
+    uses = store.resume("tag_uses", coded.distinct)
     pairs = VersionedTable(
         store.child("pair_counts"),
         "class_id bigint, tag_id int, n_pairs bigint, total double",
         combining(["class_id", "tag_id"], {"n_pairs": F.sum, "total": F.sum}),
     )
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return (
-            batch.join(uses, "photo_id")
-            .groupBy("class_id", "tag_id")
-            .agg(F.sum("n_uses").alias("n_pairs"), F.expr("sum(n_uses * score) AS total"))
-        )
+    def write(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # Once Spark knows the batch's size, it can broadcast it and leave the tags unshuffled.
+            batch.count()
+            by_pair = batch.join(uses, "photo_id").groupBy("class_id", "tag_id")
+            sums = by_pair.agg(F.count("*").alias("n_pairs"), F.sum("score").alias("total"))
+            pairs.update(sums, number)
 
     def read() -> DataFrame:
         return (
@@ -102,7 +100,7 @@ def follow_tags_by_class(
         )
 
     fresh = _first_deliveries(filter_by_score(scores, min_score).drop("scored_at"))
-    return Feed(keep_totals(fresh, summarise, pairs, store, trigger), read)
+    return Feed(for_each_batch(fresh, store, trigger, pairs.has_version, write), read)
 
 
 def follow_model_quality(cases: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP) -> Feed:

@@ -37,7 +37,7 @@ def _part(number: int) -> str:
 
 
 def follow_vocabulary(
-    tag_files: DataFrame, out_dir: str, vocab_size: int = VOCAB_SIZE, trigger: Trigger = CATCH_UP
+    tag_files: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP, vocab_size: int = VOCAB_SIZE
 ) -> Feed:
     """Keep the counts of all tags current as tag files arrive. The result is the vocabulary."""
     store = Store(tag_files.sparkSession, out_dir)
@@ -77,8 +77,8 @@ def classify_arrivals(
     classifier: Classifier,
     labels: DataFrame,
     out_dir: str,
-    k: int = TOP_K,
     trigger: Trigger = CATCH_UP,
+    k: int = TOP_K,
 ) -> Feed:
     """Append each arriving image's named predictions to a table, and quarantine broken ones."""
     store = Store(image_files.sparkSession, out_dir)
@@ -103,8 +103,8 @@ def pair_arrivals(
     image_files: DataFrame,
     tag_files: DataFrame,
     out_dir: str,
-    n_salts: int = 4,
     trigger: Trigger = CATCH_UP,
+    n_salts: int = 4,
 ) -> Feed:
     """Append each pair of an image and a tag file once its second file has come.
 
@@ -158,9 +158,7 @@ def follow_changes(changes: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP
 
     # Only a digest of the content goes through the shuffles.
     fresh = changes.withColumn("content", F.md5("content")).dropDuplicates(["change_id"])
-    query = for_each_batch(
-        fresh, store, trigger, lambda number: number <= states.latest_version(), write
-    )
+    query = for_each_batch(fresh, store, trigger, states.has_version, write)
     columns = ("change_id", "modified_at", "is_deleted", "content_md5")
     return Feed(
         query,

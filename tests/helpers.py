@@ -1,16 +1,29 @@
 """Small tools that several test modules share."""
 
+import importlib
+import importlib.util
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from taglens.cli import find_jobs
 from taglens.models.byte_model import ByteModel
 from taglens.sources.tables import read_table
-from tests.odd_tables import arrow_table
+
+# The jobs that need nothing but tables. Those on streams and real files have tests of their own.
+JOBS = {
+    name: job
+    for name, job in find_jobs().items()
+    if name not in ("classify_jpegs", "ingest_files") and not job.__module__.endswith("streams")
+}
 
 
-def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    """Literal rows of one of the input tables."""
-    return spark.createDataFrame(arrow_table(name, rows))
+def sql_of(name: str) -> str | None:
+    """The DuckDB statement that lies beside a job, if there is one."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), name.upper(), None)
+    return None
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

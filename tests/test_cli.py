@@ -26,3 +26,9 @@ def test_help_lists_every_job(capsys):
         cli.main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in cli.find_jobs())
+
+
+def test_a_misspelt_setting_is_refused_before_spark_starts(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["vocabulary_ids", odd_dir, "--set", "size=4"])
+    assert "unexpected keyword argument 'size'" in capsys.readouterr().err

@@ -1,32 +1,16 @@
 """Every job on whole data folders, against its SQL or else against its guarantees."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from taglens.cli import find_jobs
 from taglens.plans.learners import linear_target_baseline, tags_from_score_vectors
 from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
-
-JOBS = find_jobs()
-
-# These read folders of real files, and have tests of their own.
-ON_FOLDERS = {"classify_jpegs", "ingest_files"}
+from tests.helpers import JOBS, sql_of
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-
-def sql_of(name):
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), name.upper(), None)
-    return None
-
-
 EXACT = [name for name in JOBS if sql_of(name)]
-OPEN = [name for name in JOBS if not sql_of(name) and name not in ON_FOLDERS]
+OPEN = [name for name in JOBS if not sql_of(name)]
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from taglens.models.forest import training
 from taglens.operators import archive, graph, ranking, similarity, suggestions, uploads
 from taglens.operators.components import EDGE_SCHEMA, connect_to_lowest
 from taglens.operators.salting import HotKeys
@@ -13,8 +14,7 @@ from taglens.sources import scratch
 from taglens.sources.tables import read_table
 from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
-from tests.helpers import final_plan, rows_of
-from tests.test_jobs import JOBS, sql_of
+from tests.helpers import JOBS, final_plan, rows_of, sql_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -119,3 +119,20 @@ def test_a_top_list_is_cut_before_the_shuffle(spark):
     rows = spark.range(9000).selectExpr("id % 3 AS key", "id")
     plan = final_plan(ranking.top_per_group(rows, ["key"], ["id"], 1000))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_training_survives_the_loss_of_cached_blocks_and_shuffles(spark, odd_dir, monkeypatch):
+    expected = rows_of(JOBS["train_forest"](spark, odd_dir))
+    cluster = spark._jvm.org.apache.spark.SparkEnv.get()
+    plan_level = training.plan_level
+
+    def lose_everything_then_plan(*arguments):
+        cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+        cached = list(spark._jsc.getPersistentRDDs())
+        assert cached
+        for rdd in cached:
+            cluster.blockManager().master().removeRdd(rdd, True)
+        return plan_level(*arguments)
+
+    monkeypatch.setattr(training, "plan_level", lose_everything_then_plan)
+    assert rows_of(JOBS["train_forest"](spark, odd_dir)) == expected

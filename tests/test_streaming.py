@@ -1,72 +1,74 @@
 """Each stream is stopped after a first delivery, made to repeat its last batch, and resumed."""
 
-import uuid
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from taglens.plans import streams
 from taglens.sources.store import Store
-from taglens.sources.tables import read_stream
-from taglens.streaming import monitors, uploads
-from tests.helpers import PercentModel, rows_of, table
+from tests.helpers import rows_of
 from tests.odd_tables import arrow_table, at, file_rows, jpeg
 
 
 @pytest.fixture
-def out(tmp_path):
-    return str(tmp_path / "out")
+def quarantine(spark, tmp_path):
+    return Store(spark, str(tmp_path / "out/quarantine"))
 
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, configure):
-    """Run `start(*streams)` over two deliveries, given per table as (first rows, later rows)."""
+    """Run a job over two deliveries, given per table as (first rows, later rows)."""
     configure("spark.sql.shuffle.partitions", "2")
 
-    def run(start, **deliveries):
+    def run(job, **deliveries):
         for turn in range(2):
             for name, rows in deliveries.items():
-                (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(arrow_table(name, rows[turn]), tmp_path / name / uuid.uuid4().hex)
+                landing = tmp_path / f"{name}.parquet"
+                landing.mkdir(exist_ok=True)
+                pq.write_table(arrow_table(name, rows[turn]), landing / f"delivery-{turn}")
             # A crash between storing a batch and recording it in the checkpoint.
             for record in tmp_path.glob("out/checkpoint/commits/*"):
                 record.unlink()
-            streams = (read_stream(spark, str(tmp_path / name), name) for name in deliveries)
-            result = start(*streams).finish()
+            result = job(spark, str(tmp_path), str(tmp_path / "out"))
         return result
 
     return run
 
 
-def test_vocabulary(run_with_a_crash, out):
+def test_vocabulary(run_with_a_crash):
     first = [("tags1.txt", at(5), 0, b"sky\nsky\nsea"), ("notes.txt", at(0), 0, b"sea")]
     later = [("tags2.txt", at(1), 0, b"red\r\nsky\r\n")]
     result = run_with_a_crash(
-        lambda files: uploads.follow_vocabulary(files, out, vocab_size=2), tag_files=(first, later)
+        partial(streams.follow_vocabulary, vocab_size=2), tag_files=(first, later)
     )
     rows = sorted(tuple(row.values()) for row in result.toArrow().to_pylist())
     assert rows == [(0, "sky", 3, 2, at(1), at(5)), (1, "red", 1, 1, at(1), at(1))]
 
 
-def test_classification(spark, run_with_a_crash, out):
-    labels = spark.sql("SELECT 1L AS class_id, 'one' AS name")
-    first = file_rows({"im1.jpg": jpeg(bytes([20, 80])), "im2.jpg": b"broken"})
-    later = file_rows({"im3.jpg": jpeg(bytes([60, 40])), "stray.jpg": b""})
+def test_classification(run_with_a_crash, quarantine):
+    # Each class is certain for an image that holds its own number as a byte.
+    model = [(n, 0.0, [1e4 * (byte == n) for byte in range(256)]) for n in range(2)]
+    class_map = [(1, "  target_class: 1"), (2, '  target_class_string: "n1"')]
+    first = file_rows({"im1.jpg": jpeg(b"\x01"), "im2.jpg": b"broken"})
+    later = file_rows({"im3.jpg": jpeg(b"\x00"), "stray.jpg": b""})
     result = run_with_a_crash(
-        lambda files: uploads.classify_arrivals(files, PercentModel(), labels, out, k=1),
+        partial(streams.classify_arrivals, k=1),
         image_files=(first, later),
+        model_weights=(model, []),
+        synset_lines=([(1, "n1\tone")], []),
+        class_map_lines=(class_map, []),
     )
-    assert rows_of(result) == [("im1.jpg", 1, "1", 1, 0.8, "one"), ("im3.jpg", 1, "3", 0, 0.6, "")]
-    assert rows_of(Store(spark, f"{out}/quarantine").read_all("path string")) == [("im2.jpg",)]
+    assert rows_of(result) == [("im1.jpg", 1, "1", 1, 1.0, "one"), ("im3.jpg", 1, "3", 0, 1.0, "")]
+    assert rows_of(quarantine.read_all("path string")) == [("im2.jpg",)]
 
 
-def test_waiting_files_survive_a_restart(run_with_a_crash, out):
+def test_waiting_files_survive_a_restart(run_with_a_crash):
     rows = file_rows(dict.fromkeys(["im1.jpg", "im3.jpg", "im2.jpg", "b/im3.jpg"], b""))
     images = rows[:2], rows[2:]
     tags = file_rows({"tags2.txt": b"a", "tags3.txt": b""}), [("tags1.txt", at(-1), 0, b"a\nb")]
-    result = run_with_a_crash(
-        lambda *streams: uploads.pair_arrivals(*streams, out), image_files=images, tag_files=tags
-    )
+    result = run_with_a_crash(streams.pair_arrivals, image_files=images, tag_files=tags)
     assert rows_of(result, "image_path", "tag_path", "lag_seconds", "n_tags") == [
         ("b/im3.jpg", "tags3.txt", 0, 0),
         ("im1.jpg", "tags1.txt", -3600, 2),
@@ -75,23 +77,20 @@ def test_waiting_files_survive_a_restart(run_with_a_crash, out):
     ]
 
 
-def test_changes(spark, run_with_a_crash, out):
+def test_changes(run_with_a_crash, quarantine):
     first = [(2, "a", "delete", at(2), None), (3, "b", "touch", at(1), None)]
     later = [*first, (1, "a", "put", at(1), b"late"), (4, "c", "put", at(1), b"")]
-    result = run_with_a_crash(
-        lambda changes: uploads.follow_changes(changes, out), file_changes=(first, later)
-    )
+    result = run_with_a_crash(streams.follow_changes, file_changes=(first, later))
     states = rows_of(result, "path", "change_id", "is_deleted", "n_changes")
     assert states == [("a", 2, True, 2), ("c", 4, False, 1)]
-    assert rows_of(Store(spark, f"{out}/quarantine").read_all("change_id bigint")) == [(3,)]
+    assert rows_of(quarantine.read_all("change_id bigint")) == [(3,)]
 
 
-def test_class_support(run_with_a_crash, out):
+def test_class_support(run_with_a_crash):
     first = [(1, 7, 0.5, at(3)), (2, 7, 1.0, at(3)), (3, 7, None, at(3))]
     later = [*first, (4, 7, 0.25, at(1)), (5, 7, 0.5, None)]
     result = run_with_a_crash(
-        lambda scores: monitors.follow_class_support(scores, out, min_support=2),
-        photo_scores=(first, later),
+        partial(streams.follow_class_support, min_support=2), photo_scores=(first, later)
     )
     assert rows_of(result) == [
         (7, date(2024, 12, 31), 1, 0.25, 1, False),
@@ -99,23 +98,20 @@ def test_class_support(run_with_a_crash, out):
     ]
 
 
-def test_tags_by_class(spark, run_with_a_crash, out):
+def test_tags_by_class(run_with_a_crash):
     uses = [(1, 0, "sky", None), (1, 0, "sky", None), (2, 0, "sky", None), (2, 1, "sky", None)]
-    tags = table(spark, "photo_tags", uses)
     first = [(1, 7, 1.0, None), (1, 8, 0.9, None)]
     later = [*first, (2, 7, 0.625, None), (2, 8, 0.5, None)]
     result = run_with_a_crash(
-        lambda scores: monitors.follow_tags_by_class(scores, tags, out), photo_scores=(first, later)
+        streams.follow_tags_by_class, photo_tags=(uses, []), photo_scores=(first, later)
     )
     assert rows_of(result) == [(7, 0, "sky", 3, 0.75, 3)]
 
 
-def test_model_quality_counts_equal_rows_again(run_with_a_crash, out):
+def test_model_quality_counts_equal_rows_again(run_with_a_crash):
     first = [(7, 1.0, None, 1.0, at(1)), (7, 1.0, None, 0.0, None)]
     later = [*first, (7, 0.0, None, 0.0, at(1)), (7, 0.0, None, 1.0, at(3))]
-    result = run_with_a_crash(
-        lambda cases: monitors.follow_model_quality(cases, out), scored_labels=(first, later)
-    )
+    result = run_with_a_crash(streams.follow_model_quality, scored_labels=(first, later))
     assert rows_of(result) == [
         (7, date(2024, 12, 1), 2, 0, 0, 1, 1.0),
         (7, date(2025, 1, 1), 0, 0, 1, 0, None),
