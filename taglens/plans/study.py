@@ -153,7 +153,7 @@ class Study:
     def classified_images(self) -> DataFrame:
         """The best classes, or else the problem, of each image that has a vocabulary tag."""
         classifier = self.classifier
-        if "index" in self.store.finished():
+        if self.store.find("index"):
             images = self.index.where("is_lead")
         else:
             images = uploads.keyed_images(self.image_files).withColumnRenamed("path", "image_path")

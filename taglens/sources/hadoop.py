@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,10 +28,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, in order."""
-    file_system, location = _open(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in order; none if there is no such folder."""
+    file_system, location = _open(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # Joined in the JVM, a long listing costs one call and not several per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

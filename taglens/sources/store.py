@@ -3,7 +3,7 @@
 import hashlib
 import itertools
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +40,27 @@ class Store:
         """The path of an entry of this folder."""
         return f"{self.folder}/{name}"
 
+    def each_finished(self, prefix: str = "") -> Iterator[tuple[str, str]]:
+        """The name and folder of each finished table, last name first, checked only as needed."""
+        for attempt in reversed(hadoop.list_names(self.spark, self.folder)):
+            marker = self.path(f"{attempt}/{FINISHED_MARKER}")
+            is_candidate = attempt.startswith(prefix) and not attempt.startswith("_")
+            if is_candidate and hadoop.exists(self.spark, marker):
+                yield attempt.partition(RETRY_SUFFIX)[0], self.path(attempt)
+
     def finished(self) -> dict[str, str]:
         """The folder of each finished table, by name."""
-        markers = hadoop.glob(self.spark, self.path(f"*/{FINISHED_MARKER}"))
-        attempts = (marker.split("/")[-2] for marker in markers)
-        return {attempt.partition(RETRY_SUFFIX)[0]: self.path(attempt) for attempt in attempts}
+        return dict(self.each_finished())
+
+    def find(self, name: str) -> str | None:
+        """The folder of a table, if it is finished."""
+        return dict(self.each_finished(name)).get(name)
 
     def read(self, name: str) -> DataFrame:
         """A finished table."""
-        finished = self.finished()
-        if name not in finished:
-            raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
-        return self.spark.read.parquet(finished[name])
+        if path := self.find(name):
+            return self.spark.read.parquet(path)
+        raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
 
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The rows of all finished tables, for a store that holds the parts of one table."""
@@ -59,7 +68,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Store a new table and return it as read back."""
-        if name in self.finished():
+        if self.find(name):
             raise FileExistsError(f"{self.folder} already holds the table {name!r}")
         retries = (f"{name}{RETRY_SUFFIX}{number}" for number in itertools.count(1))
         paths = map(self.path, itertools.chain([name], retries))
@@ -73,14 +82,15 @@ class Store:
 
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if an earlier run finished it; otherwise build and store it."""
-        return self.read(name) if name in self.finished() else self.write(name, build())
+        return self.read(name) if self.find(name) else self.write(name, build())
 
     def claim(self, settings: Mapping[str, object], topic: str = "settings") -> None:
         """Record a run's settings, and refuse to resume a run that had other ones."""
         text = json.dumps(settings, sort_keys=True, indent=2, default=str)
         name = f"_{topic}-{hashlib.sha256(text.encode()).hexdigest()[:16]}.json"
-        recorded = hadoop.glob(self.spark, self.path(f"_{topic}-*.json"))
+        present = hadoop.list_names(self.spark, self.folder)
+        recorded = [each for each in present if each.startswith(f"_{topic}-")]
         if not recorded:
             hadoop.write_text(self.spark, self.path(name), text)
-        elif not recorded[0].endswith(name):
+        elif name not in recorded:
             raise ValueError(f"{self.folder} belongs to a run with other settings: {recorded[0]}")

@@ -12,6 +12,10 @@ from taglens.sources.store import Store
 # Folds the rows of later updates into the rows of a snapshot.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The two kinds of folder. By name, a version's snapshot comes after its update.
+UPDATE = "update"
+WHOLE = "whole"
+
 
 def replacing(key: str, recency: Callable[[], Column]) -> Merge:
     """Updates replace the stored row of their key; among updates the most recent one wins."""
@@ -36,12 +40,16 @@ def combining(keys: Sequence[str], aggregates: Mapping[str, Callable[[str], Colu
     return merge
 
 
+def _name(version: int, kind: str) -> str:
+    return f"{version:08d}-{kind}"
+
+
 class VersionedTable:
     """Numbered updates, which are merged when the table is read.
 
     Writing a version costs only its own rows. After every `snapshot_every` updates the whole
     table is stored as well, and reads start from there. A version exists completely or not at
-    all, and old versions stay readable.
+    all. Old versions stay readable until someone removes the folders before the last snapshot.
     """
 
     def __init__(self, store: Store, schema: str, merge: Merge, snapshot_every: int = 32):
@@ -50,28 +58,23 @@ class VersionedTable:
         self.merge = merge
         self.snapshot_every = snapshot_every
 
-    def _folders(self, kind: str, up_to: int | None = None) -> dict[int, str]:
-        """The folders of the updates or of the snapshots by version, oldest first."""
-        folders = sorted(
-            (int(name.removeprefix(f"{kind}-")), path)
-            for name, path in self.store.finished().items()
-            if name.startswith(kind)
-        )
-        return {number: path for number, path in folders if up_to is None or number <= up_to}
-
     def _chain(self, version: int | None) -> list[str]:
         """The last full copy of the table, then the updates since. The first update is a copy."""
-        snapshots = self._folders("snapshot", version)
-        start = max(snapshots, default=-1)
-        updates = [path for n, path in self._folders("update", version).items() if n > start]
-        return [snapshots[start], *updates] if snapshots else updates
+        chain = []
+        for name, path in self.store.each_finished():
+            number, kind = name.split("-")
+            if version is None or int(number) <= version:
+                chain.insert(0, path)
+                if kind == WHOLE:
+                    break
+        return chain
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(*paths)
 
     def latest_version(self) -> int:
         """The number of the newest version, or -1 if nothing is stored yet."""
-        return max(self._folders("update"), default=-1)
+        return next((int(name.split("-")[0]) for name, _ in self.store.each_finished()), -1)
 
     def has_version(self, version: int) -> bool:
         """Whether the table has reached a version."""
@@ -79,7 +82,7 @@ class VersionedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows of one update."""
-        return self._scan([self._folders("update")[version]])
+        return self._scan([self.store.find(_name(version, UPDATE))])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
@@ -93,6 +96,6 @@ class VersionedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        self.store.write(f"update-{version:08d}", rows.to(StructType.fromDDL(self.schema)))
+        self.store.write(_name(version, UPDATE), rows.to(StructType.fromDDL(self.schema)))
         if len(self._chain(version)) > self.snapshot_every:
-            self.store.write(f"snapshot-{version:08d}", self.read(version))
+            self.store.write(_name(version, WHOLE), self.read(version))

@@ -94,7 +94,7 @@ def classify_arrivals(
 
     images = keyed_images(image_files).select("path", "item_id", "content")
     query = for_each_batch(
-        images, store, trigger, lambda number: _part(number) in predictions.finished(), write
+        images, store, trigger, lambda number: bool(predictions.find(_part(number))), write
     )
     return Feed(query, lambda: predictions.read_all(PREDICTION_SCHEMA))
 

@@ -52,7 +52,7 @@ def test_versions_merge_across_snapshots(spark, tmp_path, merge, expected):
     assert table.latest_version() == -1 and table.read().isEmpty()
     for version in (0, 1, 1, 2, 3, 4):
         table.update(spark.sql(f"SELECT {version % 2} AS key, {version} AS n"), version)
-    assert (tmp_path / "snapshot-00000003").exists()
+    assert (tmp_path / "00000003-whole").exists()
     assert rows_of(table.read()) == expected
     assert rows_of(table.read(version=1)) == [(0, 0), (1, 1)]
 
