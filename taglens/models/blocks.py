@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from taglens.functions.batches import list_entries, list_lengths, rebatch
+from taglens.functions.batches import rebatch
+from taglens.functions.tag_index import TagIndex, index_tags
 from taglens.sources.scratch import cached
 
 # What a learner needs to know of a row. Its features hold `score` at `tag_ids` and 0 elsewhere.
@@ -18,69 +19,35 @@ COLUMNS = ("ticket", "class_id", "score", "tag_ids")
 ROWS_PER_BLOCK = 200_000
 
 ARRAY_TYPES = {
-    "tickets": np.uint32,
-    "class_ids": np.int64,
-    "scores": np.float64,
     "tags": np.int32,
     "row_starts": np.int32,
     "rows": np.int64,
     "tag_starts": np.int32,
+    "tickets": np.uint32,
+    "class_ids": np.int64,
+    "scores": np.float64,
 }
 
 
 @dataclass(frozen=True)
-class Block:
-    """Sparse rows that can be looked up both ways: `tags` by row, and `rows` by tag."""
+class Block(TagIndex):
+    """Indexed tag sets, with the rest of what is known about each row."""
 
     tickets: np.ndarray
     class_ids: np.ndarray
     scores: np.ndarray
-    tags: np.ndarray
-    row_starts: np.ndarray
-    rows: np.ndarray
-    tag_starts: np.ndarray
 
     @classmethod
     def index(cls, batch: pa.RecordBatch, width: int) -> Self:
         """Index a batch that has the `COLUMNS`."""
-        rows, tags = list_entries(batch["tag_ids"])
-        tags = tags.to_numpy().astype(np.min_scalar_type(width))
         arrays = {
+            **vars(index_tags(batch["tag_ids"], width)),
             "tickets": batch["ticket"].to_numpy(),
             "class_ids": batch["class_id"].fill_null(-1).to_numpy(),
             "scores": batch["score"].to_numpy(),
-            "tags": tags,
-            "row_starts": np.cumulative_sum(list_lengths(batch["tag_ids"]), include_initial=True),
-            "rows": rows[tags.argsort(kind="stable")],
-            "tag_starts": np.cumulative_sum(np.bincount(tags, None, width), include_initial=True),
         }
         return cls(**{name: arrays[name].astype(kind) for name, kind in ARRAY_TYPES.items()})
 
-    def __len__(self) -> int:
-        return len(self.scores)
-
-    @property
-    def width(self) -> int:
-        """The number of features."""
-        return len(self.tag_starts) - 1
-
-    def tags_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tags of the given rows one after another, and how many each row has."""
-        ends = self.row_starts.take(rows + 1)
-        lengths = ends - self.row_starts.take(rows)
-        shifts = (ends - lengths.cumsum()).repeat(lengths)
-        return self.tags.take(np.arange(len(shifts)) + shifts), lengths
-
-    def rows_with(self, tag: int) -> np.ndarray:
-        """The rows that have a tag."""
-        return self.rows[self.tag_starts[tag] : self.tag_starts[tag + 1]]
-
-    def rows_of(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the given tags one after another, and how many each tag has."""
-        starts, ends = self.tag_starts.take(tags), self.tag_starts.take(tags + 1)
-        spans = [self.rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.concatenate(spans), ends - starts
-
 
 def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
     """The rows as one row per `Block`, indexed once and kept for as many passes as are needed.

@@ -1,17 +1,22 @@
 """How tags are used in the archive, and what that means for the vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import VOCAB_SIZE
+from taglens.functions.batches import rebatch
 from taglens.functions.dates import utc_month
+from taglens.functions.tag_index import index_tags
 from taglens.operators.archive import tag_uses
 from taglens.operators.ranking import number_rows, top_per_group
 from taglens.operators.vocabulary import count_tags
 
 POSITION_BITS = 64
+PHOTOS_PER_CHUNK = 500_000
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
@@ -110,17 +115,30 @@ def monthly_drift(tags: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     )
 
 
+def _count_companions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tag of a chunk of photos, how often itself and each lower tag id go with it."""
+    for chunk in rebatch(batches, PHOTOS_PER_CHUNK):
+        index, found = index_tags(chunk["tag_ids"]), [np.empty((3, 0), np.int64)]
+        for tag in range(index.width):
+            companions, _ = index.tags_of(index.rows_with(tag))
+            counts = np.bincount(companions)[: tag + 1]
+            (others,) = counts.nonzero()
+            found.append([others, np.full_like(others, tag), counts[others]])
+        yield pa.record_batch(list(np.hstack(found)), ["a", "b", "n"])
+
+
 def cooccurrence(tag_sets: DataFrame, min_photos: int = 1) -> DataFrame:
     """The pairs of vocabulary tags on more than `min_photos` photos, with their Jaccard index.
 
-    Pairs are counted in the task that finds them, so a task shuffles at most one row per pair of
-    the vocabulary, however many photos it reads. A tag paired with itself gives its own count.
+    A photo's pairs never become rows, since one with hundreds of tags has very many. Each chunk of
+    photos is counted in place and gives at most one row per pair of the vocabulary. A tag paired
+    with itself gives its own count.
     """
     counts = (
-        tag_sets.select("tag_ids", F.posexplode("tag_ids").alias("place", "tag_id_a"))
-        .selectExpr("tag_id_a", "explode(slice(tag_ids, place + 1, size(tag_ids))) AS tag_id_b")
-        .groupBy("tag_id_a", "tag_id_b")
-        .agg(F.count("*").alias("n_both"))
+        tag_sets.select("tag_ids")
+        .mapInArrow(_count_companions, "a bigint, b bigint, n bigint")
+        .groupBy(F.expr("int(a) AS tag_id_a"), F.expr("int(b) AS tag_id_b"))
+        .agg(F.sum("n").alias("n_both"))
         .where(F.col("n_both") > min_photos)
     )
     return (
