@@ -49,6 +49,7 @@ def cluster_photos(
     model = learner.setPredictionCol("cluster").fit(points)
     # |x - m|^2 = |m|^2 + the sum of (1 - 2m) over the photo's tags.
     distance = "aggregate(tag_ids, squared_norm, (total, tag) -> total + 1 - 2 * mean[tag])"
+    # The means are k rows, so they are safe to broadcast.
     return (
         model.transform(with_sparse_features(photos, width, F.lit(1.0)))
         .join(F.broadcast(_cluster_means(model.transform(points), width)), "cluster")

@@ -1,5 +1,8 @@
 """Jobs that judge the class models by their stored test cases."""
 
+from collections.abc import Iterable
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taglens.defaults import SEED
@@ -7,12 +10,15 @@ from taglens.operators import evaluation
 from taglens.sources.tables import read_table
 
 
-def holdout_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_areas(spark: SparkSession, data_dir: str | Iterable[tuple[float, float]]) -> DataFrame:
     """Give each model's confusion counts and both curve areas from its 0/1 predictions.
 
-    One row per class. The areas are null unless its cases have both labels.
+    One row per class. The areas are null unless its cases have both labels. A list of
+    (prediction, label) pairs may stand in for the data folder, and counts as class 0.
     """
-    return evaluation.vote_areas(read_table(spark, data_dir, "scored_labels"))
+    if isinstance(data_dir, str | PathLike):
+        return evaluation.vote_areas(read_table(spark, data_dir, "scored_labels"))
+    return evaluation.vote_areas(evaluation.cases_from_pairs(spark, data_dir))
 
 
 def holdout_area_intervals(

@@ -12,7 +12,7 @@ from taglens.sources.tables import SCHEMAS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"max_temp_directory_size": "1GB"})
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():

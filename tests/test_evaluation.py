@@ -4,12 +4,13 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from taglens.operators import evaluation
+from taglens.plans.evaluation import holdout_areas
 from taglens.sources.tables import read_table
 
 
 def test_areas_of_a_literal_list(spark):
     pairs = [(1, 1)] * 6 + [(1, 0)] + [(0, 1)] * 6 + [(0, 0)] * 8
-    row = evaluation.vote_areas(evaluation.cases_from_pairs(spark, pairs)).first()
+    row = holdout_areas(spark, pairs).first()
     assert (row.tp, row.fp, row.fn, row.tn) == (6, 1, 6, 8)
     assert (row.area_under_pr, row.area_under_roc) == pytest.approx((11 / 14, 25 / 36))
 
