@@ -1,14 +1,38 @@
 """One model that predicts a photo's best class, among all classes, from its tags alone."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.defaults import TRAIN_FRACTION
+from taglens.functions.batches import list_lengths, slices, sparse_product
 from taglens.operators.features import train_test_split, with_sparse_features, with_ticket
 from taglens.sources.scratch import materialize
 
+PHOTOS_PER_BATCH = 1024
+GRID = 2**24
+
+
+def _answer(photos: DataFrame, model: NaiveBayesModel, classes: np.ndarray) -> DataFrame:
+    """Add `predicted_class` by matrix products, which beat the model's row-by-row `transform`."""
+    # On a binary grid all sums are exact, so equal tag sets get equal answers in any batch.
+    by_tag = np.ascontiguousarray(np.rint(model.theta.toArray().T * GRID) / GRID)
+    priors = model.pi.toArray()
+
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, PHOTOS_PER_BATCH):
+            lengths, tags = list_lengths(batch["tag_ids"]), batch["tag_ids"].flatten().to_numpy()
+            evidence = sparse_product(lengths, tags, np.ones(len(tags)), by_tag)
+            evidence += priors
+            yield batch.append_column("predicted_class", pa.array(classes[evidence.argmax(axis=1)]))
+
+    return photos.mapInArrow(likeliest, f"{photos.schema.toDDL()}, predicted_class bigint")
+
 
 def predict_best_class(
     labelled: DataFrame, width: int, train_fraction: float = TRAIN_FRACTION, smoothing: float = 0.03
@@ -18,21 +42,15 @@ def predict_best_class(
     Naive Bayes learns any number of classes in a single pass. Most classes have few photos
     against a thousand tags, so the usual smoothing of 1 would drown their evidence.
     """
-    split = train_test_split(with_ticket(labelled, "photo_id"), train_fraction)
-    photos = materialize(with_sparse_features(split, width, F.lit(1.0)).drop("tag_ids"))
-    train = photos.where("is_train")
+    photos = materialize(train_test_split(with_ticket(labelled, "photo_id"), train_fraction))
+    train = photos.where("is_train").select("class_id", "tag_ids")
     indexer = StringIndexer(inputCol="class_id", outputCol="label").fit(train)
-    classes = list(indexer.labelsArray[0])
-    if classes:
-        learner = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")
-        predicted = learner.fit(indexer.transform(train)).transform(photos)
-        to_class = IndexToString(inputCol="prediction", outputCol="answer", labels=classes)
-        answered = to_class.transform(predicted)
+    classes = np.array(indexer.labelsArray[0], np.int64)
+    if len(classes):
+        examples = indexer.transform(with_sparse_features(train, width, F.lit(1.0)))
+        answered = _answer(photos, NaiveBayes(smoothing=smoothing).fit(examples), classes)
     else:
-        answered = photos.withColumn("answer", F.lit(None))
+        answered = photos.selectExpr("*", "bigint(NULL) AS predicted_class")
     return answered.selectExpr(
-        "photo_id",
-        "class_id AS best_class",
-        "NOT is_train AS is_test",
-        "bigint(answer) AS predicted_class",
+        "photo_id", "class_id AS best_class", "NOT is_train AS is_test", "predicted_class"
     )
