@@ -69,8 +69,9 @@ def follow_tags_by_class(
     store = Store(scores.sparkSession, out_dir)
     store.claim({"vocab_size": vocab_size, "min_score": min_score})
     vocabulary = store.resume("vocabulary", lambda: archive_vocabulary(tags, vocab_size))
-    coded = with_tag_ids(tags, vocabulary).select("photo_id", "pos", "tag_id")
-    uses = store.resume("tag_uses", coded.distinct)
+    # Counted by tag, even a huge photo has no more rows than the vocabulary.
+    by_tag = with_tag_ids(tags, vocabulary).groupBy("photo_id", "tag_id")
+    uses = store.resume("tag_uses", lambda: by_tag.agg(F.count_distinct("pos").alias("n")))
     pairs = VersionedTable(
         store.child("pair_counts"),
         "class_id bigint, tag_id int, n_pairs bigint, total double",
@@ -82,7 +83,7 @@ def follow_tags_by_class(
             # Once Spark knows the batch's size, it can broadcast it and leave the tags unshuffled.
             batch.count()
             by_pair = batch.join(uses, "photo_id").groupBy("class_id", "tag_id")
-            sums = by_pair.agg(F.count("*").alias("n_pairs"), F.sum("score").alias("total"))
+            sums = by_pair.agg(F.sum("n").alias("n_pairs"), F.expr("sum(n * score) AS total"))
             pairs.update(sums, number)
 
     def read() -> DataFrame:
