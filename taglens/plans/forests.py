@@ -75,7 +75,7 @@ def train_forest(
     """Train and store each target's forest, and describe every tree.
 
     One row per `target` and `tree`: its depth, its leaves and those that vote 1, the rows in its
-    sample, and the impurity it removes.
+    sample, and the impurity it removes. A target with no positive training row has no trees.
     """
     rows = materialize(_observations(spark, data_dir, vocab_size, settings))
     forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
