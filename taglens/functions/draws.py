@@ -28,6 +28,16 @@ def multiplier(*labels: object) -> int:
     return int.from_bytes(digest) >> 1 | 1
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Integers as evenly spread `uint64` hashes, by the finaliser of SplitMix64."""
+    mixed = values.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
 def draw(tickets: np.ndarray, factor: int) -> np.ndarray:
     """The draws of `uint32` tickets under one multiplier."""
     return tickets * np.uint32(factor)

@@ -1,57 +1,84 @@
-"""Connected components of a graph between classes, given as (high, low) edges with high > low."""
+"""Connected components of a graph, given as (high, low) edges with high > low.
 
+Two steps alternate, as in the star contraction of Kiveris et al. (2014). The edges of a bucket of
+nodes are merged in one task, and then every edge jumps from its lower end to that node's parent.
+The edges into a hub are spread by their other ends, so a giant component burdens no single task.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.sources.scratch import fetch_if_small, materialize
+from taglens.functions.batches import rebatch
+from taglens.operators.buckets import bucket_count, bucket_of, each_bucket
+from taglens.sources.scratch import measure, release
 
-EDGE_SCHEMA = "high bigint, low bigint"
+EDGES_PER_TASK = 1_000_000
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step (Kiveris et al., 2014), which keep the components."""
-    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-    lowest = F.least("node", F.min("other").over(Window.partitionBy("node")))
-    large_star = both_ways.withColumn("low", lowest).where("other > node").select("other", "low")
-    return (
-        large_star.withColumn("lowest", F.min("low").over(Window.partitionBy("other")))
-        .selectExpr("explode(array(other, low)) AS high", "lowest AS low")
-        .where("high > low")
-        .distinct()
-    )
+def lowest_reachable(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of one task as stars: (node, the lowest node it reaches), if that is another."""
+    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    has_parent = parent != np.arange(len(nodes))
+    return nodes[has_parent], nodes[parent[has_parent]]
+
 
+def _stars(edges: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    high, low = lowest_reachable(edges["high"].to_numpy(), edges["low"].to_numpy())
+    return high, low, np.full(len(high), np.any(edges["jumped"]))
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node with an edge down has no other edge, so that only stars are left."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    unsettled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
-    return unsettled.where("unsettled").isEmpty()
 
+def _merge_by_node(edges: DataFrame, n_buckets: int) -> DataFrame:
+    """Merge the edges bucket by bucket. A node's own bucket gives it the edge that `is_parent`."""
 
-def _settle_locally(edges: pa.Table) -> pa.Table:
-    parents: dict[int, int] = {}
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, EDGES_PER_TASK):
+            high, low, jumped = _stars(batch)
+            bucket = bucket_of(high, n_buckets)
+            yield pa.record_batch({"high": high, "low": low, "jumped": jumped, "bucket": bucket})
 
-    def root(node: int) -> int:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
+    def merge(bucket: pa.Table) -> pa.Table:
+        high, low, jumped = _stars(bucket)
+        is_parent = bucket_of(high, n_buckets) == bucket["bucket"][0].as_py()
+        return pa.table({"high": high, "low": low, "jumped": jumped, "is_parent": is_parent})
 
-    for high, low in zip(edges["high"].to_pylist(), edges["low"].to_pylist()):
-        low, high = sorted((root(high), root(low)))
-        if high != low:
-            parents[high] = low
-    return pa.table([list(parents), [root(node) for node in parents]], schema=edges.schema)
+    combined = edges.mapInArrow(combine, "high long, low long, jumped boolean, bucket int")
+    return each_bucket(combined, merge, "high long, low long, jumped boolean, is_parent boolean")
+
+
+def _jump(edges: DataFrame) -> DataFrame:
+    parents = edges.where("is_parent").selectExpr("high AS low", "low AS parent")
+    return edges.join(parents, "low", "left").selectExpr(
+        "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS jumped"
+    )
 
 
 def connect_to_lowest(edges: DataFrame) -> DataFrame:
     """One edge from each node to the lowest node of its component, which itself has none.
 
-    The cluster contracts the graph until it is settled or small enough to finish in one place.
+    The edges are read twice, so they should be stored or cheap. Only the last step's output stays
+    in the shared folder.
     """
-    while (small := fetch_if_small(edges)) is None:
-        edges = materialize(_contract(edges))
-        if _is_settled(edges):
-            return edges
-    return edges.sparkSession.createDataFrame(_settle_locally(small), EDGE_SCHEMA)
+    spark = edges.sparkSession
+    pending = edges.selectExpr("bigint(high) AS high", "bigint(low) AS low", "false AS jumped")
+    n_edges, was_forest, earlier = edges.count(), False, []
+    while True:
+        merged, n_edges, n_jumped, n_loose = measure(
+            _merge_by_node(pending, bucket_count(spark, n_edges, EDGES_PER_TASK)),
+            *("count(*)", "count_if(jumped)", "count_if(NOT is_parent)"),
+        )
+        release(*earlier)
+        if not n_edges or (was_forest and not n_jumped):
+            return merged.select("high", "low")
+        pending, was_forest, earlier = _jump(merged), not n_loose, [merged]

@@ -56,3 +56,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made, with all that it holds."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)

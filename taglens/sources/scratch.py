@@ -3,14 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from taglens.session import default_settings
 from taglens.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,6 +24,9 @@ SMALL_BYTES = 32 * 2**20
 # This application's own subfolder of each shared folder that it has used.
 _scratch_folders: dict[str, str] = {}
 
+# The folder that `materialize` made for each result. Nothing else is ever released.
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as the cluster names it.
@@ -61,7 +66,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def measure(rows: DataFrame, *aggregates: Column | str) -> tuple:
+    """Materialize the rows, and return them followed by aggregates taken in the same pass.
+
+    An aggregate is a column or SQL text. Over no rows, a sum or a maximum is 0.
+    """
+    observation = Observation()
+    columns = (F.expr(each) if isinstance(each, str) else each for each in aggregates)
+    named = {f"value_{place}": column for place, column in enumerate(columns)}
+    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    values = observation.get
+    return stored, *(values[name] or 0 for name in named)
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files of materialized results that nothing will read again."""
+    for stored in results:
+        if path := _materialized.pop(stored, None):
+            hadoop.remove_folder(stored.sparkSession, path)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each query's shuffle files are removed as soon as the query ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return default_settings(spark, {setting: "true"})
 
 
 @contextmanager
@@ -79,28 +112,47 @@ def literal_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
-def fetch_if_small(
+def _n_bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+        case StructType():
+            return sum(_n_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType(elementType=element):
+            header = F.lit(16).cast("long")
+            total = F.aggregate(value, header, lambda size, item: size + _n_bytes(item, element))
+            return F.coalesce(total, header)
+    return F.lit(8)
+
+
+def _materialize_and_size(
     rows: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> pa.Table | None:
-    """All the rows as an Arrow table, or None if they exceed either limit."""
+) -> tuple[DataFrame, bool]:
+    """The rows, computed once and stored, and whether they are within both limits."""
     max_rows = SMALL_ROWS if max_rows is None else max_rows
     max_bytes = SMALL_BYTES if max_bytes is None else max_bytes
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= max_bytes else None
+    row_bytes = sum(_n_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    stored, n_rows, n_bytes = measure(rows, "count(*)", F.sum(row_bytes))
+    return stored, n_rows <= max_rows and n_bytes <= max_bytes
 
 
-def _local_copy(rows: DataFrame) -> DataFrame | None:
-    table = fetch_if_small(rows)
-    return None if table is None else rows.sparkSession.createDataFrame(table, rows.schema)
+def fetch_if_small(
+    rows: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> pa.Table | None:
+    """All the rows as an Arrow table. If they exceed either limit, none is fetched."""
+    stored, is_small = _materialize_and_size(rows, max_rows, max_bytes)
+    table = stored.toArrow() if is_small else None
+    release(stored)
+    return table
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows that are usually few, for use in several places. Many are materialized."""
-    copy = _local_copy(rows)
-    return materialize(rows) if copy is None else copy
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A materialized join side, which is broadcast if it proves small."""
+    stored, is_small = _materialize_and_size(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A join side that is broadcast if it proves small, and is materialized otherwise."""
-    copy = _local_copy(rows)
-    return materialize(rows) if copy is None else F.broadcast(copy)
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute rows that are usually few, for use in several places."""
+    return materialize(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taglens.models.forest import training
 from taglens.operators import archive, graph, ranking, similarity, suggestions, uploads
-from taglens.operators.components import EDGE_SCHEMA, connect_to_lowest
+from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import HotKeys
 from taglens.sources import scratch
 from taglens.sources.tables import read_table
@@ -95,7 +95,7 @@ def test_components_of_long_chains(spark, monkeypatch, small_rows):
     chains = [nodes[:40], nodes[40:58], nodes[58:]]
     edges = [(max(pair), min(pair)) for chain in chains for pair in itertools.pairwise(chain)]
     expected = sorted((node, min(chain)) for chain in chains for node in chain if node > min(chain))
-    assert rows_of(connect_to_lowest(spark.createDataFrame(edges, EDGE_SCHEMA))) == expected
+    assert rows_of(connect_to_lowest(spark.createDataFrame(edges, "high long, low long"))) == expected
 
 
 @pytest.mark.parametrize("join", [uploads.join_images_tags, uploads.tagged_images])
