@@ -22,3 +22,6 @@ SEED = 42
 
 # Lists of unbounded length are cut into rows of this many elements.
 PAGE_SIZE = 1000
+
+# Images are classified and stored in batches of this many bytes, the most that a stop can undo.
+BYTES_PER_BATCH = 256 * 2**30

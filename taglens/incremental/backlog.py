@@ -1,9 +1,8 @@
 """Classifying a whole collection in batches, so that a stop costs at most one batch."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from taglens.defaults import TOP_K
+from taglens.defaults import BYTES_PER_BATCH, TOP_K
 from taglens.operators.classification import (
     TOP_TYPE,
     Classifier,
@@ -12,19 +11,12 @@ from taglens.operators.classification import (
     explode_predictions,
 )
 from taglens.operators.uploads import keyed_images
+from taglens.sources.file_sets import FileSet
+from taglens.sources.scratch import materialize, release
 from taglens.sources.store import Store
 
 SCHEMA = f"path string, item_id string, problem string, top {TOP_TYPE}"
 
-# With this many table files per batch on average, whole files make batches of similar size.
-MIN_FILES_PER_BATCH = 4
-
-
-def _batch_number(image_files: DataFrame, n_batches: int) -> Column:
-    """Divide by table file where there are enough, because a batch then reads only its own."""
-    by_file = len(image_files.inputFiles()) >= MIN_FILES_PER_BATCH * n_batches
-    return F.pmod(F.xxhash64("_metadata.file_path" if by_file else "path"), n_batches)
-
 
 class ClassificationBacklog:
     """The images classified so far, and the work of adding the rest.
@@ -40,38 +32,38 @@ class ClassificationBacklog:
         self.classifier = classifier
         self.k = k
 
-    def _quarantine_broken(self) -> None:
-        for part in sorted(self.classified.finished().keys() - self.quarantine.finished().keys()):
-            self.quarantine.write(part, broken_images(self.classified.read(part)))
-
     def work_off(
-        self, image_files: DataFrame, n_batches: int, max_batches: int | None = None
+        self,
+        files: FileSet,
+        images: DataFrame,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+        max_batches: int | None = None,
     ) -> int:
         """Classify and store up to `max_batches` batches, and return how many are left.
 
-        `image_files` must be a table read straight from files.
+        `images` are the rows of the files' listing that need classes. No other file is scored.
         """
-        images = keyed_images(image_files).select(
-            "path", "item_id", "content", _batch_number(image_files, n_batches).alias("batch")
-        )
-        done = self.classified.read_all(SCHEMA).selectExpr("path", "true AS is_done")
-        unfinished = sorted(
-            images.join(done, "path", "left")
-            .groupBy("batch")
-            .agg(F.count("*").alias("n"), F.count("is_done").alias("n_done"))
-            .where("n_done < n")
-            .collect()
-        )
-        chosen = unfinished[:max_batches]
-        for batch in chosen:
-            todo = images.where(F.col("batch") == batch.batch).drop("batch")
-            if batch.n_done:
-                todo = todo.join(done, "path", "left_anti")
-            self.classified.write_part(classify(todo, self.classifier, self.k))
-        self._quarantine_broken()
-        return len(unfinished) - len(chosen)
+        if self.classified.finished():
+            images = images.join(self.read(), "path", "left_anti")
+        todo = materialize(images)
+        batches = files.in_batches(todo, bytes_per_batch)
+        chosen = batches[:max_batches]
+        for read_batch in chosen:
+            batch = keyed_images(read_batch()).select("path", "item_id", "content")
+            self.classified.write_part(classify(batch, self.classifier, self.k))
+        release(todo)
+        return len(batches) - len(chosen)
+
+    def quarantine_broken(self) -> None:
+        """Add the broken images of the batches stored so far to the quarantine, each once."""
+        for part in sorted(self.classified.finished().keys() - self.quarantine.finished().keys()):
+            self.quarantine.write(part, broken_images(self.classified.read(part)))
+
+    def read(self) -> DataFrame:
+        """Each image stored so far, with its best classes or its problem."""
+        return self.classified.read_all(SCHEMA)
 
     def predictions(self) -> DataFrame:
         """(path, rank, item_id, class_id, score) of the images stored so far."""
-        stored = explode_predictions(self.classified.read_all(SCHEMA))
+        stored = explode_predictions(self.read())
         return stored.select("path", "rank", "item_id", "class_id", "score")

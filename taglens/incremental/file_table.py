@@ -12,6 +12,7 @@ from taglens.operators.changes import (
     newer_than_stored,
     recency,
 )
+from taglens.sources.file_sets import PackedFiles, stored_in
 from taglens.sources.folders import list_files, read_files
 from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
@@ -49,6 +50,12 @@ class FileTable:
         """The files that exist, by default as of the newest version."""
         return self.versions.read(version).where("NOT is_deleted").drop("is_deleted")
 
+    def file_set(self, version: int) -> PackedFiles:
+        """The files of a version, for a job that chooses which of them to read."""
+        merged, stored = self.versions.read_with_sources(version, stored_in())
+        current = merged.where("NOT is_deleted").select("path", "n_bytes", "content", "stored_in")
+        return PackedFiles(current, stored)
+
     def load_once(self, files: DataFrame) -> None:
         """Start the table from rows of (path, modified_at, content), unless it has been started."""
         if not self.is_loaded():
@@ -56,12 +63,12 @@ class FileTable:
 
     def load_tree(self, root: str, pattern: str = "**") -> None:
         """Add the files under a folder that are new or rewritten. Others are not even opened."""
-        listing = list_files(self.versions.store.spark, root, pattern)
+        listing = as_loaded(list_files(self.versions.store.spark, root, pattern))
         if self.is_loaded():
-            listing = materialize(newer_than_stored(as_loaded(listing), self.versions.read()))
+            listing = materialize(newer_than_stored(listing, self.versions.read()))
             if listing.isEmpty():
                 return
-        self._write(as_loaded(read_files(listing, root)))
+        self._write(read_files(listing, root))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of the change log and quarantine its invalid rows."""

@@ -26,13 +26,15 @@ def _is_majority(votes: np.ndarray, forest: Forest) -> np.ndarray:
     return votes > len(forest.trees) // 2
 
 
-def predict(rows: DataFrame, forests: Sequence[Forest], width: int) -> DataFrame:
+def predict(
+    rows: DataFrame, forests: Sequence[Forest], width: int, keep_features: bool = False
+) -> DataFrame:
     """Each row once per forest, with its `label` and the columns of `ANSWER_SCHEMA`.
 
     `prediction` is the vote of the majority, or 0 on a tie. A forest without trees has null for
-    it and for `votes`, and a `probability` of 0.
+    it and for `votes`, and a `probability` of 0. `score` and `tag_ids` stay with `keep_features`.
     """
-    kept = rows.drop("ticket", "score", "tag_ids").schema
+    kept = rows.drop("ticket", *(() if keep_features else ("score", "tag_ids"))).schema
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, ROWS_PER_BLOCK):

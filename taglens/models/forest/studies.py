@@ -17,7 +17,7 @@ from taglens.models.forest.training import train_forests
 from taglens.models.forest.trees import ROOT, Forest, Node, forest_table, load_forests
 from taglens.operators.features import with_ticket
 from taglens.session import side_by_side
-from taglens.sources.scratch import literal_table, pin
+from taglens.sources.scratch import literal_table, materialize
 from taglens.sources.store import Store
 
 REPORT_SCHEMA = ", ".join(
@@ -52,12 +52,13 @@ def train_per_class(
     settings: ForestSettings = ForestSettings(),
     train_fraction: float = TRAIN_FRACTION,
     targets_per_batch: int = 256,
+    batches_at_once: int = 2,
 ) -> DataFrame:
     """Train, store and evaluate a forest per target, and return the stored report.
 
     Models go to the store's `models` and their evaluations to its `report`, a batch of targets at
     a time. A restart trains only the targets without a model and evaluates only those without a
-    report.
+    report, so a stop costs at most the `batches_at_once` that are under way.
     """
     models, reports = store.child("models"), store.child("report")
     models.claim({**asdict(settings), "width": width, "train_fraction": train_fraction})
@@ -79,7 +80,8 @@ def train_per_class(
 
         for part in sorted(stored.keys() - reports.finished().keys()):
             report_on(part, load_forests(models.read(part), stored[part]))
-        side_by_side(store.spark, train, itertools.batched(untrained, targets_per_batch))
+        batches = itertools.batched(untrained, targets_per_batch)
+        side_by_side(store.spark, train, batches, batches_at_once)
     return reports.read_all(REPORT_SCHEMA)
 
 
@@ -107,7 +109,7 @@ def cross_validate(
         ]
         trials = list(itertools.product(trained, tree_counts, depths))
         pruned = [forest.pruned(n_trees, depth) for forest, n_trees, depth in trials]
-        outcomes = pin(evaluate_forests(blocks, pruned))
+        outcomes = materialize(evaluate_forests(blocks, pruned))
     grid = literal_table(
         rows.sparkSession,
         ({"forest": i, "n_trees": n, "depth": depth} for i, (_, n, depth) in enumerate(trials)),

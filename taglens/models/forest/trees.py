@@ -102,15 +102,16 @@ def forest_table(spark: SparkSession, forests: Sequence[Forest]) -> DataFrame:
     return literal_table(spark, rows, FOREST_SCHEMA).coalesce(1)
 
 
-def load_forests(table: DataFrame, targets: Sequence[int]) -> list[Forest]:
-    """The forests of the given targets from a table made by `forest_table`."""
+def load_forests(table: DataFrame, targets: Sequence[int] | None = None) -> list[Forest]:
+    """The forests of a table made by `forest_table`: those of the given targets, or all."""
+    wanted = table if targets is None else table.where(F.col("target").isin(*targets))
     return [
         Forest(
             row.target,
             Holdout(*row.holdout),
             [{node.node: Node(*node[1:]) for node in tree} for tree in row.trees],
         )
-        for row in table.where(F.col("target").isin(*targets)).take(len(targets))
+        for row in wanted.collect()
     ]
 
 

@@ -1,16 +1,23 @@
-"""A caller's pretrained deep network in ONNX form, as a classifier of decoded pictures."""
+"""A caller's pretrained deep network in ONNX form, as an image classifier."""
 
 import hashlib
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from taglens.functions.batches import softmax
+from taglens.functions.pixels import jpeg_pixels
 from taglens.operators.classification import Scorer
 
+# The axes of the input: N for picture, H for height, W for width and C for channel. A network with
+# the layout JPEG decodes by itself, and gets one file at a time as a vector of bytes.
+LAYOUTS = ("NCHW", "NHWC", "JPEG")
+
 
 def resize(pixels: np.ndarray, side: int) -> np.ndarray:
     """A picture as `side` by `side` pixels, each the mean of those it covers."""
@@ -24,45 +31,87 @@ def resize(pixels: np.ndarray, side: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class OnnxNetwork:
-    """A network from a batch of square RGB pictures, channels first, to one value per class.
+    """A network from RGB pictures to one value per class. Executors need `onnxruntime`.
 
-    Pixels are scaled to 0..1 and standardised with `mean` and `std`. The defaults are those of
-    networks trained on ImageNet. Executors need the package `onnxruntime`.
+    By default it gets each picture at its own size, as 32-bit floats from 0 to 255.
     """
 
     serialized: bytes = field(repr=False)
-    side: int = 224
-    mean: tuple[float, float, float] = (0.485, 0.456, 0.406)
-    std: tuple[float, float, float] = (0.229, 0.224, 0.225)
-    # False if the network already ends in a softmax.
-    gives_logits: bool = True
+    # The tensors to feed and to fetch; None stands for the network's first.
+    input_name: str | None = None
+    output_name: str | None = None
+    layout: str = "NCHW"
+    # For a network that does not resize and standardise by itself.
+    side: int | None = None
+    mean: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    std: tuple[float, float, float] = (1.0, 1.0, 1.0)
+    # True if the output still needs a softmax.
+    gives_logits: bool = False
+    # From a column of file bytes to one of `pixels.PIXELS_TYPE`, null where there is no picture.
+    decoder: Callable[[Column], Column] = jpeg_pixels
     batch_size: int = 32
 
+    def __post_init__(self):
+        if self.layout not in LAYOUTS:
+            raise ValueError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
+
+    def __getstate__(self) -> dict:
+        # The decoder only builds plans, so it stays behind when the network goes to the executors.
+        return {**vars(self), "decoder": None}
+
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, **settings) -> Self:
         """Read a network from any file system that Spark can reach."""
         return cls(bytes(spark.read.format("binaryFile").load(path).first().content), **settings)
 
+    @classmethod
+    def from_table(cls, networks: DataFrame, network_id: int) -> Self:
+        """One network of the table `networks`, with the tensor names and layout given there."""
+        row = networks.where(networks.network_id == network_id).first()
+        if row is None:
+            raise ValueError(f"There is no network {network_id}.")
+        return cls(bytes(row.content), row.input_name, row.output_name, row.layout)
+
+    def decode(self, content: Column) -> Column:
+        """What the scorer needs of an image's bytes."""
+        return content if self.layout == "JPEG" else self.decoder(content)
+
     def _prepare(self, picture: dict) -> np.ndarray:
-        shape = picture["height"], picture["width"], picture["nChannels"]
-        pixels = resize(np.frombuffer(picture["data"], np.uint8).reshape(shape), self.side)
-        # Spark decodes to grey, BGR or BGRA. Grey spreads over the three channels by itself.
-        rgb = pixels[:, :, 2::-1]
-        return ((rgb / 255 - self.mean) / self.std).transpose(2, 0, 1)
+        shape = picture["height"], picture["width"], -1
+        pixels = np.frombuffer(picture["samples"], np.uint8).reshape(shape)
+        if self.side:
+            pixels = resize(pixels, self.side)
+        # Grey spreads over the three channels here.
+        pixels = (pixels - np.float32(self.mean)) / np.float32(self.std)
+        return pixels.transpose(2, 0, 1) if self.layout == "NCHW" else pixels
 
     def load(self) -> Scorer:
-        """A function that scores a batch of rows of Spark's image type."""
+        """A function that scores a batch of decoded images, those of one size in one run."""
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         # Spark already runs a task on every core.
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(self.serialized, options, ["CPUExecutionProvider"])
-        input_name = session.get_inputs()[0].name
-
-        def score(pictures: pa.Array) -> np.ndarray:
-            batch = np.array([self._prepare(each.as_py()) for each in pictures], np.float32)
-            values = session.run(None, {input_name: batch})[0].reshape(len(batch), -1).astype(float)
+        fed = self.input_name or session.get_inputs()[0].name
+        fetched = [self.output_name or session.get_outputs()[0].name]
+
+        def run_on_files(files: list[bytes]) -> list[np.ndarray]:
+            return [session.run(fetched, {fed: np.frombuffer(each, np.uint8)})[0] for each in files]
+
+        def run_on_pixels(pictures: list[dict]) -> list[np.ndarray]:
+            by_shape = defaultdict(dict)
+            for place, tensor in enumerate(map(self._prepare, pictures)):
+                by_shape[tensor.shape][place] = tensor
+            outputs = {}
+            for alike in by_shape.values():
+                (values,) = session.run(fetched, {fed: np.array([*alike.values()])})
+                outputs.update(zip(alike, values))
+            return [outputs[place] for place in range(len(pictures))]
+
+        def score(images: pa.Array) -> np.ndarray:
+            run = run_on_files if self.layout == "JPEG" else run_on_pixels
+            values = np.array(run(images.to_pylist()), float).reshape(len(images), -1)
             return softmax(values) if self.gives_logits else values
 
         return score
@@ -72,6 +121,7 @@ class OnnxNetwork:
         return columns
 
     def fingerprint(self) -> str:
-        """A digest of the network and of how pictures are prepared for it."""
-        preparation = repr((self.side, self.mean, self.std, self.gives_logits))
-        return hashlib.sha256(self.serialized + preparation.encode()).hexdigest()
+        """A digest of the network and of how it is fed and read."""
+        tensors = self.input_name, self.output_name, self.layout, self.gives_logits
+        usage = repr((*tensors, self.side, self.mean, self.std))
+        return hashlib.sha256(self.serialized + usage.encode()).hexdigest()

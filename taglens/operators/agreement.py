@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taglens.functions.text import match_key
 from taglens.operators.archive import best_classes, predictions_by_photo
-from taglens.sources.scratch import broadcast_if_small, pin
+from taglens.sources.scratch import broadcast_if_small, materialize
 
 
 def classes_named(tags: DataFrame, labels: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def classes_named(tags: DataFrame, labels: DataFrame) -> DataFrame:
 
 def name_agreement(tags: DataFrame, scores: DataFrame, labels: DataFrame) -> DataFrame:
     """For each class with a name, how often the photos naming it also have it predicted."""
-    names = pin(labels.where("name != ''").select("class_id", "name"))
+    names = materialize(labels.where("name != ''").select("class_id", "name"))
     counts = (
         classes_named(tags, names)
         .join(predictions_by_photo(scores), "photo_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import VOCAB_SIZE
 from taglens.operators.salting import HotKeys
-from taglens.operators.vocabulary import build_vocabulary, count_tags, with_tag_ids
+from taglens.operators.vocabulary import build_vocabulary, count_tags, read_vocabulary, with_tag_ids
 
 # The tags of a photo that has more than this are handled in several slices.
 TAGS_PER_SLICE = 5_000
@@ -22,8 +22,12 @@ def tag_uses(tags: DataFrame, *extra: Column | str) -> DataFrame:
     return tags.where("tag IS NOT NULL").select("photo_id", "pos", "tag", *extra).distinct()
 
 
-def archive_vocabulary(tags: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
-    """(tag_id, tag, n) of the most used tags."""
+def archive_vocabulary(
+    tags: DataFrame, size: int = VOCAB_SIZE, path: str | None = None
+) -> DataFrame:
+    """(tag_id, tag, n) of the most used tags: those stored at `path`, or else counted now."""
+    if path:
+        return read_vocabulary(tags.sparkSession, path, size).select("tag_id", "tag", "n")
     return build_vocabulary(count_tags(tag_uses(tags)), size)
 
 

@@ -7,8 +7,6 @@ entry for a key wins and lines of any other shape mean nothing.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taglens.sources.scratch import broadcast_if_small
-
 # The three kinds of line that carry meaning.
 SYNSET_LINE = r"\A([^\t]+)\t([^\t]*)"
 CLASS_LINE = r"\A  target_class: ([0-9]+)\z"
@@ -75,8 +73,10 @@ def require_names(labels: DataFrame) -> None:
 
 
 def with_class_names(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the `name` of each row's `class_id`, or '' if it has none."""
-    names = broadcast_if_small(labels.select("class_id", "name"))
-    return rows.join(names, "class_id", "left").select(
+    """Add the `name` of each row's `class_id`, or '' if it has none.
+
+    Pass `labels` through `broadcast_if_small` first, once for all its uses.
+    """
+    return rows.join(labels.select("class_id", "name"), "class_id", "left").select(
         *rows.columns, F.expr("coalesce(name, '') AS name")
     )

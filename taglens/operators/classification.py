@@ -18,11 +18,23 @@ from taglens.functions.files import image_problem
 
 TOP_TYPE = "array<struct<score: double, class_id: bigint>>"
 
+COMPARISON = {
+    "old_class": "long",
+    "old_score": "double",
+    "new_class": "long",
+    "new_score": "double",
+    "shift": "double",
+}
+
 Scorer = Callable[[pa.Array], np.ndarray]
 
 
 class Classifier(Protocol):
-    """An image model that can be pickled and sent to the executors."""
+    """An image model that can be pickled and sent to the executors.
+
+    It is given the files' bytes. If it has a method `decode`, from a column of bytes to any other,
+    it is given that column instead; null there marks an image as undecodable.
+    """
 
     # How many images to score at a time.
     batch_size: int
@@ -64,24 +76,73 @@ def run_model(rows: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataFr
     return rows.mapInArrow(score_batches, f"{rows.drop('content').schema.toDDL()}, top {TOP_TYPE}")
 
 
-def classify(images: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataFrame:
-    """`run_model` on JPEG bytes. A broken image is not scored and is given a `problem` instead."""
+def _model_input(classifier: Classifier) -> Column:
+    """What the model is given of each sound image's `content`, and null for a broken one."""
+    content = F.when(image_problem("content").isNull(), F.col("content"))
+    return classifier.decode(content) if hasattr(classifier, "decode") else content
+
+
+def _checked(images: DataFrame) -> DataFrame:
+    """Add what the bytes alone tell. A row without content has no `problem` and is not sound."""
     checked = images.withColumn("problem", image_problem("content"))
-    sound_content = F.expr("if(problem IS NULL, content, NULL)")
-    return run_model(checked.withColumn("content", sound_content), classifier, k)
+    return checked.withColumn("is_sound", F.expr("content IS NOT NULL AND problem IS NULL"))
+
+
+def _flag_undecodable(rows: DataFrame, is_unscored: Column) -> DataFrame:
+    problem = F.when(F.col("is_sound") & is_unscored, "undecodable").otherwise(F.col("problem"))
+    return rows.withColumn("problem", problem).drop("is_sound")
+
+
+def classify(images: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataFrame:
+    """`run_model` on JPEG bytes. An unreadable image is not scored and gets a `problem` instead.
+
+    Checking, decoding and scoring form one stage, so neither bytes nor pixels are shuffled.
+    """
+    decoded = _checked(images).withColumn("content", _model_input(classifier))
+    return _flag_undecodable(run_model(decoded, classifier, k), F.size("top") == 0)
 
 
 def score_vectors(images: DataFrame, classifier: Classifier) -> DataFrame:
-    """The sound images, with their uncut `scores` by rising class in place of `content`."""
+    """The readable images, with their uncut `scores` by rising class in place of `content`."""
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = classifier.load()
-        for batch in slices(batches, classifier.batch_size):
+        readable = (batch.filter(batch["content"].is_valid()) for batch in batches)
+        for batch in slices(readable, classifier.batch_size):
             scores = rows_to_lists(scorer(batch["content"]).astype(np.float64))
             yield batch.drop_columns("content").append_column("scores", scores)
 
     schema = f"{images.drop('content').schema.toDDL()}, scores array<double>"
-    return images.where(image_problem("content").isNull()).mapInArrow(score_batches, schema)
+    return images.withColumn("content", _model_input(classifier)).mapInArrow(score_batches, schema)
+
+
+def compare_models(images: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
+    """Replace `content` by the `COMPARISON` of two models, or else by the image's `problem`.
+
+    `shift` is the share of the score that moved to other classes. Both models must have the same
+    classes. Where they decode alike, Spark decodes each image once.
+    """
+    models = {"old": old, "new": new}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = {name: model.load() for name, model in models.items()}
+        for batch in slices(batches, min(old.batch_size, new.batch_size)):
+            is_readable = np.asarray(batch["old"].is_valid()) & np.asarray(batch["new"].is_valid())
+            found = {name: np.ma.masked_all(len(batch), kind) for name, kind in COMPARISON.items()}
+            if is_readable.any():
+                scores = {name: scorers[name](batch[name].filter(is_readable)) for name in models}
+                for name, model in models.items():
+                    best = _best_classes(model, scores[name], 1)
+                    found[f"{name}_class"][is_readable] = best.field("class_id")
+                    found[f"{name}_score"][is_readable] = best.field("score")
+                found["shift"][is_readable] = np.abs(scores["old"] - scores["new"]).sum(axis=1) / 2
+            yield pa.record_batch({name: batch[name] for name in kept.names} | found)
+
+    inputs = {name: _model_input(model) for name, model in models.items()}
+    checked = _checked(images).withColumns(inputs).drop("content")
+    kept = checked.drop(*models).schema
+    schema = ", ".join([kept.toDDL(), *(f"{name} {kind}" for name, kind in COMPARISON.items())])
+    return _flag_undecodable(checked.mapInArrow(compare, schema), F.isnull("shift"))
 
 
 def broken_images(classified: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import MIN_SUPPORT
 from taglens.operators.archive import with_total
-from taglens.sources.scratch import pin
+from taglens.sources.scratch import materialize
 
 
 def _total(sums: DataFrame, key: str, column: str) -> Column:
@@ -21,7 +21,7 @@ def _total(sums: DataFrame, key: str, column: str) -> Column:
 
 def label_balance(photos: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The positives and negatives that each frequent class would have as a target."""
-    sums = pin(
+    sums = materialize(
         photos.select(F.size("top").alias("n_own"), F.explode(with_total("top.class_id")))
         .groupBy(F.col("col").alias("class_id"))
         .agg(F.count("*").alias("n_positive"), F.sum("n_own").alias("n_on_photos"))
@@ -49,7 +49,7 @@ def feature_statistics(photos: DataFrame, vocabulary: DataFrame) -> DataFrame:
         "aggregate(top.score, 0D, (total, score) -> total + score * score) AS squares",
         "top[0].score AS highest",
     )
-    sums = pin(
+    sums = materialize(
         per_photo.withColumn("tag_id", F.explode(with_total("tag_ids")))
         .groupBy("tag_id")
         .agg(
@@ -77,7 +77,7 @@ def chi_square(photos: DataFrame, vocabulary: DataFrame, targets: Sequence[int])
     """The 2x2 table of each target's label against each tag, and Pearson's statistic for it."""
     per_photo = photos.selectExpr("tag_ids", "size(top) AS n", "top.class_id AS classes")
     positives = (F.count_if(F.array_contains("classes", target)) for target in targets)
-    sums = pin(
+    sums = materialize(
         per_photo.withColumn("tag_id", F.explode(with_total("tag_ids")))
         .groupBy("tag_id")
         .agg(F.sum("n").alias("n_with"), F.array(*positives).alias("positives"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taglens.defaults import MIN_SUPPORT
-from taglens.sources.scratch import broadcast_if_small, materialize, pin
+from taglens.sources.scratch import broadcast_if_small, materialize
 
 
 def _frequent(matches: DataFrame, min_photos: int) -> DataFrame:
@@ -58,14 +58,14 @@ def class_rules(
     matches = photos.selectExpr("*", "explode(tag_ids) AS added").selectExpr(
         "tag_ids", "class_id", "array(added) AS tag_set"
     )
-    levels = [pin(_frequent(matches, min_photos))]
+    levels = [materialize(_frequent(matches, min_photos))]
     while len(levels) < max_size:
         matches = (
             matches.join(broadcast_if_small(_extensions(levels[-1])), "tag_set")
             .selectExpr("*", "explode(array_intersect(additions, tag_ids)) AS added")
             .selectExpr("tag_ids", "class_id", "concat(array(added), tag_set) AS tag_set")
         )
-        levels.append(pin(_frequent(matches, min_photos)))
+        levels.append(materialize(_frequent(matches, min_photos)))
     return (
         reduce(DataFrame.unionByName, levels)
         .selectExpr(

@@ -7,7 +7,7 @@ from taglens.defaults import CONFIDENT_SCORE, SHOWN_SCORE
 from taglens.operators.archive import predictions, predictions_by_photo
 from taglens.operators.classification import explode_predictions
 from taglens.operators.ranking import running_totals, top_per_group
-from taglens.sources.scratch import broadcast_if_small, materialize, pin
+from taglens.sources.scratch import broadcast_if_small, materialize
 
 # Bands of scores that rise with the score and are narrowest near 0, where most scores lie.
 BAND = "int(sqrt(score) * 64)"
@@ -104,7 +104,7 @@ def top_photos(tags: DataFrame, scores: DataFrame, k: int) -> DataFrame:
     The winners are found first, so only their tags are shuffled.
     """
     order = [F.desc("score"), "photo_id"]
-    winners = pin(top_per_group(predictions(scores), ["class_id"], order, k))
+    winners = materialize(top_per_group(predictions(scores), ["class_id"], order, k))
     their_tags = (
         tags.where("tag IS NOT NULL")
         .join(broadcast_if_small(winners.select("photo_id")), "photo_id", "left_semi")

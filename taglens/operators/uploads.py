@@ -64,18 +64,10 @@ def drop_untagged(rows: DataFrame) -> DataFrame:
 def join_images_tags(images: DataFrame, encoded: DataFrame) -> DataFrame:
     """Every pair of an image and an encoded tag file with equal `item_id`.
 
-    `is_lead` marks one pair of each image that has a vocabulary tag, so that a reader can visit
-    each such image once without a shuffle. Pass stored tables: Spark then broadcasts the tags if
-    they are small, and otherwise splits an item id that has very many files.
+    Pass stored tables: Spark then broadcasts the tags if they are small, and otherwise splits an
+    item id that has very many files.
     """
-    leads = (
-        drop_untagged(encoded)
-        .groupBy("item_id")
-        .agg(F.min("tag_path").alias("tag_path"))
-        .selectExpr("tag_path", "true AS is_lead")
-    )
-    marked = encoded.join(leads, "tag_path", "left").fillna({"is_lead": False})
-    return images.withColumnRenamed("path", "image_path").join(marked, "item_id")
+    return images.join(encoded, "item_id")
 
 
 def tagged_images(images: DataFrame, encoded: DataFrame) -> DataFrame:

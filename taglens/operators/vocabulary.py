@@ -1,6 +1,6 @@
 """The vocabulary: the most used tags, numbered by rank. Tags may be text or raw bytes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taglens.defaults import VOCAB_SIZE
@@ -27,6 +27,11 @@ def build_vocabulary(counts: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     )
 
 
+def read_vocabulary(spark: SparkSession, path: str, size: int = VOCAB_SIZE) -> DataFrame:
+    """The first `size` tags of a vocabulary that was stored as Parquet."""
+    return spark.read.parquet(path).where(F.col("tag_id") < size)
+
+
 def with_tag_ids(rows: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `tag_id` of each row's `tag`. A vocabulary's size is fixed, so it is broadcast."""
     return rows.join(F.broadcast(vocabulary.select("tag_id", "tag")), "tag", how)

@@ -5,49 +5,67 @@ from pyspark.sql import DataFrame, SparkSession
 from taglens.defaults import CONFIDENT_SCORE, PAGE_SIZE, VOCAB_SIZE
 from taglens.operators import affinity, archive, class_names, pairs, rules, similarity, suggestions
 from taglens.operators.vocabulary import with_tags
-from taglens.sources.scratch import pin
+from taglens.sources.scratch import broadcast_if_small, materialize
 from taglens.sources.tables import read_archive, read_label_lines
 
 
-def _pairs(spark: SparkSession, data_dir: str, vocab_size: int) -> DataFrame:
+def _pairs(
+    spark: SparkSession, data_dir: str, vocab_size: int, vocab_path: str | None
+) -> DataFrame:
     tags, scores = read_archive(spark, data_dir)
-    return pairs.archive_pairs(tags, scores, archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
+    return pairs.archive_pairs(tags, scores, vocabulary)
 
 
-def _labelled(spark: SparkSession, data_dir: str, vocab_size: int) -> DataFrame:
+def _labelled(
+    spark: SparkSession, data_dir: str, vocab_size: int, vocab_path: str | None
+) -> DataFrame:
     tags, scores = read_archive(spark, data_dir)
-    return archive.labelled_tag_sets(tags, scores, archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
+    return archive.labelled_tag_sets(tags, scores, vocabulary)
 
 
 def all_pairs_by_class(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    page_size: int = PAGE_SIZE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """List every vocabulary tag and score seen with each class, unfiltered, in pages.
 
     One row per class and `page`, with the parallel arrays `tag_ids` and `scores` in rising order
     and `n_pairs`, the length of the whole list.
     """
-    return pairs.pair_pages(_pairs(spark, data_dir, vocab_size), "class_id", "tag_id", page_size)
+    rows = _pairs(spark, data_dir, vocab_size, vocab_path)
+    return pairs.pair_pages(rows, "class_id", "tag_id", page_size)
 
 
 def all_pairs_by_tag(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    page_size: int = PAGE_SIZE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """List every class and score seen with each vocabulary tag, unfiltered, in pages.
 
     One row per tag and `page`, with the parallel arrays `class_ids` and `scores` in rising order
     and `n_pairs`, the length of the whole list.
     """
-    return pairs.pair_pages(_pairs(spark, data_dir, vocab_size), "tag_id", "class_id", page_size)
+    rows = _pairs(spark, data_dir, vocab_size, vocab_path)
+    return pairs.pair_pages(rows, "tag_id", "class_id", page_size)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
+) -> DataFrame:
     """Show how many pairs, photos and groups survive each score threshold, to choose one.
 
     One row per threshold in `tenths`: the pairs above it, their photos, and the classes and tags
     that keep at least two pairs.
     """
-    return pairs.threshold_sweep(_pairs(spark, data_dir, vocab_size))
+    return pairs.threshold_sweep(_pairs(spark, data_dir, vocab_size, vocab_path))
 
 
 def tag_class_lift(
@@ -69,12 +87,12 @@ def class_signature_tags(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """
     signature = affinity.signature_tags(*read_archive(spark, data_dir), k)
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
-    named = class_names.with_class_names(signature, labels)
+    named = class_names.with_class_names(signature, broadcast_if_small(labels))
     return named.select("class_id", "rank", "name", "tag", "n_both", "f1")
 
 
 def tag_class_entropy(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
 ) -> DataFrame:
     """Tell tags that describe the picture from those that don't, by their spread over classes.
 
@@ -82,24 +100,32 @@ def tag_class_entropy(
     its share, and the `entropy` in bits.
     """
     tags, scores = read_archive(spark, data_dir)
-    vocabulary = archive.archive_vocabulary(tags, vocab_size)
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
     spread = affinity.class_entropy(archive.labelled_tag_sets(tags, scores, vocabulary))
     return with_tags(spread, vocabulary).select("tag_id", "tag", *spread.drop("tag_id").columns)
 
 
 def similar_classes(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    k: int = 5,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Find the classes that people tag alike.
 
     One row per class and `rank`, with the `other_class` and the `cosine` between their TF-IDF
     profiles over the vocabulary.
     """
-    return similarity.similar_classes(_labelled(spark, data_dir, vocab_size), k)
+    return similarity.similar_classes(_labelled(spark, data_dir, vocab_size, vocab_path), k)
 
 
 def suggest_tags(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    k: int = 3,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Suggest new tags for every scored photo, untagged ones too, from its predicted classes.
 
@@ -107,7 +133,7 @@ def suggest_tags(
     the case for it.
     """
     tags, scores = read_archive(spark, data_dir)
-    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = materialize(archive.archive_vocabulary(tags, vocab_size, vocab_path))
     suggested = suggestions.suggest_tags(tags, scores, vocabulary, vocab_size, k)
     return with_tags(suggested, vocabulary).select("photo_id", "rank", "tag_id", "tag", "strength")
 
@@ -124,11 +150,15 @@ def tag_class_mismatches(
 
 
 def tag_set_class_rules(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, max_size: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    max_size: int = 3,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Mine readable rules from small sets of tags to the class the image model predicts.
 
     One row per rule: the `tag_set` as ids joined by commas, the class, the photos with the set,
     those that also have the class as their best, and the `confidence`.
     """
-    return rules.class_rules(_labelled(spark, data_dir, vocab_size), max_size)
+    return rules.class_rules(_labelled(spark, data_dir, vocab_size, vocab_path), max_size)

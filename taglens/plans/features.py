@@ -9,33 +9,40 @@ from taglens.defaults import MIN_SUPPORT, PAGE_SIZE, SEED, TARGETS, TRAIN_FRACTI
 from taglens.operators import feature_checks, features
 from taglens.operators.archive import archive_vocabulary
 from taglens.operators.ranking import paginate
-from taglens.sources.scratch import pin
+from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
 from taglens.sources.tables import read_archive, read_table
 
 
-def _observations(spark: SparkSession, data_dir: str, vocab_size: int) -> DataFrame:
+def _observations(
+    spark: SparkSession, data_dir: str, vocab_size: int, vocab_path: str | None
+) -> DataFrame:
     tags, scores = read_archive(spark, data_dir)
-    return features.observations(tags, scores, archive_vocabulary(tags, vocab_size))
+    return features.observations(tags, scores, archive_vocabulary(tags, vocab_size, vocab_path))
 
 
 def _photos_and_vocabulary(
-    spark: SparkSession, data_dir: str, vocab_size: int
+    spark: SparkSession, data_dir: str, vocab_size: int, vocab_path: str | None
 ) -> tuple[DataFrame, DataFrame]:
     tags, scores = read_archive(spark, data_dir)
-    vocabulary = pin(archive_vocabulary(tags, vocab_size).drop("n"))
+    vocabulary = materialize(archive_vocabulary(tags, vocab_size, vocab_path).drop("n"))
     return features.observed_photos(tags, scores, vocabulary), vocabulary
 
 
 def sparse_observations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, vocab_size: int = VOCAB_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vocab_size: int = VOCAB_SIZE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Store one sparse `pyspark.ml` vector per photo and predicted class, and lay them open.
 
     A vector has the given `width`. Its `indices` are the photo's tag ids, and all its
     `feature_values` are the class's score.
     """
-    vectors = features.with_sparse_features(_observations(spark, data_dir, vocab_size), vocab_size)
+    rows = _observations(spark, data_dir, vocab_size, vocab_path)
+    vectors = features.with_sparse_features(rows, vocab_size)
     stored = Store(spark, out_dir).write("observations", vectors.drop("tag_ids", "score"))
     return stored.withColumn("vector", F.unwrap_udt("features")).selectExpr(
         "photo_id",
@@ -47,7 +54,7 @@ def sparse_observations(
 
 
 def dense_observations(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
 ) -> DataFrame:
     """Build fixed-width feature arrays from full score vectors, for learners that need them.
 
@@ -56,19 +63,24 @@ def dense_observations(
     """
     tags = read_table(spark, data_dir, "photo_tags")
     vectors = read_table(spark, data_dir, "score_vectors")
-    rows = features.observations_from_vectors(tags, vectors, archive_vocabulary(tags, vocab_size))
+    vocabulary = archive_vocabulary(tags, vocab_size, vocab_path)
+    rows = features.observations_from_vectors(tags, vectors, vocabulary)
     return features.with_dense_features(rows, vocab_size).select("photo_id", "class_id", "features")
 
 
 def vectors_by_class(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    page_size: int = PAGE_SIZE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Gather each class's sparse vectors into one data set, in pages by rising photo id.
 
     One row per class and `page`, with the parallel arrays `photo_ids`, `indices` and `scores`, and
     `n_vectors` in all.
     """
-    rows = _observations(spark, data_dir, vocab_size)
+    rows = _observations(spark, data_dir, vocab_size, vocab_path)
     return paginate(rows, "class_id", ["photo_id"], page_size, ["tag_ids", "score"]).selectExpr(
         "class_id",
         "page",
@@ -87,13 +99,14 @@ def labeled_split(
     vocab_size: int = VOCAB_SIZE,
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SEED,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Store a labelled training set and test set per target, one folder each, with features.
 
     One row per `target` and observation, with its `label` and `is_train`. The split is drawn anew
     for each target and is the one that the forests use.
     """
-    rows = _observations(spark, data_dir, vocab_size)
+    rows = _observations(spark, data_dir, vocab_size, vocab_path)
     ticketed = features.with_ticket(rows, "photo_id", "class_id", seed=seed)
     vectors = features.with_sparse_features(ticketed, vocab_size).drop("tag_ids", "score")
     sides = features.split_per_target(vectors, targets, train_fraction)
@@ -108,12 +121,14 @@ def photo_level_split(
     vocab_size: int = VOCAB_SIZE,
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SEED,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Store a training set and a test set, with features, that share no photo.
 
     One row per observation, with its `score` and the `is_train` of its photo.
     """
-    rows = features.with_ticket(_observations(spark, data_dir, vocab_size), "photo_id", seed=seed)
+    rows = _observations(spark, data_dir, vocab_size, vocab_path)
+    rows = features.with_ticket(rows, "photo_id", seed=seed)
     vectors = features.with_sparse_features(rows, vocab_size).drop("tag_ids")
     sides = features.train_test_split(vectors, train_fraction)
     stored = _write_sides(Store(spark, out_dir), "by_photo", sides)
@@ -128,7 +143,11 @@ def _write_sides(store: Store, name: str, rows: DataFrame, *folders: str) -> Dat
 
 
 def target_label_balance(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, min_support: int = MIN_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    min_support: int = MIN_SUPPORT,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Show how lopsided each frequent class's labels would be as a target.
 
@@ -136,18 +155,20 @@ def target_label_balance(
     positive's photo and so have the very same tags.
     """
     tags, scores = read_archive(spark, data_dir)
-    photos = features.observed_photos(tags, scores, archive_vocabulary(tags, vocab_size))
+    vocabulary = archive_vocabulary(tags, vocab_size, vocab_path)
+    photos = features.observed_photos(tags, scores, vocabulary)
     return feature_checks.label_balance(photos, min_support)
 
 
 def feature_statistics(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
 ) -> DataFrame:
     """Summarise each tag feature over all observations, to find dead or constant ones.
 
     One row per vocabulary tag, with `n_nonzero`, `mean`, `variance` and `max_value`.
     """
-    return feature_checks.feature_statistics(*_photos_and_vocabulary(spark, data_dir, vocab_size))
+    photos, vocabulary = _photos_and_vocabulary(spark, data_dir, vocab_size, vocab_path)
+    return feature_checks.feature_statistics(photos, vocabulary)
 
 
 def target_tag_chi_square(
@@ -155,10 +176,12 @@ def target_tag_chi_square(
     data_dir: str,
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Test which vocabulary tags depend on each target's label, to guide the choice of features.
 
     One row per `target` and tag: the positive and negative observations with and without the tag,
     and their `chi_square`, which is null if a margin is empty.
     """
-    return feature_checks.chi_square(*_photos_and_vocabulary(spark, data_dir, vocab_size), targets)
+    photos, vocabulary = _photos_and_vocabulary(spark, data_dir, vocab_size, vocab_path)
+    return feature_checks.chi_square(photos, vocabulary, targets)

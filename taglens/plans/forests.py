@@ -1,11 +1,15 @@
-"""Jobs that train random forests on the archive."""
+"""Jobs that train random forests on the archive, and apply stored ones.
+
+A *models folder* holds the tables `models` and `vocabulary`. `train_forest` and `forest_votes`
+leave one in their `out_dir`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taglens.defaults import MIN_SUPPORT, TARGETS, VOCAB_SIZE
+from taglens.defaults import MIN_SUPPORT, SEED, TARGETS, VOCAB_SIZE
 from taglens.functions.draws import Holdout
 from taglens.models.blocks import cached_blocks
 from taglens.models.forest import scoring, trees
@@ -20,26 +24,55 @@ from taglens.models.forest.studies import (
 from taglens.models.forest.training import train_forests
 from taglens.operators import archive, features
 from taglens.operators.classification import frequent_classes
-from taglens.sources.scratch import materialize, pin
+from taglens.plans.study import Study
+from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
-from taglens.sources.tables import read_archive
+from taglens.sources.tables import read_archive, read_table
 
 
 def _observations(
     spark: SparkSession,
     data_dir: str,
     vocab_size: int,
+    vocab_path: str | None,
     settings: ForestSettings,
     split_by: Sequence[str] = ("photo_id", "class_id"),
 ) -> DataFrame:
     tags, scores = read_archive(spark, data_dir)
-    rows = features.observations(tags, scores, archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
+    rows = features.observations(tags, scores, vocabulary)
     return features.with_ticket(rows, *split_by, seed=settings.seed)
 
 
-def _store_and_reload(store: Store, forests: Sequence[trees.Forest]) -> list[trees.Forest]:
-    stored = store.write("models", trees.forest_table(store.spark, forests))
-    return trees.load_forests(stored, [forest.target for forest in forests])
+def _train_into(
+    store: Store,
+    data_dir: str,
+    targets: Sequence[int],
+    vocab_size: int,
+    vocab_path: str | None,
+    settings: ForestSettings,
+) -> DataFrame:
+    """Make the store a models folder, and return the observations that it was trained on."""
+    spark, tags = store.spark, read_table(store.spark, data_dir, "photo_tags")
+    store.write("vocabulary", archive.archive_vocabulary(tags, vocab_size, vocab_path))
+    rows = _observations(spark, data_dir, vocab_size, store.find("vocabulary"), settings)
+    rows = materialize(rows)
+    forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
+    store.write("models", trees.forest_table(spark, forests))
+    return rows
+
+
+def _open_models(spark: SparkSession, models_dir: str) -> tuple[list[trees.Forest], str, int]:
+    """A models folder's forests, and the path and the size of its vocabulary."""
+    store = Store(spark, models_dir)
+    forests = trees.load_forests(store.read("models"))
+    return forests, store.find("vocabulary"), store.read("vocabulary").count()
+
+
+def _votes(rows: DataFrame, forests: Sequence[trees.Forest], width: int) -> DataFrame:
+    return scoring.predict(rows, forests, width).select(
+        "target", "photo_id", "class_id", "label", "is_test", "votes", "prediction"
+    )
 
 
 def frequent_class_forests(
@@ -49,6 +82,7 @@ def frequent_class_forests(
     vocab_size: int = VOCAB_SIZE,
     min_support: int = MIN_SUPPORT,
     settings: ForestSettings = ForestSettings(),
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Train, store and evaluate a forest for every frequent class; a rerun resumes the work.
 
@@ -58,7 +92,7 @@ def frequent_class_forests(
     store = Store(spark, out_dir)
     store.claim({"data_dir": data_dir, "vocab_size": vocab_size, "min_support": min_support})
     rows = store.resume(
-        "observations", lambda: _observations(spark, data_dir, vocab_size, settings)
+        "observations", lambda: _observations(spark, data_dir, vocab_size, vocab_path, settings)
     )
     targets = [row.class_id for row in frequent_classes(rows, min_support).collect()]
     return train_per_class(rows, targets, vocab_size, store, settings)
@@ -71,16 +105,16 @@ def train_forest(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Train and store each target's forest, and describe every tree.
 
     One row per `target` and `tree`: its depth, its leaves and those that vote 1, the rows in its
     sample, and the impurity it removes. A target with no positive training row has no trees.
     """
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
-    forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
-    stored = Store(spark, out_dir).write("models", trees.forest_table(spark, forests))
-    return trees.tree_summary(stored)
+    store = Store(spark, out_dir)
+    _train_into(store, data_dir, targets, vocab_size, vocab_path, settings)
+    return trees.tree_summary(store.read("models"))
 
 
 def predictions_with_labels(
@@ -89,12 +123,13 @@ def predictions_with_labels(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Train each target's forest and give its held-out rows as test cases, ready for evaluation.
 
     The columns are those of `scored_labels` without the time: `class_id` is the forest's target.
     """
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
+    rows = materialize(_observations(spark, data_dir, vocab_size, vocab_path, settings))
     forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
     return scoring.holdout_cases(scoring.predict(rows, forests, vocab_size))
 
@@ -106,18 +141,59 @@ def forest_votes(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Train, store and reload each target's forest, then give its vote on every observation.
 
     One row per `target` and observation: its `label`, whether it was held out, the trees voting 1,
     and the majority's `prediction`.
     """
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
-    trained = fit_forests(rows, one_per_target(targets), vocab_size, settings)
-    forests = _store_and_reload(Store(spark, out_dir), trained)
-    return scoring.predict(rows, forests, vocab_size).select(
-        "target", "photo_id", "class_id", "label", "is_test", "votes", "prediction"
-    )
+    store = Store(spark, out_dir)
+    rows = _train_into(store, data_dir, targets, vocab_size, vocab_path, settings)
+    return _votes(rows, trees.load_forests(store.read("models")), vocab_size)
+
+
+def score_archive(
+    spark: SparkSession, data_dir: str, models_dir: str, seed: int = SEED
+) -> DataFrame:
+    """Give the votes of stored forests on an archive's observations, without training.
+
+    The rows are those of `forest_votes`. `is_test` tells which rows the forests did not train on,
+    given the `seed` that they were trained with.
+    """
+    forests, vocab_path, width = _open_models(spark, models_dir)
+    rows = _observations(spark, data_dir, width, vocab_path, ForestSettings(seed=seed))
+    return _votes(rows, forests, width)
+
+
+def score_uploads(
+    spark: SparkSession, data_dir: str, models_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Classify new uploads and store the votes of stored forests on them, without training.
+
+    One row per `target`, photo and each of its best classes. Tags are numbered by the models' own
+    vocabulary, and broken images go to the table `quarantine`. `options` are `StudyOptions`, such
+    as the `classifier` and where the files are.
+    """
+    forests, vocab_path, width = _open_models(spark, models_dir)
+    study = Study(spark, data_dir, out_dir, vocab_path=vocab_path, vocab_size=width, **options)
+
+    def vote() -> DataFrame:
+        return scoring.predict(study.observations, forests, width, keep_features=True).select(
+            *("target", "image_path", "tag_path", "class_id", "score", "tag_ids"),
+            *("label", "votes", "prediction"),
+        )
+
+    return study.store.resume("votes", vote)
+
+
+def score_with_stored_forests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, targets: Sequence[int] = TARGETS
+) -> DataFrame:
+    """Train forests on the archive into a models folder, then `score_uploads` from that folder."""
+    store = Store(spark, out_dir)
+    train_forest(spark, data_dir, store.path("models"), targets)
+    return score_uploads(spark, data_dir, store.path("models"), store.path("scores"))
 
 
 def forest_leaf_rules(
@@ -126,16 +202,17 @@ def forest_leaf_rules(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = ForestSettings(),
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Train each target's forest and lay its trees open as rules, with the rows in each leaf.
 
     One row per `target`, `tree` and `leaf`: the `conditions` on the way to it, its `vote`, and all
     the observations and positives that meet them.
     """
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings))
+    rows = materialize(_observations(spark, data_dir, vocab_size, vocab_path, settings))
     with cached_blocks(rows, vocab_size) as blocks:
         forests = train_forests(blocks, one_per_target(targets), vocab_size, settings)
-        return pin(scoring.leaf_rules(blocks, forests))
+        return materialize(scoring.leaf_rules(blocks, forests))
 
 
 def forest_tuning(
@@ -147,13 +224,15 @@ def forest_tuning(
     depths: Sequence[int] = (4, 12),
     n_folds: int = 3,
     settings: ForestSettings = ForestSettings(),
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Cross-validate forest size and depth for each target, keeping a photo within one fold.
 
     One row per `target`, `n_trees` and `depth`, with out-of-fold confusion counts and the ROC
     area. `is_best` marks the highest area, and on a tie the smallest forest.
     """
-    rows = materialize(_observations(spark, data_dir, vocab_size, settings, split_by=["photo_id"]))
+    by_photo = _observations(spark, data_dir, vocab_size, vocab_path, settings, ["photo_id"])
+    rows = materialize(by_photo)
     return cross_validate(rows, targets, vocab_size, tree_counts, depths, n_folds, settings)
 
 
@@ -163,6 +242,7 @@ def forest_tag_importance(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = PRESENCE_SETTINGS,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Learn which tags matter most for telling whether a target is a photo's best class.
 
@@ -170,7 +250,7 @@ def forest_tag_importance(
     `importance`, which adds up to 1 per target.
     """
     tags, scores = read_archive(spark, data_dir)
-    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = materialize(archive.archive_vocabulary(tags, vocab_size, vocab_path))
     rows = materialize(presence_rows(archive.labelled_tag_sets(tags, scores, vocabulary)))
     on_all_photos = [trees.Forest(target, Holdout()) for target in targets]
     forests = fit_forests(rows, on_all_photos, vocab_size, settings)
@@ -198,6 +278,7 @@ def forest_label_unscored_photos(
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
     settings: ForestSettings = PRESENCE_SETTINGS,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Find the target classes among photos that have only tags, with forests on tag presence.
 
@@ -205,13 +286,13 @@ def forest_label_unscored_photos(
     some of them are held out to show how far the estimates can be trusted.
     """
     tags, scores = read_archive(spark, data_dir)
-    tag_sets = archive.tag_sets(tags, archive.archive_vocabulary(tags, vocab_size))
+    tag_sets = archive.tag_sets(tags, archive.archive_vocabulary(tags, vocab_size, vocab_path))
     photos = tag_sets.join(archive.best_classes(scores), "photo_id", "left")
     rows = materialize(presence_rows(photos))
     labelled = rows.where("class_id IS NOT NULL")
     trained = fit_forests(labelled, one_per_target(targets), vocab_size, settings)
     store = Store(spark, out_dir)
-    forests = _store_and_reload(store, trained)
+    forests = trees.load_forests(store.write("models", trees.forest_table(spark, trained)))
     estimates = scoring.predict(rows, forests, vocab_size)
     columns = ["target", "photo_id", "label", "is_test AND label IS NOT NULL AS is_test"]
     return store.write("estimates", estimates.selectExpr(*columns, "probability"))

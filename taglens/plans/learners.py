@@ -9,7 +9,7 @@ from taglens.defaults import SEED, TARGETS, VOCAB_SIZE
 from taglens.models import best_class, clusters, embeddings, linear, tag_ranker
 from taglens.operators import archive, features, graph
 from taglens.operators.vocabulary import with_tags
-from taglens.sources.scratch import materialize, pin
+from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
 from taglens.sources.tables import read_archive, read_table
 
@@ -19,6 +19,7 @@ def linear_target_baseline(
     data_dir: str,
     targets: Sequence[int] = TARGETS,
     vocab_size: int = VOCAB_SIZE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Fit a logistic model per target on the forests' observations; tag id -1 is the intercept.
 
@@ -26,7 +27,7 @@ def linear_target_baseline(
     observations.
     """
     tags, scores = read_archive(spark, data_dir)
-    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = materialize(archive.archive_vocabulary(tags, vocab_size, vocab_path))
     rows = materialize(features.observations(tags, scores, vocabulary).drop("photo_id"))
     weights = with_tags(linear.fit_linear_models(rows, targets, vocab_size), vocabulary, "left")
     in_use = weights.where(f"tag IS NOT NULL OR tag_id = {linear.INTERCEPT}")
@@ -34,7 +35,7 @@ def linear_target_baseline(
 
 
 def best_class_from_tags(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
 ) -> DataFrame:
     """Learn to predict a photo's best class from its tags, and answer for every photo.
 
@@ -42,12 +43,17 @@ def best_class_from_tags(
     the `predicted_class`.
     """
     tags, scores = read_archive(spark, data_dir)
-    labelled = archive.labelled_tag_sets(tags, scores, archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
+    labelled = archive.labelled_tag_sets(tags, scores, vocabulary)
     return best_class.predict_best_class(labelled, vocab_size)
 
 
 def tags_from_score_vectors(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    k: int = 5,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Learn to predict a photo's tags from its score vector, and mark the right answers.
 
@@ -56,7 +62,7 @@ def tags_from_score_vectors(
     """
     tags = read_table(spark, data_dir, "photo_tags")
     vectors = read_table(spark, data_dir, "score_vectors")
-    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = materialize(archive.archive_vocabulary(tags, vocab_size, vocab_path))
     # Narrowed first, the tags can often be broadcast, and the wide vectors stay where they are.
     tag_sets = archive.tag_sets(tags, vocabulary).join(vectors, "photo_id", "left_semi")
     paired = vectors.where("size(scores) > 0").join(materialize(tag_sets), "photo_id")
@@ -81,16 +87,18 @@ def photo_tag_clusters(
     vocab_size: int = VOCAB_SIZE,
     n_clusters: int = 20,
     seed: int = SEED,
+    max_steps: int = clusters.MAX_STEPS,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Cluster photos by their tags alone, and set the clusters beside the predicted classes.
 
     One row per photo with a vocabulary tag: its `best_class`, if any, its `cluster`, and its
-    squared `distance` from the cluster's mean.
+    squared `distance` from the cluster's mean. A warning tells if `max_steps` were too few.
     """
     tags, scores = read_archive(spark, data_dir)
-    tag_sets = archive.tag_sets(tags, archive.archive_vocabulary(tags, vocab_size))
+    tag_sets = archive.tag_sets(tags, archive.archive_vocabulary(tags, vocab_size, vocab_path))
     return (
-        clusters.cluster_photos(tag_sets, vocab_size, n_clusters, seed)
+        clusters.cluster_photos(tag_sets, vocab_size, n_clusters, seed, max_steps)
         .join(archive.best_classes(scores), "photo_id", "left")
         .selectExpr("photo_id", "class_id AS best_class", "cluster", "distance")
     )

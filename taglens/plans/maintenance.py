@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taglens.defaults import TOP_K, VOCAB_SIZE
+from taglens.defaults import BYTES_PER_BATCH, TOP_K, VOCAB_SIZE
 from taglens.functions.text import readable
 from taglens.incremental.backlog import ClassificationBacklog
 from taglens.incremental.file_table import FileTable
 from taglens.incremental.predictions import PredictionTable
 from taglens.incremental.tag_counts import TagCounts
 from taglens.models.byte_model import ByteModel
+from taglens.operators.uploads import keyed_images
+from taglens.plans.study import CLASS_TOTALS, Study
+from taglens.sources.file_sets import PackedFiles
 from taglens.sources.store import Store
 from taglens.sources.tables import read_table
 
@@ -39,6 +42,24 @@ def merge_file_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().select("path", "modified_at", "n_bytes", "content_md5", "change_id")
 
 
+def study_file_tree(
+    spark: SparkSession, data_dir: str, root: str, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Ingest the tree at `root`, merge the change log, and run the study on the stored files.
+
+    The log, the model and the label files come from `data_dir`. The file table goes to `file_table`
+    under `out_dir`, and the study's outputs to `study`. One row per predicted class, with the
+    `CLASS_TOTALS`. Once the study has begun, a restart leaves the file table as it is.
+    """
+    store = Store(spark, out_dir)
+    if not store.child("study").is_claimed():
+        table = FileTable(store.child("file_table"))
+        table.load_tree(root)
+        table.merge(read_table(spark, data_dir, "file_changes"))
+    options["file_table"] = store.path("file_table")
+    return Study(spark, data_dir, store.path("study"), **options).by_class().select(*CLASS_TOTALS)
+
+
 def refresh_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, vocab_size: int = VOCAB_SIZE
 ) -> DataFrame:
@@ -73,18 +94,24 @@ def resume_classification(
     data_dir: str,
     out_dir: str | None = None,
     k: int = TOP_K,
-    n_batches: int = 3,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    min_batches: int = 3,
     batches_per_sitting: int = 2,
 ) -> DataFrame:
     """Classify every image into a stored table, in sittings that a stop cannot undo.
 
     Each sitting starts from nothing but what is stored and stops after a few batches, so the job
-    can be killed at any point and run again on the same `out_dir`.
+    can be killed at any point and run again on the same `out_dir`. That costs at most one batch:
+    `bytes_per_batch` of images, or less where that is needed to make `min_batches`.
     """
     model = ByteModel.from_table(read_table(spark, data_dir, "model_weights"))
-    store = Store(spark, out_dir)
+    files = PackedFiles.of(read_table(spark, data_dir, "image_files"))
+    images, store = keyed_images(files.listing()), Store(spark, out_dir)
+    (n_bytes,) = images.selectExpr("coalesce(sum(n_bytes), 0)").first()
+    bytes_per_batch = min(bytes_per_batch, n_bytes // min_batches + 1)
     while True:
         backlog = ClassificationBacklog(store, model, k)
-        images = read_table(spark, data_dir, "image_files")
-        if not backlog.work_off(images, n_batches, batches_per_sitting):
+        n_left = backlog.work_off(files, images, bytes_per_batch, batches_per_sitting)
+        backlog.quarantine_broken()
+        if not n_left:
             return backlog.predictions()

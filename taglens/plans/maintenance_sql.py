@@ -3,7 +3,8 @@
 from taglens.plans.shared_sql import IS_VALID_CHANGE, best_classes_of, lines_of, vocabulary_of
 
 
-def _after_changes(stored: str) -> str:
+def after_changes(stored: str) -> str:
+    """The files of a table once the change log has been applied to it."""
     return f"""
         WITH applied AS (
             SELECT latest.* FROM (
@@ -21,10 +22,10 @@ MERGE_FILE_CHANGES = f"""
     WITH files AS (SELECT * FROM image_files UNION ALL SELECT * FROM tag_files)
     SELECT path, modified_at, octet_length(content) AS n_bytes, md5(content) AS content_md5,
            change_id
-    FROM ({_after_changes("files")})"""
+    FROM ({after_changes("files")})"""
 
 REFRESH_VOCABULARY = f"""
-    WITH new_files AS ({_after_changes("tag_files")}),
+    WITH new_files AS ({after_changes("tag_files")}),
     old_lines AS ({lines_of("tag_files")}),
     new_lines AS ({lines_of("new_files")})
     SELECT fresh.tag_id, fresh.tag, fresh.n, earlier.tag_id AS old_tag_id,
@@ -33,7 +34,7 @@ REFRESH_VOCABULARY = f"""
     LEFT JOIN ({vocabulary_of("old_lines")}) earlier USING (raw)"""
 
 REFRESH_PREDICTIONS = f"""
-    WITH new_files AS ({_after_changes("image_files")})
+    WITH new_files AS ({after_changes("image_files")})
     SELECT path, rank, class_id, score,
            new_files.content IS DISTINCT FROM image_files.content AS rescored
     FROM ({best_classes_of("new_files")})

@@ -1,37 +1,89 @@
-"""Classifying real photographs with a pretrained deep network."""
+"""Jobs on real photographs and a pretrained deep network.
+
+A network is given as its id in the table `networks`, as the path of an ONNX file, or as an
+`OnnxNetwork`. The images are those of the table `jpeg_files`, unless the `study.StudyOptions` name
+another table, a file pattern or a file table.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taglens.models.onnx_network import OnnxNetwork
-from taglens.operators.classification import broken_images, explode_predictions, run_model
-from taglens.operators.uploads import keyed_images, tagged_images, with_tag_files
+from taglens.operators.classification import compare_models
+from taglens.operators.uploads import keyed_images
 from taglens.plans.study import Study
-from taglens.sources.pictures import decode_images
+from taglens.sources.store import Store
+from taglens.sources.tables import read_table
+
+Network = int | str | OnnxNetwork
+
+NETWORK_SETTINGS = ("input_name", "output_name", "layout", "side", "mean", "std", "gives_logits")
+
 
+def _load(spark: SparkSession, data_dir: str, network: Network) -> OnnxNetwork:
+    match network:
+        case int():
+            return OnnxNetwork.from_table(read_table(spark, data_dir, "networks"), network)
+        case str():
+            return OnnxNetwork.from_file(spark, network)
+    return network
+
+
+def _study(
+    spark: SparkSession, data_dir: str, out_dir: str | None, network: Network, options: dict
+) -> Study:
+    settings = {name: options.pop(name) for name in NETWORK_SETTINGS if name in options}
+    classifier = replace(_load(spark, data_dir, network), **settings)
+    options = {"image_table": "jpeg_files", **options}
+    return Study(spark, data_dir, out_dir, classifier=classifier, **options)
+
+
+def classify_with_pretrained_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, network: Network = 1, **options
+) -> DataFrame:
+    """Decode the tagged JPEGs and store each photo's best classes under the network, with names.
 
-def classify_jpegs(
+    One row per photo and `rank`. Every tagged image has either predictions or a row in the table
+    `quarantine`. `options` are `NETWORK_SETTINGS`, such as tensor names, and `StudyOptions`.
+    """
+    return _study(spark, data_dir, out_dir, network, options).predictions
+
+
+def network_study_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, network: Network = 1, **options
+) -> DataFrame:
+    """Run or resume the whole study on real JPEGs and a network, and sum it up per class.
+
+    One row per predicted class: its name, its predictions, whether it is frequent, its entries in
+    both groupings and, for a target, its forest's held-out outcomes and ROC area. `options` are
+    `NETWORK_SETTINGS`, such as tensor names, and `StudyOptions`.
+    """
+    return _study(spark, data_dir, out_dir, network, options).by_class()
+
+
+def compare_networks(
     spark: SparkSession,
     data_dir: str,
-    image_root: str,
-    network: OnnxNetwork | str,
     out_dir: str | None = None,
-    **options,
+    old: Network = 1,
+    new: Network = 2,
 ) -> DataFrame:
-    """Decode the JPEGs under `image_root` and store each tagged photo's best classes.
+    """Run two networks over all JPEGs, tagged or not, and show where their answers differ.
 
-    `network` is a model or the path of an ONNX file. The tag files come from `data_dir`, as the
-    `study.StudyOptions` say. Files that do not decode are quarantined.
+    One row per readable image: each network's best class and its score, whether the class
+    `is_changed`, and as `shift` the share of the score that moved between classes. Unreadable
+    images go to the table `quarantine`.
     """
-    if isinstance(network, str):
-        network = OnnxNetwork.from_file(spark, network)
-    study = Study(spark, data_dir, out_dir, **options)
-    pictures = tagged_images(keyed_images(decode_images(spark, image_root)), study.encoded_tags)
-    classified = study.store.write(
-        "network_classes",
-        run_model(pictures.withColumnRenamed("path", "image_path"), network, study.options.top_k),
-    )
-    study.store.write("network_quarantine", broken_images(classified))
-    predictions = explode_predictions(with_tag_files(classified, study.encoded_tags)).select(
-        "image_path", "tag_path", "rank", "item_id", "tag_ids", "class_id", "score"
+    networks = [_load(spark, data_dir, each) for each in (old, new)]
+    store = Store(spark, out_dir)
+    store.claim({"data_dir": data_dir, "networks": [each.fingerprint() for each in networks]})
+    images = keyed_images(read_table(spark, data_dir, "jpeg_files").select("path", "content"))
+    compared = store.resume("comparison", lambda: compare_models(images, *networks))
+    unreadable = compared.where("problem IS NOT NULL").select("path", "item_id", "problem")
+    store.resume("quarantine", lambda: unreadable)
+    return compared.where("problem IS NULL").selectExpr(
+        *("path", "item_id", "old_class", "old_score", "new_class", "new_score"),
+        "old_class != new_class AS is_changed",
+        "shift",
     )
-    return study.store.write("network_predictions", predictions)

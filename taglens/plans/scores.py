@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import TOP_K
 from taglens.operators import agreement, class_names, classification, score_statistics
-from taglens.sources.scratch import broadcast_if_small, pin
+from taglens.sources.scratch import broadcast_if_small
 from taglens.sources.tables import read_archive, read_label_lines, read_table
 
 
@@ -35,7 +35,7 @@ def name_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = read_table(spark, data_dir, "photo_scores").drop("scored_at").distinct()
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
-    return class_names.with_class_names(scores, labels)
+    return class_names.with_class_names(scores, broadcast_if_small(labels))
 
 
 def unmatched_synsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,10 @@ def unmatched_synsets(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such class, with its `uid`, the `line_no` that assigns it, and `n_predictions`.
     """
     labels = class_names.class_labels(*read_label_lines(spark, data_dir))
-    unnamed = pin(class_names.unnamed_classes(labels))
+    unnamed = broadcast_if_small(class_names.unnamed_classes(labels))
     affected = (
         read_table(spark, data_dir, "photo_scores")
-        .join(broadcast_if_small(unnamed), "class_id", "left_semi")
+        .join(unnamed, "class_id", "left_semi")
         .groupBy("class_id")
         .agg(F.count_distinct("photo_id").alias("n_predictions"))
     )

@@ -10,7 +10,7 @@ from taglens.functions.text import byte_text, raw_bytes, readable, split_lines
 from taglens.models.byte_model import ByteModel
 from taglens.operators import archive, classification, features, pairs, uploads
 from taglens.operators.vocabulary import with_tags
-from taglens.sources.scratch import materialize, pin
+from taglens.sources.scratch import materialize
 from taglens.sources.tables import read_archive, read_table
 
 
@@ -29,24 +29,37 @@ def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_ids(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Give the archive's vocabulary, which is the key to the tag ids of all archive jobs."""
+    """Give the archive's vocabulary, which is the key to the tag ids of all archive jobs.
+
+    Stored as Parquet, it can be given to those jobs as `vocab_path`, and they count no tags.
+    """
     return archive.archive_vocabulary(read_table(spark, data_dir, "photo_tags"), vocab_size)
 
 
 def class_support(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, min_support: int = MIN_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    min_support: int = MIN_SUPPORT,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Count each class's observations in the archive, and mark those with enough to train on."""
     tags, scores = read_archive(spark, data_dir)
-    rows = features.observations(tags, scores, archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
+    rows = features.observations(tags, scores, vocabulary)
     return classification.class_support(rows).withColumn("is_frequent", F.col("n") > min_support)
 
 
 def _groups(
-    spark: SparkSession, data_dir: str, vocab_size: int, min_score: float, leading: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int,
+    vocab_path: str | None,
+    min_score: float,
+    leading: Sequence[str],
 ) -> DataFrame:
     tags, scores = read_archive(spark, data_dir)
-    vocabulary = pin(archive.archive_vocabulary(tags, vocab_size))
+    vocabulary = materialize(archive.archive_vocabulary(tags, vocab_size, vocab_path))
     entries = pairs.archive_pairs(tags, archive.filter_by_score(scores, min_score), vocabulary)
     kept = with_tags(pairs.keep_groups(materialize(entries), leading[0]), vocabulary)
     return kept.select(*leading, "photo_id", "pos", "score", "n_entries")
@@ -57,13 +70,20 @@ def pairs_by_class(
     data_dir: str,
     vocab_size: int = VOCAB_SIZE,
     min_score: float = CONFIDENT_SCORE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Gather the tags of each confidently predicted class: `tags_by_class` for the archive."""
-    return _groups(spark, data_dir, vocab_size, min_score, ["class_id", "tag_id", "tag"])
+    leading = ["class_id", "tag_id", "tag"]
+    return _groups(spark, data_dir, vocab_size, vocab_path, min_score, leading)
 
 
 def pairs_by_tag(
-    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, min_score: float = SHOWN_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    vocab_size: int = VOCAB_SIZE,
+    min_score: float = SHOWN_SCORE,
+    vocab_path: str | None = None,
 ) -> DataFrame:
     """Gather the classes seen with each vocabulary tag: `classes_by_tag` for the archive."""
-    return _groups(spark, data_dir, vocab_size, min_score, ["tag_id", "tag", "class_id"])
+    leading = ["tag_id", "tag", "class_id"]
+    return _groups(spark, data_dir, vocab_size, vocab_path, min_score, leading)

@@ -50,14 +50,14 @@ def classify_arrivals(
 
 
 def pair_arrivals(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, **settings
+    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Pair images with their tag files as both arrive, in either order.
 
     One row per pair: when it was complete, how long the tags lagged behind, and their number.
     """
     images, tags = (_arrivals(spark, data_dir, name) for name in ("image_files", "tag_files"))
-    return uploads.pair_arrivals(images, tags, out_dir, _trigger(every), **settings).finish()
+    return uploads.pair_arrivals(images, tags, out_dir, _trigger(every)).finish()
 
 
 def follow_changes(

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taglens import defaults
+from taglens.functions.metrics import OUTCOMES
 from taglens.functions.text import readable
+from taglens.incremental.backlog import ClassificationBacklog
+from taglens.incremental.file_table import FileTable
 from taglens.models.byte_model import ByteModel
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.studies import train_per_class
@@ -17,20 +20,29 @@ from taglens.operators import class_names, classification, pairs, uploads
 from taglens.operators.archive import filter_by_score
 from taglens.operators.features import with_ticket
 from taglens.operators.ranking import cluster_by
-from taglens.operators.vocabulary import build_vocabulary, count_tags, with_tags
+from taglens.operators.vocabulary import build_vocabulary, count_tags, read_vocabulary, with_tags
 from taglens.session import side_by_side
-from taglens.sources.folders import scan_files
-from taglens.sources.scratch import materialize, pin
+from taglens.sources.file_sets import FileSet, FolderFiles, PackedFiles
+from taglens.sources.scratch import broadcast_if_small
 from taglens.sources.store import Store
 from taglens.sources.tables import read_label_file, read_table
 
 log = logging.getLogger(__name__)
 
+# What a study found for a class: its predictions, and its entries in each of the two groupings.
+CLASS_TOTALS = (
+    "class_id", "name", "n_predictions", "is_frequent", "n_class_entries", "n_tag_entries"
+)
+
 
 @dataclass(frozen=True)
 class StudyOptions:
     """What a study reads and how it judges. An input left as None comes from its usual table."""
 
+    # The table of the data folder that holds the images.
+    image_table: str = "image_files"
+    # The folder of a file table that `ingest_files` made, to read images and tag files from it.
+    file_table: str | None = None
     # Globs relative to the data folder, to read real files: "*/im*.jpg", "**/tags*.txt".
     image_pattern: str | None = None
     tag_pattern: str | None = None
@@ -40,6 +52,9 @@ class StudyOptions:
     classifier: classification.Classifier | None = None
     # Stop if a class's uid has no name, where otherwise it is only reported.
     strict_names: bool = False
+    # A stored vocabulary, to number the tags as another study or a stored model does.
+    vocab_path: str | None = None
+    bytes_per_batch: int = defaults.BYTES_PER_BATCH
 
     vocab_size: int = defaults.VOCAB_SIZE
     top_k: int = defaults.TOP_K
@@ -76,12 +91,21 @@ class Study:
         self.options = StudyOptions(**options)
         self.store = Store(spark, out_dir)
         given_model = self.options.classifier and self.options.classifier.fingerprint()
-        self.store.claim({**vars(self.options), "data_dir": data_dir, "classifier": given_model})
-
-    def _files(self, table: str, pattern: str | None) -> DataFrame:
-        if pattern is None:
-            return read_table(self.spark, self.data_dir, table)
-        return materialize(scan_files(self.spark, self.data_dir, pattern))
+        # The size of a batch changes no result, so a restart may choose another.
+        fixed = {"data_dir": data_dir, "classifier": given_model, "bytes_per_batch": None}
+        self.store.claim(vars(self.options) | fixed)
+
+    def _files(self, table: str, pattern: str | None) -> FileSet:
+        if pattern is not None:
+            return FolderFiles.of(self.spark, self.data_dir, pattern)
+        if self.options.file_table is None:
+            return PackedFiles.of(read_table(self.spark, self.data_dir, table))
+        stored = FileTable(Store(self.spark, self.options.file_table))
+        if not stored.is_loaded():
+            raise FileNotFoundError(f"{self.options.file_table} holds no file table")
+        version = stored.versions.latest_version()
+        self.store.claim({"version": version}, topic="files")
+        return stored.file_set(version)
 
     def _lines(self, table: str, path: str | None) -> DataFrame:
         if path is None:
@@ -89,12 +113,12 @@ class Study:
         return read_label_file(self.spark, path)
 
     @cached_property
-    def image_files(self) -> DataFrame:
+    def image_files(self) -> FileSet:
         """The files of the image folders, strays included."""
-        return self._files("image_files", self.options.image_pattern)
+        return self._files(self.options.image_table, self.options.image_pattern)
 
     @cached_property
-    def tag_files(self) -> DataFrame:
+    def tag_files(self) -> FileSet:
         """The files of the tag folders, strays included."""
         return self._files("tag_files", self.options.tag_pattern)
 
@@ -112,7 +136,7 @@ class Study:
         """Every class of the label files with its uid and, if there is one, its name."""
         synsets = self._lines("synset_lines", self.options.synset_file)
         class_map = self._lines("class_map_lines", self.options.class_map_file)
-        labels = pin(class_names.class_labels(synsets, class_map))
+        labels = broadcast_if_small(class_names.class_labels(synsets, class_map))
         if self.options.strict_names:
             class_names.require_names(labels)
         return labels
@@ -132,38 +156,46 @@ class Study:
     @output
     def vocabulary(self) -> DataFrame:
         """(tag_id, tag, n, tag_bytes), counted over all tag files, with or without an image."""
-        counts = count_tags(uploads.tag_lines(self.tag_files))
-        return build_vocabulary(counts, self.options.vocab_size).withColumns(
-            {"tag": readable("tag"), "tag_bytes": F.col("tag")}
-        )
+        size = self.options.vocab_size
+        if self.options.vocab_path:
+            stored = read_vocabulary(self.spark, self.options.vocab_path, size)
+            spelling = "tag_bytes" if "tag_bytes" in stored.columns else "tag"
+            vocabulary = stored.selectExpr("tag_id", f"binary({spelling}) AS tag", "n")
+        else:
+            lines = uploads.tag_lines(self.tag_files.read(uploads.keyed_tag_files))
+            vocabulary = build_vocabulary(count_tags(lines), size)
+        return vocabulary.withColumns({"tag": readable("tag"), "tag_bytes": F.col("tag")})
 
     @output
     def encoded_tags(self) -> DataFrame:
         """Every tag file as vocabulary numbers."""
         by_bytes = self.vocabulary.selectExpr("tag_id", "tag_bytes AS tag")
-        return uploads.encode_tag_files(self.tag_files, by_bytes)
+        return uploads.encode_tag_files(self.tag_files.read(uploads.keyed_tag_files), by_bytes)
 
     @output
     def index(self) -> DataFrame:
         """Each pair of an image and a tag file, with the image's bytes and the encoded tags."""
-        images = uploads.keyed_images(self.image_files).select("path", "item_id", "content")
-        return uploads.join_images_tags(images, self.encoded_tags)
+        paired = self.image_files.read(
+            lambda files: uploads.join_images_tags(uploads.keyed_images(files), self.encoded_tags)
+        )
+        return paired.selectExpr("path AS image_path", "content", *self.encoded_tags.columns)
 
-    @output
+    @cached_property
     def classified_images(self) -> DataFrame:
-        """The best classes, or else the problem, of each image that has a vocabulary tag."""
-        classifier = self.classifier
-        if self.store.find("index"):
-            images = self.index.where("is_lead")
-        else:
-            images = uploads.keyed_images(self.image_files).withColumnRenamed("path", "image_path")
-            images = uploads.tagged_images(images, self.encoded_tags)
-        images = images.select("image_path", "item_id", "content")
-        return classification.classify(images, classifier, self.options.top_k)
+        """The best classes, or else the problem, of each image that has a vocabulary tag.
+
+        The images are chosen by their paths alone, and stored batch by batch as they are scored.
+        """
+        self.build("classifier", "encoded_tags")
+        store, files = self.store.child("images"), self.image_files
+        backlog = ClassificationBacklog(store, self.classifier, self.options.top_k)
+        tagged = uploads.tagged_images(uploads.keyed_images(files.listing()), self.encoded_tags)
+        backlog.work_off(files, tagged, self.options.bytes_per_batch)
+        return backlog.read().withColumnRenamed("path", "image_path")
 
     @output
     def quarantine(self) -> DataFrame:
-        """The tagged pairs that have no classes because their image is broken."""
+        """The tagged pairs that have no classes because their image is unreadable."""
         broken = classification.broken_images(self.classified_images)
         photos = uploads.with_tag_files(broken, self.encoded_tags)
         return photos.select("image_path", "tag_path", "item_id", "problem")
@@ -174,17 +206,22 @@ class Study:
         photos = uploads.with_tag_files(self.classified_images.drop("problem"), self.encoded_tags)
         return classification.explode_predictions(photos)
 
+    def _checked_labels(self) -> DataFrame:
+        """The labels, loaded beside the other inputs and before any image is scored."""
+        self.build("labels", "classifier", "encoded_tags")
+        return self.labels
+
     @output
     def predictions(self) -> DataFrame:
         """One row per photo and best class, with the class's name and without the bytes."""
-        labels = self.labels
+        labels = self._checked_labels()
         columns = ["image_path", "tag_path", "rank", "item_id", "tag_ids", "class_id", "score"]
         return class_names.with_class_names(self._photo_predictions.select(columns), labels)
 
     @output
     def target_list(self) -> DataFrame:
         """(class_id, place, name, n) of the frequent classes, placed by rising class id."""
-        labels = self.labels
+        labels = self._checked_labels()
         # The window holds at most one row per class of the model.
         return class_names.with_class_names(self._frequent_classes(), labels).selectExpr(
             "class_id", "row_number() OVER (ORDER BY class_id) - 1 AS place", "name", "n"
@@ -220,7 +257,7 @@ class Study:
     @output
     def report(self) -> DataFrame:
         """Each target's forest as tested on its held-out rows. The models lie in `forests`."""
-        labels, targets = self.labels, self.options.targets
+        labels, targets = self._checked_labels(), self.options.targets
         if targets is None:
             targets = [row.class_id for row in self._frequent_classes().collect()]
         report = train_per_class(
@@ -238,13 +275,37 @@ class Study:
         """Build outputs or load inputs side by side. They must share no unbuilt ingredient."""
         side_by_side(self.spark, lambda name: getattr(self, name), names)
 
-    def run(self) -> DataFrame:
-        """Build every output and return (output, n), counted from what was stored."""
+    def _build_results(self) -> None:
         # The model and the label files come first, so that a missing one stops the run early.
         self.build("classifier", "labels")
-        self.build("class_names", "index")
-        self.build("quarantine")
+        self.build("class_names", "_photo_predictions")
         self.build("predictions", "target_list", "tags_by_class", "classes_by_tag", "report")
+
+    def by_class(self) -> DataFrame:
+        """Build every output but the index, and sum up what was stored for each predicted class.
+
+        The columns are the `CLASS_TOTALS` and, for a target, its forest's outcomes and ROC area.
+        """
+        self._build_results()
+        counted = {
+            "n_predictions": self.predictions,
+            "n_listings": self.target_list,
+            "n_class_entries": self.tags_by_class,
+            "n_tag_entries": self.classes_by_tag,
+        }
+        marked = (counted[name].selectExpr("class_id", f"'{name}' AS total") for name in counted)
+        counts = (F.expr(f"count_if(total = '{name}') AS {name}") for name in counted)
+        totals = reduce(DataFrame.union, marked).groupBy("class_id").agg(*counts)
+        return (
+            class_names.with_class_names(totals, self.labels)
+            .withColumn("is_frequent", F.col("n_listings") > 0)
+            .join(self.report.drop("name"), "class_id", "left")
+            .select(*CLASS_TOTALS, *OUTCOMES, "area_under_roc")
+        )
+
+    def run(self) -> DataFrame:
+        """Build every output and return (output, n), counted from what was stored."""
+        self._build_results()
         outputs = {
             "vocabulary": self.vocabulary,
             "index": self.index,

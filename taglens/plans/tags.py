@@ -17,14 +17,16 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_statistics.rank_all_tags(read_table(spark, data_dir, "photo_tags"))
 
 
-def encode_tags(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+def encode_tags(
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
+) -> DataFrame:
     """Encode every photo's tags as vocabulary numbers, keeping order and repeats.
 
     One row per `photo_id`, with `tag_ids` (possibly empty) and `n_unknown`, its uses of other
     tags.
     """
     tags = read_table(spark, data_dir, "photo_tags")
-    return archive.encode_tags(tags, archive.archive_vocabulary(tags, vocab_size))
+    return archive.encode_tags(tags, archive.archive_vocabulary(tags, vocab_size, vocab_path))
 
 
 def vocabulary_coverage(
@@ -58,12 +60,14 @@ def vocabulary_monthly_drift(
     return tag_statistics.monthly_drift(read_table(spark, data_dir, "photo_tags"), vocab_size)
 
 
-def tag_cooccurrence(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+def tag_cooccurrence(
+    spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE, vocab_path: str | None = None
+) -> DataFrame:
     """Find vocabulary tags that are used together, and so features that say the same thing.
 
     One row per pair of tags that share at least two photos, with the photos of both, of each, and
     their `jaccard` index.
     """
     tags = read_table(spark, data_dir, "photo_tags")
-    vocabulary = archive.archive_vocabulary(tags, vocab_size)
+    vocabulary = archive.archive_vocabulary(tags, vocab_size, vocab_path)
     return tag_statistics.cooccurrence(archive.tag_sets(tags, vocabulary))

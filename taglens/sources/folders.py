@@ -7,24 +7,29 @@ files through `pyarrow.fs`, which covers mounted folders, HDFS, S3, GCS and Azur
 """
 
 import glob
+import os
 import re
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from taglens.sources import hadoop
-from taglens.sources.scratch import materialize
-from taglens.sources.tables import FILE_SCHEMA
+from taglens.sources.scratch import measure
 
+# An entry without `n_bytes` is work for the next pass: a folder to list or a file to describe.
 ENTRY_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, is_folder boolean"
 
 # A task lists this many subfolders beyond those it was given, and hands the rest back.
 SUBFOLDERS_PER_TASK = 256
 
+# A folder is listed in pages. Its task describes the first, and hands the other names back.
+ENTRIES_PER_PAGE = 10_000
+
 # Reading is divided by bytes, with a charge per file for the cost of opening it.
 BYTES_PER_TASK = 256 * 2**20
 BYTES_PER_OPEN = 16 * 2**10
@@ -44,62 +49,86 @@ def _glob_regex(*patterns: str) -> re.Pattern:
     return re.compile("|".join(translated))
 
 
-def _entries(found: dict[str, fs.FileInfo]) -> pa.RecordBatch:
-    infos = found.values()
-    return pa.record_batch(
-        {
-            "path": pa.array(found.keys(), pa.string()),
-            "modified_at": pa.array((info.mtime for info in infos), pa.timestamp("us", "UTC")),
-            "n_bytes": pa.array((info.size for info in infos), pa.int64()),
-            "is_folder": pa.array((not info.is_file for info in infos), pa.bool_()),
-        }
-    )
+def _describe(path: str, info: fs.FileInfo | None, is_folder: bool = False) -> dict:
+    known = {"modified_at": info.mtime, "n_bytes": info.size} if info and not is_folder else {}
+    return {"path": path, "is_folder": is_folder, **known}
+
+
+def _children(
+    file_system: fs.FileSystem, folder: str
+) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
+    """Each entry's name, whether it is a folder, and its description if that came for free.
+
+    A mounted folder is streamed. For other stores, Arrow offers only a whole listing.
+    """
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_dir() or entry.is_file():
+                    yield entry.name, entry.is_dir(), None
+    else:
+        for info in file_system.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, not info.is_file, info
 
 
-def _list_folders(
+def _walk(
     uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Yield the matching files below some folders, and the subfolders beyond the allowance."""
+) -> Iterator[dict]:
+    """Describe the given files, and list the given folders and an allowance of subfolders."""
     file_system, root = open_file_system(uri)
     steps = pattern.split("/")
     wanted_file = _glob_regex(pattern)
     wanted_folder = _glob_regex(*("/".join(steps[: depth + 1]) for depth in range(len(steps))))
-    queue = deque(folder for batch in batches for folder in batch["path"].to_pylist())
+    queue = deque()
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        if entry["is_folder"]:
+            queue.append(entry["path"])
+        elif (info := file_system.get_file_info(f"{root}/{entry['path']}")).is_file:
+            yield _describe(entry["path"], info)
     while queue:
         folder = queue.popleft()
-        found = {}
-        for info in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}")):
-            path = f"{folder}/{info.base_name}" if folder else info.base_name
-            if info.is_file and wanted_file.match(path):
-                found[path] = info
-            elif info.type == fs.FileType.Directory and wanted_folder.match(path):
-                if allowance:
-                    allowance -= 1
-                    queue.append(path)
-                else:
-                    found[path] = info
-        yield _entries(found)
+        for place, (name, is_folder, info) in enumerate(_children(file_system, f"{root}/{folder}")):
+            path = f"{folder}/{name}" if folder else name
+            if not (wanted_folder if is_folder else wanted_file).match(path):
+                continue
+            if is_folder and allowance:
+                allowance -= 1
+                queue.append(path)
+                continue
+            if not (is_folder or info) and place < ENTRIES_PER_PAGE:
+                info = file_system.get_file_info(f"{root}/{path}")
+            yield _describe(path, info, is_folder)
+
+
+def _walk_in_pages(
+    uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    kinds = pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.bool_()
+    schema = pa.schema(zip(("path", "modified_at", "n_bytes", "is_folder"), kinds))
+    for page in batched(_walk(uri, pattern, allowance, batches), ENTRIES_PER_PAGE):
+        yield pa.RecordBatch.from_pylist(page, schema)
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
     """(path, modified_at, n_bytes) of the files whose path relative to `root` matches a glob.
 
     `*` stays within a folder and `**` spans any number of them. The tree is walked in passes,
-    each of which spreads the folders still unlisted over the cluster.
+    each of which spreads the folders still unlisted, and the files of a huge one, over the cluster.
     """
     if not hadoop.exists(spark, root):
         raise FileNotFoundError(root)
-    walk = partial(_list_folders, hadoop.qualified(spark, root), pattern)
-    folders, allowance = spark.sql("SELECT '' AS path"), 0
+    walk = partial(_walk_in_pages, hadoop.qualified(spark, root), pattern)
+    pending, allowance = spark.sql("SELECT '' AS path, true AS is_folder"), 0
     files = None
     while True:
-        entries = materialize(folders.mapInArrow(partial(walk, allowance), ENTRY_SCHEMA))
-        found = entries.where("NOT is_folder").drop("is_folder")
+        walked = pending.mapInArrow(partial(walk, allowance), ENTRY_SCHEMA)
+        entries, n_pending = measure(walked, "count_if(n_bytes IS NULL)")
+        found = entries.where("n_bytes IS NOT NULL").drop("is_folder")
         files = found if files is None else files.unionByName(found)
-        folders = entries.where("is_folder").select("path")
-        if folders.isEmpty():
+        if not n_pending:
             return files
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        pending = entries.where("n_bytes IS NULL").select("path", "is_folder")
+        pending = pending.repartition(spark.sparkContext.defaultParallelism, "path")
         allowance = SUBFOLDERS_PER_TASK
 
 
@@ -125,11 +154,9 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     spark = listing.sparkSession
     cost = listing.selectExpr(f"sum(n_bytes + {BYTES_PER_OPEN})").first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, cost // BYTES_PER_TASK)
-    return (
-        listing.select("path", "modified_at")
-        .repartition(n_tasks, "path")
-        .mapInArrow(partial(_read_contents, hadoop.qualified(spark, root)), FILE_SCHEMA)
-    )
+    spread = listing.drop("n_bytes").repartition(n_tasks, "path")
+    schema = f"{spread.schema.toDDL()}, n_bytes bigint, content binary"
+    return spread.mapInArrow(partial(_read_contents, hadoop.qualified(spark, root)), schema)
 
 
 def scan_files(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:

@@ -16,12 +16,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the top of its file system, without scheme, host or a final slash."""
-    file_system, location = _open(spark, path)
-    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _open(spark, path)

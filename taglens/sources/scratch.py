@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,8 +23,8 @@ SMALL_BYTES = 32 * 2**20
 # This application's own subfolder of each shared folder that it has used.
 _scratch_folders: dict[str, str] = {}
 
-# The folder that `materialize` made for each result. Nothing else is ever released.
-_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Under this attribute, `materialize` notes the folder that it made. Nothing else is ever released.
+OWN_FOLDER = "_taglens_scratch_folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _materialized[stored] = path
+    setattr(stored, OWN_FOLDER, path)
     return stored
 
 
@@ -87,7 +86,7 @@ def measure(rows: DataFrame, *aggregates: Column | str) -> tuple:
 def release(*results: DataFrame) -> None:
     """Remove the files of materialized results that nothing will read again."""
     for stored in results:
-        if path := _materialized.pop(stored, None):
+        if path := vars(stored).pop(OWN_FOLDER, None):
             hadoop.remove_folder(stored.sparkSession, path)
 
 
@@ -150,9 +149,8 @@ def fetch_if_small(
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A materialized join side, which is broadcast if it proves small."""
     stored, is_small = _materialize_and_size(rows)
-    return F.broadcast(stored) if is_small else stored
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows that are usually few, for use in several places."""
-    return materialize(rows)
+    if not is_small:
+        return stored
+    hinted = F.broadcast(stored)
+    setattr(hinted, OWN_FOLDER, getattr(stored, OWN_FOLDER))
+    return hinted

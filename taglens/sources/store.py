@@ -40,13 +40,13 @@ class Store:
         """The path of an entry of this folder."""
         return f"{self.folder}/{name}"
 
-    def each_finished(self, prefix: str = "") -> Iterator[tuple[str, str]]:
+    def each_finished(self, wanted: Callable[[str], bool] = bool) -> Iterator[tuple[str, str]]:
         """The name and folder of each finished table, last name first, checked only as needed."""
         for attempt in reversed(hadoop.list_names(self.spark, self.folder)):
-            marker = self.path(f"{attempt}/{FINISHED_MARKER}")
-            is_candidate = attempt.startswith(prefix) and not attempt.startswith("_")
-            if is_candidate and hadoop.exists(self.spark, marker):
-                yield attempt.partition(RETRY_SUFFIX)[0], self.path(attempt)
+            name, path = attempt.partition(RETRY_SUFFIX)[0], self.path(attempt)
+            is_candidate = not name.startswith("_") and wanted(name)
+            if is_candidate and hadoop.exists(self.spark, f"{path}/{FINISHED_MARKER}"):
+                yield name, path
 
     def finished(self) -> dict[str, str]:
         """The folder of each finished table, by name."""
@@ -54,7 +54,7 @@ class Store:
 
     def find(self, name: str) -> str | None:
         """The folder of a table, if it is finished."""
-        return dict(self.each_finished(name)).get(name)
+        return dict(self.each_finished(lambda each: each == name)).get(name)
 
     def read(self, name: str) -> DataFrame:
         """A finished table."""
@@ -84,12 +84,19 @@ class Store:
         """The table if an earlier run finished it; otherwise build and store it."""
         return self.read(name) if self.find(name) else self.write(name, build())
 
+    def _claims(self, topic: str) -> list[str]:
+        present = hadoop.list_names(self.spark, self.folder)
+        return [each for each in present if each.startswith(f"_{topic}-")]
+
+    def is_claimed(self) -> bool:
+        """Whether a run has recorded its settings here."""
+        return bool(self._claims("settings"))
+
     def claim(self, settings: Mapping[str, object], topic: str = "settings") -> None:
         """Record a run's settings, and refuse to resume a run that had other ones."""
         text = json.dumps(settings, sort_keys=True, indent=2, default=str)
         name = f"_{topic}-{hashlib.sha256(text.encode()).hexdigest()[:16]}.json"
-        present = hadoop.list_names(self.spark, self.folder)
-        recorded = [each for each in present if each.startswith(f"_{topic}-")]
+        recorded = self._claims(topic)
         if not recorded:
             hadoop.write_text(self.spark, self.path(name), text)
         elif name not in recorded:

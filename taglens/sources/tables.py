@@ -11,11 +11,15 @@ LINE_SCHEMA = "line_no bigint, line string"
 SCHEMAS = {
     # Uploads: raw files, and a log of later writes and removals.
     "image_files": FILE_SCHEMA,
+    "jpeg_files": FILE_SCHEMA,
     "tag_files": FILE_SCHEMA,
     "file_changes": (
         "change_id bigint, path string, op string, modified_at timestamp, content binary"
     ),
-    # The image model and its two label files.
+    # The image models and their two label files.
+    "networks": (
+        "network_id bigint, input_name string, layout string, output_name string, content binary"
+    ),
     "model_weights": "class_id bigint, bias double, weights array<double>",
     "synset_lines": LINE_SCHEMA,
     "class_map_lines": LINE_SCHEMA,

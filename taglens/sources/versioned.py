@@ -69,8 +69,8 @@ class VersionedTable:
                     break
         return chain
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, paths: Sequence[str], *extra: Column) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(*paths).select("*", *extra)
 
     def latest_version(self) -> int:
         """The number of the newest version, or -1 if nothing is stored yet."""
@@ -84,11 +84,18 @@ class VersionedTable:
         """The rows of one update."""
         return self._scan([self.store.find(_name(version, UPDATE))])
 
+    def _merged(self, chain: Sequence[str], *extra: Column) -> DataFrame:
+        rows = self._scan(chain[:1], *extra)
+        return self.merge(rows, self._scan(chain[1:], *extra)) if chain[1:] else rows
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
+        return self._merged(self._chain(version))
+
+    def read_with_sources(self, version: int, *extra: Column) -> tuple[DataFrame, DataFrame]:
+        """A version and the stored rows it is merged from, both with `extra` scan columns."""
         chain = self._chain(version)
-        rows = self._scan(chain[:1])
-        return self.merge(rows, self._scan(chain[1:])) if chain[1:] else rows
+        return self._merged(chain, *extra), self._scan(chain, *extra)
 
     def update(self, rows: DataFrame, version: int | None = None) -> None:
         """Add a version with at most one row per key. Repeating a stored version does nothing."""

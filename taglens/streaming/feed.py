@@ -45,13 +45,6 @@ def start(writer: DataStreamWriter, store: Store, trigger: Trigger) -> Streaming
         return writer.trigger(**trigger).start(checkpointLocation=store.path("checkpoint"))
 
 
-def append_to_table(rows: DataFrame, store: Store, name: str, trigger: Trigger) -> Feed:
-    """Append a stream to a Parquet table, whose commit log shows readers each row once."""
-    path = store.path(name)
-    query = start(rows.writeStream.format("parquet").option("path", path), store, trigger)
-    return Feed(query, lambda: store.spark.read.schema(rows.schema).parquet(path))
-
-
 def for_each_batch(
     rows: DataFrame,
     store: Store,

@@ -1,6 +1,11 @@
 """Streams of predictions and of test cases."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taglens.defaults import CONFIDENT_SCORE, MIN_ENTRIES, MIN_SUPPORT, VOCAB_SIZE
@@ -8,12 +13,26 @@ from taglens.functions import metrics
 from taglens.functions.dates import utc_day, utc_month
 from taglens.operators.archive import archive_vocabulary, filter_by_score
 from taglens.operators.evaluation import confusion
+from taglens.operators.ranking import cluster_by
 from taglens.operators.vocabulary import with_tag_ids, with_tags
-from taglens.sources.scratch import cached
+from taglens.sources.scratch import materialize, measure, release
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
 from taglens.streaming.feed import CATCH_UP, Feed, Trigger, for_each_batch, keep_totals
 
+# A batch is broadcast in ranges of photos that have about this many predictions, at 24 bytes each.
+PREDICTIONS_PER_RANGE = 1_000_000
+
+
+def _photo_ranges(batch: DataFrame, n_rows: int, lowest: int, highest: int) -> Iterator[Column]:
+    """Filters that cut the photo ids of a batch into ranges with equally many rows."""
+    n_ranges, cuts = math.ceil(n_rows / PREDICTIONS_PER_RANGE), []
+    if n_ranges > 1:
+        shares = [place / n_ranges for place in range(1, n_ranges)]
+        (cuts,) = batch.agg(F.percentile_approx("photo_id", shares, 100 * n_ranges)).first()
+    for start, stop in pairwise(sorted({lowest, *cuts, highest + 1})):
+        yield F.col("photo_id").between(start, stop - 1)
+
 
 def _first_deliveries(scores: DataFrame) -> DataFrame:
     """Drop every prediction that this or an earlier batch has already delivered."""
@@ -64,27 +83,35 @@ def follow_tags_by_class(
 ) -> Feed:
     """Count the vocabulary tags of each confidently predicted class, as predictions arrive.
 
-    The table `tags` stands still. It is encoded once, and restarts keep that numbering.
+    The table `tags` stands still. It is encoded once, and restarts keep that numbering. It is
+    stored in order of photo and never shuffled again: a batch is sent to the part that it needs.
     """
     store = Store(scores.sparkSession, out_dir)
     store.claim({"vocab_size": vocab_size, "min_score": min_score})
     vocabulary = store.resume("vocabulary", lambda: archive_vocabulary(tags, vocab_size))
-    # Counted by tag, even a huge photo has no more rows than the vocabulary.
-    by_tag = with_tag_ids(tags, vocabulary).groupBy("photo_id", "tag_id")
-    uses = store.resume("tag_uses", lambda: by_tag.agg(F.count_distinct("pos").alias("n")))
+
+    def encode() -> DataFrame:
+        # Counted by tag, even a huge photo has no more rows than the vocabulary.
+        by_tag = with_tag_ids(tags, vocabulary).groupBy("photo_id", "tag_id")
+        return cluster_by(by_tag.agg(F.count_distinct("pos").alias("n")), "photo_id")
+
+    uses = store.resume("tag_uses", encode)
     pairs = VersionedTable(
         store.child("pair_counts"),
         "class_id bigint, tag_id int, n_pairs bigint, total double",
         combining(["class_id", "tag_id"], {"n_pairs": F.sum, "total": F.sum}),
     )
 
+    def add_up(batch: DataFrame, in_range: Column) -> DataFrame:
+        joined = uses.where(in_range).join(F.broadcast(batch.where(in_range)), "photo_id")
+        sums = F.sum("n").alias("n_pairs"), F.expr("sum(n * score) AS total")
+        return materialize(joined.groupBy("class_id", "tag_id").agg(*sums))
+
     def write(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Once Spark knows the batch's size, it can broadcast it and leave the tags unshuffled.
-            batch.count()
-            by_pair = batch.join(uses, "photo_id").groupBy("class_id", "tag_id")
-            sums = by_pair.agg(F.sum("n").alias("n_pairs"), F.expr("sum(n * score) AS total"))
-            pairs.update(sums, number)
+        batch, *extent = measure(batch, "count(*)", "min(photo_id)", "max(photo_id)")
+        parts = [add_up(batch, in_range) for in_range in _photo_ranges(batch, *extent)]
+        pairs.update(reduce(pairs.merge, parts), number)
+        release(batch, *parts)
 
     def read() -> DataFrame:
         return (

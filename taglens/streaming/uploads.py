@@ -15,25 +15,17 @@ from taglens.operators.classification import (
 )
 from taglens.operators.uploads import keyed_images, keyed_tag_files
 from taglens.operators.vocabulary import build_vocabulary
-from taglens.sources.scratch import cached, pin
+from taglens.sources.part_log import PartLog
+from taglens.sources.scratch import broadcast_if_small, cached
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
-from taglens.streaming.feed import (
-    CATCH_UP,
-    Feed,
-    Trigger,
-    append_to_table,
-    for_each_batch,
-    keep_totals,
-)
+from taglens.streaming.feed import CATCH_UP, Feed, Trigger, for_each_batch, keep_totals
 
 PREDICTION_SCHEMA = (
     "path string, rank int, item_id string, class_id bigint, score double, name string"
 )
-
-
-def _part(number: int) -> str:
-    return f"batch-{number:08d}"
+PAIR_SCHEMA = """image_path string, tag_path string, item_id string, ready_at timestamp,
+    lag_seconds bigint, n_tags bigint"""
 
 
 def follow_vocabulary(
@@ -83,50 +75,29 @@ def classify_arrivals(
     """Append each arriving image's named predictions to a table, and quarantine broken ones."""
     store = Store(image_files.sparkSession, out_dir)
     store.claim({"model": classifier.fingerprint(), "k": k})
-    predictions, quarantine = store.child("predictions"), store.child("quarantine")
-    labels = pin(labels)
+    predictions = PartLog(store.child("predictions"), PREDICTION_SCHEMA)
+    quarantine = PartLog(store.child("quarantine"), "path string, item_id string, problem string")
+    labels = broadcast_if_small(labels)
 
     def write(batch: DataFrame, number: int) -> None:
         with cached(classify(batch, classifier, k)) as classified:
-            quarantine.resume(_part(number), lambda: broken_images(classified))
+            quarantine.append(broken_images(classified), number)
             rows = explode_predictions(classified.drop("problem"))
-            predictions.write(_part(number), with_class_names(rows, labels))
+            predictions.append(with_class_names(rows, labels), number)
 
     images = keyed_images(image_files).select("path", "item_id", "content")
-    query = for_each_batch(
-        images, store, trigger, lambda number: bool(predictions.find(_part(number))), write
-    )
-    return Feed(query, lambda: predictions.read_all(PREDICTION_SCHEMA))
+    return Feed(for_each_batch(images, store, trigger, predictions.has, write), predictions.read)
 
 
-def pair_arrivals(
-    image_files: DataFrame,
-    tag_files: DataFrame,
-    out_dir: str,
-    trigger: Trigger = CATCH_UP,
-    n_salts: int = 4,
-) -> Feed:
-    """Append each pair of an image and a tag file once its second file has come.
-
-    Files wait in the join's state, without their bytes. The images of one item id are spread over
-    `n_salts` partitions, and each tag file waits in all of them.
-    """
-    store = Store(image_files.sparkSession, out_dir)
-    store.claim({"n_salts": n_salts})
-    images = keyed_images(image_files).selectExpr(
-        "item_id",
-        f"pmod(hash(path), {n_salts}) AS salt",
-        "path AS image_path",
-        "modified_at AS image_at",
+def _pairs(images: DataFrame, tag_files: DataFrame) -> DataFrame:
+    """Pair the images among some arrivals with the tag files among others."""
+    images = images.where("is_image").selectExpr(
+        "item_id", "path AS image_path", "modified_at AS image_at"
     )
-    tags = keyed_tag_files(tag_files).select(
-        "item_id",
-        F.col("path").alias("tag_path"),
-        F.col("modified_at").alias("tags_at"),
-        F.size(split_lines(byte_text("content"))).cast("bigint").alias("n_tags"),
+    tags = tag_files.where("NOT is_image").selectExpr(
+        "item_id", "path AS tag_path", "modified_at AS tags_at", "n_tags"
     )
-    salted_tags = tags.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
-    pairs = images.join(salted_tags, ["item_id", "salt"]).selectExpr(
+    return images.join(tags, "item_id").selectExpr(
         "image_path",
         "tag_path",
         "item_id",
@@ -134,7 +105,31 @@ def pair_arrivals(
         "(unix_micros(tags_at) - unix_micros(image_at)) DIV 1000000 AS lag_seconds",
         "n_tags",
     )
-    return append_to_table(pairs, store, "pairs", trigger)
+
+
+def pair_arrivals(
+    image_files: DataFrame, tag_files: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP
+) -> Feed:
+    """Append each pair of an image and a tag file once its second file has come.
+
+    Files wait in a stored table, once each and without their bytes. Every batch is joined to it as
+    an ordinary table, so Spark broadcasts a small batch and splits an item id with very many files.
+    """
+    store = Store(image_files.sparkSession, out_dir)
+    described = ("path", "item_id", "modified_at")
+    n_tags = F.size(split_lines(byte_text("content"))).cast("bigint").alias("n_tags")
+    images = keyed_images(image_files).select(*described, F.lit(True).alias("is_image"))
+    tags = keyed_tag_files(tag_files).select(*described, F.lit(False).alias("is_image"), n_tags)
+    files = tags.unionByName(images, allowMissingColumns=True)
+    arrivals = PartLog(store.child("arrivals"), files.schema)
+    pairs = PartLog(store.child("pairs"), PAIR_SCHEMA)
+
+    def write(batch: DataFrame, number: int) -> None:
+        arrivals.append(batch, number)
+        new, earlier = arrivals.read(number, number), arrivals.read(last=number - 1)
+        pairs.append(_pairs(new, arrivals.read(last=number)).union(_pairs(earlier, new)), number)
+
+    return Feed(for_each_batch(files, store, trigger, pairs.has, write), pairs.read)
 
 
 def follow_changes(changes: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP) -> Feed:
@@ -146,18 +141,21 @@ def follow_changes(changes: DataFrame, out_dir: str, trigger: Trigger = CATCH_UP
             modified_at: timestamp, change_id: bigint, is_deleted: boolean, content_md5: string>""",
         combining(["path"], {"n_changes": F.sum, "latest": F.max}),
     )
-    quarantine = store.child("quarantine")
+    digested = changes.withColumn("content", F.md5("content"))
+    quarantine = PartLog(
+        store.child("quarantine"), digested.withColumnRenamed("content", "content_md5").schema
+    )
 
     def write(batch: DataFrame, number: int) -> None:
         latest = "max(struct(modified_at, change_id, is_deleted, content AS content_md5)) AS latest"
         with cached(batch):
             invalid = invalid_changes(batch).withColumnRenamed("content", "content_md5")
-            quarantine.resume(_part(number), lambda: invalid)
+            quarantine.append(invalid, number)
             by_path = valid_changes(batch).groupBy("path")
             states.update(by_path.agg(F.count("*").alias("n_changes"), F.expr(latest)), number)
 
     # Only a digest of the content goes through the shuffles.
-    fresh = changes.withColumn("content", F.md5("content")).dropDuplicates(["change_id"])
+    fresh = digested.dropDuplicates(["change_id"])
     query = for_each_batch(fresh, store, trigger, states.has_version, write)
     columns = ("change_id", "modified_at", "is_deleted", "content_md5")
     return Feed(

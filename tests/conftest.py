@@ -4,8 +4,11 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from taglens.session import build_session
+from taglens.sources import scratch
+from tests.helpers import shuffled_columns
 from tests.odd_tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.guarantees")
@@ -65,3 +68,33 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    """Plan as if every table were large."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(scratch, "SMALL_ROWS", 0)
+
+
+@pytest.fixture
+def watch_writes(monkeypatch):
+    """Collect what a function says about each table that is written from now on."""
+
+    def watch(describe):
+        seen, write = [], DataFrameWriter.parquet
+
+        def describe_and_write(writer, *arguments):
+            seen.extend(describe(writer._df))
+            write(writer, *arguments)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", describe_and_write)
+        return seen
+
+    return watch
+
+
+@pytest.fixture
+def shuffled_types(watch_writes):
+    """Each column, as `name:type`, that a shuffle carries on the way to a written table."""
+    return watch_writes(shuffled_columns)

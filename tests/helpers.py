@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import inspect
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from taglens.cli import find_jobs
 from taglens.models.byte_model import ByteModel
 from taglens.sources.tables import read_table
 
-# The jobs that need nothing but tables. Those on streams and real files have tests of their own.
+# The jobs that need nothing but the basic tables. All others have tests of their own.
 JOBS = {
     name: job
     for name, job in find_jobs().items()
-    if name not in ("classify_jpegs", "ingest_files") and not job.__module__.endswith("streams")
+    if not {"root", "models_dir"} & set(inspect.signature(job).parameters)
+    and not job.__module__.endswith(("streams", "network"))
 }
 
 
@@ -34,9 +36,28 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def final_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     frame.collect()
+    return planned(frame)
+
+
+def planned(frame: DataFrame) -> str:
+    """The physical plan of a query, without running it."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame: DataFrame) -> list[str]:
+    """The columns, as `name:type`, of every shuffle that is planned for a query."""
+    columns, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.executedPlan()
+        if step.nodeName() == "Exchange":
+            columns += step.schema().catalogString().removeprefix("struct<").split(",")
+        children = step.children()
+        steps += [children.apply(place) for place in range(children.size())]
+    return columns
+
+
 class CountingModel:
     """A data folder's byte model, counting the images that it is asked to score."""
 

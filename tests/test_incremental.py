@@ -7,7 +7,10 @@ from taglens.incremental.backlog import ClassificationBacklog
 from taglens.incremental.file_table import FileTable
 from taglens.incremental.predictions import PredictionTable
 from taglens.incremental.tag_counts import TagCounts
+from taglens.operators.uploads import keyed_images
 from taglens.plans import maintenance_sql
+from taglens.sources.file_sets import PackedFiles
+from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
 from taglens.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
@@ -65,15 +68,30 @@ def test_only_new_bytes_are_scored_again(spark, odd_dir, store, batches):
 def test_a_backlog_scores_each_image_once_across_stops(spark, odd_dir, store, tmp_path, n_files):
     model = CountingModel(spark, odd_dir)
     images = read_table(spark, odd_dir, "image_files")
-    assert ClassificationBacklog(store, model).work_off(images, n_batches=4, max_batches=1) == 3
+    files = PackedFiles.of(images)
+    stopped = ClassificationBacklog(store, model)
+    assert stopped.work_off(files, keyed_images(files.listing()), 120, max_batches=1) == 3
     # The remains of a killed batch; the bytes are made up.
     (tmp_path / "out/classified/part-000001").mkdir()
     (tmp_path / "out/classified/part-000001/part-0.parquet").write_bytes(b"PAR1 cut off")
 
     laid_out_anew = Store(spark, str(tmp_path)).write("images", images.repartition(n_files))
     backlog = ClassificationBacklog(store, model)
-    assert backlog.work_off(laid_out_anew, n_batches=3) == 0
+    files = PackedFiles.of(laid_out_anew)
+    assert backlog.work_off(files, keyed_images(files.listing()), bytes_per_batch=150) == 0
+    backlog.quarantine_broken()
     expected = run_sql(odd_dir, maintenance_sql.RESUME_CLASSIFICATION)
     assert_same_rows(backlog.predictions(), expected)
     assert model.n_scored.value == len(expected["path"].unique())
     assert backlog.quarantine.read_all("path string").count() == 4
+
+
+def test_a_batch_holds_a_bounded_number_of_bytes_and_scans_only_its_own_files(spark, store):
+    rows = spark.range(0, 600, 1, 6).selectExpr("string(id) path", "10L n_bytes", "'' content")
+    files = PackedFiles.of(store.write("files", rows))
+    chosen = materialize(files.listing().where("path % 2 = 0"))
+    batches = [read_batch() for read_batch in files.in_batches(chosen, max_bytes=1_200)]
+    assert [len(batch.collect()) for batch in batches] == [100, 100, 100]
+    for batch in batches:
+        result = batch._jdf.queryExecution().executedPlan().executedPlan().plan()
+        assert result.collectLeaves().head().metrics().apply("numFiles").value() == 2

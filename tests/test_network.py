@@ -1,12 +1,26 @@
-"""Real JPEGs through a real, if tiny, ONNX network."""
+"""Real JPEGs through real ONNX networks: a tiny one built here, and the two of the tables."""
 
 import numpy as np
+import onnxruntime
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from taglens.models.onnx_network import resize
-from taglens.plans.network import classify_jpegs
+from taglens.functions.pixels import PIXELS_TYPE, jpeg_pixels
+from taglens.incremental import backlog
+from taglens.models.onnx_network import OnnxNetwork, resize
+from taglens.operators.classification import classify
+from taglens.operators.uploads import keyed_images
+from taglens.plans import network, uploads_sql
+from taglens.plans.shared_sql import IS_SOUND, keyed
 from taglens.sources.store import Store
+from taglens.sources.tables import read_table
+from tests.comparing import run_sql
 from tests.helpers import rows_of
-from tests.odd_tables import file_rows, write_files, write_tables
+from tests.odd_tables import file_rows, jpeg, write_files, write_tables
+
+RGB = np.ones(3, np.float32)
 
 
 def field(number, value):
@@ -16,21 +30,21 @@ def field(number, value):
     return bytes([number << 3 | 2, len(value)]) + value
 
 
-def colour_network():
-    """An ONNX model whose three logits are the mean red, green and blue of a picture."""
-    floats = field(2, field(1, field(1, 1)))
-    node = field(1, b"x") + field(2, b"y") + field(4, b"GlobalAveragePool")
-    ends = field(11, field(1, b"x") + floats) + field(12, field(1, b"y") + floats)
+def one_step_network(operator=b"GlobalAveragePool", element_type=1):
+    """An ONNX model from x to y. By default, its classes are a picture's red, green and blue."""
+    tensor = field(2, field(1, field(1, element_type)))
+    node = field(1, b"x") + field(2, b"y") + field(4, operator)
+    ends = field(11, field(1, b"x") + tensor) + field(12, field(1, b"y") + tensor)
     return field(1, 8) + field(7, field(1, node) + field(2, b"g") + ends) + field(8, field(2, 13))
 
 
-def plain_jpeg(spark, colour, width, height, grey=False):
+def plain_jpeg(spark, samples, width, height):
+    """A JPEG with the same grey value, or the same red, green and blue, in every pixel."""
     java = spark._jvm
     kinds = java.java.awt.image.BufferedImage
-    picture = kinds(width, height, kinds.TYPE_BYTE_GRAY if grey else kinds.TYPE_INT_RGB)
-    brush = picture.createGraphics()
-    brush.setColor(java.java.awt.Color(colour))
-    brush.fillRect(0, 0, width, height)
+    picture = kinds(width, height, kinds.TYPE_3BYTE_BGR if samples[1:] else kinds.TYPE_BYTE_GRAY)
+    data = java.java.awt.image.DataBufferByte(bytes(samples[::-1]) * width * height, width * height)
+    picture.setData(java.java.awt.image.Raster.createRaster(picture.getSampleModel(), data, None))
     encoded = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(picture, "jpg", encoded)
     return bytes(encoded.toByteArray())
@@ -41,21 +55,121 @@ def test_resize_averages_going_down_and_repeats_going_up():
     assert resize(pixels, 2)[:, :, 0].tolist() == [[5, 35], [5, 35]]
 
 
-def test_tagged_jpegs_are_decoded_and_classified(spark, tmp_path):
+def test_pixels_come_red_first_and_grey_unchanged(spark):
+    files = [plain_jpeg(spark, [200, 100, 20], 3, 2), plain_jpeg(spark, [77], 1, 1)]
+    files += [jpeg(b""), None]
+    contents = spark.createDataFrame(pa.table({"content": files}))
+    colour, grey, *others = (row[0] for row in contents.select(jpeg_pixels("content")).collect())
+    assert (colour.height, colour.width) == (2, 3)
+    assert list(colour.samples) == pytest.approx([200, 100, 20] * 6, abs=2)
+    assert (grey, others) == ((1, 1, bytes([77])), [None, None])
+
+
+def test_a_network_may_take_the_bytes_or_bring_its_own_decoder(spark):
+    images = spark.createDataFrame(pa.table({"content": [jpeg(b"\x07")]}))
+    on_bytes = OnnxNetwork(one_step_network(b"Identity", element_type=2), "x", "y", "JPEG")
+    assert classify(images, on_bytes, k=5).first().top[-1] == (7, 2)
+
+    def one_pixel(content):
+        return F.struct(F.lit(1), F.lit(1), F.substring(content, 1, 3)).cast(PIXELS_TYPE)
+
+    own_decoder = OnnxNetwork(one_step_network(), decoder=one_pixel)
+    assert classify(images, own_decoder).first().top == [(0xFF, 0), (0xD8, 1), (7, 2)]
+
+
+def test_a_stopped_study_of_a_folder_leaves_no_tagged_image_out(spark, tmp_path, monkeypatch):
+    red = plain_jpeg(spark, [255, 0, 0], 40, 30)
+    # The last four are damaged on purpose.
     images = {
-        "im1.jpg": plain_jpeg(spark, 0xFF0000, 40, 30),
-        "a b+c/im2.jpg": plain_jpeg(spark, 0x0000FF, 300, 9),
-        "im3.jpg": plain_jpeg(spark, 0x808080, 8, 8, grey=True),
-        "im4.jpg": b"made-up bytes that are no picture",
-        "im5.jpg": plain_jpeg(spark, 0x00FF00, 8, 8),
+        "im1.jpg": red,
+        "a b+c/im2.jpg": plain_jpeg(spark, [0, 0, 255], 300, 9),
+        "_new/im3.jpg": red,
+        "untagged/im9.jpg": red,
+        "im4.jpg": b"",
+        "im5.jpg": red[:-9],
+        "im6.jpg": b"text",
+        "im7.jpg": jpeg(b"junk"),
     }
-    root = write_files(tmp_path / "my photos", file_rows(images))
-    tags = file_rows({f"tags{n}.txt": b"sky" for n in range(1, 5)})
-    (tmp_path / "colours.onnx").write_bytes(colour_network())
-    data_dir, out = write_tables(tmp_path / "data", tag_files=tags), str(tmp_path / "out")
-
-    predictions = classify_jpegs(spark, data_dir, root, f"{tmp_path}/colours.onnx", out, top_k=1)
-    best = [("a b+c/im2.jpg", 2), ("im1.jpg", 0), ("im3.jpg", 2)]
-    assert rows_of(predictions, "image_path", "class_id") == best
-    quarantine = Store(spark, out).read("network_quarantine")
-    assert rows_of(quarantine, "image_path", "problem") == [("im4.jpg", "undecodable")]
+    tags = {f"tags{n}.txt": b"sky\nsea" for n in range(1, 8)}
+    root, out = write_tables(tmp_path / "my photos"), str(tmp_path / "out")
+    write_files(tmp_path / "my photos", file_rows(images | tags))
+    (tmp_path / "colours.onnx").write_bytes(one_step_network())
+    options = {"image_pattern": "**/im*.jpg", "tag_pattern": "tags*", "std": (255,) * 3}
+    options |= {"top_k": 1, "targets": [0], "network": f"{tmp_path}/colours.onnx"}
+    scored = []
+
+    def classify_but_stop_once(batch, *arguments):
+        if scored and "stop" not in scored:
+            scored.append("stop")
+            raise InterruptedError
+        scored.extend(row.path for row in batch.collect())
+        return classify(batch, *arguments)
+
+    monkeypatch.setattr(backlog, "classify", classify_but_stop_once)
+    with pytest.raises(InterruptedError):
+        network.network_study_run(spark, root, out, bytes_per_batch=1_000, **options)
+    by_class = network.network_study_run(spark, root, out, **options)
+
+    assert sorted(scored) == sorted({*images, "stop"} - {"untagged/im9.jpg"})
+    store = Store(spark, out)
+    best = [("_new/im3.jpg", 0), ("a b+c/im2.jpg", 2), ("im1.jpg", 0)]
+    assert rows_of(store.read("predictions"), "image_path", "class_id") == best
+    problems = [("4", "empty"), ("5", "bad_end"), ("6", "bad_start"), ("7", "undecodable")]
+    assert rows_of(store.read("quarantine"), "item_id", "problem") == problems
+    totals = rows_of(by_class, "class_id", "n_predictions", "n_class_entries", "n_tag_entries")
+    assert totals == [(0, 2, 4, 4), (2, 1, 2, 2)]
+    assert rows_of(store.read("report"), "class_id", "n_observations", "n_positive") == [(0, 3, 2)]
+
+
+@pytest.fixture(scope="module")
+def true_scores(spark, data_root):
+    """Per readable image of the generated table, both networks' scores from runs of their own."""
+    folder = str(data_root / "sf0.01")
+    sound = run_sql(folder, f"FROM ({keyed('jpeg_files', 'im', '.jpg')}) WHERE {IS_SOUND}")["path"]
+    images = keyed_images(read_table(spark, folder, "jpeg_files"))
+    pictures = dict(images.select("path", jpeg_pixels("content")).collect())
+    scores = {path: [] for path in sound.to_pylist() if pictures[path]}
+    for row in pq.read_table(f"{folder}/networks.parquet").sort_by("network_id").to_pylist():
+        session = onnxruntime.InferenceSession(row["content"])
+        for path in scores:
+            height, width, samples = pictures[path]
+            pixels = np.frombuffer(samples, np.uint8).reshape(1, height, width, -1)
+            fed = {row["input_name"]: np.einsum(f"NHWC->{row['layout']}", pixels * RGB)}
+            scores[path].append(session.run([row["output_name"]], fed)[0].ravel())
+    return scores
+
+
+def test_the_comparison_of_two_networks(spark, data_root, tmp_path, true_scores, shuffled_types):
+    folder = str(data_root / "sf0.01")
+    compared = network.compare_networks(spark, folder, str(tmp_path)).collect()
+    assert not shuffled_types
+    assert sorted(row.path for row in compared) == sorted(true_scores)
+    for row in compared:
+        old, new = true_scores[row.path]
+        expected = old.argmax(), old.max(), new.argmax(), new.max(), np.abs(old - new).sum() / 2
+        assert (*row[2:6], row.shift) == pytest.approx(expected, rel=1e-3)
+        assert row.is_changed == (row.old_class != row.new_class)
+    n_images = keyed_images(read_table(spark, folder, "jpeg_files")).count()
+    assert Store(spark, str(tmp_path)).read("quarantine").count() == n_images - len(compared)
+
+
+def test_the_study_of_the_jpeg_table(spark, data_root, true_scores, shuffled_types, no_broadcasts):
+    folder = str(data_root / "sf0.01")
+    result = network.network_study_run(spark, folder)
+    assert not [column for column in shuffled_types if column.startswith("content:")]
+    best = [
+        {"path": path, "class_id": int(class_id), "score": float(scores[class_id])}
+        for path, (scores, _) in true_scores.items()
+        for class_id in np.argsort(scores, kind="stable")[-5:]
+    ]
+    totals = f"""
+        WITH image_files AS (FROM jpeg_files), {uploads_sql.UPLOADS}
+        SELECT class_id, count(*), sum(if(score > 0.5, len(tag_ids), 0))::BIGINT
+        FROM photos JOIN best ON path = image_path WHERE len(tag_ids) > 0
+        GROUP BY ALL ORDER BY ALL"""
+    expected = zip(*run_sql(folder, totals, best=pa.Table.from_pylist(best)).to_pydict().values())
+    found = rows_of(result, "class_id", "n_predictions", "is_frequent", "n_class_entries")
+    assert found == [(each, n, n > 3, entries * (entries > 1)) for each, n, entries in expected]
+    tested = rows_of(result.where("tp IS NOT NULL").selectExpr("class_id", "tp + fp + fn + tn"))
+    held_out = pytest.approx(0.3 * sum(row[1] for row in found), rel=0.15)
+    assert tested == [(330, held_out), (364, held_out)]

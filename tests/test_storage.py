@@ -3,13 +3,14 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taglens.incremental.file_table import FileTable
 from taglens.plans.maintenance import ingest_files
-from taglens.sources import folders
+from taglens.sources import folders, part_log
 from taglens.sources.scratch import materialize, shared_folder
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining, replacing
@@ -57,6 +58,16 @@ def test_versions_merge_across_snapshots(spark, tmp_path, merge, expected):
     assert rows_of(table.read(version=1)) == [(0, 0), (1, 1)]
 
 
+def test_a_log_of_many_parts_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(part_log, "PARTS_PER_MERGE", 3)
+    log = part_log.PartLog(Store(spark, str(tmp_path)), "id long")
+    for number in (*range(13), 12):
+        log.append(spark.range(number, number + 1), number)
+    assert rows_of(log.read()) == [(number,) for number in range(13)]
+    assert rows_of(log.read(2, 10)) == [(number,) for number in range(2, 11)]
+    assert len(set(map(os.path.dirname, log.read().inputFiles()))) == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
@@ -75,6 +86,17 @@ def test_a_scan_finds_every_file_in_as_many_passes_as_it_takes(spark, tmp_path,
     assert dict(rows_of(folders.scan_files(spark, root), "path", "content")) == AWKWARD_FILES
 
 
+def test_a_flat_folder_is_listed_in_pages_and_described_elsewhere(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 10)
+    root = write_files(tmp_path, file_rows({f"im{n}.jpg": bytes(n) for n in range(35)}))
+    top = pa.record_batch({"path": [""], "is_folder": [True]})
+    pages = list(folders._walk_in_pages(f"file:{root}", "*", 0, iter([top])))
+    undescribed = [(len(page), page["n_bytes"].null_count) for page in pages]
+    assert undescribed == [(10, 0), (10, 10), (10, 10), (5, 5)]
+    listed = rows_of(folders.list_files(spark, root), "n_bytes", "path")
+    assert listed == [(n, f"im{n}.jpg") for n in range(35)]
+
+
 def test_a_star_stays_within_one_folder(spark, tmp_path):
     root = write_files(tmp_path, file_rows(AWKWARD_FILES))
     listed = folders.list_files(spark, root, "*/*")

@@ -7,20 +7,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from taglens.plans import streams
+from taglens.sources import part_log
 from taglens.sources.store import Store
-from tests.helpers import rows_of
+from taglens.streaming import monitors
+from tests.helpers import planned, rows_of
 from tests.odd_tables import arrow_table, at, file_rows, jpeg
 
 
 @pytest.fixture
 def quarantine(spark, tmp_path):
-    return Store(spark, str(tmp_path / "out/quarantine"))
+    store = Store(spark, str(tmp_path / "out/quarantine"))
+    return lambda schema: part_log.PartLog(store, schema).read()
 
 
 @pytest.fixture
-def run_with_a_crash(spark, tmp_path, configure):
+def run_with_a_crash(spark, tmp_path, configure, monkeypatch):
     """Run a job over two deliveries, given per table as (first rows, later rows)."""
     configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(part_log, "PARTS_PER_MERGE", 2)
 
     def run(job, **deliveries):
         for turn in range(2):
@@ -61,10 +65,10 @@ def test_classification(run_with_a_crash, quarantine):
         class_map_lines=(class_map, []),
     )
     assert rows_of(result) == [("im1.jpg", 1, "1", 1, 1.0, "one"), ("im3.jpg", 1, "3", 0, 1.0, "")]
-    assert rows_of(quarantine.read_all("path string")) == [("im2.jpg",)]
+    assert rows_of(quarantine("path string")) == [("im2.jpg",)]
 
 
-def test_waiting_files_survive_a_restart(run_with_a_crash):
+def test_waiting_files_survive_a_restart_and_are_held_once(spark, tmp_path, run_with_a_crash):
     rows = file_rows(dict.fromkeys(["im1.jpg", "im3.jpg", "im2.jpg", "b/im3.jpg"], b""))
     images = rows[:2], rows[2:]
     tags = file_rows({"tags2.txt": b"a", "tags3.txt": b""}), [("tags1.txt", at(-1), 0, b"a\nb")]
@@ -75,6 +79,8 @@ def test_waiting_files_survive_a_restart(run_with_a_crash):
         ("im2.jpg", "tags2.txt", 0, 1),
         ("im3.jpg", "tags3.txt", 0, 0),
     ]
+    waiting = part_log.PartLog(Store(spark, str(tmp_path / "out/arrivals")), "path string")
+    assert waiting.read().count() == 7
 
 
 def test_changes(run_with_a_crash, quarantine):
@@ -83,7 +89,7 @@ def test_changes(run_with_a_crash, quarantine):
     result = run_with_a_crash(streams.follow_changes, file_changes=(first, later))
     states = rows_of(result, "path", "change_id", "is_deleted", "n_changes")
     assert states == [("a", 2, True, 2), ("c", 4, False, 1)]
-    assert rows_of(quarantine.read_all("change_id bigint")) == [(3,)]
+    assert rows_of(quarantine("change_id bigint")) == [(3,)]
 
 
 def test_class_support(run_with_a_crash):
@@ -98,14 +104,21 @@ def test_class_support(run_with_a_crash):
     ]
 
 
-def test_tags_by_class(run_with_a_crash):
+def test_tags_by_class_never_shuffles_the_standing_tags(
+    run_with_a_crash, no_broadcasts, watch_writes, monkeypatch
+):
+    monkeypatch.setattr(monitors, "PREDICTIONS_PER_RANGE", 1)
+    plans = watch_writes(lambda rows: [planned(rows)])
     uses = [(1, 0, "sky", None), (1, 0, "sky", None), (2, 0, "sky", None), (2, 1, "sky", None)]
     first = [(1, 7, 1.0, None), (1, 8, 0.9, None)]
-    later = [*first, (2, 7, 0.625, None), (2, 8, 0.5, None)]
+    later = [*first, (2, 7, 0.625, None), (2, 8, 0.5, None), (-4, 7, 0.9, None), (9, 7, 0.9, None)]
     result = run_with_a_crash(
         streams.follow_tags_by_class, photo_tags=(uses, []), photo_scores=(first, later)
     )
     assert rows_of(result) == [(7, 0, "sky", 3, 0.75, 3)]
+    joins = [plan for plan in plans if "struct<photo_id:bigint,tag_id:int,n:bigint>" in plan]
+    assert len(joins) > 2
+    assert not [plan for plan in joins if "hashpartitioning(photo_id" in plan]
 
 
 def test_model_quality_counts_equal_rows_again(run_with_a_crash):

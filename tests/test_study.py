@@ -1,10 +1,12 @@
 """The study from raw files: a case worked by hand, restarts and early stops."""
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from taglens.operators.class_names import UnnamedClassError
-from taglens.plans import uploads, uploads_sql
+from taglens.plans import maintenance, maintenance_sql, uploads, uploads_sql
 from taglens.plans.study import Study
 from taglens.sources.store import Store
 from tests.comparing import assert_same_rows, run_sql
@@ -116,3 +118,29 @@ def test_real_files_give_the_same_as_the_tables(spark, odd_dir, tmp_path):
     assert_same_rows(index, run_sql(odd_dir, uploads_sql.PHOTO_INDEX))
     names = uploads.class_name_lookup(spark, root, **options)
     assert_same_rows(names, run_sql(odd_dir, uploads_sql.CLASS_NAME_LOOKUP))
+
+
+def test_an_untagged_image_is_never_opened(spark, tmp_path):
+    files = {"im1.jpg": jpeg(b"\x01\x02"), "im2.jpg": jpeg(b"\x02\x01"), "tags1.txt": b"sky"}
+    root = write_files(tmp_path, file_rows(files))
+    study = Study(spark, root, image_pattern="im*", tag_pattern="tags*", classifier=PercentModel())
+    assert study.image_files.listing().count() == 2
+    (tmp_path / "im2.jpg").unlink()
+    assert rows_of(study.classified_images, "image_path", "top.class_id") == [("im1.jpg", [1, 0])]
+    assert rows_of(study.index, "content") == [(files["im1.jpg"],)]
+
+
+def test_a_study_of_an_updated_file_table_equals_a_fresh_one(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    files = tables["image_files"] + tables["tag_files"]
+    root, out = write_files(tmp_path / "tree", files), str(tmp_path / "out")
+    for path, modified_at, _, _ in files:
+        os.utime(f"{root}/{path}", (0, modified_at.timestamp()))
+    assert not maintenance.study_file_tree(spark, odd_dir, root, out).isEmpty()
+
+    counts = uploads.full_study_run(spark, odd_dir, f"{out}/study", file_table=f"{out}/file_table")
+    fresh = f"""
+        WITH loaded AS (FROM main.image_files UNION ALL FROM main.tag_files),
+        image_files AS ({maintenance_sql.after_changes("loaded")}), tag_files AS (FROM image_files)
+        FROM ({uploads_sql.FULL_STUDY_RUN})"""
+    assert_same_rows(counts, run_sql(odd_dir, fresh))
