@@ -21,7 +21,7 @@ POISSON = _poisson_table()
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Splits minimise Gini impurity."""
+    """How a forest is grown. Splits minimise Gini impurity, at quantiles of the scores."""
 
     n_trees: int = 3
     depth: int = 4
@@ -35,10 +35,6 @@ class ForestSettings:
         if self.n_trees < 1 or not 0 <= self.depth <= 30 or not 2 <= self.n_bins <= 256:
             raise ValueError(f"A forest needs a tree, a depth up to 30 and 2 to 256 bins: {self}")
 
-    def thresholds(self) -> np.ndarray:
-        """Bin edges: one bin for 0, and equally wide ones for the scores above it."""
-        return np.arange(self.n_bins - 1) / (self.n_bins - 1)
-
     def features_per_node(self, width: int) -> int:
         """How many of `width` features a node draws."""
         return math.ceil(width * self.feature_share if self.feature_share else math.sqrt(width))

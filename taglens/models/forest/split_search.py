@@ -1,12 +1,13 @@
 """What a task does for one level of a tree: count rows into histograms and rate the splits."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from taglens.models.blocks import Block
+from taglens.models.forest.bins import GRID, bin_of_cell
 from taglens.models.forest.routing import route
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.trees import ROOT, Forest, Tree, leaves
@@ -25,6 +26,7 @@ class Search(NamedTuple):
     # The tree's place among the trees of all forests.
     number: int
     forest: Forest
+    edges: np.ndarray
     tree: Tree
     sample: int
     # The leaves' node numbers, their places in `leaves(tree)`, and a row of candidate tags each.
@@ -56,24 +58,33 @@ class Search(NamedTuple):
             (candidates,) = (found >= 0).nonzero()
             yield rows.repeat(lengths).take(candidates), found.take(candidates)
 
-    def count(self, block: Block, bins: np.ndarray, settings: ForestSettings, into: np.ndarray):
+    def count(self, block: Block, on_grid: np.ndarray, settings: ForestSettings, into: np.ndarray):
         """Add a block's sampled training rows to a histogram by (leaf, candidate, bin, label)."""
-        flat = into.reshape(-1)
+        flat, bin_of = into.reshape(-1), bin_of_cell(self.edges)
         is_positive = block.class_ids == self.forest.target
         for rows, slots in self._entries(block):
             tickets = block.tickets.take(rows)
             copies = settings.copies(tickets, self.sample) * ~self.forest.holdout.test_mask(tickets)
-            cells = (slots * settings.n_bins + bins.take(rows)) * 2 + is_positive.take(rows)
+            bins = bin_of.take(on_grid.take(rows))
+            cells = (slots * settings.n_bins + bins) * 2 + is_positive.take(rows)
             np.add.at(flat, cells, copies.astype(flat.dtype))
 
 
 def plan_level(
-    forests: Sequence[Forest], level: int, width: int, settings: ForestSettings
+    forests: Sequence[Forest],
+    edges: Mapping[int, np.ndarray],
+    level: int,
+    width: int,
+    settings: ForestSettings,
 ) -> Iterator[Search]:
     """A search for every tree that has leaves with both labels at this level."""
     n_tags = settings.features_per_node(width)
-    trees = ((each, *pair) for each in forests for pair in zip(each.trees, settings.samples(each)))
-    for number, (forest, tree, sample) in enumerate(trees):
+    trees = (
+        (forest, edges[place], tree, sample)
+        for place, forest in enumerate(forests)
+        for tree, sample in zip(forest.trees, settings.samples(forest))
+    )
+    for number, (forest, own_edges, tree, sample) in enumerate(trees):
         mixed = [
             (leaf, place, tree[leaf].size)
             for place, leaf in enumerate(leaves(tree))
@@ -84,7 +95,7 @@ def plan_level(
             lots = np.random.default_rng([sample, level]).random((len(mixed), width))
             tags = np.sort(lots.argpartition(n_tags - 1)[:, :n_tags]).astype(np.int32)
             is_large = (places == 0) | (sizes * width > tree[ROOT].size * n_tags)
-            yield Search(number, forest, tree, sample, nodes, places, tags, is_large)
+            yield Search(number, forest, own_edges, tree, sample, nodes, places, tags, is_large)
 
 
 def empty_histogram(searches: Sequence[Search], settings: ForestSettings) -> np.ndarray:
@@ -98,9 +109,7 @@ def _impurity(counts: np.ndarray) -> np.ndarray:
     return 2.0 * counts[..., 0] * counts[..., 1] / np.maximum(counts[..., 0] + counts[..., 1], 1)
 
 
-def best_splits(
-    searches: Sequence[Search], histogram: np.ndarray, thresholds: np.ndarray
-) -> pa.RecordBatch:
+def best_splits(searches: Sequence[Search], histogram: np.ndarray) -> pa.RecordBatch:
     """Rows of `SPLIT_SCHEMA` for the leaves that some split makes purer.
 
     Rows without a tag were never counted for it. They are what remains of the leaf's totals.
@@ -113,13 +122,14 @@ def best_splits(
     gains = _impurity(totals) - _impurity(above) - _impurity(totals - above)
     (leaf,) = (gains.max(axis=1) > MIN_GAIN).nonzero()
     best = gains.argmax(axis=1)[leaf]
-    candidate, threshold = np.divmod(best, len(thresholds))
+    edges = np.array([search.edges for search in searches for _ in search.nodes])
+    candidate, edge = np.divmod(best, edges.shape[1])
     return pa.record_batch(
         {
             "tree": described[leaf, 0],
             "node": described[leaf, 1],
             "tag_id": np.vstack([search.tags for search in searches])[leaf, candidate],
-            "threshold": thresholds[threshold],
+            "threshold": GRID[edges[leaf, edge]],
             "gain": gains[leaf, best],
             "negatives": above[leaf, best, 0],
             "positives": above[leaf, best, 1],

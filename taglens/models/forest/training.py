@@ -17,9 +17,9 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from taglens.models.blocks import unpack
+from taglens.models.forest.bins import N_CELLS, grid_cells, quantile_edges
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.split_search import (
     SPLIT_SCHEMA,
@@ -42,46 +42,58 @@ def _divide(searches: list[Search], n_cells: int, settings: ForestSettings) -> l
     return [searches[offset::n_shares] for offset in range(n_shares)]
 
 
-def _weigh_roots(
-    blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings
-) -> DataFrame:
-    """The sampled `rows` and `positives` of each tree whose forest has a positive training row."""
-    keys, counted = ["forest", "tree"], ["seen", "rows", "positives"]
+def _survey(blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> DataFrame:
+    """A row per forest: its bin `edges`, and the `rows` and `positives` in each tree's sample.
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(forests), settings.n_trees, len(counted)), np.int64)
+    A forest without a positive training row is left out.
+    """
+    per_tree = [(name, int, (settings.n_trees,)) for name in ("rows", "positives")]
+    tally = np.dtype([("seen", int), ("cells", int, N_CELLS), *per_tree])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = np.zeros(len(forests), tally)
         for block in unpack(batches):
-            for forest, sums in zip(forests, totals):
+            on_grid = grid_cells(block.scores)
+            for forest, sums in zip(forests, tallies):
                 is_train = ~forest.holdout.test_mask(block.tickets)
                 (positive,) = (is_train & (block.class_ids == forest.target)).nonzero()
+                sums["seen"] += len(positive)
+                # Held-out rows fall into the cell for 0, which has no say in the edges.
+                sums["cells"] += np.bincount(on_grid * is_train, minlength=N_CELLS)
                 for tree, sample in enumerate(settings.samples(forest)):
                     copies = settings.copies(block.tickets, sample) * is_train
-                    weights = (each.sum(dtype=np.int32) for each in (copies, copies[positive]))
-                    sums[tree] += len(positive), *weights
-        places = np.indices(totals.shape[:2]).reshape(2, -1)
-        yield pa.record_batch([*places, *totals.reshape(-1, len(counted)).T], keys + counted)
+                    sums["rows"][tree] += copies.sum(dtype=np.int32)
+                    sums["positives"][tree] += copies[positive].sum(dtype=np.int32)
+        packed = pa.array([each.tobytes() for each in tallies], pa.binary())
+        yield pa.record_batch({"forest": np.arange(len(forests)), "tally": packed})
 
-    return (
-        blocks.mapInArrow(weigh, ", ".join(f"{name} bigint" for name in keys + counted))
-        .groupBy(keys)
-        .agg(*(F.sum(name).alias(name) for name in counted))
-        .where("seen > 0")
-    )
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        parts = (cell.as_buffer() for batch in batches for cell in batch["tally"])
+        (total,) = sum(np.frombuffer(part, int) for part in parts).view(tally)
+        if total["seen"]:
+            edges = quantile_edges(total["cells"], settings.n_bins)
+            samples = {name: [total[name]] for name in ("rows", "positives")}
+            yield pa.record_batch({"forest": [key[0].as_py()], "edges": [edges], **samples})
+
+    schema = "forest long, edges array<long>, rows array<long>, positives array<long>"
+    tallied = blocks.mapInArrow(count, "forest long, tally binary")
+    return tallied.groupBy("forest").applyInArrow(add_up, schema)
 
 
 def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSettings) -> DataFrame:
     """The best split of every leaf of the searches, from one pass over the rows."""
-    thresholds = settings.thresholds()
     bundles = _divide(searches, CELLS_PER_BUNDLE, settings)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = [empty_histogram(bundle, settings) for bundle in bundles]
         for block in unpack(batches):
-            bins = np.searchsorted(thresholds, block.scores).astype(np.uint8)
+            on_grid = grid_cells(block.scores)
             for bundle, histogram in zip(bundles, histograms):
                 ends = np.cumsum([len(search.nodes) for search in bundle])
                 for search, share in zip(bundle, np.split(histogram, ends)):
-                    search.count(block, bins, settings, into=share)
+                    search.count(block, on_grid, settings, into=share)
         for number, histogram in enumerate(histograms):
             # Histograms are mostly empty, and as bytes they cross the shuffle without conversion.
             cells = np.flatnonzero(histogram > 0).astype(np.int32)
@@ -96,7 +108,7 @@ def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSett
         for row in (row for batch in batches for row in batch.to_pylist()):
             cells = np.frombuffer(row["cells"], np.int32)
             histogram.reshape(-1)[cells] += np.frombuffer(row["counts"], histogram.dtype)
-        yield best_splits(bundle, histogram, thresholds)
+        yield best_splits(bundle, histogram)
 
     return (
         blocks.mapInArrow(count, "bundle bigint, cells binary, counts binary")
@@ -114,12 +126,15 @@ def train_forests(
     row per node of the forests, however many rows there are.
     """
     forests = [replace(forest, trees=[]) for forest in forests]
-    for root in sorted(_weigh_roots(blocks, forests, settings).collect()):
-        forests[root.forest].trees.append({ROOT: Node(root.rows - root.positives, root.positives)})
+    edges = {}
+    for found in _survey(blocks, forests, settings).collect():
+        edges[found.forest] = np.array(found.edges)
+        for rows, positives in zip(found.rows, found.positives):
+            forests[found.forest].trees.append({ROOT: Node(rows - positives, positives)})
     trees = [tree for forest in forests for tree in forest.trees]
 
     for level in range(settings.depth):
-        searches = list(plan_level(forests, level, width, settings))
+        searches = list(plan_level(forests, edges, level, width, settings))
         for share in _divide(searches, CELLS_PER_PASS, settings):
             for split in _find_splits(blocks, share, settings).collect():
                 tree, number = trees[split.tree], split.node

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from taglens.functions.draws import Holdout
@@ -15,7 +16,9 @@ from taglens.models.forest.studies import fit_forests, one_per_target, train_per
 from taglens.models.forest.trees import Forest, forest_table, load_forests
 from taglens.operators.evaluation import vote_areas
 from taglens.operators.features import split_per_target, with_sparse_features, with_ticket
+from taglens.plans.forests import forest_votes, score_archive
 from taglens.sources.store import Store
+from tests import guarantees
 from tests.comparing import assert_same_rows
 from tests.helpers import rows_of
 
@@ -43,7 +46,7 @@ def forests(noisy):
     return fit_forests(noisy, one_per_target([0, 1, 77]), WIDTH, ForestSettings())
 
 
-def test_without_randomness_a_tree_predicts_as_sparks_does(noisy):
+def test_on_a_few_distinct_scores_a_tree_predicts_as_sparks_does(noisy):
     plain = ForestSettings(n_trees=1, feature_share=1, bootstrap=False)
     ours = predict(noisy, fit_forests(noisy, [Forest(1, Holdout())], WIDTH, plain), WIDTH)
     vectors = with_sparse_features(noisy, WIDTH)
@@ -51,6 +54,56 @@ def test_without_randomness_a_tree_predicts_as_sparks_does(noisy):
     assert rows_of(ours, "photo_id", "prediction") == rows_of(theirs, "photo_id", "prediction")
 
 
+def test_on_skewed_continuous_scores_held_out_areas_keep_up_with_sparks(spark):
+    random = np.random.default_rng(6)
+    has_tag = random.random((20_000, WIDTH)) < 0.6
+    # Nine scores in ten lie below 1/32, where equally wide bins could not tell them apart.
+    scores = np.minimum(random.lognormal(-5.5, 1.5, len(has_tag)), 1)
+    logits = 3 * (has_tag[:, 0] | has_tag[:, 1]) * (np.log(scores) + 5.5) - 1
+    columns = {
+        "photo_id": np.arange(len(scores)),
+        "class_id": (random.logistic(size=len(scores)) < logits).astype(int),
+        "score": scores,
+        "tag_ids": pa.array(map(np.flatnonzero, has_tag), pa.list_(pa.int32())),
+    }
+    rows = with_ticket(spark.createDataFrame(pa.table(columns)), "photo_id")
+    plain = ForestSettings(n_trees=1, feature_share=1, bootstrap=False)
+    (forest,) = fit_forests(rows, one_per_target([1]), WIDTH, plain)
+    is_test = forest.holdout.is_test()
+    other_tests = rows.withColumn("score", F.when(is_test, 0.9).otherwise(rows.score))
+    assert fit_forests(other_tests.repartition(5), one_per_target([1]), WIDTH, plain) == [forest]
+
+    vectors = with_sparse_features(rows, WIDTH)
+    tree = DecisionTreeClassifier(labelCol="class_id", maxDepth=4).fit(vectors.where(~is_test))
+    ours = predict(rows.where(is_test), [forest], WIDTH)
+    theirs = tree.transform(vectors.where(is_test))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="class_id")
+    for area in ("areaUnderROC", "areaUnderPR"):
+        evaluate = evaluator.setMetricName(area).evaluate
+        assert evaluate(ours) > evaluate(theirs) - 0.02
+        assert evaluate(ours) > 0.8
+
+
+def test_stored_forests_give_the_same_votes_without_training(spark, odd_dir, tmp_path, monkeypatch):
+    votes = forest_votes(spark, odd_dir, str(tmp_path), vocab_size=30).toArrow()
+    monkeypatch.setattr(studies, "train_forests", None)
+    assert_same_rows(score_archive(spark, odd_dir, str(tmp_path)), votes)
+
+    def walk(tree, row, number=1):
+        node = tree[number]
+        if node.tag_id is None:
+            return node.positives > node.negatives
+        is_above = node.tag_id in row.tag_ids and row.score > node.threshold
+        return walk(tree, row, 2 * number + is_above)
+
+    models = spark.read.parquet(f"{tmp_path}/models")
+    stored = {forest.target: forest.trees for forest in load_forests(models)}
+    rows = votes.to_pandas().merge(guarantees.archive(odd_dir, "FROM observations"))
+    assert rows.votes.any()
+    for row in rows.itertuples():
+        assert row.votes == sum(walk(tree, row) for tree in stored[row.target])
+
+
 def test_partitions_blocks_and_passes_make_no_difference(noisy, forests, monkeypatch):
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 700)
     monkeypatch.setattr(training, "CELLS_PER_PASS", 4000)
