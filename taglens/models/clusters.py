@@ -1,5 +1,7 @@
 """Clusters of photos with similar tags."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from taglens.operators.archive import with_total
 from taglens.operators.features import with_sparse_features
 from taglens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 50
+
 
 def _cluster_means(assigned: DataFrame, width: int) -> DataFrame:
     """(cluster, mean, squared_norm), where `mean` is an array indexed by tag id."""
@@ -30,11 +36,12 @@ def _cluster_means(assigned: DataFrame, width: int) -> DataFrame:
 
 
 def cluster_photos(
-    tag_sets: DataFrame, width: int, n_clusters: int, seed: int = SEED, max_steps: int = 20
+    tag_sets: DataFrame, width: int, n_clusters: int, seed: int = SEED, max_steps: int = MAX_STEPS
 ) -> DataFrame:
     """(photo_id, cluster, distance) by k-means on vectors that are 1 at a photo's tags.
 
-    `distance` is the squared distance to the mean of the cluster's final members.
+    `distance` is the squared distance to the mean of the cluster's final members. It is logged if
+    the centres are still moving after `max_steps` steps.
     """
     if n_clusters < 2:
         raise ValueError("n_clusters must be at least 2")
@@ -47,6 +54,8 @@ def cluster_photos(
         return photos.selectExpr("photo_id", "0 AS cluster", "0D AS distance")
     learner = KMeans(k=k, initMode="random", seed=seed, maxIter=max_steps, weightCol="n_photos")
     model = learner.setPredictionCol("cluster").fit(points)
+    if model.summary.numIter >= max_steps:
+        log.warning("K-means used all %d steps and may not have converged.", max_steps)
     # |x - m|^2 = |m|^2 + the sum of (1 - 2m) over the photo's tags.
     distance = "aggregate(tag_ids, squared_norm, (total, tag) -> total + 1 - 2 * mean[tag])"
     # The means are k rows, so they are safe to broadcast.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taglens.defaults import SEED
 from taglens.operators.graph import as_nodes
-from taglens.sources.scratch import broadcast_if_small, materialize
+from taglens.sources.scratch import broadcast_if_small, materialize, release
 
 
 def _mean_direction(rows: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
@@ -39,12 +39,13 @@ def learn_embeddings(
     # With a column per dimension, the sums stay in generated code.
     axes = [f"x{number}" for number in range(n_dimensions)]
     signs = (f"sign(xxhash64({seed}, class_id, '{x}')) AS {x}" for x in axes)
-    classes = links.select("class_id").distinct().selectExpr("class_id", *signs)
+    classes = broadcast_if_small(links.select("class_id").distinct().selectExpr("class_id", *signs))
     for _ in range(n_steps):
-        tags = _mean_direction(by_tag.join(broadcast_if_small(classes), "class_id"), "tag", axes)
+        tags = _mean_direction(by_tag.join(classes, "class_id"), "tag", axes)
         # Both sides are already partitioned by tag, so a merge join moves nothing.
-        classes = _mean_direction(by_tag.join(tags.hint("merge"), "tag"), "class_id", axes)
-    classes = broadcast_if_small(classes)
+        moved = _mean_direction(by_tag.join(tags.hint("merge"), "tag"), "class_id", axes)
+        spent, classes = classes, broadcast_if_small(moved)
+        release(spent)
     tags = _mean_direction(by_tag.join(classes, "class_id"), "tag", axes)
     vector = F.array(*axes).cast("array<float>")
     return as_nodes(classes, tags).select("kind", "node", vector.alias("vector"))

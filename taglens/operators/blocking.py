@@ -1,71 +1,121 @@
-"""Dividing profiles into overlapping blocks of similar ones, as in an inverted-file index.
+"""Dividing profiles into overlapping blocks of similar ones, by hierarchical spherical k-means.
 
-A profile has a `node` and the parallel arrays `dims` and `weights`. With about sqrt(n) centres,
-comparing n profiles within their blocks takes some n^1.5 products in place of n^2. The centres
-follow the data, so a crowded region gets many of them.
+A profile has a `node` and the parallel arrays `dims` and `weights`. All profiles are divided around
+a few centres, and every block that is still large is divided again around centres of its own. The
+centres are learned and used on the executors, so there may be any number of blocks.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.functions.batches import (
-    list_entries,
-    list_lengths,
-    rows_to_lists,
-    slices,
-    sparse_product,
-    top_columns,
-)
-
-# Dimensions are folded into this many, so that all centres together stay within 128 MB.
-FOLDED_DIMS = 1024
-MAX_CENTRES = 16_384
-
-REFINEMENTS = 2
-PROFILES_PER_BATCH = 512
-
-
-def _centres(members: DataFrame) -> np.ndarray:
-    """A matrix with a column of length 1 for the mean direction of each `block`."""
-    sums = (
-        members.select("block", F.inline(F.arrays_zip("dims", "weights")))
-        .groupBy("block", F.pmod("dims", F.lit(FOLDED_DIMS)).alias("dim"))
-        .agg(F.sum("weights").alias("weight"))
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("dim", "weight")).alias("cells"))
-        .toArrow()
-        .sort_by("block")
+from taglens.functions.batches import list_lengths, sparse_product, to_lists, top_columns
+from taglens.functions.draws import TICKETS, scramble, ticket
+from taglens.sources.scratch import materialize, measure, release
+
+TARGET_BLOCK_SIZE = 2_048
+# A block is divided into this many, around centres learned from a sample of about this size.
+FAN_OUT = 48
+SAMPLE_SIZE = 2_048
+REFINEMENTS = 3
+# Below the top level, a profile follows this many centres.
+BRANCHES = 3
+
+PROFILES_PER_TASK = 8_192
+
+PROFILE = ("node", "dims", "weights")
+CENTRE_SCHEMA = "block long, centre long, dims array<long>, weights array<double>"
+
+
+def _flat(profiles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    dims, weights = (profiles[name].combine_chunks() for name in ("dims", "weights"))
+    return list_lengths(dims), dims.flatten().to_numpy(), weights.flatten().to_numpy()
+
+
+def _nearest(cosines: np.ndarray, tickets: pa.ChunkedArray, k: int) -> np.ndarray:
+    """Each row's `k` best columns. Ties go by lot, which divides even a crowd of equal profiles."""
+    lots = scramble(tickets.to_numpy()[:, None] * FAN_OUT + np.arange(cosines.shape[1])) / 2**64
+    return top_columns(cosines + 1e-9 * lots, k)
+
+
+def _learn_centres(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by([("ticket", "ascending"), ("node", "ascending")])
+    lengths, dims, weights = _flat(sample)
+    used, columns = np.unique(dims, return_inverse=True)
+
+    def means(assigned: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(used), FAN_OUT + 1))
+        np.add.at(sums, (columns, assigned.repeat(lengths)), weights)
+        norms = np.linalg.norm(sums[:, :FAN_OUT], axis=0)
+        return sums[:, np.flatnonzero(norms)] / norms[norms > 0]
+
+    centres = means(np.minimum(np.arange(len(lengths)), FAN_OUT))
+    for _ in range(REFINEMENTS):
+        cosines = sparse_product(lengths, columns, weights, centres)
+        centres = means(_nearest(cosines, sample["ticket"], 1)[:, 0])
+    centre, column = np.nonzero(centres.T)
+    return pa.table(
+        {
+            "block": sample["block"][: centres.shape[1]],
+            "centre": np.arange(centres.shape[1]),
+            "dims": to_lists(used[column].astype(np.int64), np.bincount(centre)),
+            "weights": to_lists(centres[column, centre], np.bincount(centre)),
+        }
     )
-    centres = np.zeros((FOLDED_DIMS, sums.num_rows))
-    columns, cells = list_entries(sums["cells"].combine_chunks())
-    centres[cells.field("dim"), columns] = cells.field("weight")
-    return centres / np.linalg.norm(centres, axis=0)
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray, n_blocks: int) -> DataFrame:
-    """Each profile once for each of its nearest centres, whose number becomes its `block`."""
+def _divide(members: DataFrame, large: DataFrame, n_branches: int) -> DataFrame:
+    """The members of the `large` blocks, given as (block, n), each in its nearest sub-blocks."""
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, PROFILES_PER_BATCH):
-            dims, weights = (batch[name].flatten().to_numpy() for name in ("dims", "weights"))
-            lengths = list_lengths(batch["dims"])
-            cosines = sparse_product(lengths, dims % FOLDED_DIMS, weights, centres)
-            yield batch.append_column("block", rows_to_lists(top_columns(cosines, n_blocks)))
+    def assign(profiles: pa.Table, centres: pa.Table) -> pa.Table:
+        lengths, dims, weights = _flat(profiles)
+        centre_lengths, centre_dims, centre_weights = _flat(centres)
+        used, columns = np.unique(np.concatenate([dims, centre_dims]), return_inverse=True)
+        matrix = np.zeros((len(used), len(centres)))
+        centre = centres["centre"].to_numpy().repeat(centre_lengths)
+        matrix[columns[len(dims) :], centre] = centre_weights
+        cosines = sparse_product(lengths, columns[: len(dims)], weights, matrix)
+        chosen = _nearest(cosines, profiles["ticket"], n_branches)
+        copies = profiles.select(members.columns).take(np.indices(chosen.shape)[0].ravel())
+        return copies.append_column("centre", pa.array(chosen.ravel()))
 
-    assigned = profiles.mapInArrow(nearest, f"{profiles.schema.toDDL()}, block array<bigint>")
-    return assigned.withColumn("block", F.explode("block"))
+    sliced = large.withColumn("n_slices", F.ceil(F.col("n") / PROFILES_PER_TASK))
+    divided = members.join(sliced, "block").withColumn("ticket", ticket("node", "block", seed=0))
+    centres = (
+        divided.where(F.col("ticket") < SAMPLE_SIZE * TICKETS / F.col("n"))
+        .groupBy("block")
+        .applyInArrow(_learn_centres, CENTRE_SCHEMA)
+        .join(sliced, "block")
+        .withColumn("slice", F.expr("explode(sequence(0L, n_slices - 1))"))
+    )
+    by_slice = divided.withColumn("slice", F.expr("ticket % n_slices")).groupBy("block", "slice")
+    return (
+        by_slice.cogroup(centres.groupBy("block", "slice"))
+        .applyInArrow(assign, f"{members.schema.toDDL()}, centre long")
+        .select(*PROFILE, F.xxhash64("block", "centre").alias("block"))
+    )
 
 
 def around_centres(profiles: DataFrame, n_blocks: int) -> DataFrame:
-    """Put each row of a stored table of profiles in `n_blocks` blocks, by spherical k-means."""
-    n_centres = min(MAX_CENTRES, math.ceil(2 * math.sqrt(profiles.count())))
-    seeds = profiles.withColumn("block", F.xxhash64("node")).orderBy("block").limit(n_centres)
-    centres = _centres(seeds)
-    for _ in range(REFINEMENTS):
-        centres = _centres(_assign(profiles.drop("node"), centres, 1))
-    return _assign(profiles, centres, n_blocks)
+    """A stored table with each profile once for every `block` that it belongs to.
+
+    At the top, a profile joins the blocks of its `n_blocks` nearest centres. A block that is still
+    large after twice the levels that an even division would need is left whole.
+    """
+    members, n_profiles = measure(profiles.selectExpr(*PROFILE, "0L AS block"), "count(*)")
+    n_levels = math.ceil(math.log(max(n_profiles, 2), FAN_OUT / BRANCHES))
+    limit, n_branches = 0, n_blocks
+    for _ in range(2 * n_levels):
+        sizes = members.groupBy("block").agg(F.count("*").alias("n"))
+        large, n_large = measure(sizes.where(F.col("n") > limit), "count(*)")
+        if not n_large:
+            break
+        settled = members.join(large, "block", "left_anti")
+        divided = _divide(members, large, n_branches)
+        spent, members = members, materialize(divided.unionByName(settled))
+        release(spent, large)
+        limit, n_branches = TARGET_BLOCK_SIZE, BRANCHES
+    return members

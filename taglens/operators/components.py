@@ -10,7 +10,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from taglens.functions.batches import rebatch
 from taglens.operators.buckets import bucket_count, bucket_of, each_bucket

@@ -10,7 +10,7 @@ from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, tags_beside
 from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import edge_join
-from taglens.sources.scratch import broadcast_if_small, cached, materialize
+from taglens.sources.scratch import broadcast_if_small, cached, materialize, release
 
 EDGES_PER_SLICE = 50_000
 STEPS_PER_CHECKPOINT = 4
@@ -40,7 +40,7 @@ def families(links: DataFrame) -> DataFrame:
     lowest = F.min("class_id").over(Window.partitionBy("tag"))
     links = materialize(links.select("tag", "class_id", lowest.alias("lowest")))
     edges = links.where("class_id > lowest").selectExpr("class_id AS high", "lowest AS low")
-    roots = connect_to_lowest(edges.distinct()).selectExpr("high AS class_id", "low")
+    roots = connect_to_lowest(edges).selectExpr("high AS class_id", "low")
     family = Window.partitionBy("family")
     classes = broadcast_if_small(
         links.groupBy("class_id")
@@ -91,7 +91,9 @@ def walk_from_targets(
     with cached(links.repartition(n_tasks, "tag")) as by_tag:
         for _ in range(n_steps // 2):
             moved = by_tag.join(masses, "class_id").withColumns(returned)
-            masses = broadcast_if_small(moved.groupBy("target", "class_id", "weight").agg(*later))
+            arrived = moved.groupBy("target", "class_id", "weight").agg(*later)
+            spent, masses = masses, broadcast_if_small(arrived)
+            release(spent)
 
     tag_masses = (
         links.join(masses, "class_id")
@@ -148,12 +150,14 @@ def spread_scores(
     to_tags = edge_join(edges, "photo_id", "tag_no", EDGES_PER_SLICE)
     tag_means = [F.expr(f"sum({name}) / max(n_photos) AS {name}") for name in values]
     photo_means = [F.count("*").alias("n_tags"), *(F.avg(name).alias(name) for name in values)]
-    terms = fixed
+    terms, checkpoints = fixed, []
     for step in range(1, n_steps + 1):
         tag_values = terms.groupBy("tag_no").agg(*tag_means)
         estimates = to_photos(tag_values).groupBy("photo_id").agg(*photo_means)
         if step % STEPS_PER_CHECKPOINT == 0:
             estimates = materialize(estimates)
+            release(*checkpoints)
+            checkpoints = [estimates]
         sent = to_tags(estimates).select("tag_no", *values)
         terms = fixed.unionByName(sent, allowMissingColumns=True)
     by_target = [F.col(name).alias(str(target)) for target, name in zip(targets, values)]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taglens.sources.scratch import materialize, pin
+from taglens.sources.scratch import materialize
 
 # Bounds the broadcast list. A key that misses it holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -28,7 +28,7 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
         )
         self.key = key
-        self.slices = pin(slices) if eager else slices
+        self.slices = materialize(slices) if eager else slices
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         sliced = rows.join(F.broadcast(self.slices), self.key, "left")

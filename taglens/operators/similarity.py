@@ -23,9 +23,6 @@ RANK_DECIMALS = 9
 
 PROFILES_PER_TILE = 1024
 
-# Up to this many tags, comparing them all costs no more than dividing them into blocks.
-MAX_UNBLOCKED_PROFILES = 16_000
-
 
 def unit_profiles(entries: DataFrame) -> DataFrame:
     """(node, dims, weights) of length 1, from (node, dim, weight) rows with positive weights."""
@@ -134,15 +131,13 @@ def similar_tags(
 ) -> DataFrame:
     """(tag, neighbour, cosine): near neighbours by the classes shown on a tag's photos.
 
-    Where tags are many, two are compared only if they share one of their `blocks_per_tag` nearest
-    centres. Raising it finds more of the true neighbours. The cosines themselves are always exact.
+    Two tags are compared only if they share a block of `blocking.around_centres`. Raising
+    `blocks_per_tag` finds more of the true neighbours. The cosines themselves are always exact.
     """
     entries = (
         tag_class_counts(tags, shown_classes(scores, min_score))
         .where(F.col("n_tag") >= min_photos)
         .selectExpr("tag AS node", "class_id AS dim", "n_both AS weight")
     )
-    members = materialize(unit_profiles(entries).withColumn("block", F.lit(0)))
-    if members.count() > MAX_UNBLOCKED_PROFILES:
-        members = materialize(around_centres(members.drop("block"), blocks_per_tag))
+    members = around_centres(unit_profiles(entries), blocks_per_tag)
     return nearest_by_cosine(members, k).selectExpr("node AS tag", "neighbour", "cosine")

@@ -17,7 +17,6 @@ from taglens.functions.batches import (
     top_positive,
 )
 from taglens.operators.archive import predictions_by_photo, tag_sets, with_total
-from taglens.operators.ranking import top_per_group
 from taglens.sources.scratch import fetch_if_small, materialize
 
 SUGGESTION_SCHEMA = "photo_id bigint, rank int, tag_id int, strength double"
@@ -43,7 +42,7 @@ def _tag_shares(photos: DataFrame) -> DataFrame:
     )
 
 
-def _rank_with_matrix(photos: DataFrame, shares: pa.Table, width: int, k: int) -> DataFrame:
+def _rank_tags(photos: DataFrame, shares: pa.Table, width: int, k: int) -> DataFrame:
     """Add up rows of the share matrix inside each task; nothing is shuffled."""
     class_ids = shares["class_id"].combine_chunks()
     rows, cells = list_entries(shares["cells"].combine_chunks())
@@ -72,21 +71,6 @@ def _rank_with_matrix(photos: DataFrame, shares: pa.Table, width: int, k: int) -
     return photos.mapInArrow(suggest, SUGGESTION_SCHEMA)
 
 
-def _rank_with_join(photos: DataFrame, shares: DataFrame, k: int) -> DataFrame:
-    """The same result for any number of classes, at the price of a row per photo and tag."""
-    strengths = (
-        photos.select("photo_id", "tag_ids", F.inline("shown"))
-        .join(materialize(shares), "class_id")
-        .where("tag_ids IS NULL OR NOT array_contains(tag_ids, tag_id)")
-        .groupBy("photo_id", "tag_id")
-        .agg(F.expr("sum(score * share) AS strength"))
-        .where("strength > 0")
-    )
-    order = [F.round("strength", RANK_DECIMALS).desc(), "tag_id"]
-    ranked = top_per_group(strengths, ["photo_id"], order, k)
-    return ranked.select("photo_id", "rank", "tag_id", "strength")
-
-
 def suggest_tags(
     tags: DataFrame,
     scores: DataFrame,
@@ -98,7 +82,8 @@ def suggest_tags(
     """(photo_id, rank, tag_id, strength): the `k` strongest vocabulary tags that a photo lacks.
 
     A tag's strength is the sum, over the classes the photo scores above `min_score`, of that score
-    times the share of the class's own photos that have the tag.
+    times the share of the class's own photos that have the tag. Every task holds those shares, so
+    a model with more than `MAX_MATRIX_CELLS` classes times tags is refused.
     """
     photos = materialize(
         predictions_by_photo(scores)
@@ -110,12 +95,9 @@ def suggest_tags(
             F.filter("top", lambda entry: entry["score"] > min_score).alias("shown"),
         )
     )
-    shares = _tag_shares(photos)
-    by_class = shares.groupBy("class_id").agg(
-        F.collect_list(F.struct("tag_id", "share")).alias("cells")
-    )
-    small = fetch_if_small(by_class, MAX_MATRIX_CELLS // vocab_size, 16 * MAX_MATRIX_CELLS)
-    showing = photos.where("size(shown) > 0").drop("class_id")
-    if small is None:
-        return _rank_with_join(showing, shares, k)
-    return _rank_with_matrix(showing, small, vocab_size, k)
+    cells = F.collect_list(F.struct("tag_id", "share")).alias("cells")
+    by_class = _tag_shares(photos).groupBy("class_id").agg(cells)
+    shares = fetch_if_small(by_class, MAX_MATRIX_CELLS // vocab_size, 32 * MAX_MATRIX_CELLS)
+    if shares is None:
+        raise ValueError(f"Classes times tags exceed {MAX_MATRIX_CELLS}; use a smaller vocabulary.")
+    return _rank_tags(photos.where("size(shown) > 0").drop("class_id"), shares, vocab_size, k)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from taglens.models import best_class, clusters, embeddings, tag_ranker
 from taglens.operators.features import with_sparse_features
+from taglens.plans.learners import tags_from_score_vectors
+from taglens.plans.steps import vocabulary_ids
 from tests.helpers import rows_of
+from tests.odd_tables import odd_tables, write_tables
 
 
 def test_features_are_real_sparse_vectors(spark):
@@ -28,6 +31,29 @@ def test_held_out_photos_do_not_shape_the_best_class_model(spark):
     assert rows_of(again.drop("best_class")) == rows_of(answers.drop("best_class"))
 
 
+def test_held_out_photos_do_not_shape_the_tag_ranker(spark, odd_dir, tmp_path):
+    vocab_path = str(tmp_path / "vocabulary")
+    vocabulary_ids(spark, odd_dir).write.parquet(vocab_path)
+    answers = tags_from_score_vectors(spark, odd_dir)
+    held_out = {row.photo_id for row in answers.where("is_test").collect()}
+    tables = odd_tables()
+    tables["photo_tags"] = [
+        (photo, pos, "many7" if photo in held_out else tag, time)
+        for photo, pos, tag, time in tables["photo_tags"]
+    ]
+    spoiled = write_tables(tmp_path / "spoiled", **tables)
+    again = tags_from_score_vectors(spark, spoiled, vocab_path=vocab_path)
+    assert rows_of(again) != rows_of(answers)
+    assert rows_of(again.drop("is_hit")) == rows_of(answers.drop("is_hit"))
+
+
+def test_k_means_tells_when_it_ran_out_of_steps(spark, caplog):
+    tag_ids = "array(int(id % 7), int(7 + id % 5)) AS tag_ids"
+    photos = spark.range(60).selectExpr("id AS photo_id", tag_ids)
+    clusters.cluster_photos(photos, width=12, n_clusters=3, max_steps=1)
+    assert "may not have converged" in caplog.text
+
+
 def test_fewer_distinct_tag_sets_than_clusters(spark):
     photos = spark.range(30).selectExpr("id AS photo_id", "array(int(id % 3)) AS tag_ids")
     result = clusters.cluster_photos(photos, width=5, n_clusters=20)

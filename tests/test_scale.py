@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from taglens.models.forest import training
-from taglens.operators import archive, graph, ranking, similarity, suggestions, uploads
+from taglens.operators import archive, blocking, graph, ranking, similarity, suggestions, uploads
 from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import HotKeys
 from taglens.sources import scratch
@@ -25,13 +26,10 @@ def many_partitions(configure):
 
 
 @pytest.fixture
-def nothing_is_small(configure, monkeypatch, many_partitions):
-    configure(BROADCAST_LIMIT, "-1")
-    monkeypatch.setattr(scratch, "SMALL_ROWS", 0)
+def nothing_is_small(monkeypatch, many_partitions, no_broadcasts):
     monkeypatch.setattr(archive, "TAGS_PER_SLICE", 3)
     monkeypatch.setattr(graph, "EDGES_PER_SLICE", 2)
     monkeypatch.setattr(similarity, "PROFILES_PER_TILE", 2)
-    monkeypatch.setattr(suggestions, "MAX_MATRIX_CELLS", 0)
 
 
 @pytest.mark.parametrize(
@@ -54,13 +52,63 @@ def test_results_are_the_same_beyond_every_size_limit(spark, odd_dir, nothing_is
     assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, sql_of(name)))
 
 
-def test_blocked_search_finds_most_similar_tags(spark, data_root, monkeypatch):
-    monkeypatch.setattr(similarity, "MAX_UNBLOCKED_PROFILES", 0)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "classify_tagged_photos",
+        "tags_by_class",
+        "classes_by_tag",
+        "classes_to_train",
+        "class_forest_report",
+    ],
+)
+def test_no_shuffle_carries_file_contents(spark, odd_dir, no_broadcasts, shuffled_types, name):
+    JOBS[name](spark, odd_dir)
+    assert "item_id:string" in "".join(shuffled_types)
+    assert not [column for column in shuffled_types if column.startswith("content:")]
+
+
+def test_too_many_shares_for_a_task_are_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(suggestions, "MAX_MATRIX_CELLS", 1_000)
+    with pytest.raises(ValueError, match="smaller vocabulary"):
+        JOBS["suggest_tags"](spark, odd_dir)
+
+
+def test_blocks_divided_again_still_hold_most_similar_tags(spark, data_root, monkeypatch):
+    monkeypatch.setattr(blocking, "TARGET_BLOCK_SIZE", 600)
     folder = str(data_root / "sf0.1")
     found = JOBS["approx_similar_tags"](spark, folder).toArrow().to_pandas()
     guarantees.approx_similar_tags(found, folder)
 
 
+def test_a_crowd_of_equal_profiles_is_divided_too(spark):
+    profiles = spark.range(30_000).selectExpr(
+        "id AS node", "array(if(id % 2 = 0, 5000000, id % 99)) AS dims", "array(1D) AS weights"
+    )
+    members = blocking.around_centres(profiles, n_blocks=5)
+    assert members.groupBy("block").count().where(f"count > {blocking.TARGET_BLOCK_SIZE}").isEmpty()
+    assert members.select("node").distinct().count() == 30_000
+
+
+def test_a_large_join_side_is_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    side = scratch.broadcast_if_small(spark.range(200_000).mapInArrow(count_rows, "id long"))
+    assert side.count() == n_computed.value == 200_000
+
+
+def test_a_few_huge_rows_are_not_fetched(spark, monkeypatch):
+    rows = spark.range(3).selectExpr("array(struct(repeat('x', 500))) AS nested")
+    assert scratch.fetch_if_small(rows, max_bytes=2_000).num_rows == 3
+    monkeypatch.setattr(type(rows), "toArrow", None)
+    assert scratch.fetch_if_small(rows, max_bytes=1_000) is None
+
+
 def test_pages_of_a_hot_group_with_ties(spark, many_partitions):
     rows = spark.range(0, 900, 1, 6).selectExpr(
         "if(id % 3 = 0, id % 7, -1) AS key", "if(id % 2 = 0, 5, id % 11) AS value"
@@ -88,14 +136,16 @@ def test_only_hot_keys_are_split(spark):
     assert hot.replicate(rows.select("key").distinct()).count() == 600 + 7
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_components_of_long_chains(spark, monkeypatch, small_rows):
-    monkeypatch.setattr(scratch, "SMALL_ROWS", small_rows)
+def test_components_of_long_chains_leave_only_their_last_step_stored(spark):
+    stored = Path(scratch.scratch_path(spark)).parent
+    before = set(stored.iterdir())
     nodes = random.Random(3).sample(range(500), 60)
     chains = [nodes[:40], nodes[40:58], nodes[58:]]
     edges = [(max(pair), min(pair)) for chain in chains for pair in itertools.pairwise(chain)]
     expected = sorted((node, min(chain)) for chain in chains for node in chain if node > min(chain))
-    assert rows_of(connect_to_lowest(spark.createDataFrame(edges, "high long, low long"))) == expected
+    stars = connect_to_lowest(spark.createDataFrame(edges, "high long, low long"))
+    assert rows_of(stars) == expected
+    assert len(set(stored.iterdir()) - before) == 1
 
 
 @pytest.mark.parametrize("join", [uploads.join_images_tags, uploads.tagged_images])
