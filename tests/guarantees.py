@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taglens.plans.shared_sql import ARCHIVE, LABELS, READABLE_TAG, lines_of
+from taglens.plans.shared_sql import ARCHIVE, LABELS, READABLE_TAG, best_classes_of, lines_of
 from taglens.plans.uploads_sql import CLASSIFIED_UPLOADS
 from tests.comparing import run_sql
 
@@ -118,11 +118,36 @@ def forest_votes(result, data_dir):
             assert_depends_only_on(rows, "votes", "tag_ids", "score")
         else:
             assert rows.votes.isna().all() and rows.prediction.isna().all()
+    trained = result[~result.is_test].groupby("label").votes.mean()
+    assert trained[1] > 2 * trained[0]
+
+
+def score_with_stored_forests(result, data_dir):
+    new_photos = f"""
+        SELECT best.path AS image_path, tag_path, class_id, score, tag_ids
+        FROM ({best_classes_of("image_files")}) best JOIN (
+            SELECT path AS tag_path, item_id, list_sort(list(DISTINCT tag_id)) AS tag_ids
+            FROM ({lines_of("tag_files")}) JOIN vocabulary ON raw = hex(tag) GROUP BY ALL
+        ) USING (item_id)"""
+    keys = "image_path", "tag_path", "class_id"
+    for target, rows in per_target(result, archive(data_dir, new_photos), *keys):
+        assert np.allclose(rows.score, rows.score_true)
+        assert all(map(np.array_equal, rows.tag_ids, rows.tag_ids_true))
+        assert (rows.label == (rows.class_id == target)).all()
+        assert rows.votes.between(0, 3).all() and (rows.prediction == (rows.votes >= 2)).all()
+        assert_depends_only_on(rows, "votes", "tag_ids", "score")
+    if result.label.sum() >= 200:
+        mean_votes = result.groupby("label").votes.mean()
+        assert mean_votes[1] > 2 * mean_votes[0]
 
 
 def forest_leaf_rules(result, data_dir):
     rows = archive(data_dir, "FROM observations")
     has_tag = presence(rows.tag_ids)
+    assert set(zip(result.target, result.tree)) == {(t, n) for t in TARGETS for n in range(3)}
+    by_vote = result.groupby("vote")[["n_positive", "n_observations"]].sum()
+    shares = (by_vote.n_positive / by_vote.n_observations).reindex([0, 1])
+    assert shares[1] > shares[0]
     for (target, _), tree in result.groupby(["target", "tree"]):
         assert sorted(tree.leaf) == list(range(len(tree)))
         assert tree.n_observations.sum() == len(rows)
@@ -369,6 +394,10 @@ def train_forest(result, data_dir):
 def predictions_with_labels(result, data_dir):
     classes = archive(data_dir, "FROM observations").class_id
     assert result.prediction.isin([0, 1]).all() and result.probability.between(0, 1).all()
+    # Two of three trees with mostly positives in the leaf, or two with at most half.
+    assert (result.probability[result.prediction == 1] > 1 / 3).all()
+    assert (result.probability[result.prediction == 0] <= 2 / 3).all()
+    assert 0.5 < result.probability.mean() / result.label.mean() < 2
     for target in TARGETS:
         labels = result.label[result.class_id == target]
         for n_tested, n in [(len(labels), len(classes)), (labels.sum(), (classes == target).sum())]:

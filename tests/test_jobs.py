@@ -2,33 +2,63 @@
 
 import pytest
 
+from taglens.plans.estimates import approx_similar_tags
+from taglens.plans.forests import score_with_stored_forests
 from taglens.plans.learners import linear_target_baseline, tags_from_score_vectors
 from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
-from tests.helpers import JOBS, sql_of
+from tests.helpers import JOBS, planned, sql_of
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Results of the right shape that a guarantee must not accept.
+NONSENSE = {
+    "forest_leaf_rules": lambda result: result[:0],
+    "forest_votes": lambda result: result.assign(votes=0, prediction=0.0),
+    "predictions_with_labels": lambda result: result.assign(prediction=1.0, probability=0.0),
+}
+
 EXACT = [name for name in JOBS if sql_of(name)]
 OPEN = [name for name in JOBS if not sql_of(name)]
 
 
+@pytest.fixture
+def run_job(spark, watch_writes):
+    """Run a job, and check the plan of its result and of every table that it writes."""
+    plans = watch_writes(lambda rows: [planned(rows)])
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        table, everything = result.toArrow(), "".join([*plans, planned(result)])
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in everything]
+        return table
+
+    return run
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_job_equals_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, sql_of(name)))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_job_equals_its_sql(run_job, data_dir, name):
+    assert_same_rows(run_job(name, data_dir), run_sql(data_dir, sql_of(name)))
 
 
 @pytest.mark.parametrize("name", OPEN)
-def test_job_keeps_its_guarantees(spark, data_dir, name):
-    getattr(guarantees, name)(JOBS[name](spark, data_dir).toArrow().to_pandas(), data_dir)
+def test_job_keeps_its_guarantees(run_job, data_dir, name):
+    result, check = run_job(name, data_dir).to_pandas(), getattr(guarantees, name)
+    check(result, data_dir)
+    if name in NONSENSE:
+        with pytest.raises(AssertionError):
+            check(NONSENSE[name](result), data_dir)
 
 
 @pytest.mark.parametrize(
     ("job", "size"),
-    [(tags_from_score_vectors, "sf0.1"), (linear_target_baseline, "sf0.001")],
+    [
+        (tags_from_score_vectors, "sf0.1"),
+        (linear_target_baseline, "sf0.001"),
+        (approx_similar_tags, "sf0.001"),
+        (approx_similar_tags, "sf0.1"),
+        (score_with_stored_forests, "sf0.1"),
+    ],
 )
 def test_guarantees_that_are_hardest_at_another_size(spark, data_root, job, size):
     folder = str(data_root / size)
