@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,17 @@ from taglens import plans
 from taglens.session import build_session
 from taglens.sources.store import Store
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `taglens.plans` that take a session first, by name."""
-    modules = (
-        importlib.import_module(found.name)
-        for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    )
+
+def find_jobs() -> Jobs:
+    """The jobs of `taglens.plans`, by name."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*(importlib.import_module(module.name) for module in found))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' own public functions that take a session, by name."""
     return {
         name: function
         for module in modules
@@ -44,7 +49,7 @@ def _settings_of(job: Callable[..., DataFrame]) -> str | None:
     return f"Settings: {', '.join(shown)}" if shown else None
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="taglens")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
@@ -65,9 +70,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the named job. If it stores nothing itself, its result is stored under its name."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     parsed = parser.parse_args(arguments)
     job, settings = jobs[parsed.job], dict(parsed.set)
