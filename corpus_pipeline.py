@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `python corpus_pipeline.py run DATA_DIR`.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return documents, so a stage can be left out or run alone.
@@ -7,6 +7,7 @@ last return documents, so a stage can be left out or run alone.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taglens.cli import main
 from taglens.llm.chosen_path import near_duplicate_groups
 from taglens.llm.corpus import one_row_per_id, read_table
 from taglens.llm.encoding import token_lengths
@@ -69,9 +70,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's `documents`, and return the packed sequences.
 
-    Each stage's result is stored as Parquet under `out_dir`, or a new folder in the cluster's shared
-    one, and read back for the next. A run that was stopped resumes after its last finished stage.
-    In every stage, rows without an id go, rows that share one count once, and further columns are
+    Each stage's result is stored as Parquet under `out_dir`, or a new folder in the cluster's
+    shared one, and read back for the next. A stopped run resumes after its last finished stage. In
+    every stage, rows without an id go, rows that share one count once, and further columns are
     ignored.
     """
     store = Store(spark, out_dir)
@@ -82,3 +83,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             is_done = store.find(name)
             docs = store.read(name) if is_done else store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -1,9 +1,9 @@
 """Shingle sets and the random trees that bring similar ones together.
 
 This is the Chosen Path branching of Christiani, Pagh and Sivertsen (2018). A node draws on average
-`1 / threshold` minwise hash functions, and under each it sends a set to the child named by the set's
-lowest token. Two sets stay together with their Jaccard similarity as the chance, so a pair at the
-threshold is expected in one node of every level, while less similar pairs die out.
+`1 / threshold` minwise hash functions, and under each it sends a set to the child named by the
+set's lowest token. Two sets stay together with their Jaccard similarity as the chance, so a pair at
+the threshold is expected in one node of every level, while less similar pairs die out.
 """
 
 import math

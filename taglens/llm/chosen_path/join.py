@@ -51,7 +51,8 @@ def _sketch(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, nodes array<long>")
+    schema = "doc_id long, n_shingles long, digest binary, nodes array<long>"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _members(documents: DataFrame, tile_shingles: int) -> DataFrame:
@@ -104,7 +105,8 @@ def _deal(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         members.join(nodes, "node")
         .withColumn("tile", F.explode(_tiles()))
-        .groupBy("doc_id", "group", "weight", F.xxhash64("pivot", "n_slices", "tile").alias("block"))
+        .withColumn("block", F.xxhash64("pivot", "n_slices", "tile"))
+        .groupBy("doc_id", "group", "weight", "block")
         .agg(F.collect_list(F.struct("node", "finishes")).alias("nodes"))
     )
 

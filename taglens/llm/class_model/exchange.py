@@ -46,7 +46,8 @@ def _neighbour_lists(texts: DataFrame, lexicon: Broadcast[Lexicon], n_tokens: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in batched(map(pairs_in, text_batches(batches)), BATCHES_PER_COUNT):
             pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-            yield pack(np.rec.fromarrays([pairs, counts], dtype=BIGRAM), bucket_of(pairs, n_buckets))
+            bigrams = np.rec.fromarrays([pairs, counts], dtype=BIGRAM)
+            yield pack(bigrams, bucket_of(pairs, n_buckets))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         """Total each bigram, and send it to the shards of both its units."""

@@ -141,6 +141,7 @@ class ClassBigramModel:
                 (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
                 (log_counts + F.col("log_steps")).alias("score"),
             )
-            scores = materialize(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
+            perplexity = F.expr("pow(10, -score / n_tokens)")
+            scores = materialize(scores.withColumn("perplexity", perplexity))
         release(listed)
         return scores

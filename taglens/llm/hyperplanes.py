@@ -43,7 +43,7 @@ class SignHashing:
 
     @classmethod
     def sized(cls, n_vectors: int, threshold: float, recall: float, seed: int) -> Self:
-        """About a cell per vector, in enough tables to meet `recall` for a pair at the threshold."""
+        """About a cell per vector, in enough tables to meet `recall` at the threshold."""
         n_bits = max(MIN_BITS, n_vectors.bit_length())
         together = (1 - math.acos(threshold) / math.pi) ** n_bits
         return cls(n_bits, math.ceil(math.log1p(-recall) / math.log1p(-together)), seed)
@@ -205,9 +205,10 @@ def near_duplicate_vectors(
         )
         hashing = SignHashing.sized(n_distinct, threshold, recall, seed)
         found = _search(distinct, n_values, hashing, threshold, tile_rows)
-        edges = found.where("linked_to IS NOT NULL").selectExpr("vec_id AS high", "linked_to AS low")
+        degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("n"))
+        edges = found.selectExpr("vec_id AS high", "linked_to AS low").dropna()
         outcomes = materialize(
-            distinct.join(found.groupBy("vec_id").agg(F.sum("n_links").alias("n")), "vec_id", "left")
+            distinct.join(degrees, "vec_id", "left")
             .join(connect_to_lowest(edges).withColumnRenamed("high", "vec_id"), "vec_id", "left")
             .selectExpr(
                 "label",

@@ -102,7 +102,8 @@ def importance_weights(
     """
     texts = document_texts(docs)
     targets = _target_sample(target_ids, max_target_docs, seed)
-    ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(texts, targets, n_features, prior))
+    log_ratios = _log_ratios(texts, targets, n_features, prior)
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):

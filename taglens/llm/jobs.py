@@ -35,7 +35,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut repeats of 100 bytes or more from every document, and report what went and what is left."""
+    """Cut repeats of 100 bytes or more from every document, and report what went and stayed."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
@@ -63,10 +63,13 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of all tokens, with sources, languages and topics more even than they come."""
-    return mix_to_targets(describe_documents(read_table(spark, data_dir, "documents")), BALANCED_MIX)
+    docs = read_table(spark, data_dir, "documents")
+    return mix_to_targets(describe_documents(docs), BALANCED_MIX)
 
 
-def token_file_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_file_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write all documents as ORC token files, and list each one's place and checksum in them.
 
     Without `out_dir`, the files last until the application ends.
@@ -76,7 +79,7 @@ def token_file_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents, as long as they are in the token files, into sequences of 512 to 8,192."""
+    """Pack all documents, at their lengths in the token files, into sequences of 512 to 8,192."""
     return pack_sequences(token_lengths(read_table(spark, data_dir, "documents")))
 
 

@@ -145,9 +145,9 @@ def clean_lines(
 
     Returns a row per document, with the `carry` columns after these:
 
-    - `doc_id`, and of the input text `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with
-      a word that equal an earlier line) and `n_repeat_words` (words in a three-word window that
-      occurs twice or more);
+    - `doc_id`, and of the input text `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines
+      with a word that equal an earlier line) and `n_repeat_words` (words in a three-word window
+      that occurs twice or more);
     - `base_failed`: too few words, or too many in repeated windows;
     - `kept`: not `base_failed`, and at most `max_lost_share` of the characters were removed;
     - `lost_share`, the number of lines that broke each rule, and the `clean_text`.

@@ -1,4 +1,4 @@
-"""Mixing a corpus to target shares of several attributes at once, by iterative proportional fitting.
+"""Mixing a corpus to target shares of several attributes, by iterative proportional fitting.
 
 Tokens are summed into one cell per combination of the attributes. The cells' sampling rates are
 then raked (Deming and Stephan, 1940): scaled to meet one attribute's targets after the other until
@@ -35,9 +35,9 @@ Target = Flattened | Mapping[object, float]
 def _most_common(ordered: Column) -> Column:
     """The value of the longest run in a sorted array of numbers; the lowest among equals."""
 
-    def state(value: Column, run: Column, best: Column, best_run: Column) -> Column:
+    def state(*fields: Column) -> Column:
         names = ("value", "run", "best", "best_run")
-        return F.struct(*(field.alias(name) for field, name in zip((value, run, best, best_run), names)))
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
 
     def advance(seen: Column, value: Column) -> Column:
         run = F.when(value == seen["value"], seen["run"] + 1).otherwise(1)

@@ -17,6 +17,7 @@ from taglens.llm.corpus import one_row_per_id
 from taglens.operators.buckets import each_bucket
 from taglens.sources.scratch import measure
 
+PIECE = ("doc_id", "doc_offset", "n_tokens")
 PACKED_SCHEMA = (
     "sequence_id long, capacity long, position long, doc_id long, doc_offset long, n_tokens long"
 )
@@ -104,6 +105,6 @@ def pack_sequences(
             "capacity": capacities[bins],
             "position": positions,
         }
-        return pa.table(placed | {name: group[name] for name in ("doc_id", "doc_offset", "n_tokens")})
+        return pa.table(placed | {name: group[name] for name in PIECE})
 
     return each_bucket(pieces, pack, PACKED_SCHEMA)

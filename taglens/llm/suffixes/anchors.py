@@ -85,7 +85,8 @@ class TextBlock:
     def pieces(self) -> np.ndarray:
         """Pieces in corpus order that hold each window of each excerpt exactly once."""
         anchors = self._anchors()
-        window_edges = np.column_stack([self._edges[:-1], self._edges[1:] - self.length + 1]).ravel()
+        firsts, beyond_lasts = self._edges[:-1], self._edges[1:] - self.length + 1
+        window_edges = np.column_stack([firsts, beyond_lasts]).ravel()
         is_cut = is_first(anchors)
         is_cut[window_edges] = True
         cuts = np.flatnonzero(is_cut)

@@ -87,7 +87,7 @@ class UnigramModel:
         """
         terminal_costs = np.zeros(len(starts), np.int64)
         unfinished, node_of = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-        n_matches, states, began_at = np.ones(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        n_matches, states, began_at = np.array([1]), np.array([0]), np.array([0])
         for depth in range(lengths.max(initial=0)):
             steps = 256 * node_of + data[starts[unfinished] + depth]
             nodes, node_of = np.unique(steps, return_inverse=True)
