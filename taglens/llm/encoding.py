@@ -2,18 +2,19 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from taglens.functions.batches import to_lists
-from taglens.llm.arrays import offsets_of, ranges, text_batches
+from taglens.functions.batches import list_lengths, to_lists
+from taglens.llm.arrays import text_batches
 from taglens.llm.corpus import document_texts
 from taglens.llm.words import Words
 
@@ -21,24 +22,31 @@ WORD_BPE_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 # A worker remembers the first words it meets, and the frequent ones are among those.
-MAX_REMEMBERED_WORDS = 800_000
-MAX_REMEMBERED_BYTES = 32
-WORDS_PER_CALL = 128
-
-# Normalisers whose effect on a word does not depend on the text around it.
-WORD_LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
-SPACE_COLLAPSING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-# Pre-tokenizers that cut at white space and drop it.
-SPACE_DROPPING = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+MAX_REMEMBERED_BYTES = 40 * 2**20
+# The more text a batch has, the smaller the share of its words that is looked up.
+TEXT_BYTES_PER_CALL = 8 * 2**20
+
+IDS_TYPE = pa.list_(pa.int32())
+
+# The steps before the model in a word-level tokenizer, which folds case and drops white space.
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_PRE_TOKENIZERS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Those steps treat each of these letters on its own, and cut between them and these marks.
+LATIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
+TRAILING_MARKS = '!"#$%&()*+,-./:;?'
 
 
 def tokenizer_path(name: str) -> Path:
@@ -46,24 +54,74 @@ def tokenizer_path(name: str) -> Path:
     return Path(name) if os.path.dirname(name) else Path(os.environ["TOKENIZER_DIR"], name)
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
+def _is_word_level(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, one after another."""
-
-    def steps(part: str, listed: str) -> list[dict]:
-        return definition[part].get(listed, [definition[part]]) if definition[part] else []
-
-    splits = steps("pre_tokenizer", "pretokenizers")
     return (
-        all(
-            step["type"] in WORD_LOCAL_NORMALIZERS or step == SPACE_COLLAPSING
-            for step in steps("normalizer", "normalizers")
-        )
-        and any(splits[:1] == [step] for step in SPACE_DROPPING)
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORD_PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     )
 
 
+def _encode(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
+def _fold(words: pa.BinaryArray) -> pa.StringArray:
+    """Respell plain words so that more of them are equal: "Word." has the ids of "word ."."""
+    words = words.view(pa.string())
+    letters, marks = pc.ascii_rtrim(words, TRAILING_MARKS), pc.ascii_ltrim(words, LATIN_LETTERS)
+    is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
+    parted = pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " ")
+    return pc.if_else(is_plain, parted, words)
+
+
+def _join_ids(words: Words, distinct_ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of each distinct word."""
+    lengths = words.sum_per_text(list_lengths(distinct_ids))
+    return to_lists(distinct_ids.take(words.codes).flatten(), lengths)
+
+
+class _WordLevelEncoder:
+    """Encodes texts through a memory of their words.
+
+    Most of a tokenizer's time goes into the steps before its model. For a run of Latin letters
+    their outcome is known letter by letter, so a new word of that kind goes straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        normalize = tokenizer.normalizer.normalize_str
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): cut(normalize(letter))[0][0] for letter in LATIN_LETTERS}
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS_TYPE)
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if not (word.isalpha() and word.islower()):
+            if text.strip(LATIN_LETTERS):
+                return _encode(self._tokenizer, word)
+            text = text.translate(self._spelling)
+        return [token.id for token in self._model.tokenize(text)]
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
+        place = pc.index_in(self._words, words)
+        known = place.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = pa.array(map(self._encode_word, np.asarray(new_words)), IDS_TYPE)
+        ids = pa.concat_arrays([self._ids.filter(place.is_valid()), new_ids])
+        if self._words.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.split(texts)
+        parts = Words.split(_fold(words.distinct))
+        return _join_ids(words, _join_ids(parts, self._look_up(parts.distinct)))
+
+
 class TextEncoder:
     """A tokenizer that gives the ids of `encode(text, add_special_tokens=False)` for whole texts.
 
@@ -72,67 +130,25 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self._definition = tokenizer_path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = _encodes_word_by_word(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
+        self._is_word_level = _is_word_level(json.loads(self._definition))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _encode_all(self) -> Callable[[pa.Array], pa.ListArray]:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self._by_word:
-            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return tokenizer
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """The packed ids of each word. Many go into one call, parted by a token of their own."""
-        parting = self._tokenizer.token_to_id("\n")
-        for few in batched(words, WORDS_PER_CALL):
-            ids = self._ids(b"\n".join(few) + b"\n")
-            packed, stops = ids.tobytes(), (np.flatnonzero(ids == parting) * ids.itemsize).tolist()
-            starts = [0, *(stop + ids.itemsize for stop in stops)]
-            yield from (packed[start:stop] for start, stop in zip(starts, stops))
-
-    def _packed_ids(self, texts: pa.Array) -> tuple[Words, list[bytes]]:
-        """The units of the texts, words or else whole texts, and the ids of each distinct one."""
-        if not self._by_word:
-            whole = Words.of(texts, np.ones(len(texts)))
-            return whole, [self._ids(text).tobytes() for text in whole.distinct.to_pylist()]
-        words = Words.split(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode_words(distinct[missing].tolist()), strict=True):
-            packed[place] = ids
-        short = (place for place in missing if len(distinct[place]) <= MAX_REMEMBERED_BYTES)
-        for place in islice(short, MAX_REMEMBERED_WORDS - len(self._known)):
-            self._known[distinct[place]] = packed[place]
-        return words, packed
-
-    def lengths(self, texts: pa.Array) -> np.ndarray:
-        """The number of ids of each text."""
-        words, packed = self._packed_ids(texts)
-        return words.sum_per_text(_id_counts(packed))
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        """The ids of each text, followed by `end_id`."""
-        words, packed = self._packed_ids(texts)
-        counts = _id_counts(packed)
-        pool = np.frombuffer(b"".join(packed), np.int32)
-        ids = pool[ranges(offsets_of(counts)[words.codes], counts[words.codes])]
-        lengths = words.sum_per_text(counts)
-        return to_lists(np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
 
+        def text_by_text(texts: pa.Array) -> pa.ListArray:
+            raw = texts.cast(pa.binary()).to_pylist()
+            return pa.array([_encode(tokenizer, text) for text in raw], IDS_TYPE)
 
-def _id_counts(packed: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(len, packed), np.int64, len(packed)) // np.int32().itemsize
+        return _WordLevelEncoder(tokenizer) if self._is_word_level else text_by_text
+
+    def encode(self, texts: pa.Array, end_id: int = END_ID) -> pa.ListArray:
+        """The ids of each text, followed by `end_id`."""
+        ids = self._encode_all(texts)
+        lengths = list_lengths(ids)
+        return to_lists(np.insert(ids.flatten(), np.cumsum(lengths), end_id), lengths + 1)
 
 
 def token_lengths(docs: DataFrame, tokenizer_file: str = WORD_BPE_FILE) -> DataFrame:
@@ -140,8 +156,8 @@ def token_lengths(docs: DataFrame, tokenizer_file: str = WORD_BPE_FILE) -> DataF
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            n_tokens = encoder.value.lengths(batch["text"]) + 1
+        for batch in text_batches(batches, TEXT_BYTES_PER_CALL):
+            n_tokens = list_lengths(encoder.value.encode(batch["text"])).astype(np.int64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens})
 
     return document_texts(docs).mapInArrow(count, "doc_id long, n_tokens long")

@@ -5,7 +5,6 @@ file, stripe and row group prune ranges of ids, and a Bloom filter per row group
 Ids are stored with ORC's integer run-length encoding. A stripe is the unit of parallel reading.
 """
 
-import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from taglens.functions.batches import list_lengths
 from taglens.llm.arrays import text_batches
-from taglens.llm.corpus import document_texts, total_bytes
-from taglens.llm.encoding import END_ID, WORD_BPE_FILE, TextEncoder
+from taglens.llm.corpus import document_texts
+from taglens.llm.encoding import END_ID, TEXT_BYTES_PER_CALL, WORD_BPE_FILE, TextEncoder
 from taglens.operators.ranking import running_totals
-from taglens.session import shuffle_partitions
 from taglens.sources.scratch import materialize, short_lived_shuffles
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
@@ -30,7 +28,6 @@ TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 class OrcLayout:
     """How the files are cut and indexed."""
 
-    text_bytes_per_file: int = 512 * 2**20
     stripe_bytes: int = 16 * 2**20
     rows_per_index_entry: int = 1_000
     bloom_false_positives: float = 0.01
@@ -68,16 +65,13 @@ def write_token_files(
     encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TEXT_BYTES_PER_CALL):
             ids = encoder.value.encode(batch["text"], end_id)
             n_tokens = list_lengths(ids).astype(np.int64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
 
     with short_lived_shuffles(spark):
-        texts = document_texts(docs)
-        n_files = math.ceil(total_bytes(texts) / layout.text_bytes_per_file)
-        ordered = texts.repartitionByRange(max(n_files, shuffle_partitions(spark)), "doc_id")
-        encoded = ordered.sortWithinPartitions("doc_id").mapInArrow(encode, TOKEN_SCHEMA)
+        encoded = document_texts(docs).orderBy("doc_id").mapInArrow(encode, TOKEN_SCHEMA)
         encoded.write.options(**layout.options()).orc(folder)
     encoder.destroy()
     return read_token_files(spark, folder)

@@ -32,6 +32,8 @@ class Words:
         parts = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
         flat = parts.flatten()
         is_word = pc.binary_length(flat).to_numpy() > 0
+        if is_word.all():
+            return cls.of(flat, list_lengths(parts))
         return cls.of(flat.filter(is_word), part_sums(is_word, list_lengths(parts)))
 
     def hashes(self) -> np.ndarray:
