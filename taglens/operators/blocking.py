@@ -79,7 +79,7 @@ def _divide(members: DataFrame, large: DataFrame, n_branches: int) -> DataFrame:
         matrix[columns[len(dims) :], centre] = centre_weights
         cosines = sparse_product(lengths, columns[: len(dims)], weights, matrix)
         chosen = _nearest(cosines, profiles["ticket"], n_branches)
-        copies = profiles.select(members.columns).take(np.indices(chosen.shape)[0].ravel())
+        copies = profiles.select([*PROFILE, "block"]).take(np.indices(chosen.shape)[0].ravel())
         return copies.append_column("centre", pa.array(chosen.ravel()))
 
     sliced = large.withColumn("n_slices", F.ceil(F.col("n") / PROFILES_PER_TASK))
@@ -92,9 +92,10 @@ def _divide(members: DataFrame, large: DataFrame, n_branches: int) -> DataFrame:
         .withColumn("slice", F.expr("explode(sequence(0L, n_slices - 1))"))
     )
     by_slice = divided.withColumn("slice", F.expr("ticket % n_slices")).groupBy("block", "slice")
+    schema = f"{members.select(*PROFILE, 'block').schema.toDDL()}, centre long"
     return (
         by_slice.cogroup(centres.groupBy("block", "slice"))
-        .applyInArrow(assign, f"{members.schema.toDDL()}, centre long")
+        .applyInArrow(assign, schema)
         .select(*PROFILE, F.xxhash64("block", "centre").alias("block"))
     )
 
