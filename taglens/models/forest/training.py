@@ -42,7 +42,7 @@ def _divide(searches: list[Search], n_cells: int, settings: ForestSettings) -> l
     return [searches[offset::n_shares] for offset in range(n_shares)]
 
 
-def _survey(blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> DataFrame:
+def _weigh_roots(blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> DataFrame:
     """A row per forest: its bin `edges`, and the `rows` and `positives` in each tree's sample.
 
     A forest without a positive training row is left out.
@@ -127,7 +127,7 @@ def train_forests(
     """
     forests = [replace(forest, trees=[]) for forest in forests]
     edges = {}
-    for found in _survey(blocks, forests, settings).collect():
+    for found in _weigh_roots(blocks, forests, settings).collect():
         edges[found.forest] = np.array(found.edges)
         for rows, positives in zip(found.rows, found.positives):
             forests[found.forest].trees.append({ROOT: Node(rows - positives, positives)})

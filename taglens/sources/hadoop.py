@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Whether a write ends by putting a success marker beside its files.
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -64,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option(hadoop.MARKER_OPTION, "false").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     setattr(stored, OWN_FOLDER, path)
     return stored

@@ -13,7 +13,6 @@ from taglens.sources import hadoop
 from taglens.sources.scratch import new_folder
 
 FINISHED_MARKER = "_SUCCESS"
-MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 RETRY_SUFFIX = ".retry-"
 
 
@@ -73,7 +72,7 @@ class Store:
         retries = (f"{name}{RETRY_SUFFIX}{number}" for number in itertools.count(1))
         paths = map(self.path, itertools.chain([name], retries))
         path = next(path for path in paths if not hadoop.exists(self.spark, path))
-        rows.write.option(MARKER_OPTION, "true").partitionBy(*partition_by).parquet(path)
+        rows.write.option(hadoop.MARKER_OPTION, "true").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_part(self, rows: DataFrame) -> DataFrame:

@@ -42,10 +42,11 @@ def test_job_equals_its_sql(run_job, data_dir, name):
 
 
 @pytest.mark.parametrize("name", OPEN)
-def test_job_keeps_its_guarantees(run_job, data_dir, name):
+def test_job_keeps_its_guarantees(run_job, data_dir, odd_dir, name):
     result, check = run_job(name, data_dir).to_pandas(), getattr(guarantees, name)
     check(result, data_dir)
-    if name in NONSENSE:
+    # On the few hand-made rows, a forest that never votes 1 is no nonsense.
+    if name in NONSENSE and data_dir != odd_dir:
         with pytest.raises(AssertionError):
             check(NONSENSE[name](result), data_dir)
 
