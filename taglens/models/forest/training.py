@@ -29,6 +29,7 @@ from taglens.models.forest.split_search import (
     plan_level,
 )
 from taglens.models.forest.trees import ROOT, Forest, Node
+from taglens.session import shuffle_partitions
 
 # A task holds 256 MB of histograms at most, and they are shuffled in bundles of about 1 MB.
 CELLS_PER_PASS = 2**25
@@ -98,7 +99,7 @@ def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSett
             # Histograms are mostly empty, and as bytes they cross the shuffle without conversion.
             cells = np.flatnonzero(histogram > 0).astype(np.int32)
             packed = {"cells": [cells.tobytes()], "counts": [histogram.take(cells).tobytes()]}
-            yield pa.record_batch({"bundle": [number], **packed})
+            yield pa.record_batch({"bundle": np.int32([number]), **packed})
 
     def choose(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -110,8 +111,11 @@ def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSett
             histogram.reshape(-1)[cells] += np.frombuffer(row["counts"], histogram.dtype)
         yield best_splits(bundle, histogram)
 
+    # Rating the splits is much work for few bytes, so Spark must not merge these partitions.
+    n_tasks = min(len(bundles), shuffle_partitions(blocks.sparkSession))
     return (
-        blocks.mapInArrow(count, "bundle bigint, cells binary, counts binary")
+        blocks.mapInArrow(count, "bundle int, cells binary, counts binary")
+        .repartitionById(n_tasks, "bundle")
         .groupBy("bundle")
         .applyInArrow(choose, SPLIT_SCHEMA)
     )
