@@ -24,7 +24,7 @@ UNIT_BITS = 16
 BIGRAM = np.dtype([("pair", "u4"), ("n", "i8")])
 NEIGHBOUR = np.dtype([("unit", "u2"), ("n", "i8")])
 
-BATCHES_PER_COUNT = 8
+BATCHES_PER_COUNT = 4
 BIGRAMS_PER_BUCKET = 3_000_000
 
 

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.functions.batches import to_lists
-from taglens.llm.arrays import part_sums, text_batches
+from taglens.llm.arrays import TEXT_BYTES_PER_BATCH, part_sums, text_batches
 from taglens.llm.class_model.exchange import UNIT_BITS, cluster_units
 from taglens.llm.class_model.lexicon import N_ENDINGS, Lexicon, count_words, unit_stream
 from taglens.llm.corpus import document_texts
 from taglens.llm.words import Words
+from taglens.session import default_settings
 from taglens.sources.scratch import materialize, measure, release, short_lived_shuffles
 
+# An executor and its Python worker each hold a batch twice, and Spark's default is 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PER_BATCH)}
+
 
 def _words_per_class(
     word_counts: DataFrame, lexicon: Broadcast[Lexicon], classes: np.ndarray, n_classes: int
@@ -67,7 +71,7 @@ class ClassBigramModel:
         if not 2 <= n_classes <= 1_024 or clustered_words + N_ENDINGS >= 2**UNIT_BITS:
             raise ValueError("there may be 2 to 1,024 classes and up to 63,000 clustered words")
         spark = docs.sparkSession
-        with short_lived_shuffles(spark):
+        with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
             texts = document_texts(docs)
             word_counts, n_words = measure(count_words(texts), "sum(n)")
             lexicon = spark.sparkContext.broadcast(Lexicon.of(word_counts, clustered_words))
@@ -121,9 +125,9 @@ class ClassBigramModel:
         `base_score` the log10 probability under a unigram model with the same smoothing. A null or
         empty text is the end token alone, and rows that share an id are one document.
         """
-        n_trained = int(self.class_bigrams.sum())
+        spark, n_trained = docs.sparkSession, int(self.class_bigrams.sum())
         log_total = math.log10(n_trained + self.smoothing * (self.class_sizes.sum() + 1))
-        with short_lived_shuffles(docs.sparkSession):
+        with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
             listed = materialize(self._score_listed(document_texts(docs)))
             log_count = F.log10(F.coalesce("n", F.lit(0)) + self.smoothing)
             looked_up = (
