@@ -43,7 +43,9 @@ def _divide(searches: list[Search], n_cells: int, settings: ForestSettings) -> l
     return [searches[offset::n_shares] for offset in range(n_shares)]
 
 
-def _weigh_roots(blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings) -> DataFrame:
+def _weigh_roots(
+    blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings
+) -> DataFrame:
     """A row per forest: its bin `edges`, and the `rows` and `positives` in each tree's sample.
 
     A forest without a positive training row is left out.

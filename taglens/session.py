@@ -1,10 +1,11 @@
 """Starting a Spark session and working with one. The jobs run in any session."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -49,6 +50,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+class Shared[Value]:
+    """A broadcast `value` whose class the executors need not have.
+
+    Spark's own broadcast sends only the name of a class. In a task, this is that broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self.value = value
+        self._broadcast = spark.sparkContext.broadcast(_WithItsCode(value))
+
+    def __reduce__(self) -> tuple:
+        return self._broadcast.__reduce__()
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

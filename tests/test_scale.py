@@ -11,6 +11,7 @@ from taglens.models.forest import training
 from taglens.operators import archive, blocking, graph, ranking, similarity, suggestions, uploads
 from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import HotKeys
+from taglens.session import Shared
 from taglens.sources import scratch
 from taglens.sources.tables import read_table
 from tests import guarantees
@@ -102,6 +103,18 @@ def test_a_large_join_side_is_computed_once(spark):
     assert side.count() == n_computed.value == 200_000
 
 
+def test_a_shared_value_needs_no_class_on_the_executors(spark):
+    class Unimportable:
+        n_rows = 2
+
+    shared = Shared(spark, Unimportable())
+
+    def first_rows(batches):
+        return (batch[: shared.value.n_rows] for batch in batches)
+
+    assert spark.range(0, 9, 1, 1).mapInArrow(first_rows, "id long").count() == 2
+
+
 def test_a_few_huge_rows_are_not_fetched(spark, monkeypatch):
     rows = spark.range(3).selectExpr("array(struct(repeat('x', 500))) AS nested")
     assert scratch.fetch_if_small(rows, max_bytes=2_000).num_rows == 3
