@@ -10,7 +10,6 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from taglens.llm.arrays import PACKED_SCHEMA, is_first, pack, text_batches, to_c
 from taglens.llm.class_model.lexicon import Lexicon, unit_stream
 from taglens.llm.words import Words
 from taglens.operators.buckets import bucket_count, bucket_of, each_bucket
+from taglens.session import Shared
 from taglens.sources.scratch import materialize, release
 
 UNIT_BITS = 16
@@ -32,7 +32,7 @@ def _units_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(bigrams["pair"], 1 << UNIT_BITS)
 
 
-def _neighbour_lists(texts: DataFrame, lexicon: Broadcast[Lexicon], n_tokens: int) -> DataFrame:
+def _neighbour_lists(texts: DataFrame, lexicon: Shared[Lexicon], n_tokens: int) -> DataFrame:
     """A row per unit, with the packed counts of the units `before` and `after` it."""
     spark = texts.sparkSession
     n_buckets = bucket_count(spark, n_tokens, BIGRAMS_PER_BUCKET)
@@ -154,7 +154,7 @@ def _exchange(movers: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np
 
 
 def cluster_units(
-    texts: DataFrame, lexicon: Broadcast[Lexicon], n_tokens: int, n_classes: int, n_sweeps: int
+    texts: DataFrame, lexicon: Shared[Lexicon], n_tokens: int, n_classes: int, n_sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit and the class bigram counts, for the likeliest classes found.
 

@@ -7,7 +7,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from taglens.llm.class_model.exchange import UNIT_BITS, cluster_units
 from taglens.llm.class_model.lexicon import N_ENDINGS, Lexicon, count_words, unit_stream
 from taglens.llm.corpus import document_texts
 from taglens.llm.words import Words
-from taglens.session import default_settings
+from taglens.session import Shared, default_settings
 from taglens.sources.scratch import materialize, measure, release, short_lived_shuffles
 
 # An executor and its Python worker each hold a batch twice, and Spark's default is 64 MB.
@@ -25,7 +24,7 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PE
 
 
 def _words_per_class(
-    word_counts: DataFrame, lexicon: Broadcast[Lexicon], classes: np.ndarray, n_classes: int
+    word_counts: DataFrame, lexicon: Shared[Lexicon], classes: np.ndarray, n_classes: int
 ) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_words = np.zeros(n_classes, np.int64)
@@ -48,7 +47,7 @@ class ClassBigramModel:
     """
 
     word_counts: DataFrame
-    lexicon: Broadcast[Lexicon]
+    lexicon: Shared[Lexicon]
     classes: np.ndarray
     class_bigrams: np.ndarray
     class_sizes: np.ndarray
@@ -74,7 +73,7 @@ class ClassBigramModel:
         with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
             texts = document_texts(docs)
             word_counts, n_words = measure(count_words(texts), "sum(n)")
-            lexicon = spark.sparkContext.broadcast(Lexicon.of(word_counts, clustered_words))
+            lexicon = Shared(spark, Lexicon.of(word_counts, clustered_words))
             classes, bigrams = cluster_units(texts, lexicon, n_words, n_classes, n_sweeps)
             sizes = _words_per_class(word_counts, lexicon, classes, n_classes)
         sizes[0] = bigrams.any()

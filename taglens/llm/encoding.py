@@ -17,6 +17,7 @@ from taglens.functions.batches import list_lengths, to_lists
 from taglens.llm.arrays import text_batches
 from taglens.llm.corpus import document_texts
 from taglens.llm.words import Words
+from taglens.session import Shared
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -125,7 +126,7 @@ class _WordLevelEncoder:
 class TextEncoder:
     """A tokenizer that gives the ids of `encode(text, add_special_tokens=False)` for whole texts.
 
-    It is loaded where it is first used. Broadcast, it keeps its words from task to task.
+    It is loaded where it is first used. `Shared`, it keeps its words from task to task.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -153,7 +154,7 @@ class TextEncoder:
 
 def token_lengths(docs: DataFrame, tokenizer_file: str = WORD_BPE_FILE) -> DataFrame:
     """(doc_id, n_tokens): each document's length in a token file, its end id included."""
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
+    encoder = Shared(docs.sparkSession, TextEncoder(tokenizer_file))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, TEXT_BYTES_PER_CALL):

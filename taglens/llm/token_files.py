@@ -19,6 +19,7 @@ from taglens.llm.arrays import text_batches
 from taglens.llm.corpus import document_texts
 from taglens.llm.encoding import END_ID, TEXT_BYTES_PER_CALL, WORD_BPE_FILE, TextEncoder
 from taglens.operators.ranking import running_totals
+from taglens.session import Shared
 from taglens.sources.scratch import materialize, short_lived_shuffles
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
@@ -62,7 +63,7 @@ def write_token_files(
     are one document, and an existing folder is refused.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_file))
+    encoder = Shared(spark, TextEncoder(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, TEXT_BYTES_PER_CALL):
@@ -73,7 +74,6 @@ def write_token_files(
     with short_lived_shuffles(spark):
         encoded = document_texts(docs).orderBy("doc_id").mapInArrow(encode, TOKEN_SCHEMA)
         encoded.write.options(**layout.options()).orc(folder)
-    encoder.destroy()
     return read_token_files(spark, folder)
 
 

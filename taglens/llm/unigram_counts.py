@@ -21,6 +21,7 @@ from taglens.llm.arrays import bytes_of, offsets_of, owners, part_sums, ranges,
 from taglens.llm.corpus import document_texts
 from taglens.llm.encoding import tokenizer_path
 from taglens.llm.words import Words
+from taglens.session import Shared
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁".encode()
@@ -126,7 +127,7 @@ def count_unigram_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     each, and of equally likely segmentations the shortest counts. A null, empty or blank text has
     no tokens and a `log_prob` of 0. Rows that share an id are one document. No text is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, TEXT_BYTES_PER_TRIE):
