@@ -1,7 +1,11 @@
 """Every operator on empty tables, null and repeated ids, clashing columns and a very long text."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from corpus_pipeline import STAGES
 from taglens.llm import jobs
@@ -68,3 +72,12 @@ def test_untidy_rows_change_nothing_and_no_rows_give_none(spark, folders, name):
     assert tidy.num_rows
     assert_same_rows(untidy, tidy)
     assert_same_rows(empty, tidy.slice(0, 0))
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_tables_with_nothing_but_ids_give_a_row_each(spark, tmp_path, job):
+    for name, schema in SCHEMAS.items():
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        rows = [{fields.names[0]: each} for each in (-(2**63), 0, 2**63 - 1)]
+        pq.write_table(pa.Table.from_pylist(rows, fields), tmp_path / f"{name}.parquet")
+    assert len(job(spark, str(tmp_path)).collect()) == 3
