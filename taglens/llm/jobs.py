@@ -11,7 +11,7 @@ from taglens.llm.hyperplanes import near_duplicate_vectors
 from taglens.llm.importance import gumbel_top_k, importance_weights
 from taglens.llm.line_rules import clean_lines
 from taglens.llm.mixing import Flattened, describe_documents, mix_to_targets
-from taglens.llm.packing import pack_sequences
+from taglens.llm.packing import fill_sequences, pack_sequences
 from taglens.llm.suffixes import remove_repeats
 from taglens.llm.token_files import token_manifest, write_token_files
 from taglens.llm.unigram_counts import UnigramModel, count_unigram_tokens
@@ -83,6 +83,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(token_lengths(read_table(spark, data_dir, "documents")))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the sequences of `packed_sequences` with their token ids, as a trainer reads them."""
+    tokens = write_token_files(read_table(spark, data_dir, "documents"), scratch_path(spark))
+    return fill_sequences(pack_sequences(tokens), tokens)
+
+
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select documents like those labelled good, as large a share as is good among the labelled.
 

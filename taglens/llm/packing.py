@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taglens.llm.corpus import one_row_per_id
@@ -108,3 +108,35 @@ def pack_sequences(
         return pa.table(placed | {name: group[name] for name in PIECE})
 
     return each_bucket(pieces, pack, PACKED_SCHEMA)
+
+
+def fill_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Put the ids of `tokens`, as read from token files, where `pack_sequences` placed them.
+
+    Returns a row per sequence: `sequence_id`, its `ids` padded to the capacity, and in their order
+    its pieces' `doc_ids` and `lengths`, from which a trainer masks attention between documents. A
+    piece whose ids are missing raises an error. A document's ids are shuffled whole only once,
+    however many pieces it has, and no group is larger than a sequence.
+    """
+    place = F.struct("sequence_id", "capacity", "position", "doc_offset", "n_tokens")
+    places = pieces.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+
+    def cut(place: Column) -> Column:
+        start, length = place["doc_offset"].cast("int"), place["n_tokens"].cast("int")
+        missing = F.raise_error(F.format_string("too few ids for document %d", "doc_id"))
+        ids = F.when(F.size("ids") >= start + length, F.slice("ids", start + 1, length))
+        return place.withField("ids", ids.otherwise(missing))
+
+    slices = places.join(tokens.select("doc_id", "ids"), "doc_id", "left").select(
+        "doc_id", F.inline(F.transform("places", cut))
+    )
+    sequences = slices.groupBy("sequence_id").agg(
+        F.expr("sort_array(collect_list(struct(position, doc_id, n_tokens, ids))) AS parts"),
+        F.expr("int(max(capacity) - sum(n_tokens)) AS n_pads"),
+    )
+    return sequences.select(
+        "sequence_id",
+        F.concat(F.flatten("parts.ids"), F.array_repeat(F.lit(pad_id), "n_pads")).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.n_tokens").alias("lengths"),
+    )

@@ -34,7 +34,8 @@ def on_documents(stage):
     return lambda spark, folder: stage(spark, read_table(spark, folder, "documents"), folder)
 
 
-RUNS = {job.__name__: job for job in JOBS} | {name: on_documents(stage) for name, stage in STAGES}
+RUNS = {job.__name__: job for job in [*JOBS, jobs.training_sequences]}
+RUNS |= {name: on_documents(stage) for name, stage in STAGES}
 
 
 @pytest.fixture(scope="module")

@@ -2,8 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.errors import SparkRuntimeException
 
-from taglens.llm.packing import best_fit, pack_sequences, training_costs
+from taglens.llm.packing import best_fit, fill_sequences, pack_sequences, training_costs
+from taglens.llm.token_files import TOKEN_SCHEMA
 from tests.helpers import rows_of
 
 SCHEMA = "doc_id long, n_tokens long"
@@ -47,3 +50,33 @@ def test_documents_without_tokens_have_no_piece_and_ties_go_by_id(spark):
     rows = [(5, 3), (4, 3), (4, 3), (3, 0), (2, None), (1, -7), (None, 3)]
     packed = pack_sequences(spark.createDataFrame(rows, SCHEMA), {8: 8})
     assert rows_of(packed) == [(0, 8, 0, 4, 0, 3), (0, 8, 3, 5, 0, 3)]
+
+
+def numbered_tokens(spark, sizes):
+    """Documents from 1 on, of which the one with id `n` has the ids `100 * n` and up."""
+    rows = [(n, size, list(range(100 * n, 100 * n + size))) for n, size in enumerate(sizes, 1)]
+    return spark.createDataFrame(rows, TOKEN_SCHEMA)
+
+
+def test_filled_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    tokens = numbered_tokens(spark, [1, 2, 2, 3, 3, 5, 7, 8, 9, 30] * 5)
+    pieces = pack_sequences(tokens, {4: 5, 8: 8})
+    expected = {}
+    for piece in pieces.orderBy("position").collect():
+        empty = [-1] * piece.capacity, [], []
+        ids, doc_ids, lengths = expected.setdefault(piece.sequence_id, empty)
+        first = 100 * piece.doc_id + piece.doc_offset
+        ids[piece.position : piece.position + piece.n_tokens] = range(first, first + piece.n_tokens)
+        doc_ids.append(piece.doc_id)
+        lengths.append(piece.n_tokens)
+    filled = fill_sequences(pieces, tokens, pad_id=-1).collect()
+    assert {row.sequence_id: row[1:] for row in filled} == expected
+    assert any(len(row.doc_ids) > 1 for row in filled)
+    assert fill_sequences(pieces.limit(0), tokens).isEmpty()
+
+
+@pytest.mark.parametrize("stored_sizes", [[3], [3, 4]])
+def test_a_piece_without_its_ids_is_an_error(spark, stored_sizes):
+    pieces = pack_sequences(numbered_tokens(spark, [3, 5]), {8: 8})
+    with pytest.raises(SparkRuntimeException, match="too few ids for document 2"):
+        fill_sequences(pieces, numbered_tokens(spark, stored_sizes)).collect()
