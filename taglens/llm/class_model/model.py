@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taglens.functions.batches import to_lists
@@ -17,11 +17,23 @@ from taglens.llm.class_model.lexicon import N_ENDINGS, Lexicon, count_words, uni
 from taglens.llm.corpus import document_texts
 from taglens.llm.words import Words
 from taglens.session import Shared, default_settings
-from taglens.sources.scratch import materialize, measure, release, short_lived_shuffles
+from taglens.sources.scratch import (
+    literal_table,
+    materialize,
+    measure,
+    release,
+    short_lived_shuffles,
+)
+from taglens.sources.store import Store
 
 # An executor and its Python worker each hold a batch twice, and Spark's default is 64 MB.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PER_BATCH)}
 
+CLASSES_SCHEMA = (
+    "n_clustered int, classes array<smallint>, class_bigrams array<array<double>>, "
+    "class_sizes array<long>, smoothing double"
+)
+
 
 def _words_per_class(
     word_counts: DataFrame, lexicon: Shared[Lexicon], classes: np.ndarray, n_classes: int
@@ -79,6 +91,24 @@ class ClassBigramModel:
         sizes[0] = bigrams.any()
         return cls(word_counts, lexicon, classes, bigrams, sizes, smoothing)
 
+    def save(self, folder: str) -> None:
+        """Store the model, which otherwise ends with the application. A used folder is refused."""
+        store = Store(self.word_counts.sparkSession, folder)
+        arrays = ("classes", "class_bigrams", "class_sizes")
+        row = {name: getattr(self, name).tolist() for name in arrays}
+        row.update(n_clustered=self.lexicon.value.n_clustered, smoothing=self.smoothing)
+        store.write("word_counts", self.word_counts)
+        store.write("classes", literal_table(store.spark, [row], CLASSES_SCHEMA))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model, to score further documents without the corpus that it was fitted on."""
+        store = Store(spark, folder)
+        word_counts, row = store.read("word_counts"), store.read("classes").first()
+        lexicon = Shared(spark, Lexicon.of(word_counts, row.n_clustered))
+        counts = np.array(row.class_bigrams), np.array(row.class_sizes)
+        return cls(word_counts, lexicon, np.array(row.classes, np.int16), *counts, row.smoothing)
+
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each lower-cased word, seen or not."""
         units, _ = self.lexicon.value.look_up(pa.array(words, pa.binary()))

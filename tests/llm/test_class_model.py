@@ -55,6 +55,21 @@ def test_scores_equal_plain_counting_for_listed_and_joined_words(spark, monkeypa
         assert found[doc_id] == pytest.approx(expected, rel=1e-10)
 
 
+@pytest.mark.parametrize("n_trained", [0, 30])
+def test_a_saved_model_scores_as_the_fitted_one(spark, tmp_path, n_trained):
+    trained = documents(spark, [prose(n, 80) for n in range(n_trained)])
+    scored = documents(spark, [*ODD_TEXTS, prose(0, 80), prose(99, 200)])
+    model = ClassBigramModel.fit(trained, n_classes=6, n_sweeps=1, clustered_words=5)
+    model.save(str(tmp_path))
+    expected = by_id(model.score(scored), "n_known", "base_score", "score")
+    loaded = ClassBigramModel.load(spark, str(tmp_path))
+    for doc_id, found in by_id(loaded.score(scored), "n_known", "base_score", "score").items():
+        assert found == pytest.approx(expected.pop(doc_id), rel=1e-12)
+    assert not expected
+    with pytest.raises(FileExistsError):
+        model.save(str(tmp_path))
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draws = np.random.default_rng(1)
     counts, classes = draws.integers(0, 9, (12, 12)).astype(float), np.arange(12) % 4
