@@ -7,7 +7,7 @@ from taglens.defaults import VOCAB_SIZE
 from taglens.functions.files import TAGS, is_kind
 from taglens.incremental.file_table import FileTable
 from taglens.operators.uploads import tag_lines
-from taglens.operators.vocabulary import build_vocabulary
+from taglens.operators.vocabulary import build_vocabulary, with_tag_ids
 from taglens.sources.scratch import broadcast_if_small
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining
@@ -62,7 +62,7 @@ class TagCounts:
         """The newest vocabulary, with each tag's `old_tag_id` and `old_n` in an earlier version."""
         current = self.vocabulary(self.counts.latest_version())
         old_ids = self.vocabulary(since).selectExpr("tag", "tag_id AS old_tag_id")
-        old_counts = self.counts.read(since).join(F.broadcast(current), "tag", "left_semi")
+        old_counts = with_tag_ids(self.counts.read(since), current).drop("tag_id")
         return (
             current.join(old_ids, "tag", "left")
             .join(old_counts.withColumnRenamed("n", "old_n"), "tag", "left")

@@ -13,7 +13,7 @@ from taglens.functions.dates import utc_month
 from taglens.functions.tag_index import index_tags
 from taglens.operators.archive import tag_uses
 from taglens.operators.ranking import number_rows, top_per_group
-from taglens.operators.vocabulary import count_tags
+from taglens.operators.vocabulary import count_tags, look_up_tags
 
 POSITION_BITS = 64
 PHOTOS_PER_CHUNK = 500_000
@@ -66,10 +66,9 @@ def vocabulary_coverage(tags: DataFrame, sizes: Sequence[int]) -> DataFrame:
     tag_tiers = ranked.groupBy("tier").agg(
         F.count("*").alias("n_tags"), F.min("n").alias("min_n"), F.sum("n").alias("n_rows")
     )
-    largest_vocabulary = ranked.where(F.col("rank") < max(sizes)).select("tag", "tier")
+    largest_vocabulary = ranked.where(F.col("rank") < max(sizes))
     photo_tiers = (
-        tags.where("tag IS NOT NULL")
-        .join(F.broadcast(largest_vocabulary), "tag", "left")
+        look_up_tags(tags.where("tag IS NOT NULL"), largest_vocabulary, "tier", "left")
         .groupBy("photo_id")
         .agg(F.min("tier").alias("tier"))
         .groupBy("tier")

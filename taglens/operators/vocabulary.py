@@ -1,10 +1,13 @@
 """The vocabulary: the most used tags, numbered by rank. Tags may be text or raw bytes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taglens.defaults import VOCAB_SIZE
 
+# The length of a SHA-256 digest in hexadecimal.
+KEY_BYTES = 64
+
 
 def count_tags(uses: DataFrame) -> DataFrame:
     """(tag, n) from one row per use of a tag."""
@@ -32,11 +35,29 @@ def read_vocabulary(spark: SparkSession, path: str, size: int = VOCAB_SIZE) -> D
     return spark.read.parquet(path).where(F.col("tag_id") < size)
 
 
+def _tag_key() -> Column:
+    """A short tag's bytes, or a long one's digest. Their lengths keep the two kinds apart."""
+    tag = F.col("tag").cast("binary")
+    return F.when(F.octet_length("tag") < KEY_BYTES, tag).otherwise(F.sha2(tag, 256).cast("binary"))
+
+
+def look_up_tags(rows: DataFrame, vocabulary: DataFrame, column: str, how: str) -> DataFrame:
+    """Add a numeric column of the vocabulary to the rows with the same `tag`.
+
+    A vocabulary has a set number of tags, and at most `KEY_BYTES` are broadcast for each.
+    """
+    keys = vocabulary.select(_tag_key().alias("tag_key"), column)
+    return rows.join(F.broadcast(keys), _tag_key() == F.col("tag_key"), how).drop("tag_key")
+
+
 def with_tag_ids(rows: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `tag_id` of each row's `tag`. A vocabulary's size is fixed, so it is broadcast."""
-    return rows.join(F.broadcast(vocabulary.select("tag_id", "tag")), "tag", how)
+    """Add the `tag_id` of each row's `tag`."""
+    return look_up_tags(rows, vocabulary, "tag_id", how)
 
 
 def with_tags(rows: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `tag` of each row's `tag_id`."""
-    return rows.join(F.broadcast(vocabulary.select("tag_id", "tag")), "tag_id", how)
+    """Add the `tag` of each row's `tag_id`.
+
+    Pass a stored vocabulary: Spark then broadcasts it only if its files are small.
+    """
+    return rows.join(vocabulary.select("tag_id", "tag"), "tag_id", how)

@@ -1,5 +1,6 @@
 """The paths that only large or skewed inputs take, forced on small ones by lowering the limits."""
 
+import hashlib
 import itertools
 import random
 from pathlib import Path
@@ -11,6 +12,7 @@ from taglens.models.forest import training
 from taglens.operators import archive, blocking, graph, ranking, similarity, suggestions, uploads
 from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import HotKeys
+from taglens.operators.vocabulary import KEY_BYTES, with_tag_ids
 from taglens.session import Shared
 from taglens.sources import scratch
 from taglens.sources.tables import read_table
@@ -115,6 +117,20 @@ def test_a_shared_value_needs_no_class_on_the_executors(spark):
     assert spark.range(0, 9, 1, 1).mapInArrow(first_rows, "id long").count() == 2
 
 
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_long_tags_are_told_apart_by_their_bounded_keys(spark, kind):
+    long = "x" * 100_000
+    known = ["", "x" * (KEY_BYTES - 1), "x" * KEY_BYTES, long, long + "a"]
+    unknown = [None, "x" * (KEY_BYTES + 1), long + "b", hashlib.sha256(long.encode()).hexdigest()]
+
+    def numbered(tags, name):
+        rows = spark.createDataFrame(enumerate(tags), f"{name} int, tag string")
+        return rows.withColumn("tag", F.col("tag").cast(kind))
+
+    found = with_tag_ids(numbered(known + unknown, "pos"), numbered(known, "tag_id"), "left")
+    assert [row[1] for row in rows_of(found, "pos", "tag_id")] == [*range(5), *[None] * 4]
+
+
 def test_a_few_huge_rows_are_not_fetched(spark, monkeypatch):
     rows = spark.range(3).selectExpr("array(struct(repeat('x', 500))) AS nested")
     assert scratch.fetch_if_small(rows, max_bytes=2_000).num_rows == 3
