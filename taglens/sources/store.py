@@ -14,6 +14,7 @@ from taglens.sources.scratch import new_folder
 
 FINISHED_MARKER = "_SUCCESS"
 RETRY_SUFFIX = ".retry-"
+PART_PREFIX = "part-"
 
 
 class Store:
@@ -77,7 +78,8 @@ class Store:
 
     def write_part(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next part of the table that `read_all` reads."""
-        return self.write(f"part-{len(self.finished()):06d}", rows)
+        numbers = (int(name.removeprefix(PART_PREFIX)) for name, _ in self.each_finished())
+        return self.write(f"{PART_PREFIX}{next(numbers, -1) + 1:06d}", rows)
 
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if an earlier run finished it; otherwise build and store it."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taglens.incremental.file_table import FileTable
 from taglens.plans.maintenance import ingest_files
-from taglens.sources import folders, part_log
+from taglens.sources import folders, hadoop, part_log
 from taglens.sources.scratch import materialize, shared_folder
 from taglens.sources.store import Store
 from taglens.sources.versioned import VersionedTable, combining, replacing
@@ -40,6 +40,24 @@ def test_a_failed_write_is_never_read_and_can_be_retried(spark, tmp_path):
         store.write("numbers", spark.range(5))
 
 
+def test_a_new_part_checks_only_the_last_finished_one(spark, tmp_path, monkeypatch):
+    store, checked, exists = Store(spark, str(tmp_path)), [], hadoop.exists
+    for number in range(3):
+        store.write_part(spark.range(number, number + 1))
+    # What a stopped write leaves behind.
+    (tmp_path / "part-000003").mkdir()
+
+    def note_and_check(session, path):
+        checked.append(path)
+        return exists(session, path)
+
+    monkeypatch.setattr(hadoop, "exists", note_and_check)
+    store.write_part(spark.range(3, 4))
+    assert not any("part-000000" in path or "part-000001" in path for path in checked)
+    store.write_part(spark.range(4, 5))
+    assert rows_of(store.read_all("id long")) == [(number,) for number in range(5)]
+
+
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [
