@@ -90,7 +90,8 @@ def frequent_class_forests(
     areas.
     """
     store = Store(spark, out_dir)
-    store.claim({"data_dir": data_dir, "vocab_size": vocab_size, "min_support": min_support})
+    inputs = {"data_dir": data_dir, "vocab_path": vocab_path, "vocab_size": vocab_size}
+    store.claim(inputs | {"min_support": min_support, "forest": settings})
     rows = store.resume(
         "observations", lambda: _observations(spark, data_dir, vocab_size, vocab_path, settings)
     )

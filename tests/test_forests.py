@@ -16,7 +16,7 @@ from taglens.models.forest.studies import fit_forests, one_per_target, train_per
 from taglens.models.forest.trees import Forest, forest_table, load_forests
 from taglens.operators.evaluation import vote_areas
 from taglens.operators.features import split_per_target, with_sparse_features, with_ticket
-from taglens.plans.forests import forest_votes, score_archive
+from taglens.plans.forests import forest_votes, frequent_class_forests, score_archive
 from taglens.sources.store import Store
 from tests import guarantees
 from tests.comparing import assert_same_rows
@@ -168,3 +168,10 @@ def test_planted_signal_is_learned_and_a_restart_trains_only_the_rest(spark, mon
     report = train_per_class(rows, [0, 1, 2], 4, store)
     assert sorted(trained) == [0, 1, 1, 2] and report.count() == 3
     assert rows_of(report.where("class_id = 0"), "area_under_pr", "area_under_roc") == [(1, 1)]
+
+
+def test_stored_observations_are_not_resumed_under_another_vocabulary(spark, odd_dir, tmp_path):
+    arguments = {"data_dir": odd_dir, "out_dir": str(tmp_path / "out"), "min_support": 10**9}
+    assert frequent_class_forests(spark, **arguments).isEmpty()
+    with pytest.raises(ValueError, match="other settings"):
+        frequent_class_forests(spark, **arguments, vocab_path=str(tmp_path / "vocabulary"))
