@@ -2,7 +2,8 @@
 
 As in the distributed form of Uszkoreit and Brants (2008), each pass lets a part of the units move,
 each to the class that raises the likelihood of the corpus most, and then counts the class bigrams
-again. Only the class of each unit and the table of class bigrams leave the executors.
+again. The units' classes are a table that is joined in each pass. Only the classes of the listed
+units and the table of class bigrams leave the executors.
 """
 
 from collections.abc import Iterator
@@ -13,88 +14,220 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.llm.arrays import PACKED_SCHEMA, is_first, pack, text_batches, to_cells, unpack
-from taglens.llm.class_model.lexicon import Lexicon, unit_stream
+from taglens.functions.batches import slices
+from taglens.llm.arrays import (
+    PACKED_SCHEMA,
+    bytes_of,
+    is_first,
+    owners,
+    pack,
+    text_batches,
+    to_cells,
+    unpack,
+)
+from taglens.llm.class_model.lexicon import (
+    MARKED_SCHEMA,
+    UNIT_BITS,
+    Lexicon,
+    collect_patches,
+    mark_unlisted,
+    patched_stream,
+    unlisted_words,
+)
 from taglens.llm.words import Words
 from taglens.operators.buckets import bucket_count, bucket_of, each_bucket
 from taglens.session import Shared
-from taglens.sources.scratch import materialize, release
+from taglens.sources.scratch import materialize, measure, release
 
-UNIT_BITS = 16
-BIGRAM = np.dtype([("pair", "u4"), ("n", "i8")])
-NEIGHBOUR = np.dtype([("unit", "u2"), ("n", "i8")])
+# A key is a unit above either the unit that follows it or a column of its profile.
+COUNT = np.dtype([("key", "i8"), ("n", "i8")])
+NEIGHBOUR = np.dtype([("unit", "i4"), ("n", "i8")])
 
 BATCHES_PER_COUNT = 4
 BIGRAMS_PER_BUCKET = 3_000_000
+# Profiles are counted about this many numbers at a time; moves are weighed on so many at most.
+CELLS_PER_COUNT = 2**19
+CELLS_PER_BLOCK = 2**21
 
 
-def _units_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(bigrams["pair"], 1 << UNIT_BITS)
+def _key(unit: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return unit.astype(np.int64) << UNIT_BITS | other
 
 
-def _neighbour_lists(texts: DataFrame, lexicon: Shared[Lexicon], n_tokens: int) -> DataFrame:
-    """A row per unit, with the packed counts of the units `before` and `after` it."""
-    spark = texts.sparkSession
-    n_buckets = bucket_count(spark, n_tokens, BIGRAMS_PER_BUCKET)
-    n_shards = bucket_count(spark, min(n_tokens, 2 * lexicon.value.n_units**2), BIGRAMS_PER_BUCKET)
+def _halves(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (counts["key"] >> UNIT_BITS).astype(np.int32), counts["key"].astype(np.int32)
+
+
+def _totals(counts: np.ndarray) -> np.ndarray:
+    """One count per key, in rising order."""
+    counts = counts.take(np.argsort(counts["key"]))
+    firsts = np.flatnonzero(is_first(counts["key"]))
+    totals = counts.take(firsts)
+    totals["n"] = np.add.reduceat(counts["n"], firsts)
+    return totals
+
+
+def _deal(counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    # NumPy sorts narrow integers in linear time.
+    return pack(counts, buckets.astype(np.min_scalar_type(buckets.max(initial=0))))
+
+
+def _compress(counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """Ordered counts as a row per bucket: keys as differences, and like bytes side by side."""
+    packed, cells = _deal(counts, buckets), []
+    for cell in packed["records"]:
+        records = np.frombuffer(cell.as_buffer(), np.int64).reshape(-1, 2).copy()
+        records[1:, 0] = np.diff(records[:, 0])
+        planes = records.view(np.uint8).T.copy()
+        cells.append(planes.size.to_bytes(8) + pa.compress(planes, "zstd", asbytes=True))
+    return pa.record_batch({"bucket": packed["bucket"], "records": pa.array(cells, pa.binary())})
+
+
+def _decompress(cells: pa.ChunkedArray) -> np.ndarray:
+    parts = []
+    for cell in cells.to_pylist():
+        planes = np.frombuffer(pa.decompress(cell[8:], int.from_bytes(cell[:8]), "zstd"), np.uint8)
+        records = planes.reshape(COUNT.itemsize, -1).T.copy().view(np.int64)
+        records[:, 0] = records[:, 0].cumsum()
+        parts.append(records.ravel())
+    return np.concatenate(parts).view(COUNT)
+
+
+def _marked_units(texts: DataFrame, lexicon: Shared[Lexicon]) -> DataFrame:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            words = Words.split(batch["text"], lower=True)
+            units, counts = lexicon.value.look_up(words.distinct)
+            marked = mark_unlisted(words, units.astype(np.int32), counts > 0)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **marked})
+
+    return texts.mapInArrow(mark, f"doc_id long, {MARKED_SCHEMA}")
+
+
+def _partial_counts(streams: DataFrame, n_buckets: int) -> DataFrame:
+    """The compressed bigram counts of a few batches at a time, dealt by bigram."""
 
     def pairs_in(batch: pa.RecordBatch) -> np.ndarray:
-        words = Words.split(batch["text"], lower=True)
-        stream = unit_stream(words, lexicon.value.look_up(words.distinct)[0])
-        return stream[:-1] << UNIT_BITS | stream[1:]
+        stream = patched_stream(batch, np.int32)
+        return _key(stream[:-1], stream[1:])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in batched(map(pairs_in, text_batches(batches)), BATCHES_PER_COUNT):
+        for parts in batched(map(pairs_in, batches), BATCHES_PER_COUNT):
             pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-            bigrams = np.rec.fromarrays([pairs, counts], dtype=BIGRAM)
-            yield pack(bigrams, bucket_of(pairs, n_buckets))
+            bigrams = np.rec.fromarrays([pairs, counts], dtype=COUNT)
+            yield _compress(bigrams, bucket_of(pairs, n_buckets))
+
+    return streams.select("stream", "patches").mapInArrow(count, PACKED_SCHEMA)
+
+
+def _neighbour_lists(partial: DataFrame, n_listed: int, n_buckets: int) -> DataFrame:
+    """A row per unit, with the packed counts of the units `before` and `after` it.
+
+    A listed unit's row leaves out unlisted neighbours, so that it does not grow with the
+    vocabulary. Those bigrams are in the rows of the unlisted units.
+    """
+
+    def shard_of(unit: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """The shard of each unit, or -1 if its row leaves that neighbour out."""
+        return np.where((unit >= n_listed) | (neighbour < n_listed), unit % n_buckets, -1)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        """Total each bigram, and send it to the shards of both its units."""
-        partial = unpack(bucket["records"], BIGRAM)
-        partial = partial.take(np.argsort(partial["pair"]))
-        firsts = np.flatnonzero(is_first(partial["pair"]))
-        totals = partial.take(firsts)
-        totals["n"] = np.add.reduceat(partial["n"], firsts)
-        left, right = (units % n_shards for units in _units_of(totals))
-        apart = left != right
-        return pa.Table.from_batches([pack(totals, left), pack(totals[apart], right[apart])])
+        """Total each bigram, and send it to the shards of the units whose rows hold it."""
+        totals = _totals(_decompress(bucket["records"]))
+        units = _halves(totals)
+        left, right = shard_of(*units), shard_of(*units[::-1])
+        sent = (left, left >= 0), (right, (right >= 0) & (right != left))
+        return pa.Table.from_batches([_compress(totals[rows], to[rows]) for to, rows in sent])
 
     def list_neighbours(shard: pa.Table) -> pa.Table:
-        bigrams = unpack(shard["records"], BIGRAM)
-        left, right = _units_of(bigrams)
-        own = np.arange(shard["bucket"][0].as_py(), lexicon.value.n_units, n_shards, np.int32)
-
-        def lists(unit: np.ndarray, neighbour: np.ndarray) -> pa.BinaryArray:
-            rows = np.flatnonzero(unit % n_shards == own[0])
-            rows = rows[np.argsort(unit[rows] << UNIT_BITS | neighbour[rows])]
+        bigrams, number = _decompress(shard["records"]), shard["bucket"][0].as_py()
+        left, right = _halves(bigrams)
+        as_left, as_right = shard_of(left, right) == number, shard_of(right, left) == number
+        own = np.union1d(left[as_left], right[as_right])
+
+        def lists(unit: np.ndarray, neighbour: np.ndarray, is_own: np.ndarray) -> pa.BinaryArray:
+            rows = np.flatnonzero(is_own)
+            rows = rows[np.argsort(_key(unit[rows], neighbour[rows]))]
             records = np.rec.fromarrays([neighbour[rows], bigrams["n"][rows]], dtype=NEIGHBOUR)
             return to_cells(records, np.append(unit[rows].searchsorted(own), len(rows)))
 
-        return pa.table({"unit": own, "before": lists(right, left), "after": lists(left, right)})
+        before, after = lists(right, left, as_right), lists(left, right, as_left)
+        return pa.table({"unit": own, "before": before, "after": after})
 
-    partial = texts.select("text").mapInArrow(count, PACKED_SCHEMA)
     totals = each_bucket(partial, add_up, PACKED_SCHEMA)
     return each_bucket(totals, list_neighbours, "unit int, before binary, after binary")
 
 
-def _by_class(cell: pa.BinaryScalar, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    neighbours = np.frombuffer(cell.as_buffer(), NEIGHBOUR)
-    return np.bincount(classes[neighbours["unit"]], neighbours["n"], n_classes).astype(float)
+def _profiles(placed: DataFrame, classes: np.ndarray, n_classes: int, n_buckets: int) -> DataFrame:
+    """Packed blocks of profiles, from neighbour lists with the `class` of each unlisted unit.
+
+    A unit's profile counts its other neighbours by class, first those before and then those after
+    it. The last two columns are how often it follows itself and, if it is unlisted, its class.
+    `classes` covers the listed units; an unlisted one tells its neighbours its class.
+    """
+    n_listed, width = len(classes), 2 * n_classes + 2
+
+    def parts_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        units, own_class = batch["unit"].to_numpy(), batch["class"].to_numpy()
+        own = np.zeros(len(units) * width)
+        own[width - 1 :: width] = own_class
+        for side, first in {"before": 0, "after": n_classes}.items():
+            data, offsets = bytes_of(batch[side])
+            records = data[offsets[0] : offsets[-1]].view(NEIGHBOUR)
+            row = owners(np.diff(offsets) // NEIGHBOUR.itemsize)
+            unit, other, n = units[row], records["unit"], records["n"]
+            doubled = unit == other
+            own[row[doubled] * width + width - 2] = n[doubled]
+            cells = row * width + first + classes.take(other, mode="clip")
+            own += np.bincount(cells, n * ((other < n_listed) & ~doubled), len(own))
+            told = np.flatnonzero((unit >= n_listed) & ~doubled)
+            keys = _key(other[told], n_classes - first + own_class[row[told]])
+            yield _totals(np.rec.fromarrays([keys, n[told]], dtype=COUNT))
+        cells = np.flatnonzero(own)
+        keys = _key(units[cells // width], cells % width)
+        yield np.rec.fromarrays([keys, own[cells]], dtype=COUNT)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, CELLS_PER_COUNT // width):
+            parts = np.concatenate(list(parts_in(batch)))
+            yield _deal(parts, _halves(parts)[0] % n_buckets)
 
-def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    def add_up(bucket: pa.Table) -> pa.Table:
+        totals = _totals(unpack(bucket["records"], COUNT))
+        firsts = np.flatnonzero(is_first(_halves(totals)[0]))
+        cuts = firsts[:: max(1, CELLS_PER_BLOCK // n_classes**2)]
+        return pa.table({"block": to_cells(totals, np.append(cuts, len(totals)))})
+
+    return each_bucket(placed.mapInArrow(count, PACKED_SCHEMA), add_up, "block binary")
+
+
+def _blocks(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
+    """For each block of profiles: its units, and their class, `before`, `after` and `n_doubled`."""
+    for block in batch["block"]:
+        counts = np.frombuffer(block.as_buffer(), COUNT)
+        unit, column = _halves(counts)
+        is_new = is_first(unit)
+        units = unit[is_new]
+        dense = np.zeros((len(units), 2 * n_classes + 2))
+        dense[is_new.cumsum() - 1, column] = counts["n"]
+        current = np.where(units < len(classes), classes.take(units, mode="clip"), dense[:, -1])
+        yield units, current.astype(np.int32), *np.hsplit(dense[:, :-2], 2), dense[:, -2]
+
+
+def _class_bigrams(profiles: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """How often each class is followed by each class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_classes, n_classes))
         for batch in batches:
-            for unit, after in zip(batch["unit"].to_pylist(), batch["after"]):
-                counts[classes[unit]] += _by_class(after, classes, n_classes)
+            for _, current, _, after, n_doubled in _blocks(batch, classes, n_classes):
+                cells = current[:, None] * n_classes + np.arange(n_classes)
+                np.add.at(counts.ravel(), cells.ravel(), after.ravel())
+                np.add.at(counts, (current, current), n_doubled)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
-    partial = neighbours.select("unit", "after").mapInArrow(count, "cell long, n double")
+    partial = profiles.mapInArrow(count, "cell long, n double")
     cells, totals = partial.groupBy("cell").sum("n").toArrow().columns
     bigrams = np.zeros((n_classes, n_classes))
     bigrams.flat[cells.to_numpy()] = totals.to_numpy()
@@ -111,69 +244,119 @@ def log_likelihood(bigrams: np.ndarray) -> float:
 
 
 def move_gains(
-    bigrams: np.ndarray, current: int, before: np.ndarray, after: np.ndarray, n_doubled: float
+    bigrams: np.ndarray,
+    current: np.ndarray | int,
+    before: np.ndarray,
+    after: np.ndarray,
+    n_doubled: np.ndarray | float,
 ) -> np.ndarray:
     """The change in log likelihood if a unit moved from its `current` class to each class.
 
     `before` and `after` count its other neighbours by class; it follows itself `n_doubled` times.
+    Several units may be given, a row each; each is weighed as if it alone moved.
     """
-    without = bigrams.copy()
-    without[current] -= after
-    without[:, current] -= before
-    without[current, current] -= n_doubled
-    base, sizes = _x_log_x(without), bigrams.sum(axis=1)
-    n_uses = after.sum() + n_doubled
-    sizes[current] -= n_uses
-    across = _x_log_x(without + after) - base + (_x_log_x(without + before[:, None]) - base).T
-    within = _x_log_x(without.diagonal() + before + after + n_doubled) - base.diagonal()
-    np.fill_diagonal(across, within)
-    gains = across.sum(axis=1) - 2 * (_x_log_x(sizes + n_uses) - _x_log_x(sizes))
-    return gains - gains[current]
-
-
-def _exchange(movers: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    """The classes after each of the movers has gone to its best one. Class 0 is the boundary's."""
-    n_classes = len(bigrams)
-
-    def best_class(unit: int, *cells: pa.BinaryScalar) -> int:
-        apart = classes.copy()
-        apart[unit] = n_classes
-        before, after = (_by_class(cell, apart, n_classes + 1) for cell in cells)
-        gains = move_gains(bigrams, classes[unit], before[:-1], after[:-1], after[-1])[1:]
-        return 1 + gains.argmax() if gains.max() > 0 else classes[unit]
+    shape = after.shape
+    current, n_doubled = np.atleast_1d(current, n_doubled)
+    before, after = np.atleast_2d(before, after)
+    is_current = current[:, None] == np.arange(len(bigrams))
+
+    def growth(totals: np.ndarray, own: np.ndarray) -> np.ndarray:
+        without = totals - is_current * own
+        return _x_log_x(without + own) - _x_log_x(without)
+
+    gains = growth(bigrams.diagonal(), before + after + n_doubled[:, None])
+    gains -= 2 * growth(bigrams.sum(axis=1), (after.sum(axis=1) + n_doubled)[:, None])
+    for table, side, opposite in (bigrams, before, after), (bigrams.T, after, before):
+        outside, across = side * ~is_current, np.zeros_like(gains)
+        # Units with equally many neighbours in another class share that term.
+        unit, other = np.nonzero(outside)
+        kinds, kind = np.unique(outside[unit, other] * len(table) + other, return_inverse=True)
+        n, row = np.divmod(kinds.astype(np.int64), len(table))
+        terms = _x_log_x(table[row] + n[:, None]) - _x_log_x(table[row])
+        terms[np.arange(len(row)), row] = 0
+        firsts = np.flatnonzero(is_first(unit))
+        across[unit[firsts]] = np.add.reduceat(terms[kind], firsts)
+        left_behind = table[current] - opposite
+        across += _x_log_x(left_behind + side[is_current][:, None]) - _x_log_x(left_behind)
+        staying = table.T[current]
+        across[is_current] = (_x_log_x(staying) - _x_log_x(staying - outside)).sum(axis=1)
+        gains += across
+    return (gains - gains[is_current][:, None]).reshape(shape)
+
+
+def _exchange(
+    profiles: DataFrame, classes: np.ndarray, bigrams: np.ndarray, sweep: int, half: int
+) -> DataFrame:
+    """(unit, class, moved) once one half has gone to its best classes. 0 is the boundary's."""
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = map(best_class, batch["unit"].to_pylist(), batch["before"], batch["after"])
-            yield pa.record_batch({"unit": batch["unit"], "class": np.fromiter(best, np.int32)})
+            placed = []
+            for units, current, *counts in _blocks(batch, classes, len(bigrams)):
+                drawn = (bucket_of(_key(units, sweep), 2) == half) & (units > 0)
+                gains = move_gains(bigrams, *(each[drawn] for each in (current, *counts)))[:, 1:]
+                best = current.copy()
+                best[drawn] = np.where(gains.max(axis=1) > 0, 1 + gains.argmax(axis=1), best[drawn])
+                placed.append((units, best, best != current))
+            yield pa.record_batch([*map(np.concatenate, zip(*placed))], ["unit", "class", "moved"])
 
-    moves = movers.mapInArrow(move, "unit int, class int").toArrow()
-    moved = classes.copy()
-    moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-    return moved
+    return profiles.mapInArrow(move, "unit int, class int, moved boolean")
 
 
 def cluster_units(
-    texts: DataFrame, lexicon: Shared[Lexicon], n_tokens: int, n_classes: int, n_sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the class bigram counts, for the likeliest classes found.
-
-    A sweep moves one random half of the units and then the other. Units that move at once can get
-    in each other's way, so the likelihood is measured after every pass.
+    texts: DataFrame,
+    lexicon: Shared[Lexicon],
+    unlisted: DataFrame,
+    n_tokens: int,
+    n_classes: int,
+    n_sweeps: int,
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The likeliest classes found: as (unit, class), by listed unit, and their bigram counts.
+
+    `unlisted` has the (word, unit) of the frequent words beyond the lexicon. A sweep moves one
+    random half of the units and then the other. Units that move at once can get in each other's
+    way, so the likelihood is measured after every pass.
     """
-    neighbours = materialize(_neighbour_lists(texts, lexicon, n_tokens).where("length(after) > 0"))
-    classes = np.append(0, 1 + np.arange(lexicon.value.n_units - 1) % (n_classes - 1))
-    classes = classes.astype(np.int16)
-    bigrams = _class_bigrams(neighbours, classes, n_classes)
-    found = [(classes, bigrams)]
+    spark, n_listed = texts.sparkSession, lexicon.value.n_units
+    n_buckets = bucket_count(spark, 2 * n_tokens, BIGRAMS_PER_BUCKET)
+    marked = materialize(_marked_units(texts, lexicon))
+    joined = unlisted_words(marked).join(unlisted, "word")
+    patches = materialize(joined.groupBy("doc_id").agg(collect_patches("unit")))
+    partial = materialize(_partial_counts(marked.join(patches, "doc_id", "left"), n_buckets))
+    release(marked, patches)
+    told = f"sum(if(unit < {n_listed}, 0, length(before) + length(after))) / {NEIGHBOUR.itemsize}"
+    lists = _neighbour_lists(partial, n_listed, n_buckets)
+    neighbours, n_units, n_told = measure(lists, "count(*)", told)
+    release(partial)
+    n_shards = bucket_count(spark, 2 * n_classes * n_units + n_told, BIGRAMS_PER_BUCKET)
+    listed = neighbours.where(F.col("unit") < n_listed).withColumn("class", F.lit(0))
+    others = neighbours.where(F.col("unit") >= n_listed)
+
+    def recount(table: DataFrame, classes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        placed = listed.unionByName(others.join(table.select("unit", "class"), "unit"))
+        profiles = materialize(_profiles(placed, classes, n_classes, n_shards))
+        return profiles, _class_bigrams(profiles, classes, n_classes)
+
+    classes = np.append(0, 1 + np.arange(n_listed - 1) % (n_classes - 1)).astype(np.int16)
+    in_turn = f"if(unit = 0, 0, 1 + (unit - 1) % {n_classes - 1}) AS class"
+    table = materialize(neighbours.selectExpr("unit", in_turn))
+    profiles, bigrams = recount(table, classes)
+    found = [(table, classes, bigrams)]
     for sweep in range(n_sweeps):
-        at_start = classes
+        n_found = len(found)
         for half in (0, 1):
-            is_drawn = F.pmod(F.xxhash64("unit", F.lit(sweep)), F.lit(2)) == half
-            classes = _exchange(neighbours.where("unit > 0").where(is_drawn), classes, bigrams)
-            bigrams = _class_bigrams(neighbours, classes, n_classes)
-            found.append((classes, bigrams))
-        if np.array_equal(classes, at_start):
+            moves = _exchange(profiles, classes, bigrams, sweep, half)
+            table, n_moved = measure(moves, "count_if(moved)")
+            if not n_moved:
+                release(table)
+                continue
+            release(profiles)
+            moved, classes = table.where(f"moved AND unit < {n_listed}").toArrow(), classes.copy()
+            classes[moved["unit"].to_numpy()] = moved["class"].to_numpy()
+            profiles, bigrams = recount(table, classes)
+            found.append((table, classes, bigrams))
+        if len(found) == n_found:
             break
-    release(neighbours)
-    return max(found, key=lambda each: log_likelihood(each[1]))
+    best = max(found, key=lambda each: log_likelihood(each[2]))
+    release(neighbours, profiles, *(each[0] for each in found if each is not best))
+    return best

@@ -2,6 +2,9 @@
 
 A frequent word is a unit of its own. A rarer word has too few neighbours to be placed alone, so it
 shares a unit with the words that end like it. Unit 0 is the boundary between texts.
+
+Tasks know only the *listed* words. They mark the others in a text's stream of units or classes, and
+a join then supplies the values of those that are frequent.
 """
 
 from collections.abc import Iterator
@@ -11,10 +14,19 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taglens.llm.arrays import bytes_of, owners, text_batches
+from taglens.functions.batches import list_entries, to_lists
+from taglens.llm.arrays import (
+    bytes_of,
+    offsets_of,
+    owners,
+    part_sums,
+    text_batches,
+    to_cells,
+    unpack,
+)
 from taglens.llm.words import Words
 from taglens.operators.buckets import bucket_of
 
@@ -26,6 +38,10 @@ MIN_CLUSTERED_COUNT = 10
 MAX_LISTED_WORDS = 100_000
 MAX_LISTED_BYTES = 64
 
+UNIT_BITS = 32
+NUMBERING_GROUPS = 4_096
+MARKED_SCHEMA = "stream binary, others array<binary>"
+
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) for every distinct word, with A to Z lower-cased."""
@@ -48,8 +64,11 @@ class Lexicon:
     n_clustered: int
 
     @classmethod
-    def of(cls, word_counts: DataFrame, max_clustered: int) -> Self:
-        """The top of a table of (word, n); equal counts go by the word."""
+    def of(cls, word_counts: DataFrame, max_frequent: int) -> Self:
+        """The top of a table of (word, n); equal counts go by the word.
+
+        The list ends early if it would hold over `max_frequent` frequent words.
+        """
         top = (
             word_counts.where(F.length("word") <= MAX_LISTED_BYTES)
             .orderBy(F.desc("n"), "word")
@@ -57,16 +76,18 @@ class Lexicon:
             .toArrow()
         )
         counts = top["n"].to_numpy()
-        n_clustered = min(max_clustered, int((counts >= MIN_CLUSTERED_COUNT).sum()))
+        n_clustered = int((counts >= MIN_CLUSTERED_COUNT).sum())
+        if n_clustered > max_frequent:
+            top, counts, n_clustered = top[:max_frequent], counts[:max_frequent], max_frequent
         return cls(top["word"].combine_chunks().cast(pa.binary()), counts, n_clustered)
 
     @property
     def n_units(self) -> int:
-        """The boundary, the clustered words and the endings."""
+        """The units that tasks know: the boundary, the listed frequent words and the endings."""
         return 1 + self.n_clustered + N_ENDINGS
 
     def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is listed here, else 0."""
+        """Each word's unit and count; for a word not listed here, its ending's unit and 0."""
         rank = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         data, offsets = bytes_of(words)
         ending = np.zeros(len(words), np.int64)
@@ -76,9 +97,49 @@ class Lexicon:
         units = 1 + np.where(rank < self.n_clustered, rank, by_ending)
         return units, np.append(self.counts, 0)[rank]
 
-
-def unit_stream(words: Words, units: np.ndarray) -> np.ndarray:
-    """The units of consecutive texts, with a boundary before, between and after them."""
-    stream = np.zeros(len(words.codes) + len(words.lengths) + 1, np.uint32)
-    stream[np.arange(len(words.codes)) + owners(words.lengths) + 1] = units[words.codes]
+    def unlisted_units(self, word_counts: DataFrame) -> DataFrame:
+        """(word, unit) for every frequent word that is not listed, with units from `n_units` on."""
+        frequent = word_counts.where(F.col("n") >= MIN_CLUSTERED_COUNT)
+        if len(self.words):
+            n, last = int(self.counts[-1]), F.lit(self.words[-1].as_py())
+            is_later = (F.col("n") < n) | (F.col("n") == n) & (F.col("word") > last)
+            frequent = frequent.where(is_later | (F.length("word") > MAX_LISTED_BYTES))
+        group = F.pmod(F.xxhash64("word"), F.lit(NUMBERING_GROUPS))
+        place = F.row_number().over(Window.partitionBy(group).orderBy("word")).cast("long") - 1
+        unit = self.n_units + place * NUMBERING_GROUPS + group
+        return frequent.select("word", unit.alias("unit"))
+
+
+def mark_unlisted(words: Words, values: np.ndarray, is_listed: np.ndarray) -> dict[str, pa.Array]:
+    """Per text, a `stream` of its words' values, negated for the `others` that are not listed."""
+    is_other = ~is_listed[words.codes]
+    stream = np.where(is_listed, values, -values)[words.codes]
+    others = words.distinct.take(words.codes[is_other])
+    return {
+        "stream": to_cells(stream, offsets_of(words.lengths)),
+        "others": to_lists(others, part_sums(is_other, words.lengths)),
+    }
+
+
+def unlisted_words(marked: DataFrame) -> DataFrame:
+    """(doc_id, place, word) for each of the `others` of each text."""
+    return marked.select("doc_id", F.posexplode("others").alias("place", "word"))
+
+
+def collect_patches(value: str) -> Column:
+    """The aggregate `patches`: the place and the value of each unlisted word that has a value."""
+    patch = F.shiftleft(F.col("place").cast("long"), UNIT_BITS) + F.col(value)
+    return F.collect_list(patch).alias("patches")
+
+
+def patched_stream(batch: pa.RecordBatch, dtype: type) -> np.ndarray:
+    """Consecutive streams with their patches, and a boundary before, between and after them."""
+    marked = unpack(batch["stream"], dtype)
+    lengths = pc.binary_length(batch["stream"]).to_numpy() // marked.itemsize
+    values, others = np.abs(marked), np.flatnonzero(marked < 0)
+    text, patches = list_entries(batch["patches"])
+    place, value = np.divmod(patches.to_numpy(), 1 << UNIT_BITS)
+    values[others[others.searchsorted(offsets_of(lengths))[text] + place]] = value
+    stream = np.zeros(len(values) + len(lengths) + 1, dtype)
+    stream[np.arange(len(values)) + owners(lengths) + 1] = values
     return stream

@@ -10,10 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taglens.functions.batches import to_lists
 from taglens.llm.arrays import TEXT_BYTES_PER_BATCH, part_sums, text_batches
-from taglens.llm.class_model.exchange import UNIT_BITS, cluster_units
-from taglens.llm.class_model.lexicon import N_ENDINGS, Lexicon, count_words, unit_stream
+from taglens.llm.class_model.exchange import cluster_units
+from taglens.llm.class_model.lexicon import (
+    MARKED_SCHEMA,
+    MAX_LISTED_WORDS,
+    Lexicon,
+    collect_patches,
+    count_words,
+    mark_unlisted,
+    patched_stream,
+    unlisted_words,
+)
 from taglens.llm.corpus import document_texts
 from taglens.llm.words import Words
 from taglens.session import Shared, default_settings
@@ -42,10 +50,11 @@ def _words_per_class(
         n_words = np.zeros(n_classes, np.int64)
         for batch in batches:
             units, _ = lexicon.value.look_up(batch["word"])
-            n_words += np.bincount(classes[units], minlength=n_classes)
+            own = batch["class"].fill_null(0).to_numpy()
+            n_words += np.bincount(np.where(own > 0, own, classes[units]), minlength=n_classes)
         yield pa.record_batch({"class": np.arange(n_classes), "n": n_words})
 
-    partial = word_counts.select("word").mapInArrow(count, "class long, n long")
+    partial = word_counts.select("word", "class").mapInArrow(count, "class long, n long")
     totals = dict(partial.groupBy("class").sum("n").collect())
     return np.array([totals.get(each, 0) for each in range(n_classes)])
 
@@ -56,6 +65,7 @@ class ClassBigramModel:
 
     A text's tokens are its words, with A to Z lower-cased, and one end token. Every training word
     keeps its own count, in a table on the cluster, and every class has room for an unseen word.
+    That table also has the `class` of each frequent word that the lexicon does not list.
     """
 
     word_counts: DataFrame
@@ -71,23 +81,32 @@ class ClassBigramModel:
         docs: DataFrame,
         n_classes: int = 64,
         n_sweeps: int = 4,
-        clustered_words: int = 16_384,
+        clustered_words: int = MAX_LISTED_WORDS,
         smoothing: float = 0.1,
     ) -> Self:
         """Count all words and bigrams of the documents, and cluster the words by exchange.
 
-        Up to `clustered_words` frequent words move alone; all others move in groups by ending.
+        Every frequent word moves alone, and rare words move in groups by ending. The classes of up
+        to `clustered_words` listed words are broadcast, and those of all further ones are joined.
         Without documents, the model gives every token the same probability.
         """
-        if not 2 <= n_classes <= 1_024 or clustered_words + N_ENDINGS >= 2**UNIT_BITS:
-            raise ValueError("there may be 2 to 1,024 classes and up to 63,000 clustered words")
+        if not 2 <= n_classes <= 1_024:
+            raise ValueError("there may be 2 to 1,024 classes")
         spark = docs.sparkSession
         with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
             texts = document_texts(docs)
-            word_counts, n_words = measure(count_words(texts), "sum(n)")
-            lexicon = Shared(spark, Lexicon.of(word_counts, clustered_words))
-            classes, bigrams = cluster_units(texts, lexicon, n_words, n_classes, n_sweeps)
+            counts, n_words = measure(count_words(texts), "sum(n)")
+            lexicon = Shared(spark, Lexicon.of(counts, clustered_words))
+            unlisted, last_unit = measure(lexicon.value.unlisted_units(counts), "max(unit)")
+            if last_unit > np.iinfo(np.int32).max:
+                raise ValueError("there may be up to about two billion frequent words")
+            placed, classes, bigrams = cluster_units(
+                texts, lexicon, unlisted, n_words, n_classes, n_sweeps
+            )
+            own_classes = unlisted.join(placed, "unit").select("word", "class")
+            word_counts = materialize(counts.join(own_classes, "word", "left"))
             sizes = _words_per_class(word_counts, lexicon, classes, n_classes)
+        release(counts, unlisted, placed)
         sizes[0] = bigrams.any()
         return cls(word_counts, lexicon, classes, bigrams, sizes, smoothing)
 
@@ -105,14 +124,20 @@ class ClassBigramModel:
         """A saved model, to score further documents without the corpus that it was fitted on."""
         store = Store(spark, folder)
         word_counts, row = store.read("word_counts"), store.read("classes").first()
+        if "class" not in word_counts.columns:
+            word_counts = word_counts.withColumn("class", F.lit(None).cast("int"))
         lexicon = Shared(spark, Lexicon.of(word_counts, row.n_clustered))
         counts = np.array(row.class_bigrams), np.array(row.class_sizes)
         return cls(word_counts, lexicon, np.array(row.classes, np.int16), *counts, row.smoothing)
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each lower-cased word, seen or not."""
-        units, _ = self.lexicon.value.look_up(pa.array(words, pa.binary()))
-        return self.classes[units].tolist()
+        encoded = pa.array(words, pa.binary())
+        units, _ = self.lexicon.value.look_up(encoded)
+        asked = self.word_counts.sparkSession.createDataFrame(pa.table({"word": encoded}))
+        joined = self.word_counts.where("class IS NOT NULL").join(asked, "word", "left_semi")
+        own = {bytes(row["word"]): row["class"] for row in joined.collect()}
+        return list(map(own.get, encoded.to_pylist(), self.classes[units].tolist()))
 
     def _step_scores(self) -> np.ndarray:
         """By previous class and class: log10 P(word | previous word), less log10 of its count."""
@@ -123,29 +148,40 @@ class ClassBigramModel:
     def _score_listed(self, texts: DataFrame) -> DataFrame:
         """Each text's sums over all that a task can know, and the words that it has to look up."""
         lexicon, classes, smoothing = self.lexicon, self.classes, self.smoothing
-        steps, n_ends = self._step_scores(), self.class_bigrams[0].sum()
+        n_ends = self.class_bigrams[0].sum()
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
                 words = Words.split(batch["text"], lower=True)
                 units, counts = lexicon.value.look_up(words.distinct)
-                stream = classes[unit_stream(words, units)]
                 is_listed = counts > 0
                 n_listed = words.sum_per_text(is_listed)
                 log_counts = words.sum_per_text(is_listed * np.log10(counts + smoothing))
-                others = words.distinct.take(words.codes[~is_listed[words.codes]])
                 columns = {
                     "doc_id": batch["doc_id"],
                     "n_tokens": words.lengths + 1,
                     "n_known": n_listed + (n_ends > 0),
                     "log_counts": log_counts + math.log10(n_ends + smoothing),
-                    "log_steps": part_sums(steps[stream[:-1], stream[1:]], words.lengths + 1),
-                    "others": to_lists(others, words.lengths - n_listed),
+                    **mark_unlisted(words, classes[units], is_listed),
                 }
                 yield pa.record_batch(columns)
 
-        sums = "n_tokens long, n_known long, log_counts double, log_steps double"
-        return texts.mapInArrow(score, f"doc_id long, {sums}, others array<binary>")
+        sums = "n_tokens long, n_known long, log_counts double"
+        return texts.mapInArrow(score, f"doc_id long, {sums}, {MARKED_SCHEMA}")
+
+    def _score_steps(self, streams: DataFrame) -> DataFrame:
+        """Replace each text's `stream` of classes and its `patches` by the sum `log_steps`."""
+        steps = self._step_scores()
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                stream = patched_stream(batch, np.int16)
+                sums = part_sums(steps[stream[:-1], stream[1:]], batch["n_tokens"].to_numpy())
+                rest = batch.drop_columns(["stream", "patches"])
+                yield rest.append_column("log_steps", pa.array(sums))
+
+        result = streams.drop("stream", "patches").withColumn("log_steps", F.expr("double(NULL)"))
+        return streams.mapInArrow(score, result.schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's log10 probability as `score`, and its `perplexity` per token.
@@ -159,20 +195,28 @@ class ClassBigramModel:
         with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
             listed = materialize(self._score_listed(document_texts(docs)))
             log_count = F.log10(F.coalesce("n", F.lit(0)) + self.smoothing)
+            more = F.count("n").alias("more_known"), F.sum(log_count).alias("more_counts")
             looked_up = (
-                listed.select("doc_id", F.explode("others").alias("word"))
+                unlisted_words(listed)
                 .join(self.word_counts, "word", "left")
                 .groupBy("doc_id")
-                .agg(F.count("n").alias("more_known"), F.sum(log_count).alias("more_counts"))
+                .agg(*more, collect_patches("class"))
+            )
+            streams = listed.join(looked_up, "doc_id", "left").selectExpr(
+                "doc_id",
+                "n_tokens",
+                "n_known + coalesce(more_known, 0) AS n_known",
+                "log_counts + coalesce(more_counts, 0) AS log_counts",
+                "stream",
+                "patches",
             )
-            log_counts = F.expr("log_counts + coalesce(more_counts, 0)")
-            scores = listed.join(looked_up, "doc_id", "left").select(
+            scores = self._score_steps(streams).select(
                 "doc_id",
                 "n_tokens",
-                F.expr("n_known + coalesce(more_known, 0) AS n_known"),
+                "n_known",
                 F.lit(n_trained).cast("long").alias("train_tokens"),
-                (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-                (log_counts + F.col("log_steps")).alias("score"),
+                (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+                F.expr("log_counts + log_steps AS score"),
             )
             perplexity = F.expr("pow(10, -score / n_tokens)")
             scores = materialize(scores.withColumn("perplexity", perplexity))

@@ -93,6 +93,39 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert sum(map(len, found)) == len(set.union(*found))
 
 
+def test_frequent_words_beyond_the_list_get_classes_of_their_own(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lexicon, "MAX_LISTED_WORDS", 8)
+    draws = random.Random(4)
+    # Made-up words that all end alike; the verbs are too long to be listed.
+    stems = ("det", "noun", "verb" * 20)
+    parts = [[f"{stem}{number}ing" for number in range(12)] for stem in stems]
+    trained = [" ".join(draws.choice(part) for part in parts * 10) for _ in range(100)]
+    trained += ["", f"rare {parts[2][0]} {parts[2][0]} rarer det1ing det1ing"]
+    ClassBigramModel.fit(documents(spark, trained), n_classes=8).save(str(tmp_path))
+    model = ClassBigramModel.load(spark, str(tmp_path))
+    scored = [*trained, f"unseen {parts[2][3]} nothing noun7ing"]
+    words = sorted({word for text in scored for word in words_in(text)})
+    class_of = {END: 0, **dict(zip(words, model.classes_of(words)))}
+    classes = [set(map(class_of.get, part)) for part in parts]
+    assert sum(map(len, classes)) == len(set.union(*classes))
+
+    result = model.score(documents(spark, scored))
+    found = by_id(result, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    for doc_id, expected in enumerate(brute_force(trained, scored, class_of, 8)):
+        assert found[doc_id] == pytest.approx(expected, rel=1e-10)
+
+
+def test_units_weighed_together_gain_as_each_alone():
+    draws = np.random.default_rng(2)
+    counts = draws.integers(0, 9, (12, 12)) * (draws.random((12, 12)) < 0.3)
+    classes, others = np.arange(12) % 4, counts - np.diag(counts.diagonal())
+    member = np.eye(4)[classes]
+    bigrams = member.T @ counts @ member
+    units = classes, others.T @ member, others @ member, counts.diagonal()
+    alone = np.array([move_gains(bigrams, *unit) for unit in zip(*units)])
+    assert move_gains(bigrams, *units) == pytest.approx(alone)
+
+
 def test_the_job_beats_the_unigram_model_on_held_out_documents(spark, data_root):
     scores = language_model_scores(spark, str(data_root / "sf0.01")).toArrow().to_pandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % each) % 10 == 0 for each in scores.doc_id]
