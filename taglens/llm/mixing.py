@@ -2,12 +2,14 @@
 
 Tokens are summed into one cell per combination of the attributes. The cells' sampling rates are
 then raked (Deming and Stephan, 1940): scaled to meet one attribute's targets after the other until
-they stop moving. All of it is aggregates and joins, whatever the number of sources.
+they stop moving. Every total is then held against its target, and misses are reported. All of it is
+aggregates and joins, whatever the number of sources.
 """
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ log = logging.getLogger(__name__)
 # Shorter words are mostly function words, which say nothing about a topic.
 MIN_KEY_TERM_BYTES = 6
 
+# A value misses its target if it is off by more than this part of it.
+MISSED_BEYOND = 0.01
+MISSES_PER_WARNING = 10
+
 
 @dataclass(frozen=True)
 class Flattened:
@@ -93,6 +99,50 @@ def _scale(cells: DataFrame, name: str, wanted: DataFrame, max_epochs: float) ->
     return scaled.withColumn("rate", rate).select(cells.columns)
 
 
+def _shares(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of `share_report`, from cells with their rates."""
+
+    def compare(name: str) -> DataFrame:
+        drawn = cells.select(F.col("cell")[name].alias("value"), F.expr("rate * n_tokens AS drawn"))
+        return (
+            drawn.unionByName(wanted[name], allowMissingColumns=True)
+            .groupBy("value")
+            .agg(F.sum("wanted").alias("wanted"), F.sum("drawn").alias("drawn"))
+            .withColumns({"attribute": F.lit(name), "value": F.col("value").cast("string")})
+        )
+
+    values = reduce(DataFrame.unionByName, map(compare, wanted))
+    sums = F.sum("wanted").alias("all_wanted"), F.sum("drawn").alias("all_drawn")
+    return values.join(F.broadcast(values.groupBy("attribute").agg(*sums)), "attribute").selectExpr(
+        "attribute",
+        "value",
+        "wanted AS wanted_tokens",
+        "drawn AS achieved_tokens",
+        "coalesce(try_divide(wanted, all_wanted), 0) AS wanted_share",
+        "coalesce(try_divide(drawn, all_drawn), 0) AS achieved_share",
+        f"abs(drawn - wanted) > {MISSED_BEYOND} * wanted AS missed",
+    )
+
+
+def _warn_of_misses(shares: DataFrame) -> None:
+    missed, n_missed = measure(shares.where("missed"), "count(*)")
+    if n_missed:
+        gap = F.expr("abs(achieved_tokens - wanted_tokens)")
+        largest = missed.orderBy(gap.desc(), "attribute", "value").take(MISSES_PER_WARNING)
+        lines = (
+            f"{row.attribute}={row.value} gets {row.achieved_tokens:.0f} of {row.wanted_tokens:.0f}"
+            f" tokens, a share of {row.achieved_share:.3g} instead of {row.wanted_share:.3g}"
+            for row in largest
+        )
+        log.warning(
+            "The mix misses %d of its targets: %s. `share_report` lists all. Unless the targets "
+            "conflict, lower `token_share` or raise `max_epochs`.",
+            n_missed,
+            "; ".join(lines),
+        )
+    release(missed)
+
+
 def _rake(
     cells: DataFrame,
     targets: Mapping[str, Target],
@@ -116,6 +166,8 @@ def _rake(
             break
     else:
         log.warning("Raking had not settled after %d sweeps; the targets may conflict.", max_sweeps)
+    if wanted:
+        _warn_of_misses(_shares(cells, wanted))
     return cells
 
 
@@ -133,7 +185,8 @@ def mix_to_targets(
     `docs` has `doc_id`, `n_tokens` and those columns. A target is `Flattened`, or a weight per
     value, where unlisted values get nothing. No document is drawn over `max_epochs` times, and a
     value with too few tokens falls short of its target. Raking stops once a sweep moves at most
-    `tolerance` of the tokens; if targets conflict, the last one is met.
+    `tolerance` of the tokens; if targets conflict, the last one is met. If any value then misses
+    its target by over 1%, a warning gives achieved against wanted shares; see `share_report`.
 
     Returns a row per document: its input columns, its `rate` (the expected number of copies, and so
     its probability if at most 1), the `n_copies` drawn by a hash of its id, and `kept`. Null is a
@@ -156,3 +209,19 @@ def mix_to_targets(
         n_copies.alias("n_copies"),
         (n_copies > 0).alias("kept"),
     )
+
+
+def share_report(
+    mixed: DataFrame, targets: Mapping[str, Target], token_share: float = 0.5
+) -> DataFrame:
+    """How a result of `mix_to_targets` meets the `targets` and `token_share` that it was given.
+
+    Returns a row per `attribute` and `value` (as text) that has tokens: `wanted_tokens`, the
+    `achieved_tokens` to be expected at its rates, both as `wanted_share` and `achieved_share` of
+    their totals, and whether the tokens are `missed` by over 1%.
+    """
+    rows = mixed.where("n_tokens > 0").groupBy(F.struct(*targets).alias("cell"), "rate")
+    cells, n_tokens = measure(rows.agg(F.sum("n_tokens").alias("n_tokens")), "sum(n_tokens)")
+    budget = token_share * n_tokens
+    wanted = {name: _wanted_tokens(cells, name, targets[name], budget) for name in targets}
+    return _shares(cells, wanted)

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taglens.llm.mixing import Flattened, describe_documents, mix_to_targets
+from taglens.llm.mixing import Flattened, describe_documents, mix_to_targets, share_report
 from tests.llm.samples import by_id
 
 SCHEMA = "doc_id long, source string, n_tokens long"
@@ -56,6 +56,25 @@ def test_rates_of_odd_values(spark, target, expected):
     assert [rates[doc_id][0] for doc_id in range(5)] == expected
 
 
+def test_a_missed_target_is_reported_and_a_met_one_is_not(spark, caplog):
+    docs = spark.createDataFrame([(0, "big", 900), (1, None, 100)], SCHEMA)
+    targets = {"source": {"big": 1, None: 1}}
+    mix_to_targets(docs, targets, token_share=0.2)
+    assert "misses" not in caplog.text
+    mixed = mix_to_targets(docs, targets)
+    assert "source=None gets 100 of 250 tokens, a share of 0.286 instead of 0.5" in caplog.text
+    assert {row.value: row[2:] for row in share_report(mixed, targets).collect()} == {
+        "big": (250, pytest.approx(250), 0.5, pytest.approx(5 / 7), False),
+        None: (250, 100, 0.5, pytest.approx(2 / 7), True),
+    }
+
+
+def test_every_miss_in_a_long_tail_counts_however_small(spark, caplog):
+    rows = [(0, "big", 10**9), *((n, f"small{n}", 1) for n in range(1, 31))]
+    mix_to_targets(spark.createDataFrame(rows, SCHEMA), {"source": Flattened(0.5)})
+    assert "misses 30 of its targets" in caplog.text
+
+
 def test_the_topic_follows_the_most_frequent_long_word(spark):
     texts = ["harbour", "the the the harbour winter harbour", "winter", "a few tiny words", None]
     rows = [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)]
