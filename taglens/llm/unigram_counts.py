@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from taglens.llm.arrays import bytes_of, offsets_of, owners, part_sums, ranges, text_batches
+from taglens.llm.arrays import bytes_of, offsets_of, owners, ranges, text_batches
 from taglens.llm.corpus import document_texts
 from taglens.llm.encoding import tokenizer_path
 from taglens.llm.words import Words
@@ -26,7 +26,7 @@ from taglens.session import Shared
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁".encode()
 
-# A longer word is cut into several pre-tokens, which bounds the depth of the trie.
+# A longer pre-token is searched on its own, which bounds the depth of the trie.
 MAX_PRE_TOKEN_BYTES = 1_024
 TEXT_BYTES_PER_TRIE = 8 * 2**20
 
@@ -80,6 +80,12 @@ class UnigramModel:
     def _edge_index(self) -> pd.Index:
         return pd.Index(self.edges)
 
+    @cached_property
+    def _edge_table(self) -> dict[int, tuple[int, int | None]]:
+        """By key, the state that an edge leads to and the steps of the piece that ends there."""
+        steps = [None if cost == NO_PIECE else cost >> COUNT_BITS for cost in self.costs.tolist()]
+        return {key: (state, steps[state]) for state, key in enumerate(self.edges.tolist(), 1)}
+
     def best_costs(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The cost of the best segmentation of each pre-token, given as a slice of `data`.
 
@@ -109,15 +115,37 @@ class UnigramModel:
             unfinished, node_of = unfinished[~ends_here], node_of[~ends_here]
         return terminal_costs
 
+    def _search_alone(self, pre_token: bytes) -> tuple[int, int]:
+        """The steps and the token count of one pre-token's best segmentation, at any length.
+
+        Only the open matches are kept. Steps and counts stay apart, as a packed cost can overflow.
+        """
+        edges, forward, matches = self._edge_table, (0, 0), []
+        for byte in pre_token:
+            state, steps = edges[byte]
+            alive = [(state, forward)]
+            forward = forward[0] + steps, forward[1] + 1
+            for state, began_at in matches:
+                if edge := edges.get(256 * state + byte):
+                    state, steps = edge
+                    alive.append((state, began_at))
+                    if steps is not None:
+                        forward = min(forward, (began_at[0] + steps, began_at[1] + 1))
+            matches = alive
+        return forward
+
     def score_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The token count of each word, and its negative log probability in steps."""
         data, offsets = bytes_of(pc.binary_join_element_wise(WORD_START, words, b""))
-        n_parts = -(-np.diff(offsets) // MAX_PRE_TOKEN_BYTES)
-        word, part = owners(n_parts), ranges(np.zeros_like(n_parts), n_parts)
-        starts = offsets[word] + part * MAX_PRE_TOKEN_BYTES
-        lengths = np.minimum(offsets[word + 1] - starts, MAX_PRE_TOKEN_BYTES)
-        steps, counts = np.divmod(self.best_costs(data, starts, lengths), 1 << COUNT_BITS)
-        return part_sums(counts, n_parts), part_sums(steps, n_parts)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        fits = lengths <= MAX_PRE_TOKEN_BYTES
+        costs = np.zeros(len(words), np.int64)
+        costs[fits] = self.best_costs(data, starts[fits], lengths[fits])
+        steps, counts = np.divmod(costs, 1 << COUNT_BITS)
+        for word in np.flatnonzero(~fits):
+            pre_token = data[offsets[word] : offsets[word + 1]].tobytes()
+            steps[word], counts[word] = self._search_alone(pre_token)
+        return counts, steps
 
 
 def count_unigram_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:

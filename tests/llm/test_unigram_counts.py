@@ -17,14 +17,11 @@ def viterbi(word, log_probs):
     fallback = unigram_counts.FALLBACK_PENALTY - min(log_probs.values(), default=0)
     costs = {bytes([byte]): fallback for byte in range(256)}
     costs |= {piece.encode(): -log_prob for piece, log_prob in log_probs.items()}
-    data, longest, totals = f"▁{word}".encode(), max(map(len, costs)), []
-    for first in range(0, len(data), unigram_counts.MAX_PRE_TOKEN_BYTES):
-        part, best = data[first : first + unigram_counts.MAX_PRE_TOKEN_BYTES], [(0, 0)]
-        for stop in range(1, len(part) + 1):
-            starts = [at for at in range(max(0, stop - longest), stop) if part[at:stop] in costs]
-            best.append(min((best[at][0] + costs[part[at:stop]], best[at][1] + 1) for at in starts))
-        totals.append(best[-1])
-    return tuple(map(sum, zip(*totals)))
+    data, longest, best = f"▁{word}".encode(), max(map(len, costs)), [(0, 0)]
+    for stop in range(1, len(data) + 1):
+        starts = [at for at in range(max(0, stop - longest), stop) if data[at:stop] in costs]
+        best.append(min((best[at][0] + costs[data[at:stop]], best[at][1] + 1) for at in starts))
+    return best[-1]
 
 
 @settings(deadline=None)
@@ -37,6 +34,16 @@ def test_terminal_counts_equal_a_search_per_word_even_among_ties(log_probs, word
     assert list(zip(steps / STEPS_PER_NAT, counts)) == [viterbi(word, log_probs) for word in words]
 
 
+@pytest.mark.parametrize(
+    ("part", "times"), [("漢字", 400), ("ab", 510), ("ab", 511), ("abéa", 900), ("c", 70_000)]
+)
+def test_a_long_word_is_segmented_as_a_whole(part, times):
+    log_probs = {"▁": -1, "漢": -3, "漢字": -4, "a": -2, "b": -2, "ab": -4, "éaa": -3, "aab": -5}
+    words = ["ab", part * times, "漢"]
+    counts, steps = UnigramModel.of(log_probs).score_words(pa.array(words, pa.binary()))
+    assert list(zip(steps / STEPS_PER_NAT, counts)) == [viterbi(word, log_probs) for word in words]
+
+
 def test_documents_sum_their_words(spark):
     log_probs = {"▁": -1.5, "ww": -3, "▁same": -4, "kalo": -4, **dict.fromkeys(SYLLABLES, -2)}
     texts = [*ODD_TEXTS, prose(1, 500)]
