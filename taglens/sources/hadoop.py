@@ -46,6 +46,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _open(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new subfolder, which alone is removed when the application ends."""
     path = f"{parent}/taglens-scratch-{uuid.uuid4().hex}"

@@ -56,10 +56,10 @@ class Store:
         """The folder of a table, if it is finished."""
         return dict(self.each_finished(lambda each: each == name)).get(name)
 
-    def read(self, name: str) -> DataFrame:
-        """A finished table."""
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A finished table. A partitioned one without rows can only be read under a `schema`."""
         if path := self.find(name):
-            return self.spark.read.parquet(path)
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
 
     def read_all(self, schema: StructType | str) -> DataFrame:
@@ -93,6 +93,12 @@ class Store:
         """Whether a run has recorded its settings here."""
         return bool(self._claims("settings"))
 
+    def settings(self, topic: str = "settings") -> dict:
+        """The settings that a run has recorded here."""
+        if recorded := self._claims(topic):
+            return json.loads(hadoop.read_text(self.spark, self.path(recorded[0])))
+        raise FileNotFoundError(f"{self.folder} holds no recorded {topic}")
+
     def claim(self, settings: Mapping[str, object], topic: str = "settings") -> None:
         """Record a run's settings, and refuse to resume a run that had other ones."""
         text = json.dumps(settings, sort_keys=True, indent=2, default=str)
