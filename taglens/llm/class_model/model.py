@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taglens.llm.arrays import TEXT_BYTES_PER_BATCH, part_sums, text_batches
+from taglens.llm.arrays import SMALL_BATCHES, part_sums, text_batches
 from taglens.llm.class_model.exchange import cluster_units
 from taglens.llm.class_model.lexicon import (
     MARKED_SCHEMA,
@@ -34,9 +34,6 @@ from taglens.sources.scratch import (
 )
 from taglens.sources.store import Store
 
-# An executor and its Python worker each hold a batch twice, and Spark's default is 64 MB.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PER_BATCH)}
-
 CLASSES_SCHEMA = (
     "n_clustered int, classes array<smallint>, class_bigrams array<array<double>>, "
     "class_sizes array<long>, smoothing double"

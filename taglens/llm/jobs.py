@@ -1,4 +1,4 @@
-"""Each operator applied to a data folder with the tables `documents`, `embeddings` and `labels`."""
+"""Each operator applied to a data folder with the tables that `corpus.SCHEMAS` describes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from taglens.llm.importance import gumbel_top_k, importance_weights
 from taglens.llm.line_rules import clean_lines
 from taglens.llm.mixing import Flattened, describe_documents, mix_to_targets
 from taglens.llm.packing import fill_sequences, pack_sequences
+from taglens.llm.periodic import collapse_runs
+from taglens.llm.prefix_trie import PrefixTrie
+from taglens.llm.sharding import ShardTree, write_shards
 from taglens.llm.suffixes import remove_repeats
 from taglens.llm.token_files import token_manifest, write_token_files
 from taglens.llm.unigram_counts import UnigramModel, count_unigram_tokens
@@ -97,3 +100,38 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     (share,) = labels.agg(F.expr("coalesce(avg(int(quality = 1)), 1)")).first()
     return gumbel_top_k(importance_weights(docs, labels.where("quality = 1")), share)
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where each document repeats itself four times or more in a row, and cut that to once."""
+    return collapse_runs(read_table(spark, data_dir, "documents"))
+
+
+def shard_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 24
+) -> DataFrame:
+    """Write all documents to shards, and list each one's place and checksum in them.
+
+    The `law` is that the key and the number of shards decide. `grown_shard` is a document's shard
+    once there is one more: the same, or the new one. Without `out_dir`, the files last until the
+    application ends.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    stored = write_shards(docs, ShardTree.regular(n_shards), out_dir or scratch_path(spark))
+    return stored.select(
+        "doc_id",
+        "size",
+        F.crc32("text").alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        ShardTree.regular(n_shards + 1).place("doc_id").shard.alias("grown_shard"),
+        "region",
+        "rack",
+    )
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every node of the conversations' prefix trie, with its last turn and what it saves."""
+    turns = read_table(spark, data_dir, "conversations")
+    return PrefixTrie.of(turns).with_texts(turns).drop("turn_digest")

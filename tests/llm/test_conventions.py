@@ -24,10 +24,12 @@ JOBS = [
     jobs.token_file_manifest,
     jobs.packed_sequences,
     jobs.quality_selection,
+    jobs.collapsed_documents,
+    jobs.shard_manifest,
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = "kept bucket n_tokens words count row topic spans carried key".split()
+CLASHING = "kept bucket n_tokens words count row topic spans carried key runs shard".split()
 
 
 def on_documents(stage):
