@@ -1,42 +1,67 @@
-"""Decoding a column of JPEG bytes with the decoder that every executor's JVM already has.
+"""Decoding JPEG bytes with the decoder that every executor's JVM already has.
 
-Spark's image source decodes only whole folders, and skips some of their files. `JpegPixels.java`
-offers the same decoder as a function. It is compiled on first use, by the compiler that comes with
-Spark, and sent to the executors with the session.
+Spark's image source decodes only whole folders and whole pictures, and skips some files. Here a
+picture is decoded in *regions* that fit a memory budget, and handed on in *bands* of a few rows,
+so neither the JVM nor a Spark row ever holds a large one. A file holds no picture if its data ends
+before the pixels that its header claims.
 """
 
-import io
-import zipfile
-from importlib import resources
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from taglens import jvm
 
 # Samples are bytes, top row first: one per pixel for grey, or else red, green and blue.
 PIXELS_TYPE = "struct<height: int, width: int, samples: binary>"
+# The samples of `n_rows` rows from row `top` on, of a picture of that height and width.
+BAND_TYPE = "struct<height: int, width: int, samples: binary, top: int, n_rows: int>"
+
+BAND_BYTES = 2**20
+REGION_BYTES = 48 * 2**20
+
+# No JPEG has more pixels.
+ALL_PIXELS = 2**32
+# Beyond this the JVM's decoder gives only luma and chroma, which are then converted here.
+MAX_CONVERTED_PIXELS = 2**31 - 3
+
+
+def jpeg_pixels(content: Column | str) -> Column:
+    """A JPEG's whole picture as `PIXELS_TYPE`, or null. For large ones, use `JpegBands`."""
+    return jvm.call("Jpeg$Whole", DataType.fromDDL(PIXELS_TYPE), content)
+
+
+@dataclass(frozen=True)
+class JpegBands:
+    """Replaces a column of JPEG bytes by values of `BAND_TYPE`, in consecutive rows.
+
+    A picture's last band stays in its own row, where null means that it is unreadable. Earlier
+    bands come before it in rows that hold nothing else.
+
+    The JVM holds `region_bytes` of pixels at a time, and decodes down to each region afresh. A
+    picture beyond `max_pixels` is thinned to every second, third or further row and column.
+    """
+
+    region_bytes: int = REGION_BYTES
+    max_pixels: int | None = None
+
+    def __call__(self, rows: DataFrame, column: str) -> DataFrame:
+        ordered = rows.select(column, *rows.drop(column).columns)
+        schema = ordered.withColumn(column, F.lit(None).cast(BAND_TYPE)).schema
+        budget = BAND_BYTES, self.region_bytes, self.max_pixels or ALL_PIXELS, MAX_CONVERTED_PIXELS
+        return jvm.map_partitions(ordered, "Jpeg$Bands", budget, schema)
+
+
+@dataclass(frozen=True)
+class WholePictures:
+    """The like for a `decoder` from bytes to `PIXELS_TYPE`. Each picture is a single band."""
+
+    decoder: Callable[[Column], Column]
 
-FUNCTION_NAME = "taglens_jpeg_pixels"
-JAVA_CLASS = "taglens.JpegPixels"
-
-
-def _register(spark: SparkSession) -> None:
-    java, session = spark._jvm, spark._jsparkSession
-    compiler = java.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("JpegPixels.java").read_text())
-    jar = io.BytesIO()
-    with zipfile.ZipFile(jar, "w") as archive:
-        for name, code in compiler.getBytecodes().items():
-            # Without a time of its own, the jar is the same however often it is made.
-            archive.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), code)
-    session.addArtifact(jar.getvalue(), "taglens-jpeg.jar")
-    decoder = session.artifactManager().classloader().loadClass(JAVA_CLASS).newInstance()
-    result_type = java.org.apache.spark.sql.types.DataType.fromDDL(PIXELS_TYPE)
-    session.udf().register(FUNCTION_NAME, decoder, result_type)
-
-
-def jpeg_pixels(content: Column) -> Column:
-    """A JPEG's picture as `PIXELS_TYPE`, or null if the bytes hold none."""
-    spark = SparkSession.active()
-    if not spark.catalog.functionExists(FUNCTION_NAME):
-        _register(spark)
-    return F.call_udf(FUNCTION_NAME, content)
+    def __call__(self, rows: DataFrame, column: str) -> DataFrame:
+        picture = F.col(column)
+        band = picture.withField("top", F.lit(0)).withField("n_rows", picture.height)
+        return rows.withColumn(column, self.decoder(picture)).withColumn(column, band)

@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -11,17 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from taglens.functions.batches import softmax
-from taglens.functions.pixels import jpeg_pixels
-from taglens.operators.classification import Scorer
+from taglens.functions.pixels import REGION_BYTES, JpegBands, WholePictures
+from taglens.operators.classification import Decoding, Scorer
 
 # The axes of the input: N for picture, H for height, W for width and C for channel. A network with
 # the layout JPEG decodes by itself, and gets one file at a time as a vector of bytes.
 LAYOUTS = ("NCHW", "NHWC", "JPEG")
 
+# A network's input takes 12 bytes a pixel, so this is 1.6 GB.
+MAX_FED_PIXELS = 2**27
 
-def resize(pixels: np.ndarray, side: int) -> np.ndarray:
-    """A picture as `side` by `side` pixels, each the mean of those it covers."""
-    for axis in (0, 1):
+
+def resize(pixels: np.ndarray, side: int, axes: tuple[int, ...] = (0, 1)) -> np.ndarray:
+    """A picture with `side` pixels along the axes, each the mean of those it covers."""
+    for axis in axes:
         edges = np.arange(side + 1) * pixels.shape[axis] // side
         covered = np.maximum(np.diff(edges), 1).astype(np.float32)
         sums = np.add.reduceat(pixels, edges[:-1], axis, np.float32)
@@ -33,7 +37,8 @@ def resize(pixels: np.ndarray, side: int) -> np.ndarray:
 class OnnxNetwork:
     """A network from RGB pictures to one value per class. Executors need `onnxruntime`.
 
-    By default it gets each picture at its own size, as 32-bit floats from 0 to 255.
+    By default it gets each picture at its own size, as 32-bit floats from 0 to 255. No picture is
+    too large: see `max_pixels`. A network whose input fixes the number of pictures gets so many.
     """
 
     serialized: bytes = field(repr=False)
@@ -47,9 +52,15 @@ class OnnxNetwork:
     std: tuple[float, float, float] = (1.0, 1.0, 1.0)
     # True if the output still needs a softmax.
     gives_logits: bool = False
-    # From a column of file bytes to one of `pixels.PIXELS_TYPE`, null where there is no picture.
-    decoder: Callable[[Column], Column] = jpeg_pixels
+    # In place of the JVM's decoder: from a column of bytes to `pixels.PIXELS_TYPE`, or to null.
+    decoder: Callable[[Column], Column] | None = None
+    # The most pictures in one run.
     batch_size: int = 32
+    # How much of a picture the JVM decodes at a time.
+    region_bytes: int = REGION_BYTES
+    # A larger picture is thinned evenly until it fits; None feeds every one whole. With `side`, a
+    # picture shrinks band by band as it arrives, so all its pixels count and this does not apply.
+    max_pixels: int | None = MAX_FED_PIXELS
 
     def __post_init__(self):
         if self.layout not in LAYOUTS:
@@ -72,21 +83,41 @@ class OnnxNetwork:
             raise ValueError(f"There is no network {network_id}.")
         return cls(bytes(row.content), row.input_name, row.output_name, row.layout)
 
-    def decode(self, content: Column) -> Column:
-        """What the scorer needs of an image's bytes."""
-        return content if self.layout == "JPEG" else self.decoder(content)
-
-    def _prepare(self, picture: dict) -> np.ndarray:
-        shape = picture["height"], picture["width"], -1
-        pixels = np.frombuffer(picture["samples"], np.uint8).reshape(shape)
-        if self.side:
-            pixels = resize(pixels, self.side)
-        # Grey spreads over the three channels here.
-        pixels = (pixels - np.float32(self.mean)) / np.float32(self.std)
-        return pixels.transpose(2, 0, 1) if self.layout == "NCHW" else pixels
+    @property
+    def decoding(self) -> Decoding | None:
+        """How an image's bytes become the bands of pixels that the scorer takes."""
+        if self.layout == "JPEG":
+            return None
+        if self.decoder:
+            return WholePictures(self.decoder)
+        return JpegBands(self.region_bytes, None if self.side else self.max_pixels)
+
+    def _assembler(self) -> Callable[[dict], np.ndarray | None]:
+        """A function that takes bands in turn, and returns the input that a last band completes."""
+        canvas = None
+
+        def add(band: dict) -> np.ndarray | None:
+            nonlocal canvas
+            height, width, top, n_rows = (band[key] for key in ("height", "width", "top", "n_rows"))
+            if top == 0 and self.layout == "NCHW":
+                canvas = np.empty((3, height, self.side or width), np.float32).transpose(1, 2, 0)
+            elif top == 0:
+                canvas = np.empty((height, self.side or width, 3), np.float32)
+            pixels = np.frombuffer(band["samples"], np.uint8).reshape(n_rows, width, -1)
+            # Grey spreads over the three channels here.
+            canvas[top : top + n_rows] = resize(pixels, self.side, (1,)) if self.side else pixels
+            if top + n_rows < height:
+                return None
+            picture, canvas = resize(canvas, self.side, (0,)) if self.side else canvas, None
+            if any(self.mean) or any(each != 1 for each in self.std):
+                picture -= np.float32(self.mean)
+                picture /= np.float32(self.std)
+            return picture.transpose(2, 0, 1) if self.layout == "NCHW" else picture
+
+        return add
 
     def load(self) -> Scorer:
-        """A function that scores a batch of decoded images, those of one size in one run."""
+        """A function that scores the pictures that some bands complete, like-sized ones at once."""
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
@@ -95,23 +126,32 @@ class OnnxNetwork:
         session = onnxruntime.InferenceSession(self.serialized, options, ["CPUExecutionProvider"])
         fed = self.input_name or session.get_inputs()[0].name
         fetched = [self.output_name or session.get_outputs()[0].name]
+        axes = {each.name: each.shape for each in session.get_inputs()}.get(fed)
+        fixed_size = axes[0] if axes and isinstance(axes[0], int) else 0
+        assemble = self._assembler()
 
         def run_on_files(files: list[bytes]) -> list[np.ndarray]:
             return [session.run(fetched, {fed: np.frombuffer(each, np.uint8)})[0] for each in files]
 
-        def run_on_pixels(pictures: list[dict]) -> list[np.ndarray]:
-            by_shape = defaultdict(dict)
-            for place, tensor in enumerate(map(self._prepare, pictures)):
-                by_shape[tensor.shape][place] = tensor
-            outputs = {}
+        def run_on_bands(bands: list[dict]) -> list[np.ndarray]:
+            pictures = [each for each in map(assemble, bands) if each is not None]
+            by_shape, outputs = defaultdict(list), {}
+            for place, picture in enumerate(pictures):
+                by_shape[picture.shape].append(place)
             for alike in by_shape.values():
-                (values,) = session.run(fetched, {fed: np.array([*alike.values()])})
-                outputs.update(zip(alike, values))
+                for places in batched(alike, fixed_size or self.batch_size):
+                    filled = [pictures[each] for each in places]
+                    filled += filled[:1] * (fixed_size - len(places))
+                    stack = np.stack(filled) if filled[1:] else filled[0][None]
+                    (values,) = session.run(fetched, {fed: stack})
+                    outputs.update(zip(places, values.reshape(len(filled), -1)))
             return [outputs[place] for place in range(len(pictures))]
 
-        def score(images: pa.Array) -> np.ndarray:
-            run = run_on_files if self.layout == "JPEG" else run_on_pixels
-            values = np.array(run(images.to_pylist()), float).reshape(len(images), -1)
+        def score(parts: pa.Array) -> np.ndarray:
+            outputs = (run_on_files if self.layout == "JPEG" else run_on_bands)(parts.to_pylist())
+            if not outputs:
+                return np.empty((0, 0))
+            values = np.array(outputs, float).reshape(len(outputs), -1)
             return softmax(values) if self.gives_logits else values
 
         return score
@@ -123,5 +163,5 @@ class OnnxNetwork:
     def fingerprint(self) -> str:
         """A digest of the network and of how it is fed and read."""
         tensors = self.input_name, self.output_name, self.layout, self.gives_logits
-        usage = repr((*tensors, self.side, self.mean, self.std))
+        usage = repr((*tensors, self.side, self.mean, self.std, self.max_pixels))
         return hashlib.sha256(self.serialized + usage.encode()).hexdigest()

@@ -4,7 +4,7 @@ The best classes of a row are its column `top`: (score, class_id) structs by fal
 ties going to the higher class. Scores are not rescaled after the cut.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -28,19 +28,25 @@ COMPARISON = {
 
 Scorer = Callable[[pa.Array], np.ndarray]
 
+# Replaces the named column of bytes by what a model takes, and by null if the image is undecodable.
+# Earlier parts of a large image may come before its row, in rows that hold nothing else.
+Decoding = Callable[[DataFrame, str], DataFrame]
+
+# From which images of a batch were read, and each model's outputs for those, to new columns.
+Summary = Callable[..., dict[str, pa.Array | np.ndarray]]
+
 
 class Classifier(Protocol):
     """An image model that can be pickled and sent to the executors.
 
-    It is given the files' bytes. If it has a method `decode`, from a column of bytes to any other,
-    it is given that column instead; null there marks an image as undecodable.
+    It is given the files' bytes or, if it has a `decoding`, what that makes of them.
     """
 
     # How many images to score at a time.
     batch_size: int
 
     def load(self) -> Scorer:
-        """Called once per task. The result maps n images to an (n, classes) array of scores."""
+        """Called once per task. The result gives a row of scores for each image it completes."""
 
     def class_ids(self, columns: np.ndarray) -> np.ndarray:
         """The classes that columns of the score array stand for. They rise with the column."""
@@ -58,91 +64,86 @@ def _best_classes(classifier: Classifier, scores: np.ndarray, k: int) -> pa.Stru
     )
 
 
-def run_model(rows: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataFrame:
-    """Replace the column `content` by `top`, which is empty where the content is null.
+def _run_models(
+    images: DataFrame, models: Sequence[Classifier], summarise: Summary, schema: str
+) -> DataFrame:
+    """Replace `content` by a summary of the models' outputs, and by an unreadable one's `problem`.
 
-    The model is loaded once per task and scores a batch at a time. The cut is made inside the
-    task, so neither the images nor their full score vectors travel back.
+    Checking, decoding and scoring form one stage, so neither bytes nor pixels are shuffled, and
+    only the summary travels back. A model is loaded once per task. Models that decode alike share
+    that work. A row without content is not scored and has no problem.
     """
+    decodings = [getattr(model, "decoding", None) for model in models]
+    inputs = [f"input_{decodings.index(decoding)}" for decoding in decodings]
+    rows = images.withColumn("problem", image_problem("content"))
+    rows = rows.withColumn("is_sound", F.expr("content IS NOT NULL AND problem IS NULL"))
+    kept = rows.drop("content").schema.toNullable()
+    rows = rows.withColumns(dict.fromkeys(inputs, F.expr("if(is_sound, content, NULL)")))
+    rows = rows.drop("content")
+    for name, decoding in dict(zip(inputs, decodings)).items():
+        rows = decoding(rows, name) if decoding else rows
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = classifier.load()
-        for batch in slices(batches, classifier.batch_size):
-            present = batch["content"].is_valid().to_numpy(zero_copy_only=False)
-            scores = scorer(batch["content"].drop_null()) if present.any() else np.empty((0, 0))
-            top = to_lists(_best_classes(classifier, scores, k), present * min(k, scores.shape[1]))
-            yield batch.drop_columns("content").append_column("top", top)
-
-    return rows.mapInArrow(score_batches, f"{rows.drop('content').schema.toDDL()}, top {TOP_TYPE}")
+        scorers = [model.load() for model in models]
+        for batch in slices(batches, min(model.batch_size for model in models)):
+            is_image = np.asarray(batch["is_sound"].is_valid())
+            is_given = [np.asarray(batch[name].is_valid())[is_image] for name in inputs]
+            is_read, outputs = np.logical_and.reduce(is_given), []
+            for scorer, name, given in zip(scorers, inputs, is_given):
+                parts = batch[name].drop_null()
+                outputs.append((scorer(parts) if len(parts) else np.empty((0, 0)))[is_read[given]])
+            if is_image.any():
+                columns = {name: batch[name].filter(is_image) for name in kept.names}
+                yield pa.record_batch(columns | {"is_read": is_read} | summarise(is_read, *outputs))
+
+    scored = rows.mapInArrow(score_batches, f"{kept.toDDL()}, is_read boolean, {schema}")
+    problem = F.expr("if(is_sound AND NOT is_read, 'undecodable', problem)")
+    return scored.withColumn("problem", problem).drop("is_sound", "is_read")
 
 
-def _model_input(classifier: Classifier) -> Column:
-    """What the model is given of each sound image's `content`, and null for a broken one."""
-    content = F.when(image_problem("content").isNull(), F.col("content"))
-    return classifier.decode(content) if hasattr(classifier, "decode") else content
+def classify(images: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataFrame:
+    """Replace `content` by `top`. An unreadable image gets an empty one, and a `problem`."""
 
+    def cut(is_read: np.ndarray, scores: np.ndarray) -> dict[str, pa.Array]:
+        lengths = is_read * min(k, scores.shape[1])
+        return {"top": to_lists(_best_classes(classifier, scores, k), lengths)}
 
-def _checked(images: DataFrame) -> DataFrame:
-    """Add what the bytes alone tell. A row without content has no `problem` and is not sound."""
-    checked = images.withColumn("problem", image_problem("content"))
-    return checked.withColumn("is_sound", F.expr("content IS NOT NULL AND problem IS NULL"))
+    return _run_models(images, [classifier], cut, f"top {TOP_TYPE}")
 
 
-def _flag_undecodable(rows: DataFrame, is_unscored: Column) -> DataFrame:
-    problem = F.when(F.col("is_sound") & is_unscored, "undecodable").otherwise(F.col("problem"))
-    return rows.withColumn("problem", problem).drop("is_sound")
+def output_vectors(images: DataFrame, model: Classifier, name: str) -> DataFrame:
+    """Replace `content` by the model's whole output, which is empty where there is a `problem`."""
 
+    def whole(is_read: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+        return {name: to_lists(values.astype(np.float64).ravel(), is_read * values.shape[1])}
 
-def classify(images: DataFrame, classifier: Classifier, k: int = TOP_K) -> DataFrame:
-    """`run_model` on JPEG bytes. An unreadable image is not scored and gets a `problem` instead.
-
-    Checking, decoding and scoring form one stage, so neither bytes nor pixels are shuffled.
-    """
-    decoded = _checked(images).withColumn("content", _model_input(classifier))
-    return _flag_undecodable(run_model(decoded, classifier, k), F.size("top") == 0)
+    return _run_models(images, [model], whole, f"{name} array<double>")
 
 
 def score_vectors(images: DataFrame, classifier: Classifier) -> DataFrame:
     """The readable images, with their uncut `scores` by rising class in place of `content`."""
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = classifier.load()
-        readable = (batch.filter(batch["content"].is_valid()) for batch in batches)
-        for batch in slices(readable, classifier.batch_size):
-            scores = rows_to_lists(scorer(batch["content"]).astype(np.float64))
-            yield batch.drop_columns("content").append_column("scores", scores)
-
-    schema = f"{images.drop('content').schema.toDDL()}, scores array<double>"
-    return images.withColumn("content", _model_input(classifier)).mapInArrow(score_batches, schema)
+    return output_vectors(images, classifier, "scores").where("size(scores) > 0").drop("problem")
 
 
 def compare_models(images: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
     """Replace `content` by the `COMPARISON` of two models, or else by the image's `problem`.
 
     `shift` is the share of the score that moved to other classes. Both models must have the same
-    classes. Where they decode alike, Spark decodes each image once.
+    classes.
     """
-    models = {"old": old, "new": new}
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorers = {name: model.load() for name, model in models.items()}
-        for batch in slices(batches, min(old.batch_size, new.batch_size)):
-            is_readable = np.asarray(batch["old"].is_valid()) & np.asarray(batch["new"].is_valid())
-            found = {name: np.ma.masked_all(len(batch), kind) for name, kind in COMPARISON.items()}
-            if is_readable.any():
-                scores = {name: scorers[name](batch[name].filter(is_readable)) for name in models}
-                for name, model in models.items():
-                    best = _best_classes(model, scores[name], 1)
-                    found[f"{name}_class"][is_readable] = best.field("class_id")
-                    found[f"{name}_score"][is_readable] = best.field("score")
-                found["shift"][is_readable] = np.abs(scores["old"] - scores["new"]).sum(axis=1) / 2
-            yield pa.record_batch({name: batch[name] for name in kept.names} | found)
-
-    inputs = {name: _model_input(model) for name, model in models.items()}
-    checked = _checked(images).withColumns(inputs).drop("content")
-    kept = checked.drop(*models).schema
-    schema = ", ".join([kept.toDDL(), *(f"{name} {kind}" for name, kind in COMPARISON.items())])
-    return _flag_undecodable(checked.mapInArrow(compare, schema), F.isnull("shift"))
+
+    def compare(is_read: np.ndarray, *scores: np.ndarray) -> dict[str, np.ndarray]:
+        found = {name: np.ma.masked_all(len(is_read), kind) for name, kind in COMPARISON.items()}
+        if is_read.any():
+            for name, model, own in zip(("old", "new"), (old, new), scores):
+                best = _best_classes(model, own, 1)
+                found[f"{name}_class"][is_read] = best.field("class_id")
+                found[f"{name}_score"][is_read] = best.field("score")
+            found["shift"][is_read] = np.abs(scores[0] - scores[1]).sum(axis=1) / 2
+        return found
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in COMPARISON.items())
+    return _run_models(images, [old, new], compare, schema)
 
 
 def broken_images(classified: DataFrame) -> DataFrame:
