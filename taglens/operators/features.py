@@ -5,15 +5,14 @@ prediction's score at the photo's tags and 0 elsewhere, so `tag_ids` and `score`
 full. Observations keep that compact form until a learner needs a vector.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from taglens import jvm
 from taglens.defaults import SEED, TOP_K, TRAIN_FRACTION
 from taglens.functions.draws import Holdout, ticket
 from taglens.operators.archive import predictions_by_photo, tag_sets
@@ -38,25 +37,13 @@ def observations_from_vectors(
     return tag_sets(tags, vocabulary).join(best, "photo_id")
 
 
-def _unchanged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return batches
-
-
 def with_sparse_features(rows: DataFrame, width: int, value: Column | str = "score") -> DataFrame:
     """Add `features`: a `pyspark.ml` sparse vector with `value` at the rising `tag_ids`.
 
-    Spark has no function that builds a sparse vector and will not cast a struct to one. So the
-    vector's storage struct is built in SQL, and a pass through Arrow gives it the vector type
-    without Python touching a row.
+    Spark has no function that builds a sparse vector, so a small Java one does, in the same stage.
     """
-    storage = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(width).alias("size"),
-        F.col("tag_ids").alias("indices"),
-        F.array_repeat(value, F.size("tag_ids")).alias("values"),
-    )
-    schema = StructType([*rows.schema, StructField("features", VectorUDT())])
-    return rows.withColumn("features", storage).mapInArrow(_unchanged, schema)
+    vector = jvm.call("SparseFeatures", VectorUDT(), F.lit(width), "tag_ids", value)
+    return rows.withColumn("features", vector)
 
 
 def with_dense_features(rows: DataFrame, width: int) -> DataFrame:
