@@ -1,29 +1,127 @@
-"""Quantile bins for the scores, found from exact counts so that partitioning cannot change them.
+"""Quantile bins for each feature, found from exact counts so that partitioning cannot change them.
 
-Scores are first counted in the *cells* of a fine geometric grid. A forest's bin *edges* are the
-cells in which the quantiles of its own training rows fall.
+Scores are first counted in the *cells* of a fine geometric grid. The bin *edges* of a forest for a
+tag are the cells in which the quantiles of its own training rows with that tag fall. A table of
+forests times tags times cells fits in no task, so the rows' entries are dealt by tag instead.
 """
 
+import math
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from taglens.functions.draws import Holdout
+from taglens.models.blocks import unpack
+from taglens.session import shuffle_partitions
 
 # Cell i holds the scores above GRID[i - 1] up to GRID[i]: 0, then steps of about 1% up to 1.
 GRID = np.append(0, np.geomspace(2**-16, 1, 1_023))
 N_CELLS = len(GRID) + 1
 
+TAGS_PER_BUNDLE = 16
+# The entries of so many partitions are counted together, so a common tag spreads over many tasks.
+PARTITIONS_PER_COUNT = 32
+ENTRIES_PER_STEP = 2**17
+
+# A key is a tag's place in its bundle above a cell.
+ENTRY = np.dtype([("key", np.uint16), ("ticket", np.uint32)])
+
 
 def grid_cells(scores: np.ndarray) -> np.ndarray:
     """The cell of each score."""
     return GRID.searchsorted(scores)
 
 
-def quantile_edges(cell_counts: np.ndarray, n_bins: int) -> np.ndarray:
-    """The last cell of each bin but the top one: a bin for 0, and equally full ones above it."""
-    reached = np.cumsum(cell_counts[1:])
-    quantiles = reached[-1] * np.arange(1, n_bins - 1) / (n_bins - 1)
-    return np.append(0, np.minimum(reached.searchsorted(quantiles) + 1, len(GRID) - 1))
+def quantile_edges(cells: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
+    """For each row of counts of some rising cells above 0, the last cells of equally full bins.
+
+    The bin for 0 comes first and the top bin needs no edge, so there are two fewer than bins.
+    """
+    totals, reached = counts.sum(axis=1, keepdims=True), counts.cumsum()
+    quantiles = -(-totals * np.arange(1, n_bins - 1) // (n_bins - 1))
+    places = reached.searchsorted(totals.cumsum(axis=0) - totals + quantiles)
+    return np.minimum(cells[places % len(cells)], len(GRID) - 1) * (totals > 0)
 
 
 def bin_of_cell(edges: np.ndarray) -> np.ndarray:
-    """A table from cells to the bins with these edges."""
+    """For each row of edges in turn, a table from all cells to their bins."""
     widths = np.diff(edges, prepend=-1, append=N_CELLS - 1)
-    return np.arange(len(widths), dtype=np.uint8).repeat(widths)
+    return np.tile(np.arange(widths.shape[1], dtype=np.uint8), len(edges)).repeat(widths.ravel())
+
+
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    held = bytearray()
+    for cell in (cell for batch in batches for cell in batch["entries"]):
+        held += cell.as_py()
+        if len(held) >= ENTRIES_PER_STEP * ENTRY.itemsize:
+            yield np.frombuffer(held, ENTRY)
+            held = bytearray()
+    yield np.frombuffer(held, ENTRY)
+
+
+def feature_edges(
+    blocks: DataFrame, holdouts: Sequence[Holdout], width: int, n_bins: int
+) -> np.ndarray:
+    """The edges by holdout and tag, each from all the rows outside that holdout."""
+    edges = np.zeros((len(holdouts), width, n_bins - 1), np.int16)
+    if not edges[..., 1:].size:
+        return edges
+    n_bundles, n_keys = math.ceil(width / TAGS_PER_BUNDLE), TAGS_PER_BUNDLE * N_CELLS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() // PARTITIONS_PER_COUNT * n_bundles
+        for block in unpack(batches):
+            on_grid, cells = grid_cells(block.scores), []
+            for bundle in range(n_bundles):
+                rows, lengths = block.rows_of(np.arange(bundle, width, n_bundles))
+                keys = (N_CELLS * np.arange(len(lengths))).repeat(lengths) + on_grid[rows]
+                cells.append(np.rec.fromarrays([keys, block.tickets[rows]], dtype=ENTRY).tobytes())
+            shares = first + np.arange(n_bundles, dtype=np.int32)
+            yield pa.record_batch({"share": shares, "entries": cells})
+
+    def count(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        used, counts = np.empty(0, np.uint16), np.zeros((len(holdouts), 0), np.int64)
+        for entries in _in_steps(batches):
+            earlier, used = used, np.union1d(used, entries["key"])
+            places, tickets = used.searchsorted(entries["key"]), entries["ticket"].copy()
+            trains = (~holdout.test_mask(tickets) for holdout in holdouts)
+            more = np.array([np.bincount(places, each, len(used)) for each in trains], np.int64)
+            more[:, used.searchsorted(earlier)] += counts
+            counts = more
+        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        packed = {"keys": [used.tobytes()], "counts": [narrow.tobytes()], "type": [narrow.dtype.str]}
+        yield pa.record_batch({"bundle": np.int32([key[0].as_py() % n_bundles]), **packed})
+
+    def cut(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        counts, is_used = np.zeros((n_keys, len(holdouts)), np.int64), np.zeros(n_keys, bool)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys = np.frombuffer(row["keys"], np.uint16)
+            counts[keys] += np.frombuffer(row["counts"], row["type"]).reshape(len(holdouts), -1).T
+            is_used[keys] = True
+        for place, tag in enumerate(range(key[0].as_py(), width, n_bundles)):
+            cells = 1 + np.flatnonzero(is_used.reshape(-1, N_CELLS)[place, 1:])
+            if len(cells):
+                found = quantile_edges(cells, counts[place * N_CELLS + cells].T, n_bins)
+                yield pa.record_batch({"tag": [tag], "edges": [found.astype(np.int16).tobytes()]})
+
+    # Counting is much work for few bytes, so Spark must not merge these partitions.
+    n_tasks = shuffle_partitions(blocks.sparkSession)
+    found = (
+        blocks.mapInArrow(deal, "share int, entries binary")
+        .repartitionById(n_tasks, "share")
+        .groupBy("share")
+        .applyInArrow(count, "bundle int, keys binary, counts binary, type string")
+        .repartitionById(min(n_tasks, n_bundles), "bundle")
+        .groupBy("bundle")
+        .applyInArrow(cut, "tag long, edges binary")
+    )
+    for tag, packed in found.collect():
+        edges[:, tag, 1:] = np.frombuffer(packed, np.int16).reshape(len(holdouts), -1)
+    return edges

@@ -6,8 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from taglens.functions.draws import Holdout
 from taglens.models.blocks import Block
-from taglens.models.forest.bins import GRID, bin_of_cell
+from taglens.models.forest.bins import GRID, N_CELLS, bin_of_cell
 from taglens.models.forest.routing import route
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.trees import ROOT, Forest, Tree, leaves
@@ -26,13 +27,14 @@ class Search(NamedTuple):
     # The tree's place among the trees of all forests.
     number: int
     forest: Forest
-    edges: np.ndarray
     tree: Tree
     sample: int
     # The leaves' node numbers, their places in `leaves(tree)`, and a row of candidate tags each.
     nodes: np.ndarray
     places: np.ndarray
     tags: np.ndarray
+    # The bin edges of each candidate in turn.
+    edges: np.ndarray
     # For the first leaf and other large ones, it is quicker to look up the tags than the rows.
     is_large: np.ndarray
 
@@ -65,14 +67,14 @@ class Search(NamedTuple):
         for rows, slots in self._entries(block):
             tickets = block.tickets.take(rows)
             copies = settings.copies(tickets, self.sample) * ~self.forest.holdout.test_mask(tickets)
-            bins = bin_of.take(on_grid.take(rows))
+            bins = bin_of.take(slots * np.intp(N_CELLS) + on_grid.take(rows))
             cells = (slots * settings.n_bins + bins) * 2 + is_positive.take(rows)
             np.add.at(flat, cells, copies.astype(flat.dtype))
 
 
 def plan_level(
     forests: Sequence[Forest],
-    edges: Mapping[int, np.ndarray],
+    edges: Mapping[Holdout, np.ndarray],
     level: int,
     width: int,
     settings: ForestSettings,
@@ -80,11 +82,11 @@ def plan_level(
     """A search for every tree that has leaves with both labels at this level."""
     n_tags = settings.features_per_node(width)
     trees = (
-        (forest, edges[place], tree, sample)
-        for place, forest in enumerate(forests)
+        (forest, tree, sample)
+        for forest in forests
         for tree, sample in zip(forest.trees, settings.samples(forest))
     )
-    for number, (forest, own_edges, tree, sample) in enumerate(trees):
+    for number, (forest, tree, sample) in enumerate(trees):
         mixed = [
             (leaf, place, tree[leaf].size)
             for place, leaf in enumerate(leaves(tree))
@@ -95,7 +97,8 @@ def plan_level(
             lots = np.random.default_rng([sample, level]).random((len(mixed), width))
             tags = np.sort(lots.argpartition(n_tags - 1)[:, :n_tags]).astype(np.int32)
             is_large = (places == 0) | (sizes * width > tree[ROOT].size * n_tags)
-            yield Search(number, forest, own_edges, tree, sample, nodes, places, tags, is_large)
+            own_edges = edges[forest.holdout][tags.ravel()]
+            yield Search(number, forest, tree, sample, nodes, places, tags, own_edges, is_large)
 
 
 def empty_histogram(searches: Sequence[Search], settings: ForestSettings) -> np.ndarray:
@@ -122,14 +125,14 @@ def best_splits(searches: Sequence[Search], histogram: np.ndarray) -> pa.RecordB
     gains = _impurity(totals) - _impurity(above) - _impurity(totals - above)
     (leaf,) = (gains.max(axis=1) > MIN_GAIN).nonzero()
     best = gains.argmax(axis=1)[leaf]
-    edges = np.array([search.edges for search in searches for _ in search.nodes])
-    candidate, edge = np.divmod(best, edges.shape[1])
+    edges = np.vstack([search.edges for search in searches]).reshape(gains.shape)
+    candidate = best // (histogram.shape[2] - 1)
     return pa.record_batch(
         {
             "tree": described[leaf, 0],
             "node": described[leaf, 1],
             "tag_id": np.vstack([search.tags for search in searches])[leaf, candidate],
-            "threshold": GRID[edges[leaf, edge]],
+            "threshold": GRID[edges[leaf, best]],
             "gain": gains[leaf, best],
             "negatives": above[leaf, best, 0],
             "positives": above[leaf, best, 1],

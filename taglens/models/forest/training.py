@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from taglens.models.blocks import unpack
-from taglens.models.forest.bins import N_CELLS, grid_cells, quantile_edges
+from taglens.models.forest.bins import feature_edges, grid_cells
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.split_search import (
     SPLIT_SCHEMA,
@@ -46,23 +46,20 @@ def _divide(searches: list[Search], n_cells: int, settings: ForestSettings) -> l
 def _weigh_roots(
     blocks: DataFrame, forests: Sequence[Forest], settings: ForestSettings
 ) -> DataFrame:
-    """A row per forest: its bin `edges`, and the `rows` and `positives` in each tree's sample.
+    """A row per forest: the `rows` and `positives` in each tree's sample.
 
     A forest without a positive training row is left out.
     """
     per_tree = [(name, int, (settings.n_trees,)) for name in ("rows", "positives")]
-    tally = np.dtype([("seen", int), ("cells", int, N_CELLS), *per_tree])
+    tally = np.dtype([("seen", int), *per_tree])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = np.zeros(len(forests), tally)
         for block in unpack(batches):
-            on_grid = grid_cells(block.scores)
             for forest, sums in zip(forests, tallies):
                 is_train = ~forest.holdout.test_mask(block.tickets)
                 (positive,) = (is_train & (block.class_ids == forest.target)).nonzero()
                 sums["seen"] += len(positive)
-                # Held-out rows fall into the cell for 0, which has no say in the edges.
-                sums["cells"] += np.bincount(on_grid * is_train, minlength=N_CELLS)
                 for tree, sample in enumerate(settings.samples(forest)):
                     copies = settings.copies(block.tickets, sample) * is_train
                     sums["rows"][tree] += copies.sum(dtype=np.int32)
@@ -76,11 +73,10 @@ def _weigh_roots(
         parts = (cell.as_buffer() for batch in batches for cell in batch["tally"])
         (total,) = sum(np.frombuffer(part, int) for part in parts).view(tally)
         if total["seen"]:
-            edges = quantile_edges(total["cells"], settings.n_bins)
             samples = {name: [total[name]] for name in ("rows", "positives")}
-            yield pa.record_batch({"forest": [key[0].as_py()], "edges": [edges], **samples})
+            yield pa.record_batch({"forest": [key[0].as_py()], **samples})
 
-    schema = "forest long, edges array<long>, rows array<long>, positives array<long>"
+    schema = "forest long, rows array<long>, positives array<long>"
     tallied = blocks.mapInArrow(count, "forest long, tally binary")
     return tallied.groupBy("forest").applyInArrow(add_up, schema)
 
@@ -128,16 +124,16 @@ def train_forests(
 ) -> list[Forest]:
     """Grow trees for each of the given forests, on the rows outside its own holdout.
 
-    `blocks` comes from `cached_blocks` and is read `depth + 1` times. What is collected is one
-    row per node of the forests, however many rows there are.
+    `blocks` comes from `cached_blocks` and is read `depth + 2` times. What is collected is the
+    forests' bin edges and one row per node, however many rows there are.
     """
     forests = [replace(forest, trees=[]) for forest in forests]
-    edges = {}
     for found in _weigh_roots(blocks, forests, settings).collect():
-        edges[found.forest] = np.array(found.edges)
         for rows, positives in zip(found.rows, found.positives):
             forests[found.forest].trees.append({ROOT: Node(rows - positives, positives)})
     trees = [tree for forest in forests for tree in forest.trees]
+    holdouts = list(dict.fromkeys(forest.holdout for forest in forests if forest.trees))
+    edges = dict(zip(holdouts, feature_edges(blocks, holdouts, width, settings.n_bins)))
 
     for level in range(settings.depth):
         searches = list(plan_level(forests, edges, level, width, settings))

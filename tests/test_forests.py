@@ -3,13 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from taglens.functions.draws import Holdout
 from taglens.models import blocks
-from taglens.models.forest import studies, training
+from taglens.models.forest import bins, studies, training
 from taglens.models.forest.scoring import holdout_cases, predict
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.studies import fit_forests, one_per_target, train_per_class
@@ -84,6 +84,48 @@ def test_on_skewed_continuous_scores_held_out_areas_keep_up_with_sparks(spark):
         assert evaluate(ours) > 0.8
 
 
+@pytest.fixture(scope="module")
+def ranged():
+    """Rows with one tag each. A tag's scores have a range of their own, and its top is positive."""
+    random = np.random.default_rng(7)
+    tags, place = random.integers(0, 24, 24_000), random.random(24_000)
+    columns = {
+        "photo_id": np.arange(len(tags)),
+        "class_id": ((tags < 3) & (place > 0.55 + 0.1 * tags)).astype(int),
+        "score": 0.66 ** (tags + 1 - place),
+        "tag_ids": pa.array(tags[:, None].tolist(), pa.list_(pa.int32())),
+    }
+    return pa.table(columns)
+
+
+def test_edges_are_the_quantiles_of_each_features_training_rows(spark, ranged, monkeypatch):
+    monkeypatch.setattr(bins, "PARTITIONS_PER_COUNT", 2)
+    monkeypatch.setattr(bins, "ENTRIES_PER_STEP", 100)
+    rows = with_ticket(spark.createDataFrame(ranged), "photo_id").repartition(5)
+    holdouts = [Holdout.random(0.7, 1), Holdout.random(0, 1), Holdout()]
+    with blocks.cached_blocks(rows, 25) as indexed:
+        edges = bins.feature_edges(indexed, holdouts, 25, n_bins=9)
+    assert not edges[1].any() and not edges[:, 24].any() and not edges[..., 0].any()
+    for number in (0, 2):
+        trained = rows.where(~holdouts[number].is_test()).selectExpr("tag_ids[0] AS tag", "score")
+        for tag, own in trained.toPandas().groupby("tag"):
+            quantiles = np.quantile(own.score, np.arange(1, 8) / 8, method="inverted_cdf")
+            assert list(edges[number, tag, 1:]) == list(bins.grid_cells(quantiles))
+
+
+def test_on_features_with_their_own_ranges_held_out_areas_keep_up_with_sparks(spark, ranged):
+    rows = with_ticket(spark.createDataFrame(ranged), "photo_id")
+    (forest,) = fit_forests(rows, one_per_target([1]), 24, ForestSettings(feature_share=1))
+    is_test, vectors = forest.holdout.is_test(), with_sparse_features(rows, 24)
+    shape = {"numTrees": 3, "maxDepth": 4, "featureSubsetStrategy": "all", "seed": 42}
+    model = RandomForestClassifier(labelCol="class_id", **shape).fit(vectors.where(~is_test))
+    ours, theirs = predict(rows.where(is_test), [forest], 24), model.transform(vectors.where(is_test))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="class_id")
+    for area in ("areaUnderROC", "areaUnderPR"):
+        evaluate = evaluator.setMetricName(area).evaluate
+        assert evaluate(ours) > max(evaluate(theirs) - 0.02, 0.93)
+
+
 def test_stored_forests_give_the_same_votes_without_training(spark, odd_dir, tmp_path, monkeypatch):
     votes = forest_votes(spark, odd_dir, str(tmp_path), vocab_size=30).toArrow()
     monkeypatch.setattr(studies, "train_forests", None)
