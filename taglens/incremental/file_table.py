@@ -12,11 +12,11 @@ from taglens.operators.changes import (
     newer_than_stored,
     recency,
 )
-from taglens.sources.file_sets import PackedFiles, stored_in
+from taglens.sources.file_sets import PackedFiles
 from taglens.sources.folders import list_files, read_files
+from taglens.sources.path_table import PathTable
 from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
-from taglens.sources.versioned import VersionedTable, replacing
 
 SCHEMA = """
     path string, kind string, item_id string, modified_at timestamp, change_id bigint,
@@ -30,7 +30,7 @@ class FileTable:
     """
 
     def __init__(self, store: Store):
-        self.versions = VersionedTable(store.child("files"), SCHEMA, replacing("path", recency))
+        self.versions = PathTable(store.child("files"), SCHEMA, recency, "coalesce(n_bytes, 0)")
         self.invalid_changes = store.child("invalid_changes")
 
     def _write(self, rows: DataFrame) -> None:
@@ -52,9 +52,8 @@ class FileTable:
 
     def file_set(self, version: int) -> PackedFiles:
         """The files of a version, for a job that chooses which of them to read."""
-        merged, stored = self.versions.read_with_sources(version, stored_in())
-        current = merged.where("NOT is_deleted").select("path", "n_bytes", "content", "stored_in")
-        return PackedFiles(current, stored)
+        files = self.versions.files(version)
+        return PackedFiles(files.current.where("NOT is_deleted"), files.stored)
 
     def load_once(self, files: DataFrame) -> None:
         """Start the table from rows of (path, modified_at, content), unless it has been started."""

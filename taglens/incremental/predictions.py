@@ -20,8 +20,8 @@ from taglens.operators.classification import (
     classify,
     explode_predictions,
 )
+from taglens.sources.path_table import PathTable
 from taglens.sources.store import Store
-from taglens.sources.versioned import VersionedTable, replacing
 
 SCHEMA = f"""
     path string, modified_at timestamp, change_id bigint, digest string, loaded_digest string,
@@ -37,9 +37,7 @@ class PredictionTable:
 
     def __init__(self, store: Store, classifier: Classifier, k: int = TOP_K):
         store.claim({"model": classifier.fingerprint(), "k": k})
-        self.versions = VersionedTable(
-            store.child("predictions"), SCHEMA, replacing("path", recency)
-        )
+        self.versions = PathTable(store.child("predictions"), SCHEMA, recency)
         self.broken_images = store.child("broken_images")
         self.invalid_changes = store.child("invalid_changes")
         self.classifier = classifier

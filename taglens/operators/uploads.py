@@ -65,7 +65,7 @@ def join_images_tags(images: DataFrame, encoded: DataFrame) -> DataFrame:
     """Every pair of an image and an encoded tag file with equal `item_id`.
 
     Pass stored tables: Spark then broadcasts the tags if they are small, and otherwise splits an
-    item id that has very many files.
+    item id that has very many files. Pass the images' listing, so that their bytes stay in place.
     """
     return images.join(encoded, "item_id")
 

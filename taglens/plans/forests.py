@@ -25,6 +25,7 @@ from taglens.models.forest.training import train_forests
 from taglens.operators import archive, features
 from taglens.operators.classification import frequent_classes
 from taglens.plans.study import Study
+from taglens.sources.manifest import Inputs
 from taglens.sources.scratch import materialize
 from taglens.sources.store import Store
 from taglens.sources.tables import read_archive, read_table
@@ -44,6 +45,16 @@ def _observations(
     return features.with_ticket(rows, *split_by, seed=settings.seed)
 
 
+def _claim_archive(store: Store, data_dir: str, vocab_path: str | None, **settings) -> None:
+    """Record a run's settings and input, and refuse to resume one that had others."""
+    store.claim({"data_dir": data_dir, "vocab_path": vocab_path, **settings})
+    inputs = Inputs(store)
+    for name in ("photo_tags", "photo_scores"):
+        inputs.table(data_dir, name)
+    if vocab_path:
+        inputs.path("vocabulary", vocab_path)
+
+
 def _train_into(
     store: Store,
     data_dir: str,
@@ -52,13 +63,16 @@ def _train_into(
     vocab_path: str | None,
     settings: ForestSettings,
 ) -> DataFrame:
-    """Make the store a models folder, and return the observations that it was trained on."""
+    """Make the store a models folder unless it is one, and return its training observations."""
     spark, tags = store.spark, read_table(store.spark, data_dir, "photo_tags")
-    store.write("vocabulary", archive.archive_vocabulary(tags, vocab_size, vocab_path))
+    training = {"targets": list(targets), "vocab_size": vocab_size, "forest": settings}
+    _claim_archive(store, data_dir, vocab_path, **training)
+    store.resume("vocabulary", lambda: archive.archive_vocabulary(tags, vocab_size, vocab_path))
     rows = _observations(spark, data_dir, vocab_size, store.find("vocabulary"), settings)
-    rows = materialize(rows)
-    forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
-    store.write("models", trees.forest_table(spark, forests))
+    if not store.find("models"):
+        rows = materialize(rows)
+        forests = fit_forests(rows, one_per_target(targets), vocab_size, settings)
+        store.write("models", trees.forest_table(spark, forests))
     return rows
 
 
@@ -90,8 +104,8 @@ def frequent_class_forests(
     areas.
     """
     store = Store(spark, out_dir)
-    inputs = {"data_dir": data_dir, "vocab_path": vocab_path, "vocab_size": vocab_size}
-    store.claim(inputs | {"min_support": min_support, "forest": settings})
+    training = {"min_support": min_support, "vocab_size": vocab_size, "forest": settings}
+    _claim_archive(store, data_dir, vocab_path, **training)
     rows = store.resume(
         "observations", lambda: _observations(spark, data_dir, vocab_size, vocab_path, settings)
     )
@@ -178,6 +192,7 @@ def score_uploads(
     """
     forests, vocab_path, width = _open_models(spark, models_dir)
     study = Study(spark, data_dir, out_dir, vocab_path=vocab_path, vocab_size=width, **options)
+    study.inputs.path("forests", Store(spark, models_dir).find("models"))
 
     def vote() -> DataFrame:
         return scoring.predict(study.observations, forests, width, keep_features=True).select(

@@ -12,6 +12,8 @@ from taglens.models.byte_model import ByteModel
 from taglens.operators.uploads import keyed_images
 from taglens.plans.study import CLASS_TOTALS, Study
 from taglens.sources.file_sets import PackedFiles
+from taglens.sources.folders import list_files
+from taglens.sources.manifest import changes_since, with_digests
 from taglens.sources.store import Store
 from taglens.sources.tables import read_table
 
@@ -29,6 +31,47 @@ def ingest_files(
     return table.read().select("path", "kind", "item_id", "n_bytes", "content_md5")
 
 
+def compact_file_table(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the file table at `root` now, and list the files that only earlier versions read.
+
+    One row per such file, with its `path` below `root`, its time and its size. None is removed.
+    """
+    versions = FileTable(Store(spark, root)).versions
+    versions.compact()
+    return versions.obsolete_files().selectExpr("'files/' || path AS path", "modified_at", "n_bytes")
+
+
+def write_manifest(
+    spark: SparkSession, root: str, out_dir: str | None = None, pattern: str = "**"
+) -> DataFrame:
+    """Store a folder tree's manifest, for `detect_file_changes` to compare it with later.
+
+    One row per file, empty ones and strays too: its `path` below `root`, time, size and MD5.
+    """
+    store = Store(spark, out_dir)
+    store.claim({"pattern": pattern})
+    return store.write("manifest", with_digests(list_files(spark, root, pattern), root))
+
+
+def detect_file_changes(
+    spark: SparkSession,
+    root: str,
+    manifest_dir: str,
+    out_dir: str | None = None,
+    trust_stamps: bool = False,
+) -> DataFrame:
+    """Store what has changed in a folder tree, or in a copy of it, since `write_manifest`.
+
+    One row per `path` that was 'added', 'removed' or 'rewritten' with other bytes, with its
+    `old_md5` and `new_md5`. A moved file is one removal and one addition. With `trust_stamps`, a
+    file that still has its size and time is taken as unchanged and is not opened.
+    """
+    recorded = Store(spark, manifest_dir)
+    pattern = recorded.settings()["pattern"]
+    changes = changes_since(recorded.read("manifest"), root, pattern, trust_stamps)
+    return Store(spark, out_dir).write("file_changes", changes)
+
+
 def merge_file_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, rewritten and deleted files into the stored file table.
 

@@ -1,7 +1,7 @@
 """The study from raw files to models, as a chain of stored outputs."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce, wraps
 
@@ -23,9 +23,10 @@ from taglens.operators.ranking import cluster_by
 from taglens.operators.vocabulary import build_vocabulary, count_tags, read_vocabulary, with_tags
 from taglens.session import side_by_side
 from taglens.sources.file_sets import FileSet, FolderFiles, PackedFiles
-from taglens.sources.scratch import broadcast_if_small
+from taglens.sources.manifest import Inputs
+from taglens.sources.scratch import broadcast_if_small, materialize, release
 from taglens.sources.store import Store
-from taglens.sources.tables import read_label_file, read_table
+from taglens.sources.tables import read_label_file
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ CLASS_TOTALS = (
     "class_id", "name", "n_predictions", "is_frequent", "n_class_entries", "n_tag_entries"
 )
 
+INDEX_SCHEMA = """image_path string, content binary, tag_path string, item_id string,
+    tag_ids array<int>, positions array<int>"""
+
 
 @dataclass(frozen=True)
 class StudyOptions:
@@ -55,6 +59,10 @@ class StudyOptions:
     # A stored vocabulary, to number the tags as another study or a stored model does.
     vocab_path: str | None = None
     bytes_per_batch: int = defaults.BYTES_PER_BATCH
+    # On a restart, compare real files by their bytes and not by size and time. That reads them all.
+    verify_bytes: bool = False
+    # Jobs share an output folder only if they name the same purpose.
+    purpose: str = "study"
 
     vocab_size: int = defaults.VOCAB_SIZE
     top_k: int = defaults.TOP_K
@@ -82,7 +90,8 @@ class Study:
     """The study's outputs, each built on first use from those before it and stored in `out_dir`.
 
     An output that an earlier run finished in the same folder is reused, so a stopped study goes
-    on from its last finished outputs. The keyword arguments are `StudyOptions`.
+    on from its last finished outputs. It refuses to if any input has changed meanwhile. The keyword
+    arguments are `StudyOptions`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, **options):
@@ -94,23 +103,34 @@ class Study:
         # The size of a batch changes no result, so a restart may choose another.
         fixed = {"data_dir": data_dir, "classifier": given_model, "bytes_per_batch": None}
         self.store.claim(vars(self.options) | fixed)
+        self.inputs = Inputs(self.store, self.options.verify_bytes)
+        if self.options.file_table is not None:
+            self._file_table = FileTable(Store(spark, self.options.file_table))
+            if not self._file_table.is_loaded():
+                raise FileNotFoundError(f"{self.options.file_table} holds no file table")
+            self._version = self._file_table.versions.latest_version()
+            self.store.claim({"version": self._version}, topic="files")
 
     def _files(self, table: str, pattern: str | None) -> FileSet:
         if pattern is not None:
-            return FolderFiles.of(self.spark, self.data_dir, pattern)
+            return FolderFiles(self.data_dir, self.inputs.tree(table, self.data_dir, pattern))
         if self.options.file_table is None:
-            return PackedFiles.of(read_table(self.spark, self.data_dir, table))
-        stored = FileTable(Store(self.spark, self.options.file_table))
-        if not stored.is_loaded():
-            raise FileNotFoundError(f"{self.options.file_table} holds no file table")
-        version = stored.versions.latest_version()
-        self.store.claim({"version": version}, topic="files")
-        return stored.file_set(version)
+            return PackedFiles.of(self.inputs.table(self.data_dir, table))
+        return self._file_table.file_set(self._version)
 
     def _lines(self, table: str, path: str | None) -> DataFrame:
         if path is None:
-            return read_table(self.spark, self.data_dir, table)
-        return read_label_file(self.spark, path)
+            return self.inputs.table(self.data_dir, table)
+        return read_label_file(self.spark, self.inputs.path(table, path))
+
+    def with_contents(
+        self, files: FileSet, choose: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[DataFrame]:
+        """Filter or join the files' listing, and give the result with its bytes, batch by batch."""
+        chosen = materialize(choose(files.listing()))
+        for read_batch in files.in_batches(chosen, self.options.bytes_per_batch):
+            yield read_batch()
+        release(chosen)
 
     @cached_property
     def image_files(self) -> FileSet:
@@ -118,16 +138,20 @@ class Study:
         return self._files(self.options.image_table, self.options.image_pattern)
 
     @cached_property
-    def tag_files(self) -> FileSet:
-        """The files of the tag folders, strays included."""
-        return self._files("tag_files", self.options.tag_pattern)
+    def tag_files(self) -> DataFrame:
+        """A table with the tag files. If they have none of their own, one pass packs them in one."""
+        if self.options.tag_pattern is None and self.options.file_table is None:
+            return self.inputs.table(self.data_dir, "tag_files")
+        files = self._files("tag_files", self.options.tag_pattern)
+        batches = self.with_contents(files, uploads.keyed_tag_files)
+        return self.store.resume_batches("tag_files", batches, "path string, content binary")
 
     @cached_property
     def classifier(self) -> classification.Classifier:
         """The image model, which must be the one that any earlier run in this folder used."""
         model = self.options.classifier
         if model is None:
-            model = ByteModel.from_table(read_table(self.spark, self.data_dir, "model_weights"))
+            model = ByteModel.from_table(self.inputs.table(self.data_dir, "model_weights"))
         self.store.claim({"fingerprint": model.fingerprint()}, topic="model")
         return model
 
@@ -158,11 +182,12 @@ class Study:
         """(tag_id, tag, n, tag_bytes), counted over all tag files, with or without an image."""
         size = self.options.vocab_size
         if self.options.vocab_path:
-            stored = read_vocabulary(self.spark, self.options.vocab_path, size)
+            path = self.inputs.path("vocabulary", self.options.vocab_path)
+            stored = read_vocabulary(self.spark, path, size)
             spelling = "tag_bytes" if "tag_bytes" in stored.columns else "tag"
             vocabulary = stored.selectExpr("tag_id", f"binary({spelling}) AS tag", "n")
         else:
-            lines = uploads.tag_lines(self.tag_files.read(uploads.keyed_tag_files))
+            lines = uploads.tag_lines(self.tag_files)
             vocabulary = build_vocabulary(count_tags(lines), size)
         return vocabulary.withColumns({"tag": readable("tag"), "tag_bytes": F.col("tag")})
 
@@ -170,15 +195,21 @@ class Study:
     def encoded_tags(self) -> DataFrame:
         """Every tag file as vocabulary numbers."""
         by_bytes = self.vocabulary.selectExpr("tag_id", "tag_bytes AS tag")
-        return uploads.encode_tag_files(self.tag_files.read(uploads.keyed_tag_files), by_bytes)
+        return uploads.encode_tag_files(self.tag_files, by_bytes)
 
-    @output
+    @cached_property
     def index(self) -> DataFrame:
-        """Each pair of an image and a tag file, with the image's bytes and the encoded tags."""
-        paired = self.image_files.read(
-            lambda files: uploads.join_images_tags(uploads.keyed_images(files), self.encoded_tags)
-        )
-        return paired.selectExpr("path AS image_path", "content", *self.encoded_tags.columns)
+        """Each pair of an image and a tag file, with the image's bytes and the encoded tags.
+
+        Only paths are joined. The pairs then go to the bytes, which are copied where they are read.
+        """
+
+        def pair(files: DataFrame) -> DataFrame:
+            return uploads.join_images_tags(uploads.keyed_images(files), self.encoded_tags)
+
+        batches = self.with_contents(self.image_files, pair)
+        named = (batch.withColumnRenamed("path", "image_path") for batch in batches)
+        return self.store.resume_batches("index", named, INDEX_SCHEMA)
 
     @cached_property
     def classified_images(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Files that are chosen by their paths first and read afterwards, so that no bytes are shuffled."""
+"""Files that are chosen and joined by their paths first and read last, so no bytes are shuffled."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -6,16 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taglens.sources.folders import list_files, read_files
+from taglens.sources.folders import read_files
+from taglens.sources.scratch import materialize, row_bytes
 
-# Bounds the keys that are broadcast to pick a batch out of a table, at eight bytes each.
-MAX_FILES_PER_BATCH = 2_000_000
+# Bounds the rows that are broadcast to pick a batch out of a table.
+MAX_SENT_BYTES = 128 * 2**20
 
-# Filters or joins rows of files, without looking at their content.
-Choice = Callable[[DataFrame], DataFrame]
 Batch = Callable[[], DataFrame]
 
 
@@ -25,43 +24,34 @@ class FileSet(Protocol):
     def listing(self) -> DataFrame:
         """A row per file with its `path`, `n_bytes` and whatever else locates it."""
 
-    def read(self, choose: Choice) -> DataFrame:
-        """The chosen rows, with each file's `content`."""
-
     def in_batches(self, chosen: DataFrame, max_bytes: int) -> list[Batch]:
-        """Stored rows of the listing, as functions that each read about `max_bytes` at most."""
+        """Functions that each give some chosen rows with their `content`, about `max_bytes` of it.
+
+        `chosen` is a stored table of rows of the listing, which may repeat and have more columns.
+        """
 
 
 @dataclass(frozen=True)
 class FolderFiles:
-    """Real files. Those that are not chosen are never opened."""
+    """Real files below `root`, as `list_files` found them. Only chosen ones are ever opened."""
 
     root: str
     files: DataFrame
 
-    @classmethod
-    def of(cls, spark: SparkSession, root: str, pattern: str) -> Self:
-        """The files under a folder that match a glob."""
-        return cls(root, list_files(spark, root, pattern))
-
     def listing(self) -> DataFrame:
         """The files as listed."""
         return self.files
 
-    def read(self, choose: Choice) -> DataFrame:
-        """Choose from the listing, then open the files."""
-        return read_files(choose(self.files), self.root)
-
     def in_batches(self, chosen: DataFrame, max_bytes: int) -> list[Batch]:
-        """Deal the files into batches by a hash of their path."""
+        """Deal the rows into batches by a hash."""
         (n_bytes,) = chosen.selectExpr("coalesce(sum(greatest(n_bytes, 1)), 0)").first()
         n_batches = math.ceil(n_bytes / max_bytes)
         shares = (_share(chosen, number, n_batches) for number in range(n_batches))
         return [partial(read_files, share, self.root) for share in shares]
 
 
-def _share(files: DataFrame, number: int, n_shares: int) -> DataFrame:
-    return files.where(F.pmod(F.xxhash64("path", F.lit(n_shares)), n_shares) == number)
+def _share(rows: DataFrame, number: int, n_shares: int) -> DataFrame:
+    return rows.where(F.pmod(F.xxhash64(*rows.columns, F.lit(n_shares)), n_shares) == number)
 
 
 def stored_in() -> Column:
@@ -86,25 +76,34 @@ class PackedFiles:
         """The files and the table file that each is `stored_in`."""
         return self.current.select("path", "n_bytes", "stored_in")
 
-    def read(self, choose: Choice) -> DataFrame:
-        """Choose from the table itself. A join with a large table then does move the bytes."""
-        return choose(self.current.drop("stored_in"))
-
     def in_batches(self, chosen: DataFrame, max_bytes: int) -> list[Batch]:
-        """Each batch scans only its own table files, and keeps the rows whose keys it was sent."""
-        key = F.xxhash64("stored_in", "path")
+        """Bring the chosen rows to the bytes, with the table's own files as buckets.
 
-        def read_batch(table_files: list[str], number: int, n_shares: int) -> DataFrame:
-            is_here = F.col("stored_in").isin(table_files)
-            keys = _share(chosen.where(is_here), number, n_shares).select(key.alias("key"))
-            return self.stored.where(is_here).join(F.broadcast(keys), key == keys.key, "left_semi")
-
-        cost = F.greatest("n_bytes", F.lit(math.ceil(max_bytes / MAX_FILES_PER_BATCH)))
+        A batch scans only its own table files, and is sent only the rows that belong there. It ends
+        before those exceed `MAX_SENT_BYTES`; a file that is wanted more often is scanned in shares.
+        """
+        sent_share = row_bytes(chosen.drop("stored_in")) / MAX_SENT_BYTES
+        cost = F.greatest("n_bytes", F.ceil(sent_share * max_bytes))
         # One row per table file, of which Spark holds a list in this process anyway.
         costs = sorted(chosen.groupBy("stored_in").agg(F.sum(cost)).collect())
+        runs = list(_fill(costs, max_bytes))
+        if runs[1:]:
+            # In the order of the table files, a batch can skip the rows of all the others.
+            in_order = chosen.repartitionByRange("stored_in", F.xxhash64(*chosen.columns))
+            chosen = materialize(in_order.sortWithinPartitions("stored_in"))
+        stored = self.stored.drop(*chosen.drop("path", "stored_in").columns)
+
+        def read_batch(table_files: list[str], number: int, n_shares: int) -> DataFrame:
+            def here(rows: DataFrame) -> DataFrame:
+                own = rows.where(F.col("stored_in").isin(table_files))
+                return own.withColumn("bucket", F.xxhash64("stored_in")).drop("stored_in")
+
+            sent = F.broadcast(here(_share(chosen, number, n_shares)))
+            return here(stored).join(sent, ["bucket", "path"]).drop("bucket")
+
         return [
             partial(read_batch, table_files, number, n_shares)
-            for table_files, n_shares in _fill(costs, max_bytes)
+            for table_files, n_shares in runs
             for number in range(n_shares)
         ]
 

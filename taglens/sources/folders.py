@@ -2,161 +2,94 @@
 
 Spark's `binaryFile` source leaves out empty files and names that begin with `_` or `.`, and it
 holds the whole listing in one process. Here the listing is a DataFrame, so it can be of any size
-and can be narrowed, say to the files not yet stored, before a single byte is read. Tasks reach the
-files through `pyarrow.fs`, which covers mounted folders, HDFS, S3, GCS and Azure.
+and can be narrowed, say to the files not yet stored, before a single byte is read.
+
+Tasks reach the files through Hadoop with the session's settings and credentials, so whatever Spark
+can open will do. Even a single folder is streamed from the store's paged listing and never held.
 """
 
 import glob
-import os
-import re
-from collections import deque
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
-
-import pyarrow as pa
-from pyarrow import fs
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from taglens import jvm
 from taglens.sources import hadoop
 from taglens.sources.scratch import measure
 
-# An entry without `n_bytes` is work for the next pass: a folder to list or a file to describe.
-ENTRY_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, is_folder boolean"
+# An entry without `n_bytes` is work for the next pass: a folder to list or a name to describe.
+ENTRY_SCHEMA = "path string, is_folder boolean, micros bigint, n_bytes bigint"
 
 # A task lists this many subfolders beyond those it was given, and hands the rest back.
 SUBFOLDERS_PER_TASK = 256
 
-# A folder is listed in pages. Its task describes the first, and hands the other names back.
+# A mounted folder lists only names. Its task describes so many, and hands the others back.
 ENTRIES_PER_PAGE = 10_000
 
 # Reading is divided by bytes, with a charge per file for the cost of opening it.
 BYTES_PER_TASK = 256 * 2**20
 BYTES_PER_OPEN = 16 * 2**10
-BYTES_PER_BATCH = 32 * 2**20
-
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path within it for a qualified Hadoop path."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.strip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+# A task reads this many files at once, and starts no further one while so many bytes are waiting.
+FILES_AT_ONCE = 16
+BYTES_AHEAD = 32 * 2**20
 
 
-def _glob_regex(*patterns: str) -> re.Pattern:
-    translated = (glob.translate(each, recursive=True, include_hidden=True) for each in patterns)
-    return re.compile("|".join(translated))
+def _glob_regex(*patterns: str) -> str:
+    return "|".join(glob.translate(each, recursive=True, include_hidden=True) for each in patterns)
 
 
-def _describe(path: str, info: fs.FileInfo | None, is_folder: bool = False) -> dict:
-    known = {"modified_at": info.mtime, "n_bytes": info.size} if info and not is_folder else {}
-    return {"path": path, "is_folder": is_folder, **known}
+def _tree(spark: SparkSession, root: str) -> tuple:
+    return hadoop.qualified(spark, root), hadoop.settings_for_tasks(spark)
 
 
-def _children(
-    file_system: fs.FileSystem, folder: str
-) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
-    """Each entry's name, whether it is a folder, and its description if that came for free.
-
-    A mounted folder is streamed. For other stores, Arrow offers only a whole listing.
-    """
-    if isinstance(file_system, fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            for entry in entries:
-                if entry.is_dir() or entry.is_file():
-                    yield entry.name, entry.is_dir(), None
-    else:
-        for info in file_system.get_file_info(fs.FileSelector(folder)):
-            yield info.base_name, not info.is_file, info
-
-
-def _walk(
-    uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    """Describe the given files, and list the given folders and an allowance of subfolders."""
-    file_system, root = open_file_system(uri)
+def _walk(pending: DataFrame, root: str, pattern: str, allowance: int) -> DataFrame:
+    """Describe the given names, and list the given folders and an allowance of subfolders."""
     steps = pattern.split("/")
-    wanted_file = _glob_regex(pattern)
-    wanted_folder = _glob_regex(*("/".join(steps[: depth + 1]) for depth in range(len(steps))))
-    queue = deque()
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        if entry["is_folder"]:
-            queue.append(entry["path"])
-        elif (info := file_system.get_file_info(f"{root}/{entry['path']}")).is_file:
-            yield _describe(entry["path"], info)
-    while queue:
-        folder = queue.popleft()
-        for place, (name, is_folder, info) in enumerate(_children(file_system, f"{root}/{folder}")):
-            path = f"{folder}/{name}" if folder else name
-            if not (wanted_folder if is_folder else wanted_file).match(path):
-                continue
-            if is_folder and allowance:
-                allowance -= 1
-                queue.append(path)
-                continue
-            if not (is_folder or info) and place < ENTRIES_PER_PAGE:
-                info = file_system.get_file_info(f"{root}/{path}")
-            yield _describe(path, info, is_folder)
-
-
-def _walk_in_pages(
-    uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    kinds = pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.bool_()
-    schema = pa.schema(zip(("path", "modified_at", "n_bytes", "is_folder"), kinds))
-    for page in batched(_walk(uri, pattern, allowance, batches), ENTRIES_PER_PAGE):
-        yield pa.RecordBatch.from_pylist(page, schema)
+    on_the_way = ("/".join(steps[: depth + 1]) for depth in range(len(steps)))
+    choice = _glob_regex(pattern), _glob_regex(*on_the_way), allowance, ENTRIES_PER_PAGE
+    arguments = *_tree(pending.sparkSession, root), *choice
+    return jvm.map_partitions(pending, "Folders$Walk", arguments, StructType.fromDDL(ENTRY_SCHEMA))
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
     """(path, modified_at, n_bytes) of the files whose path relative to `root` matches a glob.
 
     `*` stays within a folder and `**` spans any number of them. The tree is walked in passes,
-    each of which spreads the folders still unlisted, and the files of a huge one, over the cluster.
+    each of which spreads the folders still unlisted, and the names of a huge one, over the cluster.
     """
     if not hadoop.exists(spark, root):
         raise FileNotFoundError(root)
-    walk = partial(_walk_in_pages, hadoop.qualified(spark, root), pattern)
     pending, allowance = spark.sql("SELECT '' AS path, true AS is_folder"), 0
     files = None
     while True:
-        walked = pending.mapInArrow(partial(walk, allowance), ENTRY_SCHEMA)
+        walked = _walk(pending, root, pattern, allowance)
         entries, n_pending = measure(walked, "count_if(n_bytes IS NULL)")
-        found = entries.where("n_bytes IS NOT NULL").drop("is_folder")
-        files = found if files is None else files.unionByName(found)
+        found = entries.where("n_bytes IS NOT NULL")
+        files = found if files is None else files.union(found)
         if not n_pending:
-            return files
+            return files.selectExpr("path", "timestamp_micros(micros) AS modified_at", "n_bytes")
         pending = entries.where("n_bytes IS NULL").select("path", "is_folder")
         pending = pending.repartition(spark.sparkContext.defaultParallelism, "path")
         allowance = SUBFOLDERS_PER_TASK
 
 
-def _read_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_file_system(uri)
-    for batch in batches:
-        contents, n_bytes = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), start=1):
-            with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                contents.append(stream.read())
-            n_bytes += len(contents[-1])
-            if n_bytes >= BYTES_PER_BATCH or end == batch.num_rows:
-                yield (
-                    batch.slice(end - len(contents), len(contents))
-                    .append_column("n_bytes", pa.array(map(len, contents), pa.int64()))
-                    .append_column("content", pa.array(contents, pa.binary()))
-                )
-                contents, n_bytes = [], 0
-
-
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add the unchanged bytes to rows of `list_files`, evenly spread whatever their folder."""
+    """Add the unchanged bytes to rows of `list_files`, evenly spread whatever their folder.
+
+    A small file costs mostly the wait for the store's answer, so each task overlaps its reads.
+    """
     spark = listing.sparkSession
     cost = listing.selectExpr(f"sum(n_bytes + {BYTES_PER_OPEN})").first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, cost // BYTES_PER_TASK)
-    spread = listing.drop("n_bytes").repartition(n_tasks, "path")
-    schema = f"{spread.schema.toDDL()}, n_bytes bigint, content binary"
-    return spread.mapInArrow(partial(_read_contents, hadoop.qualified(spark, root)), schema)
+    located = listing.select("path", "n_bytes", *listing.drop("path", "n_bytes").columns)
+    spread = located.repartition(n_tasks, *located.columns)
+    schema = spread.withColumn("content", F.expr("binary(NULL)")).schema
+    arguments = *_tree(spark, root), FILES_AT_ONCE, BYTES_AHEAD
+    files = jvm.map_partitions(spread, "Folders$Read", arguments, schema)
+    as_read = files.withColumn("n_bytes", F.length("content").cast("bigint"))
+    return as_read.select(*listing.columns, "content")
 
 
 def scan_files(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:

@@ -8,9 +8,18 @@ from pyspark.sql import SparkSession
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def settings_for_tasks(spark: SparkSession):
+    """The Hadoop settings that Spark's own readers use, in a form that can go to the executors."""
+    return spark._jvm.org.apache.spark.util.SerializableConfiguration(_settings(spark))
+
+
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_settings(spark)), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:

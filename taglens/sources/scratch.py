@@ -125,14 +125,18 @@ def _n_bytes(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each of the rows takes in memory."""
+    return sum(_n_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+
+
 def _materialize_and_size(
     rows: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
 ) -> tuple[DataFrame, bool]:
     """The rows, computed once and stored, and whether they are within both limits."""
     max_rows = SMALL_ROWS if max_rows is None else max_rows
     max_bytes = SMALL_BYTES if max_bytes is None else max_bytes
-    row_bytes = sum(_n_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    stored, n_rows, n_bytes = measure(rows, "count(*)", F.sum(row_bytes))
+    stored, n_rows, n_bytes = measure(rows, "count(*)", F.sum(row_bytes(rows)))
     return stored, n_rows <= max_rows and n_bytes <= max_bytes
 
 

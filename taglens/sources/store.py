@@ -3,14 +3,14 @@
 import hashlib
 import itertools
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from taglens.sources import hadoop
-from taglens.sources.scratch import new_folder
+from taglens.sources.scratch import literal_table, new_folder
 
 FINISHED_MARKER = "_SUCCESS"
 RETRY_SUFFIX = ".retry-"
@@ -66,16 +66,33 @@ class Store:
         """The rows of all finished tables, for a store that holds the parts of one table."""
         return self.spark.read.schema(schema).parquet(*self.finished().values())
 
-    def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Store a new table and return it as read back."""
+    def _next_attempt(self, name: str) -> str:
         if self.find(name):
             raise FileExistsError(f"{self.folder} already holds the table {name!r}")
         retries = (f"{name}{RETRY_SUFFIX}{number}" for number in itertools.count(1))
         paths = map(self.path, itertools.chain([name], retries))
-        path = next(path for path in paths if not hadoop.exists(self.spark, path))
+        return next(path for path in paths if not hadoop.exists(self.spark, path))
+
+    def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Store a new table and return it as read back."""
+        path = self._next_attempt(name)
         rows.write.option(hadoop.MARKER_OPTION, "true").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def resume_batches(self, name: str, batches: Iterable[DataFrame], schema: str) -> DataFrame:
+        """A table that takes one Spark job per batch, and is finished only after the last.
+
+        If an earlier run finished it, `batches` is not even begun.
+        """
+        if not self.find(name):
+            path, fields = self._next_attempt(name), StructType.fromDDL(schema)
+            for rows in batches:
+                rows.to(fields).write.option(hadoop.MARKER_OPTION, "false").parquet(path, "append")
+            if not hadoop.exists(self.spark, path):
+                return self.write(name, literal_table(self.spark, [], schema))
+            hadoop.write_text(self.spark, f"{path}/{FINISHED_MARKER}", "")
+        return self.read(name, schema)
+
     def write_part(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next part of the table that `read_all` reads."""
         numbers = (int(name.removeprefix(PART_PREFIX)) for name, _ in self.each_finished())
@@ -89,6 +106,11 @@ class Store:
         present = hadoop.list_names(self.spark, self.folder)
         return [each for each in present if each.startswith(f"_{topic}-")]
 
+    def topics(self) -> list[str]:
+        """What runs have recorded here with `claim`."""
+        present = hadoop.list_names(self.spark, self.folder)
+        return [each[1:].rpartition("-")[0] for each in present if each.endswith(".json")]
+
     def is_claimed(self) -> bool:
         """Whether a run has recorded its settings here."""
         return bool(self._claims("settings"))

@@ -34,9 +34,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema. Fails at once if the table is missing."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,12 @@
 """A stored table that takes updates without being rewritten for each one."""
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taglens.sources.scratch import broadcast_if_small
 from taglens.sources.store import Store
 
 # Folds the rows of later updates into the rows of a snapshot.
@@ -17,19 +17,6 @@ UPDATE = "update"
 WHOLE = "whole"
 
 
-def replacing(key: str, recency: Callable[[], Column]) -> Merge:
-    """Updates replace the stored row of their key; among updates the most recent one wins."""
-
-    def merge(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-        # Each update holds a key once, so a window holds at most one row per update.
-        age = F.row_number().over(Window.partitionBy(key).orderBy(recency().desc()))
-        latest = updates.withColumn("age", age).where("age = 1").drop("age")
-        untouched = snapshot.join(broadcast_if_small(updates.select(key)), key, "left_anti")
-        return untouched.unionByName(latest)
-
-    return merge
-
-
 def combining(keys: Sequence[str], aggregates: Mapping[str, Callable[[str], Column]]) -> Merge:
     """Updates are partial aggregates; each column is combined by its own function."""
 
@@ -40,41 +27,35 @@ def combining(keys: Sequence[str], aggregates: Mapping[str, Callable[[str], Colu
     return merge
 
 
-def _name(version: int, kind: str) -> str:
+def folder_name(version: int, kind: str) -> str:
+    """The name of one of a version's folders."""
     return f"{version:08d}-{kind}"
 
 
-class VersionedTable:
-    """Numbered updates, which are merged when the table is read.
-
-    Writing a version costs only its own rows. After every `snapshot_every` updates the whole
-    table is stored as well, and reads start from there. A version exists completely or not at
-    all. Old versions stay readable until someone removes the folders before the last snapshot.
-    """
+class Versions(ABC):
+    """Numbered updates. Writing one costs only its own rows, and it exists whole or not at all."""
 
-    def __init__(self, store: Store, schema: str, merge: Merge, snapshot_every: int = 32):
+    def __init__(self, store: Store, schema: str):
         self.store = store
         self.schema = schema
-        self.merge = merge
-        self.snapshot_every = snapshot_every
 
-    def _chain(self, version: int | None) -> list[str]:
-        """The last full copy of the table, then the updates since. The first update is a copy."""
-        chain = []
+    def _folders(self, version: int | None) -> Iterator[tuple[int, str, str]]:
+        """The number, kind and path of each finished folder up to a version, newest first."""
         for name, path in self.store.each_finished():
             number, kind = name.split("-")
             if version is None or int(number) <= version:
-                chain.insert(0, path)
-                if kind == WHOLE:
-                    break
-        return chain
+                yield int(number), kind, path
 
     def _scan(self, paths: Sequence[str], *extra: Column) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(*paths).select("*", *extra)
 
+    @abstractmethod
+    def _tidy(self, version: int) -> None:
+        """Keep the table quick to read, now that it has a new version."""
+
     def latest_version(self) -> int:
         """The number of the newest version, or -1 if nothing is stored yet."""
-        return next((int(name.split("-")[0]) for name, _ in self.store.each_finished()), -1)
+        return next((number for number, _, _ in self._folders(None)), -1)
 
     def has_version(self, version: int) -> bool:
         """Whether the table has reached a version."""
@@ -82,27 +63,44 @@ class VersionedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows of one update."""
-        return self._scan([self.store.find(_name(version, UPDATE))])
+        return self._scan([self.store.find(folder_name(version, UPDATE))])
+
+    def update(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add a version with at most one row per key. Repeating a stored version does nothing."""
+        latest = self.latest_version()
+        version = latest + 1 if version is None else version
+        if version > latest:
+            self.store.write(folder_name(version, UPDATE), rows.to(StructType.fromDDL(self.schema)))
+            self._tidy(version)
+
+
+class VersionedTable(Versions):
+    """Updates of running totals, which are merged when the table is read.
+
+    After every `snapshot_every` updates the totals are stored as well, and reads start from there.
+    Old versions stay readable until someone removes the folders before the last snapshot.
+    """
 
-    def _merged(self, chain: Sequence[str], *extra: Column) -> DataFrame:
-        rows = self._scan(chain[:1], *extra)
-        return self.merge(rows, self._scan(chain[1:], *extra)) if chain[1:] else rows
+    def __init__(self, store: Store, schema: str, merge: Merge, snapshot_every: int = 32):
+        super().__init__(store, schema)
+        self.merge = merge
+        self.snapshot_every = snapshot_every
+
+    def _chain(self, version: int | None) -> list[str]:
+        """The last full copy of the table, then the updates since. The first update is a copy."""
+        chain = []
+        for _, kind, path in self._folders(version):
+            chain.insert(0, path)
+            if kind == WHOLE:
+                break
+        return chain
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
-        return self._merged(self._chain(version))
-
-    def read_with_sources(self, version: int, *extra: Column) -> tuple[DataFrame, DataFrame]:
-        """A version and the stored rows it is merged from, both with `extra` scan columns."""
         chain = self._chain(version)
-        return self._merged(chain, *extra), self._scan(chain, *extra)
+        rows = self._scan(chain[:1])
+        return self.merge(rows, self._scan(chain[1:])) if chain[1:] else rows
 
-    def update(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add a version with at most one row per key. Repeating a stored version does nothing."""
-        latest = self.latest_version()
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        self.store.write(_name(version, UPDATE), rows.to(StructType.fromDDL(self.schema)))
+    def _tidy(self, version: int) -> None:
         if len(self._chain(version)) > self.snapshot_every:
-            self.store.write(_name(version, WHOLE), self.read(version))
+            self.store.write(folder_name(version, WHOLE), self.read(version))

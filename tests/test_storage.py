@@ -3,7 +3,6 @@
 import os
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from taglens.plans.maintenance import ingest_files
 from taglens.sources import folders, hadoop, part_log
 from taglens.sources.scratch import materialize, shared_folder
 from taglens.sources.store import Store
-from taglens.sources.versioned import VersionedTable, combining, replacing
+from taglens.sources.versioned import VersionedTable, combining
 from tests.helpers import rows_of
 from tests.odd_tables import file_rows, write_files
 
@@ -58,21 +57,14 @@ def test_a_new_part_checks_only_the_last_finished_one(spark, tmp_path, monkeypat
     assert rows_of(store.read_all("id long")) == [(number,) for number in range(5)]
 
 
-@pytest.mark.parametrize(
-    ("merge", "expected"),
-    [
-        (combining(["key"], {"n": F.sum}), [(0, 6), (1, 4)]),
-        (replacing("key", lambda: F.col("n")), [(0, 4), (1, 3)]),
-    ],
-)
-def test_versions_merge_across_snapshots(spark, tmp_path, merge, expected):
-    store = Store(spark, str(tmp_path))
+def test_versions_merge_across_snapshots(spark, tmp_path):
+    store, merge = Store(spark, str(tmp_path)), combining(["key"], {"n": F.sum})
     table = VersionedTable(store, "key int, n bigint", merge, snapshot_every=3)
     assert table.latest_version() == -1 and table.read().isEmpty()
     for version in (0, 1, 1, 2, 3, 4):
         table.update(spark.sql(f"SELECT {version % 2} AS key, {version} AS n"), version)
     assert (tmp_path / "00000003-whole").exists()
-    assert rows_of(table.read()) == expected
+    assert rows_of(table.read()) == [(0, 6), (1, 4)]
     assert rows_of(table.read(version=1)) == [(0, 0), (1, 1)]
 
 
@@ -99,7 +91,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_scan_finds_every_file_in_as_many_passes_as_it_takes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "SUBFOLDERS_PER_TASK", 1)
-    monkeypatch.setattr(folders, "BYTES_PER_BATCH", 3)
+    monkeypatch.setattr(folders, "BYTES_AHEAD", 3)
     root = write_files(tmp_path / "the tree", file_rows(AWKWARD_FILES))
     assert dict(rows_of(folders.scan_files(spark, root), "path", "content")) == AWKWARD_FILES
 
@@ -107,10 +99,8 @@ def test_a_scan_finds_every_file_in_as_many_passes_as_it_takes(spark, tmp_path,
 def test_a_flat_folder_is_listed_in_pages_and_described_elsewhere(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 10)
     root = write_files(tmp_path, file_rows({f"im{n}.jpg": bytes(n) for n in range(35)}))
-    top = pa.record_batch({"path": [""], "is_folder": [True]})
-    pages = list(folders._walk_in_pages(f"file:{root}", "*", 0, iter([top])))
-    undescribed = [(len(page), page["n_bytes"].null_count) for page in pages]
-    assert undescribed == [(10, 0), (10, 10), (10, 10), (5, 5)]
+    entries = folders._walk(spark.sql("SELECT '' AS path, true AS is_folder"), root, "*", 0)
+    assert entries.selectExpr("count(*)", "count(n_bytes)").first() == (35, 10)
     listed = rows_of(folders.list_files(spark, root), "n_bytes", "path")
     assert listed == [(n, f"im{n}.jpg") for n in range(35)]
 
