@@ -1,8 +1,8 @@
-"""Nearest neighbours by cosine, among classes and among tags.
+"""Nearest neighbours among classes, among tags and among pictures.
 
-Profiles are compared within *blocks*, and every block is cut into tiles of bounded size. A task
-multiplies two tiles and passes on only the best few neighbours of each profile, so pairs are
-never turned into rows and a hot block spreads over as many tasks as it needs.
+Classes are few, and are compared exactly: a task multiplies two tiles of their profiles and passes
+on only the best few neighbours of each, so pairs are never turned into rows. Tags and pictures grow
+with the data, and are searched by `neighbours`.
 """
 
 import numpy as np
@@ -14,7 +14,7 @@ from taglens.defaults import SHOWN_SCORE
 from taglens.functions.batches import list_entries, list_lengths, sparse_product, top_positive
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, with_total
-from taglens.operators.blocking import around_centres
+from taglens.operators.neighbours import Neighbours, nearest_neighbours
 from taglens.session import shuffle_partitions
 from taglens.sources.scratch import broadcast_if_small, materialize
 
@@ -127,17 +127,54 @@ def similar_tags(
     k: int,
     min_photos: int = 5,
     min_score: float = SHOWN_SCORE,
-    blocks_per_tag: int = 5,
+    min_recall: float = 0.95,
 ) -> DataFrame:
     """(tag, neighbour, cosine): near neighbours by the classes shown on a tag's photos.
 
-    Two tags are compared only if they share a block of `blocking.around_centres`. Raising
-    `blocks_per_tag` finds more of the true neighbours. The cosines themselves are always exact.
+    The search goes on until it finds `min_recall` of the true neighbours of a sample of the tags.
+    The cosines themselves are always exact.
     """
     entries = (
         tag_class_counts(tags, shown_classes(scores, min_score))
         .where(F.col("n_tag") >= min_photos)
         .selectExpr("tag AS node", "class_id AS dim", "n_both AS weight")
     )
-    members = around_centres(unit_profiles(entries), blocks_per_tag)
-    return nearest_by_cosine(members, k).selectExpr("node AS tag", "neighbour", "cosine")
+    found = nearest_neighbours(unit_profiles(entries), k, min_recall=min_recall, on_sphere=True)
+    cosines = found.pairs.selectExpr("node AS tag", "neighbour", "1 - squared / 2 AS cosine")
+    # Rounding leaves a trace of a cosine between profiles that share no class.
+    return cosines.where("cosine > 1e-13")
+
+
+def similar_pictures(features: DataFrame, k: int, min_recall: float = 0.95) -> Neighbours:
+    """The search among rows of (path, features); its pairs have a `neighbour_path` and `distance`."""
+    dims = "sequence(1, size(features)) AS dims"
+    points = features.selectExpr("path AS node", dims, "features AS weights")
+    found = nearest_neighbours(points, k, min_recall=min_recall)
+    columns = "node AS path", "rank", "neighbour AS neighbour_path", "sqrt(squared) AS distance"
+    return found._replace(pairs=found.pairs.selectExpr(*columns))
+
+
+def count_shared_tags(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add `n_shared_tags` to rows with an `item_id` and an `other_item`, from (item_id, tag) rows.
+
+    Only the tags of the item with fewer are looked up, so one with very many is no burden.
+    """
+    tags = materialize(lines.select("item_id", "tag").distinct())
+    sizes = materialize(tags.groupBy("item_id").agg(F.count("*").alias("n")))
+    items = ["item_id", "other_item"]
+    sized = materialize(
+        materialize(pairs.select(items).distinct())
+        .join(sizes, "item_id")
+        .join(sizes.toDF("other_item", "other_n"), "other_item")
+    )
+    sides = "if(n < other_n, array(item_id, other_item), array(other_item, item_id))"
+    shared = (
+        sized.where("item_id != other_item")
+        .selectExpr(*items, f"{sides}[0] AS smaller", f"{sides}[1] AS larger")
+        .join(tags.toDF("smaller", "tag"), "smaller")
+        .join(tags.toDF("larger", "tag"), ["larger", "tag"], "left_semi")
+        .groupBy(items)
+        .agg(F.count("*").alias("n_shared_tags"))
+        .union(sized.where("item_id = other_item").select(*items, "n"))
+    )
+    return pairs.join(materialize(shared), items, "left").fillna({"n_shared_tags": 0})

@@ -66,12 +66,12 @@ def approx_probability_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_tags(
-    spark: SparkSession, data_dir: str, k: int = 5, blocks_per_tag: int = 5
+    spark: SparkSession, data_dir: str, k: int = 5, min_recall: float = 0.95
 ) -> DataFrame:
     """Find tags that mean the same in pictures, such as translations and spelling variants.
 
     Up to `k` rows per tag that has at least five photos showing a class: a `neighbour` and their
-    exact `cosine`. A few percent of the true nearest neighbours may be missed.
+    exact `cosine`. About `min_recall` or more of the true nearest neighbours are found.
     """
     tags, scores = read_archive(spark, data_dir)
-    return similarity.similar_tags(tags, scores, k, blocks_per_tag=blocks_per_tag)
+    return similarity.similar_tags(tags, scores, k, min_recall=min_recall)

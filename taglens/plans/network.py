@@ -5,20 +5,28 @@ A network is given as its id in the table `networks`, as the path of an ONNX fil
 another table, a file pattern or a file table.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taglens.functions.files import IMAGE, item_id
 from taglens.models.onnx_network import OnnxNetwork
-from taglens.operators.classification import compare_models
-from taglens.operators.uploads import keyed_images
+from taglens.operators.classification import compare_models, output_vectors
+from taglens.operators.similarity import count_shared_tags, similar_pictures
+from taglens.operators.uploads import keyed_images, tag_lines
 from taglens.plans.study import Study
-from taglens.sources.store import Store
+from taglens.sources.scratch import literal_table
 from taglens.sources.tables import read_table
 
 Network = int | str | OnnxNetwork
 
-NETWORK_SETTINGS = ("input_name", "output_name", "layout", "side", "mean", "std", "gives_logits")
+NETWORK_SETTINGS = (
+    *("input_name", "output_name", "layout", "side", "mean", "std", "gives_logits"),
+    *("batch_size", "region_bytes", "max_pixels"),
+)
+
+IMAGE_SCHEMA = "path string, item_id string, content binary"
 
 
 def _load(spark: SparkSession, data_dir: str, network: Network) -> OnnxNetwork:
@@ -39,6 +47,17 @@ def _study(
     return Study(spark, data_dir, out_dir, classifier=classifier, **options)
 
 
+def _on_all_images(study: Study, name: str, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what a model makes of every image, quarantine the unreadable ones and give the rest."""
+    nothing = literal_table(study.spark, [], IMAGE_SCHEMA)
+    batches = study.with_contents(study.image_files, keyed_images)
+    results = (run(batch.select(nothing.columns)) for batch in batches)
+    stored = study.store.resume_batches(name, results, run(nothing).schema.toDDL())
+    unreadable = stored.where("problem IS NOT NULL").select("path", "item_id", "problem")
+    study.store.resume("quarantine", lambda: unreadable)
+    return stored.where("problem IS NULL")
+
+
 def classify_with_pretrained_network(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, network: Network = 1, **options
 ) -> DataFrame:
@@ -68,22 +87,55 @@ def compare_networks(
     out_dir: str | None = None,
     old: Network = 1,
     new: Network = 2,
+    **options,
 ) -> DataFrame:
     """Run two networks over all JPEGs, tagged or not, and show where their answers differ.
 
     One row per readable image: each network's best class and its score, whether the class
     `is_changed`, and as `shift` the share of the score that moved between classes. Unreadable
-    images go to the table `quarantine`.
+    images go to the table `quarantine`. `options` are `StudyOptions`, such as where the files are.
     """
-    networks = [_load(spark, data_dir, each) for each in (old, new)]
-    store = Store(spark, out_dir)
-    store.claim({"data_dir": data_dir, "networks": [each.fingerprint() for each in networks]})
-    images = keyed_images(read_table(spark, data_dir, "jpeg_files").select("path", "content"))
-    compared = store.resume("comparison", lambda: compare_models(images, *networks))
-    unreadable = compared.where("problem IS NOT NULL").select("path", "item_id", "problem")
-    store.resume("quarantine", lambda: unreadable)
-    return compared.where("problem IS NULL").selectExpr(
+    old, new = (_load(spark, data_dir, each) for each in (old, new))
+    options = {"image_table": "jpeg_files", "purpose": f"compare with {new.fingerprint()}"} | options
+    study = Study(spark, data_dir, out_dir, classifier=old, **options)
+    compared = _on_all_images(study, "comparison", lambda batch: compare_models(batch, old, new))
+    return compared.selectExpr(
         *("path", "item_id", "old_class", "old_score", "new_class", "new_score"),
         "old_class != new_class AS is_changed",
         "shift",
     )
+
+
+def look_alike_photos(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    network: Network = 1,
+    feature_name: str = "pool:0",
+    k: int = 5,
+    min_recall: float = 0.95,
+    **options,
+) -> DataFrame:
+    """Store each JPEG's features, find its look-alikes, and count the tags that people gave both.
+
+    One row per readable image, tagged or not, and `rank`: the `neighbour_path`, the Euclidean
+    `distance` between their tensors `feature_name`, and `n_shared_tags`. The table `search` tells
+    the recall that was measured, and unreadable images go to `quarantine`. `options` are
+    `NETWORK_SETTINGS` and `StudyOptions`.
+    """
+    options |= {"output_name": feature_name, "purpose": f"{k} look-alikes at recall {min_recall}"}
+    study = _study(spark, data_dir, out_dir, network, options)
+
+    def describe(images: DataFrame) -> DataFrame:
+        described = output_vectors(images, study.classifier, "features")
+        return described.withColumn("features", described.features.cast("array<float>"))
+
+    def search() -> DataFrame:
+        found = similar_pictures(_on_all_images(study, "features", describe), k, min_recall)
+        report = [{"beam": found.beam, "recall": found.recall}]
+        study.store.resume("search", lambda: literal_table(spark, report, "beam int, recall double"))
+        items = {"item_id": item_id("path", IMAGE), "other_item": item_id("neighbour_path", IMAGE)}
+        pairs = found.pairs.withColumns(items)
+        return count_shared_tags(pairs, tag_lines(study.tag_files)).drop(*items)
+
+    return study.store.resume("look_alikes", search)

@@ -1,5 +1,7 @@
 """Real JPEGs through real ONNX networks: a tiny one built here, and the two of the tables."""
 
+from collections import defaultdict
+
 import numpy as np
 import onnxruntime
 import pyarrow as pa
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from taglens.functions.pixels import PIXELS_TYPE, jpeg_pixels
 from taglens.incremental import backlog
 from taglens.models.onnx_network import OnnxNetwork, resize
+from taglens.operators import neighbours
 from taglens.operators.classification import classify
-from taglens.operators.uploads import keyed_images
+from taglens.operators.uploads import keyed_images, keyed_tag_files
 from taglens.plans import network, uploads_sql
 from taglens.plans.shared_sql import IS_SOUND, keyed
 from taglens.sources.store import Store
@@ -19,37 +22,11 @@ from taglens.sources.tables import read_table
 from tests.comparing import run_sql
 from tests.helpers import rows_of
 from tests.odd_tables import file_rows, jpeg, write_files, write_tables
+from tests.pictures import one_step_network, plain_jpeg
 
 RGB = np.ones(3, np.float32)
 
 
-def field(number, value):
-    """A protocol buffer field that is shorter than 128 bytes."""
-    if isinstance(value, int):
-        return bytes([number << 3, value])
-    return bytes([number << 3 | 2, len(value)]) + value
-
-
-def one_step_network(operator=b"GlobalAveragePool", element_type=1):
-    """An ONNX model from x to y. By default, its classes are a picture's red, green and blue."""
-    tensor = field(2, field(1, field(1, element_type)))
-    node = field(1, b"x") + field(2, b"y") + field(4, operator)
-    ends = field(11, field(1, b"x") + tensor) + field(12, field(1, b"y") + tensor)
-    return field(1, 8) + field(7, field(1, node) + field(2, b"g") + ends) + field(8, field(2, 13))
-
-
-def plain_jpeg(spark, samples, width, height):
-    """A JPEG with the same grey value, or the same red, green and blue, in every pixel."""
-    java = spark._jvm
-    kinds = java.java.awt.image.BufferedImage
-    picture = kinds(width, height, kinds.TYPE_3BYTE_BGR if samples[1:] else kinds.TYPE_BYTE_GRAY)
-    data = java.java.awt.image.DataBufferByte(bytes(samples[::-1]) * width * height, width * height)
-    picture.setData(java.java.awt.image.Raster.createRaster(picture.getSampleModel(), data, None))
-    encoded = java.java.io.ByteArrayOutputStream()
-    java.javax.imageio.ImageIO.write(picture, "jpg", encoded)
-    return bytes(encoded.toByteArray())
-
-
 def test_resize_averages_going_down_and_repeats_going_up():
     pixels = np.array([[0, 10, 20, 50]], np.uint8)[:, :, None]
     assert resize(pixels, 2)[:, :, 0].tolist() == [[5, 35], [5, 35]]
@@ -173,3 +150,31 @@ def test_the_study_of_the_jpeg_table(spark, data_root, true_scores, shuffled_typ
     tested = rows_of(result.where("tp IS NOT NULL").selectExpr("class_id", "tp + fp + fn + tn"))
     held_out = pytest.approx(0.3 * sum(row[1] for row in found), rel=0.15)
     assert tested == [(330, held_out), (364, held_out)]
+
+
+def test_look_alikes_are_the_nearest_pictures(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 40)
+    folder = str(data_root / "sf0.01")
+    images = keyed_images(read_table(spark, folder, "jpeg_files"))
+    images = images.withColumn("pixels", jpeg_pixels("content")).collect()
+    (row,) = pq.read_table(f"{folder}/networks.parquet").sort_by("network_id")[:1].to_pylist()
+    session, features = onnxruntime.InferenceSession(row["content"]), {}
+    for image in images:
+        if image.content == jpeg(image.content[2:-2]) and b"\xff\xc0" in image.content:
+            height, width, samples = image.pixels
+            pixels = np.frombuffer(samples, np.uint8).reshape(1, height, width, -1) * RGB
+            features[image.path] = session.run(["pool:0"], {row["input_name"]: pixels})[0][0]
+    tags, item = defaultdict(set), {image.path: image.item_id for image in images}
+    for file in keyed_tag_files(read_table(spark, folder, "tag_files")).collect():
+        tags[file.item_id].update(file.content.splitlines())
+
+    found = rows_of(network.look_alike_photos(spark, folder, str(tmp_path)))
+    assert [row[:2] for row in found] == [(path, n + 1) for path in sorted(features) for n in range(5)]
+    matrix, n_hits = np.array([*features.values()]), 0
+    for path, _, other, distance, n_shared in found:
+        assert distance == pytest.approx(np.linalg.norm(features[path] - features[other]), abs=1e-4)
+        assert path != other and n_shared == len(tags[item[path]] & tags[item[other]])
+        n_hits += distance <= np.sort(np.linalg.norm(matrix - features[path], axis=1))[5] + 1e-4
+    assert n_hits >= 0.95 * len(found) and any(row[4] for row in found)
+    quarantined = rows_of(Store(spark, str(tmp_path)).read("quarantine"), "path")
+    assert quarantined == sorted((path,) for path in item.keys() - features.keys())

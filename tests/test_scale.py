@@ -9,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from taglens.models.forest import training
-from taglens.operators import archive, blocking, graph, ranking, similarity, suggestions, uploads
+from taglens.operators import archive, graph, neighbours, ranking, similarity, suggestions, uploads
 from taglens.operators.components import connect_to_lowest
 from taglens.operators.salting import HotKeys
 from taglens.operators.vocabulary import KEY_BYTES, with_tag_ids
 from taglens.session import Shared
-from taglens.sources import scratch
+from taglens.sources import file_sets, scratch
 from taglens.sources.tables import read_table
 from tests import guarantees
 from tests.comparing import assert_same_rows, run_sql
-from tests.helpers import JOBS, final_plan, rows_of, sql_of
+from tests.helpers import JOBS, final_plan, planned, rows_of, sql_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -63,6 +63,8 @@ def test_results_are_the_same_beyond_every_size_limit(spark, odd_dir, nothing_is
         "classes_by_tag",
         "classes_to_train",
         "class_forest_report",
+        "photo_index",
+        "full_study_run",
     ],
 )
 def test_no_shuffle_carries_file_contents(spark, odd_dir, no_broadcasts, shuffled_types, name):
@@ -71,28 +73,41 @@ def test_no_shuffle_carries_file_contents(spark, odd_dir, no_broadcasts, shuffle
     assert not [column for column in shuffled_types if column.startswith("content:")]
 
 
+def test_the_index_is_the_same_when_few_pairs_fit_in_a_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(file_sets, "MAX_SENT_BYTES", 1_500)
+    sent, broadcast = [], F.broadcast
+
+    def count_and_broadcast(rows):
+        sent.extend([rows.count()] if "bucket" in rows.columns else [])
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", count_and_broadcast)
+    expected = run_sql(odd_dir, sql_of("photo_index"))
+    assert_same_rows(JOBS["photo_index"](spark, odd_dir), expected)
+    assert sum(sent) == expected.num_rows and max(sent) < expected.num_rows / 2
+
+
+@pytest.mark.parametrize("name", ["sparse_observations", "dense_observations"])
+def test_vectors_are_built_without_python(spark, odd_dir, watch_writes, name):
+    plans = watch_writes(lambda rows: [planned(rows)])
+    everything = planned(JOBS[name](spark, odd_dir)) + "".join(plans)
+    assert "SparseFeatures" in everything
+    assert "Arrow" not in everything and "Python" not in everything
+
+
 def test_too_many_shares_for_a_task_are_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(suggestions, "MAX_MATRIX_CELLS", 1_000)
     with pytest.raises(ValueError, match="smaller vocabulary"):
         JOBS["suggest_tags"](spark, odd_dir)
 
 
-def test_blocks_divided_again_still_hold_most_similar_tags(spark, data_root, monkeypatch):
-    monkeypatch.setattr(blocking, "TARGET_BLOCK_SIZE", 600)
+def test_cells_divided_again_still_hold_most_similar_tags(spark, data_root, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 96)
     folder = str(data_root / "sf0.1")
     found = JOBS["approx_similar_tags"](spark, folder).toArrow().to_pandas()
     guarantees.approx_similar_tags(found, folder)
 
 
-def test_a_crowd_of_equal_profiles_is_divided_too(spark):
-    profiles = spark.range(30_000).selectExpr(
-        "id AS node", "array(if(id % 2 = 0, 5000000, id % 99)) AS dims", "array(1D) AS weights"
-    )
-    members = blocking.around_centres(profiles, n_blocks=5)
-    assert members.groupBy("block").count().where(f"count > {blocking.TARGET_BLOCK_SIZE}").isEmpty()
-    assert members.select("node").distinct().count() == 30_000
-
-
 def test_a_large_join_side_is_computed_once(spark):
     n_computed = spark.sparkContext.accumulator(0)
 
