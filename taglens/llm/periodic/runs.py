@@ -130,7 +130,8 @@ def collapse_runs(
     # A text has fewer runs than words, so its list is bounded as the text itself is.
     listed = F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")
     runs = _runs(texts, rule, tile_words).groupBy("doc_id").agg(listed)
-    marked = texts.join(materialize(runs), "doc_id", "left")
+    # The runs grow with the corpus, so they are never broadcast.
+    marked = texts.join(runs.hint("merge"), "doc_id", "left")
     marked = marked.withColumn("runs", F.coalesce("runs", F.array()))
     schema = f"{marked.drop('text').schema.toDDL()}, n_words long, n_dropped long, collapsed string"
     return unpack_carried(marked.mapInArrow(collapse, schema))
