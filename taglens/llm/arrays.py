@@ -91,3 +91,15 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 def unpack(cells: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The records of packed cells, one after another."""
     return np.frombuffer(b"".join(cells.drop_null().to_pylist()), dtype)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """An array in few bytes: like bytes of its elements are put side by side and compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy()
+    return planes.size.to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def decompress(cell: bytes, dtype: np.dtype) -> np.ndarray:
+    """The array that `compress` was given."""
+    planes = np.frombuffer(pa.decompress(cell[8:], int.from_bytes(cell[:8]), "zstd"), np.uint8)
+    return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().ravel().view(dtype)

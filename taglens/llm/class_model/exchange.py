@@ -1,47 +1,48 @@
 """Exchange clustering (Kneser and Ney, 1993) on bigram counts that stay on the cluster.
 
-As in the distributed form of Uszkoreit and Brants (2008), each pass lets a part of the units move,
-each to the class that raises the likelihood of the corpus most, and then counts the class bigrams
-again. The units' classes are a table that is joined in each pass. Only the classes of the listed
-units and the table of class bigrams leave the executors.
+A sweep has two passes. The few heaviest units move one at a time. Then all others move at once, as
+in the distributed form of Uszkoreit and Brants (2008), each to the class that raises the likelihood
+of the corpus most. Their classes are a table that is joined whenever the bigrams are counted again.
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.functions.batches import slices
+from taglens.functions.batches import rows_to_lists, slices
 from taglens.llm.arrays import (
     PACKED_SCHEMA,
     bytes_of,
+    compress,
+    decompress,
     is_first,
     owners,
     pack,
-    text_batches,
     to_cells,
     unpack,
 )
-from taglens.llm.class_model.lexicon import (
-    MARKED_SCHEMA,
-    UNIT_BITS,
-    Lexicon,
-    collect_patches,
-    mark_unlisted,
-    patched_stream,
-    unlisted_words,
-)
-from taglens.llm.words import Words
+from taglens.llm.class_model.gains import best_classes, log_likelihood
+from taglens.llm.class_model.heavy import NEIGHBOUR, HeavyUnits, places_of
+from taglens.llm.class_model.lexicon import Lexicon
+from taglens.llm.class_model.lookup import CodedTexts, WordLookup
 from taglens.operators.buckets import bucket_count, bucket_of, each_bucket
 from taglens.session import Shared
 from taglens.sources.scratch import materialize, measure, release
 
+log = logging.getLogger(__name__)
+
+# The exchange has settled once a sweep adds no more than this share of all that was gained.
+SETTLED_SHARE = 0.005
+
+UNIT_BITS = 32
 # A key is a unit above either the unit that follows it or a column of its profile.
 COUNT = np.dtype([("key", "i8"), ("n", "i8")])
-NEIGHBOUR = np.dtype([("unit", "i4"), ("n", "i8")])
 
 BATCHES_PER_COUNT = 4
 BIGRAMS_PER_BUCKET = 3_000_000
@@ -73,55 +74,40 @@ def _deal(counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def _compress(counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """Ordered counts as a row per bucket: keys as differences, and like bytes side by side."""
+    """Ordered counts as a row per bucket, with the keys as differences."""
     packed, cells = _deal(counts, buckets), []
     for cell in packed["records"]:
-        records = np.frombuffer(cell.as_buffer(), np.int64).reshape(-1, 2).copy()
-        records[1:, 0] = np.diff(records[:, 0])
-        planes = records.view(np.uint8).T.copy()
-        cells.append(planes.size.to_bytes(8) + pa.compress(planes, "zstd", asbytes=True))
+        records = np.frombuffer(cell.as_buffer(), COUNT).copy()
+        records["key"][1:] = np.diff(records["key"])
+        cells.append(compress(records))
     return pa.record_batch({"bucket": packed["bucket"], "records": pa.array(cells, pa.binary())})
 
 
 def _decompress(cells: pa.ChunkedArray) -> np.ndarray:
-    parts = []
-    for cell in cells.to_pylist():
-        planes = np.frombuffer(pa.decompress(cell[8:], int.from_bytes(cell[:8]), "zstd"), np.uint8)
-        records = planes.reshape(COUNT.itemsize, -1).T.copy().view(np.int64)
-        records[:, 0] = records[:, 0].cumsum()
-        parts.append(records.ravel())
-    return np.concatenate(parts).view(COUNT)
-
-
-def _marked_units(texts: DataFrame, lexicon: Shared[Lexicon]) -> DataFrame:
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words = Words.split(batch["text"], lower=True)
-            units, counts = lexicon.value.look_up(words.distinct)
-            marked = mark_unlisted(words, units.astype(np.int32), counts > 0)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **marked})
+    parts = [decompress(cell, COUNT) for cell in cells.to_pylist()]
+    for records in parts:
+        records["key"] = records["key"].cumsum()
+    return np.concatenate([records.view(np.int64) for records in parts]).view(COUNT)
 
-    return texts.mapInArrow(mark, f"doc_id long, {MARKED_SCHEMA}")
 
-
-def _partial_counts(streams: DataFrame, n_buckets: int) -> DataFrame:
+def _partial_counts(answered: DataFrame, n_buckets: int) -> DataFrame:
     """The compressed bigram counts of a few batches at a time, dealt by bigram."""
 
-    def pairs_in(batch: pa.RecordBatch) -> np.ndarray:
-        stream = patched_stream(batch, np.int32)
+    def pairs_in(texts: CodedTexts) -> np.ndarray:
+        stream = texts.stream(np.where(texts.values > 0, texts.values, texts.units))
         return _key(stream[:-1], stream[1:])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in batched(map(pairs_in, batches), BATCHES_PER_COUNT):
+        for parts in batched(map(pairs_in, CodedTexts.each(batches)), BATCHES_PER_COUNT):
             pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
             bigrams = np.rec.fromarrays([pairs, counts], dtype=COUNT)
             yield _compress(bigrams, bucket_of(pairs, n_buckets))
 
-    return streams.select("stream", "patches").mapInArrow(count, PACKED_SCHEMA)
+    return answered.mapInArrow(count, PACKED_SCHEMA)
 
 
 def _neighbour_lists(partial: DataFrame, n_listed: int, n_buckets: int) -> DataFrame:
-    """A row per unit, with the packed counts of the units `before` and `after` it.
+    """A row per unit, with the packed counts of the units `before` and the `n` `after` it.
 
     A listed unit's row leaves out unlisted neighbours, so that it does not grow with the
     vocabulary. Those bigrams are in the rows of the unlisted units.
@@ -152,10 +138,11 @@ def _neighbour_lists(partial: DataFrame, n_listed: int, n_buckets: int) -> DataF
             return to_cells(records, np.append(unit[rows].searchsorted(own), len(rows)))
 
         before, after = lists(right, left, as_right), lists(left, right, as_left)
-        return pa.table({"unit": own, "before": before, "after": after})
+        n = np.bincount(own.searchsorted(left[as_left]), bigrams["n"][as_left], len(own))
+        return pa.table({"unit": own, "n": n.astype(np.int64), "before": before, "after": after})
 
     totals = each_bucket(partial, add_up, PACKED_SCHEMA)
-    return each_bucket(totals, list_neighbours, "unit int, before binary, after binary")
+    return each_bucket(totals, list_neighbours, "unit int, n long, before binary, after binary")
 
 
 def _profiles(placed: DataFrame, classes: np.ndarray, n_classes: int, n_buckets: int) -> DataFrame:
@@ -234,73 +221,47 @@ def _class_bigrams(profiles: DataFrame, classes: np.ndarray, n_classes: int) ->
     return bigrams
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+class _State(NamedTuple):
+    """The classes, as a table for the unlisted units and an array for the listed, and their counts."""
 
+    table: DataFrame
+    classes: np.ndarray
+    profiles: DataFrame
+    bigrams: np.ndarray
 
-def log_likelihood(bigrams: np.ndarray) -> float:
-    """The part of the corpus's log likelihood that depends on the classes."""
-    return _x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum()
 
+def _move_heavy(state: _State, heavy: HeavyUnits) -> np.ndarray:
+    """The listed units' classes once the heavy ones have moved."""
+    classes, n_classes, n_heavy = state.classes, len(state.bigrams), len(heavy.units)
+    place = places_of(heavy.units, len(classes))
 
-def move_gains(
-    bigrams: np.ndarray,
-    current: np.ndarray | int,
-    before: np.ndarray,
-    after: np.ndarray,
-    n_doubled: np.ndarray | float,
-) -> np.ndarray:
-    """The change in log likelihood if a unit moved from its `current` class to each class.
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for units, _, *counts in _blocks(batch, classes, n_classes):
+                places = place.take(units, mode="clip")
+                rows = np.column_stack([each[places < n_heavy] for each in counts])
+                yield pa.record_batch([places[places < n_heavy], rows_to_lists(rows)], ["place", "row"])
 
-    `before` and `after` count its other neighbours by class; it follows itself `n_doubled` times.
-    Several units may be given, a row each; each is weighed as if it alone moved.
-    """
-    shape = after.shape
-    current, n_doubled = np.atleast_1d(current, n_doubled)
-    before, after = np.atleast_2d(before, after)
-    is_current = current[:, None] == np.arange(len(bigrams))
-
-    def growth(totals: np.ndarray, own: np.ndarray) -> np.ndarray:
-        without = totals - is_current * own
-        return _x_log_x(without + own) - _x_log_x(without)
-
-    gains = growth(bigrams.diagonal(), before + after + n_doubled[:, None])
-    gains -= 2 * growth(bigrams.sum(axis=1), (after.sum(axis=1) + n_doubled)[:, None])
-    for table, side, opposite in (bigrams, before, after), (bigrams.T, after, before):
-        outside, across = side * ~is_current, np.zeros_like(gains)
-        # Units with equally many neighbours in another class share that term.
-        unit, other = np.nonzero(outside)
-        kinds, kind = np.unique(outside[unit, other] * len(table) + other, return_inverse=True)
-        n, row = np.divmod(kinds.astype(np.int64), len(table))
-        terms = _x_log_x(table[row] + n[:, None]) - _x_log_x(table[row])
-        terms[np.arange(len(row)), row] = 0
-        firsts = np.flatnonzero(is_first(unit))
-        across[unit[firsts]] = np.add.reduceat(terms[kind], firsts)
-        left_behind = table[current] - opposite
-        across += _x_log_x(left_behind + side[is_current][:, None]) - _x_log_x(left_behind)
-        staying = table.T[current]
-        across[is_current] = (_x_log_x(staying) - _x_log_x(staying - outside)).sum(axis=1)
-        gains += across
-    return (gains - gains[is_current][:, None]).reshape(shape)
-
-
-def _exchange(
-    profiles: DataFrame, classes: np.ndarray, bigrams: np.ndarray, sweep: int, half: int
-) -> DataFrame:
-    """(unit, class, moved) once one half has gone to its best classes. 0 is the boundary's."""
+    found = state.profiles.mapInArrow(pick, "place long, row array<double>").toArrow()
+    rows = found.sort_by("place")["row"].combine_chunks().flatten().to_numpy()
+    return heavy.exchange(state.bigrams, classes, rows.reshape(-1, 2 * n_classes + 1))
+
+
+def _move_light(state: _State, heavy: HeavyUnits, sweep: int, one_in: int) -> DataFrame:
+    """(unit, class, moved) once one in so many of the other units has gone to its best class."""
+    classes, bigrams, fixed = state.classes, state.bigrams, np.append(0, heavy.units)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             placed = []
             for units, current, *counts in _blocks(batch, classes, len(bigrams)):
-                drawn = (bucket_of(_key(units, sweep), 2) == half) & (units > 0)
-                gains = move_gains(bigrams, *(each[drawn] for each in (current, *counts)))[:, 1:]
+                drawn = (bucket_of(_key(units, sweep), one_in) == 0) & ~np.isin(units, fixed)
                 best = current.copy()
-                best[drawn] = np.where(gains.max(axis=1) > 0, 1 + gains.argmax(axis=1), best[drawn])
+                best[drawn] = best_classes(bigrams, *(each[drawn] for each in (current, *counts)))
                 placed.append((units, best, best != current))
             yield pa.record_batch([*map(np.concatenate, zip(*placed))], ["unit", "class", "moved"])
 
-    return profiles.mapInArrow(move, "unit int, class int, moved boolean")
+    return state.profiles.mapInArrow(move, "unit int, class int, moved boolean")
 
 
 def cluster_units(
@@ -311,19 +272,17 @@ def cluster_units(
     n_classes: int,
     n_sweeps: int,
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The likeliest classes found: as (unit, class), by listed unit, and their bigram counts.
+    """The classes of the unlisted units as a table, those of the listed, and the class bigrams.
 
-    `unlisted` has the (word, unit) of the frequent words beyond the lexicon. A sweep moves one
-    random half of the units and then the other. Units that move at once can get in each other's
-    way, so the likelihood is measured after every pass.
+    `unlisted` has the (word, unit) of the frequent words beyond the lexicon. Units that move at once
+    can get in each other's way. A pass that lowers the likelihood is therefore undone, and only half
+    as many move in later ones. A warning tells if `n_sweeps` were too few to settle.
     """
     spark, n_listed = texts.sparkSession, lexicon.value.n_units
     n_buckets = bucket_count(spark, 2 * n_tokens, BIGRAMS_PER_BUCKET)
-    marked = materialize(_marked_units(texts, lexicon))
-    joined = unlisted_words(marked).join(unlisted, "word")
-    patches = materialize(joined.groupBy("doc_id").agg(collect_patches("unit")))
-    partial = materialize(_partial_counts(marked.join(patches, "doc_id", "left"), n_buckets))
-    release(marked, patches)
+    lookup = WordLookup(texts, lexicon, unlisted.withColumnRenamed("unit", "value"))
+    partial = materialize(_partial_counts(lookup.answered(), n_buckets))
+    release(lookup.coded)
     told = f"sum(if(unit < {n_listed}, 0, length(before) + length(after))) / {NEIGHBOUR.itemsize}"
     lists = _neighbour_lists(partial, n_listed, n_buckets)
     neighbours, n_units, n_told = measure(lists, "count(*)", told)
@@ -331,32 +290,37 @@ def cluster_units(
     n_shards = bucket_count(spark, 2 * n_classes * n_units + n_told, BIGRAMS_PER_BUCKET)
     listed = neighbours.where(F.col("unit") < n_listed).withColumn("class", F.lit(0))
     others = neighbours.where(F.col("unit") >= n_listed)
+    heavy = HeavyUnits.of(listed, n_listed)
 
-    def recount(table: DataFrame, classes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    def recount(table: DataFrame, classes: np.ndarray) -> _State:
         placed = listed.unionByName(others.join(table.select("unit", "class"), "unit"))
         profiles = materialize(_profiles(placed, classes, n_classes, n_shards))
-        return profiles, _class_bigrams(profiles, classes, n_classes)
+        return _State(table, classes, profiles, _class_bigrams(profiles, classes, n_classes))
 
     classes = np.append(0, 1 + np.arange(n_listed - 1) % (n_classes - 1)).astype(np.int16)
     in_turn = f"if(unit = 0, 0, 1 + (unit - 1) % {n_classes - 1}) AS class"
-    table = materialize(neighbours.selectExpr("unit", in_turn))
-    profiles, bigrams = recount(table, classes)
-    found = [(table, classes, bigrams)]
+    state, one_in = recount(materialize(neighbours.selectExpr("unit", in_turn)), classes), 1
+    reached = [log_likelihood(state.bigrams)]
     for sweep in range(n_sweeps):
-        n_found = len(found)
-        for half in (0, 1):
-            moves = _exchange(profiles, classes, bigrams, sweep, half)
-            table, n_moved = measure(moves, "count_if(moved)")
-            if not n_moved:
-                release(table)
-                continue
-            release(profiles)
-            moved, classes = table.where(f"moved AND unit < {n_listed}").toArrow(), classes.copy()
+        classes = _move_heavy(state, heavy)
+        if (classes != state.classes).any():
+            release(state.profiles)
+            state = recount(state.table, classes.copy())
+        reached.append(log_likelihood(state.bigrams))
+        table, n_moved = measure(_move_light(state, heavy, sweep, one_in), "count_if(moved)")
+        change = 0.0
+        if n_moved:
+            moved = table.where(f"moved AND unit < {n_listed}").toArrow()
             classes[moved["unit"].to_numpy()] = moved["class"].to_numpy()
-            profiles, bigrams = recount(table, classes)
-            found.append((table, classes, bigrams))
-        if len(found) == n_found:
+            trial = recount(table, classes)
+            change = log_likelihood(trial.bigrams) - reached[-1]
+            state, spent, one_in = (trial, state, one_in) if change > 0 else (state, trial, 2 * one_in)
+            release(spent.table, spent.profiles)
+        reached.append(log_likelihood(state.bigrams))
+        log.info("Sweep %d reached log likelihoods of %.1f and %.1f.", sweep + 1, *reached[-2:])
+        if reached[-2] - reached[-3] + abs(change) <= SETTLED_SHARE * (reached[-1] - reached[0]):
             break
-    best = max(found, key=lambda each: log_likelihood(each[2]))
-    release(neighbours, profiles, *(each[0] for each in found if each is not best))
-    return best
+    else:
+        log.warning("The exchange had not settled after %d sweeps; raise `n_sweeps`.", n_sweeps)
+    release(neighbours, state.profiles)
+    return state.table, state.classes, state.bigrams

@@ -3,8 +3,7 @@
 A frequent word is a unit of its own. A rarer word has too few neighbours to be placed alone, so it
 shares a unit with the words that end like it. Unit 0 is the boundary between texts.
 
-Tasks know only the *listed* words. They mark the others in a text's stream of units or classes, and
-a join then supplies the values of those that are frequent.
+Tasks know only the *listed* words, and `lookup` the others.
 """
 
 from collections.abc import Iterator
@@ -14,19 +13,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taglens.functions.batches import list_entries, to_lists
-from taglens.llm.arrays import (
-    bytes_of,
-    offsets_of,
-    owners,
-    part_sums,
-    text_batches,
-    to_cells,
-    unpack,
-)
+from taglens.llm.arrays import bytes_of, text_batches
 from taglens.llm.words import Words
 from taglens.operators.buckets import bucket_of
 
@@ -34,13 +24,11 @@ ENDING_BYTES = 3
 N_ENDINGS = 2_048
 MIN_CLUSTERED_COUNT = 10
 
-# These two bound the broadcast. All other words are looked up by a join.
+# These two bound the broadcast. All other words are looked up in their table.
 MAX_LISTED_WORDS = 100_000
 MAX_LISTED_BYTES = 64
 
-UNIT_BITS = 32
 NUMBERING_GROUPS = 4_096
-MARKED_SCHEMA = "stream binary, others array<binary>"
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -108,38 +96,3 @@ class Lexicon:
         place = F.row_number().over(Window.partitionBy(group).orderBy("word")).cast("long") - 1
         unit = self.n_units + place * NUMBERING_GROUPS + group
         return frequent.select("word", unit.alias("unit"))
-
-
-def mark_unlisted(words: Words, values: np.ndarray, is_listed: np.ndarray) -> dict[str, pa.Array]:
-    """Per text, a `stream` of its words' values, negated for the `others` that are not listed."""
-    is_other = ~is_listed[words.codes]
-    stream = np.where(is_listed, values, -values)[words.codes]
-    others = words.distinct.take(words.codes[is_other])
-    return {
-        "stream": to_cells(stream, offsets_of(words.lengths)),
-        "others": to_lists(others, part_sums(is_other, words.lengths)),
-    }
-
-
-def unlisted_words(marked: DataFrame) -> DataFrame:
-    """(doc_id, place, word) for each of the `others` of each text."""
-    return marked.select("doc_id", F.posexplode("others").alias("place", "word"))
-
-
-def collect_patches(value: str) -> Column:
-    """The aggregate `patches`: the place and the value of each unlisted word that has a value."""
-    patch = F.shiftleft(F.col("place").cast("long"), UNIT_BITS) + F.col(value)
-    return F.collect_list(patch).alias("patches")
-
-
-def patched_stream(batch: pa.RecordBatch, dtype: type) -> np.ndarray:
-    """Consecutive streams with their patches, and a boundary before, between and after them."""
-    marked = unpack(batch["stream"], dtype)
-    lengths = pc.binary_length(batch["stream"]).to_numpy() // marked.itemsize
-    values, others = np.abs(marked), np.flatnonzero(marked < 0)
-    text, patches = list_entries(batch["patches"])
-    place, value = np.divmod(patches.to_numpy(), 1 << UNIT_BITS)
-    values[others[others.searchsorted(offsets_of(lengths))[text] + place]] = value
-    stream = np.zeros(len(values) + len(lengths) + 1, dtype)
-    stream[np.arange(len(values)) + owners(lengths) + 1] = values
-    return stream

@@ -10,20 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taglens.llm.arrays import SMALL_BATCHES, part_sums, text_batches
+from taglens.llm.arrays import SMALL_BATCHES, part_sums
 from taglens.llm.class_model.exchange import cluster_units
-from taglens.llm.class_model.lexicon import (
-    MARKED_SCHEMA,
-    MAX_LISTED_WORDS,
-    Lexicon,
-    collect_patches,
-    count_words,
-    mark_unlisted,
-    patched_stream,
-    unlisted_words,
-)
+from taglens.llm.class_model.lexicon import MAX_LISTED_WORDS, Lexicon, count_words
+from taglens.llm.class_model.lookup import CodedTexts, WordLookup
 from taglens.llm.corpus import document_texts
-from taglens.llm.words import Words
 from taglens.session import Shared, default_settings
 from taglens.sources.scratch import (
     literal_table,
@@ -34,6 +25,8 @@ from taglens.sources.scratch import (
 )
 from taglens.sources.store import Store
 
+CLASS_BITS = 10
+
 CLASSES_SCHEMA = (
     "n_clustered int, classes array<smallint>, class_bigrams array<array<double>>, "
     "class_sizes array<long>, smoothing double"
@@ -77,7 +70,7 @@ class ClassBigramModel:
         cls,
         docs: DataFrame,
         n_classes: int = 64,
-        n_sweeps: int = 4,
+        n_sweeps: int = 6,
         clustered_words: int = MAX_LISTED_WORDS,
         smoothing: float = 0.1,
     ) -> Self:
@@ -85,9 +78,10 @@ class ClassBigramModel:
 
         Every frequent word moves alone, and rare words move in groups by ending. The classes of up
         to `clustered_words` listed words are broadcast, and those of all further ones are joined.
+        A word stays unless a move gains, and of equal gains the lowest class wins.
         Without documents, the model gives every token the same probability.
         """
-        if not 2 <= n_classes <= 1_024:
+        if not 2 <= n_classes <= 2**CLASS_BITS:
             raise ValueError("there may be 2 to 1,024 classes")
         spark = docs.sparkSession
         with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
@@ -142,43 +136,28 @@ class ClassBigramModel:
         emitted = self.class_bigrams.sum(axis=0) + self.smoothing * (self.class_sizes + 1)
         return np.log10(transitions / transitions.sum(axis=1, keepdims=True) / emitted)
 
-    def _score_listed(self, texts: DataFrame) -> DataFrame:
-        """Each text's sums over all that a task can know, and the words that it has to look up."""
-        lexicon, classes, smoothing = self.lexicon, self.classes, self.smoothing
+    def _sums(self, answered: DataFrame) -> DataFrame:
+        """Each text's tokens, the known ones, and its sums of log counts and of `_step_scores`."""
+        classes, smoothing, steps = self.classes, self.smoothing, self._step_scores()
         n_ends = self.class_bigrams[0].sum()
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
-                words = Words.split(batch["text"], lower=True)
-                units, counts = lexicon.value.look_up(words.distinct)
-                is_listed = counts > 0
-                n_listed = words.sum_per_text(is_listed)
-                log_counts = words.sum_per_text(is_listed * np.log10(counts + smoothing))
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for texts in CodedTexts.each(batches):
+                counts, own_class = np.divmod(texts.values, 2**CLASS_BITS)
+                counts += texts.counts
+                stream = texts.stream(np.where(own_class > 0, own_class, classes[texts.units]))
+                log_counts = part_sums(np.log10(counts + smoothing)[texts.codes], texts.lengths)
                 columns = {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": words.lengths + 1,
-                    "n_known": n_listed + (n_ends > 0),
+                    "doc_id": texts.doc_ids,
+                    "n_tokens": texts.lengths + 1,
+                    "n_known": part_sums((counts > 0)[texts.codes], texts.lengths) + (n_ends > 0),
                     "log_counts": log_counts + math.log10(n_ends + smoothing),
-                    **mark_unlisted(words, classes[units], is_listed),
+                    "log_steps": part_sums(steps[stream[:-1], stream[1:]], texts.lengths + 1),
                 }
                 yield pa.record_batch(columns)
 
-        sums = "n_tokens long, n_known long, log_counts double"
-        return texts.mapInArrow(score, f"doc_id long, {sums}, {MARKED_SCHEMA}")
-
-    def _score_steps(self, streams: DataFrame) -> DataFrame:
-        """Replace each text's `stream` of classes and its `patches` by the sum `log_steps`."""
-        steps = self._step_scores()
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                stream = patched_stream(batch, np.int16)
-                sums = part_sums(steps[stream[:-1], stream[1:]], batch["n_tokens"].to_numpy())
-                rest = batch.drop_columns(["stream", "patches"])
-                yield rest.append_column("log_steps", pa.array(sums))
-
-        result = streams.drop("stream", "patches").withColumn("log_steps", F.expr("double(NULL)"))
-        return streams.mapInArrow(score, result.schema)
+        schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
+        return answered.mapInArrow(add_up, schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's log10 probability as `score`, and its `perplexity` per token.
@@ -190,24 +169,10 @@ class ClassBigramModel:
         spark, n_trained = docs.sparkSession, int(self.class_bigrams.sum())
         log_total = math.log10(n_trained + self.smoothing * (self.class_sizes.sum() + 1))
         with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
-            listed = materialize(self._score_listed(document_texts(docs)))
-            log_count = F.log10(F.coalesce("n", F.lit(0)) + self.smoothing)
-            more = F.count("n").alias("more_known"), F.sum(log_count).alias("more_counts")
-            looked_up = (
-                unlisted_words(listed)
-                .join(self.word_counts, "word", "left")
-                .groupBy("doc_id")
-                .agg(*more, collect_patches("class"))
-            )
-            streams = listed.join(looked_up, "doc_id", "left").selectExpr(
-                "doc_id",
-                "n_tokens",
-                "n_known + coalesce(more_known, 0) AS n_known",
-                "log_counts + coalesce(more_counts, 0) AS log_counts",
-                "stream",
-                "patches",
-            )
-            scores = self._score_steps(streams).select(
+            value = f"shiftleft(n, {CLASS_BITS}) + coalesce(class, 0) AS value"
+            table = self.word_counts.selectExpr("word", value)
+            lookup = WordLookup(document_texts(docs), self.lexicon, table)
+            scores = self._sums(lookup.answered()).select(
                 "doc_id",
                 "n_tokens",
                 "n_known",
@@ -217,5 +182,5 @@ class ClassBigramModel:
             )
             perplexity = F.expr("pow(10, -score / n_tokens)")
             scores = materialize(scores.withColumn("perplexity", perplexity))
-        release(listed)
+        release(lookup.coded)
         return scores

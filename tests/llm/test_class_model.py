@@ -1,16 +1,19 @@
 """The class bigram model against plain counting, and on a language whose classes are known."""
 
+import logging
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from taglens.llm.class_model import ClassBigramModel, lexicon
-from taglens.llm.class_model.exchange import log_likelihood, move_gains
+from taglens.llm.class_model import ClassBigramModel, exchange, heavy, lexicon, lookup
+from taglens.llm.class_model.gains import best_classes, log_likelihood, move_gains
+from taglens.llm.corpus import read_table
 from taglens.llm.jobs import language_model_scores
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, words_in
 
@@ -44,6 +47,8 @@ def brute_force(trained, scored, class_of, n_classes):
 
 def test_scores_equal_plain_counting_for_listed_and_joined_words(spark, monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_LISTED_WORDS", 40)
+    monkeypatch.setattr(lookup, "WORDS_PER_BUCKET", 50)
+    monkeypatch.setattr(lookup, "BYTES_PER_STEP", 200)
     trained = [*ODD_TEXTS, *(prose(n, 80) for n in range(30))]
     scored = [*trained, prose(99, 200), "never SEEN before"]
     model = ClassBigramModel.fit(documents(spark, trained), n_classes=6, n_sweeps=1)
@@ -126,6 +131,62 @@ def test_units_weighed_together_gain_as_each_alone():
     assert move_gains(bigrams, *units) == pytest.approx(alone)
 
 
+def test_of_equal_gains_the_lowest_class_wins_and_without_one_a_unit_stays():
+    bigrams, neighbours = np.zeros((4, 4)), np.zeros((2, 4))
+    bigrams[3, 3], neighbours[0, 3] = 10, 5
+    assert list(best_classes(bigrams, np.array([3, 3]), neighbours, neighbours, np.zeros(2))) == [1, 3]
+
+
+def sequential_exchange(stream, n_units, n_classes, n_sweeps):
+    """The log likelihood at first, and after moving one unit at a time on fresh counts."""
+    left, right = stream[:-1], stream[1:]
+    classes = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
+    bigrams = np.zeros((n_classes, n_classes))
+    np.add.at(bigrams, (classes[left], classes[right]), 1)
+    first, uses = log_likelihood(bigrams), np.bincount(stream)
+    places = np.split(np.argsort(stream), uses.cumsum())
+    for unit in [each for each in np.argsort(-uses) if each and uses[each]] * n_sweeps:
+        sides = stream[places[unit] - 1], stream[places[unit] + 1]
+        before, after = (np.bincount(classes[s[s != unit]], minlength=n_classes) for s in sides)
+        n_doubled = (sides[1] == unit).sum()
+        target = 1 + move_gains(bigrams, classes[unit], before, after, n_doubled)[1:].argmax()
+        for own, sign in (classes[unit], -1), (target, 1):
+            bigrams[:, own] += sign * before
+            bigrams[own] += sign * after
+            bigrams[own, own] += sign * n_doubled
+        classes[unit] = target
+    return first, log_likelihood(bigrams)
+
+
+def kept_likelihoods(caplog):
+    return [each for record in caplog.records if "Sweep" in record.msg for each in record.args[1:]]
+
+
+def test_the_exchange_settles_within_two_percent_of_a_sequential_one(spark, data_root, caplog):
+    caplog.set_level(logging.INFO, "taglens")
+    docs = read_table(spark, str(data_root / "sf0.01"), "documents")
+    model = ClassBigramModel.fit(docs)
+    assert "not settled" not in caplog.text
+    assert kept_likelihoods(caplog) == sorted(kept_likelihoods(caplog))
+    texts = [words_in(row.text, lower=True) for row in docs.collect()]
+    units, _ = model.lexicon.value.look_up(pa.array(chain(*texts), pa.binary()))
+    stream = np.insert(units, np.cumsum([0, *map(len, texts)]), 0)
+    first, last = sequential_exchange(stream, model.lexicon.value.n_units, 64, n_sweeps=5)
+    assert log_likelihood(model.class_bigrams) - first >= 0.98 * (last - first)
+
+
+def test_a_harmful_pass_is_undone_and_too_few_sweeps_warn(spark, monkeypatch, caplog):
+    caplog.set_level(logging.INFO, "taglens")
+    monkeypatch.setattr(heavy, "HEAVY_UNITS", 0)
+    draws = random.Random(4)
+    parts = [[f"{part}{number}" for number in range(12)] for part in ("det", "noun", "verb")]
+    texts = [" ".join(draws.choice(part) for part in parts * 10) for _ in range(100)]
+    monkeypatch.setattr(exchange, "best_classes", lambda _, current, *counts: np.ones_like(current))
+    model = ClassBigramModel.fit(documents(spark, texts), n_classes=8, n_sweeps=1)
+    assert kept_likelihoods(caplog) == [log_likelihood(model.class_bigrams)] * 2
+    assert "not settled" in caplog.text and model.class_bigrams.any(axis=1).all()
+
+
 def test_the_job_beats_the_unigram_model_on_held_out_documents(spark, data_root):
     scores = language_model_scores(spark, str(data_root / "sf0.01")).toArrow().to_pandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % each) % 10 == 0 for each in scores.doc_id]
