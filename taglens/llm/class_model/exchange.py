@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 # The exchange has settled once a sweep adds no more than this share of all that was gained.
 SETTLED_SHARE = 0.005
+# Profiles are counted again between a sweep's passes only if the first adds more than this share.
+RECOUNT_SHARE = 0.1
 
 UNIT_BITS = 32
 # A key is a unit above either the unit that follows it or a column of its profile.
@@ -222,7 +224,7 @@ def _class_bigrams(profiles: DataFrame, classes: np.ndarray, n_classes: int) ->
 
 
 class _State(NamedTuple):
-    """The classes, as a table for the unlisted units and an array for the listed, and their counts."""
+    """The unlisted units' classes as a table, the listed ones' as an array, and their counts."""
 
     table: DataFrame
     classes: np.ndarray
@@ -230,21 +232,22 @@ class _State(NamedTuple):
     bigrams: np.ndarray
 
 
-def _move_heavy(state: _State, heavy: HeavyUnits) -> np.ndarray:
-    """The listed units' classes once the heavy ones have moved."""
+def _move_heavy(state: _State, heavy: HeavyUnits) -> tuple[np.ndarray, np.ndarray]:
+    """The listed units' classes and the class bigrams once the heavy ones have moved."""
     classes, n_classes, n_heavy = state.classes, len(state.bigrams), len(heavy.units)
     place = places_of(heavy.units, len(classes))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for units, _, *counts in _blocks(batch, classes, n_classes):
-                places = place.take(units, mode="clip")
-                rows = np.column_stack([each[places < n_heavy] for each in counts])
-                yield pa.record_batch([places[places < n_heavy], rows_to_lists(rows)], ["place", "row"])
+                (own,) = (place.take(units, mode="clip") < n_heavy).nonzero()
+                if len(own):
+                    rows = rows_to_lists(np.column_stack([each[own] for each in counts]))
+                    yield pa.record_batch({"place": place[units[own]], "row": rows})
 
     found = state.profiles.mapInArrow(pick, "place long, row array<double>").toArrow()
     rows = found.sort_by("place")["row"].combine_chunks().flatten().to_numpy()
-    return heavy.exchange(state.bigrams, classes, rows.reshape(-1, 2 * n_classes + 1))
+    return heavy.exchange(classes, state.bigrams, rows.reshape(-1, 2 * n_classes + 1))
 
 
 def _move_light(state: _State, heavy: HeavyUnits, sweep: int, one_in: int) -> DataFrame:
@@ -274,9 +277,9 @@ def cluster_units(
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The classes of the unlisted units as a table, those of the listed, and the class bigrams.
 
-    `unlisted` has the (word, unit) of the frequent words beyond the lexicon. Units that move at once
-    can get in each other's way. A pass that lowers the likelihood is therefore undone, and only half
-    as many move in later ones. A warning tells if `n_sweeps` were too few to settle.
+    `unlisted` has the (word, unit) of the frequent words beyond the lexicon. Units that move at
+    once can get in each other's way. A pass that lowers the likelihood is therefore undone, and
+    only half as many move in later ones. A warning tells if `n_sweeps` were too few to settle.
     """
     spark, n_listed = texts.sparkSession, lexicon.value.n_units
     n_buckets = bucket_count(spark, 2 * n_tokens, BIGRAMS_PER_BUCKET)
@@ -300,25 +303,29 @@ def cluster_units(
     classes = np.append(0, 1 + np.arange(n_listed - 1) % (n_classes - 1)).astype(np.int16)
     in_turn = f"if(unit = 0, 0, 1 + (unit - 1) % {n_classes - 1}) AS class"
     state, one_in = recount(materialize(neighbours.selectExpr("unit", in_turn)), classes), 1
-    reached = [log_likelihood(state.bigrams)]
+    first = last = log_likelihood(state.bigrams)
     for sweep in range(n_sweeps):
-        classes = _move_heavy(state, heavy)
-        if (classes != state.classes).any():
+        classes, bigrams = _move_heavy(state, heavy)
+        assured = tried = log_likelihood(bigrams)
+        if assured - last > RECOUNT_SHARE * (assured - first):
             release(state.profiles)
-            state = recount(state.table, classes.copy())
-        reached.append(log_likelihood(state.bigrams))
+            state = recount(state.table, classes)
         table, n_moved = measure(_move_light(state, heavy, sweep, one_in), "count_if(moved)")
-        change = 0.0
         if n_moved:
-            moved = table.where(f"moved AND unit < {n_listed}").toArrow()
-            classes[moved["unit"].to_numpy()] = moved["class"].to_numpy()
-            trial = recount(table, classes)
-            change = log_likelihood(trial.bigrams) - reached[-1]
-            state, spent, one_in = (trial, state, one_in) if change > 0 else (state, trial, 2 * one_in)
+            moved, both = table.where(f"moved AND unit < {n_listed}").toArrow(), classes.copy()
+            both[moved["unit"].to_numpy()] = moved["class"].to_numpy()
+            spent = trial = recount(table, both)
+            if (tried := log_likelihood(trial.bigrams)) > assured:
+                spent, state, classes = state, trial, both
+            else:
+                one_in *= 2
             release(spent.table, spent.profiles)
-        reached.append(log_likelihood(state.bigrams))
-        log.info("Sweep %d reached log likelihoods of %.1f and %.1f.", sweep + 1, *reached[-2:])
-        if reached[-2] - reached[-3] + abs(change) <= SETTLED_SHARE * (reached[-1] - reached[0]):
+        if (classes != state.classes).any():
+            release(state.profiles)
+            state = recount(state.table, classes)
+        unrest, last = assured - last + abs(tried - assured), log_likelihood(state.bigrams)
+        log.info("Sweep %d reached log likelihoods of %.1f and %.1f.", sweep + 1, assured, last)
+        if unrest <= SETTLED_SHARE * (last - first):
             break
     else:
         log.warning("The exchange had not settled after %d sweeps; raise `n_sweeps`.", n_sweeps)

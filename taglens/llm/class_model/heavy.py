@@ -54,8 +54,10 @@ class HeavyUnits:
         np.fill_diagonal(follows, 0)
         return cls(units, follows)
 
-    def exchange(self, bigrams: np.ndarray, classes: np.ndarray, profiles: np.ndarray) -> np.ndarray:
-        """The classes of all listed units, after moves that each raise the likelihood.
+    def exchange(
+        self, classes: np.ndarray, bigrams: np.ndarray, profiles: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The listed units' classes and the bigrams, after moves that each raise the likelihood.
 
         A row of `profiles` counts a heavy unit's neighbours before and after it, and its doublings.
         """
@@ -81,7 +83,7 @@ class HeavyUnits:
                 current[unit] = target
                 add(unit, 1)
         classes[self.units] = current
-        return classes
+        return classes, bigrams
 
 
 def places_of(units: np.ndarray, n_listed: int) -> np.ndarray:

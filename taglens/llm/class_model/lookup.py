@@ -68,7 +68,7 @@ class CodedTexts:
 
 
 def _pack(words: pa.BinaryArray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    """The words' order by bucket, how many each bucket has, and a row of (bucket, words) for each."""
+    """The words' order by bucket, how many each bucket has, and their rows of (bucket, words)."""
     sums = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
     buckets = (sums % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
@@ -107,7 +107,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class WordLookup:
-    """Texts, stored as `coded` batches, and a stored table of (word, value) with positive values."""
+    """Texts, stored as `coded` batches, and a stored table of (word, value), all above 0."""
 
     def __init__(self, texts: DataFrame, lexicon: Shared[Lexicon], table: DataFrame):
         n_buckets = bucket_count(texts.sparkSession, table.count(), WORDS_PER_BUCKET)

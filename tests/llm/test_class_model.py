@@ -134,7 +134,8 @@ def test_units_weighed_together_gain_as_each_alone():
 def test_of_equal_gains_the_lowest_class_wins_and_without_one_a_unit_stays():
     bigrams, neighbours = np.zeros((4, 4)), np.zeros((2, 4))
     bigrams[3, 3], neighbours[0, 3] = 10, 5
-    assert list(best_classes(bigrams, np.array([3, 3]), neighbours, neighbours, np.zeros(2))) == [1, 3]
+    best = best_classes(bigrams, np.array([3, 3]), neighbours, neighbours, np.zeros(2))
+    assert list(best) == [1, 3]
 
 
 def sequential_exchange(stream, n_units, n_classes, n_sweeps):
