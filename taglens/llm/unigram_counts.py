@@ -3,6 +3,10 @@
 The best segmentation of a prefix does not depend on what follows it. So a task puts its distinct
 pre-tokens in a trie and computes one forward score per trie node, a whole level at a time. A
 terminal node then holds its pre-token's token count, and a text's count is a sum of those.
+
+To bound the trie's depth, a pre-token goes through it in *legs*. Every segmentation has a boundary
+at each cut or where a match that is open there began, so the legs run between all those places, and
+the cheapest chain of legs is the best segmentation of the whole.
 """
 
 from collections.abc import Iterator, Mapping
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from taglens.llm.arrays import bytes_of, offsets_of, owners, ranges, text_batches
+from taglens.llm.arrays import bytes_of, group_indices, offsets_of, owners, ranges, text_batches
 from taglens.llm.corpus import document_texts
 from taglens.llm.encoding import tokenizer_path
 from taglens.llm.words import Words
@@ -26,8 +30,7 @@ from taglens.session import Shared
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁".encode()
 
-# A longer pre-token is searched on its own, which bounds the depth of the trie.
-MAX_PRE_TOKEN_BYTES = 1_024
+BYTES_BETWEEN_CUTS = 512
 TEXT_BYTES_PER_TRIE = 8 * 2**20
 
 # A cost is the negative log probability in these steps, above a count of tokens. The lowest cost is
@@ -49,6 +52,7 @@ class UnigramModel:
 
     edges: np.ndarray
     costs: np.ndarray
+    longest_piece: int
 
     @classmethod
     def of(cls, log_probs: Mapping[str, float]) -> Self:
@@ -62,7 +66,8 @@ class UnigramModel:
                 state = states.setdefault(256 * state + byte, len(states) + 1)
             costs[state] = _cost(log_prob)
         by_state = [costs.get(state, NO_PIECE) for state in range(len(states) + 1)]
-        return cls(np.array(list(states)), np.array(by_state))
+        longest = max((len(piece.encode()) for piece in log_probs), default=1)
+        return cls(np.array(list(states)), np.array(by_state), longest)
 
     @classmethod
     def load(cls, model_file: str = PIECE_MODEL_FILE) -> Self:
@@ -80,19 +85,21 @@ class UnigramModel:
     def _edge_index(self) -> pd.Index:
         return pd.Index(self.edges)
 
-    @cached_property
-    def _edge_table(self) -> dict[int, tuple[int, int | None]]:
-        """By key, the state that an edge leads to and the steps of the piece that ends there."""
-        steps = [None if cost == NO_PIECE else cost >> COUNT_BITS for cost in self.costs.tolist()]
-        return {key: (state, steps[state]) for state, key in enumerate(self.edges.tolist(), 1)}
+    def _follow(self, states: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The states that the following bytes lead to, and 0 where no piece goes on so."""
+        return self._edge_index.get_indexer(256 * states + following) + 1
 
     def best_costs(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The cost of the best segmentation of each pre-token, given as a slice of `data`.
+        """The cost of the best segmentation of each slice of `data`.
 
-        Each node of the pre-tokens' trie keeps its *matches*: the pieces that may be under way
+        Each node of the slices' trie keeps its *matches*: the pieces that may be under way
         there, each as a state of the model and the forward cost at the node where it began.
         """
         terminal_costs = np.zeros(len(starts), np.int64)
+        ending = {lengths[group[0]]: group for group in group_indices(lengths)}
+        starts, branch = np.unique(starts, return_inverse=True)
+        reach = np.zeros(len(starts), np.int64)
+        np.maximum.at(reach, branch, lengths)
         unfinished, node_of = np.arange(len(starts)), np.zeros(len(starts), np.int64)
         n_matches, states, began_at = np.array([1]), np.array([0]), np.array([0])
         for depth in range(lengths.max(initial=0)):
@@ -101,7 +108,7 @@ class UnigramModel:
             parent, byte = np.divmod(nodes, 256)
             inherited = ranges(offsets_of(n_matches)[parent], n_matches[parent])
             node = owners(n_matches[parent])
-            states = self._edge_index.get_indexer(256 * states[inherited] + byte[node]) + 1
+            states = self._follow(states[inherited], byte[node])
             alive = np.flatnonzero(states)
             states, began_at = states[alive], began_at[inherited[alive]]
             n_matches = np.bincount(node[alive])
@@ -110,41 +117,52 @@ class UnigramModel:
             # A new piece may begin at every node.
             states, began_at = np.insert(states, firsts, 0), np.insert(began_at, firsts, forward)
             n_matches += 1
-            ends_here = lengths[unfinished] == depth + 1
-            terminal_costs[unfinished[ends_here]] = forward[node_of[ends_here]]
-            unfinished, node_of = unfinished[~ends_here], node_of[~ends_here]
+            if (ended := ending.get(depth + 1)) is not None:
+                terminal_costs[ended] = forward[node_of[unfinished.searchsorted(branch[ended])]]
+                goes_on = reach[unfinished] > depth + 1
+                unfinished, node_of = unfinished[goes_on], node_of[goes_on]
         return terminal_costs
 
-    def _search_alone(self, pre_token: bytes) -> tuple[int, int]:
-        """The steps and the token count of one pre-token's best segmentation, at any length.
-
-        Only the open matches are kept. Steps and counts stay apart, as a packed cost can overflow.
-        """
-        edges, forward, matches = self._edge_table, (0, 0), []
-        for byte in pre_token:
-            state, steps = edges[byte]
-            alive = [(state, forward)]
-            forward = forward[0] + steps, forward[1] + 1
-            for state, began_at in matches:
-                if edge := edges.get(256 * state + byte):
-                    state, steps = edge
-                    alive.append((state, began_at))
-                    if steps is not None:
-                        forward = min(forward, (began_at[0] + steps, began_at[1] + 1))
-            matches = alive
-        return forward
+    def _open_matches(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each cut and distance, whether a piece may begin so far before it and cross it."""
+        is_open = np.zeros((len(cuts), self.longest_piece), bool)
+        cut, back = np.nonzero(~is_open)
+        states = np.zeros(len(cut), np.int64)
+        for depth in range(self.longest_piece):
+            states = self._follow(states, data[cuts[cut] - back + depth])
+            arrived, goes_on = (states > 0) & (back == depth), (states > 0) & (back > depth)
+            is_open[cut[arrived], depth] = True
+            cut, back, states = cut[goes_on], back[goes_on], states[goes_on]
+        return is_open
+
+    def _legs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start and the end of each of the pre-tokens' legs, and whether it is a first."""
+        spacing = max(BYTES_BETWEEN_CUTS, self.longest_piece)
+        n_parts = -(-np.diff(offsets) // spacing)
+        word, number = owners(n_parts), ranges(np.zeros_like(n_parts), n_parts)
+        cuts = np.append(offsets[word] + spacing * number, offsets[-1])
+        inner = np.flatnonzero(number)
+        cut, back = np.nonzero(self._open_matches(data, cuts[inner])[:, 1:])
+        places = np.sort(np.append(cuts, cuts[inner[cut]] - back - 1))
+        n_places = 1 + np.bincount(inner[cut], minlength=len(cuts))
+        part = owners(n_places)[1:] - 1
+        starts = places[ranges(offsets_of(n_places)[part], n_places[part])]
+        return starts, places[1:].repeat(n_places[part]), (number[part] == 0).repeat(n_places[part])
 
     def score_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The token count of each word, and its negative log probability in steps."""
         data, offsets = bytes_of(pc.binary_join_element_wise(WORD_START, words, b""))
-        starts, lengths = offsets[:-1], np.diff(offsets)
-        fits = lengths <= MAX_PRE_TOKEN_BYTES
-        costs = np.zeros(len(words), np.int64)
-        costs[fits] = self.best_costs(data, starts[fits], lengths[fits])
-        steps, counts = np.divmod(costs, 1 << COUNT_BITS)
-        for word in np.flatnonzero(~fits):
-            pre_token = data[offsets[word] : offsets[word + 1]].tobytes()
-            steps[word], counts[word] = self._search_alone(pre_token)
+        starts, ends, is_first = self._legs(data, offsets)
+        # From here on steps and counts stay apart, as a long chain's packed cost could overflow.
+        packed = self.best_costs(data, starts, ends - starts)
+        costs = np.column_stack(np.divmod(packed, 1 << COUNT_BITS))
+        places, target = np.unique(ends, return_inverse=True)
+        forward = np.full((len(places), 2), NO_PIECE)
+        forward[target[is_first]] = costs[is_first]
+        later = places.searchsorted(starts[~is_first]), target[~is_first], costs[~is_first]
+        for start, end, cost in zip(*later):
+            forward[end] = min(forward[end].tolist(), (forward[start] + cost).tolist())
+        steps, counts = forward[places.searchsorted(offsets[1:])].T
         return counts, steps
 
 

@@ -1,5 +1,7 @@
 """The shared trie against a Viterbi search per word."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -27,10 +29,12 @@ def viterbi(word, log_probs):
 @settings(deadline=None)
 @given(
     st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.integers(-6, -1)),
-    st.lists(st.text("abéc", min_size=1, max_size=9), unique=True),
+    st.lists(st.text("abéc", min_size=1, max_size=19), unique=True),
+    st.sampled_from([1, 7, unigram_counts.BYTES_BETWEEN_CUTS]),
 )
-def test_terminal_counts_equal_a_search_per_word_even_among_ties(log_probs, words):
-    counts, steps = UnigramModel.of(log_probs).score_words(pa.array(words, pa.binary()))
+def test_terminal_counts_equal_a_search_per_word_even_among_ties(log_probs, words, spacing):
+    with patch.object(unigram_counts, "BYTES_BETWEEN_CUTS", spacing):
+        counts, steps = UnigramModel.of(log_probs).score_words(pa.array(words, pa.binary()))
     assert list(zip(steps / STEPS_PER_NAT, counts)) == [viterbi(word, log_probs) for word in words]
 
 
