@@ -14,8 +14,9 @@ from taglens.llm.corpus import WORD, document_texts, unpack_carried, with_comput
 
 # Characters that are rare in prose.
 SYMBOLS = "#*$%&|<>"
-# The marks that end a sentence, with any closing quotes and brackets.
-SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*"""
+# The marks that end a sentence in Latin, East Asian, Indic, Arabic, Armenian, Ethiopic, Burmese,
+# Khmer and Tibetan writing, with any closing quotes and brackets.
+SENTENCE_END = r"""[.!?…。！？।॥۔؟։።፧။។།]["'”’»)\]」』）]*"""
 # What stands between the entries of a menu or a breadcrumb trail.
 MENU_SEPARATOR = r"[|»›·•]| > "
 # Lines that are nothing but a link of a web page's frame.
@@ -33,6 +34,8 @@ BOILERPLATE_PHRASES = (
 RULE_NAMES = ("navigation", "boilerplate", "punctuation")
 WINDOW_WORDS = 3
 PLACE_BITS = 30
+# A sentence of wrapped text ends within so many further lines.
+WRAPPED_LINES = 8
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,8 @@ class LineRules:
     # Punctuation: symbols and doubled marks; a line without a final stop needs stops within.
     max_noise_share: float = 0.3
     max_words_per_sentence: int = 100
+    # A line of such a length may be wrapped, and then needs no stop if a following one has it.
+    wrap_columns: tuple[int, int] = (40, 132)
     # The verdict on the document.
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -61,7 +66,17 @@ def _any_of(phrases: Sequence[str]) -> str:
     return "(?iu:" + ("|".join(map(re.escape, phrases)) or "(?!)") + ")"
 
 
-def _broken_rule(line: Column, rules: LineRules) -> Column:
+def _is_wrapped(place: Column, rules: LineRules) -> Column:
+    """Whether one of the `lines` and those after it are full up to the end of a sentence."""
+    has_stop, is_wrapped = rf"{SENTENCE_END}(\s|$)", F.lit(False)
+    for step in range(WRAPPED_LINES, 0, -1):
+        before, line = (F.get("lines", place + offset)["text"] for offset in (step - 1, step))
+        is_full = F.length(before).between(*rules.wrap_columns)
+        is_wrapped = is_full & (line.rlike(has_stop) | is_wrapped)
+    return F.coalesce(is_wrapped, F.lit(False))
+
+
+def _broken_rule(line: Column, place: Column, rules: LineRules) -> Column:
     """The first rule that a (text, n_words) line breaks, or null."""
     text, n_words = line["text"], line["n_words"]
     is_short = n_words <= rules.max_notice_words
@@ -78,7 +93,7 @@ def _broken_rule(line: Column, rules: LineRules) -> Column:
         F.when(n_words == 0, None)
         .when(is_menu, "navigation")
         .when(is_notice, "boilerplate")
-        .when(is_noisy | is_unfinished, "punctuation")
+        .when(is_noisy | is_unfinished & ~_is_wrapped(place, rules), "punctuation")
     )
 
 
@@ -131,7 +146,8 @@ def _with_clean_text(rows: DataFrame, rules: LineRules) -> DataFrame:
         return F.concat_ws("\n", line["text"], suffix)
 
     rows = with_computed(rows, lines=F.transform(F.split("text", "\n"), measured))
-    rows = with_computed(rows, broken=F.transform("lines", lambda line: _broken_rule(line, rules)))
+    broken = F.transform("lines", lambda line, place: _broken_rule(line, place, rules))
+    rows = with_computed(rows, broken=broken)
     passed = F.filter("lines", lambda _, place: F.col("broken")[place].isNull())
     once_each = F.array_distinct(F.transform(passed, numbered))
     plain = F.transform(once_each, lambda line: F.substring_index(line, "\n", 1))

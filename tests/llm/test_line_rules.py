@@ -1,6 +1,7 @@
 """Line cleaning: its counts against plain Python, its rules by example, its verdicts by labels."""
 
 import random
+import textwrap
 from collections import Counter
 
 from taglens.llm.corpus import read_table
@@ -53,6 +54,15 @@ def test_lines_that_break_a_rule_go_and_paragraph_breaks_stay(spark):
     assert (result.n_punctuation_lines, result.kept) == (2, True)
 
 
+def test_prose_stays_whole_in_other_scripts_and_when_it_is_wrapped(spark):
+    words = words_in(prose(1, 220).replace(".", ""))
+    sentences = " ".join(" ".join(words[at : at + 22]) + "." for at in range(0, 220, 22))
+    sound = [*(prose(2, 80).replace(".", stop) for stop in "।۔።"), textwrap.fill(sentences, 72)]
+    result = clean_lines(documents(spark, [*sound, textwrap.fill(" ".join(words), 72)]))
+    expected = [*((True, text) for text in sound), (False, "")]
+    assert by_id(result, "kept", "clean_text") == dict(enumerate(expected))
+
+
 def test_a_document_that_loses_too_much_is_rejected(spark):
     clean, menu = prose(1, 60), " | ".join(words_in(prose(2, 70)))
     result = clean_lines(documents(spark, [clean, f"{clean}\n{menu}"]))
