@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from taglens.cli import main
 from taglens.llm.chosen_path import near_duplicate_groups
 from taglens.llm.corpus import one_row_per_id, read_table
-from taglens.llm.encoding import token_lengths
 from taglens.llm.jobs import BALANCED_MIX
 from taglens.llm.line_rules import clean_lines
 from taglens.llm.mixing import describe_documents, mix_to_targets
-from taglens.llm.packing import pack_sequences
+from taglens.llm.packing import fill_sequences, pack_sequences
 from taglens.llm.suffixes import remove_repeats
-from taglens.sources.scratch import short_lived_shuffles
+from taglens.llm.token_files import write_token_files
+from taglens.sources.manifest import Inputs
+from taglens.sources.scratch import scratch_path, short_lived_shuffles
 from taglens.sources.store import Store
+from taglens.sources.tables import table_path
 
 ATTRIBUTES = ("lang", "source")
 
@@ -54,8 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token a place in a sequence. A null or empty text is its end token alone."""
-    return pack_sequences(token_lengths(docs))
+    """Encode each text once and fill sequences with its ids. A null or empty text is its end id."""
+    tokens = write_token_files(docs, scratch_path(spark))
+    return fill_sequences(pack_sequences(tokens), tokens)
 
 
 STAGES = [
@@ -71,12 +74,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to a data folder's `documents`, and return the packed sequences.
 
     Each stage's result is stored as Parquet under `out_dir`, or a new folder in the cluster's
-    shared one, and read back for the next. A stopped run resumes after its last finished stage. In
-    every stage, rows without an id go, rows that share one count once, and further columns are
-    ignored.
+    shared one, and read back for the next. A stopped run resumes after its last finished stage,
+    unless the documents have changed. In every stage, rows without an id go, rows that share one
+    count once, and further columns are ignored.
     """
     store = Store(spark, out_dir)
     store.claim({"input": sf_dir, "stages": [name for name, _ in STAGES]})
+    Inputs(store).path("documents", table_path(sf_dir, "documents"))
     docs = read_table(spark, sf_dir, "documents")
     with short_lived_shuffles(spark):
         for name, stage in STAGES:
