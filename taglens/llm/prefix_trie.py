@@ -5,8 +5,8 @@ Sequences that are a proper prefix of no other are the leaves, and every figure
 aggregate over the weighted sequences that pass through it. Nothing iterates over the depth.
 
 Texts are reduced to digests before any shuffle. A prefix is named by its depth and by the running
-sums of three 42-bit hashes of each turn's depth and digest. Sums can be taken in ranges, so not even
-a single conversation has to fit in a task.
+sums of three 42-bit hashes of each turn's depth and digest. Sums can be taken in ranges, so not
+even a single conversation has to fit in a task.
 """
 
 import hashlib
@@ -181,8 +181,8 @@ def _aggregate(prefixes: DataFrame, sequences: DataFrame) -> DataFrame:
     inner = owned.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     leaves = sequences.join(inner, "node", "left_anti").selectExpr("conv_id", "true AS is_leaf")
     shares = owned.groupBy("conv_id").agg(F.sum("n_tokens").alias("n_owned"))
-    weighted = sequences.drop("node").join(leaves, "conv_id", "left").join(shares, "conv_id", "left")
-    totals = along(weighted).groupBy("node").agg(
+    weighted = sequences.join(leaves, "conv_id", "left").join(shares, "conv_id", "left")
+    totals = along(weighted.drop("node")).groupBy("node").agg(
         F.expr("sum(weight) AS n_convs"),
         F.expr("sum(if(is_whole, weight, 0)) AS n_ends"),
         F.expr("count(is_leaf) AS n_leaves"),

@@ -2,13 +2,13 @@
 
 At each level the children race, as in the straw buckets of CRUSH (Weil et al., 2006): each draws an
 exponential time from a hash of the row's key and its own name, at a rate equal to its weight, and
-the earliest wins. A child's draw does not depend on its siblings. So where weights change, a row can
-only leave a subtree that lost weight or enter one that gained some.
+the earliest wins. A child's draw does not depend on its siblings. So where weights change, a row
+can only leave a subtree that lost weight or enter one that gained some.
 
-A shard may also be *vacant*: planned but not yet built, or drained. It still races, so that no other
-draw changes, but takes no rows. A winner inherits its parent's time and the others keep their delay
-behind it, which gives every shard an independent exponential time; a row goes to the earliest shard
-in service. Opening or draining a shard therefore moves rows only into it or out of it.
+A shard may also be *vacant*: planned but not yet built, or drained. It still races, so that no
+other draw changes, but takes no rows. A winner inherits its parent's time and the others keep their
+delay behind it, which gives every shard an independent exponential time; a row goes to the earliest
+shard in service. Opening or draining a shard therefore moves rows only into it or out of it.
 """
 
 import json

@@ -28,7 +28,7 @@ def plain_runs(words, rule=RunRule()):
 
 
 def kept_words(words, found):
-    dropped = {at for start, period, length in found for at in range(start + period, start + length)}
+    dropped = {start + at for start, period, length in found for at in range(period, length)}
     return [word for at, word in enumerate(words) if at not in dropped]
 
 
@@ -87,7 +87,8 @@ def test_only_the_repeats_leave_a_text(spark):
     texts = ["\tTitle\n\n" + "buy now\n" * 5 + "\nThe  end. ", prose(1, 200), None]
     docs = documents(spark, texts).selectExpr("*", "'en' AS lang", "7 AS runs")
     found = by_id(collapse_runs(docs, carry=["lang", "runs"]), "collapsed", "lang")
-    assert found == {0: ("\tTitle\n\nbuy now\n\nThe  end. ", "en"), 1: (texts[1], "en"), 2: ("", "en")}
+    expected = ["\tTitle\n\nbuy now\n\nThe  end. ", texts[1], ""]
+    assert found == {doc_id: (text, "en") for doc_id, text in enumerate(expected)}
 
 
 def test_runs_of_any_period_are_stitched_across_the_tiles_of_a_huge_text(spark):

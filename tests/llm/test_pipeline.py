@@ -1,12 +1,15 @@
 """The pipeline on a made-up corpus in which every stage has something to do."""
 
 import random
+from itertools import islice
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from taglens.llm.corpus import SCHEMAS
-from taglens.llm.encoding import token_lengths
+from taglens.llm.encoding import END_ID, WORD_BPE_FILE, tokenizer_path
+from taglens.sources.manifest import InputChangedError
 from taglens.sources.store import Store
 from tests.helpers import rows_of
 from tests.llm.samples import edited, prose
@@ -39,7 +42,7 @@ def run(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(run):
     _, store = run
-    *stages, packed = (store.read(name) for name, _ in corpus_pipeline.STAGES)
+    stages = [store.read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     for stage in stages:
         assert stage.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert stage.where("n_chars != length(text)").isEmpty()
@@ -51,7 +54,29 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(run):
     assert mixed.items() < trimmed.items()
     assert len(mixed) == pytest.approx(len(trimmed) / 2, rel=0.2)
     assert sum(doc_id % 8 == 0 for doc_id in mixed) / len(mixed) > 0.2
-    assert rows_of(packed.groupBy("doc_id").sum("n_tokens")) == rows_of(token_lengths(stages[-1]))
+
+
+def test_every_mixed_document_is_rebuilt_from_the_sequences(run):
+    _, store = run
+    tokenizer, rebuilt = Tokenizer.from_file(str(tokenizer_path(WORD_BPE_FILE))), []
+    for row in store.read("pack_sequences").collect():
+        ids = iter(row.ids)
+        rebuilt += [(doc_id, list(islice(ids, n))) for doc_id, n in zip(row.doc_ids, row.lengths)]
+        assert len(row.ids) in (512, 1024, 2048, 4096, 8192) and not any(ids)
+    assert sorted(rebuilt) == [
+        (doc_id, [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID])
+        for doc_id, text in rows_of(store.read("mix_sources"), "doc_id", "text")
+    ]
+
+
+def test_a_run_is_not_resumed_on_other_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    delivery = spark.range(3).write.mode("append")
+    delivery.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    delivery.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InputChangedError, match="documents"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
 
 def test_a_second_run_reuses_the_finished_stages(spark, run, monkeypatch):

@@ -52,7 +52,7 @@ def as_table(spark, conversations):
 @pytest.mark.parametrize("is_hot", [False, True])
 def test_nodes_equal_a_plain_trie(spark, monkeypatch, configure, request, is_hot):
     draws = random.Random(5)
-    said = [("user", "hi there"), ("assistant", "hi there"), ("user", ""), ("", "a b\tc"), ("u", "")]
+    said = [("user", "hi you"), ("assistant", "hi you"), ("user", ""), ("", "a b\tc"), ("u", "")]
     conversations = {
         7 * n - 300: draws.choices(said, [6, 3, 1, 1, 1], k=draws.randint(0, 6)) for n in range(400)
     }
@@ -73,8 +73,9 @@ def test_nodes_equal_a_plain_trie(spark, monkeypatch, configure, request, is_hot
 def test_nulls_are_empty_ties_ignore_row_order_and_repeated_rows_are_turns(spark, shuffled_types):
     long = "word " * 200_000
     rows = [(1, None, None, long), (1, 0, "a", "bc"), (1, 0, "ab", "c"), (1, 1, "a", None)]
-    rows += [(2, 9, "a", ""), (2, 9, "a", ""), (2, 5, "ab", "c"), (2, 5, "a", "bc"), (2, -1, "", long)]
-    turns = spark.createDataFrame([*rows, (None, 0, "a", "b")], SCHEMAS["conversations"])
+    rows += [(2, 9, "a", ""), (2, 9, "a", ""), (2, 5, "ab", "c"), (2, 5, "a", "bc")]
+    rows += [(2, -1, "", long), (None, 0, "a", "b")]
+    turns = spark.createDataFrame(rows, SCHEMAS["conversations"])
     trie = PrefixTrie.of(turns.selectExpr("*", "1 AS position", "2 AS node", "3 AS n_tokens"))
     assert not [column for column in shuffled_types if column.startswith("text:")]
     found = rows_of(trie.with_texts(turns), "depth", "conv_id", "n_convs", "n_ends", "role", "text")
