@@ -94,8 +94,9 @@ def feature_edges(
             more[:, used.searchsorted(earlier)] += counts
             counts = more
         narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        packed = {"keys": [used.tobytes()], "counts": [narrow.tobytes()], "type": [narrow.dtype.str]}
-        yield pa.record_batch({"bundle": np.int32([key[0].as_py() % n_bundles]), **packed})
+        bundle = np.int32([key[0].as_py() % n_bundles])
+        packed = {"keys": [used.tobytes()], "counts": [narrow.tobytes()]}
+        yield pa.record_batch({"bundle": bundle, **packed, "type": [narrow.dtype.str]})
 
     def cut(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]

@@ -40,7 +40,7 @@ CENTRE_SCHEMA = "cell long, centre long, dims array<long>, weights array<double>
 
 
 class Neighbours(NamedTuple):
-    """`pairs` of (node, neighbour, squared, rank), the `beam` that found them, and their `recall`."""
+    """`pairs` of (node, neighbour, squared, rank), the `beam` that found them, and its `recall`."""
 
     pairs: DataFrame
     beam: int
@@ -156,7 +156,7 @@ def _probes(points: DataFrame, n_points: int, beam: int, on_sphere: bool) -> Dat
 
     A cell that is still large after twice the levels of an even division is left to the tiles.
     """
-    probes = points.selectExpr("node", "0L AS cell", "0D AS squared", "1 AS rank")
+    probes = materialize(points.selectExpr("node", "0L AS cell", "0D AS squared", "1 AS rank"))
     for _ in range(2 * math.ceil(math.log(max(n_points / CELL_SIZE, 1), FAN_OUT))):
         sizes = probes.where("rank = 1").groupBy("cell").agg(F.count("*").alias("n"))
         large, n_large = measure(sizes.where(F.col("n") > CELL_SIZE), "count(*)")
@@ -185,8 +185,8 @@ def nearest_neighbours(
     The `squared` distances are exact. A neighbour counts toward the recall if it is no farther than
     the true k-th one. Set `on_sphere` if all points have length 1 and no negative weight.
     """
-    points, n_points = measure(points.select(*POINT), "count(*)")
-    everywhere = points.withColumn("cell", F.lit(0))
+    everywhere, n_points = measure(points.selectExpr(*POINT, "0L AS cell"), "count(*)")
+    points = everywhere.drop("cell")
     checked = materialize(everywhere.orderBy(F.xxhash64("node"), "node").limit(N_CHECKED + k))
     reach = F.max("squared").alias("reach"), F.count("*").alias("n")
     exact = _best(_closest(checked, everywhere, k), k)

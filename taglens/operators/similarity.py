@@ -146,7 +146,7 @@ def similar_tags(
 
 
 def similar_pictures(features: DataFrame, k: int, min_recall: float = 0.95) -> Neighbours:
-    """The search among rows of (path, features); its pairs have a `neighbour_path` and `distance`."""
+    """Search rows of (path, features). The pairs have a `neighbour_path` and `distance`."""
     dims = "sequence(1, size(features)) AS dims"
     points = features.selectExpr("path AS node", dims, "features AS weights")
     found = nearest_neighbours(points, k, min_recall=min_recall)

@@ -38,7 +38,8 @@ def compact_file_table(spark: SparkSession, root: str) -> DataFrame:
     """
     versions = FileTable(Store(spark, root)).versions
     versions.compact()
-    return versions.obsolete_files().selectExpr("'files/' || path AS path", "modified_at", "n_bytes")
+    obsolete = versions.obsolete_files()
+    return obsolete.selectExpr("'files/' || path AS path", "modified_at", "n_bytes")
 
 
 def write_manifest(

@@ -96,8 +96,8 @@ def compare_networks(
     images go to the table `quarantine`. `options` are `StudyOptions`, such as where the files are.
     """
     old, new = (_load(spark, data_dir, each) for each in (old, new))
-    options = {"image_table": "jpeg_files", "purpose": f"compare with {new.fingerprint()}"} | options
-    study = Study(spark, data_dir, out_dir, classifier=old, **options)
+    options, purpose = {"image_table": "jpeg_files", **options}, f"compare with {new.fingerprint()}"
+    study = Study(spark, data_dir, out_dir, classifier=old, purpose=purpose, **options)
     compared = _on_all_images(study, "comparison", lambda batch: compare_models(batch, old, new))
     return compared.selectExpr(
         *("path", "item_id", "old_class", "old_score", "new_class", "new_score"),
@@ -132,8 +132,8 @@ def look_alike_photos(
 
     def search() -> DataFrame:
         found = similar_pictures(_on_all_images(study, "features", describe), k, min_recall)
-        report = [{"beam": found.beam, "recall": found.recall}]
-        study.store.resume("search", lambda: literal_table(spark, report, "beam int, recall double"))
+        report = literal_table(spark, [found._asdict()], "beam int, recall double")
+        study.store.resume("search", lambda: report)
         items = {"item_id": item_id("path", IMAGE), "other_item": item_id("neighbour_path", IMAGE)}
         pairs = found.pairs.withColumns(items)
         return count_shared_tags(pairs, tag_lines(study.tag_files)).drop(*items)

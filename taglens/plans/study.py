@@ -139,7 +139,7 @@ class Study:
 
     @cached_property
     def tag_files(self) -> DataFrame:
-        """A table with the tag files. If they have none of their own, one pass packs them in one."""
+        """A table with the tag files. If they have none of their own, one pass packs them."""
         if self.options.tag_pattern is None and self.options.file_table is None:
             return self.inputs.table(self.data_dir, "tag_files")
         files = self._files("tag_files", self.options.tag_pattern)

@@ -25,9 +25,9 @@ def differences(old: DataFrame, new: DataFrame, *compared: str) -> DataFrame:
     """(path, change, old, new) of the paths that were 'added', 'removed' or 'rewritten'."""
     old = old.select("path", F.struct(*compared).alias("old"))
     new = new.select("path", F.struct(*compared).alias("new"))
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("rewritten")
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
     changed = old.join(new, "path", "full").where("old IS DISTINCT FROM new")
-    return changed.select("path", change.alias("change"), "old", "new")
+    return changed.select("path", change.otherwise("rewritten").alias("change"), "old", "new")
 
 
 def changes_since(
@@ -51,7 +51,8 @@ def _stamp_of(spark: SparkSession, path: str) -> dict:
     """The names, sizes and times of a file or of a table's files, summed up without reading any."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
-    return files.selectExpr("count(*) AS n_files", "sum(length) AS n_bytes", digest).first().asDict()
+    summary = files.selectExpr("count(*) AS n_files", "sum(length) AS n_bytes", digest)
+    return summary.first().asDict()
 
 
 class Inputs:

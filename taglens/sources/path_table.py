@@ -134,8 +134,8 @@ class PathTable(Versions):
 
         Nothing is removed here: only the table's owner knows when those versions may go.
         """
-        spark = self.store.spark
-        in_use = ({"path": _relative(each)} for each in self._scan(self._sources(None)).inputFiles())
+        spark, stored = self.store.spark, self._scan(self._sources(None))
+        in_use = ({"path": _relative(each)} for each in stored.inputFiles())
         is_data = F.col("path").rlike(f"^[0-9]+-({UPDATE}|{COMPACTED})")
         present = list_files(spark, self.store.folder, "*/*.parquet").where(is_data)
         return present.join(literal_table(spark, in_use, "path string"), "path", "left_anti")

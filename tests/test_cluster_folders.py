@@ -28,9 +28,12 @@ def paged_store(spark):
 def openings(paged_store):
     """A function that gives, for each file opened since, the openings under way and its name."""
     paged_store.takeLog()
-    return lambda: [
-        (int(line.split()[0]), line.partition(" ")[2]) for line in paged_store.takeLog().splitlines()
-    ]
+
+    def take():
+        lines = (line.split(" ", 1) for line in paged_store.takeLog().splitlines())
+        return [(int(under_way), name) for under_way, name in lines]
+
+    return take
 
 
 def test_a_flat_folder_is_streamed_and_never_held(spark, tmp_path, paged_store):
@@ -52,7 +55,9 @@ def test_a_mount_table_of_the_session_leads_to_paged_listings(spark, tmp_path, c
 
 
 @pytest.mark.parametrize(("bytes_ahead", "at_once"), [(2**20, 6), (250, 3), (1, 1)])
-def test_reads_overlap_within_both_limits(spark, tmp_path, monkeypatch, openings, bytes_ahead, at_once):
+def test_reads_overlap_within_both_limits(
+    spark, tmp_path, monkeypatch, openings, bytes_ahead, at_once
+):
     monkeypatch.setattr(folders, "FILES_AT_ONCE", 6)
     monkeypatch.setattr(folders, "BYTES_AHEAD", bytes_ahead)
     files = {f"tags{n}.txt": bytes([n]) * 100 for n in range(24)}

@@ -119,7 +119,8 @@ def test_on_features_with_their_own_ranges_held_out_areas_keep_up_with_sparks(sp
     is_test, vectors = forest.holdout.is_test(), with_sparse_features(rows, 24)
     shape = {"numTrees": 3, "maxDepth": 4, "featureSubsetStrategy": "all", "seed": 42}
     model = RandomForestClassifier(labelCol="class_id", **shape).fit(vectors.where(~is_test))
-    ours, theirs = predict(rows.where(is_test), [forest], 24), model.transform(vectors.where(is_test))
+    ours = predict(rows.where(is_test), [forest], 24)
+    theirs = model.transform(vectors.where(is_test))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="class_id")
     for area in ("areaUnderROC", "areaUnderPR"):
         evaluate = evaluator.setMetricName(area).evaluate

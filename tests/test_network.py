@@ -1,6 +1,7 @@
 """Real JPEGs through real ONNX networks: a tiny one built here, and the two of the tables."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import onnxruntime
@@ -169,7 +170,7 @@ def test_look_alikes_are_the_nearest_pictures(spark, data_root, tmp_path, monkey
         tags[file.item_id].update(file.content.splitlines())
 
     found = rows_of(network.look_alike_photos(spark, folder, str(tmp_path)))
-    assert [row[:2] for row in found] == [(path, n + 1) for path in sorted(features) for n in range(5)]
+    assert [row[:2] for row in found] == sorted(product(features, range(1, 6)))
     matrix, n_hits = np.array([*features.values()]), 0
     for path, _, other, distance, n_shared in found:
         assert distance == pytest.approx(np.linalg.norm(features[path] - features[other]), abs=1e-4)
