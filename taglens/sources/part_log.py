@@ -30,25 +30,36 @@ class PartLog:
         """Whether a part is stored."""
         return bool(self.store.find(_name(number, 1)))
 
-    def read(self, first: int = 0, last: float = math.inf) -> DataFrame:
-        """The rows of the parts from `first` to `last`, by default of all."""
+    def folders(self, first: int = 0, last: float = math.inf) -> dict[str, str]:
+        """By name, the fewest folders that hold the parts from `first` to `last`."""
 
         def is_needed(name: str) -> bool:
             end, n_parts = map(int, name.split("-"))
             return end <= last and end - n_parts + 1 >= first
 
-        paths = []
+        paths = {}
         for name, path in self.store.each_finished(is_needed):
             end, n_parts = map(int, name.split("-"))
             last = end - n_parts
-            paths.append(path)
+            paths[name] = path
+        return paths
+
+    def read(self, first: int = 0, last: float = math.inf) -> DataFrame:
+        """The rows of the parts from `first` to `last`, by default of all."""
+        paths = self.folders(first, last).values()
         return self.store.spark.read.schema(self.schema).parquet(*paths)
 
+    def _arranged(self, rows: DataFrame, is_merge: bool) -> DataFrame:
+        return rows.hint("rebalance") if is_merge else rows
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        self.store.resume(name, lambda: rows)
+
     def append(self, rows: DataFrame, number: int) -> None:
         """Store a part, unless it is there already."""
-        self.store.resume(_name(number, 1), lambda: rows)
+        self._store(_name(number, 1), self._arranged(rows, is_merge=False))
         n_parts = PARTS_PER_MERGE
         while (number + 1) % n_parts == 0:
-            merged = self.read(number + 1 - n_parts, number).hint("rebalance")
-            self.store.resume(_name(number, n_parts), lambda rows=merged: rows)
+            merged = self.read(number + 1 - n_parts, number)
+            self._store(_name(number, n_parts), self._arranged(merged, is_merge=True))
             n_parts *= PARTS_PER_MERGE

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +27,9 @@ _scratch_folders: dict[str, str] = {}
 # Under this attribute, `materialize` notes the folder that it made. Nothing else is ever released.
 OWN_FOLDER = "_taglens_scratch_folder"
 
+# What `materialize` has made within the present `short_lived_results` block.
+_block_results: ContextVar[list[DataFrame]] = ContextVar("block_results")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as the cluster names it.
@@ -67,6 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.option(hadoop.MARKER_OPTION, "false").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     setattr(stored, OWN_FOLDER, path)
+    _block_results.get([]).append(stored)
     return stored
 
 
@@ -90,6 +95,18 @@ def release(*results: DataFrame) -> None:
             hadoop.remove_folder(stored.sparkSession, path)
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """A block that releases what it materializes, so that an endless stream piles nothing up."""
+    results: list[DataFrame] = []
+    token = _block_results.set(results)
+    try:
+        yield
+    finally:
+        _block_results.reset(token)
+        release(*results)
+
+
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which each query's shuffle files are removed as soon as the query ends."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -73,10 +73,19 @@ class Store:
         paths = map(self.path, itertools.chain([name], retries))
         return next(path for path in paths if not hadoop.exists(self.spark, path))
 
-    def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        rows_per_file: int | None = None,
+    ) -> DataFrame:
         """Store a new table and return it as read back."""
         path = self._next_attempt(name)
-        rows.write.option(hadoop.MARKER_OPTION, "true").partitionBy(*partition_by).parquet(path)
+        writer = rows.write.option(hadoop.MARKER_OPTION, "true").partitionBy(*partition_by)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def resume_batches(self, name: str, batches: Iterable[DataFrame], schema: str) -> DataFrame:

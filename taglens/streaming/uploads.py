@@ -15,6 +15,7 @@ from taglens.operators.classification import (
 )
 from taglens.operators.uploads import keyed_images, keyed_tag_files
 from taglens.operators.vocabulary import build_vocabulary
+from taglens.sources.keyed_log import KeyedLog
 from taglens.sources.part_log import PartLog
 from taglens.sources.scratch import broadcast_if_small, cached
 from taglens.sources.store import Store
@@ -112,8 +113,9 @@ def pair_arrivals(
 ) -> Feed:
     """Append each pair of an image and a tag file once its second file has come.
 
-    Files wait in a stored table, once each and without their bytes. Every batch is joined to it as
-    an ordinary table, so Spark broadcasts a small batch and splits an item id with very many files.
+    Files wait in a stored table, once each and without their bytes. A batch reads only the
+    files of that table whose range of item ids holds one of its own. They are joined as an ordinary
+    table, so Spark broadcasts a small batch and splits an item id with very many files.
     """
     store = Store(image_files.sparkSession, out_dir)
     described = ("path", "item_id", "modified_at")
@@ -121,13 +123,14 @@ def pair_arrivals(
     images = keyed_images(image_files).select(*described, F.lit(True).alias("is_image"))
     tags = keyed_tag_files(tag_files).select(*described, F.lit(False).alias("is_image"), n_tags)
     files = tags.unionByName(images, allowMissingColumns=True)
-    arrivals = PartLog(store.child("arrivals"), files.schema)
+    arrivals = KeyedLog(store.child("arrivals"), files.schema, "item_id", store.child("ranges"))
     pairs = PartLog(store.child("pairs"), PAIR_SCHEMA)
 
     def write(batch: DataFrame, number: int) -> None:
         arrivals.append(batch, number)
-        new, earlier = arrivals.read(number, number), arrivals.read(last=number - 1)
-        pairs.append(_pairs(new, arrivals.read(last=number)).union(_pairs(earlier, new)), number)
+        new = arrivals.read(number, number)
+        earlier = arrivals.read_for(new, last=number - 1)
+        pairs.append(_pairs(new, new.union(earlier)).union(_pairs(earlier, new)), number)
 
     return Feed(for_each_batch(files, store, trigger, pairs.has, write), pairs.read)
 
