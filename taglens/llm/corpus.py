@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taglens.sources import hadoop
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
@@ -21,6 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table that a data folder may do without."""
+    is_present = hadoop.exists(spark, f"{data_dir}/{name}.parquet")
+    return read_table(spark, data_dir, name) if is_present else None
+
+
 def one_row_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """The key and the columns, without null keys; of rows that share a key, the greatest.
 

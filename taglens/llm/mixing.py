@@ -11,17 +11,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.functions.draws import TICKETS, ticket
-from taglens.llm.corpus import document_texts, one_row_per_id, with_computed, words_of
+from taglens.llm.corpus import WORD, document_texts, one_row_per_id
+from taglens.llm.topics import with_topics
 from taglens.sources.scratch import materialize, measure, release
 
 log = logging.getLogger(__name__)
 
-# Shorter words are mostly function words, which say nothing about a topic.
-MIN_KEY_TERM_BYTES = 6
+# Without stored counts, so many bytes of UTF-8 stand for a token.
+BYTES_PER_TOKEN = 4
 
 # A value misses its target if it is off by more than this part of it.
 MISSED_BEYOND = 0.01
@@ -38,37 +39,38 @@ class Flattened:
 Target = Flattened | Mapping[object, float]
 
 
-def _most_common(ordered: Column) -> Column:
-    """The value of the longest run in a sorted array of numbers; the lowest among equals."""
-
-    def state(*fields: Column) -> Column:
-        names = ("value", "run", "best", "best_run")
-        return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
-
-    def advance(seen: Column, value: Column) -> Column:
-        run = F.when(value == seen["value"], seen["run"] + 1).otherwise(1)
-        best = F.when(run > seen["best_run"], value).otherwise(seen["best"])
-        return state(value, run, best, F.greatest(run, seen["best_run"]))
-
-    nothing = F.lit(None).cast("long")
-    return F.aggregate(ordered, state(nothing, F.lit(0), nothing, F.lit(0)), advance)["best"]
-
-
-def describe_documents(docs: DataFrame, n_topics: int = 8) -> DataFrame:
-    """(doc_id, source, lang, topic, n_tokens), for documents that come without the last two.
+def describe_documents(
+    docs: DataFrame,
+    topics: DataFrame | None = None,
+    token_counts: DataFrame | None = None,
+    n_topics: int = 8,
+) -> DataFrame:
+    """(doc_id, source, lang, topic, n_tokens) of each document: all that a mix goes by.
 
-    Words stand for tokens. The topic is a hash bucket of the key term, the text's most frequent
-    long word, and null if there is none. Where real topic labels exist, mix by those instead.
+    `topics` has (doc_id, topic) and `token_counts` has (doc_id, n_tokens), as token files do. Each
+    defaults to the documents' own column of that name, and a document that it lacks gets null, as
+    does a count that is no number. Where there is neither, `n_topics` topics are found in the
+    texts, and tokens are estimated from their bytes; a null or blank text then has no token.
+    Rows that share an id are one document.
     """
-    rows = with_computed(document_texts(docs, ["source", "lang"]), words=words_of("text"))
-    long_words = F.filter("words", lambda word: F.octet_length(word) >= MIN_KEY_TERM_BYTES)
-    terms = F.sort_array(F.transform(long_words, lambda word: F.xxhash64(word)))
-    return rows.select(
-        "doc_id",
-        "carried.*",
-        F.pmod(_most_common(terms), F.lit(n_topics)).cast("int").alias("topic"),
-        F.size("words").cast("long").alias("n_tokens"),
+    if topics is None and "topic" in docs.columns:
+        topics = docs
+    if token_counts is None and "n_tokens" in docs.columns:
+        token_counts = docs
+    n_bytes = F.when(F.col("text").rlike(WORD), F.octet_length("text")).otherwise(0)
+    carried = F.struct("carried.source", F.ceil(n_bytes / BYTES_PER_TOKEN).alias("n_tokens"))
+    rows = document_texts(docs, ["source", "lang"]).select(
+        "doc_id", "text", "carried.lang", carried.alias("carried")
     )
+    if topics is None:
+        rows = with_topics(rows, n_topics)
+    else:
+        rows = rows.join(one_row_per_id(topics, "doc_id", "topic"), "doc_id", "left")
+    rows = rows.select("doc_id", "carried.source", "lang", "topic", "carried.n_tokens")
+    if token_counts is None:
+        return rows
+    counts = one_row_per_id(token_counts, "doc_id", F.col("n_tokens").try_cast("long"))
+    return rows.drop("n_tokens").join(counts, "doc_id", "left")
 
 
 def _wanted_tokens(cells: DataFrame, name: str, target: Target, budget: float) -> DataFrame:
@@ -190,8 +192,9 @@ def mix_to_targets(
 
     Returns a row per document: its input columns, its `rate` (the expected number of copies, and so
     its probability if at most 1), the `n_copies` drawn by a hash of its id, and `kept`. Null is a
-    value like any other. A document whose `n_tokens` is null or not positive has rate 0. Rows that
-    share an id are one document.
+    value like any other. A document whose `n_tokens` is null or not positive has rate 0. Documents
+    that tie in all attributes have one rate and separate draws. Rows that share an id are one
+    document.
     """
     n_tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     stored = materialize(docs.select("doc_id", F.struct(*targets).alias("cell"), n_tokens))
