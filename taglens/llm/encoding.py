@@ -28,6 +28,7 @@ MAX_REMEMBERED_BYTES = 40 * 2**20
 TEXT_BYTES_PER_CALL = 8 * 2**20
 
 IDS_TYPE = pa.list_(pa.int32())
+TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
 # The steps before the model in a word-level tokenizer, which folds case and drops white space.
 WORD_NORMALIZERS = [
@@ -152,6 +153,24 @@ class TextEncoder:
         return to_lists(np.insert(ids.flatten(), np.cumsum(lengths), end_id), lengths + 1)
 
 
+def encode_texts(texts: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """(doc_id, n_tokens, ids) for the rows of `document_texts`, in their order."""
+    encoder = Shared(texts.sparkSession, TextEncoder(tokenizer_file))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, TEXT_BYTES_PER_CALL):
+            ids = encoder.value.encode(batch["text"], end_id)
+            n_tokens = list_lengths(ids).astype(np.int64)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
+
+    return texts.mapInArrow(encode, TOKEN_SCHEMA)
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str = WORD_BPE_FILE) -> DataFrame:
+    """(doc_id, n_tokens, ids) once per document. A null or empty text is the end id alone."""
+    return encode_texts(document_texts(docs), tokenizer_file, END_ID)
+
+
 def token_lengths(docs: DataFrame, tokenizer_file: str = WORD_BPE_FILE) -> DataFrame:
     """(doc_id, n_tokens): each document's length in a token file, its end id included."""
     encoder = Shared(docs.sparkSession, TextEncoder(tokenizer_file))

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from taglens.llm.chosen_path import near_duplicate_groups
 from taglens.llm.class_model import ClassBigramModel
-from taglens.llm.corpus import read_table
-from taglens.llm.encoding import token_lengths
+from taglens.llm.corpus import optional_table, read_table
+from taglens.llm.encoding import encode_documents, token_lengths
 from taglens.llm.hyperplanes import near_duplicate_vectors
 from taglens.llm.importance import gumbel_top_k, importance_weights
 from taglens.llm.line_rules import clean_lines
 from taglens.llm.mixing import Flattened, describe_documents, mix_to_targets
-from taglens.llm.packing import fill_sequences, pack_sequences
+from taglens.llm.packing import pack_sequences, pack_tokens
 from taglens.llm.periodic import collapse_runs
 from taglens.llm.prefix_trie import PrefixTrie
 from taglens.llm.sharding import ShardTree, write_shards
 from taglens.llm.suffixes import remove_repeats
 from taglens.llm.token_files import token_manifest, write_token_files
 from taglens.llm.unigram_counts import UnigramModel, count_unigram_tokens
-from taglens.sources.scratch import scratch_path
+from taglens.sources.scratch import materialize, scratch_path
 
 # Large sources and topics give way to small ones, and large languages a little less so.
 BALANCED_MIX = {"topic": Flattened(0.5), "lang": Flattened(0.7), "source": Flattened(0.5)}
@@ -65,9 +65,14 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw half of all tokens, with sources, languages and topics more even than they come."""
-    docs = read_table(spark, data_dir, "documents")
-    return mix_to_targets(describe_documents(docs), BALANCED_MIX)
+    """Draw half of all tokens, with sources, languages and topics more even than they come.
+
+    The folder's tables `topics` (doc_id, topic) and `token_counts` (doc_id, n_tokens) are used if
+    it has them. Otherwise both are derived from the texts.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    topics, counts = (optional_table(spark, data_dir, name) for name in ("topics", "token_counts"))
+    return mix_to_targets(describe_documents(docs, topics, counts), BALANCED_MIX)
 
 
 def token_file_manifest(
@@ -88,8 +93,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the sequences of `packed_sequences` with their token ids, as a trainer reads them."""
-    tokens = write_token_files(read_table(spark, data_dir, "documents"), scratch_path(spark))
-    return fill_sequences(pack_sequences(tokens), tokens)
+    return pack_tokens(materialize(encode_documents(read_table(spark, data_dir, "documents"))))
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taglens.functions.batches import to_lists
 from taglens.llm.corpus import one_row_per_id
 from taglens.operators.buckets import each_bucket
 from taglens.sources.scratch import measure
@@ -21,6 +23,7 @@ PIECE = ("doc_id", "doc_offset", "n_tokens")
 PACKED_SCHEMA = (
     "sequence_id long, capacity long, position long, doc_id long, doc_offset long, n_tokens long"
 )
+SEQUENCE_SCHEMA = "sequence_id long, ids array<int>, doc_ids array<long>, lengths array<long>"
 
 
 def training_costs(
@@ -66,6 +69,39 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
     return bins, positions, [cheapest(content, content) for content in contents]
 
 
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(training_costs() if costs is None else costs)
+    if min(costs, default=0) < 1:
+        raise ValueError("costs needs at least one length, and every length must be positive")
+    return costs
+
+
+def _deal(documents: DataFrame, longest: int, n_groups: int) -> DataFrame:
+    """A row per piece of each document, with its `doc_offset`, `n_tokens` and `bucket`."""
+    offsets = F.expr(f"explode(sequence(0L, n_tokens - 1, {longest}))")
+    return (
+        documents.withColumn("doc_offset", offsets)
+        .withColumn("n_tokens", F.expr(f"least(n_tokens - doc_offset, {longest})"))
+        .withColumn("bucket", F.expr(f"int(pmod(xxhash64(doc_id, doc_offset), {n_groups}))"))
+    )
+
+
+def _place(
+    group: pa.Table, costs: Mapping[int, float], n_groups: int
+) -> tuple[np.ndarray, pa.Table]:
+    """The order in which a group's pieces are packed, and in that order their places."""
+    keys = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")]
+    order = pc.sort_indices(group, keys).to_numpy()
+    pieces = group.select(PIECE).take(order)
+    bins, positions, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
+    placed = {
+        "sequence_id": bins * n_groups + group["bucket"][0].as_py(),
+        "capacity": capacities[bins],
+        "position": positions,
+    }
+    return order, pa.table(placed | {name: pieces[name] for name in PIECE})
+
+
 def pack_sequences(
     lengths: DataFrame, costs: Mapping[int, float] | None = None, pieces_per_group: int = 4_096
 ) -> DataFrame:
@@ -79,35 +115,65 @@ def pack_sequences(
     order of id. A document whose `n_tokens` is null or not positive has no piece, and rows that
     share an id are one document.
     """
-    costs = dict(training_costs() if costs is None else costs)
-    if min(costs, default=0) < 1:
-        raise ValueError("costs needs at least one length, and every length must be positive")
+    costs = _checked(costs)
     longest = max(costs)
     stored, n_pieces = measure(
         lengths.select("doc_id", F.col("n_tokens").cast("long")).where("n_tokens > 0"),
         F.sum(F.ceil(F.col("n_tokens") / longest)),
     )
     n_groups = max(1, math.ceil(n_pieces / pieces_per_group))
-    offsets = F.expr(f"explode(sequence(0L, n_tokens - 1, {longest}))")
-    pieces = (
-        one_row_per_id(stored, "doc_id", "n_tokens")
-        .withColumn("doc_offset", offsets)
-        .withColumn("n_tokens", F.expr(f"least(n_tokens - doc_offset, {longest})"))
-        .withColumn("bucket", F.expr(f"int(pmod(xxhash64(doc_id, doc_offset), {n_groups}))"))
+    pieces = _deal(one_row_per_id(stored, "doc_id", "n_tokens"), longest, n_groups)
+    return each_bucket(pieces, lambda group: _place(group, costs, n_groups)[1], PACKED_SCHEMA)
+
+
+def pack_tokens(
+    tokens: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    pieces_per_group: int = 4_096,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Pack stored (doc_id, n_tokens, ids) rows and fill the sequences, in a single shuffle.
+
+    The result is that of `fill_sequences` on `pack_sequences`, odd rows included. Here a piece
+    takes its ids along to its group, so a task holds at most about `pieces_per_group` sequences.
+    """
+    costs = _checked(costs)
+    longest = max(costs)
+    documents = one_row_per_id(tokens.where("n_tokens > 0"), "doc_id", "n_tokens", "ids")
+    (n_pieces,) = documents.agg(F.sum(F.ceil(F.col("n_tokens") / longest))).first()
+    n_groups = math.ceil((n_pieces or 1) / pieces_per_group)
+    pieces = _deal(documents, longest, n_groups).withColumn(
+        "ids", _piece_ids(F.col("doc_offset"), F.col("n_tokens"))
     )
 
-    def pack(group: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")]
-        group = group.sort_by(order)
-        bins, positions, capacities = map(np.array, best_fit(group["n_tokens"].to_pylist(), costs))
-        placed = {
-            "sequence_id": bins * n_groups + group["bucket"][0].as_py(),
-            "capacity": capacities[bins],
-            "position": positions,
+    def fill(group: pa.Table) -> pa.Table:
+        order, placed = _place(group, costs, n_groups)
+        in_sequences = np.argsort(placed["sequence_id"].to_numpy(), kind="stable")
+        placed = placed.take(in_sequences)
+        sequence_id, capacity, _, doc_id, _, n_tokens = map(np.asarray, placed.columns)
+        sequence_ids, firsts, n_parts = np.unique(sequence_id, True, return_counts=True)
+        capacities, n_used = capacity[firsts], np.add.reduceat(n_tokens, firsts)
+        stretches = np.column_stack([n_used, capacities - n_used]).ravel()
+        is_token = np.repeat(np.tile([True, False], len(firsts)), stretches)
+        ids = np.full(len(is_token), pad_id, np.int32)
+        ids[is_token] = pc.list_flatten(group["ids"].take(order[in_sequences])).to_numpy()
+        columns = {
+            "sequence_id": sequence_ids,
+            "ids": to_lists(ids, capacities),
+            "doc_ids": to_lists(doc_id, n_parts),
+            "lengths": to_lists(n_tokens, n_parts),
         }
-        return pa.table(placed | {name: group[name] for name in PIECE})
+        return pa.table(columns)
+
+    return each_bucket(pieces, fill, SEQUENCE_SCHEMA)
+
 
-    return each_bucket(pieces, pack, PACKED_SCHEMA)
+def _piece_ids(doc_offset: Column, n_tokens: Column) -> Column:
+    """A piece's part of its document's `ids`."""
+    start, length = doc_offset.cast("int"), n_tokens.cast("int")
+    missing = F.raise_error(F.format_string("too few ids for document %d", "doc_id"))
+    ids = F.when(F.size("ids") >= start + length, F.slice("ids", start + 1, length))
+    return ids.otherwise(missing)
 
 
 def fill_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -122,10 +188,7 @@ def fill_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int = 0) -> Dat
     places = pieces.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
 
     def cut(place: Column) -> Column:
-        start, length = place["doc_offset"].cast("int"), place["n_tokens"].cast("int")
-        missing = F.raise_error(F.format_string("too few ids for document %d", "doc_id"))
-        ids = F.when(F.size("ids") >= start + length, F.slice("ids", start + 1, length))
-        return place.withField("ids", ids.otherwise(missing))
+        return place.withField("ids", _piece_ids(place["doc_offset"], place["n_tokens"]))
 
     slices = places.join(tokens.select("doc_id", "ids"), "doc_id", "left").select(
         "doc_id", F.inline(F.transform("places", cut))

@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taglens.functions.batches import list_lengths
-from taglens.llm.arrays import text_batches
 from taglens.llm.corpus import document_texts
-from taglens.llm.encoding import END_ID, TEXT_BYTES_PER_CALL, WORD_BPE_FILE, TextEncoder
+from taglens.llm.encoding import END_ID, TOKEN_SCHEMA, WORD_BPE_FILE, encode_texts
 from taglens.operators.ranking import running_totals
-from taglens.session import Shared
 from taglens.sources.scratch import materialize, short_lived_shuffles
 
-TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
-
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -63,16 +59,8 @@ def write_token_files(
     are one document, and an existing folder is refused.
     """
     spark = docs.sparkSession
-    encoder = Shared(spark, TextEncoder(tokenizer_file))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, TEXT_BYTES_PER_CALL):
-            ids = encoder.value.encode(batch["text"], end_id)
-            n_tokens = list_lengths(ids).astype(np.int64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
-
     with short_lived_shuffles(spark):
-        encoded = document_texts(docs).orderBy("doc_id").mapInArrow(encode, TOKEN_SCHEMA)
+        encoded = encode_texts(document_texts(docs).orderBy("doc_id"), tokenizer_file, end_id)
         encoded.write.options(**layout.options()).orc(folder)
     return read_token_files(spark, folder)
 

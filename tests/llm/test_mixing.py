@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from taglens.llm.jobs import BALANCED_MIX, balanced_mix
 from taglens.llm.mixing import Flattened, describe_documents, mix_to_targets, share_report
+from tests.helpers import planned
 from tests.llm.samples import by_id
 
 SCHEMA = "doc_id long, source string, n_tokens long"
@@ -75,10 +77,51 @@ def test_every_miss_in_a_long_tail_counts_however_small(spark, caplog):
     assert "misses 30 of its targets" in caplog.text
 
 
-def test_the_topic_follows_the_most_frequent_long_word(spark):
-    texts = ["harbour", "the the the harbour winter harbour", "winter", "a few tiny words", None]
-    rows = [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    found = by_id(describe_documents(docs, n_topics=1_000), "topic", "n_tokens")
-    assert found[0][0] == found[1][0] != found[2][0]
-    assert (found[1][1], found[3], found[4]) == (6, (None, 4), (None, 0))
+def test_given_topics_and_counts_are_used_and_others_are_derived(spark):
+    rows = [(0, "nine byte", "law", "7"), (1, " \n", None, "many"), (2, None, "art", "3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, topic string, n_tokens string")
+    docs = docs.selectExpr("*", "'en' AS lang", "'web' AS source")
+
+    def described(*tables):
+        return by_id(describe_documents(*tables), "topic", "n_tokens")
+
+    assert described(docs) == {0: ("law", 7), 1: (None, None), 2: ("art", 3)}
+    stored = spark.createDataFrame([(0, 5, 50), (9, 6, 60)], "doc_id long, topic int, n_tokens int")
+    assert described(docs, stored, stored) == {0: (5, 50), 1: (None, None), 2: (None, None)}
+    assert described(docs.drop("topic", "n_tokens")) == {0: (0, 3), 1: (0, 0), 2: (0, 0)}
+
+
+def test_the_job_on_stored_topics_and_counts_equals_a_textbook_fit(spark, tmp_path):
+    draws = np.random.default_rng(4)
+    source = draws.choice(3, 5_000, p=[0.5, 0.3, 0.2])
+    docs = pd.DataFrame({"doc_id": np.arange(len(source)), "text": "", "source": source})
+    docs["lang"] = (draws.random(len(docs)) < 0.25 + 0.1 * source).astype(int)
+    docs["topic"] = (draws.random(len(docs)) < 0.3 + 0.15 * docs.lang).astype(int)
+    docs["n_tokens"] = draws.integers(1, 100, len(docs))
+    docs[["doc_id", "text", "lang", "source"]].to_parquet(tmp_path / "documents.parquet")
+    docs[["doc_id", "topic"]].to_parquet(tmp_path / "topics.parquet")
+    docs[["doc_id", "n_tokens"]].to_parquet(tmp_path / "token_counts.parquet")
+    drawn = docs.n_tokens / 2
+    for _ in range(50):
+        for name, target in BALANCED_MIX.items():
+            weights = docs.groupby(name).n_tokens.sum() ** target.exponent
+            wanted = weights / weights.sum() * docs.n_tokens.sum() / 2
+            drawn *= docs[name].map(wanted / drawn.groupby(docs[name]).sum())
+    mixed = balanced_mix(spark, str(tmp_path)).toArrow().sort_by("doc_id")
+    assert mixed["rate"].to_pylist() == pytest.approx(list(drawn / docs.n_tokens), rel=2e-3)
+
+
+def test_the_job_evens_out_derived_topics_without_python(spark, data_root, watch_writes):
+    plans = watch_writes(lambda rows: [planned(rows)])
+    mixed = balanced_mix(spark, str(data_root / "sf0.01"))
+    plans.append(planned(mixed))
+    assert not [name for name in ("Python", "Arrow", "Pandas", "RDD") if name in "".join(plans)]
+    topics = share_report(mixed, BALANCED_MIX).where("attribute = 'topic'").collect()
+    assert [row.missed for row in topics] == [False] * 8
+
+
+def test_documents_that_tie_have_one_rate_and_separate_draws(spark):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "'web' AS source", "5 AS n_tokens")
+    found = by_id(mix_to_targets(docs, {"source": Flattened(0.5)}), "rate", "kept")
+    assert {rate for rate, _ in found.values()} == {0.5}
+    assert sum(kept for _, kept in found.values()) == pytest.approx(1_000, rel=0.1)

@@ -1,13 +1,19 @@
-"""Best fit by hand-worked cases, and the invariants of a whole packing."""
+"""Best fit against hand-worked cases and a naive search, and the invariants of a whole packing."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from taglens.llm.packing import best_fit, fill_sequences, pack_sequences, training_costs
-from taglens.llm.token_files import TOKEN_SCHEMA
-from tests.helpers import rows_of
+from taglens.llm.encoding import TOKEN_SCHEMA
+from taglens.llm.packing import (
+    best_fit,
+    fill_sequences,
+    pack_sequences,
+    pack_tokens,
+    training_costs,
+)
+from tests.helpers import rows_of, shuffled_columns
 
 SCHEMA = "doc_id long, n_tokens long"
 
@@ -24,6 +30,36 @@ def test_bins_open_in_the_cheapest_length_and_shrink_to_their_contents():
     assert best_fit([6, 6, 6], {6: 7, 10: 10})[2] == [6, 6, 6]
 
 
+def naive_packing(sizes, costs):
+    """The rows of `pack_sequences` for one group, by looking at every bin for every piece."""
+    longest = max(costs)
+    pieces = [
+        (doc_id, offset, min(size - offset, longest))
+        for doc_id, size in enumerate(sizes)
+        for offset in range(0, size, longest)
+    ]
+    pieces.sort(key=lambda piece: -piece[2])
+    opened, used, placed = [], [], []
+    for at, (doc_id, offset, size) in enumerate(pieces):
+        if all(length - n < size for length, n in zip(opened, used)):
+            left = sum(piece[2] for piece in pieces[at:])
+            opened.append(min((costs[n] / min(n, left), n) for n in costs if n >= size)[1])
+            used.append(0)
+        rooms = [(length - n, number) for number, (length, n) in enumerate(zip(opened, used))]
+        _, number = min(room for room in rooms if room[0] >= size)
+        placed.append((number, used[number], doc_id, offset, size))
+        used[number] += size
+    shrunk = [min((costs[n], n) for n in costs if n >= content)[1] for content in used]
+    return sorted((number, shrunk[number], *rest) for number, *rest in placed)
+
+
+@pytest.mark.parametrize("costs", [training_costs(), {300: 500, 700: 650, 1_000: 1_200}])
+def test_the_packing_equals_a_naive_best_fit(spark, costs):
+    sizes = (np.random.default_rng(2).lognormal(5.5, 1.5, 600).astype(int) + 1).tolist()
+    packed = pack_sequences(spark.createDataFrame(list(enumerate(sizes)), SCHEMA), costs)
+    assert rows_of(packed) == naive_packing(sizes, costs)
+
+
 def test_every_token_has_one_place_and_little_room_is_wasted(spark):
     sizes = np.random.default_rng(9).lognormal(6.3, 1.2, 5_000).astype(int) + 1
     sizes[:3] = 8_192, 8_193, 100_000
@@ -75,6 +111,15 @@ def test_filled_sequences_hold_their_pieces_in_order_and_then_padding(spark):
     assert fill_sequences(pieces.limit(0), tokens).isEmpty()
 
 
+def test_packing_with_the_ids_equals_filling_later_and_shuffles_them_once(spark):
+    tokens = numbered_tokens(spark, [1, 2, 2, 3, 3, 5, 7, 8, 9, 30] * 5)
+    expected = fill_sequences(pack_sequences(tokens, {4: 5, 8: 8}, 16), tokens, pad_id=-1)
+    odd = spark.createDataFrame([(None, 1, [5]), (98, None, None), (99, 0, [])], TOKEN_SCHEMA)
+    filled = pack_tokens(tokens.union(odd).union(tokens), {4: 5, 8: 8}, 16, pad_id=-1)
+    assert rows_of(filled) == rows_of(expected)
+    assert shuffled_columns(pack_tokens(tokens)).count("ids:array<int>") == 1
+
+
 @pytest.mark.parametrize("stored_sizes", [[3], [3, 4]])
 def test_a_piece_without_its_ids_is_an_error(spark, stored_sizes):
     pieces = pack_sequences(numbered_tokens(spark, [3, 5]), {8: 8})
