@@ -1,6 +1,7 @@
 """Line-first cleaning: drop the lines that are not prose, then the documents that lose too much.
 
-Everything is a column expression on the document's own row, so no text is shuffled.
+A first pass counts the hashes of short lines, to find those that many documents share. The rules
+themselves are column expressions on the document's own row.
 """
 
 import re
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taglens.llm.corpus import WORD, document_texts, unpack_carried, with_computed, words_of
+from taglens.llm.shared_lines import with_shared_lines
 
 # Characters that are rare in prose.
 SYMBOLS = "#*$%&|<>"
@@ -47,6 +49,9 @@ class LineRules:
     # Boilerplate: only a line this short is dropped for holding one of the phrases.
     boilerplate_phrases: Sequence[str] = BOILERPLATE_PHRASES
     max_notice_words: int = 30
+    # Such a line also goes if so many unrelated documents share it, unless it is very short.
+    min_sharing_documents: int = 20
+    min_shared_words: int = 4
     # Punctuation: symbols and doubled marks; a line without a final stop needs stops within.
     max_noise_share: float = 0.3
     max_words_per_sentence: int = 100
@@ -83,7 +88,8 @@ def _broken_rule(line: Column, place: Column, rules: LineRules) -> Column:
     is_menu = (_count(text, MENU_SEPARATOR) > rules.max_separator_share * n_words) | (
         is_short & text.rlike(rf"^\W*{_any_of(MENU_ENTRIES)}\W*$")
     )
-    is_notice = is_short & text.rlike(_any_of(rules.boilerplate_phrases))
+    is_shared = F.array_contains("shared", F.xxhash64(text))
+    is_notice = is_short & (is_shared | text.rlike(_any_of(rules.boilerplate_phrases)))
     is_noisy = _count(text, f"[{SYMBOLS}]|[!?]{{2,}}") > rules.max_noise_share * n_words
     n_sentences = _count(text, rf"{SENTENCE_END}\s|[。！？]")
     is_unfinished = ~F.right(text, F.lit(32)).rlike(rf"{SENTENCE_END}\s*$") & (
@@ -168,10 +174,17 @@ def clean_lines(
     - `kept`: not `base_failed`, and at most `max_lost_share` of the characters were removed;
     - `lost_share`, the number of lines that broke each rule, and the `clean_text`.
 
+    A notice is a short line that holds a known phrase or that many unrelated documents share.
     Blank lines stay, and a text that breaks no rule comes back unchanged. A null or empty text has
     all counts 0 and is rejected. Rows that share an id are one document.
     """
-    rows = with_computed(document_texts(docs, carry), words=words_of("text"))
+    rows = with_shared_lines(
+        document_texts(docs, carry),
+        rules.min_sharing_documents,
+        rules.min_shared_words,
+        rules.max_notice_words,
+    )
+    rows = with_computed(rows, words=words_of("text"))
     rows = _with_clean_text(_with_repeat_words(rows), rules)
     worded = F.filter("lines", lambda line: line["n_words"] > 0)["text"]
     n_words = F.size("words").cast("long")

@@ -1,9 +1,13 @@
 """Line cleaning: its counts against plain Python, its rules by example, its verdicts by labels."""
 
 import random
+import re
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pytest
+
+from taglens.llm import line_rules, shared_lines
 from taglens.llm.corpus import read_table
 from taglens.llm.jobs import line_quality_report
 from taglens.llm.line_rules import clean_lines
@@ -39,6 +43,76 @@ def test_counts_equal_plain_python(spark):
     assert found == dict(enumerate(map(plain_counts, texts)))
 
 
+def plain_shared_lines(texts):
+    bodies = defaultdict(list)
+    for text in set(texts):
+        lines = text.split("\n")
+        for line in set(lines):
+            bodies[line].append(lines[text[: len(text) // 2].count("\n")][:24])
+    return {
+        line
+        for line, found in bodies.items()
+        if 4 <= len(words_in(line)) <= 30 and len(set(found)) > max(19, len(found) / 2)
+    }
+
+
+def plain_is_prose(lines, at):
+    line, n_words, stop = lines[at], len(words_in(lines[at])), line_rules.SENTENCE_END
+    is_link = re.sub(r"^\W+|\W+$", "", line.lower(), flags=re.ASCII) in line_rules.MENU_ENTRIES
+    is_notice = any(phrase in line.lower() for phrase in line_rules.BOILERPLATE_PHRASES)
+    if (
+        len(re.findall(line_rules.MENU_SEPARATOR, line)) > 0.2 * n_words
+        or (n_words <= 30 and (is_link or is_notice))
+        or len(re.findall(r"[#*$%&|<>]|[!?]{2,}", line)) > 0.3 * n_words
+    ):
+        return False
+    n_sentences = len(re.findall(rf"{stop}\s|[。！？]", line))
+    if re.search(rf"{stop}\s*$", line) or n_words <= 100 * n_sentences:
+        return True
+    for before, following in zip(lines[at : at + 8], lines[at + 1 :]):
+        if not 40 <= len(before) <= 132:
+            break
+        if re.search(rf"{stop}(\s|$)", following):
+            return True
+    return False
+
+
+def plain_cleaning(text, shared):
+    """Whether a text is kept, and what is left of it."""
+    lines, left = text.split("\n"), []
+    for at, line in enumerate(lines):
+        is_new = line not in shared and line not in left
+        if not words_in(line) or (is_new and plain_is_prose(lines, at)):
+            left.append(line)
+    clean = "\n".join(left)
+    return not plain_counts(text)[-1] and 2 * len(clean) >= len(text), clean
+
+
+def test_verdicts_and_cleaned_texts_equal_plain_python(spark, data_root):
+    docs = read_table(spark, str(data_root / "sf0.01"), "documents")
+    texts = [text or "" for text in (*ODD_TEXTS, *(row.text for row in docs.collect()))]
+    shared = plain_shared_lines(texts)
+    assert shared
+    found = by_id(clean_lines(documents(spark, texts)), "kept", "clean_text")
+    assert found == {n: plain_cleaning(text, shared) for n, text in enumerate(texts)}
+
+
+@pytest.mark.parametrize("max_listed", [10_000, 0], ids=["listed", "joined"])
+def test_a_shared_footer_goes_in_any_language_but_copies_stay_whole(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(shared_lines, "MAX_LISTED_LINES", max_listed)
+    monkeypatch.setattr(shared_lines, "USES_PER_SLICE", 7)
+    # Made-up footers: one on 20 pages, one on too few, and one too short to tell.
+    footer, rare, short = "Alle Rechte bleiben dem Verlag.", "Merci de votre visite.", "Ja, gut."
+    pages = [prose(seed, 60) for seed in range(20)]
+    sound = [f"{prose(seed, 60)}\n{rare}" for seed in range(20, 39)]
+    sound += [f"{prose(seed, 60)}\n{short}" for seed in range(40, 70)]
+    sound += [prose(70, 60)] * 30
+    sound += [f"Copy {n} of a page.\n{prose(71, 60)}" for n in range(50)]
+    result = clean_lines(documents(spark, [f"{page}\n{footer}" for page in pages] + sound))
+    expected = [(True, page, 1) for page in pages] + [(True, text, 0) for text in sound]
+    assert by_id(result, "kept", "clean_text", "n_boilerplate_lines") == dict(enumerate(expected))
+
+
 def test_lines_that_break_a_rule_go_and_paragraph_breaks_stay(spark):
     first, second, third = (prose(seed, 40) for seed in range(3))
     cut_off = "A paragraph may stop short. This one does"
