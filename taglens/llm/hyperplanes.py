@@ -21,16 +21,23 @@ from taglens.llm.arrays import group_indices
 from taglens.llm.corpus import one_row_per_id
 from taglens.operators.buckets import bucket_count, each_bucket
 from taglens.operators.components import connect_to_lowest, lowest_reachable
+from taglens.operators.salting import HotKeys
 from taglens.sources.scratch import materialize, measure, release, short_lived_shuffles
 
 MIN_BITS = 12
 VECTORS_PER_PRODUCT = 1_024
 VALUES_PER_BUCKET = 2_000_000
+COPIES_PER_SLICE = 2_000
 
 IS_COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
 """
+# Equal vectors of one label are known by 128 bits, so that no vector is ever a key.
+DIGEST = """
+    struct(xxhash64(1, label, size(embedding), embedding) AS high,
+           xxhash64(2, label, size(embedding), embedding) AS low)
+"""
 
 
 @dataclass(frozen=True)
@@ -161,7 +168,7 @@ def _search(
     tiles, n_rows = measure(_deal(members, shared_cells), "count(*)")
     n_held = n_rows * (n_values + hashing.n_tables)
     n_buckets = bucket_count(distinct.sparkSession, n_held, VALUES_PER_BUCKET)
-    dealt = tiles.join(distinct.drop("label"), "vec_id").withColumn(
+    dealt = tiles.join(distinct.drop("label", "digest"), "vec_id").withColumn(
         "bucket", F.pmod("tile", F.lit(n_buckets)).cast("int")
     )
 
@@ -175,6 +182,19 @@ def _search(
     return found
 
 
+def _spread(outcomes: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each (vec_id, digest) member the outcome of its digest, a much copied one in slices."""
+    copies, loners = members.where("digest IS NOT NULL"), members.where("digest IS NULL")
+    hot = HotKeys(copies, "digest", COPIES_PER_SLICE, eager=True)
+    return (
+        hot.salt(copies, "vec_id")
+        .join(hot.replicate(outcomes), ["digest", "salt"])
+        .select("vec_id", "n_links", "component_id")
+        .union(loners.selectExpr("vec_id", "0L", "vec_id"))
+        .withColumn("kept", F.expr("component_id = vec_id"))
+    )
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -197,10 +217,16 @@ def near_duplicate_vectors(
         raise ValueError("threshold and recall must lie between 0 and 1")
     with short_lived_shuffles(embeddings.sparkSession):
         vectors = one_row_per_id(embeddings, "vec_id", "embedding", "label")
+        vectors = vectors.withColumn("digest", F.expr(f"if({IS_COMPARABLE}, {DIGEST}, NULL)"))
+        members = materialize(vectors.select("vec_id", "digest"))
         distinct, n_distinct, n_values = measure(
             vectors.where(IS_COMPARABLE)
-            .groupBy("label", "embedding")
-            .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")),
+            .groupBy("digest")
+            .agg(
+                F.min("vec_id").alias("vec_id"),
+                F.count("*").alias("n_copies"),
+                *(F.any_value(name).alias(name) for name in ("label", "embedding")),
+            ),
             *("count(*)", "max(size(embedding))"),
         )
         hashing = SignHashing.sized(n_distinct, threshold, recall, seed)
@@ -211,16 +237,10 @@ def near_duplicate_vectors(
             distinct.join(degrees, "vec_id", "left")
             .join(connect_to_lowest(edges).withColumnRenamed("high", "vec_id"), "vec_id", "left")
             .selectExpr(
-                "label",
-                "embedding",
+                "digest",
                 "coalesce(n, 0) + n_copies - 1 AS n_links",
-                "coalesce(low, vec_id) AS lowest",
+                "coalesce(low, vec_id) AS component_id",
             )
         )
     release(distinct, found)
-    return vectors.join(outcomes, ["label", "embedding"], "left").selectExpr(
-        "vec_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(lowest, vec_id) AS component_id",
-        "coalesce(lowest, vec_id) = vec_id AS kept",
-    )
+    return _spread(outcomes, members)

@@ -1,11 +1,15 @@
 """Near-duplicate vectors against the cosines of all pairs."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from taglens.llm import hyperplanes
 from taglens.llm.hyperplanes import SignHashing, near_duplicate_vectors
+from tests.helpers import planned
 from tests.llm.samples import by_id
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -53,6 +57,22 @@ def test_vectors_without_a_direction_or_a_label_link_with_nothing(spark):
     assert by_id(result, "n_links", "component_id", "kept") == expected
 
 
+def test_a_much_copied_vector_is_split_and_no_vector_is_a_key(
+    spark, no_broadcasts, configure, watch_writes, monkeypatch
+):
+    monkeypatch.setattr(hyperplanes, "COPIES_PER_SLICE", 50)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plans = watch_writes(lambda rows: [planned(rows)])
+    rows = [(n, [1.0, 2.0], 1) for n in range(2_000)] + [(2_000, [1.0, 2.1], 1)]
+    result = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
+    plans.append(planned(result))
+    assert not re.search(r"(partitioning\(|Join \[|keys?=\[)[^\])]*embedding#", "".join(plans))
+    found = by_id(result.withColumn("task", F.spark_partition_id()), "n_links", "task")
+    n_links, tasks = np.array(list(found.values())).T
+    assert n_links.tolist() == [2_000] * 2_001
+    assert np.bincount(tasks).max() < 700
+
+
 @pytest.mark.parametrize("n_vectors", [1_000, 10**9])
 def test_recall_right_at_the_threshold_holds_at_any_size(n_vectors):
     axes, _ = np.linalg.qr(np.random.default_rng(6).normal(size=(500, 64, 2)))
