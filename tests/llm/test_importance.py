@@ -7,9 +7,14 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from taglens.functions.draws import TICKETS, scramble, ticket
 from taglens.llm.corpus import read_table
 from taglens.llm.importance import gumbel_top_k, importance_weights
+from taglens.llm.jobs import quality_selection
+from taglens.operators.buckets import bucket_of
 from tests.llm.samples import ODD_TEXTS, by_id, documents, kept_by_quality, prose
 
 
@@ -35,6 +40,36 @@ def test_weights_equal_plain_counting_when_no_ngrams_share_a_feature(spark):
         assert found == pytest.approx((len(grams), sum(map(log_ratio, grams))))
 
 
+def feature_counts(text, n_features):
+    words = [gram for gram in ngrams(text) if isinstance(gram, bytes)]
+    single = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+    hashes = np.concatenate([single, scramble(single[:-1]) + single[1:]])
+    return np.bincount(bucket_of(hashes, n_features), minlength=n_features)
+
+
+def test_the_job_selects_what_a_dense_table_of_counts_selects(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    rows = docs.select("doc_id", "text", ticket("doc_id", F.lit("gumbel"), seed=42)).collect()
+    doc_ids, texts, tickets = zip(*rows)
+    quality = dict(labels.select("doc_id", "quality").dropna().collect())
+    counts = np.array([feature_counts(text, 10_000) for text in texts])
+    raw = (counts.sum(axis=0) + 1) / (counts.sum() + 10_000)
+    target = counts[[quality.get(doc_id) == 1 for doc_id in doc_ids]].sum(axis=0) + 100_000 * raw
+    noise = -np.log(-np.log((np.array(tickets) + 0.5) / TICKETS))
+    keys = counts @ np.log(target / target.sum() / raw) + noise
+    lowest_kept = np.sort(keys)[-round(np.mean(list(quality.values())) * len(keys))]
+    expected = {n: (pytest.approx(key), key >= lowest_kept) for n, key in zip(doc_ids, keys)}
+    assert by_id(quality_selection(spark, folder), "key", "kept") == expected
+
+
+def test_equal_keys_go_by_id(spark):
+    # Beside so large a weight the noise is lost in rounding.
+    weights = spark.range(10).selectExpr("9 - id AS doc_id", "1e30 AS log_weight")
+    found = by_id(gumbel_top_k(weights, share=0.3), "rank", "kept")
+    assert found == {n: (n + 1, n < 3) for n in range(10)}
+
+
 def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 * ln(3) AS log_weight")
     drawn = gumbel_top_k(weights, share=0.02).toArrow().to_pandas().sort_values("rank")
