@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from taglens.cli import main
 from taglens.llm.chosen_path import near_duplicate_groups
-from taglens.llm.corpus import one_row_per_id, read_table
+from taglens.llm.corpus import one_row_per_id, optional_table, read_table
+from taglens.llm.encoding import encode_documents, token_lengths
 from taglens.llm.jobs import BALANCED_MIX
 from taglens.llm.line_rules import clean_lines
 from taglens.llm.mixing import describe_documents, mix_to_targets
-from taglens.llm.packing import fill_sequences, pack_sequences
+from taglens.llm.packing import pack_tokens
 from taglens.llm.suffixes import remove_repeats
-from taglens.llm.token_files import write_token_files
 from taglens.sources.manifest import Inputs
-from taglens.sources.scratch import scratch_path, short_lived_shuffles
+from taglens.sources.scratch import materialize, short_lived_shuffles
 from taglens.sources.store import Store
 from taglens.sources.tables import table_path
 
@@ -51,14 +51,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens, evening out sources, languages and topics. Blank texts go."""
-    return _only_kept(docs, mix_to_targets(describe_documents(docs), BALANCED_MIX))
+    """Sample half the tokens, evening out sources, languages and topics. Blank texts go.
+
+    Shares are of the tokens that the next stage packs, which are counted and stored first. Topics
+    come from the data folder's table `topics` (doc_id, topic), or without it from the texts.
+    """
+    texts = docs.select("doc_id", "text", *ATTRIBUTES)
+    counts = materialize(token_lengths(texts).withColumn("n_tokens", F.col("n_tokens") - 1))
+    described = describe_documents(texts, optional_table(spark, sf_dir, "topics"), counts)
+    return _only_kept(docs, mix_to_targets(described, BALANCED_MIX))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text once and fill sequences with its ids. A null or empty text is its end id."""
-    tokens = write_token_files(docs, scratch_path(spark))
-    return fill_sequences(pack_sequences(tokens), tokens)
+    """Encode each text and fill sequences with its ids. A null or empty text is its end id."""
+    return pack_tokens(materialize(encode_documents(docs)))
 
 
 STAGES = [
