@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from taglens.cli import main
 from taglens.llm.chosen_path import near_duplicate_groups
-from taglens.llm.corpus import one_row_per_id, optional_table, read_table
-from taglens.llm.encoding import encode_documents, token_lengths
+from taglens.llm.corpus import document_texts, one_row_per_id, optional_table, read_table
+from taglens.llm.encoding import encode_documents
 from taglens.llm.jobs import BALANCED_MIX
 from taglens.llm.line_rules import clean_lines
 from taglens.llm.mixing import describe_documents, mix_to_targets
@@ -22,6 +22,7 @@ from taglens.sources.store import Store
 from taglens.sources.tables import table_path
 
 ATTRIBUTES = ("lang", "source")
+OPTIONAL_TABLES = ("topics", "token_counts")
 
 
 def _with_text(rows: DataFrame, text: str) -> DataFrame:
@@ -34,6 +35,19 @@ def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return documents.join(verdicts.where("kept"), "doc_id", "left_semi")
 
 
+def _remaining_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame | None:
+    """The folder's token counts of the raw texts, cut to the share of each that is left."""
+    counts = optional_table(spark, sf_dir, "token_counts")
+    if counts is None:
+        return None
+    raw, left = (
+        document_texts(rows).select("doc_id", F.octet_length("text").alias(name))
+        for name, rows in {"n_raw": read_table(spark, sf_dir, "documents"), "n_left": docs}.items()
+    )
+    rows = counts.select("doc_id", "n_tokens").join(raw, "doc_id").join(left, "doc_id")
+    return rows.selectExpr("doc_id", "ceil(n_tokens * try_divide(n_left, n_raw)) AS n_tokens")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are not prose. Rejected documents go, null and empty texts too."""
     return _with_text(clean_lines(docs, carry=ATTRIBUTES).where("kept"), "clean_text")
@@ -53,12 +67,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half the tokens, evening out sources, languages and topics. Blank texts go.
 
-    Shares are of the tokens that the next stage packs, which are counted and stored first. Topics
-    come from the data folder's table `topics` (doc_id, topic), or without it from the texts.
+    The data folder's tables `topics` (doc_id, topic) and `token_counts` (doc_id, n_tokens) are used
+    if it has them; a document without a count then goes. Otherwise both come from the texts.
     """
-    texts = docs.select("doc_id", "text", *ATTRIBUTES)
-    counts = materialize(token_lengths(texts).withColumn("n_tokens", F.col("n_tokens") - 1))
-    described = describe_documents(texts, optional_table(spark, sf_dir, "topics"), counts)
+    described = describe_documents(
+        docs.select("doc_id", "text", *ATTRIBUTES),
+        optional_table(spark, sf_dir, "topics"),
+        _remaining_tokens(spark, docs, sf_dir),
+    )
     return _only_kept(docs, mix_to_targets(described, BALANCED_MIX))
 
 
@@ -81,12 +97,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Each stage's result is stored as Parquet under `out_dir`, or a new folder in the cluster's
     shared one, and read back for the next. A stopped run resumes after its last finished stage,
-    unless the documents have changed. In every stage, rows without an id go, rows that share one
+    unless an input table has changed. In every stage, rows without an id go, rows that share one
     count once, and further columns are ignored.
     """
     store = Store(spark, out_dir)
-    store.claim({"input": sf_dir, "stages": [name for name, _ in STAGES]})
-    Inputs(store).path("documents", table_path(sf_dir, "documents"))
+    given = (name for name in OPTIONAL_TABLES if optional_table(spark, sf_dir, name) is not None)
+    tables = ["documents", *given]
+    store.claim({"input": sf_dir, "tables": tables, "stages": [name for name, _ in STAGES]})
+    for name in tables:
+        Inputs(store).path(name, table_path(sf_dir, name))
     docs = read_table(spark, sf_dir, "documents")
     with short_lived_shuffles(spark):
         for name, stage in STAGES:
