@@ -11,7 +11,7 @@ from taglens.llm.corpus import SCHEMAS
 from taglens.llm.encoding import END_ID, WORD_BPE_FILE, tokenizer_path
 from taglens.sources.manifest import InputChangedError
 from taglens.sources.store import Store
-from tests.helpers import rows_of
+from tests.helpers import planned, rows_of
 from tests.llm.samples import edited, prose
 
 PASSAGE = prose(1, 60)
@@ -69,6 +69,24 @@ def test_every_mixed_document_is_rebuilt_from_the_sequences(run):
     ]
 
 
+def test_the_mix_goes_by_stored_topics_and_what_is_left_of_stored_counts(
+    spark, tmp_path, watch_writes
+):
+    raw = spark.range(2_000).selectExpr(
+        *("id AS doc_id", "repeat('word ', 16) AS text", "'en' AS lang", "'web' AS source"),
+        *("80L AS n_chars", "id % 2 AS topic", "if(id % 2 = 0, 90, 20) AS n_tokens"),
+    )
+    for name in ("documents", *corpus_pipeline.OPTIONAL_TABLES):
+        raw.write.parquet(f"{tmp_path}/{name}.parquet")
+    trimmed = raw.withColumn("text", raw.text.substr(raw.topic * 40 + 1, raw.n_chars))
+    plans = watch_writes(lambda rows: [planned(rows)])
+    mixed = corpus_pipeline.mix_sources(spark, trimmed, str(tmp_path))
+    assert not [name for name in ("Python", "Arrow", "Pandas") if name in "".join(plans)]
+    # Tokens of 9 to 1 are evened out to 3 to 1, which takes every document of the smaller topic.
+    kept = dict(mixed.groupBy(mixed.doc_id % 2).count().collect())
+    assert kept == {0: pytest.approx(417, rel=0.12), 1: 1_000}
+
+
 def test_a_run_is_not_resumed_on_other_documents(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
     delivery = spark.range(3).write.mode("append")
