@@ -22,17 +22,14 @@ from taglens.llm.arrays import (
     compress,
     decompress,
     is_first,
-    owners,
     pack,
     to_cells,
     unpack,
 )
 from taglens.llm.class_model.gains import best_classes, log_likelihood
 from taglens.llm.class_model.heavy import NEIGHBOUR, HeavyUnits, places_of
-from taglens.llm.class_model.lexicon import Lexicon
 from taglens.llm.class_model.lookup import CodedTexts, WordLookup
 from taglens.operators.buckets import bucket_count, bucket_of, each_bucket
-from taglens.session import Shared
 from taglens.sources.scratch import materialize, measure, release
 
 log = logging.getLogger(__name__)
@@ -61,6 +58,17 @@ def _halves(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (counts["key"] >> UNIT_BITS).astype(np.int32), counts["key"].astype(np.int32)
 
 
+def _counts(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    counts = np.empty(len(keys), COUNT)
+    counts["key"], counts["n"] = keys, n
+    return counts
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    # NumPy copies records field by field, and plain numbers in one go.
+    return np.concatenate([counts.view(np.int64) for counts in parts]).view(COUNT)
+
+
 def _totals(counts: np.ndarray) -> np.ndarray:
     """One count per key, in rising order."""
     counts = counts.take(np.argsort(counts["key"]))
@@ -89,7 +97,7 @@ def _decompress(cells: pa.ChunkedArray) -> np.ndarray:
     parts = [decompress(cell, COUNT) for cell in cells.to_pylist()]
     for records in parts:
         records["key"] = records["key"].cumsum()
-    return np.concatenate([records.view(np.int64) for records in parts]).view(COUNT)
+    return _joined(parts)
 
 
 def _partial_counts(answered: DataFrame, n_buckets: int) -> DataFrame:
@@ -101,18 +109,37 @@ def _partial_counts(answered: DataFrame, n_buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in batched(map(pairs_in, CodedTexts.each(batches)), BATCHES_PER_COUNT):
-            pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-            bigrams = np.rec.fromarrays([pairs, counts], dtype=COUNT)
-            yield _compress(bigrams, bucket_of(pairs, n_buckets))
+            pairs, n = np.unique(np.concatenate(parts), return_counts=True)
+            yield _compress(_counts(pairs, n), bucket_of(pairs, n_buckets))
 
     return answered.mapInArrow(count, PACKED_SCHEMA)
 
 
+def pack_neighbours(
+    own: np.ndarray, unit: np.ndarray, neighbour: np.ndarray, n: np.ndarray
+) -> pa.BinaryArray:
+    """For each of the rising units in `own`, a cell with its `NEIGHBOUR` records."""
+    most = np.iinfo(NEIGHBOUR["n"]).max
+    large = np.flatnonzero(n > most)
+    rows = np.append(np.arange(len(n)), large.repeat((n[large] - 1) // most))
+    records = np.rec.fromarrays([neighbour[rows], np.minimum(n[rows], most)], dtype=NEIGHBOUR)
+    records["n"][large] = (n[large] - 1) % most + 1
+    order = np.argsort(_key(unit[rows], records["unit"]))
+    return to_cells(records.take(order), np.append(unit[rows[order]].searchsorted(own), len(rows)))
+
+
+def unpack_neighbours(cells: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The `NEIGHBOUR` records of some cells, and how many each has."""
+    data, offsets = bytes_of(cells)
+    return data[offsets[0] : offsets[-1]].view(NEIGHBOUR), np.diff(offsets) // NEIGHBOUR.itemsize
+
+
 def _neighbour_lists(partial: DataFrame, n_listed: int, n_buckets: int) -> DataFrame:
-    """A row per unit, with the packed counts of the units `before` and the `n` `after` it.
+    """A row per unit, with the packed counts of the other units `before` and `after` it.
 
-    A listed unit's row leaves out unlisted neighbours, so that it does not grow with the
-    vocabulary. Those bigrams are in the rows of the unlisted units.
+    It occurs `n` times, and follows itself `n_doubled` times. A listed unit's row leaves out
+    unlisted neighbours, so that it does not grow with the vocabulary. Those bigrams are in the rows
+    of the unlisted units.
     """
 
     def shard_of(unit: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
@@ -131,20 +158,22 @@ def _neighbour_lists(partial: DataFrame, n_listed: int, n_buckets: int) -> DataF
         bigrams, number = _decompress(shard["records"]), shard["bucket"][0].as_py()
         left, right = _halves(bigrams)
         as_left, as_right = shard_of(left, right) == number, shard_of(right, left) == number
-        own = np.union1d(left[as_left], right[as_right])
+        own, n = np.union1d(left[as_left], right[as_right]), bigrams["n"]
+        is_doubled = left == right
+
+        def total(rows: np.ndarray) -> np.ndarray:
+            return np.bincount(own.searchsorted(left[rows]), n[rows], len(own)).astype(np.int64)
 
         def lists(unit: np.ndarray, neighbour: np.ndarray, is_own: np.ndarray) -> pa.BinaryArray:
-            rows = np.flatnonzero(is_own)
-            rows = rows[np.argsort(_key(unit[rows], neighbour[rows]))]
-            records = np.rec.fromarrays([neighbour[rows], bigrams["n"][rows]], dtype=NEIGHBOUR)
-            return to_cells(records, np.append(unit[rows].searchsorted(own), len(rows)))
+            rows = np.flatnonzero(is_own & ~is_doubled)
+            return pack_neighbours(own, unit[rows], neighbour[rows], n[rows])
 
-        before, after = lists(right, left, as_right), lists(left, right, as_left)
-        n = np.bincount(own.searchsorted(left[as_left]), bigrams["n"][as_left], len(own))
-        return pa.table({"unit": own, "n": n.astype(np.int64), "before": before, "after": after})
+        counts = {"n": total(as_left), "n_doubled": total(is_doubled)}
+        sides = {"before": lists(right, left, as_right), "after": lists(left, right, as_left)}
+        return pa.table({"unit": own, **counts, **sides})
 
-    totals = each_bucket(partial, add_up, PACKED_SCHEMA)
-    return each_bucket(totals, list_neighbours, "unit int, n long, before binary, after binary")
+    schema = "unit int, n long, n_doubled long, before binary, after binary"
+    return each_bucket(each_bucket(partial, add_up, PACKED_SCHEMA), list_neighbours, schema)
 
 
 def _profiles(placed: DataFrame, classes: np.ndarray, n_classes: int, n_buckets: int) -> DataFrame:
@@ -155,30 +184,31 @@ def _profiles(placed: DataFrame, classes: np.ndarray, n_classes: int, n_buckets:
     `classes` covers the listed units; an unlisted one tells its neighbours its class.
     """
     n_listed, width = len(classes), 2 * n_classes + 2
-
-    def parts_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        units, own_class = batch["unit"].to_numpy(), batch["class"].to_numpy()
-        own = np.zeros(len(units) * width)
-        own[width - 1 :: width] = own_class
-        for side, first in {"before": 0, "after": n_classes}.items():
-            data, offsets = bytes_of(batch[side])
-            records = data[offsets[0] : offsets[-1]].view(NEIGHBOUR)
-            row = owners(np.diff(offsets) // NEIGHBOUR.itemsize)
-            unit, other, n = units[row], records["unit"], records["n"]
-            doubled = unit == other
-            own[row[doubled] * width + width - 2] = n[doubled]
-            cells = row * width + first + classes.take(other, mode="clip")
-            own += np.bincount(cells, n * ((other < n_listed) & ~doubled), len(own))
-            told = np.flatnonzero((unit >= n_listed) & ~doubled)
-            keys = _key(other[told], n_classes - first + own_class[row[told]])
-            yield _totals(np.rec.fromarrays([keys, n[told]], dtype=COUNT))
-        cells = np.flatnonzero(own)
-        keys = _key(units[cells // width], cells % width)
-        yield np.rec.fromarrays([keys, own[cells]], dtype=COUNT)
+    # Unlisted neighbours fall into a spare column.
+    known = np.append(classes, n_classes).astype(np.int16)
+
+    def by_class(lists: pa.BinaryArray) -> np.ndarray:
+        records, lengths = unpack_neighbours(lists)
+        n_cells = len(lists) * (n_classes + 1)
+        cells = np.arange(0, n_cells, n_classes + 1).repeat(lengths)
+        cells += known.take(records["unit"], mode="clip")
+        return np.bincount(cells, records["n"], n_cells).reshape(len(lists), -1)[:, :-1]
+
+    def parts_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """(unit, column, n) of the batch's own counts, and of what its unlisted units tell."""
+        units, sides = batch["unit"].to_numpy(), map(by_class, (batch["before"], batch["after"]))
+        own = np.column_stack([*sides, batch["n_doubled"], batch["class"]])
+        row, column = np.nonzero(own > 0)
+        yield units[row], column, own[row, column]
+        unlisted = batch.filter(units >= n_listed)
+        for side, first in {"before": n_classes, "after": 0}.items():
+            told, lengths = unpack_neighbours(unlisted[side])
+            yield told["unit"], (first + unlisted["class"].to_numpy()).repeat(lengths), told["n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, CELLS_PER_COUNT // width):
-            parts = np.concatenate(list(parts_in(batch)))
+            own, *told = (_counts(_key(unit, column), n) for unit, column, n in parts_in(batch))
+            parts = _joined([own, *map(_totals, told)])
             yield _deal(parts, _halves(parts)[0] % n_buckets)
 
     def add_up(bucket: pa.Table) -> pa.Table:
@@ -268,8 +298,8 @@ def _move_light(state: _State, heavy: HeavyUnits, sweep: int, one_in: int) -> Da
 
 
 def cluster_units(
-    texts: DataFrame,
-    lexicon: Shared[Lexicon],
+    texts: WordLookup,
+    n_listed: int,
     unlisted: DataFrame,
     n_tokens: int,
     n_classes: int,
@@ -281,11 +311,10 @@ def cluster_units(
     once can get in each other's way. A pass that lowers the likelihood is therefore undone, and
     only half as many move in later ones. A warning tells if `n_sweeps` were too few to settle.
     """
-    spark, n_listed = texts.sparkSession, lexicon.value.n_units
+    spark = unlisted.sparkSession
     n_buckets = bucket_count(spark, 2 * n_tokens, BIGRAMS_PER_BUCKET)
-    lookup = WordLookup(texts, lexicon, unlisted.withColumnRenamed("unit", "value"))
-    partial = materialize(_partial_counts(lookup.answered(), n_buckets))
-    release(lookup.coded)
+    answered = texts.answered(unlisted.withColumnRenamed("unit", "value"))
+    partial = materialize(_partial_counts(answered, n_buckets))
     told = f"sum(if(unit < {n_listed}, 0, length(before) + length(after))) / {NEIGHBOUR.itemsize}"
     lists = _neighbour_lists(partial, n_listed, n_buckets)
     neighbours, n_units, n_told = measure(lists, "count(*)", told)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from taglens.llm.arrays import is_first
+from taglens.llm.arrays import offsets_of
 
 # Smaller gains are rounding noise.
 MIN_GAIN = 1e-6
@@ -17,6 +17,44 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return _x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum()
 
 
+def _row_sums(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each consecutive part of `rows`, the sum of those rows of the table."""
+    order = np.argsort(-lengths)
+    firsts, sums = offsets_of(lengths)[order], np.zeros((len(lengths), table.shape[1]))
+    # Longest first, the parts that reach a place lie together. The last one left is added at once.
+    for place, n_parts in enumerate(len(lengths) - np.bincount(lengths).cumsum()[:-1]):
+        if n_parts == 1:
+            sums[0] += table[rows[firsts[0] + place : firsts[0] + lengths.max()]].sum(axis=0)
+            break
+        sums[:n_parts] += table.take(rows.take(firsts[:n_parts] + place), axis=0)
+    return sums.take(np.argsort(order), axis=0)
+
+
+def _gains_off_diagonal(
+    table: np.ndarray, current: np.ndarray, side: np.ndarray, opposite: np.ndarray
+) -> np.ndarray:
+    """What a unit's neighbours on one side add in each class. Theirs are the rows of `table`."""
+    home = np.arange(len(current)), current
+    outside = side.copy()
+    outside[home] = 0
+    unit, other = np.nonzero(outside > 0)
+    n, present = outside[unit, other], _x_log_x(table)
+    # Units with equally many neighbours in another class share that term.
+    kinds, kind = np.unique(n.astype(np.int64) * len(table) + other, return_inverse=True)
+    added, row = np.divmod(kinds, len(table))
+    terms = table.take(row, axis=0) + added[:, None].astype(float)
+    terms *= np.log(terms)
+    terms -= present.take(row, axis=0)
+    terms[np.arange(len(row)), row] = 0
+    gains = _row_sums(terms, kind, np.bincount(unit, minlength=len(current)))
+    inside = np.flatnonzero(side[home])
+    left_behind = table[current[inside]] - opposite[inside]
+    gains[inside] += _x_log_x(left_behind + side[home][inside, None]) - _x_log_x(left_behind)
+    staying = other, current[unit]
+    gains[home] = np.bincount(unit, present[staying] - _x_log_x(table[staying] - n), len(current))
+    return gains
+
+
 def move_gains(
     bigrams: np.ndarray,
     current: np.ndarray | int,
@@ -32,30 +70,19 @@ def move_gains(
     shape = after.shape
     current, n_doubled = np.atleast_1d(current, n_doubled)
     before, after = np.atleast_2d(before, after)
-    is_current = current[:, None] == np.arange(len(bigrams))
+    home = np.arange(len(current)), current
 
     def growth(totals: np.ndarray, own: np.ndarray) -> np.ndarray:
-        without = totals - is_current * own
-        return _x_log_x(without + own) - _x_log_x(without)
+        present, own = _x_log_x(totals), np.broadcast_to(own, after.shape)
+        grown = _x_log_x(totals + own) - present
+        grown[home] = present[current] - _x_log_x(totals[current] - own[home])
+        return grown
 
     gains = growth(bigrams.diagonal(), before + after + n_doubled[:, None])
     gains -= 2 * growth(bigrams.sum(axis=1), (after.sum(axis=1) + n_doubled)[:, None])
-    for table, side, opposite in (bigrams, before, after), (bigrams.T, after, before):
-        outside, across = side * ~is_current, np.zeros_like(gains)
-        # Units with equally many neighbours in another class share that term.
-        unit, other = np.nonzero(outside)
-        kinds, kind = np.unique(outside[unit, other] * len(table) + other, return_inverse=True)
-        n, row = np.divmod(kinds.astype(np.int64), len(table))
-        terms = _x_log_x(table[row] + n[:, None]) - _x_log_x(table[row])
-        terms[np.arange(len(row)), row] = 0
-        firsts = np.flatnonzero(is_first(unit))
-        across[unit[firsts]] = np.add.reduceat(terms[kind], firsts)
-        left_behind = table[current] - opposite
-        across += _x_log_x(left_behind + side[is_current][:, None]) - _x_log_x(left_behind)
-        staying = table.T[current]
-        across[is_current] = (_x_log_x(staying) - _x_log_x(staying - outside)).sum(axis=1)
-        gains += across
-    return (gains - gains[is_current][:, None]).reshape(shape)
+    gains += _gains_off_diagonal(bigrams, current, before, after)
+    gains += _gains_off_diagonal(bigrams.T.copy(), current, after, before)
+    return (gains - gains[home][:, None]).reshape(shape)
 
 
 def best_classes(bigrams: np.ndarray, current: np.ndarray, *counts: np.ndarray) -> np.ndarray:

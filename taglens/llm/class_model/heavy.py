@@ -21,7 +21,8 @@ HEAVY_UNITS = 2_048
 UNITS_PER_SCREEN = 128
 N_ROUNDS = 3
 
-NEIGHBOUR = np.dtype([("unit", "i4"), ("n", "i8")])
+# A count beyond 32 bits takes several records.
+NEIGHBOUR = np.dtype([("unit", "i4"), ("n", "u4")])
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,6 @@ class HeavyUnits:
         rows = listed.select("unit", "after").mapInArrow(condense, "unit int, row binary")
         for unit, row in rows.collect():
             follows[place[unit]] = decompress(row, np.float64)
-        np.fill_diagonal(follows, 0)
         return cls(units, follows)
 
     def exchange(

@@ -106,11 +106,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _reply(table, questions)
 
 
+@dataclass(frozen=True)
 class WordLookup:
-    """Texts, stored as `coded` batches, and a stored table of (word, value), all above 0."""
+    """Texts, stored as `coded` batches, with their questions to each of `n_buckets`."""
+
+    coded: DataFrame
+    n_buckets: int
 
-    def __init__(self, texts: DataFrame, lexicon: Shared[Lexicon], table: DataFrame):
-        n_buckets = bucket_count(texts.sparkSession, table.count(), WORDS_PER_BUCKET)
+    @classmethod
+    def of(cls, texts: DataFrame, lexicon: Shared[Lexicon], n_words: int) -> Self:
+        """Code the texts once, for any number of tables of up to `n_words` words."""
+        n_buckets = bucket_count(texts.sparkSession, n_words, WORDS_PER_BUCKET)
 
         def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
@@ -126,22 +132,24 @@ class WordLookup:
                 listed = to_lists(questions.to_struct_array(), np.array([len(questions)]))
                 yield pa.record_batch({"batch": doc_ids[:1], **cells, "questions": listed})
 
+        arrays = ", ".join(f"{name} binary" for name in ARRAY_TYPES)
+        schema = f"batch long, {arrays}, questions array<struct<bucket: int, words: binary>>"
+        return cls(materialize(texts.mapInArrow(code, schema)), n_buckets)
+
+    def answered(self, table: DataFrame) -> DataFrame:
+        """The batches for `CodedTexts.each`, answered from rows of (word, value), all above 0."""
+        n_buckets = self.n_buckets
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 order, counts, rows = _pack(batch["word"], n_buckets)
                 values = batch["value"].to_numpy().astype(np.int64)[order]
                 yield rows.append_column("values", to_cells(values, offsets_of(counts)))
 
-        arrays = ", ".join(f"{name} binary" for name in ARRAY_TYPES)
-        schema = f"batch long, {arrays}, questions array<struct<bucket: int, words: binary>>"
-        self.coded = materialize(texts.mapInArrow(code, schema))
-        self._table = table.mapInArrow(deal, "bucket int, words binary, values binary")
-
-    def answered(self) -> DataFrame:
-        """The coded batches with their answers, for `CodedTexts.each`."""
+        dealt = table.mapInArrow(deal, "bucket int, words binary, values binary")
         answers = (
             self.coded.select("batch", F.inline("questions"))
-            .unionByName(self._table, allowMissingColumns=True)
+            .unionByName(dealt, allowMissingColumns=True)
             .repartitionById(shuffle_partitions(self.coded.sparkSession), "bucket")
             .sortWithinPartitions("bucket", "batch")
             .mapInArrow(_answer, "batch long, bucket long, answer binary")

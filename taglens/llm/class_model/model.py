@@ -2,17 +2,22 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taglens.llm.arrays import SMALL_BATCHES, part_sums
 from taglens.llm.class_model.exchange import cluster_units
-from taglens.llm.class_model.lexicon import MAX_LISTED_WORDS, Lexicon, count_words
+from taglens.llm.class_model.lexicon import (
+    MAX_LISTED_WORDS,
+    MIN_CLUSTERED_COUNT,
+    Lexicon,
+    count_words,
+)
 from taglens.llm.class_model.lookup import CodedTexts, WordLookup
 from taglens.llm.corpus import document_texts
 from taglens.session import Shared, default_settings
@@ -27,6 +32,9 @@ from taglens.sources.store import Store
 
 CLASS_BITS = 10
 
+# Every batch of words hashes the lexicon anew, so only its bytes should end it.
+WHOLE_BATCHES = SMALL_BATCHES | {"spark.sql.execution.arrow.maxRecordsPerBatch": "-1"}
+
 CLASSES_SCHEMA = (
     "n_clustered int, classes array<smallint>, class_bigrams array<array<double>>, "
     "class_sizes array<long>, smoothing double"
@@ -49,6 +57,21 @@ def _words_per_class(
     return np.array([totals.get(each, 0) for each in range(n_classes)])
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """How a model is fitted."""
+
+    n_classes: int = 64
+    n_sweeps: int = 6
+    # The classes of up to so many listed words are broadcast, and all further ones are joined.
+    clustered_words: int = MAX_LISTED_WORDS
+    smoothing: float = 0.1
+
+    def __post_init__(self):
+        if not 2 <= self.n_classes <= 2**CLASS_BITS:
+            raise ValueError("there may be 2 to 1,024 classes")
+
+
 @dataclass(frozen=True)
 class ClassBigramModel:
     """Class transitions and word emissions, both with additive smoothing.
@@ -66,40 +89,53 @@ class ClassBigramModel:
     smoothing: float
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        n_classes: int = 64,
-        n_sweeps: int = 6,
-        clustered_words: int = MAX_LISTED_WORDS,
-        smoothing: float = 0.1,
-    ) -> Self:
+    def fit(cls, docs: DataFrame, **settings) -> Self:
         """Count all words and bigrams of the documents, and cluster the words by exchange.
 
-        Every frequent word moves alone, and rare words move in groups by ending. The classes of up
-        to `clustered_words` listed words are broadcast, and those of all further ones are joined.
-        A word stays unless a move gains, and of equal gains the lowest class wins.
-        Without documents, the model gives every token the same probability.
+        Every frequent word moves alone, and rare words move in groups by ending. A word stays
+        unless a move gains, and of equal gains the lowest class wins. Without documents, the model
+        gives every token the same probability. The keyword arguments are `ModelSettings`.
         """
-        if not 2 <= n_classes <= 2**CLASS_BITS:
-            raise ValueError("there may be 2 to 1,024 classes")
-        spark = docs.sparkSession
-        with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
-            texts = document_texts(docs)
-            counts, n_words = measure(count_words(texts), "sum(n)")
-            lexicon = Shared(spark, Lexicon.of(counts, clustered_words))
+        model, lookup = cls._fit(document_texts(docs), ModelSettings(**settings))
+        release(lookup.coded)
+        return model
+
+    @classmethod
+    def fit_and_score(cls, docs: DataFrame, held_out: Column, **settings) -> tuple[Self, DataFrame]:
+        """`fit` on the documents that are not `held_out`, and `score` all of them.
+
+        This splits and codes each text once for both. `held_out` is a deterministic condition on
+        `doc_id` and `text`; where it is null, the document is trained on.
+        """
+        texts, held_out = document_texts(docs), F.coalesce(held_out, F.lit(False))
+        model, trained = cls._fit(texts.where(~held_out), ModelSettings(**settings))
+        others = model._code(texts.where(held_out))
+        scores = model._scores(replace(trained, coded=trained.coded.union(others.coded)))
+        release(trained.coded, others.coded)
+        return model, scores
+
+    @classmethod
+    def _fit(cls, texts: DataFrame, settings: ModelSettings) -> tuple[Self, WordLookup]:
+        spark, n_classes = texts.sparkSession, settings.n_classes
+        with short_lived_shuffles(spark), default_settings(spark, WHOLE_BATCHES):
+            counts, n_words, n_tokens = measure(count_words(texts), "count(*)", "sum(n)")
+            lexicon = Shared(spark, Lexicon.of(counts, settings.clustered_words))
             unlisted, last_unit = measure(lexicon.value.unlisted_units(counts), "max(unit)")
             if last_unit > np.iinfo(np.int32).max:
                 raise ValueError("there may be up to about two billion frequent words")
+            lookup = WordLookup.of(texts, lexicon, n_words)
             placed, classes, bigrams = cluster_units(
-                texts, lexicon, unlisted, n_words, n_classes, n_sweeps
+                lookup, lexicon.value.n_units, unlisted, n_tokens, n_classes, settings.n_sweeps
             )
             own_classes = unlisted.join(placed, "unit").select("word", "class")
-            word_counts = materialize(counts.join(own_classes, "word", "left"))
+            is_frequent = F.col("n") >= MIN_CLUSTERED_COUNT
+            frequent = counts.where(is_frequent).join(own_classes, "word", "left")
+            rare = counts.where(~is_frequent)
+            word_counts = materialize(frequent).unionByName(rare, allowMissingColumns=True)
             sizes = _words_per_class(word_counts, lexicon, classes, n_classes)
-        release(counts, unlisted, placed)
+        release(unlisted, placed)
         sizes[0] = bigrams.any()
-        return cls(word_counts, lexicon, classes, bigrams, sizes, smoothing)
+        return cls(word_counts, lexicon, classes, bigrams, sizes, settings.smoothing), lookup
 
     def save(self, folder: str) -> None:
         """Store the model, which otherwise ends with the application. A used folder is refused."""
@@ -166,13 +202,22 @@ class ClassBigramModel:
         `base_score` the log10 probability under a unigram model with the same smoothing. A null or
         empty text is the end token alone, and rows that share an id are one document.
         """
-        spark, n_trained = docs.sparkSession, int(self.class_bigrams.sum())
+        lookup = self._code(document_texts(docs))
+        scores = self._scores(lookup)
+        release(lookup.coded)
+        return scores
+
+    def _code(self, texts: DataFrame) -> WordLookup:
+        with default_settings(texts.sparkSession, WHOLE_BATCHES):
+            return WordLookup.of(texts, self.lexicon, self.class_sizes[1:].sum())
+
+    def _scores(self, lookup: WordLookup) -> DataFrame:
+        spark, n_trained = lookup.coded.sparkSession, int(self.class_bigrams.sum())
         log_total = math.log10(n_trained + self.smoothing * (self.class_sizes.sum() + 1))
-        with short_lived_shuffles(spark), default_settings(spark, SMALL_BATCHES):
+        with short_lived_shuffles(spark), default_settings(spark, WHOLE_BATCHES):
             value = f"shiftleft(n, {CLASS_BITS}) + coalesce(class, 0) AS value"
             table = self.word_counts.selectExpr("word", value)
-            lookup = WordLookup(document_texts(docs), self.lexicon, table)
-            scores = self._sums(lookup.answered()).select(
+            scores = self._sums(lookup.answered(table)).select(
                 "doc_id",
                 "n_tokens",
                 "n_known",
@@ -181,6 +226,4 @@ class ClassBigramModel:
                 F.expr("log_counts + log_steps AS score"),
             )
             perplexity = F.expr("pow(10, -score / n_tokens)")
-            scores = materialize(scores.withColumn("perplexity", perplexity))
-        release(lookup.coded)
-        return scores
+            return materialize(scores.withColumn("perplexity", perplexity))

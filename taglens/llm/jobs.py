@@ -33,7 +33,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a class bigram model learned from nine tenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.expr("crc32(string(doc_id)) % 10 = 0")
-    scores = ClassBigramModel.fit(docs.where(~held_out)).score(docs)
+    _, scores = ClassBigramModel.fit_and_score(docs, held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -10,6 +10,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from taglens.llm.class_model import ClassBigramModel, exchange, heavy, lexicon, lookup
 from taglens.llm.class_model.gains import best_classes, log_likelihood, move_gains
@@ -75,6 +76,30 @@ def test_a_saved_model_scores_as_the_fitted_one(spark, tmp_path, n_trained):
         model.save(str(tmp_path))
 
 
+def test_fitting_and_scoring_in_one_go_equals_scoring_afterwards(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_LISTED_WORDS", 5)
+    monkeypatch.setattr(lookup, "WORDS_PER_BUCKET", 2)
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(40)}" for _ in range(30)) for _ in range(30)]
+    rows = list(enumerate([*texts, "only held out", None, ""]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = F.when(F.col("doc_id") % 3 == 0, True)
+    model, scores = ClassBigramModel.fit_and_score(docs, held_out, n_classes=4, n_sweeps=1)
+    assert sorted(scores.collect()) == sorted(model.score(docs).collect())
+    assert {row.train_tokens for row in scores.collect()} == {20 * 31 + 2}
+
+
+def test_a_count_beyond_32_bits_is_kept_whole():
+    n = np.array([2**32 - 1, 2**32, 3 * (2**32 - 1), 10**11, 1])
+    unit, neighbour = np.array([4, 4, 1, 1, 4]), np.array([2, 0, 3, 1, 1])
+    cells = exchange.pack_neighbours(np.array([1, 2, 4]), unit, neighbour, n)
+    records, lengths = exchange.unpack_neighbours(cells)
+    totals = Counter()
+    for own, (other, count) in zip(np.repeat([1, 2, 4], lengths), records.tolist()):
+        totals[own, other] += count
+    assert totals == dict(zip(zip(unit, neighbour), n))
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draws = np.random.default_rng(1)
     counts, classes = draws.integers(0, 9, (12, 12)).astype(float), np.arange(12) % 4
