@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taglens.functions.batches import list_entries, list_lengths, rows_to_lists, slices, top_columns
-from taglens.sources.scratch import fetch_if_small
+from taglens.operators.tag_blocks import best_of_blocks, columns_in, tag_blocks
+from taglens.sources.scratch import materialize, release
 
 PHOTOS_PER_BATCH = 512
 
-# Every task holds the classes-by-tags matrix: 256 MB at this limit.
-MAX_MATRIX_CELLS = 32 * 2**20
+# Every task holds so much of the classes-by-tags matrix at a time: 64 MB of doubles.
+MAX_MATRIX_CELLS = 8_000_000
+
+# Chances are compared at this many decimals, so that the order of a sum cannot decide a rank.
+RANK_DECIMALS = 12
 
 
 def _score_matrix(vectors: pa.ListArray, min_classes: int) -> np.ndarray:
@@ -31,11 +35,9 @@ def _score_matrix(vectors: pa.ListArray, min_classes: int) -> np.ndarray:
     return matrix
 
 
-def fit_tag_chances(photos: DataFrame, width: int, prior_photos: float = 1.0) -> np.ndarray:
-    """The classes-by-tags matrix of chances, from rows with `scores` and `tag_ids`.
-
-    Each class starts with `prior_photos` average photos, which steadies the rarely seen ones.
-    """
+def _fit_chances(photos: DataFrame, block: range, prior_photos: float) -> np.ndarray:
+    """A block of the classes-by-tags matrix of chances, from rows with `scores` and `tag_ids`."""
+    width = len(block)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last column stands for a tag that every photo has, and so counts the photos.
@@ -49,15 +51,12 @@ def fit_tag_chances(photos: DataFrame, width: int, prior_photos: float = 1.0) ->
         yield pa.record_batch({"class_id": np.arange(len(counts)), "counts": rows_to_lists(counts)})
 
     totals = (
-        photos.select("scores", "tag_ids")
+        photos.select("scores", columns_in(block, "tag_ids").alias("tag_ids"))
         .mapInArrow(count, "class_id bigint, counts array<double>")
         .groupBy("class_id")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")))).alias("counts"))
     )
-    table = fetch_if_small(totals, MAX_MATRIX_CELLS // (width + 1), 16 * MAX_MATRIX_CELLS)
-    if table is None:
-        raise ValueError(f"Classes times tags exceed {MAX_MATRIX_CELLS}; use a smaller vocabulary.")
-    flat = table.sort_by("class_id")["counts"].combine_chunks().flatten()
+    flat = totals.toArrow().sort_by("class_id")["counts"].combine_chunks().flatten()
     counts = flat.to_numpy().reshape(-1, width + 1)
     if counts.any():
         counts = counts + prior_photos * counts.sum(axis=0) / counts[:, -1].sum()
@@ -65,13 +64,42 @@ def fit_tag_chances(photos: DataFrame, width: int, prior_photos: float = 1.0) ->
     return counts[:, :-1]
 
 
-def rank_tags(photos: DataFrame, chances: np.ndarray, k: int) -> DataFrame:
-    """Replace each row's `scores` by `ranked`: its `k` likeliest tag ids, ties to the lower."""
-
+def _rank_tags(photos: DataFrame, chances: np.ndarray, block: range, k: int) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, PHOTOS_PER_BATCH):
             scores = _score_matrix(batch["scores"], len(chances))[:, : len(chances)]
-            ranked = top_columns(scores @ chances, k).astype(np.int32)
-            yield batch.drop_columns("scores").append_column("ranked", rows_to_lists(ranked))
+            own = (scores @ chances).round(RANK_DECIMALS)
+            top = top_columns(own, k)
+            photo, place = np.indices(top.shape).reshape(2, -1)
+            yield (
+                batch.drop_columns("scores")
+                .take(photo)
+                .append_column("rank", pa.array(place + 1, pa.int32()))
+                .append_column("tag_id", pa.array(block.start + top.ravel(), pa.int32()))
+                .append_column("chance", pa.array(own[photo, top.ravel()]))
+            )
+
+    schema = f"{photos.drop('scores').schema.toDDL()}, rank int, tag_id int, chance double"
+    return photos.mapInArrow(rank, schema)
+
+
+def predict_tags(
+    photos: DataFrame, n_tags: int, n_classes: int, k: int, prior_photos: float = 1.0
+) -> DataFrame:
+    """Learn from the photos marked `is_train`, and give every photo's `k` likeliest tags.
+
+    `photos` have a `photo_id`, `tag_ids` and up to `n_classes` `scores`. In the result, a row per
+    `rank` has the `tag_id` and its `chance` in place of the scores; ties go to the lower id. Each
+    class starts with `prior_photos` average photos, which steadies the rarely seen ones. The
+    vocabulary may be of any size: its tags are learned and ranked block by block.
+    """
+    blocks = tag_blocks(n_tags, max(n_classes, PHOTOS_PER_BATCH), MAX_MATRIX_CELLS)
+    stored = [materialize(photos)] if blocks[1:] else []
+    (rows,) = stored or [photos]
+
+    def fit_and_rank(block: range) -> DataFrame:
+        return _rank_tags(rows, _fit_chances(rows.where("is_train"), block, prior_photos), block, k)
 
-    return photos.mapInArrow(rank, f"{photos.drop('scores').schema.toDDL()}, ranked array<int>")
+    predicted = best_of_blocks(blocks, fit_and_rank, [F.desc("chance"), "tag_id"], k)
+    release(*stored)
+    return predicted

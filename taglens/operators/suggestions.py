@@ -17,58 +17,63 @@ from taglens.functions.batches import (
     top_positive,
 )
 from taglens.operators.archive import predictions_by_photo, tag_sets, with_total
-from taglens.sources.scratch import fetch_if_small, materialize
+from taglens.operators.tag_blocks import best_of_blocks, columns_in, tag_blocks
+from taglens.sources.scratch import materialize, measure, release
 
 SUGGESTION_SCHEMA = "photo_id bigint, rank int, tag_id int, strength double"
 
 # Strengths are compared at this many decimals, so that the order of a sum cannot decide a rank.
 RANK_DECIMALS = 9
 
-# The largest classes-by-tags matrix that is sent to every task: 64 MB of doubles.
+# So much of the classes-by-tags matrix is sent to every task at a time: 64 MB of doubles.
 MAX_MATRIX_CELLS = 8_000_000
 
 PHOTOS_PER_BATCH = 1024
 
 
 def _tag_shares(photos: DataFrame) -> DataFrame:
-    """(class_id, tag_id, share) of the tagged photos whose best class it is."""
+    """(class_id, tag_id, share) of the tagged photos whose best class it is.
+
+    Each class also has one row without a tag, which stands for all its photos.
+    """
     return (
         photos.select("class_id", F.explode(with_total("tag_ids")).alias("tag_id"))
         .groupBy("class_id", "tag_id")
         .agg(F.count("*").alias("n"))
         .withColumn("share", F.col("n") / F.max("n").over(Window.partitionBy("class_id")))
-        .where("tag_id IS NOT NULL")
         .drop("n")
     )
 
 
-def _rank_tags(photos: DataFrame, shares: pa.Table, width: int, k: int) -> DataFrame:
-    """Add up rows of the share matrix inside each task; nothing is shuffled."""
-    class_ids = shares["class_id"].combine_chunks()
-    rows, cells = list_entries(shares["cells"].combine_chunks())
+def _rank_tags(photos: DataFrame, shares: DataFrame, block: range, k: int) -> DataFrame:
+    """Add up rows of a block of the share matrix inside each task; nothing is shuffled."""
+    cells = shares.where(F.col("tag_id").between(block.start, block.stop - 1)).toArrow()
+    class_ids = cells["class_id"].unique().sort()
     # The extra row of zeros stands for the classes without shares.
-    matrix = np.zeros((len(class_ids) + 1, width))
-    matrix[rows, cells.field("tag_id")] = cells.field("share")
+    matrix = np.zeros((len(class_ids) + 1, len(block)))
+    rows, columns = pc.index_in(cells["class_id"], class_ids), cells["tag_id"].to_numpy()
+    matrix[rows.to_numpy(), columns - block.start] = cells["share"].to_numpy()
 
     def best_tags(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores, classes = batch["shown"].flatten().flatten()
         rows = pc.index_in(classes, class_ids).fill_null(len(class_ids)).to_numpy()
         strengths = sparse_product(list_lengths(batch["shown"]), rows, scores.to_numpy(), matrix)
         strengths[list_entries(batch["tag_ids"])] = 0
-        photo, place, tag_id = top_positive(strengths, k, RANK_DECIMALS)
+        photo, place, column = top_positive(strengths, k, RANK_DECIMALS)
         return pa.record_batch(
             {
                 "photo_id": batch["photo_id"].take(photo),
                 "rank": (place + 1).astype(np.int32),
-                "tag_id": tag_id.astype(np.int32),
-                "strength": strengths[photo, tag_id],
+                "tag_id": (block.start + column).astype(np.int32),
+                "strength": strengths[photo, column],
             }
         )
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(best_tags, slices(batches, PHOTOS_PER_BATCH))
 
-    return photos.mapInArrow(suggest, SUGGESTION_SCHEMA)
+    narrowed = photos.withColumn("tag_ids", columns_in(block, "tag_ids"))
+    return narrowed.mapInArrow(suggest, SUGGESTION_SCHEMA)
 
 
 def suggest_tags(
@@ -82,8 +87,8 @@ def suggest_tags(
     """(photo_id, rank, tag_id, strength): the `k` strongest vocabulary tags that a photo lacks.
 
     A tag's strength is the sum, over the classes the photo scores above `min_score`, of that score
-    times the share of the class's own photos that have the tag. Every task holds those shares, so
-    a model with more than `MAX_MATRIX_CELLS` classes times tags is refused.
+    times the share of the class's own photos that have the tag. The vocabulary may be of any size:
+    the photos are passed over once for every `MAX_MATRIX_CELLS` classes times tags.
     """
     photos = materialize(
         predictions_by_photo(scores)
@@ -95,9 +100,13 @@ def suggest_tags(
             F.filter("top", lambda entry: entry["score"] > min_score).alias("shown"),
         )
     )
-    cells = F.collect_list(F.struct("tag_id", "share")).alias("cells")
-    by_class = _tag_shares(photos).groupBy("class_id").agg(cells)
-    shares = fetch_if_small(by_class, MAX_MATRIX_CELLS // vocab_size, 32 * MAX_MATRIX_CELLS)
-    if shares is None:
-        raise ValueError(f"Classes times tags exceed {MAX_MATRIX_CELLS}; use a smaller vocabulary.")
-    return _rank_tags(photos.where("size(shown) > 0").drop("class_id"), shares, vocab_size, k)
+    shares, n_classes = measure(_tag_shares(photos), "count_if(tag_id IS NULL)")
+    shown = photos.where("size(shown) > 0").drop("class_id")
+    suggested = best_of_blocks(
+        tag_blocks(vocab_size, n_classes, MAX_MATRIX_CELLS),
+        lambda block: _rank_tags(shown, shares, block, k),
+        [F.rint(F.col("strength") * 10**RANK_DECIMALS).desc(), "tag_id"],
+        k,
+    )
+    release(shares)
+    return suggested

@@ -67,17 +67,13 @@ def tags_from_score_vectors(
     tag_sets = archive.tag_sets(tags, vocabulary).join(vectors, "photo_id", "left_semi")
     paired = vectors.where("size(scores) > 0").join(materialize(tag_sets), "photo_id")
     photos = features.train_test_split(features.with_ticket(paired, "photo_id"))
-    chances = tag_ranker.fit_tag_chances(photos.where("is_train"), vocabulary.count())
-    return (
-        tag_ranker.rank_tags(photos, chances, k)
-        .select("*", F.posexplode("ranked").alias("place", "tag_id"))
-        .selectExpr(
-            "photo_id",
-            "place + 1 AS rank",
-            "NOT is_train AS is_test",
-            "tag_id",
-            "array_contains(tag_ids, tag_id) AS is_hit",
-        )
+    (n_classes,) = vectors.selectExpr("coalesce(max(size(scores)), 0)").first()
+    return tag_ranker.predict_tags(photos, vocabulary.count(), n_classes, k).selectExpr(
+        "photo_id",
+        "rank",
+        "NOT is_train AS is_test",
+        "tag_id",
+        "array_contains(tag_ids, tag_id) AS is_hit",
     )
 
 

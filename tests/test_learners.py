@@ -60,12 +60,31 @@ def test_fewer_distinct_tag_sets_than_clusters(spark):
     assert rows_of(result.groupBy("cluster", "distance").count()) == [(c, 0, 10) for c in range(3)]
 
 
+RANKER_INPUT = "photo_id long, is_train boolean, scores array<double>, tag_ids array<int>"
+
+
 def test_the_tag_ranker_takes_vectors_of_any_length(spark):
-    schema = "scores array<double>, tag_ids array<int>"
-    train = spark.createDataFrame([([1.0], [2]), ([None, 0.9, 0.1], [0, 1])] * 5, schema)
-    unseen = spark.createDataFrame([([0.8, 0.1], [2]), ([0.0, 0.5, 0.0, 0.5], [0])], schema)
-    ranked = tag_ranker.rank_tags(unseen, tag_ranker.fit_tag_chances(train, 3), k=2)
-    assert rows_of(ranked, "tag_ids", "ranked") == [([0], [0, 1]), ([2], [2, 0])]
+    train = [(True, [1.0], [2]), (True, [None, 0.9, 0.1], [0, 1])] * 5
+    unseen = [(False, [0.8, 0.1], [2]), (False, [0.0, 0.5, 0.0, 0.5], [0])]
+    rows = [(photo_id, *row) for photo_id, row in enumerate(unseen + train)]
+    ranked = tag_ranker.predict_tags(spark.createDataFrame(rows, RANKER_INPUT), 3, 4, k=2)
+    expected = [(0, 1, 2), (0, 2, 0), (1, 1, 0), (1, 2, 1)]
+    assert rows_of(ranked.where("NOT is_train"), "photo_id", "rank", "tag_id") == expected
+
+
+def test_tags_ranked_in_blocks_equal_those_of_the_whole_matrix(spark, monkeypatch):
+    monkeypatch.setattr(tag_ranker, "MAX_MATRIX_CELLS", 4 * tag_ranker.PHOTOS_PER_BATCH)
+    draws = np.random.default_rng(3)
+    scores, has_tag = draws.dirichlet(np.ones(6), 60), draws.random((60, 10)) < 0.3
+    # Two tags of different blocks always tie.
+    has_tag[:, 1] = has_tag[:, 9] = draws.random(60) < 0.6
+    rows = [(n, n < 40, scores[n].tolist(), np.flatnonzero(has_tag[n]).tolist()) for n in range(60)]
+    ranked = tag_ranker.predict_tags(spark.createDataFrame(rows, RANKER_INPUT), 10, 6, k=3)
+    counts = scores[:40].T @ has_tag[:40] + has_tag[:40].mean(axis=0)
+    chances = scores @ (counts / (scores[:40].sum(axis=0) + 1)[:, None])
+    best = np.argsort(-chances.round(12), axis=1, kind="stable")[:, :3]
+    expected = [(photo, place + 1, tag_id) for (photo, place), tag_id in np.ndenumerate(best)]
+    assert rows_of(ranked, "photo_id", "rank", "tag_id") == expected
 
 
 def test_embeddings_find_links_that_were_held_out(spark):

@@ -95,10 +95,12 @@ def test_vectors_are_built_without_python(spark, odd_dir, watch_writes, name):
     assert "Arrow" not in everything and "Python" not in everything
 
 
-def test_too_many_shares_for_a_task_are_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(suggestions, "MAX_MATRIX_CELLS", 1_000)
-    with pytest.raises(ValueError, match="smaller vocabulary"):
-        JOBS["suggest_tags"](spark, odd_dir)
+def test_shares_that_no_task_can_hold_are_ranked_in_blocks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(suggestions, "MAX_MATRIX_CELLS", 100_000)
+    folder = str(data_root / "sf0.001")
+    suggested = JOBS["suggest_tags"](spark, folder)
+    assert "Union" in planned(suggested)
+    assert_same_rows(suggested, run_sql(folder, sql_of("suggest_tags")))
 
 
 def test_cells_divided_again_still_hold_most_similar_tags(spark, data_root, monkeypatch):
