@@ -50,9 +50,12 @@ def _study(
 def _on_all_images(study: Study, name: str, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Store what a model makes of every image, quarantine the unreadable ones and give the rest."""
     nothing = literal_table(study.spark, [], IMAGE_SCHEMA)
-    batches = study.with_contents(study.image_files, keyed_images)
-    results = (run(batch.select(nothing.columns)) for batch in batches)
-    stored = study.store.resume_batches(name, results, run(nothing).schema.toDDL())
+
+    def work(batch: DataFrame) -> DataFrame:
+        return run(batch.select(nothing.columns))
+
+    schema = work(nothing).schema.toDDL()
+    stored = study.from_contents(name, schema, study.image_files, keyed_images, work)
     unreadable = stored.where("problem IS NOT NULL").select("path", "item_id", "problem")
     study.store.resume("quarantine", lambda: unreadable)
     return stored.where("problem IS NULL")

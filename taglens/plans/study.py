@@ -123,14 +123,32 @@ class Study:
             return self.inputs.table(self.data_dir, table)
         return read_label_file(self.spark, self.inputs.path(table, path))
 
-    def with_contents(
-        self, files: FileSet, choose: Callable[[DataFrame], DataFrame]
-    ) -> Iterator[DataFrame]:
-        """Filter or join the files' listing, and give the result with its bytes, batch by batch."""
-        chosen = materialize(choose(files.listing()))
-        for read_batch in files.in_batches(chosen, self.options.bytes_per_batch):
-            yield read_batch()
-        release(chosen)
+    def from_contents(
+        self,
+        name: str,
+        schema: str,
+        files: FileSet,
+        choose: Callable[[DataFrame], DataFrame],
+        work: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        key: Sequence[str] = ("path",),
+    ) -> DataFrame:
+        """Store what `work` makes of chosen files and their bytes, batch by batch.
+
+        `choose` filters or joins the files' listing. `key` selects, from a stored row, the columns
+        that identify its chosen row. After a stop, only the rows that are not yet stored are read.
+        """
+
+        def batches_after(stored: DataFrame | None) -> Iterator[DataFrame]:
+            chosen = choose(files.listing())
+            if stored is not None:
+                done = stored.selectExpr(*key)
+                chosen = chosen.join(done, done.columns, "left_anti")
+            chosen = materialize(chosen)
+            for read_batch in files.in_batches(chosen, self.options.bytes_per_batch):
+                yield work(read_batch())
+            release(chosen)
+
+        return self.store.resume_by_batch(name, batches_after, schema)
 
     @cached_property
     def image_files(self) -> FileSet:
@@ -143,8 +161,8 @@ class Study:
         if self.options.tag_pattern is None and self.options.file_table is None:
             return self.inputs.table(self.data_dir, "tag_files")
         files = self._files("tag_files", self.options.tag_pattern)
-        batches = self.with_contents(files, uploads.keyed_tag_files)
-        return self.store.resume_batches("tag_files", batches, "path string, content binary")
+        schema = "path string, content binary"
+        return self.from_contents("tag_files", schema, files, uploads.keyed_tag_files)
 
     @cached_property
     def classifier(self) -> classification.Classifier:
@@ -207,9 +225,11 @@ class Study:
         def pair(files: DataFrame) -> DataFrame:
             return uploads.join_images_tags(uploads.keyed_images(files), self.encoded_tags)
 
-        batches = self.with_contents(self.image_files, pair)
-        named = (batch.withColumnRenamed("path", "image_path") for batch in batches)
-        return self.store.resume_batches("index", named, INDEX_SCHEMA)
+        def rename(batch: DataFrame) -> DataFrame:
+            return batch.withColumnRenamed("path", "image_path")
+
+        key = "image_path AS path", "tag_path"
+        return self.from_contents("index", INDEX_SCHEMA, self.image_files, pair, rename, key)
 
     @cached_property
     def classified_images(self) -> DataFrame:

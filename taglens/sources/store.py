@@ -15,6 +15,12 @@ from taglens.sources.scratch import literal_table, new_folder
 FINISHED_MARKER = "_SUCCESS"
 RETRY_SUFFIX = ".retry-"
 PART_PREFIX = "part-"
+# Named like partitions, the batches of a table can also be read by any Parquet reader.
+BATCH_PREFIX = "batch="
+
+
+def _numbered(prefix: str, number: int) -> str:
+    return f"{prefix}{number:06d}"
 
 
 class Store:
@@ -58,9 +64,15 @@ class Store:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A finished table. A partitioned one without rows can only be read under a `schema`."""
-        if path := self.find(name):
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
-        raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
+        if not (path := self.find(name)):
+            raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
+        in_batches = hadoop.exists(self.spark, f"{path}/{_numbered(BATCH_PREFIX, 0)}")
+        paths = type(self)(self.spark, path).numbered(BATCH_PREFIX) if in_batches else [path]
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+    def numbered(self, prefix: str) -> list[str]:
+        """The folders of the finished tables whose names begin with a prefix."""
+        return [path for _, path in self.each_finished(lambda name: name.startswith(prefix))]
 
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The rows of all finished tables, for a store that holds the parts of one table."""
@@ -102,10 +114,32 @@ class Store:
             hadoop.write_text(self.spark, f"{path}/{FINISHED_MARKER}", "")
         return self.read(name, schema)
 
+    def resume_by_batch(
+        self,
+        name: str,
+        batches_after: Callable[[DataFrame | None], Iterable[DataFrame]],
+        schema: str,
+    ) -> DataFrame:
+        """A table whose batches are finished one by one, so that a stop costs at most one.
+
+        `batches_after` is given the rows that earlier runs have stored, or None if there are none,
+        and gives the remaining ones.
+        """
+        if not self.find(name):
+            table, fields = self.child(name), StructType.fromDDL(schema)
+            done = table.numbered(BATCH_PREFIX)
+            stored = self.spark.read.schema(fields).parquet(*done) if done else None
+            for number, rows in enumerate(batches_after(stored), start=len(done)):
+                table.write(_numbered(BATCH_PREFIX, number), rows.to(fields))
+            if not table.find(first := _numbered(BATCH_PREFIX, 0)):
+                table.write(first, literal_table(self.spark, [], schema))
+            hadoop.write_text(self.spark, table.path(FINISHED_MARKER), "")
+        return self.read(name, schema)
+
     def write_part(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next part of the table that `read_all` reads."""
         numbers = (int(name.removeprefix(PART_PREFIX)) for name, _ in self.each_finished())
-        return self.write(f"{PART_PREFIX}{next(numbers, -1) + 1:06d}", rows)
+        return self.write(_numbered(PART_PREFIX, next(numbers, -1) + 1), rows)
 
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if an earlier run finished it; otherwise build and store it."""
