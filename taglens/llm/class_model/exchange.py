@@ -21,6 +21,7 @@ from taglens.llm.arrays import (
     bytes_of,
     compress,
     decompress,
+    group_indices,
     is_first,
     pack,
     to_cells,
@@ -43,6 +44,9 @@ UNIT_BITS = 32
 # A key is a unit above either the unit that follows it or a column of its profile.
 COUNT = np.dtype([("key", "i8"), ("n", "i8")])
 
+# Some units, and their profiles as a dense matrix of the narrowest integers that hold them.
+BLOCK_SCHEMA = "units binary, profiles binary"
+
 BATCHES_PER_COUNT = 4
 BIGRAMS_PER_BUCKET = 3_000_000
 # Profiles are counted about this many numbers at a time; moves are weighed on so many at most.
@@ -176,6 +180,22 @@ def _neighbour_lists(partial: DataFrame, n_listed: int, n_buckets: int) -> DataF
     return each_bucket(each_bucket(partial, add_up, PACKED_SCHEMA), list_neighbours, schema)
 
 
+def _to_blocks(units: np.ndarray, profiles: np.ndarray, groups: list) -> dict[str, pa.Array]:
+    """The columns of `BLOCK_SCHEMA`, with a block for each group of rows."""
+    parts = (profiles[rows] for rows in groups)
+    narrow = [part.astype(np.min_scalar_type(int(part.max()))).tobytes() for part in parts]
+    named = [units[rows].astype(np.int32).tobytes() for rows in groups]
+    return {"units": pa.array(named, pa.binary()), "profiles": pa.array(narrow, pa.binary())}
+
+
+def _from_blocks(blocks: pa.RecordBatch | pa.Table, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The units and the profiles of each block."""
+    for named, narrow in zip(blocks["units"].drop_null(), blocks["profiles"].drop_null()):
+        units, cells = np.frombuffer(named.as_py(), np.int32), narrow.as_py()
+        n_bytes = len(cells) // (len(units) * width)
+        yield units, np.frombuffer(cells, f"u{n_bytes}").reshape(-1, width)
+
+
 def _profiles(placed: DataFrame, classes: np.ndarray, n_classes: int, n_buckets: int) -> DataFrame:
     """Packed blocks of profiles, from neighbour lists with the `class` of each unlisted unit.
 
@@ -194,41 +214,44 @@ def _profiles(placed: DataFrame, classes: np.ndarray, n_classes: int, n_buckets:
         cells += known.take(records["unit"], mode="clip")
         return np.bincount(cells, records["n"], n_cells).reshape(len(lists), -1)[:, :-1]
 
-    def parts_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        """(unit, column, n) of the batch's own counts, and of what its unlisted units tell."""
-        units, sides = batch["unit"].to_numpy(), map(by_class, (batch["before"], batch["after"]))
-        own = np.column_stack([*sides, batch["n_doubled"], batch["class"]])
-        row, column = np.nonzero(own > 0)
-        yield units[row], column, own[row, column]
-        unlisted = batch.filter(units >= n_listed)
+    def told_by(unlisted: pa.RecordBatch) -> Iterator[np.ndarray]:
         for side, first in {"before": n_classes, "after": 0}.items():
-            told, lengths = unpack_neighbours(unlisted[side])
-            yield told["unit"], (first + unlisted["class"].to_numpy()).repeat(lengths), told["n"]
+            records, lengths = unpack_neighbours(unlisted[side])
+            columns = (first + unlisted["class"].to_numpy()).repeat(lengths)
+            yield _totals(_counts(_key(records["unit"], columns), records["n"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, CELLS_PER_COUNT // width):
-            own, *told = (_counts(_key(unit, column), n) for unit, column, n in parts_in(batch))
-            parts = _joined([own, *map(_totals, told)])
-            yield _deal(parts, _halves(parts)[0] % n_buckets)
+            units, sides = batch["unit"].to_numpy(), (batch["before"], batch["after"])
+            own = np.column_stack([*map(by_class, sides), batch["n_doubled"], batch["class"]])
+            buckets = units % n_buckets
+            blocks = _to_blocks(units, own, group_indices(buckets)) | {"bucket": np.unique(buckets)}
+            told = _joined(list(told_by(batch.filter(units >= n_listed))))
+            sent = _deal(told, _halves(told)[0] % n_buckets), blocks
+            both = pa.concat_tables(map(pa.table, sent), promote_options="default")
+            yield from both.combine_chunks().to_batches()
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        totals = _totals(unpack(bucket["records"], COUNT))
-        firsts = np.flatnonzero(is_first(_halves(totals)[0]))
-        cuts = firsts[:: max(1, CELLS_PER_BLOCK // n_classes**2)]
-        return pa.table({"block": to_cells(totals, np.append(cuts, len(totals)))})
-
-    return each_bucket(placed.mapInArrow(count, PACKED_SCHEMA), add_up, "block binary")
+        blocks, told = list(_from_blocks(bucket, width)), unpack(bucket["records"], COUNT)
+        unit, column = _halves(told)
+        units = np.unique(np.concatenate([unit, *(own for own, _ in blocks)]))
+        cells = units.searchsorted(unit) * width + column
+        totals = np.zeros((len(units), width), np.int64)
+        for own, profiles in blocks:
+            totals[units.searchsorted(own)] = profiles
+        np.add.at(totals.ravel(), cells, told["n"])
+        step = max(1, CELLS_PER_BLOCK // n_classes**2)
+        groups = [slice(first, first + step) for first in range(0, len(units), step)]
+        return pa.table(_to_blocks(units, totals, groups))
+
+    parts = placed.mapInArrow(count, f"{PACKED_SCHEMA}, {BLOCK_SCHEMA}")
+    return each_bucket(parts, add_up, BLOCK_SCHEMA)
 
 
 def _blocks(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
     """For each block of profiles: its units, and their class, `before`, `after` and `n_doubled`."""
-    for block in batch["block"]:
-        counts = np.frombuffer(block.as_buffer(), COUNT)
-        unit, column = _halves(counts)
-        is_new = is_first(unit)
-        units = unit[is_new]
-        dense = np.zeros((len(units), 2 * n_classes + 2))
-        dense[is_new.cumsum() - 1, column] = counts["n"]
+    for units, profiles in _from_blocks(batch, 2 * n_classes + 2):
+        dense = profiles.astype(float)
         current = np.where(units < len(classes), classes.take(units, mode="clip"), dense[:, -1])
         yield units, current.astype(np.int32), *np.hsplit(dense[:, :-2], 2), dense[:, -2]
 
