@@ -1,10 +1,10 @@
 """Intermediate results that are computed once and outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,8 +27,18 @@ _scratch_folders: dict[str, str] = {}
 # Under this attribute, `materialize` notes the folder that it made. Nothing else is ever released.
 OWN_FOLDER = "_taglens_scratch_folder"
 
-# What `materialize` has made within the present `short_lived_results` block.
-_block_results: ContextVar[list[DataFrame]] = ContextVar("block_results")
+
+class _Block(threading.local):
+    """What `materialize` has made within this thread's `short_lived_results` block, if in one."""
+
+    results: list[DataFrame] | None = None
+
+    def __reduce__(self) -> tuple:
+        # A model travels to the tasks with the code that loaded it, but without this state.
+        return type(self), ()
+
+
+_block = _Block()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,7 +81,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.option(hadoop.MARKER_OPTION, "false").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     setattr(stored, OWN_FOLDER, path)
-    _block_results.get([]).append(stored)
+    if _block.results is not None:
+        _block.results.append(stored)
     return stored
 
 
@@ -99,11 +110,11 @@ def release(*results: DataFrame) -> None:
 def short_lived_results() -> Iterator[None]:
     """A block that releases what it materializes, so that an endless stream piles nothing up."""
     results: list[DataFrame] = []
-    token = _block_results.set(results)
+    outer, _block.results = _block.results, results
     try:
         yield
     finally:
-        _block_results.reset(token)
+        _block.results = outer
         release(*results)
 
 
