@@ -72,4 +72,4 @@ class Holdout:
     def test_mask(self, tickets: np.ndarray) -> np.ndarray:
         """`is_test` for an array of tickets."""
         drawn = draw(tickets, self.factor)
-        return (drawn >= self.start) & (drawn < self.stop)
+        return (drawn >= self.start) & (drawn < self.stop) if self.start else drawn < self.stop

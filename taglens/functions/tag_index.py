@@ -43,15 +43,18 @@ class TagIndex:
         return self.tags.take(np.arange(len(shifts)) + shifts), lengths
 
 
-def index_tags(tag_ids: pa.ListArray, min_width: int = 0) -> TagIndex:
-    """Index one list of distinct tag ids per row."""
-    rows, tags = list_entries(tag_ids)
+def index_tags(
+    tag_ids: pa.ListArray, min_width: int = 0, order: np.ndarray | None = None
+) -> TagIndex:
+    """Index one list of distinct tag ids per row. A tag's rows rise, or follow `order`."""
+    rows, tags = list_entries(tag_ids if order is None else tag_ids.take(order))
     uses = np.bincount(tags, minlength=min_width)
     # NumPy sorts narrow integers by radix.
-    tags = tags.to_numpy().astype(np.min_scalar_type(len(uses)))
+    narrow = np.min_scalar_type(len(uses))
+    rows = rows[tags.to_numpy().astype(narrow).argsort(kind="stable")]
     return TagIndex(
-        tags=tags,
+        tags=tag_ids.flatten().to_numpy().astype(narrow),
         row_starts=np.cumulative_sum(list_lengths(tag_ids), include_initial=True),
-        rows=rows[tags.argsort(kind="stable")],
+        rows=rows if order is None else order[rows],
         tag_starts=np.cumulative_sum(uses, include_initial=True),
     )

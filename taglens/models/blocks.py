@@ -1,8 +1,10 @@
 """Observations in indexed batches, for learners that pass over them many times."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -31,7 +33,10 @@ ARRAY_TYPES = {
 
 @dataclass(frozen=True)
 class Block(TagIndex):
-    """Indexed tag sets, with the rest of what is known about each row."""
+    """Indexed tag sets, with the rest of what is known about each row.
+
+    The rows of a tag come by rising score, so those within any range of scores lie together.
+    """
 
     tickets: np.ndarray
     class_ids: np.ndarray
@@ -40,14 +45,30 @@ class Block(TagIndex):
     @classmethod
     def index(cls, batch: pa.RecordBatch, width: int) -> Self:
         """Index a batch that has the `COLUMNS`."""
+        scores = batch["score"].to_numpy()
         arrays = {
-            **vars(index_tags(batch["tag_ids"], width)),
+            **vars(index_tags(batch["tag_ids"], width, scores.argsort())),
             "tickets": batch["ticket"].to_numpy(),
             "class_ids": batch["class_id"].fill_null(-1).to_numpy(),
-            "scores": batch["score"].to_numpy(),
+            "scores": scores,
         }
         return cls(**{name: arrays[name].astype(kind) for name, kind in ARRAY_TYPES.items()})
 
+    def rows_above(self, tag: int, score: float) -> np.ndarray:
+        """The rows that have a tag and a higher score."""
+        rows = self.rows_with(tag)
+        return rows[bisect_right(rows, score, key=self.scores.item) :]
+
+    @cached_property
+    def _by_class(self) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.class_ids.argsort()
+        return rows, self.class_ids.take(rows)
+
+    def rows_of_class(self, class_id: int) -> np.ndarray:
+        """The rows of a class. Asking for many classes costs hardly more than asking for one."""
+        rows, class_ids = self._by_class
+        return rows[class_ids.searchsorted(class_id) : class_ids.searchsorted(class_id, "right")]
+
 
 def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
     """The rows as one row per `Block`, indexed once and kept for as many passes as are needed.

@@ -24,7 +24,7 @@ N_CELLS = len(GRID) + 1
 TAGS_PER_BUNDLE = 16
 # The entries of so many partitions are counted together, so a common tag spreads over many tasks.
 PARTITIONS_PER_COUNT = 32
-ENTRIES_PER_STEP = 2**17
+ENTRIES_PER_STEP = 2**18
 
 # A key is a tag's place in its bundle above a cell.
 ENTRY = np.dtype([("key", np.uint16), ("ticket", np.uint32)])
@@ -46,10 +46,21 @@ def quantile_edges(cells: np.ndarray, counts: np.ndarray, n_bins: int) -> np.nda
     return np.minimum(cells[places % len(cells)], len(GRID) - 1) * (totals > 0)
 
 
-def bin_of_cell(edges: np.ndarray) -> np.ndarray:
-    """For each row of edges in turn, a table from all cells to their bins."""
-    widths = np.diff(edges, prepend=-1, append=N_CELLS - 1)
-    return np.tile(np.arange(widths.shape[1], dtype=np.uint8), len(edges)).repeat(widths.ravel())
+def _training_counts(
+    entries: np.ndarray, holdouts: Sequence[Holdout], n_keys: int
+) -> Iterator[np.ndarray]:
+    """For each holdout, how many entries of each key lie outside it.
+
+    The entries are sorted by key once. A holdout is then one bit for each, counted 64 at a time.
+    """
+    keys = entries["key"].copy()
+    starts = np.cumulative_sum(np.bincount(keys, minlength=n_keys), include_initial=True)
+    tickets = np.pad(entries["ticket"].take(keys.argsort(kind="stable")), (0, 64 - len(keys) % 64))
+    words, bits = starts // 64, (starts % 64).astype(np.uint64)
+    for holdout in holdouts:
+        trains = ~np.packbits(holdout.test_mask(tickets), bitorder="little").view("<u8")
+        totals = np.bitwise_count(trains).cumsum(dtype=np.int64)
+        yield np.diff(totals.take(words) - np.bitwise_count(trains.take(words) >> bits))
 
 
 def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -85,15 +96,12 @@ def feature_edges(
     def count(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        used, counts = np.empty(0, np.uint16), np.zeros((len(holdouts), 0), np.int64)
+        counts = np.zeros((len(holdouts), n_keys), np.int64)
         for entries in _in_steps(batches):
-            earlier, used = used, np.union1d(used, entries["key"])
-            places, tickets = used.searchsorted(entries["key"]), entries["ticket"].copy()
-            trains = (~holdout.test_mask(tickets) for holdout in holdouts)
-            more = np.array([np.bincount(places, each, len(used)) for each in trains], np.int64)
-            more[:, used.searchsorted(earlier)] += counts
-            counts = more
-        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+            for sums, more in zip(counts, _training_counts(entries, holdouts, n_keys)):
+                sums += more
+        used = np.flatnonzero(counts.any(axis=0)).astype(np.uint16)
+        narrow = counts.astype(np.min_scalar_type(counts.max())).take(used, axis=1)
         bundle = np.int32([key[0].as_py() % n_bundles])
         packed = {"keys": [used.tobytes()], "counts": [narrow.tobytes()]}
         yield pa.record_batch({"bundle": bundle, **packed, "type": [narrow.dtype.str]})

@@ -6,19 +6,26 @@ from taglens.models.blocks import Block
 from taglens.models.forest.trees import Forest, Tree, branch_start, leaves
 
 
+def moves(tree: Tree) -> list[tuple[int, float, int, int]]:
+    """Each split in turn: its tag, its threshold, and the places that it moves rows from and to."""
+    places = {branch_start(leaf): place for place, leaf in enumerate(leaves(tree))}
+    return [
+        (node.tag_id, node.threshold, places[branch_start(number)], places[2 * number + 1])
+        for number, node in sorted(tree.items())
+        if node.tag_id is not None
+    ]
+
+
 def route(block: Block, tree: Tree) -> np.ndarray:
     """The leaf that each row reaches, as its place in `leaves(tree)`.
 
-    All rows start in the first leaf, and each split moves only the rows that have its tag.
+    All rows start in the first leaf, and each split looks at only the rows above its threshold.
     """
-    places = {branch_start(leaf): place for place, leaf in enumerate(leaves(tree))}
-    reached = np.zeros(len(block), np.min_scalar_type(len(places)))
-    for number, node in sorted(tree.items()):
-        if node.tag_id is not None:
-            rows = block.rows_with(node.tag_id)
-            is_here = reached.take(rows) == places[branch_start(number)]
-            moving = rows[is_here & (block.scores.take(rows) > node.threshold)]
-            reached.put(moving, places[2 * number + 1])
+    splits = moves(tree)
+    reached = np.zeros(len(block), np.min_scalar_type(len(splits) + 1))
+    for tag, threshold, source, target in splits:
+        rows = block.rows_above(tag, threshold)
+        reached[rows.compress(reached.take(rows) == source)] = target
     return reached
 
 
@@ -27,8 +34,13 @@ def count_votes(block: Block, forest: Forest) -> np.ndarray:
     votes = np.zeros(len(block), np.min_scalar_type(len(forest.trees)))
     for tree in forest.trees:
         leaf_votes = np.array([tree[leaf].vote for leaf in leaves(tree)])
-        if leaf_votes.any():
-            votes += leaf_votes.take(route(block, tree))
+        # Most rows stay in the first leaf, so only the others are looked up.
+        ballots = np.full(len(block), leaf_votes[0])
+        if (leaf_votes != leaf_votes[0]).any():
+            reached = route(block, tree)
+            (moved,) = (reached > 0).nonzero()
+            ballots[moved] = leaf_votes.take(reached.take(moved))
+        votes += ballots.view(np.uint8)
     return votes
 
 

@@ -87,12 +87,13 @@ def leaf_rules(blocks: DataFrame, forests: Sequence[Forest]) -> DataFrame:
 def _count_outcomes(block: Block, forest: Forest) -> list[int]:
     """The values of `COUNTS` within one block."""
     is_test = forest.holdout.test_mask(block.tickets)
-    is_positive = block.class_ids == forest.target
     flagged = is_test & _is_majority(count_votes(block, forest), forest)
-    passed = is_test & ~flagged
-    groups = [is_positive, ~is_test]
-    groups += [side & label for side in (flagged, passed) for label in (is_positive, ~is_positive)]
-    return [len(is_test), *map(np.count_nonzero, groups)]
+    positives = block.rows_of_class(forest.target)
+    counts = [len(block), len(positives), len(block) - np.count_nonzero(is_test)]
+    for side in (flagged, is_test & ~flagged):
+        n_positive = np.count_nonzero(side.take(positives))
+        counts += [n_positive, np.count_nonzero(side) - n_positive]
+    return counts
 
 
 def evaluate_forests(blocks: DataFrame, forests: Sequence[Forest]) -> DataFrame:

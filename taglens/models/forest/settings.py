@@ -17,6 +17,8 @@ def _poisson_table() -> np.ndarray:
 
 
 POISSON = _poisson_table()
+# The lowest draws that give a row at least one copy, at least two, and so on.
+POISSON_STEPS = (POISSON.searchsorted(np.arange(POISSON[-1]), "right") << 16).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,17 @@ class ForestSettings:
             return POISSON.take(draw(tickets, sample) >> 16)
         return np.ones(len(tickets), np.uint8)
 
+    def sample_sizes(
+        self, tickets: np.ndarray, is_train: np.ndarray, samples: list[int]
+    ) -> list[int]:
+        """For each sample, the sum of `copies` over the training rows, without looking any up."""
+        if not self.bootstrap:
+            return [np.count_nonzero(is_train)] * len(samples)
+        # The ticket 0 draws 0, which is in no sample.
+        training = tickets * is_train
+        draws = (draw(training, sample) for sample in samples)
+        return [sum(np.count_nonzero(each >= step) for step in POISSON_STEPS) for each in draws]
+
 
 # Presence takes two values, and a node must see many tags to meet one that tells of the target.
 PRESENCE_SETTINGS = ForestSettings(n_trees=24, depth=6, n_bins=2, feature_share=0.2)

@@ -5,12 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from taglens import jvm
 from taglens.functions.draws import Holdout
-from taglens.models.blocks import Block
-from taglens.models.forest.bins import GRID, N_CELLS, bin_of_cell
-from taglens.models.forest.routing import route
-from taglens.models.forest.settings import ForestSettings
+from taglens.models.forest.bins import GRID, grid_cells
+from taglens.models.forest.routing import moves
+from taglens.models.forest.settings import POISSON, ForestSettings
 from taglens.models.forest.trees import ROOT, Forest, Tree, leaves
 
 # Smaller gains are rounding noise.
@@ -38,38 +40,14 @@ class Search(NamedTuple):
     # For the first leaf and other large ones, it is quicker to look up the tags than the rows.
     is_large: np.ndarray
 
-    def _entries(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows that have a candidate tag of their leaf, beside that tag's flat place in `tags`."""
-        reached = route(block, self.tree)
-        slots = np.arange(self.tags.size, dtype=np.int32).reshape(self.tags.shape)
-        for leaf in self.is_large.nonzero()[0]:
-            rows, lengths = block.rows_of(self.tags[leaf])
-            is_here = reached.take(rows) == int(self.places[leaf])
-            yield rows[is_here], slots[leaf].repeat(lengths)[is_here]
-
-        (small,) = (~self.is_large).nonzero()
-        if len(small):
-            slot_of = np.full((len(self.tree), block.width), -1, np.int32)
-            slot_of[self.places[small, None], self.tags[small]] = slots[small]
-            is_wanted = np.zeros(len(self.tree), bool)
-            is_wanted[self.places[small]] = True
-            (moved,) = (reached > 0).nonzero()
-            rows = moved[is_wanted.take(reached.take(moved))]
-            tags, lengths = block.tags_of(rows)
-            found = slot_of.take((reached.take(rows) * np.intp(block.width)).repeat(lengths) + tags)
-            (candidates,) = (found >= 0).nonzero()
-            yield rows.repeat(lengths).take(candidates), found.take(candidates)
-
-    def count(self, block: Block, on_grid: np.ndarray, settings: ForestSettings, into: np.ndarray):
-        """Add a block's sampled training rows to a histogram by (leaf, candidate, bin, label)."""
-        flat, bin_of = into.reshape(-1), bin_of_cell(self.edges)
-        is_positive = block.class_ids == self.forest.target
-        for rows, slots in self._entries(block):
-            tickets = block.tickets.take(rows)
-            copies = settings.copies(tickets, self.sample) * ~self.forest.holdout.test_mask(tickets)
-            bins = bin_of.take(slots * np.intp(N_CELLS) + on_grid.take(rows))
-            cells = (slots * settings.n_bins + bins) * 2 + is_positive.take(rows)
-            np.add.at(flat, cells, copies.astype(flat.dtype))
+    def pack(self, bundle: int, offset: int, n_bins: int) -> bytes:
+        """What `LeafHistograms` reads, for counts that begin at an offset in a bundle's."""
+        holdout = self.forest.holdout
+        draws = [self.forest.target, holdout.start, holdout.stop, holdout.factor, self.sample]
+        splits = [(tag, grid_cells(above), *places) for tag, above, *places in moves(self.tree)]
+        shape = [bundle, offset, n_bins, *self.tags.shape, np.size(splits)]
+        numbers = (shape, splits, self.places, self.is_large, self.tags)
+        return np.int64(draws).tobytes() + b"".join(np.int32(each).tobytes() for each in numbers)
 
 
 def plan_level(
@@ -101,6 +79,28 @@ def plan_level(
             yield Search(number, forest, tree, sample, nodes, places, tags, own_edges, is_large)
 
 
+def count_leaves(
+    blocks: DataFrame, bundles: Sequence[Sequence[Search]], settings: ForestSettings
+) -> DataFrame:
+    """(bundle, cells, counts): the filled cells of each bundle's histogram, from each partition.
+
+    A histogram counts the sampled training rows by (leaf, candidate, bin, label). That is a few
+    steps for every tree and row, which the JVM takes in one loop beside the cached blocks.
+    """
+    sizes, packed, edges = [], [], []
+    for number, bundle in enumerate(bundles):
+        sizes.append(0)
+        for search in bundle:
+            packed.append(search.pack(number, sizes[-1], settings.n_bins))
+            edges.append(search.edges.astype(np.int16).tobytes())
+            sizes[-1] += search.tags.size * settings.n_bins * 2
+    plan = np.int32([len(packed), len(sizes), *sizes]).tobytes() + b"".join(packed)
+    copies = POISSON if settings.bootstrap else np.ones_like(POISSON)
+    arguments = GRID.tobytes(), copies.tobytes(), plan, b"".join(edges)
+    schema = StructType.fromDDL("bundle int, cells binary, counts binary")
+    return jvm.map_partitions(blocks, "LeafHistograms", arguments, schema)
+
+
 def empty_histogram(searches: Sequence[Search], settings: ForestSettings) -> np.ndarray:
     """Room for the counts of several searches, with their leaves one after another."""
     n_leaves = sum(len(search.nodes) for search in searches)

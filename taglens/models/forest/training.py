@@ -19,22 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from taglens.models.blocks import unpack
-from taglens.models.forest.bins import feature_edges, grid_cells
+from taglens.models.forest.bins import feature_edges
 from taglens.models.forest.settings import ForestSettings
 from taglens.models.forest.split_search import (
     SPLIT_SCHEMA,
     Search,
     best_splits,
+    count_leaves,
     empty_histogram,
     plan_level,
 )
 from taglens.models.forest.trees import ROOT, Forest, Node
 from taglens.session import shuffle_partitions
 
-# A task holds 256 MB of histograms at most, and they are shuffled in bundles of about 1 MB.
-CELLS_PER_PASS = 2**25
+# A task holds 64 MB of histograms at most, and they are shuffled in bundles of about 1 MB.
+CELLS_PER_PASS = 2**23
 CELLS_PER_BUNDLE = 2**17
 
+# The draws of so many rows stay in the processor's cache while they are counted.
+TICKETS_IN_CACHE = 50_000
+
 
 def _divide(searches: list[Search], n_cells: int, settings: ForestSettings) -> list[list[Search]]:
     """The searches in equal shares of about `n_cells` histogram cells."""
@@ -55,15 +59,17 @@ def _weigh_roots(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = np.zeros(len(forests), tally)
+        samples = [settings.samples(forest) for forest in forests]
         for block in unpack(batches):
-            for forest, sums in zip(forests, tallies):
-                is_train = ~forest.holdout.test_mask(block.tickets)
-                (positive,) = (is_train & (block.class_ids == forest.target)).nonzero()
-                sums["seen"] += len(positive)
-                for tree, sample in enumerate(settings.samples(forest)):
-                    copies = settings.copies(block.tickets, sample) * is_train
-                    sums["rows"][tree] += copies.sum(dtype=np.int32)
-                    sums["positives"][tree] += copies[positive].sum(dtype=np.int32)
+            steps = np.split(block.tickets, range(TICKETS_IN_CACHE, len(block), TICKETS_IN_CACHE))
+            for forest, own, sums in zip(forests, samples, tallies):
+                for tickets in steps:
+                    is_train = ~forest.holdout.test_mask(tickets)
+                    sums["rows"] += settings.sample_sizes(tickets, is_train, own)
+                tickets = block.tickets.take(block.rows_of_class(forest.target))
+                tickets = tickets[~forest.holdout.test_mask(tickets)]
+                sums["seen"] += len(tickets)
+                sums["positives"] += [settings.copies(tickets, each).sum(dtype=int) for each in own]
         packed = pa.array([each.tobytes() for each in tallies], pa.binary())
         yield pa.record_batch({"forest": np.arange(len(forests)), "tally": packed})
 
@@ -85,20 +91,6 @@ def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSett
     """The best split of every leaf of the searches, from one pass over the rows."""
     bundles = _divide(searches, CELLS_PER_BUNDLE, settings)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms = [empty_histogram(bundle, settings) for bundle in bundles]
-        for block in unpack(batches):
-            on_grid = grid_cells(block.scores)
-            for bundle, histogram in zip(bundles, histograms):
-                ends = np.cumsum([len(search.nodes) for search in bundle])
-                for search, share in zip(bundle, np.split(histogram, ends)):
-                    search.count(block, on_grid, settings, into=share)
-        for number, histogram in enumerate(histograms):
-            # Histograms are mostly empty, and as bytes they cross the shuffle without conversion.
-            cells = np.flatnonzero(histogram > 0).astype(np.int32)
-            packed = {"cells": [cells.tobytes()], "counts": [histogram.take(cells).tobytes()]}
-            yield pa.record_batch({"bundle": np.int32([number]), **packed})
-
     def choose(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -112,7 +104,7 @@ def _find_splits(blocks: DataFrame, searches: list[Search], settings: ForestSett
     # Rating the splits is much work for few bytes, so Spark must not merge these partitions.
     n_tasks = min(len(bundles), shuffle_partitions(blocks.sparkSession))
     return (
-        blocks.mapInArrow(count, "bundle int, cells binary, counts binary")
+        count_leaves(blocks, bundles, settings)
         .repartitionById(n_tasks, "bundle")
         .groupBy("bundle")
         .applyInArrow(choose, SPLIT_SCHEMA)
