@@ -1,42 +1,62 @@
-"""Nearest neighbours among any number of points, by a beam search down a tree of k-means centres.
+"""Nearest neighbours among any number of points, by probing the cells of a k-means index.
 
 A point has a unique `node` and the parallel arrays `dims` and `weights`. Every large *cell* is
-divided around centres of its own. After each level a point keeps only its `beam` nearest cells: it
-is a member of the nearest, and is compared with the members of all. So however deep the tree gets,
-a point has at most `beam` copies. The centres are learned and used on the executors.
+divided around centres that the executors learn from a sample of it. Cells grow with the square root
+of the points, and so does their number, which lets the centres be broadcast. A point is a member of
+its nearest cell, and is compared with the members of its `beam` nearest.
 
-The search measures its own recall, on a sample that is compared with all points, and widens the
-beam until that is high enough.
+Cells are packed into *shards* that fit in a task. A point travels once to each shard in which it
+probes cells, and only neighbours that match those of its own cell come back. So a wide beam costs
+products, but no more journeys of a point than there are shards.
+
+The search measures its own recall on a sample that is compared with all points. The beam is widened
+on that sample first, so that the search of all points need not be repeated.
 """
 
+import itertools
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taglens.functions.batches import list_entries, to_lists, top_columns
+from taglens.functions.batches import list_entries, list_lengths, rebatch, to_lists
+from taglens.functions.distances import (
+    TILE_SIZE,
+    VECTOR,
+    Meeting,
+    as_matrices,
+    closest,
+    places_among,
+    squared_distances,
+    tolerance,
+)
 from taglens.functions.draws import TICKETS, scramble, ticket
 from taglens.operators.ranking import top_per_group
-from taglens.session import shuffle_partitions
-from taglens.sources.scratch import broadcast_if_small, materialize, measure, release
+from taglens.session import Shared, shuffle_partitions
+from taglens.sources.scratch import literal_table, materialize, measure, release
 
+# A cell is large if it has more members than this, and than the square root of all points.
 CELL_SIZE = 512
 # A cell is divided into at most this many, around centres learned from a sample of about this size.
 FAN_OUT = 64
 SAMPLE_SIZE = 2_048
 REFINEMENTS = 4
 
-# A task compares about this many points with as many others, however crowded their cell is.
-TILE_SIZE = 1_024
+# A task holds the members of one shard, and a slice of the shard's seekers streams past them.
+WEIGHTS_PER_SHARD = 2**23
+MIN_SHARDS = 8
+N_SLICES = 3
+SEEKERS_PER_STEP = 16_384
+
 # Recall is measured on this many points.
 N_CHECKED = 256
 
-POINT = ("node", "dims", "weights")
-CENTRE_SCHEMA = "cell long, centre long, dims array<long>, weights array<double>"
+POINT = ("node", *VECTOR)
+CENTRE_SCHEMA = "cell int, name long, centre long, dims array<long>, weights array<double>"
 
 
 class Neighbours(NamedTuple):
@@ -47,32 +67,46 @@ class Neighbours(NamedTuple):
     recall: float
 
 
-def _as_matrix(dims: pa.ChunkedArray, weights: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Points as the rows of a matrix, and the dimensions that its columns stand for."""
-    rows, flat = list_entries(dims.combine_chunks())
-    used, columns = np.unique(flat, return_inverse=True)
-    matrix = np.zeros((len(dims), len(used)))
-    matrix[rows, columns] = weights.combine_chunks().flatten()
-    return matrix, used
+class _Index(NamedTuple):
+    """The points with their `cell`, which is a row of `centres` and of `sizes`."""
+
+    members: DataFrame
+    centres: Shared[pa.RecordBatch]
+    sizes: np.ndarray
+
+
+def _node_type(points: DataFrame) -> str:
+    return points.schema["node"].dataType.simpleString()
+
+
+def _found_schema(points: DataFrame) -> str:
+    node = _node_type(points)
+    return f"node {node}, found array<struct<squared: double, neighbour: {node}>>"
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    lengths = np.square(points).sum(axis=1, keepdims=True)
-    return lengths - 2 * points @ others.T + np.square(others).sum(axis=1)
+def _map_tiles(
+    points: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Work on the points where they lie, a tile at a time, each with a `ticket` to draw lots."""
+    ticketed = points.withColumn("ticket", ticket("node", seed=1))
+    return ticketed.mapInArrow(lambda batches: map(work, rebatch(batches, TILE_SIZE)), schema)
 
 
-def _to_centres(points: np.ndarray, centres: np.ndarray, tickets: pa.ChunkedArray) -> np.ndarray:
+def _to_centres(points: np.ndarray, centres: np.ndarray, tickets: np.ndarray) -> np.ndarray:
     """Squared distances whose ties are broken by lot, which divides even a crowd of copies."""
-    lots = scramble(tickets.to_numpy()[:, None] * FAN_OUT + np.arange(len(centres))) / 2**64
-    return _squared_distances(points, centres) + 1e-10 * (np.square(centres).sum() or 1) * lots
+    squared, margin = squared_distances(points, centres), tolerance(centres)
+    is_tied = np.count_nonzero(squared <= squared.min(axis=1, keepdims=True) + margin, axis=1) > 1
+    lots = scramble(tickets[is_tied, None] * FAN_OUT + np.arange(len(centres))) / 2**64
+    squared[is_tied] += margin * lots
+    return squared
 
 
-def _learn_centres(on_sphere: bool, sample: pa.Table) -> pa.Table:
+def _learn_centres(on_sphere: bool, cell_size: int, sample: pa.Table) -> pa.Table:
     sample = sample.sort_by([("ticket", "ascending"), ("node", "ascending")])
-    points, used = _as_matrix(sample["dims"], sample["weights"])
-    centres = points[: min(FAN_OUT, math.ceil(3 * sample["n"][0].as_py() / CELL_SIZE))]
+    points, used = as_matrices(pa.concat_batches(sample.to_batches()))
+    centres = points[: min(FAN_OUT, math.ceil(3 * sample["n"][0].as_py() / cell_size))]
     for _ in range(REFINEMENTS):
-        nearest = _to_centres(points, centres, sample["ticket"]).argmin(axis=1)
+        nearest = _to_centres(points, centres, sample["ticket"].to_numpy()).argmin(axis=1)
         belongs = nearest == np.unique(nearest)[:, None]
         sums = belongs @ points
         scale = np.linalg.norm(sums, axis=1) if on_sphere else belongs.sum(axis=1)
@@ -81,7 +115,7 @@ def _learn_centres(on_sphere: bool, sample: pa.Table) -> pa.Table:
     lengths = np.bincount(centre, minlength=len(centres))
     return pa.table(
         {
-            "cell": sample["cell"][: len(centres)],
+            **{parent: sample[parent][: len(centres)] for parent in ("cell", "name")},
             "centre": np.arange(len(centres)),
             "dims": to_lists(used[column].astype(np.int64), lengths),
             "weights": to_lists(centres[centre, column], lengths),
@@ -89,92 +123,218 @@ def _learn_centres(on_sphere: bool, sample: pa.Table) -> pa.Table:
     )
 
 
-def _compare(n: int, are_centres: bool, seekers: pa.Table, others: pa.Table) -> pa.Table:
-    """Each seeker's `n` closest others. No point is its own neighbour."""
-    seekers, others = seekers.sort_by("node"), others.sort_by("neighbour")
-    dims, weights = (
-        pa.chunked_array([seekers[name].combine_chunks(), others[f"their_{name}"].combine_chunks()])
-        for name in ("dims", "weights")
-    )
-    own, theirs = np.split(_as_matrix(dims, weights)[0], [len(seekers)])
-    if are_centres:
-        distances = _to_centres(own, theirs, seekers["ticket"])
-        closest = top_columns(-distances, n)
-        squared = np.take_along_axis(distances, closest, axis=1)
-    else:
-        closest = top_columns(-_squared_distances(own, theirs), n + 1)
-        # Taken from the differences themselves, even a tiny distance is exact.
-        squared = np.array([np.square(own - theirs[each]).sum(axis=1) for each in closest.T]).T
-    pairs = pa.table(
-        {
-            "node": seekers["node"].take(np.indices(closest.shape)[0].ravel()),
-            "neighbour": others["neighbour"].take(closest.ravel()),
-            "squared": squared.ravel(),
-        }
-    )
-    return pairs if are_centres else pairs.filter(pc.field("node") != pc.field("neighbour"))
+def _nearest_cells(points: pa.RecordBatch, centres: pa.RecordBatch, beam: int) -> np.ndarray:
+    """A row for each point with its nearest cells in order, at most `beam` of them."""
+    own, theirs, _ = as_matrices(points, centres)
+    squared = _to_centres(own, theirs, points["ticket"].to_numpy())
+    if beam == 1:
+        return squared.argmin(axis=1, keepdims=True).astype(np.int32)
+    cells = squared.argpartition(min(beam, len(centres)) - 1)[:, :beam]
+    order = np.take_along_axis(squared, cells, axis=1).argsort()
+    return np.take_along_axis(cells, order, axis=1).astype(np.int32)
 
 
-def _closest(seekers: DataFrame, others: DataFrame, n: int, are_centres: bool = False) -> DataFrame:
-    """(node, neighbour, squared) with at least the `n` closest others of each seeker's `cell`."""
+def _assign(points: DataFrame, centres: pa.Table) -> _Index:
+    """Store every point as a member of its nearest cell."""
+    shared = Shared(points.sparkSession, pa.concat_batches(centres.to_batches()))
 
-    def count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_SIZE})) AS {name}"))
+    def place(tile: pa.RecordBatch) -> pa.RecordBatch:
+        cells = _nearest_cells(tile, shared.value, 1).ravel()
+        return tile.select(POINT).append_column("cell", pa.array(cells))
 
-    def deal(rows: DataFrame, node: str, prefix: str, own: str, every: str) -> GroupedData:
-        keys = [f"{prefix}{name}" for name in ("cell", "slice", "tile")]
-        dealt = rows.join(tiling, "cell").selectExpr(
-            f"node AS {node}",
-            f"CAST(dims AS array<long>) AS {prefix}dims",
-            f"CAST(weights AS array<double>) AS {prefix}weights",
-            f"cell AS {prefix}cell",
-            f"shiftrightunsigned(xxhash64(node, cell), 32) AS {prefix}ticket",
-            f"pmod(hash(node), n_{own}s) AS {prefix}{own}",
-            f"explode(sequence(0, n_{every}s - 1)) AS {prefix}{every}",
-        )
+    members = materialize(_map_tiles(points, place, f"{points.schema.toDDL()}, cell int"))
+    return _Index(members, shared, _sizes(members, len(centres)))
+
+
+def _sizes(members: DataFrame, n_cells: int) -> np.ndarray:
+    """For each cell its `members` and their `weights`, counting one more for each node."""
+    sizes = np.zeros(n_cells, [("members", np.int64), ("weights", np.int64)])
+    counted = members.groupBy("cell").agg(F.count("*"), F.sum(F.size("weights") + 1))
+    for row in counted.collect():
+        sizes[row.cell] = row[1:]
+    return sizes
+
+
+def _build_index(points: DataFrame, n_points: int, on_sphere: bool) -> _Index:
+    """Divide large cells level by level. The parts of a cell take its place in the order of cells.
+
+    A cell that is still large after twice the levels of an even division is left to the tiles.
+    """
+    spark, cell_size = points.sparkSession, max(CELL_SIZE, math.isqrt(n_points))
+    origin = [to_lists(np.zeros(0, kind), np.zeros(1, int)) for kind in (np.int64, np.float64)]
+    root = pa.record_batch([[0], *origin], ["name", *VECTOR])
+    together = points.withColumn("cell", F.lit(0))
+    index = _Index(together, Shared(spark, root), _sizes(together, 1))
+    for _ in range(2 * math.ceil(math.log(max(n_points / cell_size, 1), FAN_OUT))):
+        centres, counts = pa.table(index.centres.value), index.sizes["members"]
+        (large,), (settled,) = (counts > cell_size).nonzero(), (counts <= cell_size).nonzero()
+        if not len(large):
+            break
+        named = pa.table({"cell": large, "name": centres["name"].take(large), "n": counts[large]})
+        parents = literal_table(spark, named.to_pylist(), "cell int, name long, n long")
         # The work is in the products, not the bytes, so Spark must not merge these partitions.
-        return dealt.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+        parts = (
+            index.members.join(F.broadcast(parents), "cell")
+            .withColumn("ticket", ticket("node", "name", seed=0))
+            .where(f"ticket < {SAMPLE_SIZE * TICKETS} / n")
+            .repartition(min(len(large), shuffle_partitions(spark)), "cell")
+            .groupBy("cell")
+            .applyInArrow(lambda few: _learn_centres(on_sphere, cell_size, few), CENTRE_SCHEMA)
+            .withColumn("name", F.xxhash64("name", "centre"))
+            .toArrow()
+            .sort_by("centre")
+        )
+        kept = [centres.take(settled), parts.select(centres.column_names).cast(centres.schema)]
+        order = np.append(settled, parts["cell"]).argsort(kind="stable")
+        release(index.members)
+        index = _assign(points, pa.concat_tables(kept).take(order))
+    return index
+
+
+def _probes(
+    points: DataFrame, n_points: int, beam: int, on_sphere: bool, index: _Index | None = None
+) -> DataFrame:
+    """(node, cell, rank): each point's nearest cells of an index, at most `beam` of them.
+
+    By default that is the index of the points themselves.
+    """
+    centres = (index or _build_index(points, n_points, on_sphere)).centres
+
+    def probe(tile: pa.RecordBatch) -> pa.RecordBatch:
+        cells = _nearest_cells(tile, centres.value, beam)
+        rows, places = np.indices(cells.shape).reshape(2, -1)
+        nodes = tile["node"].take(rows)
+        return pa.record_batch({"node": nodes, "cell": cells.ravel(), "rank": places + 1})
 
-    tiling = broadcast_if_small(count(seekers, "n_slices").join(count(others, "n_tiles"), "cell"))
-    node, neighbour = (rows.schema["node"].dataType.simpleString() for rows in (seekers, others))
+    return _map_tiles(points, probe, f"node {_node_type(points)}, cell int, rank long")
+
+
+def _visits(cells: np.ndarray, first: np.ndarray, n_parts: np.ndarray) -> pa.ListArray:
+    """Each row's cells as a list of (shard, cells), given the shards over which each cell lies."""
+    flat = np.sort(cells).ravel()
+    counts = n_parts[flat]
+    rows = np.arange(len(cells)).repeat(cells.shape[1]).repeat(counts)
+    shards = (first[flat] + counts - counts.cumsum()).repeat(counts) + np.arange(len(rows))
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
+    wanted = to_lists(flat.repeat(counts), np.diff(starts, append=len(rows)))
+    fields = [pa.array(shards[starts], pa.int32()), wanted]
+    visits = pa.StructArray.from_arrays(fields, ["shard", "cells"])
+    return to_lists(visits, np.bincount(rows[starts], minlength=len(cells)))
+
+
+def _by_cell(rows: np.ndarray, cells: pa.Array) -> dict[int, np.ndarray]:
+    order = cells.to_numpy().argsort(kind="stable")
+    found, starts = np.unique(cells.take(order), return_index=True)
+    return dict(zip(found.tolist(), np.split(rows[order], starts[1:])))
+
+
+def _meetings(probing: dict[int, np.ndarray], inside: dict[int, np.ndarray]) -> Iterator[Meeting]:
+    return ((rows, inside[cell]) for cell, rows in probing.items() if cell in inside)
+
+
+def _bounds(members: pa.RecordBatch, k: int) -> np.ndarray:
+    """The squared distance within which each member has `k` others of its cell in this batch."""
+    inside = _by_cell(np.arange(len(members)), members["cell"])
+    found = closest(members, members, k, _meetings(inside, inside))["found"]
+    bounds, is_full = np.full(len(members), np.inf), list_lengths(found) == k
+    bounds[is_full] = found.filter(is_full).flatten().field("squared").to_numpy()[k - 1 :: k]
+    return bounds
+
+
+def _search_shard(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the members, which come first, and compare each seeker with those of its `cells`."""
+    held = []
+    for batch in batches:
+        n_members = batch["cells"].null_count
+        held.append(batch.slice(0, n_members))
+        if n_members < batch.num_rows:
+            break
+    else:
+        return
+    members, held = pa.concat_batches(held), None
+    members = members.sort_by("node")
+    inside = _by_cell(np.arange(len(members)), members["cell"])
+    for seekers in rebatch(itertools.chain([batch.slice(n_members)], batches), SEEKERS_PER_STEP):
+        seekers = seekers.sort_by("node")
+        meetings = _meetings(_by_cell(*list_entries(seekers["cells"])), inside)
+        answers = closest(seekers, members, k, meetings, seekers["bound"].to_numpy())
+        yield answers.filter(list_lengths(answers["found"]) > 0)
+
+
+def _deal(index: _Index, beam: int, k: int) -> DataFrame:
+    """A partition for each shard and slice: members with their `cell`, then seekers of `cells`."""
+    members, centres, weights = index.members, index.centres, index.sizes["weights"]
+    n_tiles = math.ceil(index.sizes["members"].sum() / TILE_SIZE) or 1
+    n_shards = max(min(MIN_SHARDS, n_tiles), math.ceil(weights.sum() / WEIGHTS_PER_SHARD))
+    n_slices, room = min(N_SLICES, n_tiles), math.ceil(weights.sum() / n_shards) or 1
+    # Only a cell that no shard could hold is spread over several.
+    first, n_parts = (weights.cumsum() - weights) // room, -(-weights // room)
+    laid_out = pa.table({"cell": np.arange(len(first)), "first": first, "n": n_parts}).to_pylist()
+    layout = literal_table(members.sparkSession, laid_out, "cell int, first int, n int")
+
+    def plan(tile: pa.RecordBatch) -> pa.RecordBatch:
+        visits = _visits(_nearest_cells(tile, centres.value, beam), first, n_parts)
+        kept = {name: tile[name] for name in POINT}
+        return pa.record_batch(kept | {"bound": _bounds(tile, k), "visits": visits})
+
+    placed = members.join(F.broadcast(layout), "cell").selectExpr(
+        *POINT, "cell", "int(first + pmod(xxhash64(node), n)) AS shard"
+    )
+    held = placed.selectExpr("*", f"explode(sequence(0, {n_slices - 1})) AS slice")
+    gathered = placed.repartition(shuffle_partitions(members.sparkSession), "cell", "shard")
+    added = "bound double, visits array<struct<shard: int, cells: array<int>>>"
+    schema = f"{members.select(*POINT).schema.toDDL()}, {added}"
+    seekers = _map_tiles(gathered.sortWithinPartitions("cell", "node"), plan, schema).selectExpr(
+        *POINT, "bound", f"pmod(hash(node), {n_slices}) AS slice", "inline(visits)"
+    )
+    turn = F.when(F.col("cells").isNull(), -1).otherwise(ticket("node", seed=1))
     return (
-        deal(seekers, "node", "", "slice", "tile")
-        .cogroup(deal(others, "neighbour", "their_", "tile", "slice"))
-        .applyInArrow(
-            lambda left, right: _compare(n, are_centres, left, right),
-            f"node {node}, neighbour {neighbour}, squared double",
-        )
+        held.unionByName(seekers, allowMissingColumns=True)
+        .repartitionById(n_shards * n_slices, F.col("shard") * n_slices + F.col("slice"))
+        .sortWithinPartitions(turn)
+        .drop("shard", "slice")
     )
 
 
+def _search(index: _Index, beam: int, k: int) -> DataFrame:
+    """(node, neighbour, squared, rank): each point's `k` closest in its `beam` nearest cells."""
+    return (
+        _deal(index, beam, k)
+        .mapInArrow(lambda batches: _search_shard(k, batches), _found_schema(index.members))
+        # A task has one row for a point, so there is nothing to combine before the shuffle.
+        .repartition("node")
+        .groupBy("node")
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
+        .selectExpr("node", "posexplode(found)")
+        .selectExpr("node", "col.neighbour", "col.squared", "pos + 1 AS rank")
+    )
+
+
+def _pairs(points: DataFrame, find: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """(node, squared, neighbour) of what `closest` finds for each tile of the points."""
+    return _map_tiles(points, find, _found_schema(points)).selectExpr("node", "inline(found)")
+
+
 def _best(pairs: DataFrame, n: int) -> DataFrame:
     return top_per_group(pairs, ["node"], ["squared", "neighbour"], n)
 
 
-def _probes(points: DataFrame, n_points: int, beam: int, on_sphere: bool) -> DataFrame:
-    """(node, cell, squared, rank): each point's nearest cells, at most `beam` of them.
+def _within_reach(index: _Index, checked: Shared, reach: np.ndarray, k: int) -> DataFrame:
+    """A row of (node, cell) for each member in reach of a checked point, or for `k` or more."""
+    n_cells = len(index.sizes)
 
-    A cell that is still large after twice the levels of an even division is left to the tiles.
-    """
-    probes = materialize(points.selectExpr("node", "0L AS cell", "0D AS squared", "1 AS rank"))
-    for _ in range(2 * math.ceil(math.log(max(n_points / CELL_SIZE, 1), FAN_OUT))):
-        sizes = probes.where("rank = 1").groupBy("cell").agg(F.count("*").alias("n"))
-        large, n_large = measure(sizes.where(F.col("n") > CELL_SIZE), "count(*)")
-        if not n_large:
-            break
-        inside = materialize(probes.join(large, "cell").join(points, "node"))
-        centres = materialize(
-            inside.withColumn("ticket", ticket("node", "cell", seed=0))
-            .where(f"rank = 1 AND ticket < {SAMPLE_SIZE * TICKETS} / n")
-            .groupBy("cell")
-            .applyInArrow(lambda sample: _learn_centres(on_sphere, sample), CENTRE_SCHEMA)
-            .withColumn("node", F.xxhash64("cell", "centre"))
-        )
-        settled = probes.join(large, "cell", "left_anti").select("node", "cell", "squared")
-        nearest = _best(_closest(inside, centres, beam, are_centres=True).union(settled), beam)
-        spent, probes = probes, materialize(nearest.withColumnRenamed("neighbour", "cell"))
-        release(spent, large, inside, centres)
-    return probes
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(reach), n_cells), np.int64)
+        for tile in rebatch(batches, TILE_SIZE):
+            own, theirs, _ = as_matrices(checked.value, tile)
+            is_near = squared_distances(own, theirs) <= reach[:, None] + tolerance(theirs)
+            is_near &= places_among(checked.value, tile)[:, None] != np.arange(len(tile))
+            rows, others = is_near.nonzero()
+            np.add.at(counts, (rows, tile["cell"].to_numpy()[others]), 1)
+        rows, cells = np.repeat(counts.nonzero(), np.minimum(counts[counts > 0], k), axis=1)
+        yield pa.record_batch({"node": checked.value["node"].take(rows), "cell": cells})
+
+    return index.members.mapInArrow(count, f"node {_node_type(index.members)}, cell long")
 
 
 def nearest_neighbours(
@@ -185,26 +345,42 @@ def nearest_neighbours(
     The `squared` distances are exact. A neighbour counts toward the recall if it is no farther than
     the true k-th one. Set `on_sphere` if all points have length 1 and no negative weight.
     """
-    everywhere, n_points = measure(points.selectExpr(*POINT, "0L AS cell"), "count(*)")
-    points = everywhere.drop("cell")
-    checked = materialize(everywhere.orderBy(F.xxhash64("node"), "node").limit(N_CHECKED + k))
-    reach = F.max("squared").alias("reach"), F.count("*").alias("n")
-    exact = _best(_closest(checked, everywhere, k), k)
+    spark = points.sparkSession
+    # Every pass over the points is much work for few bytes, so all cores must get a share.
+    spread = points.select(*POINT).repartition(shuffle_partitions(spark), "node")
+    points, n_points = measure(spread, "count(*)")
+    if n_points < 2:
+        alone = points.selectExpr("node", "node AS neighbour", "0D AS squared", "1 AS rank")
+        return Neighbours(alone.limit(0), beam, 1.0)
+    sample = points.orderBy(F.xxhash64("node"), "node").limit(N_CHECKED + k).toArrow()
+    checked = Shared(spark, pa.concat_batches(sample.sort_by("node").to_batches()))
+    exact = _best(_pairs(points, lambda tile: closest(checked.value, tile, k)), k)
+    reach = (F.max("squared") * (1 + 1e-9)).alias("reach"), F.count("*").alias("n")
     truth, n_true = measure(exact.groupBy("node").agg(*reach), "sum(n)")
+
+    index = _build_index(points, n_points, on_sphere)
+    n_cells = len(index.sizes)
+    if beam < n_cells:
+        reach_of = {row.node: row.reach for row in truth.collect()}
+        reaches = np.array([reach_of.get(node, 0) for node in checked.value["node"].to_pylist()])
+        ranked = _probes(spark.createDataFrame(sample), n_points, n_cells, on_sphere, index)
+        near = _within_reach(index, checked, reaches, k).join(ranked, ["node", "cell"])
+        easiest = top_per_group(near.withColumnRenamed("rank", "beam"), ["node"], ["beam"], k)
+        needed, step = easiest.toArrow()["beam"].to_numpy(), beam
+        while np.count_nonzero(needed <= beam) < min_recall * n_true and beam < n_cells:
+            beam += step
     while True:
-        probes = _probes(points, n_points, beam, on_sphere)
-        seekers = materialize(probes.join(points, "node"))
-        members = seekers.where("rank = 1")
-        pairs, n_pairs = measure(_best(_closest(seekers, members, k), k), "count(*)")
-        release(probes, seekers)
-        n_hits = pairs.join(truth, "node").where("squared <= reach * (1 + 1e-9)").count()
-        if n_hits >= min_recall * n_true or beam >= n_points:
+        pairs, n_pairs = measure(_search(index, beam, k), "count(*)")
+        n_hits = pairs.join(F.broadcast(truth), "node").where("squared <= reach").count()
+        if n_hits >= min_recall * n_true or beam >= n_cells:
             break
         release(pairs)
         beam *= 2
+    release(index.members, truth)
     if n_pairs < n_points * min(k, n_points - 1):
         # A point whose cells were nearly empty makes up its number from the checked ones.
-        lonely = everywhere.join(pairs.where(F.col("rank") == k), "node", "left_anti")
-        both = _closest(lonely, checked, k).union(pairs.drop("rank"))
+        lonely = points.join(pairs.where(F.col("rank") == k), "node", "left_anti")
+        more = _pairs(lonely, lambda tile: closest(tile, checked.value, k))
+        both = more.unionByName(pairs.drop("rank"))
         pairs = _best(both.groupBy("node", "neighbour").agg(F.min("squared").alias("squared")), k)
     return Neighbours(pairs, beam, n_hits / n_true if n_true else 1.0)

@@ -66,3 +66,21 @@ def test_shared_tags_are_counted_once_over_all_files_of_an_item(spark):
     )
     expected = [(*pair, n) for pair, n in zip(pairs, [1, 1, 1, 3, 0, 0])]
     assert rows_of(counted, "item_id", "other_item", "n_shared_tags") == sorted(expected)
+
+
+def test_a_wide_beam_stores_and_sends_no_copy_per_cell(spark, monkeypatch, watch_writes):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 100)
+    stored = watch_writes(lambda rows: [rows.count()] if "weights" in rows.columns else [])
+    random = np.random.default_rng(2)
+    matrix = random.random((1_200, 200)) * (random.random((1_200, 200)) < 0.04)
+    points = points_of(spark, matrix).selectExpr(
+        "node",
+        "filter(dims, (dim, i) -> weights[i] > 0) AS dims",
+        "filter(weights, weight -> weight > 0) AS weights",
+    )
+    found = neighbours.nearest_neighbours(points, k=5, beam=200)
+    assert max(stored) == len(matrix) and true_recall(found, matrix, 5) == 1
+
+    index = neighbours._build_index(points, len(matrix), on_sphere=False)
+    assert len(index.sizes) > 30
+    assert neighbours._deal(index, beam=200, k=5).count() <= 4 * len(matrix)
