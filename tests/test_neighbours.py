@@ -84,3 +84,20 @@ def test_a_wide_beam_stores_and_sends_no_copy_per_cell(spark, monkeypatch, watch
     index = neighbours._build_index(points, len(matrix), on_sphere=False)
     assert len(index.sizes) > 30
     assert neighbours._deal(index, beam=200, k=5).count() <= 4 * len(matrix)
+
+
+def test_all_points_are_searched_once_however_far_the_beam_widens(spark, monkeypatch, watch_writes):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 150)
+    searches = watch_writes(lambda rows: [1] if "neighbour" in rows.columns else [])
+    matrix = np.random.default_rng(3).normal(size=(1_500, 16)).astype(np.float32)
+    found = neighbours.nearest_neighbours(points_of(spark, matrix), k=5, beam=2)
+    assert found.beam >= 8 and len(searches) == 1
+    assert true_recall(found, matrix.astype(float), 5) >= 0.93
+
+
+def test_a_cell_that_no_task_can_hold_is_spread_and_loses_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WEIGHTS_PER_SHARD", 500)
+    # So far from the origin, single precision cannot tell these points apart.
+    matrix = 1_000 + np.random.default_rng(4).normal(size=(400, 4)) / 10
+    found = neighbours.nearest_neighbours(points_of(spark, matrix), k=5)
+    assert true_recall(found, matrix, 5) == 1
