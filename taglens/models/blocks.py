@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from taglens.functions.batches import rebatch
 from taglens.functions.tag_index import TagIndex, index_tags
+from taglens.session import default_settings
 from taglens.sources.scratch import cached
 
 # What a learner needs to know of a row. Its features hold `score` at `tag_ids` and 0 elsewhere.
@@ -20,6 +21,9 @@ COLUMNS = ("ticket", "class_id", "score", "tag_ids")
 
 ROWS_PER_BLOCK = 200_000
 
+# Spark would send Python 64 MB of blocks at a time, and a worker holds several such batches.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 ARRAY_TYPES = {
     "tags": np.int32,
     "row_starts": np.int32,
@@ -70,10 +74,12 @@ class Block(TagIndex):
         return rows[class_ids.searchsorted(class_id) : class_ids.searchsorted(class_id, "right")]
 
 
-def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def cached_blocks(rows: DataFrame, width: int) -> Iterator[DataFrame]:
     """The rows as one row per `Block`, indexed once and kept for as many passes as are needed.
 
-    Pass a stored table, from which the blocks of a lost executor are quickly made again.
+    Pass a stored table, from which the blocks of a lost executor are quickly made again. While
+    they are kept, blocks reach a task one at a time, however many its partition has.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +88,11 @@ def cached_blocks(rows: DataFrame, width: int) -> AbstractContextManager[DataFra
             yield pa.record_batch({name: [getattr(block, name).tobytes()] for name in ARRAY_TYPES})
 
     schema = ", ".join(f"{name} binary" for name in ARRAY_TYPES)
-    return cached(rows.select(*COLUMNS).mapInArrow(pack, schema))
+    with (
+        default_settings(rows.sparkSession, SMALL_BATCHES),
+        cached(rows.select(*COLUMNS).mapInArrow(pack, schema)) as blocks,
+    ):
+        yield blocks
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
