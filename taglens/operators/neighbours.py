@@ -164,6 +164,9 @@ def _build_index(points: DataFrame, n_points: int, on_sphere: bool) -> _Index:
     origin = [to_lists(np.zeros(0, kind), np.zeros(1, int)) for kind in (np.int64, np.float64)]
     root = pa.record_batch([[0], *origin], ["name", *VECTOR])
     together = points.withColumn("cell", F.lit(0))
+    if n_points <= cell_size:
+        # These stay the members, and Spark would join on their constant cell by nested loops.
+        together = materialize(together)
     index = _Index(together, Shared(spark, root), _sizes(together, 1))
     for _ in range(2 * math.ceil(math.log(max(n_points / cell_size, 1), FAN_OUT))):
         centres, counts = pa.table(index.centres.value), index.sizes["members"]
