@@ -95,9 +95,17 @@ def cached_blocks(rows: DataFrame, width: int) -> Iterator[DataFrame]:
         yield blocks
 
 
+def _bytes_of(column: pa.Array, row: int) -> pa.Buffer:
+    """A binary value where it lies. Indexing the column would copy it."""
+    _, offsets, data = column.buffers()
+    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    start, end = np.frombuffer(offsets, kind, column.offset + row + 2)[-2:].tolist()
+    return data[start:end]
+
+
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks in a task's share of `cached_blocks`."""
+    """The blocks in a task's share of `cached_blocks`, as views of the batches."""
     for batch in batches:
-        for cells in zip(*batch.columns):
-            buffers = (cell.as_py() for cell in cells)
+        for row in range(batch.num_rows):
+            buffers = (_bytes_of(column, row) for column in batch.columns)
             yield Block(*map(np.frombuffer, buffers, ARRAY_TYPES.values()))

@@ -1,5 +1,6 @@
 """What a task holds while it passes over cached blocks."""
 
+import numpy as np
 import pyarrow as pa
 
 from taglens.models import blocks
@@ -19,3 +20,13 @@ def test_blocks_reach_a_task_one_at_a_time(spark, monkeypatch):
     with blocks.cached_blocks(rows, 3) as indexed:
         assert [row.n for row in indexed.mapInArrow(batch_sizes, "n long").collect()] == [1] * 5
     assert spark.conf.get(setting) == before
+
+
+def test_unpacking_a_block_copies_none_of_its_arrays():
+    rows = pa.record_batch([[7, 8], [1, 2], [0.5, 0.25], [[0, 2], [2]]], list(blocks.COLUMNS))
+    block = blocks.Block.index(rows, 3)
+    batch = pa.record_batch({name: [getattr(block, name).tobytes()] for name in blocks.ARRAY_TYPES})
+    (unpacked,) = blocks.unpack(iter([batch]))
+    for name in blocks.ARRAY_TYPES:
+        array, sent = getattr(unpacked, name), np.frombuffer(batch[name].buffers()[-1], np.uint8)
+        assert np.array_equal(array, getattr(block, name)) and np.shares_memory(array, sent)
