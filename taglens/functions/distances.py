@@ -1,4 +1,7 @@
-"""Distances within a task, between points that have the parallel arrays `dims` and `weights`."""
+"""Distances within a task, between points that have the parallel arrays `dims` and `weights`.
+
+Dense points need no column `dims`: their weights are those of the dimensions from 1 on.
+"""
 
 import itertools
 from collections.abc import Iterable
@@ -51,8 +54,11 @@ class _Sparse:
 
     @classmethod
     def of(cls, points: pa.RecordBatch) -> Self:
-        entries = (points[name].flatten().to_numpy() for name in VECTOR)
-        return cls(list_lengths(points["dims"]), *entries)
+        lengths, weights = list_lengths(points["weights"]), points["weights"].flatten().to_numpy()
+        if "dims" in points.column_names:
+            return cls(lengths, points["dims"].flatten().to_numpy(), weights)
+        starts = (lengths.cumsum() - lengths).repeat(lengths)
+        return cls(lengths, np.arange(1, len(weights) + 1) - starts, weights)
 
     def take(self, rows: np.ndarray) -> Self:
         lengths = self.lengths.take(rows)
@@ -96,14 +102,16 @@ def _renumbered(*sets: _Sparse) -> tuple[list[_Sparse], np.ndarray]:
     return [_Sparse(s.lengths, part, s.weights, len(used)) for s, part in zip(sets, parts)], used
 
 
-def _as_full(*sets: _Sparse) -> list[_Full] | None:
+def _as_full(*sets: pa.RecordBatch) -> list[_Full] | None:
     """The points as they lie, if all have the same dimensions in the same order."""
-    dims = sets[0].columns[: sets[0].lengths.max(initial=0)]
-    if not len(dims) or any((each.lengths != len(dims)).any() for each in sets):
-        return None
-    if any((each.columns.reshape(-1, len(dims)) != dims).any() for each in sets):
+    width = list_lengths(sets[0]["weights"]).max(initial=0)
+    if not width or any((list_lengths(each["weights"]) != width).any() for each in sets):
         return None
-    return [_Full(each.weights.reshape(-1, len(dims))) for each in sets]
+    if any("dims" in each.column_names for each in sets):
+        dims = [_Sparse.of(each).columns.reshape(-1, width) for each in sets]
+        if any((each != dims[0][0]).any() for each in dims):
+            return None
+    return [_Full(each["weights"].flatten().to_numpy().reshape(-1, width)) for each in sets]
 
 
 def as_matrices(*sets: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -160,10 +168,10 @@ def closest(
         meetings = [(np.arange(len(seekers)), np.arange(len(others)))]
     itself, bounds = places_among(seekers, others), np.full(len(seekers), bounds)
     best, whose = np.full((len(seekers), k), np.inf), np.zeros((len(seekers), k), np.intp)
-    sparse = _Sparse.of(seekers), _Sparse.of(others)
-    full = _as_full(*sparse)
+    full = _as_full(seekers, others)
+    both = full or [_Sparse.of(seekers), _Sparse.of(others)]
     for rows, tile in (pair for each in meetings for pair in itertools.product(*map(_tiles, each))):
-        sides = [side.take(few) for side, few in zip(full or sparse, (rows, tile))]
+        sides = [side.take(few) for side, few in zip(both, (rows, tile))]
         sides = sides if full else _renumbered(*sides)[0]
         hopeful = _screen(*sides, bounds[rows])
         rows, tile = rows[hopeful[0]], tile[hopeful[1]]

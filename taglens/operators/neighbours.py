@@ -1,16 +1,16 @@
 """Nearest neighbours among any number of points, by probing the cells of a k-means index.
 
-A point has a unique `node` and the parallel arrays `dims` and `weights`. Every large *cell* is
+A point has a unique `node`, its `weights` and, if it is sparse, their `dims`. Every large *cell* is
 divided around centres that the executors learn from a sample of it. Cells grow with the square root
 of the points, and so does their number, which lets the centres be broadcast. A point is a member of
 its nearest cell, and is compared with the members of its `beam` nearest.
 
-Cells are packed into *shards* that fit in a task. A point travels once to each shard in which it
-probes cells, and only neighbours that match those of its own cell come back. So a wide beam costs
-products, but no more journeys of a point than there are shards.
+Cells that lie close together are packed into *shards* that fit in a task. A point probes cells in
+its few nearest shards, with one *journey* to each, and only neighbours that match those of its own
+cell come back. So a wide beam costs products, but neither it nor more shards cost more journeys.
 
-The search measures its own recall on a sample that is compared with all points. The beam is widened
-on that sample first, so that the search of all points need not be repeated.
+The search measures its own recall on a sample that is compared with all points. The beam, and if
+need be the journeys, are raised on that sample first, so that all points are searched only once.
 """
 
 import itertools
@@ -51,11 +51,14 @@ WEIGHTS_PER_SHARD = 2**23
 MIN_SHARDS = 8
 N_SLICES = 3
 SEEKERS_PER_STEP = 16_384
+# A point travels to at most this many shards, unless the recall needs more.
+JOURNEYS = 8
+# The direction along which some cells are halved is improved this many times, in each of two ways.
+TURNS = 12
 
 # Recall is measured on this many points.
 N_CHECKED = 256
 
-POINT = ("node", *VECTOR)
 CENTRE_SCHEMA = "cell int, name long, centre long, dims array<long>, weights array<double>"
 
 
@@ -75,6 +78,18 @@ class _Index(NamedTuple):
     sizes: np.ndarray
 
 
+class _Layout(NamedTuple):
+    """Each cell lies over `n_parts` of the `n_shards`, from its `first` on."""
+
+    n_shards: int
+    first: np.ndarray
+    n_parts: np.ndarray
+
+
+def _point_columns(points: DataFrame) -> list[str]:
+    return [name for name in points.columns if name in ("node", *VECTOR)]
+
+
 def _node_type(points: DataFrame) -> str:
     return points.schema["node"].dataType.simpleString()
 
@@ -137,10 +152,11 @@ def _nearest_cells(points: pa.RecordBatch, centres: pa.RecordBatch, beam: int) -
 def _assign(points: DataFrame, centres: pa.Table) -> _Index:
     """Store every point as a member of its nearest cell."""
     shared = Shared(points.sparkSession, pa.concat_batches(centres.to_batches()))
+    point = _point_columns(points)
 
     def place(tile: pa.RecordBatch) -> pa.RecordBatch:
         cells = _nearest_cells(tile, shared.value, 1).ravel()
-        return tile.select(POINT).append_column("cell", pa.array(cells))
+        return tile.select(point).append_column("cell", pa.array(cells))
 
     members = materialize(_map_tiles(points, place, f"{points.schema.toDDL()}, cell int"))
     return _Index(members, shared, _sizes(members, len(centres)))
@@ -194,32 +210,79 @@ def _build_index(points: DataFrame, n_points: int, on_sphere: bool) -> _Index:
     return index
 
 
+def _close_together(centres: np.ndarray, weights: np.ndarray, n_shards: int) -> np.ndarray:
+    """An order of cells in which each run of a shard's weight is compact, found by halving them."""
+    if n_shards == 1 or np.count_nonzero(weights) < 2:
+        return np.arange(len(centres))
+    offsets, n_left = centres - np.average(centres, axis=0, weights=weights), n_shards // 2
+    direction = offsets[np.square(offsets).sum(axis=1).argmax()]
+    # Turn toward the widest spread of the cells, and then toward the line between the two halves.
+    for _ in range(TURNS):
+        direction = (offsets @ direction * weights) @ offsets
+        direction /= np.linalg.norm(direction) or 1
+    for _ in range(TURNS):
+        order = (offsets @ direction).argsort(kind="stable")
+        is_left = weights[order].cumsum() - weights[order] < weights.sum() * n_left / n_shards
+        left, right = order[is_left], order[~is_left]
+        direction = weights[right] @ offsets[right]
+    halves = (left, n_left), (right, n_shards - n_left)
+    return np.hstack([few[_close_together(centres[few], weights[few], n)] for few, n in halves])
+
+
+def _n_tiles(index: _Index) -> int:
+    return math.ceil(index.sizes["members"].sum() / TILE_SIZE) or 1
+
+
+def _lay_out(index: _Index) -> _Layout:
+    """Pack the cells into shards of about equal weight."""
+    weights = index.sizes["weights"]
+    n_shards = max(min(MIN_SHARDS, _n_tiles(index)), math.ceil(weights.sum() / WEIGHTS_PER_SHARD))
+    room = math.ceil(weights.sum() / n_shards) or 1
+    order = _close_together(as_matrices(index.centres.value)[0], weights, n_shards)
+    before = weights[order].cumsum()[order.argsort()] - weights
+    # Only a cell that no shard could hold is spread over several.
+    return _Layout(n_shards, np.minimum(before // room, n_shards - 1), -(-weights // room))
+
+
+def _journeys(cells: np.ndarray, layout: _Layout) -> np.ndarray:
+    """For rows of cells, nearest first: on which journey, from 1, each cell's shard is reached."""
+    shards, rows, places = layout.first[cells], *np.indices(cells.shape)
+    arrivals = np.full((len(cells), layout.n_shards), cells.shape[1])
+    np.minimum.at(arrivals, (rows, shards), places)
+    arrival = arrivals[rows, shards]
+    return (arrival == places).cumsum(axis=1)[rows, arrival]
+
+
 def _probes(
     points: DataFrame, n_points: int, beam: int, on_sphere: bool, index: _Index | None = None
 ) -> DataFrame:
-    """(node, cell, rank): each point's nearest cells of an index, at most `beam` of them.
+    """(node, cell, rank, journey): each point's nearest cells of an index, at most `beam` of them.
 
     By default that is the index of the points themselves.
     """
-    centres = (index or _build_index(points, n_points, on_sphere)).centres
+    index = index or _build_index(points, n_points, on_sphere)
+    centres, layout = index.centres, _lay_out(index)
 
     def probe(tile: pa.RecordBatch) -> pa.RecordBatch:
         cells = _nearest_cells(tile, centres.value, beam)
         rows, places = np.indices(cells.shape).reshape(2, -1)
-        nodes = tile["node"].take(rows)
-        return pa.record_batch({"node": nodes, "cell": cells.ravel(), "rank": places + 1})
+        probed = {"node": tile["node"].take(rows), "cell": cells.ravel(), "rank": places + 1}
+        return pa.record_batch(probed | {"journey": _journeys(cells, layout).ravel()})
 
-    return _map_tiles(points, probe, f"node {_node_type(points)}, cell int, rank long")
+    schema = f"node {_node_type(points)}, cell int, rank long, journey long"
+    return _map_tiles(points, probe, schema)
 
 
-def _visits(cells: np.ndarray, first: np.ndarray, n_parts: np.ndarray) -> pa.ListArray:
-    """Each row's cells as a list of (shard, cells), given the shards over which each cell lies."""
-    flat = np.sort(cells).ravel()
-    counts = n_parts[flat]
+def _visits(cells: np.ndarray, layout: _Layout, journeys: int) -> pa.ListArray:
+    """Those of each row's cells that so many journeys reach, as a list of (shard, cells)."""
+    flat = cells.ravel()
+    counts = layout.n_parts[flat] * (_journeys(cells, layout).ravel() <= journeys)
     rows = np.arange(len(cells)).repeat(cells.shape[1]).repeat(counts)
-    shards = (first[flat] + counts - counts.cumsum()).repeat(counts) + np.arange(len(rows))
+    shards = (layout.first[flat] + counts - counts.cumsum()).repeat(counts) + np.arange(len(rows))
+    order = np.lexsort((flat.repeat(counts), shards, rows))
+    flat, shards = flat.repeat(counts)[order], shards[order]
     starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
-    wanted = to_lists(flat.repeat(counts), np.diff(starts, append=len(rows)))
+    wanted = to_lists(flat, np.diff(starts, append=len(rows)))
     fields = [pa.array(shards[starts], pa.int32()), wanted]
     visits = pa.StructArray.from_arrays(fields, ["shard", "cells"])
     return to_lists(visits, np.bincount(rows[starts], minlength=len(cells)))
@@ -264,31 +327,28 @@ def _search_shard(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield answers.filter(list_lengths(answers["found"]) > 0)
 
 
-def _deal(index: _Index, beam: int, k: int) -> DataFrame:
+def _deal(index: _Index, beam: int, k: int, journeys: int = JOURNEYS) -> DataFrame:
     """A partition for each shard and slice: members with their `cell`, then seekers of `cells`."""
-    members, centres, weights = index.members, index.centres, index.sizes["weights"]
-    n_tiles = math.ceil(index.sizes["members"].sum() / TILE_SIZE) or 1
-    n_shards = max(min(MIN_SHARDS, n_tiles), math.ceil(weights.sum() / WEIGHTS_PER_SHARD))
-    n_slices, room = min(N_SLICES, n_tiles), math.ceil(weights.sum() / n_shards) or 1
-    # Only a cell that no shard could hold is spread over several.
-    first, n_parts = (weights.cumsum() - weights) // room, -(-weights // room)
+    members, centres, layout = index.members, index.centres, _lay_out(index)
+    point, n_slices = _point_columns(members), min(N_SLICES, _n_tiles(index))
+    n_shards, first, n_parts = layout
     laid_out = pa.table({"cell": np.arange(len(first)), "first": first, "n": n_parts}).to_pylist()
-    layout = literal_table(members.sparkSession, laid_out, "cell int, first int, n int")
+    homes = literal_table(members.sparkSession, laid_out, "cell int, first int, n int")
 
     def plan(tile: pa.RecordBatch) -> pa.RecordBatch:
-        visits = _visits(_nearest_cells(tile, centres.value, beam), first, n_parts)
-        kept = {name: tile[name] for name in POINT}
+        visits = _visits(_nearest_cells(tile, centres.value, beam), layout, journeys)
+        kept = {name: tile[name] for name in point}
         return pa.record_batch(kept | {"bound": _bounds(tile, k), "visits": visits})
 
-    placed = members.join(F.broadcast(layout), "cell").selectExpr(
-        *POINT, "cell", "int(first + pmod(xxhash64(node), n)) AS shard"
+    placed = members.join(F.broadcast(homes), "cell").selectExpr(
+        *point, "cell", "int(first + pmod(xxhash64(node), n)) AS shard"
     )
     held = placed.selectExpr("*", f"explode(sequence(0, {n_slices - 1})) AS slice")
     gathered = placed.repartition(shuffle_partitions(members.sparkSession), "cell", "shard")
     added = "bound double, visits array<struct<shard: int, cells: array<int>>>"
-    schema = f"{members.select(*POINT).schema.toDDL()}, {added}"
+    schema = f"{members.select(point).schema.toDDL()}, {added}"
     seekers = _map_tiles(gathered.sortWithinPartitions("cell", "node"), plan, schema).selectExpr(
-        *POINT, "bound", f"pmod(hash(node), {n_slices}) AS slice", "inline(visits)"
+        *point, "bound", f"pmod(hash(node), {n_slices}) AS slice", "inline(visits)"
     )
     turn = F.when(F.col("cells").isNull(), -1).otherwise(ticket("node", seed=1))
     return (
@@ -299,10 +359,10 @@ def _deal(index: _Index, beam: int, k: int) -> DataFrame:
     )
 
 
-def _search(index: _Index, beam: int, k: int) -> DataFrame:
+def _search(index: _Index, beam: int, k: int, journeys: int) -> DataFrame:
     """(node, neighbour, squared, rank): each point's `k` closest in its `beam` nearest cells."""
     return (
-        _deal(index, beam, k)
+        _deal(index, beam, k, journeys)
         .mapInArrow(lambda batches: _search_shard(k, batches), _found_schema(index.members))
         # A task has one row for a point, so there is nothing to combine before the shuffle.
         .repartition("node")
@@ -340,6 +400,13 @@ def _within_reach(index: _Index, checked: Shared, reach: np.ndarray, k: int) ->
     return index.members.mapInArrow(count, f"node {_node_type(index.members)}, cell long")
 
 
+def _enough(near: DataFrame, effort: str, step: int, k: int, n_wanted: float) -> int:
+    """The least multiple of `step` as an `effort` that finds `n_wanted` true neighbours."""
+    easiest = top_per_group(near.selectExpr("node", f"{effort} AS effort"), ["node"], ["effort"], k)
+    needed = np.sort(easiest.toArrow()["effort"].to_numpy())[: math.ceil(n_wanted)]
+    return step * math.ceil(needed.max(initial=1) / step)
+
+
 def nearest_neighbours(
     points: DataFrame, k: int, beam: int = 12, min_recall: float = 0.95, on_sphere: bool = False
 ) -> Neighbours:
@@ -350,7 +417,7 @@ def nearest_neighbours(
     """
     spark = points.sparkSession
     # Every pass over the points is much work for few bytes, so all cores must get a share.
-    spread = points.select(*POINT).repartition(shuffle_partitions(spark), "node")
+    spread = points.select(_point_columns(points)).repartition(shuffle_partitions(spark), "node")
     points, n_points = measure(spread, "count(*)")
     if n_points < 2:
         alone = points.selectExpr("node", "node AS neighbour", "0D AS squared", "1 AS rank")
@@ -362,23 +429,24 @@ def nearest_neighbours(
     truth, n_true = measure(exact.groupBy("node").agg(*reach), "sum(n)")
 
     index = _build_index(points, n_points, on_sphere)
-    n_cells = len(index.sizes)
-    if beam < n_cells:
+    n_cells, n_shards, journeys = len(index.sizes), _lay_out(index).n_shards, JOURNEYS
+    if beam < n_cells or journeys < n_shards:
         reach_of = {row.node: row.reach for row in truth.collect()}
         reaches = np.array([reach_of.get(node, 0) for node in checked.value["node"].to_pylist()])
         ranked = _probes(spark.createDataFrame(sample), n_points, n_cells, on_sphere, index)
-        near = _within_reach(index, checked, reaches, k).join(ranked, ["node", "cell"])
-        easiest = top_per_group(near.withColumnRenamed("rank", "beam"), ["node"], ["beam"], k)
-        needed, step = easiest.toArrow()["beam"].to_numpy(), beam
-        while np.count_nonzero(needed <= beam) < min_recall * n_true and beam < n_cells:
-            beam += step
+        near = materialize(_within_reach(index, checked, reaches, k).join(ranked, ["node", "cell"]))
+        if journeys < n_shards:
+            # Unvisited shards may cause half of the misses that are allowed, and the beam the rest.
+            journeys = _enough(near, "journey", journeys, k, (1 + min_recall) / 2 * n_true)
+        beam = _enough(near.where(f"journey <= {journeys}"), "rank", beam, k, min_recall * n_true)
+        release(near)
     while True:
-        pairs, n_pairs = measure(_search(index, beam, k), "count(*)")
+        pairs, n_pairs = measure(_search(index, beam, k, journeys), "count(*)")
         n_hits = pairs.join(F.broadcast(truth), "node").where("squared <= reach").count()
-        if n_hits >= min_recall * n_true or beam >= n_cells:
+        if n_hits >= min_recall * n_true or (beam >= n_cells and journeys >= n_shards):
             break
         release(pairs)
-        beam *= 2
+        beam, journeys = 2 * beam, 2 * journeys
     release(index.members, truth)
     if n_pairs < n_points * min(k, n_points - 1):
         # A point whose cells were nearly empty makes up its number from the checked ones.

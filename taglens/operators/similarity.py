@@ -15,6 +15,7 @@ from taglens.functions.batches import list_entries, list_lengths, sparse_product
 from taglens.operators.affinity import tag_class_counts
 from taglens.operators.archive import shown_classes, with_total
 from taglens.operators.neighbours import Neighbours, nearest_neighbours
+from taglens.operators.salting import HotKeys
 from taglens.session import shuffle_partitions
 from taglens.sources.scratch import broadcast_if_small, materialize
 
@@ -22,6 +23,7 @@ from taglens.sources.scratch import broadcast_if_small, materialize
 RANK_DECIMALS = 9
 
 PROFILES_PER_TILE = 1024
+TAGS_PER_PAGE = 256
 
 
 def unit_profiles(entries: DataFrame) -> DataFrame:
@@ -147,34 +149,57 @@ def similar_tags(
 
 def similar_pictures(features: DataFrame, k: int, min_recall: float = 0.95) -> Neighbours:
     """Search rows of (path, features). The pairs have a `neighbour_path` and `distance`."""
-    dims = "sequence(1, size(features)) AS dims"
-    points = features.selectExpr("path AS node", dims, "features AS weights")
+    points = features.selectExpr("path AS node", "features AS weights")
     found = nearest_neighbours(points, k, min_recall=min_recall)
     columns = "node AS path", "rank", "neighbour AS neighbour_path", "sqrt(squared) AS distance"
     return found._replace(pairs=found.pairs.selectExpr(*columns))
 
 
+def _compare_pages(sized: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each `pair` and its `n_shared_tags`, once for every two pages that could share a tag.
+
+    Its items have `n` and `other_n` pages. The tags of the one with fewer travel to the other's.
+    """
+    sides = "if(n <= other_n, array(item_id, other_item), array(other_item, item_id))"
+    page_of = "tag -> pmod(hash(tag), n)"
+    return (
+        sized.selectExpr(
+            *("pair", f"{sides}[0] AS smaller", f"{sides}[1] AS larger"),
+            "explode(sequence(0, least(n, other_n) - 1)) AS page",
+            "greatest(n, other_n) AS n",
+        )
+        .join(pages.toDF("smaller", "page", "tags"), ["smaller", "page"], "left")
+        .withColumn("page", F.expr(f"explode_outer(array_distinct(transform(tags, {page_of})))"))
+        .selectExpr("pair", "larger", "page", f"filter(tags, {page_of} = page) AS sent")
+        # A pair with nothing to send can go to any page, and must not crowd one.
+        .withColumn("page", F.expr("coalesce(page, hash(pair.item_id, pair.other_item))"))
+        .join(pages.toDF("larger", "page", "tags"), ["larger", "page"], "left")
+        .selectExpr("pair.*", "bigint(array_size(array_intersect(sent, tags))) AS n_shared_tags")
+    )
+
+
 def count_shared_tags(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add `n_shared_tags` to rows with an `item_id` and an `other_item`, from (item_id, tag) rows.
 
-    Only the tags of the item with fewer are looked up, so one with very many is no burden.
+    An item's tags travel together, as a *page*. One with very many tags or pairs has several pages,
+    and is no burden to the other side. Only the counts of its pairs are added up and joined back.
     """
-    tags = materialize(lines.select("item_id", "tag").distinct())
-    sizes = materialize(tags.groupBy("item_id").agg(F.count("*").alias("n")))
-    items = ["item_id", "other_item"]
-    sized = materialize(
-        materialize(pairs.select(items).distinct())
-        .join(sizes, "item_id")
-        .join(sizes.toDF("other_item", "other_n"), "other_item")
-    )
-    sides = "if(n < other_n, array(item_id, other_item), array(other_item, item_id))"
-    shared = (
-        sized.where("item_id != other_item")
-        .selectExpr(*items, f"{sides}[0] AS smaller", f"{sides}[1] AS larger")
-        .join(tags.toDF("smaller", "tag"), "smaller")
-        .join(tags.toDF("larger", "tag"), ["larger", "tag"], "left_semi")
-        .groupBy(items)
-        .agg(F.count("*").alias("n_shared_tags"))
-        .union(sized.where("item_id = other_item").select(*items, "n"))
+    items, tags = ["item_id", "other_item"], lines.select("item_id", "tag")
+    mentions = tags.select("item_id").union(pairs.select(F.explode(F.array(*items))))
+    hot = HotKeys(mentions, "item_id", TAGS_PER_PAGE, eager=True)
+    pages = hot.salt(tags, "tag").groupBy("item_id", "salt").agg(F.collect_set("tag"))
+    # Merge joins read the pages where the grouping left them, so the tags are grouped only once.
+    pages = pages.hint("merge")
+    sized = (
+        pairs.selectExpr(*items, "struct(*) AS pair")
+        .join(F.broadcast(hot.slices.toDF("item_id", "n")), "item_id", "left")
+        .join(F.broadcast(hot.slices.toDF("other_item", "other_n")), "other_item", "left")
+        .fillna({"n": 1, "other_n": 1})
     )
-    return pairs.join(materialize(shared), items, "left").fillna({"n_shared_tags": 0})
+    light, heavy = sized.where("n + other_n = 2"), sized.where("n + other_n > 2")
+    each_once = heavy.drop("pair").distinct().withColumn("pair", F.struct(*items))
+    total = F.sum("n_shared_tags").alias("n_shared_tags")
+    # Spark can split a hot pair in the join only if the sums come from a shuffle of their own.
+    sums = _compare_pages(each_once, pages).groupBy(items).agg(total).hint("rebalance")
+    added_up = heavy.select("pair.*").join(sums, items, "left")
+    return added_up.unionByName(_compare_pages(light, pages)).fillna({"n_shared_tags": 0})

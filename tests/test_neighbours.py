@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from taglens.functions.batches import rows_to_lists
-from taglens.operators import neighbours
+from taglens.operators import neighbours, similarity
 from taglens.operators.similarity import count_shared_tags
 from tests.helpers import rows_of
 
@@ -101,3 +101,60 @@ def test_a_cell_that_no_task_can_hold_is_spread_and_loses_no_neighbour(spark, mo
     matrix = 1_000 + np.random.default_rng(4).normal(size=(400, 4)) / 10
     found = neighbours.nearest_neighbours(points_of(spark, matrix), k=5)
     assert true_recall(found, matrix, 5) == 1
+
+
+def test_a_point_makes_no_more_journeys_among_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 20)
+    monkeypatch.setattr(neighbours, "WEIGHTS_PER_SHARD", 400)
+    matrix = np.random.default_rng(5).normal(size=(1_000, 7))
+    points = points_of(spark, matrix)
+    index = neighbours._build_index(points, len(matrix), on_sphere=False)
+    seekers = neighbours._deal(index, beam=48, k=5).where("cells IS NOT NULL")
+    assert seekers.count() <= 8 * len(matrix)
+    assert true_recall(neighbours.nearest_neighbours(points, k=5, beam=48), matrix, 5) >= 0.95
+
+
+def test_the_journeys_rise_if_the_recall_needs_them(spark, monkeypatch, watch_writes):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 20)
+    monkeypatch.setattr(neighbours, "WEIGHTS_PER_SHARD", 700)
+    searches = watch_writes(lambda rows: [1] if "neighbour" in rows.columns else [])
+    matrix = np.random.default_rng(6).normal(size=(250, 40))
+    found = neighbours.nearest_neighbours(points_of(spark, matrix), k=5, min_recall=1)
+    assert true_recall(found, matrix, 5) == 1 and len(searches) == 1
+
+
+def test_cells_that_lie_close_together_share_a_shard():
+    random = np.random.default_rng(7)
+    groups = random.permutation(np.arange(5).repeat(6))
+    centres = 100 * groups[:, None] + random.normal(size=(30, 3))
+    order = neighbours._close_together(centres, np.ones(30, int), n_shards=5)
+    assert sorted(order) == [*range(30)]
+    assert sorted(groups[order].reshape(5, 6).tolist()) == [[group] * 6 for group in range(5)]
+
+
+def test_pictures_travel_without_their_dimensions(spark, shuffled_types):
+    rows = [("a", [3.0, 4.0]), ("b", [3.0]), ("c", []), ("d", [3.0, 4.0, 1.0])]
+    features = spark.createDataFrame(rows, "path string, features array<float>")
+    found = rows_of(similarity.similar_pictures(features, k=1).pairs)
+    assert found == [("a", 1, "d", 1), ("b", 1, "c", 3), ("c", 1, "b", 3), ("d", 1, "a", 1)]
+    assert "weights:array<float>" in {column.replace(">>", ">") for column in shuffled_types}
+    assert not any(column.startswith("dims:") for column in shuffled_types)
+
+
+def test_shared_tags_are_counted_by_pages(spark, no_broadcasts, shuffled_types):
+    random = np.random.default_rng(8)
+    # These tags are made up for the test, and most are not UTF-8.
+    tags = {
+        str(item): [tag.to_bytes(2) for tag in random.integers(1_000, size=n).tolist()]
+        for item, n in enumerate([0, 1, 40, 200, 300, 700, 2_000])
+    }
+    lines = [(item, tag) for item in tags for tag in tags[item]] + [(None, b"sky")]
+    pairs = [(item, other) for item in [*tags, None] for other in [*tags, None]]
+    pairs += [(f"untagged {number}", "2") for number in range(600)]
+    counted = count_shared_tags(
+        spark.createDataFrame(pairs, "item_id string, other_item string"),
+        spark.createDataFrame(lines, "item_id string, tag binary"),
+    ).collect()
+    expected = {(a, b): len({*tags.get(a, ())} & {*tags.get(b, ())}) for a, b in pairs}
+    assert len(counted) == len(pairs) and {row[:2]: row[2] for row in counted} == expected
+    assert not any(column.startswith("tag:") for column in shuffled_types)
